@@ -4,7 +4,9 @@ Output folder:
 
     availability.csv, status.csv, summary.csv
     <approach>/processed/dataset=.../variant=.../     the `ProcessedStore`
+    <approach>/figures/dataset=.../                   on request, the tables behind the figures
     not_annotated/annotation/dataset=.../             cluster reports
+    annotated/rejected/dataset=.../                   unreadable export files and lines
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from cellmill.operators.normalize import log_normalize
 from cellmill.operators.pca import component_scores
 from cellmill.operators.variable_genes import flag_variable_genes, scale_variable_genes
 from cellmill.plans.annotate import annotate_by_clustering
+from cellmill.plans.figures import write_figure_tables
 from cellmill.settings import DEFAULTS, Settings
 from cellmill.sources.dense_exports import DenseExports
 from cellmill.sources.store import FULL, HVG, EmptyStoreError, ProcessedStore
@@ -61,14 +64,24 @@ def store_of(spark: SparkSession, output: str, approach: str) -> ProcessedStore:
     return ProcessedStore(spark, f"{output}/{approach}/processed")
 
 
+def availability(tables: Tables, approach: str = BOTH) -> DataFrame:
+    """The listed datasets of the chosen approaches, and whether each `is_available`."""
+    listed = tables["datasets"].select("dataset", "approach")
+    with_data = union_all(
+        tables[SOURCE_TABLES[name]].select("dataset", F.lit(name).alias("approach")).distinct()
+        for name in chosen_approaches(approach)
+    )
+    listed = listed if approach == BOTH else listed.where(F.col("approach") == approach)
+    return listed.join(with_data.withColumn("is_available", F.lit(True)), ["dataset", "approach"], "left").fillna(False)
+
+
 def preprocess(raw: CellMatrix, settings: Settings = DEFAULTS) -> CellMatrix:
     """Filter and log-normalize labeled raw counts, and flag the variable genes."""
     return flag_variable_genes(log_normalize(filter_quality(raw, settings), settings), settings)
 
 
-def embed(matrix: CellMatrix, settings: Settings = DEFAULTS, layout: bool = False) -> DataFrame:
-    """Each cell of a preprocessed matrix with its component `scores`, `neighbors`, and optionally `x` and `y`."""
-    scores, _ = component_scores(scale_variable_genes(matrix, settings), settings.n_components)
+def embed(scores: DataFrame, settings: Settings = DEFAULTS, layout: bool = False) -> DataFrame:
+    """Each cell with its component `scores`, its `neighbors`, and optionally map coordinates `x` and `y`."""
     points = materialize(scores.select(*CELL_KEY, F.col("scores").alias("vector")))
     found = materialize(neighborhoods(points, "dataset", settings))
     embedded = points.withColumnRenamed("vector", "scores").join(found, CELL_KEY)
@@ -82,8 +95,8 @@ class Preparation:
     tables: Tables
     output: str
     settings: Settings = DEFAULTS
-    layout: bool = False
-    """Whether cells also get coordinates on a two-dimensional map."""
+    figures: bool = False
+    """Whether to also store each cell's map coordinates and write the tables behind the quality figures."""
 
     def store(self, approach: str) -> ProcessedStore:
         return store_of(self.tables.spark, self.output, approach)
@@ -110,7 +123,10 @@ class Preparation:
         """Label, preprocess and store the given datasets, by default all that have data, in one set of jobs."""
         raw = self._label_by_markers(datasets) if approach == NOT_ANNOTATED else self._label_by_experts(datasets)
         matrix = preprocess(raw, self.settings)
-        matrix = matrix.join_cells(embed(matrix, self.settings, self.layout), "left")
+        scores, axes = component_scores(scale_variable_genes(matrix, self.settings), self.settings.n_components)
+        if self.figures:
+            write_figure_tables(raw, matrix, axes, f"{self.output}/{approach}/figures", self.settings)
+        matrix = matrix.join_cells(embed(scores, self.settings, layout=self.figures), "left")
         matrix = replace(matrix, cells=materialize(matrix.cells))
         self.store(approach).save({FULL: matrix, HVG: scale_variable_genes(matrix, self.settings)}, raw)
 
@@ -162,16 +178,6 @@ class Preparation:
                 self._process_what_can_be(approach, datasets[: len(datasets) // 2])
                 self._process_what_can_be(approach, datasets[len(datasets) // 2 :])
 
-    def availability(self, approach: str = BOTH) -> DataFrame:
-        """The listed datasets of the chosen approaches, and whether each `is_available`."""
-        listed = self.tables["datasets"].select("dataset", "approach")
-        with_data = union_all(
-            self.tables[SOURCE_TABLES[name]].select("dataset", F.lit(name).alias("approach")).distinct()
-            for name in chosen_approaches(approach)
-        )
-        listed = listed if approach == BOTH else listed.where(F.col("approach") == approach)
-        return listed.join(with_data.withColumn("is_available", F.lit(True)), ["dataset", "approach"], "left").fillna(False)
-
     def run(self, approach: str = BOTH) -> DataFrame:
         """Prepare every listed dataset that the store lacks, going on past missing and failed ones.
 
@@ -179,7 +185,7 @@ class Preparation:
         `n_genes`. To resume after a stop, run it again on the same output folder.
         """
         spark, approaches = self.tables.spark, chosen_approaches(approach)
-        listed = materialize(self.availability(approach))
+        listed = materialize(availability(self.tables, approach))
         write_report(listed, self.output, "availability.csv", ["approach", "dataset"])
 
         def stored(name: str) -> DataFrame:

@@ -3,3 +3,36 @@
 Each is a function `(spark, data_dir) -> DataFrame`. Those that write files also take `output`; by
 default they use a new folder below `spark.checkpoint.dir`.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from cellmill.queries import (
+    classification,
+    evaluation,
+    features,
+    ingest,
+    jobs,
+    labels,
+    markers,
+    neighbors,
+    quality,
+    streams,
+    transfer,
+)
+
+TOPICS = [jobs, ingest, quality, features, labels, neighbors, markers, classification, transfer, evaluation, streams]
+
+
+def catalog() -> dict[str, Callable[..., DataFrame]]:
+    """All queries by name."""
+    return {
+        name: member
+        for topic in TOPICS
+        for name, member in vars(topic).items()
+        if inspect.isfunction(member) and member.__module__ == topic.__name__ and not name.startswith("_")
+    }

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellmill.operators import curves
 from cellmill.operators.evaluation import CLASS_KEY, MODEL_KEY, Tally, predicted_labels
-from cellmill.plans.reports import report_models
+from cellmill.plans.reports import N_DETAILED_MODELS, report_models
 from cellmill.queries.inputs import Inputs, output_folder
 from cellmill.workspace import materialize
 
@@ -40,6 +40,11 @@ def top_model_class_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tally.of(_log(spark, data_dir)).class_heatmap()
 
 
+def top_model_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measures per class of each run's three best models."""
+    return Tally.of(_log(spark, data_dir)).top_class_metrics(N_DETAILED_MODELS)
+
+
 def top_model_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confusion matrices of each run's three most accurate models, over the classes that were tested."""
     return Tally.of(_log(spark, data_dir)).top_confusion()

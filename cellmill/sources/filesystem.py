@@ -14,11 +14,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+def find(spark: SparkSession, folder: str, pattern: str, only_folders: bool = False) -> list[str]:
     """The paths below `folder` that match a glob pattern, in order."""
     literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
     system, location = _locate(spark, f"{literal_folder}/{pattern}")
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+    matches = system.globStatus(location) or []
+    return sorted(match.getPath().toString() for match in matches if not only_folders or match.isDirectory())
 
 
 def partition_value(path: str, column: str) -> str:
