@@ -37,8 +37,7 @@ def nonzeros(vectors: pa.Array) -> tuple[tuple[int, int], np.ndarray, np.ndarray
     if not _is_sparse(vectors):
         values = vectors.flatten().to_numpy()
         return (len(vectors), len(vectors[0])), np.arange(len(values)), values
-    size, indices, values = vectors.flatten()
-    width = size[0].as_py()
+    width, indices, values = vectors.field("size")[0].as_py(), vectors.field("indices"), vectors.field("values")
     rows = np.repeat(np.arange(len(vectors)), indices.value_lengths().to_numpy())
     return (len(vectors), width), rows * width + indices.flatten().to_numpy(), values.flatten().to_numpy()
 

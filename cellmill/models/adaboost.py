@@ -11,7 +11,7 @@ import numpy as np
 
 from cellmill.models.binning import fit_on_bins, sums_up_to_bin
 from cellmill.models.training import Problem, Scorer, TrainingSet
-from cellmill.operators.blocks import Fit
+from cellmill.operators.blocks import Fit, Sum
 
 
 class _Stump(NamedTuple):
@@ -48,6 +48,14 @@ def _purity(side: np.ndarray) -> np.ndarray:
     return (side**2).sum(axis=0) / np.maximum(side.sum(axis=0), 1e-12)
 
 
+def _best_stump(low: np.ndarray) -> tuple:
+    """The feature, cut and two classes of the purest split, its share of wrong weight, and the total weight."""
+    high = np.maximum(low[:, :, -1:] - low, 0)
+    feature, cut = divmod(int((_purity(low) + _purity(high)).argmax()), low.shape[2])
+    sides = np.stack([low[:, feature, cut], high[:, feature, cut]])
+    return feature, cut, *sides.argmax(axis=1).tolist(), 1 - sides.max(axis=1).sum() / sides.sum(), sides.sum()
+
+
 @dataclass(frozen=True)
 class AdaBoost:
     """Up to `n_stumps` stumps, one per pass over the rows. A class's probability is its share of their vote."""
@@ -61,14 +69,11 @@ class AdaBoost:
     def _boost(self, problem: Problem) -> Fit[tuple[list[_Stump], int]]:
         stumps, offset = [], -math.log(problem.n_rows)
         for _ in range(self.n_stumps):
-            (low,) = yield partial(_class_weights, stumps, problem.n_classes, self.n_bins, offset)
-            high = np.maximum(low[:, :, -1:] - low, 0)
-            feature, cut = np.unravel_index((_purity(low) + _purity(high)).argmax(), low.shape[1:])
-            sides, total = (low[:, feature, cut], high[:, feature, cut]), low[:, 0, -1].sum()
-            error = 1 - (sides[0].max() + sides[1].max()) / total
+            weights = partial(_class_weights, stumps, problem.n_classes, self.n_bins, offset)
+            *split, error, total = yield Sum(weights, _best_stump)
             say = math.log((problem.n_classes - 1) * (1 - error) / max(error, 1e-12))
             if say > 0 or not stumps:
-                stumps.append(_Stump(int(feature), int(cut), int(sides[0].argmax()), int(sides[1].argmax()), max(say, 1e-12)))
+                stumps.append(_Stump(*split, max(say, 1e-12)))
             if say < 1e-12 or error < 1e-12:
                 break
             # This keeps the next weights adding up to 1.

@@ -16,7 +16,7 @@ import numpy as np
 
 from cellmill.models.binning import fit_on_bins, sums_up_to_bin
 from cellmill.models.training import Problem, Scorer, TrainingSet, softmax
-from cellmill.operators.blocks import Fit
+from cellmill.operators.blocks import Fit, Sum
 
 
 class _Ensemble(NamedTuple):
@@ -55,6 +55,15 @@ def _gradient_sums(model: _Ensemble, growing: list[np.ndarray], n_bins: int, bin
     return (sums_up_to_bin(amounts[:, :, None] * np.concatenate(members, axis=1), bins, n_bins),)
 
 
+def _best_splits(penalty: float, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per class and open node, the best (feature, cut) and the Newton steps of its two sides."""
+    sides = np.stack([low, low[..., -1:] - low]).reshape(2, *low.shape[:3], -1)
+    steps = sides[:, 0] / (np.abs(sides[:, 1]) + penalty)
+    best = (steps * sides[:, 0]).sum(axis=0).argmax(axis=-1)
+    chosen = np.take_along_axis(steps, best[None, :, :, None], axis=-1)[..., 0]
+    return np.stack(np.divmod(best, low.shape[-1]), axis=-1).astype(np.int16), np.moveaxis(chosen, 0, -1)
+
+
 @dataclass(frozen=True)
 class GradientBoosting:
     """`n_stages` trees per class that lower the log loss by damped Newton steps."""
@@ -68,14 +77,6 @@ class GradientBoosting:
     def fit(self, training: TrainingSet) -> Scorer:
         return fit_on_bins(training, self.n_bins, self._boost, _probabilities)
 
-    def _best_splits(self, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per class and open node, the best (feature, cut) and the Newton steps of its two sides."""
-        sides = np.stack([low, low[..., -1:] - low]).reshape(2, *low.shape[:3], -1)
-        steps = sides[:, 0] / (np.abs(sides[:, 1]) + self.leaf_penalty)
-        best = (steps * sides[:, 0]).sum(axis=0).argmax(axis=-1)
-        chosen = np.take_along_axis(steps, best[None, :, :, None], axis=-1)[..., 0]
-        return np.stack(np.divmod(best, self.n_bins), axis=-1).astype(np.int16), np.moveaxis(chosen, 0, -1)
-
     def _boost(self, problem: Problem) -> Fit[_Ensemble]:
         n_classes, n_leaves = problem.n_classes, 2**self.depth
         model = _Ensemble(
@@ -87,8 +88,7 @@ class GradientBoosting:
         while len(model.leaves) < self.n_stages:
             if len(model.leaves) + len(growing) < self.n_stages:
                 growing.append(np.empty((n_classes, 0, 2), np.int16))
-            (low,) = yield partial(_gradient_sums, model, growing, self.n_bins)
-            splits, steps = self._best_splits(low)
+            splits, steps = yield Sum(partial(_gradient_sums, model, growing, self.n_bins), partial(_best_splits, self.leaf_penalty))
             levels = np.split(splits, np.cumsum([tree.shape[1] + 1 for tree in growing]), axis=1)
             growing = [np.concatenate(parts, axis=1) for parts in zip(growing, levels)]
             if growing[0].shape[1] == n_leaves - 1:

@@ -16,7 +16,7 @@ from itertools import pairwise, zip_longest
 import numpy as np
 
 from cellmill.models.training import Problem, Scorer, TrainingSet, scorer, softmax
-from cellmill.operators.blocks import Fit
+from cellmill.operators.blocks import Fit, Sum
 from cellmill.settings import SEED
 
 _KERNEL_WIDTH = 3
@@ -132,7 +132,7 @@ class Network:
         done, last_loss = 0, math.inf
         while done < self.epochs:
             epochs = range(done, min(self.epochs, done + min(_MAX_LOCAL_EPOCHS, 1 + done // 2)))
-            sums = yield partial(self._descend, state, epochs)
+            sums = yield Sum(partial(self._descend, state, epochs))
             loss, *state = (total / problem.n_rows for total in sums)
             if self.min_progress and len(epochs) == _MAX_LOCAL_EPOCHS and last_loss - loss < self.min_progress * len(epochs):
                 break

@@ -14,7 +14,18 @@ from pyspark.sql import functions as F
 from cellmill.models.training import Problem, Scorer, TrainingSet
 from cellmill.operators.joins import union_all
 from cellmill.settings import SEED
-from cellmill.workspace import concurrently, materialize
+from cellmill.workspace import checkpoint, concurrently, materialize
+
+
+class _ForestModel(classification.RandomForestClassificationModel):
+    """PySpark wraps every single tree of a forest as soon as it looks at its parameters; this one doesn't."""
+
+    trees = None
+
+
+class _Forest(classification.RandomForestClassifier):
+    def _create_model(self, java_model) -> _ForestModel:
+        return _ForestModel(java_model)
 
 
 def _n_partitions(n_rows: int) -> int:
@@ -32,7 +43,8 @@ def _fit_each(estimator: Callable[[Problem], Estimator], training: TrainingSet)
         problem = training.problems[name]
         rows = training.rows.where(F.col("problem") == name).repartition(_n_partitions(problem.n_rows), "cell_id")
         label = F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": problem.n_classes}})
-        return estimator(problem).fit(rows.sortWithinPartitions("cell_id").select(label, array_to_vector("vector").alias("features")))
+        examples = rows.sortWithinPartitions("cell_id").select(label, array_to_vector("vector").alias("features"))
+        return estimator(problem).fit(checkpoint(examples))
 
     models = dict(zip(training.problems, concurrently(spark, fit, training.problems)))
 
@@ -41,8 +53,8 @@ def _fit_each(estimator: Callable[[Problem], Estimator], training: TrainingSet)
             rows = cells.where(F.col("problem") == name).withColumn("features", array_to_vector("vector"))
             probabilities = vector_to_array("probability").alias("probabilities")
             scored = models[name].transform(rows).select(*cells.drop("vector").columns, probabilities)
-            # A model travels inside the plan, so several are scored in separate jobs.
-            return materialize(scored) if len(models) > 1 else scored
+            # A model travels inside the plan, and several forests are too much for one.
+            return materialize(scored) if isinstance(models[name], _ForestModel) and len(models) > 1 else scored
 
         return union_all(concurrently(spark, score_problem, models))
 
@@ -91,7 +103,7 @@ class RandomForest:
 
     def fit(self, training: TrainingSet) -> Scorer:
         return _fit_each(
-            lambda _: classification.RandomForestClassifier(
+            lambda _: _Forest(
                 numTrees=self.n_trees, maxDepth=self.max_depth, featureSubsetStrategy="sqrt", seed=SEED
             ),
             training,

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cellmill.functions.scalars import per_group, uniform
 from cellmill.models.training import Problem, Scorer, TrainingSet, scorer, softmax
-from cellmill.operators.blocks import Fit
+from cellmill.operators.blocks import Fit, Sum
 from cellmill.operators.ordering import top_rows
 
 # The hinge is smoothed over this width of margin, so that it has a gradient everywhere.
@@ -130,10 +130,10 @@ class KernelSvm:
 
         def evaluate(point: np.ndarray) -> Fit[tuple[float, np.ndarray]]:
             weights = basis @ point
-            loss, slope = yield partial(_hinge, Machine(gamma, landmarks, weights))
+            loss, slope = yield Sum(partial(_hinge, Machine(gamma, landmarks, weights)))
             return self.cost * loss + np.vdot(weights, among @ weights) / 2, basis.T @ (self.cost * slope + among @ weights)
 
         start = np.zeros((len(spectrum), problem.n_classes))
         machine = Machine(gamma, landmarks, basis @ (yield from _minimize(evaluate, start, self.tolerance, self.max_passes)))
-        (losses,) = yield partial(_log_losses, machine)
+        (losses,) = yield Sum(partial(_log_losses, machine))
         return machine._replace(sharpness=float(_SHARPNESS_CHOICES[losses.argmin()]))

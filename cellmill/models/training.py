@@ -87,7 +87,7 @@ class TrainingSet:
         def to_block(rows: pa.Table) -> pa.Table:
             rows = rows.sort_by("cell_id")
             problem, matrix = rows["problem"][0].as_py(), to_matrix(rows["vector"])
-            return pa.table(pack(problem, prepare(problem, matrix) if prepare else matrix, rows["label"].to_numpy()))
+            return pa.table(pack(problem, (prepare(problem, matrix) if prepare else matrix, rows["label"].to_numpy())))
 
         total = sum(n_blocks.values())
         n_tasks = max(1, min(total, spark.sparkContext.defaultParallelism), total // 128)

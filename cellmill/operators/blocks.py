@@ -1,9 +1,8 @@
 """Iterative fitting as a series of distributed sums.
 
-A fit is a generator. It yields a statistic, a function from one block of rows to a tuple of
-arrays, and is sent that statistic's sum over all blocks of its key; in the end it returns its
-model. Rows never leave the executors, and what comes back has the size of a model. Many fits,
-such as the folds of a cross-validation, share each pass over the data.
+A fit is a generator. It yields a `Sum` over the blocks of rows that have its key, is sent the
+result, and in the end returns its model. Rows never leave the executors, and what comes back has
+the size of a model. Many fits, such as the folds of a cross-validation, share each pass.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ import pickle
 import uuid
 from collections.abc import Callable, Generator, Iterable, Iterator, Mapping
 from itertools import islice
-from typing import Any, TypeVar
+from typing import Any, NamedTuple, TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,33 +20,51 @@ from pyspark.sql import functions as F
 
 from cellmill.functions.vectors import broadcast_models
 
-Model = TypeVar("Model")
-Statistic = Callable[..., tuple]
-Fit = Generator[Statistic, tuple, Model]
-
-BLOCK_SCHEMA = "key string, data binary"
+BLOCK_SCHEMA = "key string, n_blocks bigint, data binary"
 # No task, and no final collect, receives more partial sums per key than this.
 FAN_IN = 32
 # How many fits share a pass, which bounds the parameters that are in memory together.
 FITS_AT_ONCE = 24
 
 
-def pack(key: str, *arrays: Any) -> pa.RecordBatch:
-    """Arrays as one row of `BLOCK_SCHEMA`."""
-    return pa.record_batch([[key], [pickle.dumps(arrays, pickle.HIGHEST_PROTOCOL)]], names=["key", "data"])
+class Sum(NamedTuple):
+    """A statistic of all rows that adds up over blocks."""
+
+    of_block: Callable[..., tuple]
+    """From the arrays of one block to a tuple of numbers or arrays."""
+    finish: Callable[..., tuple] | None = None
+    """Boils the totals down, at whichever level of the summation they become complete."""
+
+
+Model = TypeVar("Model")
+Fit = Generator[Sum, tuple, Model]
+Part = tuple[str, int, tuple]
+
+
+def pack(key: str, arrays: tuple, n_blocks: int = 1) -> pa.RecordBatch:
+    """A block, or a sum over several, as one row of `BLOCK_SCHEMA`."""
+    data = pickle.dumps(arrays, pickle.HIGHEST_PROTOCOL)
+    return pa.record_batch({"key": [key], "n_blocks": [n_blocks], "data": [data]})
 
 
-def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, tuple]]:
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Part]:
     for batch in batches:
-        for key, data in zip(batch["key"].to_pylist(), batch["data"]):
-            yield key, pickle.loads(data.as_buffer())
+        for key, n_blocks, data in zip(batch["key"], batch["n_blocks"], batch["data"]):
+            yield key.as_py(), n_blocks.as_py(), pickle.loads(data.as_buffer())
 
 
-def _add_by_key(terms: Iterable[tuple[str, tuple]]) -> dict[str, tuple]:
-    totals: dict[str, tuple] = {}
-    for key, term in terms:
-        totals[key] = tuple(a + b for a, b in zip(totals[key], term)) if key in totals else term
-    return totals
+def _combine(parts: Iterable[Part], sums: Mapping[str, Sum], sizes: Mapping[str, int]) -> Iterator[Part]:
+    """Add up the parts of each key, and finish the totals that cover all of its blocks."""
+    totals: dict[str, tuple[int, tuple]] = {}
+    for key, n_blocks, terms in parts:
+        if key in totals:
+            n_before, before = totals.pop(key)
+            n_blocks, terms = n_before + n_blocks, tuple(a + b for a, b in zip(before, terms))
+        if n_blocks == sizes[key] and sums[key].finish:
+            # Counting no blocks lets a finished total pass through the remaining levels untouched.
+            n_blocks, terms = 0, sums[key].finish(*terms)
+        totals[key] = n_blocks, terms
+    return ((key, *total) for key, total in totals.items())
 
 
 class Blocks:
@@ -56,37 +73,40 @@ class Blocks:
     def __init__(self, packed: DataFrame):
         # The mark keeps Spark from sharing, and then dropping, one cache between equal plans.
         self._packed = packed.withColumn("owner", F.lit(uuid.uuid4().hex))
+        self._sizes: dict[str, int] = {}
         self._n_partitions = 0
 
     def __enter__(self) -> Blocks:
-        last_partition = self._packed.persist().select(F.spark_partition_id().alias("id")).agg(F.max("id")).first()[0]
-        self._n_partitions = (last_partition or 0) + 1
+        placed = self._packed.persist().select("key", F.spark_partition_id().alias("partition"))
+        for key, size, last_partition in placed.groupBy("key").agg(F.count("*"), F.max("partition")).collect():
+            self._sizes[key], self._n_partitions = size, max(self._n_partitions, last_partition + 1)
         return self
 
-    def __exit__(self, *_) -> None:
+    def __exit__(self, *_: Any) -> None:
         self._packed.unpersist()
 
-    def add_up(self, statistics: Mapping[str, Statistic]) -> dict[str, tuple]:
-        """Sum each key's statistic over its blocks, in one pass."""
-        shared = broadcast_models(self._packed.sparkSession, statistics)
+    def add_up(self, sums: Mapping[str, Sum]) -> dict[str, tuple]:
+        """Work out each key's sum, all in one pass."""
+        sizes = {key: self._sizes[key] for key in sums}
+        shared = broadcast_models(self._packed.sparkSession, sums)
 
-        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            wanted = shared.value
-            terms = ((key, wanted[key](*block)) for key, block in _unpack(batches) if key in wanted)
-            return (pack(key, *total) for key, total in _add_by_key(terms).items())
+        def combined(parts: Iterable[Part]) -> Iterator[pa.RecordBatch]:
+            return (pack(key, terms, n_blocks) for key, n_blocks, terms in _combine(parts, shared.value, sizes))
 
-        def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (pack(key, *total) for key, total in _add_by_key(_unpack(batches)).items())
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            blocks = (block for block in _unpack(batches) if block[0] in sizes)
+            return combined((key, 1, shared.value[key].of_block(*arrays)) for key, _, arrays in blocks)
 
-        sums, n_parts = self._packed.mapInArrow(measure, BLOCK_SCHEMA), self._n_partitions
+        parts, n_parts = self._packed.mapInArrow(measure, BLOCK_SCHEMA), self._n_partitions
         while n_parts > FAN_IN:
             n_parts = math.ceil(n_parts / FAN_IN)
-            sums = sums.withColumn("part", F.spark_partition_id()).repartitionById(n_parts, "part")
-            sums = sums.sortWithinPartitions("part").mapInArrow(merge, BLOCK_SCHEMA)
+            parts = parts.withColumn("origin", F.spark_partition_id()).repartitionById(n_parts, "origin")
+            parts = parts.sortWithinPartitions("origin").mapInArrow(lambda rows: combined(_unpack(rows)), BLOCK_SCHEMA)
         try:
-            return _add_by_key((row.key, pickle.loads(row.data)) for row in sums.collect())
+            collected = ((key, n_blocks, pickle.loads(data)) for key, n_blocks, data in parts.collect())
         finally:
             shared.destroy()
+        return {key: total for key, _, total in _combine(collected, sums, sizes)}
 
     def fit(self, fits: Mapping[str, Fit[Model]]) -> dict[str, Model]:
         """Run each key's fit to its end."""
@@ -95,13 +115,11 @@ class Blocks:
         answers: dict[str, tuple | None] = {}
         while len(models) < len(fits):
             answers.update(dict.fromkeys(islice(waiting, FITS_AT_ONCE - len(answers))))
-            statistics = {}
+            sums = {}
             for key, answer in answers.items():
                 try:
-                    statistics[key] = fits[key].send(answer)
+                    sums[key] = fits[key].send(answer)
                 except StopIteration as finished:
                     models[key] = finished.value
-            answers = self.add_up(statistics) if statistics else {}
-            if missing := statistics.keys() - answers.keys():
-                raise ValueError(f"No rows to fit {sorted(missing)} on.")
+            answers = self.add_up(sums) if sums else {}
         return models

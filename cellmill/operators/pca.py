@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmill.functions.vectors import apply_models, chunks_by_key, densify, from_matrix, nonzeros, vector_size
-from cellmill.operators.blocks import BLOCK_SCHEMA, Blocks, Fit, pack
+from cellmill.operators.blocks import BLOCK_SCHEMA, Blocks, Fit, Sum, pack
 from cellmill.operators.joins import small_table
 from cellmill.operators.matrix import GENE_KEY, CellMatrix
 from cellmill.operators.normalize import above_undetected, undetected_points
@@ -60,7 +60,7 @@ def _lanczos(width: int, n_components: int, tolerance: float) -> Fit[Axes | None
     directions = np.linalg.qr(np.random.default_rng(SEED).standard_normal((width, block_size)))[0]
     basis = image = np.empty((width, 0))
     while True:
-        n, sums, squares, product = yield partial(_scatter_times, directions)
+        n, sums, squares, product = yield Sum(partial(_scatter_times, directions))
         k = min(n_components, n - 1, width - 1)
         if k < 1:
             return None
@@ -91,7 +91,7 @@ def fit_axes(vectors: DataFrame, n_components: int = DEFAULTS.n_components, tole
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for dataset, rows in chunks_by_key([batch["dataset"]], batch["vector"]):
-                yield pack(dataset, *nonzeros(batch["vector"].take(rows)))
+                yield pack(dataset, nonzeros(batch["vector"].take(rows)))
 
     widths = vectors.groupBy("dataset").agg(F.max(vector_size(vectors))).collect()
     with Blocks(vectors.select("dataset", "vector").mapInArrow(to_blocks, BLOCK_SCHEMA)) as blocks:

@@ -63,6 +63,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Like `materialize`, for when the partitions and the order within them must stay as they are."""
+    context = frame.sparkSession.sparkContext
+    with _lock:
+        folder = shared_folder(frame.sparkSession)
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(folder)
+    return frame.checkpoint()
+
+
 def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:

@@ -163,6 +163,8 @@ def _atlas(tables: Rows, random: np.random.Generator) -> None:
             add(study, TYPES[number % 3], (centers[number % 3] + random.normal(size=50)).tolist())
     for label in 5 * [*TYPES, None, "Unknown", "filtered"]:
         add("anchor", label, centers[0].tolist())
+    for _ in range(5):
+        add("cohort", TYPES[1], centers[1].tolist())
     for study in ("anchor", "cohort"):
         for vector in (None, [], [1.0] * 49, [nan, inf, -inf, None, *centers[1, 4:].tolist()], centers[0].tolist()):
             add(study, "Alpha", vector)
