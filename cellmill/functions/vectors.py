@@ -6,15 +6,11 @@ A vector column is either dense, `array<double>`, or sparse,
 
 from __future__ import annotations
 
-import pickle
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from typing import Any
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -32,14 +28,18 @@ def _is_sparse(vectors: pa.Array) -> bool:
     return pa.types.is_struct(vectors.type)
 
 
+def _width(vectors: pa.Array, row: int = 0) -> int:
+    return vectors.field("size")[row].as_py() if _is_sparse(vectors) else len(vectors[row])
+
+
 def nonzeros(vectors: pa.Array) -> tuple[tuple[int, int], np.ndarray, np.ndarray]:
     """Equally long vectors as the shape of their matrix, and flat positions and values within it."""
+    shape = len(vectors), _width(vectors)
     if not _is_sparse(vectors):
-        values = vectors.flatten().to_numpy()
-        return (len(vectors), len(vectors[0])), np.arange(len(values)), values
-    width, indices, values = vectors.field("size")[0].as_py(), vectors.field("indices"), vectors.field("values")
-    rows = np.repeat(np.arange(len(vectors)), indices.value_lengths().to_numpy())
-    return (len(vectors), width), rows * width + indices.flatten().to_numpy(), values.flatten().to_numpy()
+        return shape, np.arange(shape[0] * shape[1]), vectors.flatten().to_numpy()
+    indices, values = vectors.field("indices"), vectors.field("values")
+    row_starts = np.repeat(shape[1] * np.arange(shape[0], dtype=np.int32), indices.value_lengths().to_numpy())
+    return shape, row_starts + indices.flatten().to_numpy(), values.flatten().to_numpy()
 
 
 def densify(shape: tuple[int, int], positions: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -55,7 +55,7 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
         vectors = vectors.combine_chunks()
     if _is_sparse(vectors):
         return densify(*nonzeros(vectors))
-    return vectors.flatten().to_numpy().reshape(len(vectors), len(vectors[0]))
+    return vectors.flatten().to_numpy().reshape(len(vectors), _width(vectors))
 
 
 def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
@@ -68,58 +68,16 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
-def chunks_by_key(keys: Sequence[pa.Array], vectors: pa.Array) -> Iterator[tuple[Any, np.ndarray]]:
-    """Row numbers that share a key, in chunks that are safe to expand. Several key columns give tuples."""
-    names = [f"key_{number}" for number in range(len(keys))]
-    groups = pa.table([*keys, np.arange(len(vectors))], names=[*names, "row"]).group_by(names, use_threads=False)
-    widths = vectors.field("size") if _is_sparse(vectors) else pc.list_value_length(vectors)
-    for *parts, members in zip(*groups.aggregate([("row", "list")]).select([*names, "row_list"]).columns):
-        key = tuple(part.as_py() for part in parts)
-        rows = members.values.to_numpy()
-        step = min(CHUNK_ROWS, 1 + CHUNK_VALUES // max(1, widths[rows[0]].as_py()))
-        for start in range(0, len(rows), step):
-            yield (key if len(key) > 1 else key[0]), rows[start : start + step]
-
-
-class _SelfContained:
-    """Unpickles as its content, with the definitions of this package's types and functions included."""
-
-    def __init__(self, content: Any):
-        self.content = content
-
-    def __reduce__(self):
-        return pickle.loads, (cloudpickle.dumps(self.content),)
+def squared_norms(matrix: np.ndarray) -> np.ndarray:
+    """The squared length of each row."""
+    return np.einsum("ij,ij->i", matrix, matrix)
 
 
-def broadcast_models(spark: SparkSession, models: Mapping[Any, Any]) -> Broadcast:
-    """Send model parameters to the executors. Their size must not depend on the number of cells."""
-    return spark.sparkContext.broadcast(_SelfContained(dict(models)))
-
-
-def apply_models(
-    spark: SparkSession,
-    function: Callable[..., pa.Array],
-    return_type: str,
-    models: Mapping[Any, Any],
-    keys: Sequence[str],
-    *more: Column | str,
-) -> Column:
-    """Apply to each row's `vector` the fitted model that its `keys` select.
-
-    `function(model, matrix, *more)` gets a chunk of vectors as a matrix, and the `more` columns as
-    numpy arrays, and returns one value per row.
-    """
-    shared = broadcast_models(spark, models)
-    n_keys = len(keys)
-
-    def apply(*columns: pa.Array) -> pa.Array:
-        vectors, extras = columns[n_keys], [column.to_numpy() for column in columns[n_keys + 1 :]]
-        order, results = [], []
-        for key, rows in chunks_by_key(columns[:n_keys], vectors):
-            order.append(rows)
-            matrix = to_matrix(vectors.take(rows))
-            results.append(function(shared.value[key], matrix, *(extra[rows] for extra in extras)))
-        return pa.concat_arrays(results).take(np.argsort(np.concatenate(order)))
-
-    # Marked so that the optimizer evaluates it once instead of copying it into filters.
-    return F.arrow_udf(apply, return_type).asNondeterministic()(*keys, "vector", *more)
+def chunks_by_key(keys: pa.Array, vectors: pa.Array) -> Iterator[tuple[str, np.ndarray]]:
+    """The row numbers that share a key, in chunks that are safe to expand."""
+    encoded = keys.dictionary_encode()
+    for code, key in enumerate(encoded.dictionary.to_pylist()):
+        rows = np.flatnonzero(encoded.indices.to_numpy() == code)
+        step = min(CHUNK_ROWS, 1 + CHUNK_VALUES // max(1, _width(vectors, rows[0])))
+        for start in range(0, len(rows), step):
+            yield key, rows[start : start + step]

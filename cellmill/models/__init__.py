@@ -7,7 +7,7 @@ for naive Bayes and nearest neighbors, by aggregation and the neighbor join.
 from cellmill.models.adaboost import AdaBoost
 from cellmill.models.bayes import NaiveBayes
 from cellmill.models.boosting import GradientBoosting
-from cellmill.models.networks import Network
+from cellmill.models.networks import Network, Recipe
 from cellmill.models.spark_ml import DecisionTree, LogisticRegression, RandomForest
 from cellmill.models.svm import KernelSvm
 from cellmill.models.training import Classifier
@@ -17,9 +17,9 @@ CLASSIFIERS: dict[str, Classifier] = {
     "gradient_boosting": GradientBoosting(),
     "random_forest": RandomForest(),
     "logistic_regression": LogisticRegression(),
-    "convolutional_network": Network(filters=(64, 32), hidden=(64, 32), dropout=(0.0, 0.3, 0.5), epochs=30),
-    "deep_network": Network(hidden=(128, 64, 32), dropout=(0.3, 0.2, 0.1), epochs=50),
-    "neural_network": Network(hidden=(100, 50), epochs=500, batch_size=200, penalty=1e-4, min_progress=1e-4),
+    "convolutional_network": Network(Recipe(filters=(64, 32), hidden=(64, 32), dropout=(0.0, 0.3, 0.5), epochs=30)),
+    "deep_network": Network(Recipe(hidden=(128, 64, 32), dropout=(0.3, 0.2, 0.1), epochs=50)),
+    "neural_network": Network(Recipe(hidden=(100, 50), epochs=500, batch_size=200, penalty=1e-4, min_progress=1e-4)),
     "adaboost": AdaBoost(),
     "kernel_svm": KernelSvm(),
     "decision_tree": DecisionTree(),

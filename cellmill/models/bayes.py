@@ -48,7 +48,7 @@ class NaiveBayesModel:
     def predict(self, cells: DataFrame) -> DataFrame:
         """Like `fit_and_predict`, but from the model alone."""
         classes = self.table.groupBy("problem").agg(F.sort_array(F.collect_list("cell_type")).alias("classes"))
-        return with_prediction(self.score(join_group_rows(cells, classes, "problem", self.table.count())))
+        return with_prediction(self.score(join_group_rows(cells, classes, ["problem"], self.table.count())))
 
 
 @dataclass(frozen=True)

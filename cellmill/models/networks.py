@@ -12,6 +12,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise, zip_longest
+from typing import NamedTuple
 
 import numpy as np
 
@@ -27,6 +28,21 @@ _MAX_INPUT = 1e6
 Backward = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
+class Recipe(NamedTuple):
+    """Convolution layers with the given `filters`, then `hidden` layers, all rectified, trained on log loss."""
+
+    hidden: tuple[int, ...]
+    epochs: int
+    filters: tuple[int, ...] = ()
+    dropout: tuple[float, ...] = ()
+    """The share of outputs that training drops after each layer."""
+    batch_size: int = 32
+    learning_rate: float = 1e-3
+    penalty: float = 0.0
+    min_progress: float = -math.inf
+    """Training ends early once the loss falls by less than this per epoch."""
+
+
 def _affine(inputs: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, Backward]:
     """The last row of `weights` is the bias. `backward` gives the gradients of the inputs and the weights."""
 
@@ -57,84 +73,87 @@ def _convolve_and_pool(inputs: np.ndarray, weights: np.ndarray) -> tuple[np.ndar
     return np.maximum(first, second).reshape(n, -1), backward
 
 
+def _inputs(filters: tuple[int, ...], rows: np.ndarray) -> np.ndarray:
+    """Rows in single precision, padded with zeros if they are too short for the convolutions."""
+    shortest = _KERNEL_WIDTH * (2 ** len(filters) - 1) + 1
+    limited = np.clip(rows, -_MAX_INPUT, _MAX_INPUT).astype(np.float32)
+    return np.pad(limited, [(0, 0), (0, max(0, shortest - rows.shape[1]))])
+
+
+def initial_layers(recipe: Recipe, problem: Problem) -> list[np.ndarray]:
+    """Random weights, of the scale that Glorot and Bengio advise, and zero biases."""
+    length, channels = _inputs(recipe.filters, np.empty((0, problem.n_features))).shape[1], (1, *recipe.filters)
+    for _ in recipe.filters:
+        length = (length - _KERNEL_WIDTH + 1) // 2
+    shapes = [(_KERNEL_WIDTH * n_in, n_out) for n_in, n_out in pairwise(channels)]
+    shapes += pairwise([length * channels[-1], *recipe.hidden, problem.n_classes])
+    random = np.random.default_rng(SEED)
+    layers = [random.uniform(-1, 1, shape) * math.sqrt(6 / sum(shape)) for shape in shapes]
+    return [np.pad(layer, [(0, 1), (0, 0)]).astype(np.float32) for layer in layers]
+
+
+def forward(
+    recipe: Recipe, layers: list[np.ndarray], values: np.ndarray, random: np.random.Generator | None = None
+) -> tuple[np.ndarray, list[tuple[Backward, np.ndarray | int]]]:
+    """The class scores, and per layer its `backward` function and the gate after it. Dropout needs `random`."""
+    trace = []
+    for depth, (weights, dropped) in enumerate(zip_longest(layers[:-1], recipe.dropout, fillvalue=0.0)):
+        values, backward = (_convolve_and_pool if depth < len(recipe.filters) else _affine)(values, weights)
+        gate = (values > 0).astype(np.float32)
+        if random and dropped:
+            gate *= (random.random(gate.shape, np.float32) >= dropped) / np.float32(1 - dropped)
+        values = values * gate
+        trace.append((backward, gate))
+    scores, backward = _affine(values, layers[-1])
+    return scores, [*trace, (backward, 1)]
+
+
+def _probabilities(recipe: Recipe, layers: list[np.ndarray], rows: np.ndarray) -> np.ndarray:
+    return softmax(forward(recipe, layers, _inputs(recipe.filters, rows))[0].astype(float))
+
+
+def _descend(recipe: Recipe, state: list[np.ndarray], epochs: range, rows: np.ndarray, labels: np.ndarray) -> tuple:
+    """Adam on one block. `state` stacks each layer's weights and two moments. All results are sums over the rows."""
+    state = [layer.astype(np.float32) for layer in state]
+    n_batches = math.ceil(len(rows) / recipe.batch_size)
+    for epoch in epochs:
+        random, loss = np.random.default_rng([SEED, epoch]), 0.0
+        for step, batch in enumerate(np.array_split(random.permutation(len(rows)), n_batches), epoch * n_batches + 1):
+            scores, trace = forward(recipe, [layer[0] for layer in state], rows[batch], random)
+            gradient, own = softmax(scores), (np.arange(len(batch)), labels[batch])
+            loss -= float(np.log(gradient[own] + 1e-12).sum())
+            gradient[own] -= 1
+            rate = recipe.learning_rate * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+            for (weights, mean, square), (backward, gate) in zip(reversed(state), reversed(trace)):
+                gradient, slope = backward(gradient * gate)
+                slope = (slope + recipe.penalty * weights) / len(batch)
+                mean += 0.1 * (slope - mean)
+                square += 0.001 * (slope * slope - square)
+                weights -= rate * mean / (np.sqrt(square) + 1e-7)
+    return loss, *(len(rows) * layer for layer in state)
+
+
+def _train(recipe: Recipe, problem: Problem) -> Fit[list[np.ndarray]]:
+    state = [np.stack([layer, 0 * layer, 0 * layer]) for layer in initial_layers(recipe, problem)]
+    done, last_loss = 0, math.inf
+    while done < recipe.epochs:
+        epochs = range(done, min(recipe.epochs, done + min(_MAX_LOCAL_EPOCHS, 1 + done // 2)))
+        sums = yield Sum(partial(_descend, recipe, state, epochs))
+        loss, *state = (total / problem.n_rows for total in sums)
+        if len(epochs) == _MAX_LOCAL_EPOCHS and last_loss - loss < recipe.min_progress * len(epochs):
+            break
+        done, last_loss = epochs.stop, loss
+    return [layer[0] for layer in state]
+
+
 @dataclass(frozen=True)
 class Network:
-    """Convolution layers with the given `filters`, then `hidden` layers, all rectified, trained on log loss."""
+    """A network that is built and trained by a recipe."""
 
-    hidden: tuple[int, ...]
-    epochs: int
-    filters: tuple[int, ...] = ()
-    dropout: tuple[float, ...] = ()
-    """The share of outputs that training drops after each layer."""
-    batch_size: int = 32
-    learning_rate: float = 1e-3
-    penalty: float = 0.0
-    min_progress: float | None = None
-    """Training ends early once the loss falls by less than this per epoch."""
+    recipe: Recipe
 
     def fit(self, training: TrainingSet) -> Scorer:
-        with training.blocks(lambda _, rows: self._inputs(rows)) as blocks:
-            models = blocks.fit({name: self._train(problem) for name, problem in training.problems.items()})
-        return scorer(lambda layers, rows: softmax(self._forward(layers, self._inputs(rows))[0].astype(float)), models)
-
-    def _padding(self, n_features: int) -> int:
-        """How many zeros a vector needs to be long enough for the convolutions."""
-        return max(0, _KERNEL_WIDTH * 2 ** len(self.filters) - _KERNEL_WIDTH + 1 - n_features)
-
-    def _inputs(self, rows: np.ndarray) -> np.ndarray:
-        return np.pad(np.clip(rows, -_MAX_INPUT, _MAX_INPUT).astype(np.float32), [(0, 0), (0, self._padding(rows.shape[1]))])
-
-    def _initial_layers(self, problem: Problem) -> list[np.ndarray]:
-        length, channels = problem.n_features + self._padding(problem.n_features), (1, *self.filters)
-        for _ in self.filters:
-            length = (length - _KERNEL_WIDTH + 1) // 2
-        shapes = [(_KERNEL_WIDTH * n_in, n_out) for n_in, n_out in pairwise(channels)]
-        shapes += pairwise([length * channels[-1], *self.hidden, problem.n_classes])
-        random = np.random.default_rng(SEED)
-        layers = [random.uniform(-1, 1, shape) * math.sqrt(6 / sum(shape)) for shape in shapes]
-        return [np.pad(layer, [(0, 1), (0, 0)]).astype(np.float32) for layer in layers]
-
-    def _forward(self, layers: list[np.ndarray], values: np.ndarray, random: np.random.Generator | None = None):
-        """The class scores, and per layer its `backward` function and the gate after it. Dropout needs `random`."""
-        trace = []
-        for depth, (weights, dropped) in enumerate(zip_longest(layers[:-1], self.dropout, fillvalue=0.0)):
-            values, backward = (_convolve_and_pool if depth < len(self.filters) else _affine)(values, weights)
-            gate = (values > 0).astype(np.float32)
-            if random and dropped:
-                gate *= (random.random(gate.shape, np.float32) >= dropped) / np.float32(1 - dropped)
-            values = values * gate
-            trace.append((backward, gate))
-        scores, backward = _affine(values, layers[-1])
-        return scores, [*trace, (backward, 1)]
-
-    def _descend(self, state: list[np.ndarray], epochs: range, rows: np.ndarray, labels: np.ndarray) -> tuple:
-        """Adam on one block. `state` stacks each layer's weights and two moments. All results are sums over the rows."""
-        state = [layer.astype(np.float32) for layer in state]
-        n_batches = math.ceil(len(rows) / self.batch_size)
-        for epoch in epochs:
-            random, loss = np.random.default_rng([SEED, epoch]), 0.0
-            for step, batch in enumerate(np.array_split(random.permutation(len(rows)), n_batches), epoch * n_batches + 1):
-                scores, trace = self._forward([layer[0] for layer in state], rows[batch], random)
-                gradient, own = softmax(scores), (np.arange(len(batch)), labels[batch])
-                loss -= float(np.log(gradient[own] + 1e-12).sum())
-                gradient[own] -= 1
-                rate = self.learning_rate * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-                for (weights, mean, square), (backward, gate) in zip(reversed(state), reversed(trace)):
-                    gradient, slope = backward(gradient * gate)
-                    slope = (slope + self.penalty * weights) / len(batch)
-                    mean += 0.1 * (slope - mean)
-                    square += 0.001 * (slope * slope - square)
-                    weights -= rate * mean / (np.sqrt(square) + 1e-7)
-        return loss, *(len(rows) * layer for layer in state)
-
-    def _train(self, problem: Problem) -> Fit[list[np.ndarray]]:
-        state = [np.stack([layer, 0 * layer, 0 * layer]) for layer in self._initial_layers(problem)]
-        done, last_loss = 0, math.inf
-        while done < self.epochs:
-            epochs = range(done, min(self.epochs, done + min(_MAX_LOCAL_EPOCHS, 1 + done // 2)))
-            sums = yield Sum(partial(self._descend, state, epochs))
-            loss, *state = (total / problem.n_rows for total in sums)
-            if self.min_progress and len(epochs) == _MAX_LOCAL_EPOCHS and last_loss - loss < self.min_progress * len(epochs):
-                break
-            done, last_loss = epochs.stop, loss
-        return [layer[0] for layer in state]
+        recipe = self.recipe
+        with training.blocks(lambda _, rows: _inputs(recipe.filters, rows)) as blocks:
+            models = blocks.fit({name: _train(recipe, problem) for name, problem in training.problems.items()})
+        return scorer(partial(_probabilities, recipe), models)

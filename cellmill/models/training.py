@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellmill.functions.scalars import hash_bucket, per_group
-from cellmill.functions.vectors import apply_models, from_matrix, to_matrix
+from cellmill.functions.vectors import from_matrix, to_matrix
 from cellmill.operators.blocks import BLOCK_SCHEMA, Blocks, pack
+from cellmill.operators.fitted import apply_models
 from cellmill.operators.joins import join_group_rows
 from cellmill.workspace import materialize
 
@@ -68,14 +69,14 @@ class TrainingSet:
         found = {row["problem"]: Problem(row["width"], tuple(row["sizes"])) for row in described.sort_by("problem").to_pylist()}
         classes = cells.sparkSession.createDataFrame(described.select(["problem", "classes"]))
         n_classes = sum(problem.n_classes for problem in found.values())
-        rows = join_group_rows(cells, classes.where("size(classes) > 1"), "problem", n_classes).selectExpr(
+        rows = join_group_rows(cells, classes.where("size(classes) > 1"), ["problem"], n_classes).selectExpr(
             "problem", "cell_id", "cell_type", "vector", "int(array_position(classes, cell_type) - 1) AS label"
         )
         return cls(rows, {name: problem for name, problem in found.items() if problem.n_classes > 1}, classes, n_classes)
 
     def with_classes(self, cells: DataFrame) -> DataFrame:
         """Add the `classes` of each row's problem; rows of other problems are dropped."""
-        return join_group_rows(cells, self.classes, "problem", self.n_classes)
+        return join_group_rows(cells, self.classes, ["problem"], self.n_classes)
 
     def blocks(self, prepare: Callable[[str, np.ndarray], np.ndarray] | None = None) -> Blocks:
         """The rows in random, repeatable blocks of (features, labels). `prepare(problem, matrix)` may recode them."""
@@ -111,13 +112,10 @@ def softmax(scores: np.ndarray) -> np.ndarray:
 def scorer(probabilities: Callable[[Any, np.ndarray], np.ndarray], models: Mapping[str, Any]) -> Scorer:
     """Score chunks of vectors with `probabilities(model, matrix)`, under the model of their problem."""
 
-    def score(cells: DataFrame) -> DataFrame:
-        column = apply_models(
-            cells.sparkSession, lambda model, rows: from_matrix(probabilities(model, rows)), "array<double>", models, ["problem"]
-        )
-        return cells.withColumn("probabilities", column).drop("vector")
+    def of_chunk(model: Any, rows: np.ndarray) -> pa.Array:
+        return from_matrix(probabilities(model, rows))
 
-    return score
+    return lambda cells: apply_models(cells, "problem", models, of_chunk, "probabilities array<double>").drop("vector")
 
 
 def with_prediction(scored: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmill.models.training import Classifier, TrainingSet, fit_and_predict
+from cellmill.operators.joins import join_group_rows
 from cellmill.operators.splits import N_FOLDS, assign_folds
 from cellmill.workspace import materialize
 
@@ -30,9 +31,9 @@ def cross_validate(classifier: Classifier, cells: DataFrame, n_folds: int = N_FO
     training = TrainingSet.of(fold_training_rows(folded, n_folds))
     held_out = folded.select(F.col("problem").alias("whole"), without_fold().alias("problem"), "cell_id", "vector")
     predicted = fit_and_predict(classifier, training, held_out).selectExpr("whole AS problem", "cell_id", "predicted_label")
-    judged = materialize(folded.drop("vector").join(predicted, ["problem", "cell_id"], "left"))
+    judged = materialize(folded.drop("vector").join(predicted, ["cell_id", "problem"], "left"))
 
     folds = judged.groupBy("problem", "fold").agg(F.expr("avg(double(cell_type <=> predicted_label))").alias("fold_accuracy"))
     problem = Window.partitionBy("problem")
     spread = {"cv_mean": F.avg("fold_accuracy").over(problem), "cv_std": F.stddev_pop("fold_accuracy").over(problem)}
-    return judged.join(folds.withColumns(spread), ["problem", "fold"])
+    return join_group_rows(judged, folds.withColumns(spread), ["problem", "fold"])

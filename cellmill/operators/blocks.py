@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellmill.functions.vectors import broadcast_models
+from cellmill.operators.fitted import portions, reader
 
 BLOCK_SCHEMA = "key string, n_blocks bigint, data binary"
 # No task, and no final collect, receives more partial sums per key than this.
@@ -53,16 +53,16 @@ def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Part]:
             yield key.as_py(), n_blocks.as_py(), pickle.loads(data.as_buffer())
 
 
-def _combine(parts: Iterable[Part], sums: Mapping[str, Sum], sizes: Mapping[str, int]) -> Iterator[Part]:
+def _combine(parts: Iterable[Part], sum_of: Callable[[str], Sum], sizes: Mapping[str, int]) -> Iterator[Part]:
     """Add up the parts of each key, and finish the totals that cover all of its blocks."""
     totals: dict[str, tuple[int, tuple]] = {}
     for key, n_blocks, terms in parts:
         if key in totals:
             n_before, before = totals.pop(key)
             n_blocks, terms = n_before + n_blocks, tuple(a + b for a, b in zip(before, terms))
-        if n_blocks == sizes[key] and sums[key].finish:
+        if n_blocks == sizes[key] and sum_of(key).finish:
             # Counting no blocks lets a finished total pass through the remaining levels untouched.
-            n_blocks, terms = 0, sums[key].finish(*terms)
+            n_blocks, terms = 0, sum_of(key).finish(*terms)
         totals[key] = n_blocks, terms
     return ((key, *total) for key, total in totals.items())
 
@@ -86,27 +86,29 @@ class Blocks:
         self._packed.unpersist()
 
     def add_up(self, sums: Mapping[str, Sum]) -> dict[str, tuple]:
-        """Work out each key's sum, all in one pass."""
-        sizes = {key: self._sizes[key] for key in sums}
-        shared = broadcast_models(self._packed.sparkSession, sums)
+        """Work out each key's sum. One pass serves all whose parameters can be broadcast together."""
+        parts = [part for portion in portions(sums) for part in self._partial_sums(portion)]
+        return {key: total for key, _, total in _combine(parts, sums.get, self._sizes)}
 
-        def combined(parts: Iterable[Part]) -> Iterator[pa.RecordBatch]:
-            return (pack(key, terms, n_blocks) for key, n_blocks, terms in _combine(parts, shared.value, sizes))
+    def _partial_sums(self, portion: dict[str, bytes]) -> list[Part]:
+        sizes = {key: self._sizes[key] for key in portion}
+        shared = self._packed.sparkSession.sparkContext.broadcast(portion)
 
-        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            blocks = (block for block in _unpack(batches) if block[0] in sizes)
-            return combined((key, 1, shared.value[key].of_block(*arrays)) for key, _, arrays in blocks)
+        def add(batches: Iterator[pa.RecordBatch], are_blocks: bool) -> Iterator[pa.RecordBatch]:
+            sum_of, parts = reader(shared), _unpack(batches)
+            if are_blocks:
+                parts = ((key, 1, sum_of(key).of_block(*arrays)) for key, _, arrays in parts if key in sizes)
+            return (pack(key, terms, n_blocks) for key, n_blocks, terms in _combine(parts, sum_of, sizes))
 
-        parts, n_parts = self._packed.mapInArrow(measure, BLOCK_SCHEMA), self._n_partitions
+        partial_sums, n_parts = self._packed.mapInArrow(lambda rows: add(rows, True), BLOCK_SCHEMA), self._n_partitions
         while n_parts > FAN_IN:
             n_parts = math.ceil(n_parts / FAN_IN)
-            parts = parts.withColumn("origin", F.spark_partition_id()).repartitionById(n_parts, "origin")
-            parts = parts.sortWithinPartitions("origin").mapInArrow(lambda rows: combined(_unpack(rows)), BLOCK_SCHEMA)
+            gathered = partial_sums.withColumn("origin", F.spark_partition_id()).repartitionById(n_parts, "origin")
+            partial_sums = gathered.sortWithinPartitions("origin").mapInArrow(lambda rows: add(rows, False), BLOCK_SCHEMA)
         try:
-            collected = ((key, n_blocks, pickle.loads(data)) for key, n_blocks, data in parts.collect())
+            return [(key, n_blocks, pickle.loads(data)) for key, n_blocks, data in partial_sums.collect()]
         finally:
             shared.destroy()
-        return {key: total for key, _, total in _combine(collected, sums, sizes)}
 
     def fit(self, fits: Mapping[str, Fit[Model]]) -> dict[str, Model]:
         """Run each key's fit to its end."""

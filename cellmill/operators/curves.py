@@ -29,7 +29,7 @@ def class_scores(log: DataFrame, classes: DataFrame) -> DataFrame:
     The score is the highest finite probability listed for the class, else 0.
     """
     size = classes.agg(F.sum(F.size("classes") + 1)).first()[0] or 0
-    scored = join_group_rows(log.where("stage = 'test' AND scores IS NOT NULL"), classes, "run_name", size)
+    scored = join_group_rows(log.where("stage = 'test' AND scores IS NOT NULL"), classes, ["run_name"], size)
     judged = scored.where("array_contains(classes, true_label) AND array_contains(classes, predicted_label)")
 
     def score_of(label):
@@ -37,7 +37,7 @@ def class_scores(log: DataFrame, classes: DataFrame) -> DataFrame:
         return F.coalesce(F.array_max(listed["probability"]), F.lit(0.0))
 
     rows = judged.select(*MODEL_KEY, "cell_id", "true_label", F.transform("classes", score_of).alias("score")).distinct()
-    named = join_group_rows(rows, classes.withColumnRenamed("classes", "cell_type"), "run_name", size)
+    named = join_group_rows(rows, classes.withColumnRenamed("classes", "cell_type"), ["run_name"], size)
     per_class = named.select(*MODEL_KEY, "true_label", F.inline(F.arrays_zip("cell_type", "score")))
     return per_class.selectExpr(*CLASS_KEY, "score", "true_label = cell_type AS is_positive")
 

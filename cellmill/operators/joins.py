@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cellmill.functions.scalars import hash_bucket
+from cellmill.workspace import materialize
 
 # Narrow rows, or array elements, that may be sent to every executor: about 100 MB.
 BROADCAST_LIMIT = 1_000_000
@@ -32,18 +33,24 @@ def broadcast_if_small(frame: DataFrame, n_rows: int | None = None) -> DataFrame
     return F.broadcast(frame) if size <= BROADCAST_LIMIT else frame
 
 
-def join_group_rows(cells: DataFrame, groups: DataFrame, key: str, size: int, how: str = "inner") -> DataFrame:
-    """Join cells to a table with a few, possibly wide, rows per group, such as one per dataset.
+def join_group_rows(
+    cells: DataFrame, groups: DataFrame, keys: Sequence[str], size: int | None = None, how: str = "inner"
+) -> DataFrame:
+    """Join cells to a table with a few, possibly wide, rows per group, such as a dataset or a cluster.
 
-    `size` bounds the rows and array elements in `groups`. Beyond the broadcast limit the join is
-    salted by `cell_id`, since a plain shuffle would send each group's cells to a single task.
+    `size` bounds the rows and array elements in `groups`; without it, the table is computed and
+    counted first. Beyond the broadcast limit the join is salted by `cell_id`, since a plain shuffle
+    would send each group's cells to a single task.
     """
+    if size is None:
+        groups = materialize(groups)
+        size = groups.count()
     if size <= BROADCAST_LIMIT:
-        return cells.join(F.broadcast(groups), key, how)
+        return cells.join(F.broadcast(groups), list(keys), how)
     n_salts = cells.sparkSession.sparkContext.defaultParallelism
     copies = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
     salted = cells.withColumn("_salt", hash_bucket(n_salts, "cell_id"))
-    return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from cellmill.operators.joins import broadcast_if_small, join_group_rows
 from cellmill.workspace import concurrently, materialize
 
-CELL_KEY = ["dataset", "cell_id"]
-GENE_KEY = ["dataset", "gene_id"]
+# The id comes first because Spark sorts fastest when the leading column tells rows apart.
+CELL_KEY = ["cell_id", "dataset"]
+GENE_KEY = ["gene_id", "dataset"]
 
 EntryField = Callable[[Column, Column], Column]
 
@@ -49,6 +50,14 @@ class CellMatrix:
         """Only the cells that meet a condition."""
         return replace(self, cells=self.cells.where(condition))
 
+    def select_cells(self, *columns: str) -> CellMatrix:
+        """Keep only these columns about the cell."""
+        return replace(self, cells=self.cells.select(*CELL_KEY, "entries", *columns))
+
+    def with_cell_column(self, name: str, value: Column) -> CellMatrix:
+        """Add or replace a column about the cell."""
+        return replace(self, cells=self.cells.withColumn(name, value))
+
     def join_cells(self, columns: DataFrame, how: str = "inner") -> CellMatrix:
         """Attach columns from a table with one row per `dataset` and `cell_id`, and `source` if aligned."""
         key = [*CELL_KEY, "source"] if "source" in columns.columns else CELL_KEY
@@ -76,34 +85,32 @@ class CellMatrix:
         struct of the columns named in `using`.
         """
         lookup = _gene_lookup(genes, ["dataset"], F.struct(*using) if using else F.lit(True))
-        cells = join_group_rows(self.cells, lookup, "dataset", self.gene_bound, "left")
+        cells = join_group_rows(self.cells, lookup, ["dataset"], self.gene_bound, "left")
         return replace(self, cells=_look_up_entries(cells, fields), genes=genes)
 
-    def aligned(self, genes: DataFrame) -> CellMatrix:
+    def aligned(self, genes: DataFrame, n_spaces: int) -> CellMatrix:
         """Bring datasets into shared gene spaces, so that their cells can be compared.
 
         `genes` selects from `self.genes` and names a `space` for each row; a dataset may take part
-        in several. In the result every space is a dataset whose genes are numbered by name without
-        gaps. Its cells have their former dataset in `source` and the space's size in `width`.
+        in up to `n_spaces`. In the result every space is a dataset whose genes are numbered by name
+        without gaps. Its cells have their former dataset in `source` and the space's size in `width`.
         """
-        position = F.dense_rank().over(Window.partitionBy("space").orderBy("gene")) - 1
-        genes = materialize(genes.select("space", *GENE_KEY, "gene", position.alias("position")))
-        members = genes.groupBy("space", "dataset").agg((F.max("gene_id") + 1).alias("n_ids"))
-        bound = members.agg(F.sum("n_ids")).first()[0] or 0
-
-        sized = genes.withColumn("width", F.max("position").over(Window.partitionBy("space")) + 1)
+        space = Window.partitionBy("space")
+        position = F.dense_rank().over(space.orderBy("gene")) - 1
+        genes = genes.select("space", *GENE_KEY, "gene", position.alias("position"))
+        sized = genes.withColumn("width", F.max("position").over(space) + 1)
         lookup = _gene_lookup(sized, ["space", "dataset", "width"], F.col("position"))
-        cells = join_group_rows(self.cells, lookup, "dataset", bound)
+        cells = join_group_rows(self.cells, lookup, ["dataset"], n_spaces * self.gene_bound)
         cells = _look_up_entries(cells, {"gene_id": lambda _, position: position})
         return CellMatrix(
             cells.withColumnRenamed("dataset", "source").withColumnRenamed("space", "dataset"),
             genes.selectExpr("space AS dataset", "position AS gene_id", "gene").distinct(),
-            bound,
+            n_spaces * self.gene_bound,
         )
 
     def renumbered(self) -> CellMatrix:
         """The matrix aligned with every dataset as a space of its own."""
-        aligned = self.aligned(self.genes.withColumn("space", F.col("dataset")))
+        aligned = self.aligned(self.genes.withColumn("space", F.col("dataset")), n_spaces=1)
         return replace(aligned, cells=aligned.cells.drop("source"))
 
     def vectors(self, value: Callable[[Column], Column]) -> DataFrame:

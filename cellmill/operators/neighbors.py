@@ -12,53 +12,54 @@ nearest blocks as a trial on a few queries shows to be enough.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cellmill.functions.scalars import hash_bucket, per_group, uniform
-from cellmill.functions.vectors import apply_models, to_lists, to_matrix, vector_size
+from cellmill.functions.vectors import squared_norms, to_lists, to_matrix, vector_size
 from cellmill.operators import regions
+from cellmill.operators.fitted import apply_models
 from cellmill.operators.joins import broadcast_if_small
 from cellmill.operators.ordering import top_rows
 from cellmill.workspace import materialize
 
 # Larger blocks mean fewer copies of each query; smaller ones let the approximate search skip more.
-EXACT_BLOCK_ROWS = 32_768
-APPROXIMATE_BLOCK_ROWS = 8192
+EXACT_BLOCK_ROWS = 131_072
+APPROXIMATE_BLOCK_ROWS = 16_384
 # Numbers in one block of wide vectors (128 MB), and in the sample that all pivots are chosen from (64 MB).
 BLOCK_VALUES = 16_000_000
 SAMPLE_VALUES = 8_000_000
 
-_REGIONS_PER_BLOCK = 3
+_REGIONS_PER_BLOCK = 4
 _SAMPLE_PER_PIVOT = 64
 _TRIAL_QUERIES = 500
+_MAX_LANE_ROWS = 32_768
 _QUERIES_AT_ONCE = 128
 _NEIGHBOR_FIELDS = ["distance", "neighbor_id", "neighbor_type"]
 _NEIGHBORS = "neighbors array<struct<distance: double, neighbor_id: bigint, neighbor_type: string>>"
 
 
-def _search_block(k: int, kept_columns: list[str], queries: pa.Table, references: pa.Table) -> pa.Table:
-    """The queries of one meeting with their `neighbors` in its block."""
+def _search_block(queries: pa.Table, references: pa.Table, k: int) -> pa.Array:
+    """The neighbors that each query of one meeting has in its block."""
     references = references.sort_by("neighbor_id")
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
     if queries.num_rows and references.num_rows:
         matrix, reach = to_matrix(references["vector"]), queries["reach"].to_numpy()
-        squared_norms = np.einsum("ij,ij->i", matrix, matrix)
+        norms = squared_norms(matrix)
         for start in range(0, queries.num_rows, _QUERIES_AT_ONCE):
             chunk = slice(start, start + _QUERIES_AT_ONCE)
-            rows, *rest = regions.closest(to_matrix(queries["vector"][chunk]), matrix, squared_norms, k, reach[chunk])
+            rows, *rest = regions.closest(to_matrix(queries["vector"][chunk]), matrix, norms, k, reach[chunk])
             found.append((rows + start, *rest))
     rows, columns, distances = map(np.concatenate, zip(*found))
-    fields = [pa.array(distances), *(references[name].combine_chunks().take(columns) for name in _NEIGHBOR_FIELDS[1:])]
-    neighbors = to_lists(pa.StructArray.from_arrays(fields, _NEIGHBOR_FIELDS), np.bincount(rows, minlength=queries.num_rows))
-    return queries.select(kept_columns).append_column("neighbors", neighbors)
+    ids, labels = (references[name].combine_chunks().take(columns) for name in ("neighbor_id", "neighbor_type"))
+    neighbors = pa.StructArray.from_arrays([pa.array(distances), ids, labels], _NEIGHBOR_FIELDS)
+    return to_lists(neighbors, np.bincount(rows, minlength=queries.num_rows))
 
 
 def _choose_pivots(
@@ -75,17 +76,18 @@ def _choose_pivots(
     shares = {group: n_pivots[group] * _SAMPLE_PER_PIVOT / n for group, (n, _) in shapes.items()}
     drawn = references.select(by, "vector", uniform("neighbor_id").alias("draw"))
     sample = drawn.where(F.col("draw") < per_group(by, shares)).toArrow().sort_by("draw")
-    groups = sample[by].to_numpy()
-    return {group: regions.choose_pivots(to_matrix(sample["vector"].filter(groups == group)), n) for group, n in n_pivots.items()}
+    return {
+        group: regions.choose_pivots(to_matrix(sample["vector"].filter(sample[by].to_numpy() == group)), n)
+        for group, n in n_pivots.items()
+    }
 
 
 def _cut_into_blocks(
     references: DataFrame, by: str, pivots: Mapping[str, np.ndarray], block_rows: Mapping[str, int]
 ) -> tuple[DataFrame, dict[str, regions.Layout]]:
     """Give every reference a `block`, numbered across all groups, and describe the blocks."""
-    spark = references.sparkSession
-    place = apply_models(spark, regions.locate, "struct<region: int, distance: double>", pivots, [by])
-    located = materialize(references.withColumn("place", place).select(*references.columns, "place.*"))
+    located = apply_models(references, by, pivots, regions.locate, "place struct<region: int, distance: double>")
+    located = materialize(located.select(*references.columns, "place.*"))
     sizes = located.groupBy(by, "region").agg(F.count("*").alias("size"), F.max("distance").alias("radius"))
     table = sizes.toArrow().to_pandas().sort_values([by, "region"])
     table["n_blocks"] = np.ceil(table["size"] / table[by].map(block_rows)).astype(np.int32)
@@ -94,11 +96,12 @@ def _cut_into_blocks(
     blocks = table.loc[table.index.repeat(table["n_blocks"])].reset_index(drop=True)
     blocks["block"] = np.arange(len(blocks), dtype=np.int32)
     blocks["completes"] = blocks["size"].where(blocks["block"] == blocks["first_block"] + blocks["n_blocks"] - 1, 0)
+    columns = ["block", "region", "radius", "completes"]
     layouts = {
-        group: regions.Layout(*(part[name].to_numpy() for name in ["block", "region", "radius", "completes"]), pivots[group])
+        group: regions.Layout(*(part[column].to_numpy() for column in columns), pivots[group])
         for group, part in blocks.groupby(by)
     }
-    numbering = spark.createDataFrame(pa.Table.from_pandas(table, preserve_index=False))
+    numbering = references.sparkSession.createDataFrame(pa.Table.from_pandas(table, preserve_index=False))
     numbered = located.join(broadcast_if_small(numbering, len(table)), [by, "region"])
     return numbered.withColumn("block", F.col("first_block") + hash_bucket(F.col("n_blocks"), "neighbor_id")), layouts
 
@@ -111,17 +114,17 @@ class NeighborIndex:
     k: int
     references: DataFrame
     block_rows: Mapping[str, int]
-    """Per group that has references, the most vectors that one side of a meeting may hold."""
+    """Per group that has references, the most vectors that a block may hold."""
     layouts: Mapping[str, regions.Layout] | None
     """None if every group fits into one block."""
 
     @classmethod
     def build(cls, references: DataFrame, by: str, k: int, block_rows: int = EXACT_BLOCK_ROWS) -> NeighborIndex:
         """Index rows with `by`, `cell_id`, `vector` and, optionally, `cell_type`."""
-        label = F.col("cell_type") if "cell_type" in references.columns else F.lit(None).cast("string")
-        named = references.select(by, F.col("cell_id").alias("neighbor_id"), label.alias("neighbor_type"), "vector")
+        label = "cell_type" if "cell_type" in references.columns else "string(NULL)"
+        named = references.selectExpr(by, "cell_id AS neighbor_id", f"{label} AS neighbor_type", "vector")
         # Of identical vectors only the k lowest ids can ever be neighbors, however many copies there are.
-        rows = materialize(top_rows(named, [by, "vector"], ["neighbor_id"], k, "copy").drop("copy"))
+        rows = materialize(top_rows(named, [F.xxhash64("vector"), by, "vector"], ["neighbor_id"], k, "copy"))
 
         measured = rows.groupBy(by).agg(F.count("*"), F.greatest(F.max(vector_size(rows)), F.lit(1)))
         shapes = {group: (n, width) for group, n, width in sorted(measured.collect())}
@@ -135,23 +138,23 @@ class NeighborIndex:
         """Replace each query's `vector` by `neighbors`, its k nearest references of the same group.
 
         They are listed nearest first, ties by lower id, as (distance, neighbor_id, neighbor_type).
-        The other columns must tell the queries apart. Queries of a group without references are
-        dropped. With `recall`, about that share of the true neighbors is found, for much less work.
+        `cell_id` and the other columns must tell the queries apart. Queries of a group without
+        references are dropped. With `recall`, about that share of the true neighbors is found.
         """
         queries = queries.where(F.col(self.by).isin(list(self.block_rows)))
-        keys = queries.drop("vector").columns
+        columns = queries.drop("vector").columns
         if self.layouts is None:
-            return self._visit(queries.withColumn("blocks", F.array(self._only_block())), keys)
+            return self._visit(queries.withColumn("blocks", F.array(self._only_block())), columns)
+        keys = sorted(columns, key=lambda column: column != "cell_id")
         found = self._visit_nearest(queries, keys, recall) if recall else self._visit_all_in_reach(queries, keys)
         neighbors = F.sort_array(F.collect_list(F.struct(*_NEIGHBOR_FIELDS))).alias("neighbors")
-        return self._best(found, keys).groupBy(*keys).agg(neighbors)
+        return self._best(found, keys).groupBy(*keys).agg(neighbors).select(*columns, "neighbors")
 
     def _only_block(self) -> Column:
         return per_group(self.by, {group: block for block, group in enumerate(self.block_rows)}).cast("int")
 
-    def _routed(self, queries: DataFrame, route, models: Mapping, *more: Column | str) -> DataFrame:
-        blocks = apply_models(queries.sparkSession, route, "array<int>", models, [self.by], *more)
-        return materialize(queries.withColumn("blocks", blocks))
+    def _routed(self, queries: DataFrame, route: Callable, models: Mapping, *more: Column | str) -> DataFrame:
+        return materialize(apply_models(queries, self.by, models, route, "blocks array<int>", *more))
 
     def _visit_all_in_reach(self, queries: DataFrame, keys: list[str]) -> DataFrame:
         at_home = self._routed(queries, regions.home_block, self.layouts, uniform(*keys))
@@ -166,7 +169,8 @@ class NeighborIndex:
             return self._visit(self._routed(rows, regions.nearest_blocks, models), [*keys, "probe"])
 
         trial = top_rows(queries, [self.by], [uniform(*keys)], _TRIAL_QUERIES, "place").drop("place")
-        true_neighbors = self._best(visit(trial, {group: len(layout.blocks) for group, layout in self.layouts.items()}), keys)
+        everywhere = {group: len(layout.blocks) for group, layout in self.layouts.items()}
+        true_neighbors = self._best(visit(trial, everywhere), keys)
         needed = true_neighbors.groupBy(self.by).agg(F.ceil(F.percentile("probe", recall)) + 1)
         return visit(queries, dict(needed.collect()))
 
@@ -176,7 +180,7 @@ class NeighborIndex:
 
     def _visit(self, queries: DataFrame, kept_columns: list[str]) -> DataFrame:
         """Search each of a query's `blocks`. Gives the kept columns and `neighbors` per query and block."""
-        spark = queries.sparkSession
+        spark, k = queries.sparkSession, self.k
         if "reach" not in queries.columns:
             queries = queries.withColumn("reach", F.lit(math.inf))
         visits = queries.select(*queries.drop("blocks").columns, F.posexplode("blocks").alias("probe", "block"))
@@ -187,30 +191,31 @@ class NeighborIndex:
 
         # A block's visitors are dealt into lanes that each meet a copy of it: enough lanes to bound a
         # meeting's size, and, while there are few blocks, enough to keep all cores busy.
-        n_cores = spark.sparkContext.defaultParallelism
-        spread = math.ceil(n_cores / max(1, n_blocks))
-        lane_rows = min(self.block_rows.values(), default=1)
+        spread = math.ceil(spark.sparkContext.defaultParallelism / max(1, n_blocks))
+        lane_rows = min([_MAX_LANE_ROWS, *self.block_rows.values()])
         n_lanes = f"greatest(ceil(count(*) / {lane_rows}), least(ceil(count(*) / {_QUERIES_AT_ONCE}), {spread}))"
         lanes = broadcast_if_small(visits.groupBy("block").agg(F.expr(f"int({n_lanes})").alias("n_lanes")), n_blocks)
-        visitor = visits.drop("vector", "reach").columns
-        visitors = visits.join(lanes, "block").withColumn("lane", hash_bucket(F.col("n_lanes"), *visitor))
+        lane = hash_bucket(F.col("n_lanes"), *visits.drop("vector", "reach").columns)
+        visitors = visits.join(lanes, "block").withColumn("lane", lane)
         copies = references.select("block", "neighbor_id", "neighbor_type", "vector").join(lanes, "block")
         copies = copies.withColumn("lane", F.expr("explode(sequence(0, n_lanes - 1))"))
 
-        n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_blocks * spread)
-
-        def meetings(side: DataFrame):
+        def by_meeting(side: DataFrame) -> GroupedData:
+            n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_blocks * spread)
             placed = side.withColumn("task", F.col("block") * spread + F.col("lane")).drop("n_lanes")
             # Fresh names keep the two sides apart when both stem from one table.
-            placed = placed.toDF(*placed.columns)
-            return placed.repartitionById(n_tasks, "task").groupBy("task", "block", "lane")
+            return placed.toDF(*placed.columns).repartitionById(n_tasks, "task").groupBy("task", "block", "lane")
+
+        def meet(visiting: pa.Table, block: pa.Table) -> pa.Table:
+            return visiting.select(kept_columns).append_column("neighbors", _search_block(visiting, block, k))
 
         schema = StructType([*visits.select(*kept_columns).schema, *StructType.fromDDL(_NEIGHBORS)])
-        search = partial(_search_block, self.k, kept_columns)
-        return meetings(visitors).cogroup(meetings(copies)).applyInArrow(lambda left, right: search(left, right), schema)
+        return by_meeting(visitors).cogroup(by_meeting(copies)).applyInArrow(meet, schema)
 
 
-def nearest_neighbors(queries: DataFrame, references: DataFrame, by: str, k: int, recall: float | None = None) -> DataFrame:
+def nearest_neighbors(
+    queries: DataFrame, references: DataFrame, by: str, k: int, recall: float | None = None
+) -> DataFrame:
     """Build a `NeighborIndex` and search it once. `queries` is read more than once."""
     block_rows = APPROXIMATE_BLOCK_ROWS if recall else EXACT_BLOCK_ROWS
     return NeighborIndex.build(references, by, k, block_rows).search(queries, recall)

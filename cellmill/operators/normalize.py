@@ -6,11 +6,13 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmill.functions.scalars import clip
-from cellmill.functions.vectors import apply_models, from_matrix
+from cellmill.functions.vectors import from_matrix
+from cellmill.operators.fitted import apply_models
 from cellmill.operators.matrix import GENE_KEY, CellMatrix
 from cellmill.settings import DEFAULTS, Settings
 from cellmill.workspace import materialize
@@ -125,10 +127,10 @@ def undetected_points(genes: DataFrame, keys: Sequence[str]) -> dict[tuple, np.n
 
 def dense_vectors(scaled: CellMatrix, settings: Settings = DEFAULTS) -> DataFrame:
     """The cells of a scaled matrix with all their z-scores, undetected genes included, as a `vector` in name order."""
-    spark = scaled.cells.sparkSession
-    zero_points = {dataset: point for (dataset,), point in undetected_points(scaled.genes, ["dataset"]).items()}
-    low, high = settings.z_range
-    filled = apply_models(
-        spark, lambda point, rows: from_matrix(np.clip(rows + point, low, high)), "array<double>", zero_points, ["dataset"]
-    )
-    return scaled.renumbered().vectors(above_undetected).withColumn("vector", filled)
+
+    def filled(point: np.ndarray, rows: np.ndarray) -> pa.Array:
+        return from_matrix(np.clip(rows + point, *settings.z_range))
+
+    points = {dataset: point for (dataset,), point in undetected_points(scaled.genes, ["dataset"]).items()}
+    vectors = scaled.renumbered().vectors(above_undetected)
+    return apply_models(vectors, "dataset", points, filled, "vector array<double>")

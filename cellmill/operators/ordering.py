@@ -68,7 +68,9 @@ def exact_medians(frame: DataFrame, keys: Sequence[str], columns: Mapping[str, s
     )
 
 
-def top_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank: str) -> DataFrame:
+def top_rows(
+    frame: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], n: int, rank: str
+) -> DataFrame:
     """The first `n` rows of each group, numbered from 1 as `rank`.
 
     Spark cuts every group to `n` rows per task before the shuffle, so large groups are safe.

@@ -6,17 +6,18 @@ executors, and block Lanczos iteration refines the directions until they have co
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmill.functions.vectors import apply_models, chunks_by_key, densify, from_matrix, nonzeros, vector_size
+from cellmill.functions.vectors import chunks_by_key, densify, from_matrix, nonzeros, squared_norms, vector_size
 from cellmill.operators.blocks import BLOCK_SCHEMA, Blocks, Fit, Sum, pack
+from cellmill.operators.fitted import apply_models
 from cellmill.operators.joins import small_table
 from cellmill.operators.matrix import GENE_KEY, CellMatrix
 from cellmill.operators.normalize import above_undetected, undetected_points
@@ -28,7 +29,7 @@ PRECISE = 2e-3
 ROUGH = 0.1
 
 _EXTRA_DIRECTIONS = 60
-_BLOCKS_BEFORE_RESTART = 8
+_BLOCKS_BEFORE_RESTART = 5
 # Shorter residuals are floating-point noise.
 _MIN_RESIDUAL = 1e-3
 
@@ -48,17 +49,19 @@ def _scatter_times(directions: np.ndarray, shape: tuple[int, int], positions: np
     return len(rows), rows.sum(axis=0), values @ values, rows.T @ (rows @ directions)
 
 
-def _new_directions(candidates: np.ndarray, basis: np.ndarray, noise: float) -> np.ndarray:
-    """An orthonormal basis for what `candidates` add to `basis`."""
-    directions, lengths, _ = np.linalg.svd(candidates - basis @ (basis.T @ candidates), full_matrices=False)
-    directions = directions[:, lengths > noise]
-    return np.linalg.qr(directions - basis @ (basis.T @ directions))[0]
+def _new_directions(candidates: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """An orthonormal basis for what the unit columns of `candidates` add to `basis`. Twice makes it accurate."""
+    for _ in range(2):
+        candidates = candidates - basis @ (basis.T @ candidates)
+        squares, rotation = np.linalg.eigh(candidates.T @ candidates)
+        candidates = candidates @ (rotation[:, squares > 1e-12] / np.sqrt(squares[squares > 1e-12]))
+    return candidates
 
 
 def _lanczos(width: int, n_components: int, tolerance: float) -> Fit[Axes | None]:
     block_size = min(width, n_components + _EXTRA_DIRECTIONS)
-    directions = np.linalg.qr(np.random.default_rng(SEED).standard_normal((width, block_size)))[0]
     basis = image = np.empty((width, 0))
+    directions = _new_directions(np.random.default_rng(SEED).standard_normal((width, block_size)), basis)
     while True:
         n, sums, squares, product = yield Sum(partial(_scatter_times, directions))
         k = min(n_components, n - 1, width - 1)
@@ -72,17 +75,19 @@ def _lanczos(width: int, n_components: int, tolerance: float) -> Fit[Axes | None
         axes = basis @ rotation[:, :block_size]
         residuals = image @ rotation[:, :block_size] - axes * variances[:block_size]
 
-        noise = 1e-11 * squares / n
-        if np.all(np.linalg.norm(residuals[:, :k], axis=0) <= tolerance * variances[:k] + 2 * noise):
+        errors, noise = np.linalg.norm(residuals, axis=0), 1e-11 * squares / n
+        if np.all(errors[:k] <= tolerance * variances[:k] + noise):
             signs = np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(block_size)])
-            return Axes(mean, (axes * signs)[:, :k], variances[:k], max(squares - sums @ mean, 0) / (n - 1))
-        directions = _new_directions(residuals, basis, noise)
+            return Axes(mean, axes[:, :k] * signs[:k], variances[:k], max(squares - sums @ mean, 0) / (n - 1))
+        directions = _new_directions(residuals[:, errors > noise] / errors[errors > noise], basis)
         if basis.shape[1] >= _BLOCKS_BEFORE_RESTART * block_size:
-            best = rotation[:, : 3 * block_size]
+            best = rotation[:, : 2 * block_size]
             basis, image = basis @ best, image @ best
 
 
-def fit_axes(vectors: DataFrame, n_components: int = DEFAULTS.n_components, tolerance: float = PRECISE) -> dict[str, Axes]:
+def fit_axes(
+    vectors: DataFrame, n_components: int = DEFAULTS.n_components, tolerance: float = PRECISE
+) -> dict[str, Axes]:
     """The leading axes of each `dataset`'s N vectors of length G: min(n_components, N - 1, G - 1) of them.
 
     A dataset without any axis is left out.
@@ -90,7 +95,7 @@ def fit_axes(vectors: DataFrame, n_components: int = DEFAULTS.n_components, tole
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for dataset, rows in chunks_by_key([batch["dataset"]], batch["vector"]):
+            for dataset, rows in chunks_by_key(batch["dataset"], batch["vector"]):
                 yield pack(dataset, nonzeros(batch["vector"].take(rows)))
 
     widths = vectors.groupBy("dataset").agg(F.max(vector_size(vectors))).collect()
@@ -102,24 +107,24 @@ def fit_axes(vectors: DataFrame, n_components: int = DEFAULTS.n_components, tole
 def _scores_and_residuals(axes: Axes, rows: np.ndarray) -> pa.Array:
     centered = rows - axes.mean
     scores = centered @ axes.loadings
-    unexplained = np.einsum("ij,ij->i", centered, centered) - np.einsum("ij,ij->i", scores, scores)
+    unexplained = squared_norms(centered) - squared_norms(scores)
     residuals = np.sqrt(np.where(unexplained < _MIN_RESIDUAL**2, 0, unexplained))
     return pa.StructArray.from_arrays([from_matrix(scores), pa.array(residuals)], ["scores", "residual"])
 
 
-def project(vectors: DataFrame, axes: Mapping[Any, Axes], keys: Sequence[str] = ("dataset",)) -> DataFrame:
-    """Replace `vector` by its `scores` on the axes that the row's keys select, and the `residual` length.
+def project(vectors: DataFrame, axes: Mapping[str, Axes], key: Column | str = "dataset") -> DataFrame:
+    """Replace `vector` by its `scores` on the axes of the row's key, and the `residual` length that they leave.
 
-    Rows of a dataset without axes are dropped.
+    Rows without axes are dropped.
     """
-    datasets = list({key if len(keys) == 1 else key[0] for key in axes})
-    result_type = "struct<scores: array<double>, residual: double>"
-    projected = apply_models(vectors.sparkSession, _scores_and_residuals, result_type, axes, keys)
-    rows = vectors.where(F.col("dataset").isin(datasets)).withColumn("projected", projected)
-    return rows.select(*vectors.drop("vector").columns, "projected.*")
+    output = "projected struct<scores: array<double>, residual: double>"
+    projected = apply_models(vectors, key, axes, _scores_and_residuals, output)
+    return projected.select(*vectors.drop("vector").columns, "projected.*")
 
 
-def component_scores(scaled: CellMatrix, n_components: int = DEFAULTS.n_components) -> tuple[DataFrame, dict[str, Axes]]:
+def component_scores(
+    scaled: CellMatrix, n_components: int = DEFAULTS.n_components
+) -> tuple[DataFrame, dict[str, Axes]]:
     """Reduce each dataset of a scaled matrix on its own. Gives the cells with `scores`, and the axes."""
     vectors = materialize(scaled.renumbered().vectors(above_undetected))
     axes = fit_axes(vectors, n_components)
@@ -138,17 +143,17 @@ def shared_scores(aligned: CellMatrix, spaces: DataFrame, n_components: int = DE
     origins = undetected_points(spaces.where(F.col("space").isin(list(axes))), ["space", "dataset"])
     references = dict(vectors.where("is_reference").select("dataset", "source").distinct().collect())
     shifted = {
-        (space, source): axes[space]._replace(mean=axes[space].mean + origins[space, references[space]] - origin)
+        f"{space}\0{source}": axes[space]._replace(mean=axes[space].mean + origins[space, references[space]] - origin)
         for (space, source), origin in origins.items()
     }
-    return project(vectors, shifted, ["dataset", "source"])
+    return project(vectors, shifted, F.concat_ws("\0", "dataset", "source"))
 
 
 def explained_variance(spark: SparkSession, axes: Mapping[str, Axes]) -> DataFrame:
     """One row per dataset and component with its variance, as it is and as a share of the total."""
     rows = []
     for dataset, fitted in axes.items():
-        ratios = fitted.variances / (fitted.total_variance or np.inf)
+        ratios = np.minimum(fitted.variances / (fitted.total_variance or np.inf), 1)
         columns = zip(fitted.variances.tolist(), ratios.tolist(), np.minimum(ratios.cumsum(), 1).tolist())
         rows += [(dataset, component, *values) for component, values in enumerate(columns, start=1)]
     schema = "dataset string, component int, explained_variance double, variance_ratio double, cumulative_ratio double"
@@ -167,7 +172,7 @@ def gene_loadings(
     rows = [
         (dataset, gene_id, mean, loadings)
         for dataset, fitted in axes.items()
-        for gene_id, (mean, loadings) in enumerate(zip(fitted.mean.tolist(), fitted.loadings.tolist()))
+        for gene_id, (mean, loadings) in enumerate(zip(fitted.mean, fitted.loadings))
     ]
     schema = "dataset string, gene_id int, mean double, loadings array<double>"
     return aligned.genes.join(small_table(matrix.cells.sparkSession, rows, schema), GENE_KEY).drop("gene_id")

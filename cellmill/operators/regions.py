@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from cellmill.functions.vectors import CHUNK_VALUES, to_lists
+from cellmill.functions.vectors import CHUNK_VALUES, squared_norms, to_lists
 
 _LLOYD_ITERATIONS = 6
 
@@ -28,12 +28,8 @@ class Layout(NamedTuple):
     """One row per region."""
 
 
-def _squared_norms(rows: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", rows, rows)
-
-
 def _squared_distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return np.maximum(_squared_norms(rows)[:, None] + _squared_norms(others) - 2 * rows @ others.T, 0)
+    return np.maximum(squared_norms(rows)[:, None] + squared_norms(others) - 2 * rows @ others.T, 0)
 
 
 def choose_pivots(sample: np.ndarray, n_pivots: int) -> np.ndarray:
@@ -69,7 +65,7 @@ def blocks_within_reach(layout: Layout, queries: np.ndarray, searched: np.ndarra
     to_pivots = _squared_distances(queries, layout.pivots)
     between = np.sqrt(_squared_distances(layout.pivots[to_pivots.argmin(axis=1)], layout.pivots))
     reach = np.minimum(reach, 1e150)[:, None]
-    at_least = to_pivots - 1e-6 * (_squared_norms(queries)[:, None] + _squared_norms(layout.pivots) + reach**2)
+    at_least = to_pivots - 1e-6 * (squared_norms(queries)[:, None] + squared_norms(layout.pivots) + reach**2)
     crosses_plane = at_least - to_pivots.min(axis=1, keepdims=True) <= 2 * reach * between
     wanted = crosses_plane[:, layout.regions] & (at_least[:, layout.regions] <= (reach + layout.radii) ** 2)
     wanted &= layout.blocks != searched[:, None]
@@ -86,16 +82,16 @@ def nearest_blocks(model: tuple[Layout, int, int], queries: np.ndarray) -> pa.Ar
 
 
 def closest(
-    queries: np.ndarray, references: np.ndarray, squared_norms: np.ndarray, k: int, reach: np.ndarray
+    queries: np.ndarray, references: np.ndarray, norms: np.ndarray, k: int, reach: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each query's `k` closest references within its reach, as (query, reference, distance) in order.
 
     A matrix product narrows the field, with room for its cancellation error. The few that remain
     are measured directly, so equal vectors tie exactly; ties go to the earlier reference.
     """
-    own = _squared_norms(queries)
+    own = squared_norms(queries)
     screened = (-2 * queries) @ references.T
-    screened += squared_norms
+    screened += norms
 
     # The kth smallest of many group minima is a tight upper bound on the kth smallest value.
     n_groups = min(len(references), max(512, 8 * k))

@@ -14,25 +14,26 @@ Output folder:
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmill.models import CLASSIFIERS
 from cellmill.models.training import Classifier, TrainingSet, fit_and_predict
 from cellmill.models.validation import fold_training_rows, without_fold
-from cellmill.operators import gene_sets, transfer
+from cellmill.operators import gene_sets
 from cellmill.operators.curves import LEADERBOARD_MEASURES
-from cellmill.operators.filters import refilter_for_learning
+from cellmill.operators.evaluation import LABELS, MODEL_KEY
 from cellmill.operators.joins import join_group_rows, small_table, union_all
 from cellmill.operators.labels import compare_vocabularies, harmonize, vocabularies
-from cellmill.operators.matrix import CELL_KEY, CellMatrix
+from cellmill.operators.matrix import CELL_KEY
 from cellmill.operators.pca import shared_scores
 from cellmill.operators.splits import assign_folds, split_by_label
-from cellmill.operators.variable_genes import flag_variable_genes, scale_variable_genes
+from cellmill.operators.transfer import transfer_by_distance, transfer_by_projection
+from cellmill.plans.features import Features, Run
 from cellmill.plans.reports import report_models
 from cellmill.settings import DEFAULTS, Settings
 from cellmill.sources.tables import replace_partitions
@@ -41,65 +42,14 @@ from cellmill.workspace import concurrently, materialize
 
 log = logging.getLogger(__name__)
 
-SAME_DATASET, TRAINING_VALIDATION = "same_dataset", "training_validation"
-KNN_TRANSFER, PROJECTION_TRANSFER = "knn_transfer", "projection_transfer"
-
+KNN_TRANSFER, PROJECTION_TRANSFER = TRANSFERS = ["knn_transfer", "projection_transfer"]
 RESULT_SCHEMA = "run_name string, model string, n_train bigint, n_test bigint, n_genes bigint, " + ", ".join(
     f"{measure} double" for measure in LEADERBOARD_MEASURES
 )
 
 
-@dataclass(frozen=True)
-class Run:
-    """One comparison of models. Testing on the reference itself means testing on its held-out part."""
-
-    name: str
-    test_dataset: str
-    with_transfer: bool
-
-
-@dataclass(frozen=True)
-class Features:
-    """What the models learn from."""
-
-    normalized: CellMatrix
-    """All kept genes, for label transfer."""
-    scaled: CellMatrix
-    """The cells of known type over the chosen genes."""
-    n_genes: Mapping[str, int]
-    """The number of chosen genes in each dataset that has any."""
-    reference: str | None
-    is_union: bool
-
-    @classmethod
-    def _of(cls, normalized: CellMatrix, scaled: CellMatrix, preferred: str, is_union: bool) -> Features:
-        n_genes = dict(scaled.genes.groupBy("dataset").count().collect())
-        return cls(normalized, scaled, n_genes, preferred if preferred in n_genes else min(n_genes, default=None), is_union)
-
-    @classmethod
-    def own(cls, normalized: CellMatrix, reference: str, settings: Settings = DEFAULTS) -> Features:
-        """Each dataset on its own variable genes. An absent reference is replaced by the first dataset."""
-        refiltered = flag_variable_genes(refilter_for_learning(normalized, settings), settings)
-        return cls._of(normalized, scale_variable_genes(refiltered, settings), reference, is_union=False)
-
-    @classmethod
-    def union(cls, normalized: CellMatrix, reference: str, settings: Settings = DEFAULTS) -> Features:
-        """All datasets on the union of their variable genes, or, if that is too small, as in `own`."""
-        features = cls._of(normalized, gene_sets.scale_union_genes(normalized, settings), reference, is_union=True)
-        n_union = max(features.n_genes.values(), default=0)
-        if n_union >= gene_sets.MIN_UNION_GENES:
-            return features
-        log.warning("Only %d union genes; falling back to each dataset's own variable genes.", n_union)
-        return cls.own(normalized, reference, settings)
-
-    def same_dataset_runs(self) -> list[Run]:
-        """The classifiers on a split of the reference."""
-        return [Run(SAME_DATASET, self.reference, with_transfer=False)] if self.n_genes else []
-
-    def cross_dataset_runs(self) -> list[Run]:
-        """Classifiers and transfer on each other dataset; with union genes also on a split of the reference."""
-        runs = [Run(dataset, dataset, with_transfer=True) for dataset in sorted(self.n_genes) if dataset != self.reference]
-        return [Run(TRAINING_VALIDATION, self.reference, with_transfer=True), *runs] if runs and self.is_union else runs
+def _class_score(label: Column, probability: Column) -> Column:
+    return F.struct(label.alias("cell_type"), probability.alias("probability"))
 
 
 @dataclass(frozen=True)
@@ -112,155 +62,149 @@ class Benchmark:
     classifiers: Mapping[str, Classifier] = field(default_factory=lambda: CLASSIFIERS)
     settings: Settings = DEFAULTS
 
+    @property
+    def _spark(self) -> SparkSession:
+        return self.features.scaled.cells.sparkSession
+
     def run(self, runs: Sequence[Run]) -> DataFrame:
         """One row per run and model, as in `RESULT_SCHEMA`."""
-        spark = self.features.scaled.cells.sparkSession
         if not runs:
             log.warning("There is nothing to benchmark.")
-            return small_table(spark, [], RESULT_SCHEMA)
+            return small_table(self._spark, [], RESULT_SCHEMA)
 
         design = self._design(runs)
-        members = self._members(design)
-        sizes = members.groupBy("run_name").agg(F.count_if("is_reference").alias("n_train"), F.count_if(~F.col("is_reference")).alias("n_test"))
+        members = self._members(design.where("has_genes"), len(runs))
+        sizes = members.groupBy("run_name").agg(
+            F.count_if("is_reference").alias("n_train"), F.count_if(~F.col("is_reference")).alias("n_test")
+        )
         design = materialize(design.join(sizes, "run_name", "left").fillna(0))
-        feasible = design.where("has_genes AND n_test > 0")
-        members = members.join(feasible, "run_name", "left_semi")
 
-        jobs = [partial(self._classify, feasible, members)]
+        steps = [self._classify]
         if any(run.with_transfer for run in runs):
-            jobs += [partial(self._transfer_by_distance, feasible, members), partial(self._transfer_by_projection, feasible, members)]
-        predictions = union_all(concurrently(spark, lambda job: job(), jobs))
+            steps += [partial(self._transfer, method) for method in TRANSFERS]
+        feasible = design.where("n_test > 0")
+        predictions = union_all(concurrently(self._spark, lambda step: step(feasible, members, len(runs)), steps))
         replace_partitions(predictions, f"{self.output}/predictions", "run_name")
 
         measured = report_models(predictions, self.output).join(design, "run_name")
-        n_genes = F.when(F.col("model") == KNN_TRANSFER, F.col("n_kept_genes")).otherwise(F.col("n_genes"))
-        results = measured.select("run_name", "model", "n_train", "n_test", n_genes.alias("n_genes"), *LEADERBOARD_MEASURES)
+        n_genes = f"IF(model = '{KNN_TRANSFER}', n_kept_genes, n_genes) AS n_genes"
+        results = measured.selectExpr(*MODEL_KEY, "n_train", "n_test", n_genes, *LEADERBOARD_MEASURES)
         self._report_skipped(design, results)
         return results
 
     def _design(self, runs: Sequence[Run]) -> DataFrame:
-        """One row per run with the genes that its sides share, and what it shares with other runs.
+        """One row per run with the number of genes that its sides share, and what it shares with other runs.
 
         Runs with the same `space` have the same components, and those with the same `problem` the same models.
         """
-        features, reference = self.features, self.features.reference
-        rows = [(run.name, reference, run.test_dataset, run.with_transfer) for run in runs]
-        design = small_table(features.scaled.cells.sparkSession, rows, "run_name string, reference string, query string, with_transfer boolean")
+        features = self.features
+        rows = [(run.name, features.reference, run.test_dataset, run.with_transfer) for run in runs]
+        design = small_table(self._spark, rows, "run_name string, reference string, query string, with_transfer boolean")
 
+        pairs = design.withColumnRenamed("run_name", "space")
         for name, matrix in (("n_genes", features.scaled), ("n_kept_genes", features.normalized)):
-            shared = gene_sets.shared_genes(matrix.genes, design.selectExpr("run_name AS space", "reference", "query"))
-            design = design.join(shared.groupBy(F.col("space").alias("run_name")).agg(F.count_distinct("gene").alias(name)), "run_name", "left")
+            shared = gene_sets.shared_genes(matrix.genes, pairs).where(F.col("dataset") == features.reference)
+            sizes = shared.groupBy(F.col("space").alias("run_name")).agg(F.count("*").alias(name))
+            design = design.join(sizes, "run_name", "left").fillna(0)
         if self.label_map is None:
             design = design.withColumn("needs_harmonizing", F.lit(False))
         else:
-            overlap = compare_vocabularies(vocabularies(features.scaled.cells, self.label_map), reference)
+            overlap = compare_vocabularies(vocabularies(features.scaled.cells, self.label_map), features.reference)
             design = design.join(overlap.selectExpr("dataset AS query", "needs_harmonizing"), "query", "left")
 
         whole = F.lit("whole") if features.is_union else F.concat(F.lit("whole for "), "query")
         return materialize(
-            design.fillna(0)
-            .fillna(False)
+            design.fillna(False)
             .withColumn("is_split", F.col("query") == F.col("reference"))
             .withColumn("has_genes", F.col("is_split") | (F.col("n_genes") >= gene_sets.MIN_SHARED_VARIABLE_GENES))
             .withColumn("space", F.when(F.col("is_split"), "split").otherwise(whole))
             .withColumn("problem", F.expr("concat(IF(needs_harmonizing, 'harmonized ', 'original '), space)"))
         )
 
-    def _members(self, design: DataFrame) -> DataFrame:
-        """Each run's cells, with `source` dataset, label and `is_reference`. Test cells of unseen labels are dropped."""
-        cells = materialize(self.features.scaled.cells.select(*CELL_KEY, "cell_type"))
+    def _members(self, design: DataFrame, n_runs: int) -> DataFrame:
+        """Each run's cells with their `source` dataset, label and `is_reference`, except those of unseen labels."""
+        cells = self.features.scaled.cells.select(*CELL_KEY, "cell_type")
         in_reference = F.col("dataset") == self.features.reference
         cells = union_all([split_by_label(cells.where(in_reference)), cells.where(~in_reference)])
-        cells = cells.withColumn("common_label", F.col("cell_type")) if self.label_map is None else harmonize(cells, self.label_map)
+        if self.label_map is None:
+            cells = cells.withColumn("common_label", F.col("cell_type"))
+        else:
+            cells = harmonize(cells, self.label_map)
 
-        sides = design.where("has_genes").withColumn("dataset", F.explode(F.array_distinct(F.array("reference", "query"))))
+        sides = design.withColumn("dataset", F.explode(F.array_distinct(F.array("reference", "query"))))
         members = materialize(
-            join_group_rows(cells, sides, "dataset", 2 * design.count()).selectExpr(
+            join_group_rows(cells, sides, ["dataset"], 2 * n_runs).selectExpr(
                 "run_name",
-                "space",
-                "problem",
                 "dataset AS source",
                 "cell_id",
                 "IF(needs_harmonizing, common_label, cell_type) AS cell_type",
                 "IF(is_split, side = 'train', dataset = reference) AS is_reference",
             )
         )
-        classes = materialize(members.where("is_reference").select("run_name", "cell_type").distinct())
-        return members.join(classes, ["run_name", "cell_type"], "left_semi")
+        classes = members.where("is_reference").select("run_name", "cell_type").distinct()
+        return join_group_rows(members, classes, classes.columns)
 
-    def _classify(self, design: DataFrame, members: DataFrame) -> DataFrame:
-        """The log of all classifiers: training, cross-validation and test predictions."""
+    def _points(self, design: DataFrame, members: DataFrame, n_runs: int) -> DataFrame:
+        """The members with their `problem`, and their component scores as `vector`."""
+        members = join_group_rows(members, design.selectExpr("run_name", "space AS dataset", "problem"), ["run_name"], n_runs)
+        key = [*CELL_KEY, "source"]
         spaces = materialize(gene_sets.shared_genes(self.features.scaled.genes, design))
-        roles = members.selectExpr("space AS dataset", "source", "cell_id", "is_reference").distinct()
-        scores = shared_scores(self.features.scaled.aligned(spaces).join_cells(roles), spaces, self.settings.n_components)
+        aligned = self.features.scaled.aligned(spaces, n_runs).join_cells(members.select(*key, "is_reference").distinct())
+        scores = shared_scores(aligned, spaces, self.settings.n_components).select(*key, "scores")
         # A lone training cell spans no axis, yet it still makes a model.
-        points = members.join(scores.selectExpr("dataset AS space", "source", "cell_id", "scores"), ["space", "source", "cell_id"], "left")
-        points = materialize(points.withColumn("vector", F.coalesce("scores", F.lit([0.0]))).drop("scores"))
+        points = members.join(scores, key, "left").withColumn("vector", F.coalesce("scores", F.lit([0.0])))
+        return materialize(points.drop("scores"))
 
-        trained = points.where("is_reference").dropDuplicates(["problem", "cell_id"])
-        folded = materialize(assign_folds(trained.select("problem", "cell_id", "cell_type", "vector"), "problem"))
+    def _classify(self, design: DataFrame, members: DataFrame, n_runs: int) -> DataFrame:
+        """The log of all classifiers: training, cross-validation and test predictions."""
+        points = self._points(design, members, n_runs)
+        trained = points.where("is_reference").select("problem", "cell_id", "cell_type", "vector")
+        folded = materialize(assign_folds(trained.dropDuplicates(["cell_id", "problem"]), "problem"))
         training = TrainingSet.of(materialize(folded.unionByName(fold_training_rows(folded))))
-        per_run = folded.join(design.select("run_name", "problem"), "problem")
+
+        per_run = join_group_rows(folded, design.select("run_name", "problem"), ["problem"], n_runs)
         stages = [
             per_run.drop("fold").withColumn("stage", F.lit("train")),
             per_run.withColumns({"stage": F.lit("cv"), "problem": without_fold()}),
             points.where("NOT is_reference").withColumn("stage", F.lit("test")),
         ]
-        cells = materialize(union_all(stages).selectExpr("problem", "run_name", "stage", "fold", "cell_id", "cell_type AS true_label", "vector"))
+        row = ["run_name", "stage", "fold", "cell_id"]
+        cells = materialize(union_all(stages).selectExpr("problem", *row, "cell_type AS true_label", "vector"))
 
         def predict(name: str) -> DataFrame:
-            return materialize(
-                fit_and_predict(self.classifiers[name], training, cells).select(
-                    "run_name",
-                    F.lit(name).alias("model"),
-                    "stage",
-                    "fold",
-                    "cell_id",
-                    "true_label",
-                    "predicted_label",
-                    F.expr("IF(stage = 'test', zip_with(classes, probabilities, (cell_type, probability) -> named_struct('cell_type', cell_type, 'probability', probability)), NULL)").alias("scores"),
-                )
-            )
+            predicted = fit_and_predict(self.classifiers[name], training, cells)
+            scores = F.when(F.col("stage") == "test", F.zip_with("classes", "probabilities", _class_score))
+            return materialize(predicted.select(F.lit(name).alias("model"), *row, *LABELS, scores.alias("scores")))
 
-        return union_all(concurrently(cells.sparkSession, predict, self.classifiers, at_once=len(self.classifiers)))
+        return materialize(union_all(concurrently(self._spark, predict, self.classifiers, len(self.classifiers))))
 
-    def _transfer(
-        self, name: str, method: Callable[[CellMatrix], DataFrame], genes: DataFrame, design: DataFrame, members: DataFrame
-    ) -> DataFrame:
+    def _transfer(self, method: str, design: DataFrame, members: DataFrame, n_runs: int) -> DataFrame:
         """The log of one transfer method, on each run's own cells and labels."""
-        normalized = self.features.normalized
-        unlabeled = replace(normalized, cells=normalized.cells.select(*CELL_KEY, "entries"))
-        pairing = unlabeled.aligned(gene_sets.shared_genes(genes, design.where("with_transfer").withColumn("space", F.col("run_name"))))
-        labels = members.selectExpr("run_name AS dataset", "source", "cell_id", "cell_type", "is_reference")
+        pairs = design.where("with_transfer").withColumn("space", F.col("run_name"))
+        if method == KNN_TRANSFER:
+            pairs = pairs.where(F.col("n_kept_genes") >= gene_sets.MIN_TRANSFER_GENES)
+            genes = self.features.normalized.genes
+            transfer = partial(transfer_by_distance, field="umi_count")
+        else:
+            genes = self.features.scaled.genes
+            transfer = partial(transfer_by_projection, n_components=self.settings.n_components)
+        pairing = self.features.normalized.aligned(materialize(gene_sets.shared_genes(genes, pairs)), n_runs)
+        labeled = transfer(pairing.join_cells(members.withColumnRenamed("run_name", "dataset")).materialized())
         return materialize(
-            method(pairing.join_cells(labels)).selectExpr(
-                "dataset AS run_name", f"'{name}' AS model", "'test' AS stage", "cell_id", "true_label", "predicted_label"
-            )
+            labeled.selectExpr("dataset AS run_name", f"'{method}' AS model", "'test' AS stage", "cell_id", *LABELS)
         )
 
-    def _transfer_by_distance(self, design: DataFrame, members: DataFrame) -> DataFrame:
-        feasible = design.where(F.col("n_kept_genes") >= gene_sets.MIN_TRANSFER_GENES)
-        method = partial(transfer.transfer_by_distance, field="umi_count")
-        return self._transfer(KNN_TRANSFER, method, self.features.normalized.genes, feasible, members)
-
-    def _transfer_by_projection(self, design: DataFrame, members: DataFrame) -> DataFrame:
-        method = partial(transfer.transfer_by_projection, n_components=self.settings.n_components)
-        return self._transfer(PROJECTION_TRANSFER, method, self.features.scaled.genes, design, members)
-
     def _report_skipped(self, design: DataFrame, results: DataFrame) -> None:
         """Account for every model that was planned and has no result."""
-        models = F.concat(F.lit(list(self.classifiers)), F.expr(f"IF(with_transfer, array('{KNN_TRANSFER}', '{PROJECTION_TRANSFER}'), array())"))
-        skipped = design.withColumn("model", F.explode(models)).join(results, ["run_name", "model"], "left_anti").selectExpr(
-            "run_name",
-            "model",
-            f"""CASE
-                WHEN NOT has_genes THEN 'too few shared variable genes'
-                WHEN n_test = 0 THEN 'no test cells'
-                WHEN model = '{KNN_TRANSFER}' THEN 'too few shared genes'
-                ELSE 'no principal component'
-            END AS reason""",
-        )
-        skipped = materialize(skipped)
+        models = F.when(F.col("with_transfer"), F.lit([*self.classifiers, *TRANSFERS]))
+        planned = design.withColumn("model", F.explode(models.otherwise(F.lit(list(self.classifiers)))))
+        reason = f"""CASE
+            WHEN NOT has_genes THEN 'too few shared variable genes'
+            WHEN n_test = 0 THEN 'no test cells'
+            WHEN model = '{KNN_TRANSFER}' THEN 'too few shared genes'
+            ELSE 'no principal component'
+        END AS reason"""
+        skipped = materialize(planned.join(results, MODEL_KEY, "left_anti").selectExpr(*MODEL_KEY, reason))
         for row in skipped.collect():
             log.warning("Run %s has no result for %s: %s.", *row)
-        write_report(skipped, self.output, "skipped.csv", ["run_name", "model"])
+        write_report(skipped, self.output, "skipped.csv", MODEL_KEY)

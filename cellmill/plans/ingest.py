@@ -29,9 +29,8 @@ def _sparse_tables(deliveries: Deliveries) -> dict[str, DataFrame]:
 
 
 def _dense_tables(lines: DataFrame, metadata: DataFrame) -> dict[str, DataFrame]:
-    annotations = metadata.select("dataset", "barcode", F.col("cell_type").alias("annotation"))
     stamps = {"annotation_id": F.monotonically_increasing_id(), "annotated_at": F.localtimestamp()}
-    return {"expression_lines": lines, "cell_annotations": annotations.withColumns(stamps)}
+    return {"expression_lines": lines, "cell_annotations": metadata.withColumns(stamps)}
 
 
 def ingest_folders(
@@ -51,7 +50,7 @@ def ingest_folders(
     if matrix_root:
         tables |= _sparse_tables(Deliveries.load(spark, matrix_root, depth=1))
     if export_root:
-        tables |= _dense_tables(*read_folders(spark, export_root, label_column))
+        tables |= _dense_tables(*read_folders(spark, export_root, annotation=label_column))
     tables["datasets"] = union_all(
         tables[source].select("dataset", F.lit(approach).alias("approach")).distinct()
         for approach, source in SOURCE_TABLES.items()

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,8 +83,7 @@ def pca_reference_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dataset's cells on the principal components of the reference, with what those leave unexplained."""
     scaled = gene_sets.scale_union_genes(Inputs(spark, data_dir).preprocessed())
     space = scaled.genes.withColumn("space", F.lit("union"))
-    aligned = scaled.aligned(space)
-    aligned = replace(aligned, cells=aligned.cells.withColumn("is_reference", F.col("source") == REFERENCE_DATASET))
+    aligned = scaled.aligned(space, n_spaces=1).with_cell_column("is_reference", F.col("source") == REFERENCE_DATASET)
     return pca.shared_scores(aligned, space).selectExpr("source AS dataset", "cell_id", "cell_type", "scores", "residual")
 
 

@@ -41,7 +41,7 @@ def cell_quality(entries: DataFrame, index: MatrixIndex, folder: str, settings:
 
 def _add_to_cell(key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Add entries to a cell's stored counts, and tell the counts of the affected genes before and after."""
-    is_new = not state.exists
+    (_, dataset), is_new = key, not state.exists
     known, known_counts = np.frombuffer(b"" if is_new else state.get[0], np.int64).reshape(2, -1)
     genes, counts = known, known_counts
     for entries in arrivals:
@@ -53,7 +53,7 @@ def _add_to_cell(key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState
     before[np.searchsorted(genes, known)] = known_counts
     changed = counts != before
     yield pd.DataFrame(
-        [(key[0], is_new, genes[changed], before[changed], counts[changed])],
+        [(dataset, is_new, genes[changed], before[changed], counts[changed])],
         columns=["dataset", "is_new", "gene_id", "before", "after"],
     )
 

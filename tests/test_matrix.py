@@ -102,6 +102,6 @@ def test_results_are_the_same_when_every_table_is_too_large_to_broadcast(spark,
 
 def test_a_group_is_spread_over_tasks_when_its_rows_cannot_be_broadcast(spark, without_broadcasts):
     cells = spark.range(1000).selectExpr("'d' AS dataset", "id AS cell_id")
-    joined = joins.join_group_rows(cells, joins.small_table(spark, [("d", 5)], "dataset string, value int"), "dataset", size=1)
+    joined = joins.join_group_rows(cells, joins.small_table(spark, [("d", 5)], "dataset string, value int"), ["dataset"], size=1)
     sizes = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 1000 and len(sizes) > 1

@@ -11,7 +11,7 @@ from cellmill.models import CLASSIFIERS, training
 from cellmill.models.adaboost import AdaBoost
 from cellmill.models.boosting import GradientBoosting
 from cellmill.models.calibration import CalibratedSvm
-from cellmill.models.networks import Network
+from cellmill.models.networks import Network, Recipe, forward, initial_layers
 from cellmill.models.svm import KernelSvm
 from cellmill.models.training import Problem, TrainingSet, fit_and_predict, softmax
 from cellmill.operators.joins import small_table
@@ -103,7 +103,7 @@ def test_many_blocks_give_the_model_of_one(spark, monkeypatch, rings, classifier
     np.testing.assert_allclose(probabilities_of(spark, classifier, *rings, n_partitions=5), whole, atol=1e-4)
 
 
-@pytest.mark.parametrize("classifier", [KernelSvm(), Network(hidden=(64, 32), epochs=150)], ids=type)
+@pytest.mark.parametrize("classifier", [KernelSvm(), Network(Recipe(hidden=(64, 32), epochs=150))], ids=type)
 def test_curved_boundaries_are_learned_across_blocks(spark, monkeypatch, rings, classifier):
     monkeypatch.setattr(training, "BLOCK_ROWS", 100)
     assert np.mean(probabilities_of(spark, classifier, *rings).argmax(axis=1) == rings[1]) > 0.93
@@ -127,15 +127,15 @@ def test_logistic_regression_minimizes_summed_loss_plus_half_the_squared_weights
 
 
 def test_backpropagation_matches_finite_differences():
-    network, random = Network(filters=(3, 2), hidden=(4,), epochs=1), np.random.default_rng(0)
-    layers = [random.normal(size=layer.shape) for layer in network._initial_layers(Problem(15, (1, 1)))]
+    recipe, random = Recipe(filters=(3, 2), hidden=(4,), epochs=1), np.random.default_rng(0)
+    layers = [random.normal(size=layer.shape) for layer in initial_layers(recipe, Problem(15, (1, 1)))]
     rows, direction = random.normal(size=(5, 15)), random.normal(size=(5, 2))
     gradient = direction
-    for layer, (backward, gate) in zip(reversed(layers), reversed(network._forward(layers, rows)[1])):
+    for layer, (backward, gate) in zip(reversed(layers), reversed(forward(recipe, layers, rows)[1])):
         gradient, slope = backward(gradient * gate)
         nudge = 1e-7 * random.normal(size=layer.shape)
         nudged = [other + nudge if other is layer else other for other in layers]
-        change = network._forward(nudged, rows)[0] - network._forward(layers, rows)[0]
+        change = forward(recipe, nudged, rows)[0] - forward(recipe, layers, rows)[0]
         assert (change * direction).sum() == pytest.approx((slope * nudge).sum(), rel=1e-4)
 
 
