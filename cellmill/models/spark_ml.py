@@ -28,20 +28,21 @@ class _Forest(classification.RandomForestClassifier):
         return _ForestModel(java_model)
 
 
-def _n_partitions(n_rows: int) -> int:
+def _n_partitions(n_rows: int, worth_a_task: int) -> int:
     """Few partitions for small problems, whose time goes into scheduling, and bounded ones for large.
 
     The number depends on the rows alone, because resampling follows the partitions.
     """
-    return math.ceil(max(math.sqrt(n_rows / 4096), n_rows / 250_000))
+    return math.ceil(max(min(n_rows / worth_a_task, 16), n_rows / 250_000))
 
 
-def _fit_each(estimator: Callable[[Problem], Estimator], training: TrainingSet) -> Scorer:
+def _fit_each(estimator: Callable[[Problem], Estimator], training: TrainingSet, worth_a_task: int = 8192) -> Scorer:
     spark = training.rows.sparkSession
 
     def fit(name: str) -> Model:
         problem = training.problems[name]
-        rows = training.rows.where(F.col("problem") == name).repartition(_n_partitions(problem.n_rows), "cell_id")
+        n_partitions = _n_partitions(problem.n_rows, worth_a_task)
+        rows = training.rows.where(F.col("problem") == name).repartition(n_partitions, "cell_id")
         label = F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": problem.n_classes}})
         examples = rows.sortWithinPartitions("cell_id").select(label, array_to_vector("vector").alias("features"))
         return estimator(problem).fit(checkpoint(examples))
@@ -63,21 +64,21 @@ def _fit_each(estimator: Callable[[Problem], Estimator], training: TrainingSet)
 
 @dataclass(frozen=True)
 class LogisticRegression:
-    """Multinomial logistic regression on unscaled features: `cost` times the summed log loss, plus half the squared weights."""
+    """A multinomial model on unscaled features: `cost` times the summed log loss, plus half the squared weights."""
 
     cost: float = 1.0
     max_iterations: int = 1000
 
     def fit(self, training: TrainingSet) -> Scorer:
+        return _fit_each(self._estimator, training)
+
+    def _estimator(self, problem: Problem) -> Estimator:
         # Spark averages the loss over the rows, so the penalty shrinks with their number.
-        return _fit_each(
-            lambda problem: classification.LogisticRegression(
-                family="multinomial",
-                regParam=1 / (self.cost * problem.n_rows),
-                standardization=False,
-                maxIter=self.max_iterations,
-            ),
-            training,
+        return classification.LogisticRegression(
+            family="multinomial",
+            regParam=1 / (self.cost * problem.n_rows),
+            standardization=False,
+            maxIter=self.max_iterations,
         )
 
 
@@ -89,9 +90,10 @@ class DecisionTree:
     n_bins: int = 64
 
     def fit(self, training: TrainingSet) -> Scorer:
-        return _fit_each(
-            lambda _: classification.DecisionTreeClassifier(maxDepth=self.max_depth, maxBins=self.n_bins, seed=SEED), training
-        )
+        return _fit_each(self._estimator, training)
+
+    def _estimator(self, _: Problem) -> Estimator:
+        return classification.DecisionTreeClassifier(maxDepth=self.max_depth, maxBins=self.n_bins, seed=SEED)
 
 
 @dataclass(frozen=True)
@@ -100,11 +102,20 @@ class RandomForest:
 
     n_trees: int = 100
     max_depth: int = 30
+    max_leaves: int = 1000
+    """Every leaf holds at least this part of the rows. Otherwise the model would grow with the data."""
 
     def fit(self, training: TrainingSet) -> Scorer:
-        return _fit_each(
-            lambda _: _Forest(
-                numTrees=self.n_trees, maxDepth=self.max_depth, featureSubsetStrategy="sqrt", seed=SEED
-            ),
-            training,
+        return _fit_each(self._estimator, training, worth_a_task=1024)
+
+    def _estimator(self, problem: Problem) -> Estimator:
+        return _Forest(
+            numTrees=self.n_trees,
+            maxDepth=self.max_depth,
+            minInstancesPerNode=math.ceil(problem.n_rows / self.max_leaves),
+            featureSubsetStrategy="sqrt",
+            cacheNodeIds=True,
+            checkpointInterval=-1,
+            rawPredictionCol="",
+            seed=SEED,
         )

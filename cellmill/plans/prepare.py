@@ -35,7 +35,7 @@ from cellmill.sources.dense_exports import DenseExports
 from cellmill.sources.store import FULL, HVG, EmptyStoreError, ProcessedStore
 from cellmill.sources.tables import Tables, replace_partitions
 from cellmill.sources.text_files import write_report
-from cellmill.workspace import concurrently, materialize
+from cellmill.workspace import concurrently, materialize, own_scratch
 
 log = logging.getLogger(__name__)
 
@@ -119,9 +119,7 @@ class Preparation:
         cells = with_expert_labels(exports.cells(), self._read("cell_annotations", datasets), "inner")
         return exports.matrix(cells).materialized()
 
-    def process(self, approach: str, datasets: Collection[str] | None = None) -> None:
-        """Label, preprocess and store the given datasets, by default all that have data, in one set of jobs."""
-        raw = self._label_by_markers(datasets) if approach == NOT_ANNOTATED else self._label_by_experts(datasets)
+    def _store_labeled(self, approach: str, raw: CellMatrix) -> None:
         matrix = preprocess(raw, self.settings)
         scores, axes = component_scores(scale_variable_genes(matrix, self.settings), self.settings.n_components)
         if self.figures:
@@ -130,6 +128,12 @@ class Preparation:
         matrix = replace(matrix, cells=materialize(matrix.cells))
         self.store(approach).save({FULL: matrix, HVG: scale_variable_genes(matrix, self.settings)}, raw)
 
+    def process(self, approach: str, datasets: Collection[str] | None = None) -> None:
+        """Label, preprocess and store the given datasets, by default all that have data, in one set of jobs."""
+        label = self._label_by_markers if approach == NOT_ANNOTATED else self._label_by_experts
+        with own_scratch(self.tables.spark):
+            self._store_labeled(approach, label(datasets))
+
     def summarize(self, approach: str) -> DataFrame:
         """A summary row for each stored dataset of an approach, from the store alone."""
         store = self.store(approach)

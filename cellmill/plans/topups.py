@@ -8,14 +8,28 @@ from pyspark.sql import functions as F
 from cellmill.operators.counts import CELL_POSITION, MatrixIndex, add_up_entries
 from cellmill.operators.joins import broadcast_if_small
 from cellmill.sources.keyed_table import KeyedTable
-from cellmill.workspace import materialize
+from cellmill.workspace import materialize, own_scratch
 
-_SCHEMA = "dataset string, cell_id bigint, gene string, umi_count bigint, n_batches bigint, last_delivered_at timestamp_ntz"
+_KEY = ["cell_id", "gene"]
+_SCHEMA = (
+    "dataset string, cell_id bigint, gene string, umi_count bigint, n_batches bigint, last_delivered_at timestamp_ntz"
+)
 
 
 def count_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The counts per cell and gene, with the number of batches that added to them."""
-    return KeyedTable(spark, folder, _SCHEMA, ["cell_id", "gene"])
+    return KeyedTable(spark, folder, _SCHEMA, _KEY)
+
+
+def _add_stored(added: DataFrame, stored: DataFrame) -> DataFrame:
+    before = materialize(stored.selectExpr(*_KEY, "struct(umi_count, n_batches, last_delivered_at) AS before"))
+    return added.join(broadcast_if_small(before), _KEY, "left").withColumns(
+        {
+            "umi_count": F.expr("umi_count + coalesce(before.umi_count, 0)"),
+            "n_batches": F.expr("n_batches + coalesce(before.n_batches, 0)"),
+            "last_delivered_at": F.greatest("last_delivered_at", "before.last_delivered_at"),
+        }
+    )
 
 
 def merge_batch(table: KeyedTable, index: MatrixIndex, entries: DataFrame, batch: int) -> None:
@@ -23,19 +37,13 @@ def merge_batch(table: KeyedTable, index: MatrixIndex, entries: DataFrame, batch
     if table.has(batch):
         return
     pairs = index.resolve(add_up_entries(entries, F.max("delivered_at").alias("last_delivered_at")))
-    added = pairs.selectExpr("dataset", "cell_id", "gene", "umi_count", "1L AS n_batches", "last_delivered_at")
-    if table.batches():
-        # Only the cells of this batch are looked up. Most are new, so little comes back.
-        cells = materialize(index.cells.join(entries.select(*CELL_POSITION).distinct(), CELL_POSITION).select("cell_id"))
-        stored = table.read(cells).select("cell_id", "gene", F.struct("umi_count", "n_batches", "last_delivered_at").alias("stored"))
-        added = added.join(broadcast_if_small(materialize(stored)), ["cell_id", "gene"], "left").withColumns(
-            {
-                "umi_count": F.expr("umi_count + coalesce(stored.umi_count, 0)"),
-                "n_batches": F.expr("1 + coalesce(stored.n_batches, 0)"),
-                "last_delivered_at": F.greatest("last_delivered_at", "stored.last_delivered_at"),
-            }
-        )
-    table.upsert(added, batch)
+    rows = pairs.selectExpr("dataset", *_KEY, "umi_count", "1L AS n_batches", "last_delivered_at")
+    with own_scratch(table.spark):
+        if not table.is_new():
+            # Only the cells of this batch are looked up. Most are new, so little comes back.
+            cells = index.cells.join(entries.select(*CELL_POSITION).distinct(), CELL_POSITION).select("cell_id")
+            rows = _add_stored(rows, table.read(materialize(cells)))
+        table.upsert(rows, batch)
 
 
 def monthly_batches(entries: DataFrame) -> list[tuple[DataFrame, int]]:

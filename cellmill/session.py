@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -13,6 +14,15 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # Recording the Python call site of every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative fits run many short stages; these lower the cost of each.
+    "spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower(),
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.buffer.pageSize": "8m",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Stream state grows with the cells, so it belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

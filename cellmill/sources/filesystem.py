@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -40,10 +42,22 @@ def publish(spark: SparkSession, staged: str, target: str) -> None:
     hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(source, destination, options)
 
 
-def create_transient_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+def create_folder_until_exit(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a new, uniquely named folder in `parent` that lasts until this process ends."""
     path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
     system, location = _locate(spark, path)
     system.mkdirs(location)
     system.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a new, uniquely named folder in `parent` that lasts as long as the `with` statement."""
+    path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)

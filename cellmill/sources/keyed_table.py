@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cellmill.operators.joins import small_table
+from cellmill.operators.joins import small_table, union_all
 from cellmill.operators.ordering import top_rows
 from cellmill.sources import filesystem
 
+_CHANGES, _SNAPSHOTS = "changes", "snapshots"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -20,7 +22,7 @@ class KeyedTable:
 
     So an upsert costs as much as its batch, not as the table. A batch exists once Spark has marked
     its folder as complete: one that was cut short stays invisible and is written anew, and one that
-    is offered again is ignored.
+    is offered again is ignored. Reading starts at the latest snapshot, if there is one.
     """
 
     spark: SparkSession
@@ -28,33 +30,53 @@ class KeyedTable:
     schema: str
     key: Sequence[str]
 
-    def batches(self) -> list[int]:
-        """The numbers of the complete batches, in order."""
-        markers = filesystem.find(self.spark, self.folder, "batch=*/_SUCCESS")
+    def _batches(self, kind: str = "*") -> list[int]:
+        markers = filesystem.find(self.spark, self.folder, f"{kind}/batch=*/_SUCCESS")
         return sorted(int(filesystem.partition_value(marker, "batch")) for marker in markers)
 
+    def _write(self, rows: DataFrame, kind: str, batch: int) -> None:
+        conformed = rows.to(StructType.fromDDL(self.schema))
+        conformed.write.mode("overwrite").parquet(f"{self.folder}/{kind}/batch={batch}")
+
+    def _versions(self, kind: str, batches: list[int]) -> DataFrame:
+        schema, root = f"{self.schema}, batch bigint", f"{self.folder}/{kind}"
+        if not batches:
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).option("basePath", root).parquet(*(f"{root}/batch={n}" for n in batches))
+
+    def is_new(self) -> bool:
+        """Whether no batch is stored yet."""
+        return not self._batches()
+
     def has(self, batch: int) -> bool:
-        """Whether a batch is complete."""
-        return bool(filesystem.find(self.spark, self.folder, f"batch={batch}/_SUCCESS"))
+        """Whether a batch is stored."""
+        return batch in self._batches()
+
+    def upsert(self, rows: DataFrame, batch: int, is_whole: bool = False) -> None:
+        """Insert or replace `rows`, which hold each key at most once. New batches must come in order.
 
-    def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Insert or replace `rows`, which hold each key at most once. New batches must come in order."""
-        done = self.batches()
+        `is_whole` says that the rows are the entire table, which makes them a snapshot.
+        """
+        done = self._batches()
         if batch in done:
             return
         if done and batch < done[-1]:
             raise ValueError(f"Batch {batch} comes too late: {self.folder} already holds batch {done[-1]}.")
-        rows.to(StructType.fromDDL(self.schema)).write.mode("overwrite").parquet(f"{self.folder}/batch={batch}")
+        self._write(rows, _SNAPSHOTS if is_whole else _CHANGES, batch)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match `keys`, a table of some or all key columns."""
-        folders = [f"{self.folder}/batch={batch}" for batch in self.batches()]
-        if not folders:
-            return small_table(self.spark, [], self.schema)
-        reader = self.spark.read.schema(f"{self.schema}, batch bigint").option("basePath", self.folder)
-        versions = reader.parquet(*folders)
+        snapshot = self._batches(_SNAPSHOTS)[-1:]
+        changes = [batch for batch in self._batches(_CHANGES) if not snapshot or batch > snapshot[0]]
+        versions = union_all([self._versions(_SNAPSHOTS, snapshot), self._versions(_CHANGES, changes)])
         if keys is not None:
             versions = versions.join(keys, keys.columns, "left_semi")
-        if len(folders) > 1:
+        if len(snapshot) + len(changes) > 1:
             versions = top_rows(versions, self.key, [F.desc("batch")], 1, "age")
         return versions.select(*StructType.fromDDL(self.schema).names)
+
+    def compact(self) -> None:
+        """Write a snapshot, so that reading no longer needs the batches so far. Their folders are left alone."""
+        done = self._batches()
+        if done and done[-1] not in self._batches(_SNAPSHOTS):
+            self._write(self.read(), _SNAPSHOTS, done[-1])

@@ -14,21 +14,27 @@ from cellmill.workspace import concurrently, materialize
 CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "lineSep": "\n"}
 
 
-def file_path() -> Column:
-    """The path of the file that a row was read from, as the file system spells it."""
-    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+def plain_path(uri: Column | str) -> Column:
+    """The URI that Spark reports for a file, as the file system spells it."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def relative_path(folder: str) -> Column:
+    """The `path` of `read_lines` from a fully qualified folder on."""
+    return F.substr(plain_path("path"), F.lit(len(folder) + 2))
 
 
 def read_lines(spark: SparkSession, folder: str, names: str) -> DataFrame:
     """`path`, `line_no` and `content` of the files, plain or compressed, at any depth that match `names`.
 
     Large plain files are read in parallel splits, so `line_no` rises through a file but has gaps.
+    The path is a URI.
     """
     files = spark.read.options(recursiveFileLookup=True, pathGlobFilter=names).text(folder)
     row_in_task = F.monotonically_increasing_id() % 2**33
     return materialize(
         files.select(
-            file_path().alias("path"),
+            F.col("_metadata.file_path").alias("path"),
             (F.col("_metadata.file_block_start") * 2**20 + row_in_task).alias("line_no"),
             F.col("value").alias("content"),
         )
@@ -42,15 +48,16 @@ def write_lines(lines: DataFrame, folder: str, compress: bool = False) -> None:
     `compress` they are gzipped and get the ending `.gz`.
     """
     spark = lines.sparkSession
-    staging = filesystem.create_transient_folder(spark, folder, "_staging")
     ordered = lines.select("path", "line_no", "content").repartition("path").sortWithinPartitions("path", "line_no")
-    ordered.drop("line_no").write.partitionBy("path").text(f"{staging}/files", compression="gzip" if compress else "none")
 
     def publish(staged: str) -> None:
         name = filesystem.partition_value(staged, "path") + (".gz" if compress else "")
         filesystem.publish(spark, staged, f"{folder}/{name}")
 
-    concurrently(spark, publish, filesystem.find(spark, staging, "files/path=*/part-*"))
+    with filesystem.temporary_folder(spark, folder, "_staging") as staging:
+        writer = ordered.drop("line_no").write.partitionBy("path")
+        writer.text(f"{staging}/files", compression="gzip" if compress else "none")
+        concurrently(spark, publish, filesystem.find(spark, staging, "files/path=*/part-*"))
 
 
 def folder_name(key: str, value: Column | str | None = None) -> Column:

@@ -86,4 +86,4 @@ def gene_statistics(entries: DataFrame, index: MatrixIndex, folder: str) -> Live
             "*", "total_counts / n_dataset_cells AS mean_count", f"sqrt({scatter}) / n_dataset_cells AS std_count"
         )
 
-    return LiveTable(table, changes, to_rows)
+    return LiveTable(table, changes, to_rows, rewrites_all=True)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cellmill.sources.keyed_table import KeyedTable
+from cellmill.workspace import own_scratch
 
 
 @dataclass(frozen=True)
@@ -23,13 +24,16 @@ class LiveTable:
     changes: DataFrame
     to_rows: Callable[[DataFrame], DataFrame] | None = None
     """Turns one batch of changes into rows of the table, unless they are rows already."""
+    rewrites_all: bool = False
+    """Whether those are all rows of the table."""
 
     def _apply(self, changes: DataFrame, batch: int) -> None:
         if self.table.has(batch):
             # The rows were stored just before the stop, but the stream's state still has to advance.
             changes.write.format("noop").mode("overwrite").save()
-        else:
-            self.table.upsert(self.to_rows(changes) if self.to_rows else changes, batch)
+            return
+        with own_scratch(self.table.spark):
+            self.table.upsert(self.to_rows(changes) if self.to_rows else changes, batch, self.rewrites_all)
 
     def start(self, **trigger) -> StreamingQuery:
         """Follow the stream in the background; `trigger` is as for `DataStreamWriter.trigger`."""

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import contextvars
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,7 +20,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _lock = threading.RLock()
-_scratch_folders: dict[str, str] = {}
+_process_scratch: dict[str, str] = {}
+_step_scratch: contextvars.ContextVar[str | None] = contextvars.ContextVar("step_scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,19 +46,32 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def _scratch_folder(spark: SparkSession) -> str:
-    """This process's own folder for intermediate tables, which is removed when the process ends."""
+    if folder := _step_scratch.get():
+        return folder
     root = shared_folder(spark)
     with _lock:
-        if root not in _scratch_folders:
-            _scratch_folders[root] = filesystem.create_transient_folder(spark, root, "scratch")
-        return _scratch_folders[root]
+        if root not in _process_scratch:
+            _process_scratch[root] = filesystem.create_folder_until_exit(spark, root, "scratch")
+        return _process_scratch[root]
+
+
+@contextmanager
+def own_scratch(spark: SparkSession) -> Iterator[None]:
+    """For a step whose results are all stored or collected: its intermediate tables end with it."""
+    with filesystem.temporary_folder(spark, shared_folder(spark), "scratch") as folder:
+        token = _step_scratch.set(folder)
+        try:
+            yield
+        finally:
+            _step_scratch.reset(token)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once, as a Parquet table in the shared folder, and go on from that table.
 
     This cuts the lineage in a way that survives lost executors. Unlike a checkpoint, the table is
-    compact, lets later steps read single columns, and tells the optimizer its true size.
+    compact, lets later steps read single columns, and tells the optimizer its true size. It lasts
+    until the process, or an enclosing `own_scratch`, ends.
     """
     spark = frame.sparkSession
     path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
@@ -78,5 +94,7 @@ def concurrently(
 ) -> list[Result]:
     """Submit the independent Spark work `job(item)` from several threads; results keep the items' order."""
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(job), item) for item in items
+        ]
         return [future.result() for future in futures]

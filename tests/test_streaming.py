@@ -25,8 +25,8 @@ def stop_after_storing(patch: pytest.MonkeyPatch) -> None:
     """Make the process fail at the worst moment: a batch is stored, but its source doesn't know yet."""
     upsert = KeyedTable.upsert
 
-    def upsert_and_stop(table, rows, batch):
-        upsert(table, rows, batch)
+    def upsert_and_stop(*arguments):
+        upsert(*arguments)
         raise RuntimeError("stopped")
 
     patch.setattr(KeyedTable, "upsert", upsert_and_stop)
@@ -68,9 +68,13 @@ def test_keyed_table_takes_each_complete_batch_once(spark, tmp_path: Path):
 
     assert upsert(1, a=1, b=1) == {"a": 1, "b": 1}
     # A made-up leftover of a write that was cut short.
-    (tmp_path / "batch=10").mkdir()
-    (tmp_path / "batch=10" / "part-0.parquet").write_text("half a file")
+    (tmp_path / "changes" / "batch=10").mkdir()
+    (tmp_path / "changes" / "batch=10" / "part-0.parquet").write_text("half a file")
     assert upsert(1, a=9) == {"a": 1, "b": 1}
     assert upsert(10, b=None, c=2) == {"a": 1, "b": None, "c": 2}
     with pytest.raises(ValueError, match="too late"):
         upsert(2, a=5)
+
+    table.compact()
+    assert upsert(11, c=3) == {"a": 1, "b": None, "c": 3}
+    assert not any("batch=1/" in path for path in table.read().inputFiles())
