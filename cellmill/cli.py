@@ -49,7 +49,8 @@ def _study(spark: SparkSession, arguments: argparse.Namespace) -> bool:
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     query = catalog()[arguments.name]
     writes_files = arguments.output and "output" in inspect.signature(query).parameters
-    result = query(spark, arguments.tables, f"{arguments.output}/files") if writes_files else query(spark, arguments.tables)
+    options = {"output": f"{arguments.output}/files"} if writes_files else {}
+    result = query(spark, arguments.tables, **options)
     if arguments.output:
         result.write.parquet(f"{arguments.output}/result")
     else:
@@ -68,7 +69,7 @@ def _parser() -> argparse.ArgumentParser:
     staged.add_argument("--approach", choices=[NOT_ANNOTATED, ANNOTATED, BOTH], default=BOTH)
 
     preparing = argparse.ArgumentParser(add_help=False)
-    preparing.add_argument("--figures", action="store_true", help="also store 2-D maps and the tables behind quality plots")
+    preparing.add_argument("--figures", action="store_true", help="also store 2-D maps and the tables behind plots")
     preparing.add_argument("--graph-recall", type=float, help="build neighbor graphs approximately, e.g. 0.95")
 
     learning = argparse.ArgumentParser(add_help=False)

@@ -19,7 +19,8 @@ def _vote(weight: Callable[[Column], Column]) -> Column:
         return F.struct((-weight_of(supporters)).alias("deficit"), label.alias("label"))
 
     def outcome(winner: Column) -> Column:
-        return F.struct(winner["label"].alias("label"), (-winner["deficit"] / weight_of(F.col("neighbors"))).alias("share"))
+        share = -winner["deficit"] / weight_of(F.col("neighbors"))
+        return F.struct(winner["label"].alias("label"), share.alias("share"))
 
     winner = F.array_min(F.transform(F.array_distinct("neighbors.neighbor_type"), standing))
     return F.transform(F.array(winner), outcome)[0]
@@ -33,7 +34,11 @@ def majority_vote() -> Column:
 def distance_weighted_vote() -> Column:
     """A neighbor weighs 1 / distance. If any are at distance 0, they alone vote, equally."""
     has_twin = F.col("neighbors")[0]["distance"] == 0
-    return _vote(lambda voter: F.when(has_twin, (voter["distance"] == 0).cast("double")).otherwise(1 / voter["distance"]))
+
+    def weight(voter: Column) -> Column:
+        return F.when(has_twin, (voter["distance"] == 0).cast("double")).otherwise(1 / voter["distance"])
+
+    return _vote(weight)
 
 
 def share_of_nearest(label: Column, n: int) -> Column:

@@ -31,7 +31,9 @@ def _votes(stumps: list[_Stump], n_classes: int, bins: np.ndarray) -> np.ndarray
     return votes
 
 
-def _class_weights(stumps: list[_Stump], n_classes: int, n_bins: int, offset: float, bins: np.ndarray, labels: np.ndarray) -> tuple:
+def _class_weights(
+    stumps: list[_Stump], n_classes: int, n_bins: int, offset: float, bins: np.ndarray, labels: np.ndarray
+) -> tuple:
     """A row's weight follows from the votes that it got right, so no state is kept between passes."""
     is_class = labels == np.arange(n_classes)[:, None]
     weights = np.exp(offset - (_votes(stumps, n_classes, bins) * is_class).sum(axis=0))

@@ -71,7 +71,8 @@ class NaiveBayes:
         overall = moments.withColumn("offset", F.col("mean") - over_classes(F.col("mean")))
         overall = overall.withColumn("overall", over_classes(F.expr("variance + offset * offset")))
         largest = F.max("overall").over(Window.partitionBy("problem"))
-        smoothed = overall.withColumn("variance", F.col("variance") + self.smoothing * F.when(largest > 0, largest).otherwise(1.0))
+        extra = self.smoothing * F.when(largest > 0, largest).otherwise(1.0)
+        smoothed = overall.withColumn("variance", F.col("variance") + extra)
         features = F.sort_array(F.collect_list(F.struct("feature", "mean", "variance")))
         return NaiveBayesModel(
             smoothed.groupBy("problem", "cell_type", "n_cells").agg(

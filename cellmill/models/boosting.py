@@ -47,7 +47,9 @@ def _probabilities(model: _Ensemble, bins: np.ndarray) -> np.ndarray:
     return softmax(scores)
 
 
-def _gradient_sums(model: _Ensemble, growing: list[np.ndarray], n_bins: int, bins: np.ndarray, labels: np.ndarray) -> tuple:
+def _gradient_sums(
+    model: _Ensemble, growing: list[np.ndarray], n_bins: int, bins: np.ndarray, labels: np.ndarray
+) -> tuple:
     """Residuals and curvatures (2, class, open node, feature, bin), the growing trees' open nodes side by side."""
     predicted = _probabilities(model, bins).T.astype(np.float32)
     amounts = np.stack([(labels == np.arange(len(predicted))[:, None]) - predicted, predicted * (1 - predicted)])
@@ -88,12 +90,14 @@ class GradientBoosting:
         while len(model.leaves) < self.n_stages:
             if len(model.leaves) + len(growing) < self.n_stages:
                 growing.append(np.empty((n_classes, 0, 2), np.int16))
-            splits, steps = yield Sum(partial(_gradient_sums, model, growing, self.n_bins), partial(_best_splits, self.leaf_penalty))
+            gradients = partial(_gradient_sums, model, growing, self.n_bins)
+            splits, steps = yield Sum(gradients, finish=partial(_best_splits, self.leaf_penalty))
             levels = np.split(splits, np.cumsum([tree.shape[1] + 1 for tree in growing]), axis=1)
             growing = [np.concatenate(parts, axis=1) for parts in zip(growing, levels)]
             if growing[0].shape[1] == n_leaves - 1:
                 leaves = self.learning_rate * steps[:, : n_leaves // 2].reshape(1, n_classes, n_leaves)
                 model = model._replace(
-                    splits=np.concatenate([model.splits, growing.pop(0)[None]]), leaves=np.concatenate([model.leaves, leaves])
+                    splits=np.concatenate([model.splits, growing.pop(0)[None]]),
+                    leaves=np.concatenate([model.leaves, leaves]),
                 )
         return model

@@ -23,11 +23,14 @@ def _curves(parameters: np.ndarray, found: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -np.clip(found * parameters[:, 0] + parameters[:, 1], -500, 500)))
 
 
-def _curve_derivatives(machine: Machine, parameters: np.ndarray, targets: np.ndarray, rows: np.ndarray, labels: np.ndarray) -> tuple:
+def _curve_derivatives(
+    machine: Machine, parameters: np.ndarray, targets: np.ndarray, rows: np.ndarray, labels: np.ndarray
+) -> tuple:
     found = margins(machine, rows)
     predicted, inputs = _curves(parameters, found), np.stack([found, np.ones_like(found)], axis=-1)
     wanted = np.where(labels[:, None] == np.arange(found.shape[1]), *targets)
-    return np.einsum("rc,rci->ci", predicted - wanted, inputs), np.einsum("rc,rci,rcj->cij", predicted * (1 - predicted), inputs, inputs)
+    gradient = np.einsum("rc,rci->ci", predicted - wanted, inputs)
+    return gradient, np.einsum("rc,rci,rcj->cij", predicted * (1 - predicted), inputs, inputs)
 
 
 def _fit_curves(machine: Machine, held_out: Problem) -> Fit[np.ndarray]:
@@ -79,7 +82,7 @@ class CalibratedSvm:
         machines = self.svm.machines(part(fold_training_rows(folded, self.n_folds), is_held_out=False))
         held_out = part(folded.withColumn("problem", without_fold()), is_held_out=True)
         with held_out.blocks() as blocks:
-            curves = blocks.fit({name: _fit_curves(machines[name], problem) for name, problem in held_out.problems.items()})
+            curves = blocks.fit({name: _fit_curves(machines[name], fold) for name, fold in held_out.problems.items()})
         models = defaultdict(list)
         for name in sorted(curves):
             models[whole[name]].append((machines[name], curves[name]))

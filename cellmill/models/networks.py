@@ -53,7 +53,7 @@ def _affine(inputs: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, Backwa
 
 
 def _convolve_and_pool(inputs: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, Backward]:
-    """A convolution along the positions, then the maximum of each two. Rows hold their channels position by position."""
+    """A convolution along the positions, then the maximum of each two. A row lists channels position by position."""
     n, channels = len(inputs), (len(weights) - 1) // _KERNEL_WIDTH
     signal = inputs.reshape(n, -1, channels)
     length = (signal.shape[1] - _KERNEL_WIDTH + 1) // 2 * 2

@@ -46,6 +46,10 @@ def margins(machine: Machine, rows: np.ndarray) -> np.ndarray:
     return _kernel(machine.gamma, machine.landmarks, rows) @ machine.weights
 
 
+def _probabilities(machine: Machine, rows: np.ndarray) -> np.ndarray:
+    return softmax(machine.sharpness * margins(machine, rows))
+
+
 def _hinge(machine: Machine, rows: np.ndarray, labels: np.ndarray) -> tuple:
     kernel = _kernel(machine.gamma, machine.landmarks, rows)
     signs = np.where(labels[:, None] == np.arange(machine.weights.shape[1]), 1.0, -1.0)
@@ -59,7 +63,9 @@ def _log_losses(machine: Machine, rows: np.ndarray, labels: np.ndarray) -> tuple
     return (np.array([-np.log(softmax(sharpness * found)[own]).sum() for sharpness in _SHARPNESS_CHOICES]),)
 
 
-def _minimize(evaluate: Callable[[np.ndarray], Fit], point: np.ndarray, tolerance: float, max_passes: int) -> Fit[np.ndarray]:
+def _minimize(
+    evaluate: Callable[[np.ndarray], Fit], point: np.ndarray, tolerance: float, max_passes: int
+) -> Fit[np.ndarray]:
     """L-BFGS with step halving. `evaluate` is a fit that returns the value and gradient at a point."""
     value, gradient = yield from evaluate(point)
     history, step = deque(maxlen=20), 1.0
@@ -96,7 +102,7 @@ class KernelSvm:
     max_passes: int = 200
 
     def fit(self, training: TrainingSet) -> Scorer:
-        return scorer(lambda machine, rows: softmax(machine.sharpness * margins(machine, rows)), self.machines(training))
+        return scorer(_probabilities, self.machines(training))
 
     def machines(self, training: TrainingSet) -> dict[str, Machine]:
         """The fitted machine of each problem."""
@@ -131,9 +137,11 @@ class KernelSvm:
         def evaluate(point: np.ndarray) -> Fit[tuple[float, np.ndarray]]:
             weights = basis @ point
             loss, slope = yield Sum(partial(_hinge, Machine(gamma, landmarks, weights)))
-            return self.cost * loss + np.vdot(weights, among @ weights) / 2, basis.T @ (self.cost * slope + among @ weights)
+            pull = among @ weights
+            return self.cost * loss + np.vdot(weights, pull) / 2, basis.T @ (self.cost * slope + pull)
 
         start = np.zeros((len(spectrum), problem.n_classes))
-        machine = Machine(gamma, landmarks, basis @ (yield from _minimize(evaluate, start, self.tolerance, self.max_passes)))
+        best = yield from _minimize(evaluate, start, self.tolerance, self.max_passes)
+        machine = Machine(gamma, landmarks, basis @ best)
         (losses,) = yield Sum(partial(_log_losses, machine))
         return machine._replace(sharpness=float(_SHARPNESS_CHOICES[losses.argmin()]))

@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, groupby
 from typing import Any, Protocol
 
 import numpy as np
@@ -21,8 +21,7 @@ from cellmill.functions.scalars import hash_bucket, per_group
 from cellmill.functions.vectors import from_matrix, to_matrix
 from cellmill.operators.blocks import BLOCK_SCHEMA, Blocks, pack
 from cellmill.operators.fitted import apply_models
-from cellmill.operators.joins import join_group_rows
-from cellmill.workspace import materialize
+from cellmill.operators.joins import join_group_rows, small_table
 
 BLOCK_ROWS = 2048
 
@@ -57,22 +56,23 @@ class TrainingSet:
     classes: DataFrame
     """The sorted `classes` of every `problem`."""
     n_classes: int
+    """Their number over all problems."""
 
     @classmethod
     def of(cls, cells: DataFrame) -> TrainingSet:
         """From rows of `problem`, `cell_id`, `cell_type` and a dense `vector`. They are read several times."""
-        sizes = cells.groupBy("problem", "cell_type").agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("width"))
-        listed = F.sort_array(F.collect_list(F.struct("cell_type", "n")))
-        described = sizes.groupBy("problem").agg(
-            listed["cell_type"].alias("classes"), listed["n"].alias("sizes"), F.max("width").alias("width")
-        ).toArrow()
-        found = {row["problem"]: Problem(row["width"], tuple(row["sizes"])) for row in described.sort_by("problem").to_pylist()}
-        classes = cells.sparkSession.createDataFrame(described.select(["problem", "classes"]))
-        n_classes = sum(problem.n_classes for problem in found.values())
-        rows = join_group_rows(cells, classes.where("size(classes) > 1"), ["problem"], n_classes).selectExpr(
+        sizes = cells.groupBy("problem", "cell_type").agg(F.count("*"), F.max(F.size("vector"))).collect()
+        listed, problems = [], {}
+        for name, rows in groupby(sorted(sizes), key=lambda row: row.problem):
+            _, labels, class_sizes, widths = zip(*rows)
+            listed.append((name, labels))
+            if len(labels) > 1:
+                problems[name] = Problem(max(widths), class_sizes)
+        classes = small_table(cells.sparkSession, listed, "problem string, classes array<string>")
+        labeled = join_group_rows(cells, classes.where("size(classes) > 1"), ["problem"], len(sizes)).selectExpr(
             "problem", "cell_id", "cell_type", "vector", "int(array_position(classes, cell_type) - 1) AS label"
         )
-        return cls(rows, {name: problem for name, problem in found.items() if problem.n_classes > 1}, classes, n_classes)
+        return cls(labeled, problems, classes, len(sizes))
 
     def with_classes(self, cells: DataFrame) -> DataFrame:
         """Add the `classes` of each row's problem; rows of other problems are dropped."""
@@ -83,7 +83,8 @@ class TrainingSet:
         spark = self.rows.sparkSession
         n_blocks = {name: math.ceil(problem.n_rows / BLOCK_ROWS) for name, problem in self.problems.items()}
         first_block = dict(zip(n_blocks, accumulate(n_blocks.values(), initial=0)))
-        block = per_group("problem", first_block).cast("int") + hash_bucket(per_group("problem", n_blocks).cast("int"), "cell_id")
+        within_problem = hash_bucket(per_group("problem", n_blocks).cast("int"), "cell_id")
+        block = per_group("problem", first_block).cast("int") + within_problem
 
         def to_block(rows: pa.Table) -> pa.Table:
             rows = rows.sort_by("cell_id")

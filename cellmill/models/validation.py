@@ -30,10 +30,12 @@ def cross_validate(classifier: Classifier, cells: DataFrame, n_folds: int = N_FO
     folded = materialize(assign_folds(cells, "problem", n_folds))
     training = TrainingSet.of(fold_training_rows(folded, n_folds))
     held_out = folded.select(F.col("problem").alias("whole"), without_fold().alias("problem"), "cell_id", "vector")
-    predicted = fit_and_predict(classifier, training, held_out).selectExpr("whole AS problem", "cell_id", "predicted_label")
+    predicted = fit_and_predict(classifier, training, held_out)
+    predicted = predicted.selectExpr("whole AS problem", "cell_id", "predicted_label")
     judged = materialize(folded.drop("vector").join(predicted, ["cell_id", "problem"], "left"))
 
-    folds = judged.groupBy("problem", "fold").agg(F.expr("avg(double(cell_type <=> predicted_label))").alias("fold_accuracy"))
+    accuracy = F.expr("avg(double(cell_type <=> predicted_label))")
+    folds = judged.groupBy("problem", "fold").agg(accuracy.alias("fold_accuracy"))
     problem = Window.partitionBy("problem")
     spread = {"cv_mean": F.avg("fold_accuracy").over(problem), "cv_std": F.stddev_pop("fold_accuracy").over(problem)}
     return join_group_rows(judged, folds.withColumns(spread), ["problem", "fold"])

@@ -23,6 +23,7 @@ class NearestNeighbors:
 
         def score(cells: DataFrame) -> DataFrame:
             shares = F.transform("classes", lambda label: share_of_nearest(label, self.k))
-            return training.with_classes(index.search(cells)).withColumn("probabilities", shares).drop("classes", "neighbors")
+            found = training.with_classes(index.search(cells))
+            return found.withColumn("probabilities", shares).drop("classes", "neighbors")
 
         return score

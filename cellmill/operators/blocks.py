@@ -104,7 +104,8 @@ class Blocks:
         while n_parts > FAN_IN:
             n_parts = math.ceil(n_parts / FAN_IN)
             gathered = partial_sums.withColumn("origin", F.spark_partition_id()).repartitionById(n_parts, "origin")
-            partial_sums = gathered.sortWithinPartitions("origin").mapInArrow(lambda rows: add(rows, False), BLOCK_SCHEMA)
+            in_order = gathered.sortWithinPartitions("origin")
+            partial_sums = in_order.mapInArrow(lambda rows: add(rows, False), BLOCK_SCHEMA)
         try:
             return [(key, n_blocks, pickle.loads(data)) for key, n_blocks, data in partial_sums.collect()]
         finally:

@@ -36,7 +36,8 @@ def class_scores(log: DataFrame, classes: DataFrame) -> DataFrame:
         listed = F.filter("scores", lambda score: (score["cell_type"] == label) & is_finite(score["probability"]))
         return F.coalesce(F.array_max(listed["probability"]), F.lit(0.0))
 
-    rows = judged.select(*MODEL_KEY, "cell_id", "true_label", F.transform("classes", score_of).alias("score")).distinct()
+    in_class_order = F.transform("classes", score_of).alias("score")
+    rows = judged.select(*MODEL_KEY, "cell_id", "true_label", in_class_order).distinct()
     named = join_group_rows(rows, classes.withColumnRenamed("classes", "cell_type"), ["run_name"], size)
     per_class = named.select(*MODEL_KEY, "true_label", F.inline(F.arrays_zip("cell_type", "score")))
     return per_class.selectExpr(*CLASS_KEY, "score", "true_label = cell_type AS is_positive")
@@ -117,7 +118,8 @@ def macro_roc(scores: DataFrame) -> DataFrame:
     )
     terms = ["n_curves", "slope", "intercept"]
     changes = segments.selectExpr(
-        *MODEL_KEY, "stack(2, start, 1, slope, intercept, end, -1, -slope, -intercept) AS (fpr, n_curves, slope, intercept)"
+        *MODEL_KEY,
+        "stack(2, start, 1, slope, intercept, end, -1, -slope, -intercept) AS (fpr, n_curves, slope, intercept)",
     )
     by_rate = changes.groupBy(*MODEL_KEY, "fpr").agg(*(F.sum(term).alias(f"{term}_change") for term in terms))
     amounts = {"point_no": F.lit(1), **{term: F.col(f"{term}_change") for term in terms}}

@@ -139,7 +139,7 @@ def label_counts(predictions: DataFrame, keys: list[str]) -> DataFrame:
         F.expr("sum(IF(is_predicted, 0, n))").alias("n_true"),
         F.expr("sum(IF(is_predicted, n, 0))").alias("n_predicted"),
         F.expr("sum(IF(is_predicted AND true_label = predicted_label, n, 0))").alias("n_right"),
-        F.expr("try_divide(sum(IF(is_predicted, confidence, 0)), sum(IF(is_predicted, n_rated, 0)))").alias("mean_confidence"),
+        F.expr("try_divide(sum(confidence * int(is_predicted)), sum(n_rated * int(is_predicted))) AS mean_confidence"),
     )
 
 

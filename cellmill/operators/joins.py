@@ -21,7 +21,8 @@ BROADCAST_LIMIT = 1_000_000
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of local rows. Passing them through Arrow tells Spark their size and needs no Python workers."""
     fields = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields)))
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)))
 
 
 def broadcast_if_small(frame: DataFrame, n_rows: int | None = None) -> DataFrame:

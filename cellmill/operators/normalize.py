@@ -58,7 +58,8 @@ def gene_moments(matrix: CellMatrix, **values: Column) -> DataFrame:
         mean, variance = f"_mean_{name}", f"_variance_{name}"
         spread = f"IF({variance} > {_NOISE} * {mean} * {mean}, {variance}, 0D)"
         moments[f"mean_{name}"] = F.expr(f"coalesce({mean} * _n / n_total, 0D)")
-        moments[f"squares_{name}"] = F.expr(f"coalesce(_n * ({spread} + {mean} * {mean} * (n_total - _n) / n_total), 0D)")
+        from_zeros = f"{mean} * {mean} * (n_total - _n) / n_total"
+        moments[f"squares_{name}"] = F.expr(f"coalesce(_n * ({spread} + {from_zeros}), 0D)")
     return (
         matrix.genes.drop("n_total")
         .join(matrix.cell_counts("n_total"), "dataset")

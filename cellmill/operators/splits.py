@@ -29,7 +29,9 @@ def _shuffle(cells: DataFrame, keys: Sequence[str], strata: Sequence[str], seed:
     return number_rows(cells, keys, [*strata, draw, "cell_id"], "_place", bucket=part)
 
 
-def split_by_label(cells: DataFrame, by: str = "dataset", test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+def split_by_label(
+    cells: DataFrame, by: str = "dataset", test_share: float = TEST_SHARE, seed: int = SEED
+) -> DataFrame:
     """Add `side`, 'train' or 'test'. Of a label's `n_label` cells, `n_label_test` are tested, halves going up."""
     n_test = F.round(F.col("n_label") * F.lit(Decimal(str(test_share)))).cast("bigint")
     return (

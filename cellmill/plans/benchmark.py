@@ -42,7 +42,8 @@ from cellmill.workspace import concurrently, materialize
 
 log = logging.getLogger(__name__)
 
-KNN_TRANSFER, PROJECTION_TRANSFER = TRANSFERS = ["knn_transfer", "projection_transfer"]
+KNN_TRANSFER = "knn_transfer"
+TRANSFERS = [KNN_TRANSFER, "projection_transfer"]
 RESULT_SCHEMA = "run_name string, model string, n_train bigint, n_test bigint, n_genes bigint, " + ", ".join(
     f"{measure} double" for measure in LEADERBOARD_MEASURES
 )
@@ -99,7 +100,8 @@ class Benchmark:
         """
         features = self.features
         rows = [(run.name, features.reference, run.test_dataset, run.with_transfer) for run in runs]
-        design = small_table(self._spark, rows, "run_name string, reference string, query string, with_transfer boolean")
+        schema = "run_name string, reference string, query string, with_transfer boolean"
+        design = small_table(self._spark, rows, schema)
 
         pairs = design.withColumnRenamed("run_name", "space")
         for name, matrix in (("n_genes", features.scaled), ("n_kept_genes", features.normalized)):
@@ -116,7 +118,7 @@ class Benchmark:
         return materialize(
             design.fillna(False)
             .withColumn("is_split", F.col("query") == F.col("reference"))
-            .withColumn("has_genes", F.col("is_split") | (F.col("n_genes") >= gene_sets.MIN_SHARED_VARIABLE_GENES))
+            .withColumn("has_genes", F.col("is_split") | (F.col("n_genes") >= gene_sets.MIN_VARIABLE_GENES))
             .withColumn("space", F.when(F.col("is_split"), "split").otherwise(whole))
             .withColumn("problem", F.expr("concat(IF(needs_harmonizing, 'harmonized ', 'original '), space)"))
         )
@@ -146,10 +148,12 @@ class Benchmark:
 
     def _points(self, design: DataFrame, members: DataFrame, n_runs: int) -> DataFrame:
         """The members with their `problem`, and their component scores as `vector`."""
-        members = join_group_rows(members, design.selectExpr("run_name", "space AS dataset", "problem"), ["run_name"], n_runs)
+        shared = design.selectExpr("run_name", "space AS dataset", "problem")
+        members = join_group_rows(members, shared, ["run_name"], n_runs)
         key = [*CELL_KEY, "source"]
         spaces = materialize(gene_sets.shared_genes(self.features.scaled.genes, design))
-        aligned = self.features.scaled.aligned(spaces, n_runs).join_cells(members.select(*key, "is_reference").distinct())
+        roles = members.select(*key, "is_reference").distinct()
+        aligned = self.features.scaled.aligned(spaces, n_runs).join_cells(roles)
         scores = shared_scores(aligned, spaces, self.settings.n_components).select(*key, "scores")
         # A lone training cell spans no axis, yet it still makes a model.
         points = members.join(scores, key, "left").withColumn("vector", F.coalesce("scores", F.lit([0.0])))

@@ -20,11 +20,13 @@ def _sparse_tables(deliveries: Deliveries) -> dict[str, DataFrame]:
     """Every delivery becomes a dataset with one library."""
     amounts = {"library_id": F.lit(1), "last_cell": F.col("n_cells")}
     libraries = materialize(running_totals(deliveries.checks, ["status"], ["delivery"], amounts))
-    cells = deliveries.cells().join(libraries, "delivery").withColumn("cell_id", F.expr("last_cell - n_cells + cell_idx"))
+    cell_id = F.expr("last_cell - n_cells + cell_idx")
+    cells = deliveries.cells().join(libraries, "delivery").withColumn("cell_id", cell_id)
+    entries = deliveries.entries().join(libraries, "delivery")
     return {
         "features": deliveries.features().withColumnRenamed("delivery", "dataset"),
         "barcodes": cells.withColumnRenamed("delivery", "dataset"),
-        "matrix_entries": deliveries.entries().join(libraries, "delivery").withColumn("delivered_at", F.localtimestamp()),
+        "matrix_entries": entries.withColumn("delivered_at", F.localtimestamp()),
     }
 
 

@@ -85,7 +85,9 @@ def embed(scores: DataFrame, settings: Settings = DEFAULTS, layout: bool = False
     points = materialize(scores.select(*CELL_KEY, F.col("scores").alias("vector")))
     found = materialize(neighborhoods(points, "dataset", settings))
     embedded = points.withColumnRenamed("vector", "scores").join(found, CELL_KEY)
-    return embedded.join(lay_out(points, edge_weights(found, "dataset", settings), "dataset"), CELL_KEY) if layout else embedded
+    if not layout:
+        return embedded
+    return embedded.join(lay_out(points, edge_weights(found, "dataset", settings), "dataset"), CELL_KEY)
 
 
 @dataclass(frozen=True)
@@ -102,7 +104,8 @@ class Preparation:
         return store_of(self.tables.spark, self.output, approach)
 
     def _read(self, table: str, datasets: Collection[str] | None) -> DataFrame:
-        return self.tables[table] if datasets is None else self.tables[table].where(F.col("dataset").isin(list(datasets)))
+        rows = self.tables[table]
+        return rows if datasets is None else rows.where(F.col("dataset").isin(list(datasets)))
 
     def _label_by_markers(self, datasets: Collection[str] | None) -> CellMatrix:
         barcodes, entries = self._read("barcodes", datasets), self.tables["matrix_entries"]
@@ -142,7 +145,7 @@ class Preparation:
         except EmptyStoreError:
             return small_table(self.tables.spark, [], SUMMARY_SCHEMA)
         contents = store.contents()
-        variable = contents.where(F.col("variant") == HVG).selectExpr("dataset", "n_genes AS n_variable", "location AS hvg")
+        variable = contents.where(f"variant = '{HVG}'").selectExpr("dataset", "n_genes n_variable", "location hvg")
         cells = full.cells.groupBy("dataset").agg(
             F.count_distinct("cell_type").alias("cell_types"), F.avg("pct_counts_mt").alias("mean_mito_fraction")
         )
@@ -199,13 +202,14 @@ class Preparation:
 
         def finish(name: str) -> None:
             wanted = listed.where((F.col("approach") == name) & F.col("is_available"))
-            self._process_what_can_be(name, sorted(row.dataset for row in wanted.join(stored(name), "dataset", "left_anti").collect()))
+            unfinished = wanted.join(stored(name), "dataset", "left_anti").collect()
+            self._process_what_can_be(name, sorted(row.dataset for row in unfinished))
 
         concurrently(spark, finish, approaches)
         outcome = listed.join(union_all(map(stored, approaches)), ["dataset", "approach"], "left").selectExpr(
             "dataset",
             "approach",
-            "CASE WHEN n_cells IS NOT NULL THEN 'processed' WHEN is_available THEN 'failed' ELSE 'missing' END AS status",
+            "CASE WHEN n_cells > 0 THEN 'processed' WHEN is_available THEN 'failed' ELSE 'missing' END AS status",
             "n_cells",
             "n_genes",
         )

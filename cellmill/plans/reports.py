@@ -27,7 +27,9 @@ def report_models(log: DataFrame, folder: str) -> DataFrame:
     classes = tally.classes().select("run_name", F.explode("classes").alias("cell_type"))
     files = [
         report_lines(ranking, "performance.csv", ["f1_rank"], "run_name", ["model", *LEADERBOARD_MEASURES]),
-        report_lines(per_class, "per_class.csv", ["f1_rank", "cell_type"], "run_name", ["model", "cell_type", *CLASS_MEASURES]),
+        report_lines(
+            per_class, "per_class.csv", ["f1_rank", "cell_type"], "run_name", ["model", "cell_type", *CLASS_MEASURES]
+        ),
         report_lines(classes, "classes.csv", ["cell_type"], "run_name", ["cell_type"]),
     ]
     write_lines(union_all(files), folder)

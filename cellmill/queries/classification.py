@@ -95,7 +95,8 @@ def cross_validate_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def calibrate_margin_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The support vector machine's margins as calibrated probabilities, one row per cell and class."""
     predicted = _predict(Inputs(spark, data_dir), CalibratedSvm())
-    return predicted.select("study", "cell_id", F.inline(F.arrays_zip("classes", "probabilities")).alias("class_label", "probability"))
+    per_class = F.inline(F.arrays_zip("classes", "probabilities")).alias("class_label", "probability")
+    return predicted.select("study", "cell_id", per_class)
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -103,7 +104,12 @@ def score_with_saved_model(spark: SparkSession, data_dir: str, output: str | Non
     inputs, output = Inputs(spark, data_dir), output_folder(spark, output, "scoring")
     NaiveBayes().train(_training_cells(inputs)).save(f"{output}/model")
     labeled = NaiveBayesModel.load(spark, f"{output}/model").predict(_other_cells(inputs)).selectExpr(
-        "cell_id", "cell_type", "array_contains(classes, cell_type) AS is_judged", "predicted_label", "confidence", "study"
+        "cell_id",
+        "cell_type",
+        "array_contains(classes, cell_type) AS is_judged",
+        "predicted_label",
+        "confidence",
+        "study",
     )
     labeled.write.partitionBy("study").parquet(f"{output}/labels")
 

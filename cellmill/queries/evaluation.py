@@ -58,7 +58,8 @@ def prediction_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def threshold_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """All points of the ROC and precision-recall curves of each class against the rest."""
     points = curves.curve_points(_class_scores(spark, data_dir))
-    return points.select(*CLASS_KEY, "point_no", "threshold", "true_positives", "false_positives", "tpr", "fpr", "precision")
+    counts = ["true_positives", "false_positives"]
+    return points.select(*CLASS_KEY, "point_no", "threshold", *counts, "tpr", "fpr", "precision")
 
 
 def per_class_auc(spark: SparkSession, data_dir: str) -> DataFrame:

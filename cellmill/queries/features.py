@@ -12,7 +12,8 @@ from cellmill.queries.inputs import REFERENCE_DATASET, Inputs
 
 def log_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kept cells and genes, normalized to 10,000 counts per cell and logged."""
-    return Inputs(spark, data_dir).normalized().named_entries().select("dataset", "cell_id", "gene", "umi_count", "log_value")
+    entries = Inputs(spark, data_dir).normalized().named_entries()
+    return entries.select("dataset", "cell_id", "gene", "umi_count", "log_value")
 
 
 def gene_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +31,8 @@ def variable_genes_top(spark: SparkSession, data_dir: str) -> DataFrame:
 def variable_genes_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variable genes by fixed cutoffs, over all deep cells, as the clustering of unlabeled cells uses them."""
     deep = normalize.log_normalize(filter_depth(Inputs(spark, data_dir).unlabeled().materialized()))
-    return variable_genes.within_cutoffs(variable_genes.gene_dispersion(deep)).select("dataset", "gene", "log_mean", "dispersion_norm")
+    genes = variable_genes.within_cutoffs(variable_genes.gene_dispersion(deep))
+    return genes.select("dataset", "gene", "log_mean", "dispersion_norm")
 
 
 def scale_expression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +60,8 @@ def union_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def own_variable_genes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variable genes and their scaling when a dataset is prepared for learning on its own."""
     genes = variable_genes.flag_variable_genes(refilter_for_learning(Inputs(spark, data_dir).normalized())).genes
-    return genes.where("is_variable").selectExpr("dataset", "gene", "n_total AS n_cells", "dispersion_norm", "mean_log", "std_log")
+    chosen = genes.where("is_variable")
+    return chosen.selectExpr("dataset", "gene", "n_total AS n_cells", "dispersion_norm", "mean_log", "std_log")
 
 
 def standardize_to_reference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +87,8 @@ def pca_reference_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     scaled = gene_sets.scale_union_genes(Inputs(spark, data_dir).preprocessed())
     space = scaled.genes.withColumn("space", F.lit("union"))
     aligned = scaled.aligned(space, n_spaces=1).with_cell_column("is_reference", F.col("source") == REFERENCE_DATASET)
-    return pca.shared_scores(aligned, space).selectExpr("source AS dataset", "cell_id", "cell_type", "scores", "residual")
+    placed = pca.shared_scores(aligned, space)
+    return placed.selectExpr("source AS dataset", "cell_id", "cell_type", "scores", "residual")
 
 
 def pca_all_genes_approx(spark: SparkSession, data_dir: str) -> DataFrame:

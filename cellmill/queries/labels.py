@@ -19,7 +19,8 @@ def harmonize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each dataset's labels differ enough from the reference's to need harmonizing."""
     inputs = Inputs(spark, data_dir)
-    return labels.compare_vocabularies(labels.vocabularies(inputs.learnable_cells(), inputs["label_map"]), REFERENCE_DATASET)
+    in_use = labels.vocabularies(inputs.learnable_cells(), inputs["label_map"])
+    return labels.compare_vocabularies(in_use, REFERENCE_DATASET)
 
 
 def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,10 +87,13 @@ def report_lines(
         F.row_number().over(Window.partitionBy(path).orderBy(*order)).alias("line_no"),
         F.to_csv(F.struct(*columns), CSV_OPTIONS).alias("content"),
     )
-    files = rows.where("line_no = 1") if per else report.sparkSession.range(1, numPartitions=1).select(path.alias("path"))
+    # A single file gets its header even if it has no rows.
+    files = rows.where("line_no = 1") if per else report.sparkSession.range(1, numPartitions=1).withColumn("path", path)
     return rows.unionByName(files.select("path", F.lit(0).alias("line_no"), F.lit(",".join(columns)).alias("content")))
 
 
-def write_report(report: DataFrame, folder: str, name: str, order: Sequence[Column | str], per: str | None = None) -> None:
+def write_report(
+    report: DataFrame, folder: str, name: str, order: Sequence[Column | str], per: str | None = None
+) -> None:
     """Write a summary table, whose size does not grow with the cells, as in `report_lines`."""
     write_lines(report_lines(report, name, order, per), folder)

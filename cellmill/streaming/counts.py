@@ -19,7 +19,9 @@ from cellmill.sources.keyed_table import KeyedTable
 from cellmill.streaming.live_table import LiveTable
 from cellmill.workspace import materialize
 
-_CELL_SCHEMA = "dataset string, cell_id bigint, n_genes bigint, total_counts bigint, pct_counts_mt double, passes_qc boolean"
+_CELL_SCHEMA = (
+    "dataset string, cell_id bigint, n_genes bigint, total_counts bigint, pct_counts_mt double, passes_qc boolean"
+)
 _GENE_SCHEMA = (
     "dataset string, gene string, n_cells bigint, total_counts bigint, mean_count double, std_count double,"
     " sum_of_squares decimal(38, 0), n_dataset_cells bigint"
@@ -79,7 +81,8 @@ def gene_statistics(entries: DataFrame, index: MatrixIndex, folder: str) -> Live
         )
         sums = (F.sum(name).alias(name) for name in ("n_cells", "total_counts", "sum_of_squares"))
         genes = union_all([stored, added.join(index.genes, GENE_KEY)]).groupBy("dataset", "gene").agg(*sums)
-        cells = union_all([stored.select("dataset", "n_dataset_cells").distinct(), batch.selectExpr("dataset", "bigint(is_new) AS n_dataset_cells")])
+        new_cells = batch.selectExpr("dataset", "bigint(is_new) AS n_dataset_cells")
+        cells = stored.select("dataset", "n_dataset_cells").distinct().unionByName(new_cells)
         sizes = cells.groupBy("dataset").agg(F.sum("n_dataset_cells").alias("n_dataset_cells"))
         scatter = "n_dataset_cells * sum_of_squares - CAST(total_counts AS decimal(19, 0)) * total_counts"
         return genes.join(sizes, "dataset").selectExpr(

@@ -17,7 +17,8 @@ from cellmill.streaming.live_table import LiveTable
 def current_annotations(annotations: DataFrame, folder: str) -> LiveTable:
     """The latest annotation of each dataset and barcode, in whatever order the revisions arrive."""
     schema = "dataset string, barcode string, annotation_id bigint, annotation string, annotated_at timestamp_ntz"
-    return LiveTable(KeyedTable(annotations.sparkSession, folder, schema, ["dataset", "barcode"]), latest_annotations(annotations))
+    table = KeyedTable(annotations.sparkSession, folder, schema, ["barcode", "dataset"])
+    return LiveTable(table, latest_annotations(annotations))
 
 
 def transferred_labels(arriving: DataFrame, reference: DataFrame, folder: str) -> LiveTable:
@@ -29,7 +30,8 @@ def transferred_labels(arriving: DataFrame, reference: DataFrame, folder: str) -
     index = NeighborIndex.build(reference.withColumn("group", everyone), "group", WEIGHTED_VOTERS)
 
     def to_rows(batch: DataFrame) -> DataFrame:
-        labeled = weighted_transfer(index.search(usable_cells(batch).select(everyone.alias("group"), "cell_id", "vector")))
+        queries = usable_cells(batch).select(everyone.alias("group"), "cell_id", "vector")
+        labeled = weighted_transfer(index.search(queries))
         return batch.select("study", "cell_id").join(labeled, "cell_id", "left")
 
     schema = "study string, cell_id bigint, predicted_label string, confidence double"
@@ -45,8 +47,13 @@ def daily_accuracy(log: DataFrame, folder: str) -> LiveTable:
         (F.col("true_label") == F.col("predicted_label")).alias("is_correct"),
     )
     days = tested.dropDuplicates([*MODEL_KEY, "cell_id"]).groupBy(*MODEL_KEY, "scored_on").agg(
-        F.count("*").alias("n_scored"), F.count("is_correct").alias("n_labeled"), F.count_if("is_correct").alias("n_correct")
+        F.count("*").alias("n_scored"),
+        F.count("is_correct").alias("n_labeled"),
+        F.count_if("is_correct").alias("n_correct"),
+    )
+    schema = (
+        "run_name string, model string, scored_on date, n_scored bigint, n_labeled bigint, n_correct bigint,"
+        " accuracy double"
     )
-    schema = "run_name string, model string, scored_on date, n_scored bigint, n_labeled bigint, n_correct bigint, accuracy double"
     table = KeyedTable(log.sparkSession, folder, schema, [*MODEL_KEY, "scored_on"])
     return LiveTable(table, days.withColumn("accuracy", F.try_divide("n_correct", "n_labeled")))

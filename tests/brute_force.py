@@ -15,7 +15,8 @@ def dense(rows: pd.DataFrame, value: str) -> pd.DataFrame:
 
 def log_matrices(data_dir: str) -> dict[str, pd.DataFrame]:
     """Each dataset's log values, zeros included."""
-    return {name: dense(rows, "log_value") for name, rows in by_sql("dense_matrix", data_dir).to_pandas().groupby("dataset")}
+    values = by_sql("dense_matrix", data_dir).to_pandas()
+    return {name: dense(rows, "log_value") for name, rows in values.groupby("dataset")}
 
 
 def principal_axes(rows: np.ndarray, limit: int = 50) -> tuple[np.ndarray, np.ndarray]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 from collections import defaultdict
 from datetime import datetime
 from itertools import count
@@ -44,6 +45,14 @@ def write_tables(folder: Path, tables: Rows) -> str:
     return str(folder)
 
 
+def lay_out(folder: Path, files: dict[str, str]) -> str:
+    """Write text files by relative name, gzipped where the name says so."""
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(gzip.compress(text.encode()) if name.endswith(".gz") else text.encode())
+    return str(folder)
+
+
 def expression(random: np.random.Generator, kind: int) -> np.ndarray:
     """A cell's counts. Each type has 25 genes that the others hardly express, the first five of them strongest."""
     rates = np.linspace(0.8, 3.0, N_GENES)
@@ -58,7 +67,7 @@ def _sparse_datasets(tables: Rows, random: np.random.Generator) -> None:
 
     def add_features(dataset: str, kind: str | None, order: np.ndarray) -> dict[int, int]:
         positions = {gene: 3 * place + 10**10 * (place > 300) for place, gene in enumerate(order.tolist(), start=1)}
-        tables["features"] += [(dataset, position, f"id{gene}", GENES[gene], kind) for gene, position in positions.items()]
+        tables["features"] += [(dataset, place, f"id{gene}", GENES[gene], kind) for gene, place in positions.items()]
         if kind:
             tables["features"] += [(dataset, 1, "p", "G3", "Antibody Capture"), (dataset, 2, "q", "G400", None)]
         return positions
@@ -69,7 +78,8 @@ def _sparse_datasets(tables: Rows, random: np.random.Generator) -> None:
         tables["cell_annotations"].append((next(annotation_ids), dataset, f"BC{cell_id}", label, day(4), None))
         for gene, position in positions.items():
             late = int(counts[gene] > 1 and random.random() < 0.05)
-            tables["matrix_entries"].append((library, 1000 - cell_id, position, int(counts[gene]) - late, day(3 + library % 2)))
+            early = int(counts[gene]) - late
+            tables["matrix_entries"].append((library, 1000 - cell_id, position, early, day(3 + library % 2)))
             tables["matrix_entries"] += [(library, 1000 - cell_id, position, 1, day(5, 31))] * late
         return cell_id
 
@@ -80,7 +90,7 @@ def _sparse_datasets(tables: Rows, random: np.random.Generator) -> None:
         add_cell("blood_core", 1 + number % 2, core, expression(random, number % 3), TYPES[number % 3])
     for number in range(36):
         add_cell(ODD_DATASET, 3, odd, expression(random, number % 3), OTHER_NAMES[number % 3])
-        add_cell("007", 3, numeric, expression(random, number % 3), [*TYPES, "Unseen"][3 if number == 5 else number % 3])
+        add_cell("007", 3, numeric, expression(random, number % 3), "Unseen" if number == 5 else TYPES[number % 3])
     for label in (None, "filtered", "Filtered", "", "Unknown", "Unknown"):
         add_cell("blood_core", 2, core, expression(random, 0), label)
     add_cell("single", 4, add_features("single", None, np.arange(N_GENES)), expression(random, 1), "Alpha")
@@ -102,7 +112,12 @@ def _sparse_datasets(tables: Rows, random: np.random.Generator) -> None:
     tables["matrix_entries"] += [(*position, core[300], value, day(3)) for value in (None, 0, -4)]
     tables["matrix_entries"] += [(8, 1, core[7], 2**29, day(3)), (8, 1, 4, 1, day(3)), (9, 1, 3, 1, day(3))]
     tables["matrix_entries"] += [(3, row[3], 1, 9, day(3)) for row in tables["barcodes"] if row[2] == 3]
-    revisions = [("BC-20", "Beta, naive", day(3)), ("BC-13", None, day(5)), ("BC-6", "Alpha", day(4)), ("nobody", "Alpha", day(4))]
+    revisions = [
+        ("BC-20", "Beta, naive", day(3)),
+        ("BC-13", None, day(5)),
+        ("BC-6", "Alpha", day(4)),
+        ("nobody", "Alpha", day(4)),
+    ]
     tables["cell_annotations"] += 2 * [(next(annotation_ids), "blood_core", *row, None) for row in revisions]
 
 
@@ -114,21 +129,30 @@ def _dense_datasets(tables: Rows, random: np.random.Generator) -> None:
             counts = np.array([expression(random, number % 3) for number in range(16)]).T.astype(str).astype(object)
             counts[5, :3], counts[6, 0] = ["NA", "", "3.0"], "2.5"
             lines = ["", ",".join(['"gene_id"', *barcodes, "empty", "biotype", "signed"])]
-            lines += [",".join([f'"{gene}"', *row, "0", "coding", "-1" if gene == "G9" else "1"]) for gene, row in zip(GENES, counts)]
+            for gene, row in zip(GENES, counts):
+                lines.append(",".join([f'"{gene}"', *row, "0", "coding", "-1" if gene == "G9" else "1"]))
             lines += [None, "G999,oops,1"]
-            tables["expression_lines"] += [(dataset, f"../{dataset}/{plate}.csv", 2 * n + 1, line) for n, line in enumerate(lines)]
+            path = f"../{dataset}/{plate}.csv"
+            tables["expression_lines"] += [(dataset, path, 2 * n + 1, line) for n, line in enumerate(lines)]
             for number, barcode in enumerate([*barcodes, "empty", "signed"]):
                 if number != 14:
                     label = "filtered" if number == 13 else names[number % 3]
-                    tables["cell_annotations"].append((next(annotation_ids), dataset, barcode, label, day(3), NOTES[number % len(NOTES)]))
+                    note = NOTES[number % len(NOTES)]
+                    tables["cell_annotations"].append((next(annotation_ids), dataset, barcode, label, day(3), note))
     tables["expression_lines"] += tables["expression_lines"][:40]
-    tables["expression_lines"] += [("curated_broken", "b.csv", 1, "c1,c2,gene"), ("curated_broken", "b.csv", 2, "1,2,G1")]
+    tables["expression_lines"] += [("curated_broken", "b.csv", *line) for line in [(1, "c1,c2,gene"), (2, "1,2,G1")]]
 
 
 def _deliveries(tables: Rows) -> None:
-    features = ["i1\tX\tGene Expression", "i2\tX\tGene Expression", "i3\tchr1:5\tPeaks", "i4\t X-1\tGene Expression\textra"]
+    features = [
+        "i1\tX\tGene Expression",
+        "i2\tX\tGene Expression",
+        "i3\tchr1:5\tPeaks",
+        "i4\t X-1\tGene Expression\textra",
+    ]
+    entries = ["1 1 2", "% note", " 1  1 3 ", "2 3 1", "3 1 9", "4 2 0", "4 3 007", None]
     sound = {
-        "a/matrix.mtx.gz": ["%%MatrixMarket", " ", "4 3 6", "1 1 2", "% note", " 1  1 3 ", "2 3 1", "3 1 9", "4 2 0", "4 3 007", None],
+        "a/matrix.mtx.gz": ["%%MatrixMarket", " ", "4 3 6", *entries],
         "a/features.tsv": ["", *features],
         "barcodes.tsv": ["AA", "", "CC\tmore", "AA"],
     }
@@ -148,8 +172,10 @@ def _deliveries(tables: Rows) -> None:
     }
     for delivery, changed in changes.items():
         for path, lines in (sound | changed).items():
-            tables["matrix_file_lines"] += [(delivery, f"{delivery}/{path}", 100_000 * n + 1, line) for n, line in enumerate(lines)]
-    tables["matrix_file_lines"] += [*tables["matrix_file_lines"][::3], ("stray", "stray/xmatrix.mtx", 1, "1"), ("void", "void/barcodes.tsv", 1, None)]
+            for number, line in enumerate(lines):
+                tables["matrix_file_lines"].append((delivery, f"{delivery}/{path}", 100_000 * number + 1, line))
+    tables["matrix_file_lines"] += tables["matrix_file_lines"][::3]
+    tables["matrix_file_lines"] += [("stray", "stray/xmatrix.mtx", 1, "1"), ("void", "void/barcodes.tsv", 1, None)]
 
 
 def _atlas(tables: Rows, random: np.random.Generator) -> None:
@@ -174,17 +200,24 @@ def _atlas(tables: Rows, random: np.random.Generator) -> None:
 def _scores(tables: Rows, random: np.random.Generator) -> None:
     classes = [*TYPES, "Rare"]
     for run in ("first", "second/run"):
-        for model, skill in (("good", 0.9), ("fair", 0.6), ("fair too", 0.6), ("poor", 0.2), ("mute", 0.7), ("perfect", 1.0)):
+        for model, skill in {"good": 0.9, "fair": 0.6, "twin": 0.6, "poor": 0.2, "mute": 0.7, "perfect": 1.0}.items():
             draws = np.random.default_rng(int(100 * skill))
             for cell_id in range(90):
                 stage = ("train", "cv", "test")[min(cell_id // 20, 2)]
                 true = classes[cell_id % (3 if stage == "test" else 4)]
                 predicted = true if draws.random() < skill else [*classes, "Never", None][draws.integers(6)]
-                scores = [(label, round(0.6 * draws.random() + 0.4 * (label == predicted), 1)) for label in classes[: 4 - cell_id % 2]]
-                scores += {50: [(true, nan), (true, inf), None], 51: [(true, 2.0), (None, 3.0)], 52: [("Alpha", None)]}.get(cell_id, [])
-                listed = None if stage != "test" or model == "mute" or cell_id == 60 else {61: [], 62: [(true, -0.5)]}.get(cell_id, scores)
+                scores = [(name, round(0.6 * draws.random() + 0.4 * (name == predicted), 1)) for name in classes]
+                odd_scores = {
+                    50: [*scores, (true, nan), (true, inf), None],
+                    51: [*scores, (true, 2.0), (None, 3.0), ("Alpha", None)],
+                    60: None,
+                    61: [],
+                    62: [(true, -0.5)],
+                }
+                listed = odd_scores.get(cell_id, scores[cell_id % 2 :]) if stage == "test" and model != "mute" else None
                 fold = cell_id % 5 if stage == "cv" and cell_id != 25 else None
-                row = (cell_id, run, model, stage, fold, {70: None, 71: "Never"}.get(cell_id, true), predicted, listed, day(3, 1 + cell_id % 2))
+                true = {70: None, 71: "Never"}.get(cell_id, true)
+                row = (cell_id, run, model, stage, fold, true, predicted, listed, day(3, 1 + cell_id % 2))
                 tables["model_scores"] += [row] * (1 + (random.random() < 0.2))
     tables["model_scores"].append((1, "untrained", "good", "test", None, "Alpha", None, None, day(5)))
 

@@ -8,7 +8,7 @@ from cellmill.cli import main
 from cellmill.plans.prepare import NOT_ANNOTATED, store_of
 from cellmill.sources.store import FULL
 from tests import made_up
-from tests.test_files import lay_out
+from tests.made_up import lay_out
 
 MARKERS = {0: "CD3E", 1: "CD8A", 25: "MS4A1", 26: "IGHD", 50: "NKG7", 51: "GNLY"}
 GENES = [MARKERS.get(number, gene) for number, gene in enumerate(made_up.GENES)]
@@ -25,11 +25,14 @@ def tables(spark, tmp_path_factory):
         "fresh/outs/genes.tsv": "\n".join(f"id\t{gene}" for gene in GENES),
         "fresh/outs/barcodes.tsv": "\n".join(f"C{cell}" for cell in range(N_CELLS)),
     }
+    kinds = {f"C{cell}": "TBN"[cell % 3] for cell in range(N_CELLS)}
+    metadata = pd.DataFrame({"origin.name": "x", "kind": kinds})
     export_files = {
         "curated/expression.csv": pd.DataFrame(counts).add_prefix("C").assign(gene_id=GENES).to_csv(index=False),
-        "curated/metadata.csv": "\n".join(['"","origin.name","kind"', *(f'"C{cell}","x","{"TBN"[cell % 3]}"' for cell in range(N_CELLS))]),
+        "curated/metadata.csv": metadata.to_csv(),
     }
-    sources = ["--matrix-folders", lay_out(folder / "matrices", matrix_files), "--export-folders", lay_out(folder / "exports", export_files)]
+    sources = ["--matrix-folders", lay_out(folder / "matrices", matrix_files)]
+    sources += ["--export-folders", lay_out(folder / "exports", export_files)]
     assert main(["ingest", "--tables", str(folder / "tables"), "--label-column", "kind", *sources]) == 0
     return str(folder / "tables")
 
@@ -40,7 +43,8 @@ def test_study_from_ingested_files(spark, tables, tmp_path):
     assert pd.read_csv(tmp_path / "study.csv").status.tolist() == ["completed", "completed"]
     assert pd.read_csv(tmp_path / "summary.csv").n_cells_processed.tolist() == [N_CELLS, N_CELLS]
 
-    cells = store_of(spark, str(tmp_path), NOT_ANNOTATED).load(FULL).cells.select("barcode", "cell_type", "x", "y").toPandas()
+    stored = store_of(spark, str(tmp_path), NOT_ANNOTATED).load(FULL)
+    cells = stored.cells.select("barcode", "cell_type", "x", "y").toPandas()
     assert list(cells.cell_type) == [["CD8+ T", "Naive B", "NK"][int(barcode[1:]) % 3] for barcode in cells.barcode]
     assert cells.notna().all(axis=None)
     assert len(pd.read_csv(tmp_path / NOT_ANNOTATED / "figures" / "dataset=fresh" / "histograms.csv")) == 4 * 50

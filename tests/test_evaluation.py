@@ -1,5 +1,7 @@
 """Hand-worked measures, the sketched ROC area, and the report files."""
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -35,7 +37,8 @@ def assert_close_areas(sketched: pd.DataFrame, exact: pd.DataFrame):
 
 
 def test_sketched_areas_of_an_odd_log(spark, odd_data):
-    assert_close_areas(evaluation.per_class_auc_approx(spark, odd_data).toPandas(), by_sql("per_class_auc", odd_data).to_pandas())
+    sketched = evaluation.per_class_auc_approx(spark, odd_data).toPandas()
+    assert_close_areas(sketched, by_sql("per_class_auc", odd_data).to_pandas())
 
 
 def test_sketched_areas_of_rare_classes_and_crowded_scores(spark):
@@ -57,8 +60,9 @@ def test_reports_hold_the_leaderboard_and_are_replaced(spark, odd_data, tmp_path
     folder = tmp_path / "run_name=second%2Frun"
     assert sorted(path.name for path in folder.glob("[!.]*")) == ["classes.csv", "per_class.csv", "performance.csv"]
     expected = ranking[ranking.run_name == "second/run"].sort_values("f1_rank", ignore_index=True)
-    pd.testing.assert_frame_equal(pd.read_csv(folder / "performance.csv"), expected.drop(columns=["run_name", "f1_rank"]))
+    written = pd.read_csv(folder / "performance.csv")
+    pd.testing.assert_frame_equal(written, expected.drop(columns=["run_name", "f1_rank"]))
     classes = list(pd.read_csv(folder / "classes.csv").cell_type)
     assert classes == ["Alpha", "Beta, naive", "Rare", "γ/δ"]
     per_class = pd.read_csv(folder / "per_class.csv")
-    assert list(zip(per_class.model, per_class.cell_type)) == [(model, name) for model in expected.model[:3] for name in classes]
+    assert list(zip(per_class.model, per_class.cell_type)) == list(product(expected.model[:3], classes))

@@ -1,7 +1,6 @@
 """Matrix folders, export folders and the store on disk. The file contents are made up for the tests."""
 
-import gzip
-from pathlib import Path
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from cellmill.sources.matrix_folders import Deliveries, MatrixFolderError, expor
 from cellmill.sources.store import FULL, HVG, EmptyStoreError, ProcessedStore
 from cellmill.sources.text_files import read_lines, write_lines
 from tests.compare import assert_same_rows, by_sql
-from tests.made_up import ODD_DATASET
+from tests.made_up import ODD_DATASET, lay_out
 
 MATRIX_FILES = {
     "deep/er/matrix.mtx.gz": "%%MatrixMarket matrix coordinate integer general\n3 2 3\n1 1 5\n2 2 1\n3 2 4\n",
@@ -23,15 +22,8 @@ MATRIX_FILES = {
 }
 
 
-def lay_out(folder: Path, files: dict[str, str]) -> str:
-    for name, text in files.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(gzip.compress(text.encode()) if name.endswith(".gz") else text.encode())
-    return str(folder)
-
-
 def test_lines_keep_their_order_through_writing_and_split_reading(spark, configure, tmp_path):
-    lines = spark.range(6000).selectExpr("concat('a b+/', id % 2, '.txt') AS path", "id AS line_no", "string(id) AS content")
+    lines = spark.range(6000).selectExpr("concat('a b+/', id % 2, '.txt') path", "id line_no", "string(id) content")
     write_lines(lines.orderBy(F.xxhash64("line_no")), str(tmp_path))
     assert (tmp_path / "a b+" / "1.txt").read_text().split() == [str(number) for number in range(1, 6000, 2)]
 
@@ -49,8 +41,9 @@ def test_matrix_files_are_found_at_any_depth_plain_or_gzipped(spark, tmp_path):
 
 @pytest.mark.parametrize("missing", MATRIX_FILES)
 def test_a_missing_matrix_file_is_an_error(spark, tmp_path, missing):
+    folder = lay_out(tmp_path, {name: text for name, text in MATRIX_FILES.items() if name != missing})
     with pytest.raises(MatrixFolderError, match="missing_file"):
-        Deliveries.load(spark, lay_out(tmp_path, {name: text for name, text in MATRIX_FILES.items() if name != missing}))
+        Deliveries.load(spark, folder)
 
 
 def test_a_folder_without_matrix_files_is_an_error(spark, tmp_path):
@@ -68,9 +61,13 @@ def test_exported_libraries_are_ordinary_matrix_folders(spark, odd_data, tmp_pat
     assert (folder / "features.tsv").read_text().splitlines()[7] == "id7\tG7\tGene Expression"
 
 
-@pytest.mark.parametrize(("present", "absent"), [("expression.csv", "metadata.csv"), ("metadata.csv", "expression.csv")])
+@pytest.mark.parametrize(("present", "absent"), list(permutations(["expression.csv", "metadata.csv"])))
 def test_an_export_folder_needs_both_kinds_of_file(spark, tmp_path, present, absent):
-    files = {"whole/expression.csv": "c,gene_id\n1,A\n", "whole/metadata.csv": "barcode,annotation\nc,T\n", f"half/{present}": "c,gene_id\n"}
+    files = {
+        "whole/expression.csv": "c,gene_id\n1,A\n",
+        "whole/metadata.csv": "barcode,annotation\nc,T\n",
+        f"half/{present}": "c,gene_id\n",
+    }
     with pytest.raises(ExportFolderError, match=f"half has no {absent}"):
         read_folders(spark, lay_out(tmp_path, files))
 
@@ -108,7 +105,7 @@ def test_store_replaces_one_dataset_and_hides_an_unfinished_one(spark, odd_data,
     loaded = store.load(FULL, [ODD_DATASET]).named_entries().select(*expected.column_names)
     assert_same_rows(loaded.toArrow(), expected.filter(expected["dataset"].to_numpy() == ODD_DATASET))
 
-    failing = matrix.where("dataset = '007'").join_cells(matrix.cells.selectExpr("dataset", "cell_id", "int(raise_error('disk full')) AS bad"))
+    failing = matrix.where("dataset = '007'").with_cell_column("bad", F.raise_error("disk full").cast("int"))
     with pytest.raises(Exception, match="disk full"):
         save(failing)
     with pytest.raises(EmptyStoreError):

@@ -2,6 +2,7 @@
 
 import math
 
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,12 +13,14 @@ from cellmill.operators.counts import MatrixIndex
 from cellmill.operators.genes import unique_names
 from cellmill.operators.markers import name_groups, rank_sums
 from cellmill.operators.normalize import deviation, gene_moments, log_normalize, log_statistics, scale
-from cellmill.operators.quality import histograms
+from cellmill.operators.quality import MEDIANS, histograms
 from cellmill.operators.variable_genes import gene_dispersion
 from cellmill.queries import catalog
 from cellmill.settings import Settings
 from tests.compare import assert_same_rows, by_sql
 
+CONFUSABLE_SYMBOLS = ["X", "X-1", "X-2", "X-4", "X-1-1", "X-01", "", "-1"]
+
 
 def matrix_of(spark, counts: dict[str, list[int]], groups: str):
     """A one-dataset matrix from each gene's counts, with a letter per cell as its `cell_type`."""
@@ -38,12 +41,14 @@ def matrix_of(spark, counts: dict[str, list[int]], groups: str):
 
 @pytest.fixture(scope="module")
 def matrix(spark):
-    return matrix_of(spark, {"sparse": [2, 4, 0, 0], "rest": [4, 2, 6, 6], "even": [1, 1, 1, 1], "absent": [0] * 4}, "AABB")
+    counts = {"sparse": [2, 4, 0, 0], "rest": [4, 2, 6, 6], "even": [1, 1, 1, 1], "absent": [0, 0, 0, 0]}
+    return matrix_of(spark, counts, "AABB")
 
 
 def test_moments_count_the_zeros_that_are_not_stored(matrix):
     moments = gene_moments(matrix, count=F.col("umi_count"))
-    found = {gene: rest for gene, *rest in moments.select("gene", "mean_count", deviation("count", True), deviation("count", False)).collect()}
+    rows = moments.select("gene", "mean_count", deviation("count", sample=True), deviation("count", sample=False))
+    found = {gene: measures for gene, *measures in rows.collect()}
     assert found["sparse"] == pytest.approx([1.5, math.sqrt(11 / 3), math.sqrt(2.75)])
     assert found["even"] == [1, 1, 1]
     assert found["absent"] == [0, 1, 1]
@@ -51,7 +56,8 @@ def test_moments_count_the_zeros_that_are_not_stored(matrix):
 
 def test_genes_without_variance_have_no_dispersion(matrix):
     genes = gene_dispersion(log_normalize(matrix))
-    assert {row.gene for row in genes.where("log_dispersion IS NULL AND dispersion_norm IS NULL").collect()} == {"even", "absent"}
+    undefined = genes.where("log_dispersion IS NULL AND dispersion_norm IS NULL")
+    assert {row.gene for row in undefined.collect()} == {"even", "absent"}
 
 
 def test_clipping_can_be_one_sided(matrix):
@@ -67,8 +73,10 @@ def test_undetected_cells_share_the_lowest_rank(matrix):
 
 
 def test_earlier_markers_weigh_more(spark):
-    markers = spark.createDataFrame([("d", 0, rank, gene) for rank, gene in enumerate("abc", 1)], "dataset string, cluster int, marker_rank int, gene string")
-    dictionary = spark.createDataFrame([(1, "main", "first", ["a", "c"]), (2, "main", "second", ["b"])], ["subtype_ord", "main_type", "subtype", "markers"])
+    best = [("d", 0, rank, gene) for rank, gene in enumerate("abc", 1)]
+    markers = spark.createDataFrame(best, "dataset string, cluster int, marker_rank int, gene string")
+    subtypes = [(1, "main", "first", ["a", "c"]), (2, "main", "second", ["b"])]
+    dictionary = spark.createDataFrame(subtypes, ["subtype_ord", "main_type", "subtype", "markers"])
     groups = spark.createDataFrame([("d", 0), ("d", 1)], "dataset string, cluster int")
     assert sorted(name_groups(groups, markers, dictionary, "cluster").drop("dataset").collect()) == [
         (0, "first", "main", 2.0, 2 / 3),
@@ -81,8 +89,17 @@ def test_the_last_bin_holds_the_maximum(spark):
     assert [row.n_values for row in histograms(values, ["key"], 5).orderBy("bin").collect()] == [2, 2, 2, 2, 3]
 
 
+def test_sketched_library_medians_lie_in_the_middle(spark, odd_data):
+    libraries = pd.read_parquet(f"{odd_data}/barcodes.parquet").merge(by_sql("cell_qc_metrics", odd_data).to_pandas())
+    result = catalog()["library_medians_approx"](spark, odd_data).toPandas().set_index(["dataset", "library_id"])
+    assert result.n_cells.to_dict() == libraries.groupby(["dataset", "library_id"]).size().to_dict()
+    for library, cells in libraries.groupby(["dataset", "library_id"]):
+        for name, column in MEDIANS.items():
+            np.testing.assert_allclose(result[name][library], cells[column].quantile(0.5, interpolation="lower"))
+
+
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.lists(st.sampled_from(["X", "X-1", "X-2", "X-4", "X-1-1", "X-01", "", "-1"]), min_size=4), min_size=25))
+@given(st.lists(st.lists(st.sampled_from(CONFUSABLE_SYMBOLS), min_size=4), min_size=25))
 def test_repeated_symbols_get_the_lowest_free_suffix(spark, symbol_lists):
     expected = []
     for scope, symbols in enumerate(symbol_lists):
@@ -102,6 +119,7 @@ def test_results_are_the_same_when_every_table_is_too_large_to_broadcast(spark,
 
 def test_a_group_is_spread_over_tasks_when_its_rows_cannot_be_broadcast(spark, without_broadcasts):
     cells = spark.range(1000).selectExpr("'d' AS dataset", "id AS cell_id")
-    joined = joins.join_group_rows(cells, joins.small_table(spark, [("d", 5)], "dataset string, value int"), ["dataset"], size=1)
+    datasets = joins.small_table(spark, [("d", 5)], "dataset string, value int")
+    joined = joins.join_group_rows(cells, datasets, ["dataset"])
     sizes = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 1000 and len(sizes) > 1

@@ -46,7 +46,8 @@ class Atlas(NamedTuple):
 @pytest.fixture(scope="module")
 def atlas(medium_data):
     train = by_sql("training_cells", medium_data).to_pandas().sort_values("cell_id", ignore_index=True)
-    test = by_sql("usable_cells", medium_data).to_pandas().query("study != 'anchor'").sort_values("cell_id", ignore_index=True)
+    usable = by_sql("usable_cells", medium_data).to_pandas()
+    test = usable.query("study != 'anchor'").sort_values("cell_id", ignore_index=True)
     test["is_judged"] = test.cell_type.isin(train.cell_type)
     by_mean = brute_force.nearest_mean_labels(np.stack(train.vector), train.cell_type.to_numpy(), np.stack(test.vector))
     return Atlas(train, test, np.unique(train.cell_type), (by_mean == test.cell_type)[test.is_judged].mean())
@@ -56,14 +57,16 @@ def probabilities_of(spark, classifier, points: np.ndarray, labels: np.ndarray,
     """Train on the points, and score them."""
     rows = [("p", cell, str(label), point) for cell, (label, point) in enumerate(zip(labels, points.tolist()))]
     cells = small_table(spark, rows, ROWS).repartition(n_partitions)
-    return np.stack(fit_and_predict(classifier, TrainingSet.of(cells), cells).toPandas().sort_values("cell_id").probabilities)
+    predicted = fit_and_predict(classifier, TrainingSet.of(cells), cells).toPandas()
+    return np.stack(predicted.sort_values("cell_id").probabilities)
 
 
 @pytest.mark.parametrize("model", CLASSIFIERS)
 def test_held_out_accuracy(spark, medium_data, atlas, model):
     result = catalog()[f"classify_{model}"](spark, medium_data).toPandas().sort_values("cell_id", ignore_index=True)
     assert result.cell_id.equals(atlas.test.cell_id)
-    assert (result.predicted_label == atlas.test.cell_type)[atlas.test.is_judged].mean() >= atlas.yardstick - ALLOWANCES[model]
+    accuracy = (result.predicted_label == atlas.test.cell_type)[atlas.test.is_judged].mean()
+    assert accuracy >= atlas.yardstick - ALLOWANCES[model]
     if "probabilities" in result:
         probabilities = np.stack(result.probabilities)
         np.testing.assert_allclose(probabilities.sum(axis=1), 1)
@@ -96,7 +99,7 @@ def rings():
     return points, np.digitize(np.linalg.norm(points, axis=1), [0.9, 1.5])
 
 
-@pytest.mark.parametrize("classifier", [AdaBoost(n_stumps=8), GradientBoosting(n_stages=8), KernelSvm(max_passes=8)], ids=type)
+@pytest.mark.parametrize("classifier", [AdaBoost(n_stumps=8), GradientBoosting(n_stages=8), KernelSvm(max_passes=8)])
 def test_many_blocks_give_the_model_of_one(spark, monkeypatch, rings, classifier):
     whole = probabilities_of(spark, classifier, *rings)
     monkeypatch.setattr(training, "BLOCK_ROWS", 30)
@@ -109,9 +112,10 @@ def test_curved_boundaries_are_learned_across_blocks(spark, monkeypatch, rings,
     assert np.mean(probabilities_of(spark, classifier, *rings).argmax(axis=1) == rings[1]) > 0.93
 
 
-@pytest.mark.parametrize("classifier", [replace(CLASSIFIERS["random_forest"], n_trees=5), CLASSIFIERS["deep_network"]], ids=type)
+@pytest.mark.parametrize("classifier", [replace(CLASSIFIERS["random_forest"], n_trees=5), CLASSIFIERS["deep_network"]])
 def test_random_models_repeat_under_any_partitioning(spark, rings, classifier):
-    np.testing.assert_array_equal(probabilities_of(spark, classifier, *rings), probabilities_of(spark, classifier, *rings, n_partitions=7))
+    first, second = (probabilities_of(spark, classifier, *rings, n_partitions=n) for n in (2, 7))
+    np.testing.assert_array_equal(first, second)
 
 
 def test_logistic_regression_minimizes_summed_loss_plus_half_the_squared_weights(spark):
@@ -140,12 +144,14 @@ def test_backpropagation_matches_finite_differences():
 
 
 def test_cross_validation_holds_out_every_cell_once(spark, medium_data, atlas):
-    result = classification.cross_validate_model(spark, medium_data).toPandas().sort_values("cell_id", ignore_index=True)
+    result = classification.cross_validate_model(spark, medium_data).orderBy("cell_id").toPandas()
     assert result.cell_id.equals(atlas.train.cell_id)
-    assert all(np.ptp(np.bincount(cells.fold, minlength=5)) <= 1 for _, cells in [(None, result), *result.groupby("cell_type")])
+    for _, cells in [("all", result), *result.groupby("cell_type")]:
+        assert np.ptp(np.bincount(cells.fold, minlength=5)) <= 1
     accuracies = (result.predicted_label == result.cell_type).groupby(result.fold).mean()
     np.testing.assert_allclose(result.fold_accuracy, result.fold.map(accuracies))
-    np.testing.assert_allclose(result[["cv_mean", "cv_std"]].drop_duplicates(), [[accuracies.mean(), accuracies.std(ddof=0)]])
+    np.testing.assert_allclose(result.cv_mean, accuracies.mean())
+    np.testing.assert_allclose(result.cv_std, accuracies.std(ddof=0))
     assert atlas.yardstick - 0.08 <= accuracies.mean() < 0.99
 
 

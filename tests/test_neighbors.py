@@ -18,13 +18,18 @@ def frame_of(spark, groups: dict[str, np.ndarray], sparse: bool = False):
     def vector(row: np.ndarray):
         return {"size": len(row), "indices": row.nonzero()[0], "values": row[row != 0]} if sparse else row
 
-    rows = [{"group": name, "cell_id": cell, "vector": vector(row)} for name, matrix in groups.items() for cell, row in enumerate(matrix)]
+    rows = [
+        {"group": name, "cell_id": cell, "vector": vector(row)}
+        for name, matrix in groups.items()
+        for cell, row in enumerate(matrix)
+    ]
     return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
 def blobs(n: int, width: int, seed: int) -> np.ndarray:
     random = np.random.default_rng(seed)
-    return 3 * np.random.default_rng(0).normal(size=(12, width))[random.integers(12, size=n)] + random.normal(size=(n, width))
+    centers = 3 * np.random.default_rng(0).normal(size=(12, width))
+    return centers[random.integers(12, size=n)] + random.normal(size=(n, width))
 
 
 def assert_exact(found, queries: dict[str, np.ndarray], references: dict[str, np.ndarray]):
@@ -73,18 +78,24 @@ def test_approximate_search_reaches_its_recall_repeatably(spark):
     references, queries = blobs(4000, 30, 1), blobs(1500, 30, 2)
 
     def search(n_partitions: int) -> list:
-        index = NeighborIndex.build(frame_of(spark, {"all": references}).repartition(n_partitions), "group", K, block_rows=100)
+        laid_out = frame_of(spark, {"all": references}).repartition(n_partitions)
+        index = NeighborIndex.build(laid_out, "group", K, block_rows=100)
         return sorted(index.search(frame_of(spark, {"all": queries}), recall=0.9).collect())
 
     rows = search(3)
-    ids, distances = (np.array([[neighbor[field] for neighbor in row.neighbors] for row in rows]) for field in ("neighbor_id", "distance"))
+    ids = np.array([[neighbor.neighbor_id for neighbor in row.neighbors] for row in rows])
+    distances = np.array([[neighbor.distance for neighbor in row.neighbors] for row in rows])
     np.testing.assert_allclose(distances, np.linalg.norm(queries[:, None] - references[ids], axis=2))
     assert 0.88 <= np.mean(distances <= brute_force.nearest(queries, references, K)[1][:, -1:]) < 1
     assert rows == search(5)
 
 
 @pytest.mark.parametrize(
-    ("query", "exact"), [(neighbors.neighbor_graph_approx, "neighbor_graph"), (neighbors.nearest_reference_approx, "nearest_reference_cells")]
+    ("query", "exact"),
+    [
+        (neighbors.neighbor_graph_approx, "neighbor_graph"),
+        (neighbors.nearest_reference_approx, "nearest_reference_cells"),
+    ],
 )
 def test_approximate_queries_find_nine_in_ten_per_study(spark, medium_data, monkeypatch, query, exact):
     monkeypatch.setattr("cellmill.operators.neighbors.APPROXIMATE_BLOCK_ROWS", 60)

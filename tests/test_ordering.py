@@ -22,8 +22,9 @@ def test_running_totals_cross_buckets_of_a_dominant_group(spark, bucket):
 
 def test_medians_are_exact_and_skip_nulls(spark):
     values = {"odd": [5, 1, 9], "even": [1, 2, 10, 20], "tied": [3, 3, 3, 8], "gaps": [None, 4, None], "one": [7]}
-    rows = spark.createDataFrame([(key, value) for key, group in values.items() for value in group], "key string, value int")
-    assert dict(exact_medians(rows, ["key"], {"median": "value"}).collect()) == {"odd": 5, "even": 6, "tied": 3, "gaps": 4, "one": 7}
+    rows = spark.createDataFrame([(key, value) for key, group in values.items() for value in group], ["key", "value"])
+    medians = exact_medians(rows, ["key"], {"median": "value"})
+    assert dict(medians.collect()) == {"odd": 5, "even": 6, "tied": 3, "gaps": 4, "one": 7}
 
 
 @pytest.fixture(scope="module")
@@ -59,5 +60,9 @@ def test_split_covers_the_kept_cells_of_known_type(spark, odd_data):
 
 def test_folds_are_balanced(spark, odd_data):
     folds = labels.cross_validation_folds(spark, odd_data).toPandas()
-    for column, keys in (("plain_fold", ["dataset"]), ("stratified_fold", ["dataset"]), ("stratified_fold", ["dataset", "cell_type"])):
+    for column, *keys in [
+        ("plain_fold", "dataset"),
+        ("stratified_fold", "dataset"),
+        ("stratified_fold", "dataset", "cell_type"),
+    ]:
         assert all(np.ptp(np.bincount(group[column], minlength=5)) <= 1 for _, group in folds.groupby(keys))

@@ -4,8 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cellmill.operators import blocks
-from cellmill.operators.pca import fit_axes
+from cellmill.operators import blocks, fitted
+from cellmill.operators.pca import fit_axes, project
 from cellmill.queries import features, transfer
 from tests import brute_force
 from tests.compare import by_sql
@@ -18,7 +18,7 @@ def data_dir(request):
 
 @pytest.fixture(scope="module")
 def log_matrices(data_dir):
-    return {name: rows for name, rows in brute_force.log_matrices(data_dir).items()}
+    return brute_force.log_matrices(data_dir)
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +60,8 @@ def test_all_datasets_are_placed_on_the_axes_of_the_reference(spark, data_dir):
     reference = rows[expected.dataset == "blood_core"]
     centered, (_, axes) = rows - reference.mean(axis=0), brute_force.principal_axes(reference)
     np.testing.assert_allclose((scores**2).sum(axis=1) + result.residual**2, (centered**2).sum(axis=1))
-    np.testing.assert_allclose(result.residual, np.linalg.norm(centered - centered @ axes @ axes.T, axis=1), rtol=0.01, atol=1e-3)
+    residuals = np.linalg.norm(centered - centered @ axes @ axes.T, axis=1)
+    np.testing.assert_allclose(result.residual, residuals, rtol=0.01, atol=1e-3)
     assert abs(np.corrcoef(scores[:, 0], centered @ axes[:, 0])[0, 1]) > 0.9999
 
 
@@ -104,9 +105,18 @@ def test_flat_and_degenerate_spectra_with_partial_sums_merged_in_levels(spark, m
         "one row": np.ones((1, 5)),
         "one column": random.normal(size=(9, 1)),
     }
-    rows = pd.DataFrame([(name, row) for name, matrix in matrices.items() for row in matrix.tolist()], columns=["dataset", "vector"])
-    fitted = fit_axes(spark.createDataFrame(rows).repartition(5), n_components=4, tolerance=1e-5)
-    assert set(fitted) == {"noise", "low rank", "constant", "zeros"}
-    for name, axes in fitted.items():
-        np.testing.assert_allclose(axes.variances, brute_force.principal_axes(matrices[name], 4)[0], rtol=1e-6, atol=1e-9)
+    records = [(name, row) for name, matrix in matrices.items() for row in matrix.tolist()]
+    rows = pd.DataFrame(records, columns=["dataset", "vector"])
+    found = fit_axes(spark.createDataFrame(rows).repartition(5), n_components=4, tolerance=1e-5)
+    assert set(found) == {"noise", "low rank", "constant", "zeros"}
+    for name, axes in found.items():
+        variances, _ = brute_force.principal_axes(matrices[name], 4)
+        np.testing.assert_allclose(axes.variances, variances, rtol=1e-6, atol=1e-9)
         np.testing.assert_allclose(axes.loadings.T @ axes.loadings, np.eye(4), atol=1e-9)
+
+
+def test_models_too_large_to_broadcast_together_are_applied_in_portions(spark, monkeypatch):
+    monkeypatch.setattr(fitted, "BROADCAST_BYTES", 1)
+    rows = spark.range(30).selectExpr("string(id % 3) AS dataset", "array(double(id div 3), 0D) AS vector")
+    scores = project(rows, fit_axes(rows)).collect()
+    assert sorted(row.scores[0] for row in scores) == pytest.approx(np.repeat(np.arange(10) - 4.5, 3))

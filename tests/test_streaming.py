@@ -56,7 +56,8 @@ def test_topups_resume_after_a_stop(spark, odd_data, tmp_path):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
         stop_after_storing(patch)
         ingest.merge_topup_counts(spark, odd_data, str(tmp_path))
-    assert_same_rows(ingest.merge_topup_counts(spark, odd_data, str(tmp_path)).toArrow(), by_sql("merge_topup_counts", odd_data))
+    resumed = ingest.merge_topup_counts(spark, odd_data, str(tmp_path))
+    assert_same_rows(resumed.toArrow(), by_sql("merge_topup_counts", odd_data))
 
 
 def test_keyed_table_takes_each_complete_batch_once(spark, tmp_path: Path):

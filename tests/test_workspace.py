@@ -1,11 +1,12 @@
 """Where intermediate tables go, and that queries cope with having no rows."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from cellmill.queries import catalog
-from cellmill.workspace import materialize, shared_folder
+from cellmill.workspace import concurrently, materialize, own_scratch, shared_folder
 
 # Between them these pass through every step that measures or collects something before going on.
 STEPWISE = [
@@ -29,6 +30,17 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_a_step_takes_its_own_tables_with_it_and_no_others(spark):
+    def file_of(rows) -> Path:
+        return Path(materialize(rows).inputFiles()[0].removeprefix("file://"))
+
+    outside = file_of(spark.range(3))
+    with own_scratch(spark):
+        (inside,) = concurrently(spark, file_of, [spark.range(3)])
+        assert inside.exists()
+    assert outside.exists() and not inside.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
