@@ -22,7 +22,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     """A table of local rows. Passing them through Arrow tells Spark their size and needs no Python workers."""
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)))
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
 def broadcast_if_small(frame: DataFrame, n_rows: int | None = None) -> DataFrame:

@@ -40,7 +40,7 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
-    def stream(self, name: str, bytes_per_batch: str = "64g") -> DataFrame:
+    def stream(self, name: str, bytes_per_batch: int = 64 * 2**30) -> DataFrame:
         """The table as a stream of its present and future files. A backlog is worked off in several batches."""
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
         # A plain path must be a folder here, whereas a pattern also matches a single file.

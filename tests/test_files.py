@@ -30,7 +30,7 @@ def test_lines_keep_their_order_through_writing_and_split_reading(spark, configu
     configure({"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"})
     read = read_lines(spark, str(tmp_path), "*.txt").orderBy("path", "line_no").collect()
     assert [int(row.content) for row in read] == [*range(0, 6000, 2), *range(1, 6000, 2)]
-    assert read[0].path.endswith("/a b+/0.txt")
+    assert read[0].path.endswith("/a%20b+/0.txt")
 
 
 def test_matrix_files_are_found_at_any_depth_plain_or_gzipped(spark, tmp_path):
