@@ -28,8 +28,8 @@ from cellmill.workspace import materialize
 PRECISE = 2e-3
 ROUGH = 0.1
 
-_EXTRA_DIRECTIONS = 60
-_BLOCKS_BEFORE_RESTART = 5
+_EXTRA_DIRECTIONS = 14
+_BLOCKS_BEFORE_RESTART = 7
 # Shorter residuals are floating-point noise.
 _MIN_RESIDUAL = 1e-3
 
@@ -81,7 +81,7 @@ def _lanczos(width: int, n_components: int, tolerance: float) -> Fit[Axes | None
             return Axes(mean, axes[:, :k] * signs[:k], variances[:k], max(squares - sums @ mean, 0) / (n - 1))
         directions = _new_directions(residuals[:, errors > noise] / errors[errors > noise], basis)
         if basis.shape[1] >= _BLOCKS_BEFORE_RESTART * block_size:
-            best = rotation[:, : 2 * block_size]
+            best = rotation[:, : 3 * block_size]
             basis, image = basis @ best, image @ best
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,8 +22,8 @@ class KeyedTable:
     """Each batch adds a folder with the rows that it changes, and a key's newest row counts.
 
     So an upsert costs as much as its batch, not as the table. A batch exists once Spark has marked
-    its folder as complete: one that was cut short stays invisible and is written anew, and one that
-    is offered again is ignored. Reading starts at the latest snapshot, if there is one.
+    its folder as complete: one that was cut short stays invisible, and one that is offered again is
+    ignored. Nothing is ever overwritten. Reading starts at the latest snapshot, if there is one.
     """
 
     spark: SparkSession
@@ -30,19 +31,21 @@ class KeyedTable:
     schema: str
     key: Sequence[str]
 
-    def _batches(self, kind: str = "*") -> list[int]:
-        markers = filesystem.find(self.spark, self.folder, f"{kind}/batch=*/_SUCCESS")
-        return sorted(int(filesystem.partition_value(marker, "batch")) for marker in markers)
+    def _batches(self, kind: str = "*") -> dict[int, str]:
+        """The folder of each complete batch."""
+        markers = filesystem.find(self.spark, self.folder, f"{kind}/batch=*/attempt=*/_SUCCESS")
+        return {int(filesystem.partition_value(path, "batch")): path.removesuffix("/_SUCCESS") for path in markers}
 
     def _write(self, rows: DataFrame, kind: str, batch: int) -> None:
-        conformed = rows.to(StructType.fromDDL(self.schema))
-        conformed.write.mode("overwrite").parquet(f"{self.folder}/{kind}/batch={batch}")
+        path = f"{self.folder}/{kind}/batch={batch}/attempt={uuid.uuid4().hex}"
+        writer = rows.to(StructType.fromDDL(self.schema)).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
 
-    def _versions(self, kind: str, batches: list[int]) -> DataFrame:
-        schema, root = f"{self.schema}, batch bigint", f"{self.folder}/{kind}"
-        if not batches:
+    def _versions(self, kind: str, folders: list[str]) -> DataFrame:
+        schema = f"{self.schema}, batch bigint, attempt string"
+        if not folders:
             return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", root).parquet(*(f"{root}/batch={n}" for n in batches))
+        return self.spark.read.schema(schema).option("basePath", f"{self.folder}/{kind}").parquet(*folders)
 
     def is_new(self) -> bool:
         """Whether no batch is stored yet."""
@@ -60,14 +63,16 @@ class KeyedTable:
         done = self._batches()
         if batch in done:
             return
-        if done and batch < done[-1]:
-            raise ValueError(f"Batch {batch} comes too late: {self.folder} already holds batch {done[-1]}.")
+        if done and batch < max(done):
+            raise ValueError(f"Batch {batch} comes too late: {self.folder} already holds batch {max(done)}.")
         self._write(rows, _SNAPSHOTS if is_whole else _CHANGES, batch)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match `keys`, a table of some or all key columns."""
-        snapshot = self._batches(_SNAPSHOTS)[-1:]
-        changes = [batch for batch in self._batches(_CHANGES) if not snapshot or batch > snapshot[0]]
+        snapshots = self._batches(_SNAPSHOTS)
+        start = max(snapshots, default=-1)
+        snapshot = [folder for batch, folder in snapshots.items() if batch == start]
+        changes = [folder for batch, folder in self._batches(_CHANGES).items() if batch > start]
         versions = union_all([self._versions(_SNAPSHOTS, snapshot), self._versions(_CHANGES, changes)])
         if keys is not None:
             versions = versions.join(keys, keys.columns, "left_semi")
@@ -78,5 +83,5 @@ class KeyedTable:
     def compact(self) -> None:
         """Write a snapshot, so that reading no longer needs the batches so far. Their folders are left alone."""
         done = self._batches()
-        if done and done[-1] not in self._batches(_SNAPSHOTS):
-            self._write(self.read(), _SNAPSHOTS, done[-1])
+        if done and max(done) not in self._batches(_SNAPSHOTS):
+            self._write(self.read(), _SNAPSHOTS, max(done))

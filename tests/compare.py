@@ -14,7 +14,7 @@ from cellmill.sources.tables import SCHEMAS
 
 def by_sql(name: str, data_dir: str) -> pa.Table:
     """What DuckDB makes of a query's SQL statement over the tables in a folder."""
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"temp_directory": ""}) as database:
         for table in SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
             if path.exists():

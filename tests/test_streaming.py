@@ -69,8 +69,7 @@ def test_keyed_table_takes_each_complete_batch_once(spark, tmp_path: Path):
 
     assert upsert(1, a=1, b=1) == {"a": 1, "b": 1}
     # A made-up leftover of a write that was cut short.
-    (tmp_path / "changes" / "batch=10").mkdir()
-    (tmp_path / "changes" / "batch=10" / "part-0.parquet").write_text("half a file")
+    made_up.lay_out(tmp_path, {"changes/batch=10/attempt=0/part-0.parquet": "half a file"})
     assert upsert(1, a=9) == {"a": 1, "b": 1}
     assert upsert(10, b=None, c=2) == {"a": 1, "b": None, "c": 2}
     with pytest.raises(ValueError, match="too late"):
