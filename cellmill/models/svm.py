@@ -131,7 +131,7 @@ class KernelSvm:
         spectrum, directions = np.linalg.eigh(among)
         spectrum, directions = spectrum[spectrum > 1e-8], directions[:, spectrum > 1e-8]
         # In this basis the objective curves about equally in all directions, which saves most passes.
-        curvature = spectrum * (1 + 0.1 * self.cost * spectrum * problem.n_rows / len(landmarks))
+        curvature = spectrum * (1 + self.cost * spectrum * problem.n_rows / len(landmarks))
         basis = directions / np.sqrt(curvature)
 
         def evaluate(point: np.ndarray) -> Fit[tuple[float, np.ndarray]]:

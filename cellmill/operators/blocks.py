@@ -11,6 +11,7 @@ import math
 import pickle
 import uuid
 from collections.abc import Callable, Generator, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from itertools import islice
 from typing import Any, NamedTuple, TypeVar
 
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellmill import blas
 from cellmill.operators.fitted import portions, reader
 
 BLOCK_SCHEMA = "key string, n_blocks bigint, data binary"
@@ -116,13 +118,18 @@ class Blocks:
         models: dict[str, Model] = {}
         waiting = iter(fits)
         answers: dict[str, tuple | None] = {}
-        while len(models) < len(fits):
-            answers.update(dict.fromkeys(islice(waiting, FITS_AT_ONCE - len(answers))))
-            sums = {}
-            for key, answer in answers.items():
-                try:
-                    sums[key] = fits[key].send(answer)
-                except StopIteration as finished:
-                    models[key] = finished.value
-            answers = self.add_up(sums) if sums else {}
+
+        def advance(key: str, answer: tuple | None) -> Sum | None:
+            try:
+                return fits[key].send(answer)
+            except StopIteration as finished:
+                models[key] = finished.value
+                return None
+
+        with blas.single_threaded(), ThreadPoolExecutor() as pool:
+            while len(models) < len(fits):
+                answers.update(dict.fromkeys(islice(waiting, FITS_AT_ONCE - len(answers))))
+                wanted = zip(answers, pool.map(advance, answers, answers.values()))
+                sums = {key: statistic for key, statistic in wanted if statistic}
+                answers = self.add_up(sums) if sums else {}
         return models

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from cellmill.operators.counts import MatrixIndex
 from cellmill.operators.filters import filter_quality
 from cellmill.operators.graph import edge_weights, neighborhoods
-from cellmill.operators.joins import small_table, union_all
+from cellmill.operators.joins import broadcast_if_small, small_table, union_all
 from cellmill.operators.labels import with_expert_labels
 from cellmill.operators.layout import lay_out
 from cellmill.operators.matrix import CELL_KEY, CellMatrix
@@ -110,7 +110,8 @@ class Preparation:
     def _label_by_markers(self, datasets: Collection[str] | None) -> CellMatrix:
         barcodes, entries = self._read("barcodes", datasets), self.tables["matrix_entries"]
         if datasets is not None:
-            entries = entries.join(materialize(barcodes.select("library_id").distinct()), "library_id", "left_semi")
+            libraries = materialize(barcodes.select("library_id").distinct())
+            entries = entries.join(broadcast_if_small(libraries), "library_id", "left_semi")
         raw = MatrixIndex.of(barcodes, self._read("features", datasets)).matrix(entries).materialized()
         annotation = annotate_by_clustering(raw, self.tables["marker_sets"], self.settings)
         annotation.write_reports(f"{self.output}/{NOT_ANNOTATED}/annotation")

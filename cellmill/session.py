@@ -18,6 +18,7 @@ RECOMMENDED_SETTINGS = {
     "spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower(),
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.buffer.pageSize": "8m",
+    "spark.sql.ui.explainMode": "simple",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Stream state grows with the cells, so it belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
