@@ -1,0 +1,42 @@
+"""Keeping numpy's linear algebra on one thread, as Spark does for its Python workers.
+
+OpenBLAS threads wait for each other by spinning. When several fits run side by side, or the
+machine is busy, that makes small decompositions ten times slower than a single thread would.
+"""
+
+from __future__ import annotations
+
+import ctypes
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from numpy.linalg import _umath_linalg
+
+_SYMBOLS = ["scipy_openblas_{}_num_threads64_", "openblas_{}_num_threads64_", "openblas_{}_num_threads"]
+
+_lock = threading.Lock()
+_saved_counts: list[int] = []
+
+
+def _swap_thread_count(count: int) -> int:
+    """Set the number of threads and return the former one. Other libraries than OpenBLAS are left alone."""
+    library = ctypes.CDLL(_umath_linalg.__file__)
+    for symbol in _SYMBOLS:
+        if hasattr(library, symbol.format("set")):
+            before = getattr(library, symbol.format("get"))()
+            getattr(library, symbol.format("set"))(count)
+            return before
+    return count
+
+
+@contextmanager
+def single_threaded() -> Iterator[None]:
+    """Use one thread until the last of all overlapping `with` statements ends."""
+    with _lock:
+        _saved_counts.append(_swap_thread_count(1))
+    try:
+        yield
+    finally:
+        with _lock:
+            _swap_thread_count(_saved_counts.pop())

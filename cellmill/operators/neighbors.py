@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cellmill.functions.scalars import hash_bucket, per_group, uniform
-from cellmill.functions.vectors import squared_norms, to_lists, to_matrix, vector_size
+from cellmill.functions.vectors import to_lists, to_matrix, vector_size
 from cellmill.operators import regions
 from cellmill.operators.fitted import apply_models
 from cellmill.operators.joins import broadcast_if_small
@@ -50,11 +50,10 @@ def _search_block(queries: pa.Table, references: pa.Table, k: int) -> pa.Array:
     references = references.sort_by("neighbor_id")
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
     if queries.num_rows and references.num_rows:
-        matrix, reach = to_matrix(references["vector"]), queries["reach"].to_numpy()
-        norms = squared_norms(matrix)
+        block, reach = regions.Block(to_matrix(references["vector"])), queries["reach"].to_numpy()
         for start in range(0, queries.num_rows, _QUERIES_AT_ONCE):
             chunk = slice(start, start + _QUERIES_AT_ONCE)
-            rows, *rest = regions.closest(to_matrix(queries["vector"][chunk]), matrix, norms, k, reach[chunk])
+            rows, *rest = block.closest(to_matrix(queries["vector"][chunk]), k, reach[chunk])
             found.append((rows + start, *rest))
     rows, columns, distances = map(np.concatenate, zip(*found))
     ids, labels = (references[name].combine_chunks().take(columns) for name in ("neighbor_id", "neighbor_type"))

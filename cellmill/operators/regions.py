@@ -81,29 +81,47 @@ def nearest_blocks(model: tuple[Layout, int, int], queries: np.ndarray) -> pa.Ar
     return to_lists(layout.blocks[order[wanted]], wanted.sum(axis=1))
 
 
-def closest(
-    queries: np.ndarray, references: np.ndarray, norms: np.ndarray, k: int, reach: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each query's `k` closest references within its reach, as (query, reference, distance) in order.
+class Block:
+    """Reference vectors, prepared for exact search.
 
-    A matrix product narrows the field, with room for its cancellation error. The few that remain
-    are measured directly, so equal vectors tie exactly; ties go to the earlier reference.
+    A matrix product in single precision narrows the field, with room for its worst-case error. The
+    few that remain are measured directly in double precision, so equal vectors tie exactly.
     """
-    own = squared_norms(queries)
-    screened = (-2 * queries) @ references.T
-    screened += norms
-
-    # The kth smallest of many group minima is a tight upper bound on the kth smallest value.
-    n_groups = min(len(references), max(512, 8 * k))
-    minima = screened[:, : len(references) // n_groups * n_groups].reshape(len(queries), -1, n_groups).min(axis=1)
-    kth = min(k, n_groups) - 1
-    bound = np.minimum(np.partition(minima, kth, axis=1)[:, kth], reach**2 - own)
-    candidates = np.flatnonzero(screened <= (bound + 1e-10 * (own + np.abs(bound)))[:, None])
-    rows, columns = np.divmod(candidates, len(references))
-
-    chunks = np.array_split(np.arange(len(rows)), 1 + 16 * len(rows) * queries.shape[1] // CHUNK_VALUES)
-    squares = [np.square(queries[rows[chunk]] - references[columns[chunk]]).sum(axis=1) for chunk in chunks]
-    distances = np.sqrt(np.concatenate(squares))
-    order = np.lexsort((columns, distances, rows))
-    best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-    return rows[best], columns[best], distances[best]
+
+    def __init__(self, references: np.ndarray):
+        self.references = references
+        self.center = np.median(references[:: 1 + len(references) // 64], axis=0)
+        centered = references - self.center
+        norms = squared_norms(centered)
+        self.screen = np.column_stack([centered, norms]).astype(_precision_for(norms))
+
+    def _candidates(self, queries: np.ndarray, k: int, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        centered = queries - self.center
+        own = squared_norms(centered)
+        # Squared distances, less each query's own squared length.
+        screened = np.column_stack([-2 * centered, np.ones(len(own))]).astype(_precision_for(own)) @ self.screen.T
+
+        # The kth smallest of many group minima is a tight upper bound on the kth smallest value.
+        n_references, n_terms = self.screen.shape
+        n_groups = min(n_references, max(512, 8 * k))
+        minima = screened[:, : n_references // n_groups * n_groups].reshape(len(own), -1, n_groups).min(axis=1)
+        kth = min(k, n_groups) - 1
+        bound = np.minimum(np.partition(minima, kth, axis=1)[:, kth], reach**2 - own)
+        error = 6 * (n_terms + 3) * np.finfo(np.float32).eps * (own + np.abs(bound)) + 1e-30
+        limit = (bound + error).astype(screened.dtype)
+        return np.divmod(np.flatnonzero(screened <= limit[:, None]), n_references)
+
+    def closest(self, queries: np.ndarray, k: int, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each query's `k` closest within its reach, as (query, reference, distance) in order, ties to the earlier."""
+        rows, columns = self._candidates(queries, k, reach)
+        chunks = np.array_split(np.arange(len(rows)), 1 + 32 * len(rows) * queries.shape[1] // CHUNK_VALUES)
+        squares = [np.square(queries[rows[chunk]] - self.references[columns[chunk]]).sum(axis=1) for chunk in chunks]
+        distances = np.sqrt(np.concatenate(squares))
+        order = np.lexsort((columns, distances, rows))
+        best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+        return rows[best], columns[best], distances[best]
+
+
+def _precision_for(norms: np.ndarray) -> type:
+    """Single precision, unless these squared lengths could overflow it."""
+    return np.float32 if norms.max() < 1e30 else np.float64

@@ -59,6 +59,17 @@ def test_exact_search_with_ties_copies_and_outliers(spark, block_rows):
     assert_exact(index.search(frame_of(spark, queries)), queries, references)
 
 
+@pytest.mark.parametrize("scale", [1e-25, 1e-3, 1.0, 1e14, 1e20])
+@pytest.mark.parametrize("width", [1, 50, 2000])
+def test_single_precision_screening_loses_no_near_tie(scale, width):
+    random = np.random.default_rng(width)
+    crowds = random.normal(size=(6, width))[random.integers(6, size=700)]
+    points = scale * (crowds + 1e-9 * random.normal(size=crowds.shape))
+    queries = np.vstack([points[:10], 1e6 * points[10:15], scale * random.normal(size=(10, width))])
+    _, found, _ = regions.Block(points).closest(queries, K, np.full(len(queries), np.inf))
+    np.testing.assert_array_equal(found.reshape(-1, K), brute_force.nearest(queries, points, K)[0])
+
+
 def test_exact_search_on_sparse_vectors(spark):
     values = np.random.default_rng(4).poisson(0.1, size=(260, 40)).astype(float)
     references, queries = {"all": values[:200]}, {"all": values[200:]}
