@@ -73,11 +73,11 @@ def squared_norms(matrix: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", matrix, matrix)
 
 
-def chunks_by_key(keys: pa.Array, vectors: pa.Array) -> Iterator[tuple[str, np.ndarray]]:
-    """The row numbers that share a key, in chunks that are safe to expand."""
+def chunks_by_key(keys: pa.Array, vectors: pa.Array, min_width: int = 1) -> Iterator[tuple[str, np.ndarray]]:
+    """The row numbers that share a key, in chunks that are safe to expand to their width or to `min_width`."""
     encoded = keys.dictionary_encode()
     for code, key in enumerate(encoded.dictionary.to_pylist()):
         rows = np.flatnonzero(encoded.indices.to_numpy() == code)
-        step = min(CHUNK_ROWS, 1 + CHUNK_VALUES // max(1, _width(vectors, rows[0])))
+        step = min(CHUNK_ROWS, 1 + CHUNK_VALUES // max(min_width, _width(vectors, rows[0])))
         for start in range(0, len(rows), step):
             yield key, rows[start : start + step]

@@ -5,8 +5,8 @@ the blocks that matter to them, each meeting yields at most k neighbors per quer
 merged. Neither side is broadcast or collected, and no table of pairs is formed.
 
 The exact search first visits one nearby block, which bounds the distance of the kth neighbor, and
-then the blocks that this bound cannot rule out. The approximate search visits only as many of the
-nearest blocks as a trial on a few queries shows to be enough.
+then the regions that this bound cannot rule out. The approximate search visits only as many of the
+nearest regions as a trial on a few queries shows to be enough.
 """
 
 from __future__ import annotations
@@ -37,9 +37,9 @@ BLOCK_VALUES = 16_000_000
 SAMPLE_VALUES = 8_000_000
 
 _REGIONS_PER_BLOCK = 4
-_SAMPLE_PER_PIVOT = 64
+_SAMPLE_PER_PIVOT, _MIN_SAMPLE_PER_PIVOT = 64, 8
 _TRIAL_QUERIES = 500
-_MAX_LANE_ROWS = 32_768
+_MAX_LANE_ROWS = 65_536
 _QUERIES_AT_ONCE = 128
 _NEIGHBOR_FIELDS = ["distance", "neighbor_id", "neighbor_type"]
 _NEIGHBORS = "neighbors array<struct<distance: double, neighbor_id: bigint, neighbor_type: string>>"
@@ -65,14 +65,11 @@ def _choose_pivots(
     references: DataFrame, by: str, shapes: Mapping[str, tuple[int, int]], block_rows: Mapping[str, int]
 ) -> dict[str, np.ndarray]:
     """Pivots for each group, from a repeatable sample whose size has a fixed limit."""
-    n_pivots = {
-        group: min(
-            math.ceil(_REGIONS_PER_BLOCK * n / block_rows[group]) if n > block_rows[group] else 1,
-            1 + SAMPLE_VALUES // (len(shapes) * width * _SAMPLE_PER_PIVOT),
-        )
-        for group, (n, width) in shapes.items()
-    }
-    shares = {group: n_pivots[group] * _SAMPLE_PER_PIVOT / n for group, (n, _) in shapes.items()}
+    n_pivots, shares = {}, {}
+    for group, (n, width) in shapes.items():
+        wanted = math.ceil(_REGIONS_PER_BLOCK * n / block_rows[group]) if n > block_rows[group] else 1
+        n_sampled = min(wanted * _SAMPLE_PER_PIVOT, _SAMPLE_PER_PIVOT + SAMPLE_VALUES // (len(shapes) * width))
+        n_pivots[group], shares[group] = min(wanted, n_sampled // _MIN_SAMPLE_PER_PIVOT), n_sampled / n
     drawn = references.select(by, "vector", uniform("neighbor_id").alias("draw"))
     sample = drawn.where(F.col("draw") < per_group(by, shares)).toArrow().sort_by("draw")
     return {
@@ -84,27 +81,33 @@ def _choose_pivots(
 def _cut_into_blocks(
     references: DataFrame, by: str, pivots: Mapping[str, np.ndarray], block_rows: Mapping[str, int]
 ) -> tuple[DataFrame, dict[str, regions.Layout]]:
-    """Give every reference a `block`, numbered across all groups, and describe the blocks."""
-    located = apply_models(references, by, pivots, regions.locate, "place struct<region: int, distance: double>")
+    """Give every reference a `block`, numbered across all groups, and describe the regions."""
+    place, n_pivots = "place struct<region: int, distance: double>", max(map(len, pivots.values()))
+    located = apply_models(references, by, pivots, regions.locate, place, working_width=n_pivots)
     located = materialize(located.select(*references.columns, "place.*"))
     sizes = located.groupBy(by, "region").agg(F.count("*").alias("size"), F.max("distance").alias("radius"))
     table = sizes.toArrow().to_pandas().sort_values([by, "region"])
     table["n_blocks"] = np.ceil(table["size"] / table[by].map(block_rows)).astype(np.int32)
     table["first_block"] = (table["n_blocks"].cumsum() - table["n_blocks"]).astype(np.int32)
 
-    blocks = table.loc[table.index.repeat(table["n_blocks"])].reset_index(drop=True)
-    blocks["block"] = np.arange(len(blocks), dtype=np.int32)
-    blocks["completes"] = blocks["size"].where(blocks["block"] == blocks["first_block"] + blocks["n_blocks"] - 1, 0)
-    columns = ["block", "region", "radius", "completes"]
+    columns = ["radius", "size", "first_block", "n_blocks"]
     layouts = {
-        group: regions.Layout(*(part[column].to_numpy() for column in columns), pivots[group])
-        for group, part in blocks.groupby(by)
+        group: regions.Layout(pivots[group][part["region"]], *(part[column].to_numpy() for column in columns))
+        for group, part in table.groupby(by)
     }
     numbering = references.sparkSession.createDataFrame(pa.Table.from_pandas(table, preserve_index=False))
     numbered = located.join(broadcast_if_small(numbering, len(table)), [by, "region"])
     return numbered.withColumn("block", F.col("first_block") + hash_bucket(F.col("n_blocks"), "neighbor_id")), layouts
 
 
+def _per_block(routed: DataFrame) -> DataFrame:
+    """One row per query and `block` to visit. `probe` is the place of the block's region in its `visits`."""
+    columns = routed.drop("visits").columns
+    per_region = routed.select(*columns, F.posexplode("visits").alias("probe", "region"))
+    blocks = "explode(sequence(region.first_block, region.first_block + region.n_blocks - 1)) AS block"
+    return per_region.selectExpr(*columns, "probe", blocks)
+
+
 @dataclass(frozen=True)
 class NeighborIndex:
     """Reference cells, prepared once for any number of searches."""
@@ -143,7 +146,7 @@ class NeighborIndex:
         queries = queries.where(F.col(self.by).isin(list(self.block_rows)))
         columns = queries.drop("vector").columns
         if self.layouts is None:
-            return self._visit(queries.withColumn("blocks", F.array(self._only_block())), columns)
+            return self._visit(queries.withColumn("block", self._only_block()), columns)
         keys = sorted(columns, key=lambda column: column != "cell_id")
         found = self._visit_nearest(queries, keys, recall) if recall else self._visit_all_in_reach(queries, keys)
         neighbors = F.sort_array(F.collect_list(F.struct(*_NEIGHBOR_FIELDS))).alias("neighbors")
@@ -153,22 +156,25 @@ class NeighborIndex:
         return per_group(self.by, {group: block for block, group in enumerate(self.block_rows)}).cast("int")
 
     def _routed(self, queries: DataFrame, route: Callable, models: Mapping, *more: Column | str) -> DataFrame:
-        return materialize(apply_models(queries, self.by, models, route, "blocks array<int>", *more))
+        n_regions = max(len(layout.pivots) for layout in self.layouts.values())
+        output = f"visits {regions.VISITS}"
+        return materialize(apply_models(queries, self.by, models, route, output, *more, working_width=n_regions))
 
     def _visit_all_in_reach(self, queries: DataFrame, keys: list[str]) -> DataFrame:
-        at_home = self._routed(queries, regions.home_block, self.layouts, uniform(*keys))
+        at_home = _per_block(self._routed(queries, regions.home_block, self.layouts, uniform(*keys)))
         kth_distance = F.coalesce(F.get("neighbors", self.k - 1)["distance"], F.lit(math.inf))
         bounded = self._visit(at_home, [*keys, "vector", "block"]).withColumn("reach", kth_distance)
-        onward = self._routed(bounded, regions.blocks_within_reach, self.layouts, "block", "reach")
-        return onward.select(*keys, "neighbors").unionByName(self._visit(onward.drop("block", "neighbors"), keys))
+        routed = self._routed(bounded, regions.regions_within_reach, self.layouts, "reach")
+        onward = _per_block(routed.drop("neighbors").withColumnRenamed("block", "home")).where("block != home")
+        return routed.select(*keys, "neighbors").unionByName(self._visit(onward, keys))
 
     def _visit_nearest(self, queries: DataFrame, keys: list[str], recall: float) -> DataFrame:
         def visit(rows: DataFrame, n_probes: Mapping[str, int]) -> DataFrame:
             models = {group: (self.layouts[group], n, self.k) for group, n in n_probes.items()}
-            return self._visit(self._routed(rows, regions.nearest_blocks, models), [*keys, "probe"])
+            return self._visit(_per_block(self._routed(rows, regions.nearest_regions, models)), [*keys, "probe"])
 
         trial = top_rows(queries, [self.by], [uniform(*keys)], _TRIAL_QUERIES, "place").drop("place")
-        everywhere = {group: len(layout.blocks) for group, layout in self.layouts.items()}
+        everywhere = {group: len(layout.pivots) for group, layout in self.layouts.items()}
         true_neighbors = self._best(visit(trial, everywhere), keys)
         needed = true_neighbors.groupBy(self.by).agg(F.ceil(F.percentile("probe", recall)) + 1)
         return visit(queries, dict(needed.collect()))
@@ -177,16 +183,16 @@ class NeighborIndex:
         candidates = found.select(*found.drop("neighbors").columns, F.inline("neighbors"))
         return top_rows(candidates, keys, ["distance", "neighbor_id"], self.k, "place")
 
-    def _visit(self, queries: DataFrame, kept_columns: list[str]) -> DataFrame:
-        """Search each of a query's `blocks`. Gives the kept columns and `neighbors` per query and block."""
-        spark, k = queries.sparkSession, self.k
-        if "reach" not in queries.columns:
-            queries = queries.withColumn("reach", F.lit(math.inf))
-        visits = queries.select(*queries.drop("blocks").columns, F.posexplode("blocks").alias("probe", "block"))
+    def _visit(self, visits: DataFrame, kept_columns: list[str]) -> DataFrame:
+        """Search each row's `block`, within its `reach` if it has one. Gives the kept columns and `neighbors`."""
+        spark, k = visits.sparkSession, self.k
+        if "reach" not in visits.columns:
+            visits = visits.withColumn("reach", F.lit(math.inf))
         if self.layouts is None:
             references, n_blocks = self.references.withColumn("block", self._only_block()), len(self.block_rows)
         else:
-            references, n_blocks = self.references, sum(len(layout.blocks) for layout in self.layouts.values())
+            references = self.references
+            n_blocks = sum(int(layout.n_blocks.sum()) for layout in self.layouts.values())
 
         # A block's visitors are dealt into lanes that each meet a copy of it: enough lanes to bound a
         # meeting's size, and, while there are few blocks, enough to keep all cores busy.

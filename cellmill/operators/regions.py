@@ -10,22 +10,22 @@ import pyarrow as pa
 from cellmill.functions.vectors import CHUNK_VALUES, squared_norms, to_lists
 
 _LLOYD_ITERATIONS = 6
+# The regions that a query visits, each as its range of blocks.
+VISITS = "array<struct<first_block: int, n_blocks: int>>"
 
 
 class Layout(NamedTuple):
-    """How one group's reference vectors are cut up. Every array has an element per block.
+    """How one group's reference vectors are cut up. Every array has an element per region.
 
     A region holds the vectors nearest to its pivot, and a crowded region is dealt into several blocks.
     """
 
-    blocks: np.ndarray
-    regions: np.ndarray
+    pivots: np.ndarray
     radii: np.ndarray
     """The greatest distance of a vector in the region from its pivot."""
-    completes: np.ndarray
-    """The number of vectors in the region if this is its last block, else 0."""
-    pivots: np.ndarray
-    """One row per region."""
+    sizes: np.ndarray
+    first_blocks: np.ndarray
+    n_blocks: np.ndarray
 
 
 def _squared_distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -50,15 +50,19 @@ def locate(pivots: np.ndarray, rows: np.ndarray) -> pa.Array:
     return pa.StructArray.from_arrays([regions.astype(np.int32), distances], ["region", "distance"])
 
 
+def _visits(first_blocks: np.ndarray, n_blocks: np.ndarray, per_query: np.ndarray) -> pa.Array:
+    ranges = [first_blocks.astype(np.int32), n_blocks.astype(np.int32)]
+    return to_lists(pa.StructArray.from_arrays(ranges, ["first_block", "n_blocks"]), per_query)
+
+
 def home_block(layout: Layout, queries: np.ndarray, draws: np.ndarray) -> pa.Array:
     """One block of each query's nearest region, chosen by its draw from [0, 1)."""
-    first = _squared_distances(queries, layout.pivots)[:, layout.regions].argmin(axis=1)
-    n_blocks = np.bincount(layout.regions)[layout.regions[first]]
-    return to_lists(layout.blocks[first + (draws * n_blocks).astype(int)], np.ones(len(queries)))
+    home, ones = _squared_distances(queries, layout.pivots).argmin(axis=1), np.ones(len(queries))
+    return _visits(layout.first_blocks[home] + np.floor(draws * layout.n_blocks[home]), ones, ones)
 
 
-def blocks_within_reach(layout: Layout, queries: np.ndarray, searched: np.ndarray, reach: np.ndarray) -> pa.Array:
-    """The blocks, apart from the one searched, that may hold a vector within each query's reach.
+def regions_within_reach(layout: Layout, queries: np.ndarray, reach: np.ndarray) -> pa.Array:
+    """The regions that may hold a vector within each query's reach.
 
     A region is out of reach if its ball is, or the plane halfway between its pivot and the nearest one.
     """
@@ -67,18 +71,18 @@ def blocks_within_reach(layout: Layout, queries: np.ndarray, searched: np.ndarra
     reach = np.minimum(reach, 1e150)[:, None]
     at_least = to_pivots - 1e-6 * (squared_norms(queries)[:, None] + squared_norms(layout.pivots) + reach**2)
     crosses_plane = at_least - to_pivots.min(axis=1, keepdims=True) <= 2 * reach * between
-    wanted = crosses_plane[:, layout.regions] & (at_least[:, layout.regions] <= (reach + layout.radii) ** 2)
-    wanted &= layout.blocks != searched[:, None]
-    return to_lists(layout.blocks[wanted.nonzero()[1]], wanted.sum(axis=1))
+    wanted = crosses_plane & (at_least <= (reach + layout.radii) ** 2)
+    chosen = wanted.nonzero()[1]
+    return _visits(layout.first_blocks[chosen], layout.n_blocks[chosen], wanted.sum(axis=1))
 
 
-def nearest_blocks(model: tuple[Layout, int, int], queries: np.ndarray) -> pa.Array:
-    """Each query's `n_probes` nearest blocks in order, or as many more as it takes to hold `k` vectors."""
+def nearest_regions(model: tuple[Layout, int, int], queries: np.ndarray) -> pa.Array:
+    """Each query's `n_probes` nearest regions in order, or as many more as it takes to hold `k` vectors."""
     layout, n_probes, k = model
-    order = _squared_distances(queries, layout.pivots)[:, layout.regions].argsort(axis=1, kind="stable")
-    held_before = layout.completes[order].cumsum(axis=1) - layout.completes[order]
+    order = _squared_distances(queries, layout.pivots).argsort(axis=1, kind="stable")
+    held_before = layout.sizes[order].cumsum(axis=1) - layout.sizes[order]
     wanted = (np.arange(order.shape[1]) < n_probes) | (held_before < k)
-    return to_lists(layout.blocks[order[wanted]], wanted.sum(axis=1))
+    return _visits(layout.first_blocks[order[wanted]], layout.n_blocks[order[wanted]], wanted.sum(axis=1))
 
 
 class Block:

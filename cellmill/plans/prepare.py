@@ -146,7 +146,8 @@ class Preparation:
         except EmptyStoreError:
             return small_table(self.tables.spark, [], SUMMARY_SCHEMA)
         contents = store.contents()
-        variable = contents.where(f"variant = '{HVG}'").selectExpr("dataset", "n_genes n_variable", "location hvg")
+        variable = contents.where(F.col("variant") == HVG)
+        variable = variable.selectExpr("dataset", "n_genes AS n_variable", "location AS hvg")
         cells = full.cells.groupBy("dataset").agg(
             F.count_distinct("cell_type").alias("cell_types"), F.avg("pct_counts_mt").alias("mean_mito_fraction")
         )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -80,3 +81,25 @@ def without_broadcasts(configure, monkeypatch):
     """Plan as if all tables were large."""
     monkeypatch.setattr("cellmill.operators.joins.BROADCAST_LIMIT", 0)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture(scope="session")
+def outcomes():
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, outcomes):
+    """Give `job(**parameters)` for this case, having run it for all selected cases of the test at once.
+
+    Small Spark jobs mostly wait, so several together take little longer than one.
+    """
+
+    def run(job):
+        if request.node not in outcomes:
+            cases = [case for case in request.session.items if case.function is request.function]
+            with ThreadPoolExecutor(4) as pool:
+                outcomes.update({case: pool.submit(job, **case.callspec.params) for case in cases})
+        return outcomes.pop(request.node).result()
+
+    return run

@@ -62,8 +62,9 @@ def probabilities_of(spark, classifier, points: np.ndarray, labels: np.ndarray,
 
 
 @pytest.mark.parametrize("model", CLASSIFIERS)
-def test_held_out_accuracy(spark, medium_data, atlas, model):
-    result = catalog()[f"classify_{model}"](spark, medium_data).toPandas().sort_values("cell_id", ignore_index=True)
+def test_held_out_accuracy(spark, medium_data, atlas, side_by_side, model):
+    result = side_by_side(lambda model: catalog()[f"classify_{model}"](spark, medium_data).toPandas())
+    result = result.sort_values("cell_id", ignore_index=True)
     assert result.cell_id.equals(atlas.test.cell_id)
     accuracy = (result.predicted_label == atlas.test.cell_type)[atlas.test.is_judged].mean()
     assert accuracy >= atlas.yardstick - ALLOWANCES[model]
@@ -75,7 +76,7 @@ def test_held_out_accuracy(spark, medium_data, atlas, model):
 
 
 @pytest.mark.parametrize("model", [*CLASSIFIERS, "calibrated"])
-def test_degenerate_training_sets(spark, model):
+def test_degenerate_training_sets(spark, side_by_side, model):
     problems = {
         "one cell": [("a", [1.0, 2.0])],
         "two cells": [("a", [-3.0, 0.0]), ("b", [3.0, 0.0])],
@@ -84,8 +85,12 @@ def test_degenerate_training_sets(spark, model):
     }
     rows = [(name, cell, *row) for name, cells in problems.items() for cell, row in enumerate(cells)]
     cells = small_table(spark, [*rows, ("two cells", 9, None, [-1e30, 1e30]), ("untrained", 0, None, [0.0])], ROWS)
-    classifier = CLASSIFIERS.get(model, CalibratedSvm())
-    result = fit_and_predict(classifier, TrainingSet.of(small_table(spark, rows, ROWS)), cells).collect()
+
+    def predict(model: str) -> list:
+        classifier = CLASSIFIERS.get(model, CalibratedSvm())
+        return fit_and_predict(classifier, TrainingSet.of(small_table(spark, rows, ROWS)), cells).collect()
+
+    result = side_by_side(predict)
     assert len(result) == len(rows) + 1
     for row in result:
         assert row.classes == sorted({label for label, _ in problems[row.problem]})

@@ -70,19 +70,21 @@ def test_single_precision_screening_loses_no_near_tie(scale, width):
     np.testing.assert_array_equal(found.reshape(-1, K), brute_force.nearest(queries, points, K)[0])
 
 
-def test_exact_search_on_sparse_vectors(spark):
+def test_exact_search_on_sparse_vectors_in_crowded_regions(spark, monkeypatch):
+    monkeypatch.setattr("cellmill.operators.neighbors.SAMPLE_VALUES", 0)
     values = np.random.default_rng(4).poisson(0.1, size=(260, 40)).astype(float)
     references, queries = {"all": values[:200]}, {"all": values[200:]}
-    index = NeighborIndex.build(frame_of(spark, references, sparse=True), "group", K, block_rows=50)
+    index = NeighborIndex.build(frame_of(spark, references, sparse=True), "group", K, block_rows=10)
+    assert index.layouts["all"].n_blocks.max() > 2
     assert_exact(index.search(frame_of(spark, queries, sparse=True)), queries, references)
 
 
-def test_bounds_rule_out_most_blocks_of_clustered_data(spark):
+def test_bounds_rule_out_most_regions_of_clustered_data(spark):
     references, queries = blobs(3000, 4, 1), blobs(100, 4, 2)
     layout = NeighborIndex.build(frame_of(spark, {"all": references}), "group", K, block_rows=150).layouts["all"]
     reach = brute_force.nearest(queries, references, K)[1][:, -1]
-    visits = regions.blocks_within_reach(layout, queries, np.full(len(queries), -1), reach)
-    assert len(visits.flatten()) < 0.15 * len(queries) * len(layout.blocks)
+    visits = regions.regions_within_reach(layout, queries, reach)
+    assert len(visits.flatten()) < 0.15 * len(queries) * len(layout.pivots)
 
 
 def test_approximate_search_reaches_its_recall_repeatably(spark):

@@ -9,9 +9,13 @@ STATED = [name for name in catalog() if sql.is_stated(name)]
 
 
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("data", ["odd_data", "small_data"])
-def test_query_matches_its_sql(spark, request, data, name):
-    data_dir = request.getfixturevalue(data)
-    expected = by_sql(name, data_dir)
+@pytest.mark.parametrize("data", ["odd", "small"])
+def test_query_matches_its_sql(spark, odd_data, small_data, side_by_side, data, name):
+    folders = {"odd": odd_data, "small": small_data}
+
+    def both_results(data: str, name: str):
+        return catalog()[name](spark, folders[data]).toArrow(), by_sql(name, folders[data])
+
+    actual, expected = side_by_side(both_results)
     assert expected.num_rows > 0
-    assert_same_rows(catalog()[name](spark, data_dir).toArrow(), expected)
+    assert_same_rows(actual, expected)

@@ -48,5 +48,5 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 @pytest.mark.parametrize("name", STEPWISE)
-def test_empty_tables_give_an_empty_result(spark, empty_data, name):
-    assert catalog()[name](spark, empty_data).collect() == []
+def test_empty_tables_give_an_empty_result(spark, empty_data, side_by_side, name):
+    assert side_by_side(lambda name: catalog()[name](spark, empty_data).collect()) == []
