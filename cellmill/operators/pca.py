@@ -67,6 +67,8 @@ def _lanczos(width: int, n_components: int, tolerance: float) -> Fit[Axes | None
         k = min(n_components, n - 1, width - 1)
         if k < 1:
             return None
+        if not np.isfinite(squares):
+            raise ValueError("Principal components need finite values.")
         mean = sums / n
         basis = np.hstack([basis, directions])
         image = np.hstack([image, (product - np.outer(sums, mean @ directions)) / (n - 1)])

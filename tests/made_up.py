@@ -110,7 +110,8 @@ def _sparse_datasets(tables: Rows, random: np.random.Generator) -> None:
     tables["barcodes"] += [(10**12, "blood_core", *position, f"BC{last}"), (10**12 + 1, "blood_core", 8, 1, " ")]
     tables["matrix_entries"] += [(*position, core[0], 1, day(4, 30))] * 3000
     tables["matrix_entries"] += [(*position, core[300], value, day(3)) for value in (None, 0, -4)]
-    tables["matrix_entries"] += [(8, 1, core[7], 2**29, day(3)), (8, 1, 4, 1, day(3)), (9, 1, 3, 1, day(3))]
+    tables["matrix_entries"] += [(8, 1, core[7], 2**30, day(3))] * 4
+    tables["matrix_entries"] += [(8, 1, 4, 1, day(3)), (9, 1, 3, 1, day(3))]
     tables["matrix_entries"] += [(3, row[3], 1, 9, day(3)) for row in tables["barcodes"] if row[2] == 3]
     revisions = [
         ("BC-20", "Beta, naive", day(3)),

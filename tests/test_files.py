@@ -57,7 +57,7 @@ def test_exported_libraries_are_ordinary_matrix_folders(spark, odd_data, tmp_pat
     export_libraries(Inputs(spark, odd_data).raw(), str(tmp_path), compressed=())
     folder = tmp_path / "dataset=blood_core" / "library_id=8"
     assert sorted(path.name for path in folder.glob("[!.]*")) == ["barcodes.tsv", "features.tsv", "matrix.mtx"]
-    assert (folder / "matrix.mtx").read_text().splitlines()[1:] == ["360 1 1", f"8 1 {2**29}"]
+    assert (folder / "matrix.mtx").read_text().splitlines()[1:] == ["360 1 1", f"8 1 {2**32}"]
     assert (folder / "features.tsv").read_text().splitlines()[7] == "id7\tG7\tGene Expression"
 
 
