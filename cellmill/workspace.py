@@ -79,6 +79,27 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def short_lived(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for a large table that is needed only within the `with` statement."""
+    spark = frame.sparkSession
+    with filesystem.temporary_folder(spark, shared_folder(spark), "scratch") as folder:
+        frame.write.parquet(f"{folder}/table")
+        yield spark.read.schema(frame.schema).parquet(f"{folder}/table")
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when the query ends, instead of at some later garbage collection."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Like `materialize`, for when the partitions and the order within them must stay as they are."""
     context = frame.sparkSession.sparkContext
