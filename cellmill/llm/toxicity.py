@@ -13,6 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,10 +29,12 @@ _ROW_OVERHEAD_BYTES = 64
 class Features:
     """A feature is the presence of certain words at the offsets of one of the `patterns`.
 
-    The defaults are words, bigrams, and pairs that skip one or two words.
+    The defaults are words, bigrams, and pairs that skip one or two words. A word also counts as its
+    stem, its first `stem_length` characters, so that unseen inflections of an insult are recognized.
     """
 
     patterns: tuple[tuple[int, ...], ...] = ((0,), (0, 1), (0, 2), (0, 3))
+    stem_length: int = 4
     bits: int = 22
 
     def __post_init__(self) -> None:
@@ -41,10 +44,11 @@ class Features:
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The distinct (text number, slot) pairs, by text. Single words have the lower half of the slots."""
         words = split_words(texts, _WORD_BYTE)
-        distinct = words.distinct.to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64, len(distinct))[words.ids]
+        stems = pc.utf8_slice_codeunits(words.distinct.cast(pa.string()), 0, self.stem_length).dictionary_encode()
+        hashes = _hashes(words.distinct)[words.ids]
         owners, half = owners_of(words.offsets), 1 << (self.bits - 1)
-        found = []
+        stem_slots = mix(_hashes(stems.dictionary)).view(np.int64) & (half - 1)
+        found = [owners << self.bits | stem_slots[stems.indices.to_numpy()][words.ids]]
         for pattern in self.patterns:
             count = max(0, len(hashes) - pattern[-1])
             gram = hashes[:count]
@@ -65,9 +69,9 @@ class Training:
     of whole labeled texts. Each class may fill half of that, and more where the other leaves room.
     """
 
-    alpha: float = 1.0
+    alpha: float = 4.0
     beta: float = 1.0
-    l1: float = 2.0
+    l1: float = 4.0
     l2: float = 0.0
     epochs: int = 3
     max_training_bytes: int = 64 * 2**20
@@ -129,6 +133,11 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_bytes: int) -> Data
     return docs.select("doc_id", "text").where(draw < max(shares.values())).join(chosen, "doc_id").repartition(1)
 
 
+def _hashes(words: pa.Array) -> np.ndarray:
+    values = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh64_intdigest, values), np.uint64, len(values))
+
+
 def _sigmoid(margins: np.ndarray | float) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
 
