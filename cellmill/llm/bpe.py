@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import re
+import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -45,6 +46,16 @@ def _joined(parts: pa.ListArray, chosen: np.ndarray | pa.Array, offsets: np.ndar
     return lists(picked.offsets.to_numpy()[offsets], picked.values)
 
 
+def _word_and_marks(chunks: pa.StringArray) -> pa.ListArray:
+    """Lower-case chunks of letters followed by ASCII punctuation, and part the two."""
+    lowered = pc.utf8_lower(chunks)
+    data, offsets = flat_bytes(lowered)
+    word_ends = offsets[:-1] + sizes_of(pc.ascii_rtrim(lowered, string.punctuation))
+    cuts = np.sort(np.append(offsets, word_ends[word_ends < offsets[1:]])).astype(np.int32)
+    words = pa.Array.from_buffers(pa.string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+    return lists(np.searchsorted(cuts, offsets), words)
+
+
 @dataclass(frozen=True)
 class Merges:
     """The merge table: the pair with the n-th of the sorted `keys` has `ranks[n]` and becomes `results[rank]`."""
@@ -134,9 +145,9 @@ class BytePairCodec:
         return pc.binary_join(lists(offsets, self.tokens.take(ids[known])), " ")
 
     def _cut_into_words(self, chunks: pa.StringArray) -> pa.ListArray:
-        """Each chunk's normalized words and special tokens. Most chunks are one word of lower-case Latin letters."""
+        """Each chunk's normalized words and special tokens. Most are a Latin word, perhaps with punctuation."""
         special = "|".join(map(re.escape, sorted(self.specials, key=len, reverse=True))) or "\n"
-        plain = pc.match_substring_regex(chunks, "^[a-zß-öø-ÿ]+$").to_numpy(zero_copy_only=False)
+        plain = pc.match_substring_regex(chunks, "^[A-Za-zÀ-ÖØ-öø-ÿ]+[[:punct:]]*$").to_numpy(zero_copy_only=False)
         unusual = re.compile(f"[^\0-ɏ]|{special}").search
         latin_words = regex.compile(_WORD_PATTERN).findall
 
@@ -151,8 +162,8 @@ class BytePairCodec:
 
         others = chunks.filter(~plain).to_numpy(zero_copy_only=False)
         cut = [library_words(chunk) if unusual(chunk) else latin_words(chunk.lower()) for chunk in others]
-        words = pa.concat_arrays([lists(np.arange(len(chunks) + 1), chunks), pa.array(cut, pa.list_(pa.string()))])
-        return words.take(np.where(plain, np.arange(len(chunks)), len(chunks) + np.cumsum(~plain) - 1))
+        words = pa.concat_arrays([_word_and_marks(chunks.filter(plain)), pa.array(cut, pa.list_(pa.string()))])
+        return words.take(np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1)
 
     def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
         encoded = [pa.array([[number] for number in self.specials.values()], pa.list_(pa.int32()))]

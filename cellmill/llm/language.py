@@ -42,7 +42,7 @@ MAX_MODEL_BYTES = 256 * 2**20
 
 _WORD_BYTE = rb"[A-Za-z\x80-\xff]"
 _CODE_BITS, _BLOCK_BITS = 21, 7
-_TEXT_BYTES, _LATTICE_BYTES = 2**23, 2**17
+_TEXT_BYTES, _LATTICE_BYTES = 2**24, 2**17
 
 
 @dataclass(frozen=True)
