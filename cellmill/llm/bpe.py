@@ -28,7 +28,11 @@ from cellmill.llm.batches import batch_udf, bounded_ranges, flat_bytes, lists, o
 
 # The word pattern and the normalization steps of the tokenizer files that are supported.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 
 _NO_MERGE = np.iinfo(np.int32).max
 _MERGE_BYTES = 2**17
@@ -116,7 +120,7 @@ class BytePairCodec:
         self.specials = {token["content"]: token["id"] for token in layout["added_tokens"]}
         self.merges = Merges.of(model["merges"], model["vocab"])
         characters, endings = _byte_characters(), ("", model["end_of_word_suffix"])
-        self.byte_ids = np.array([[model["vocab"][character + ending] for character in characters] for ending in endings])
+        self.byte_ids = np.array([[model["vocab"][byte + ending] for byte in characters] for ending in endings])
         names = {number: token for token, number in (model["vocab"] | self.specials).items()}
         self.tokens = pa.array([names.get(number) for number in range(max(names) + 1)])
 
@@ -173,7 +177,8 @@ class BytePairCodec:
             symbols[lasts] = self.byte_ids[1, data[lasts]]
             encoded.append(self.merges.apply(symbols, offsets))
         special = pc.index_in(words, pa.array(list(self.specials), pa.string())).fill_null(-1).to_numpy()
-        return pa.concat_arrays(encoded).take(np.where(special < 0, len(self.specials) + np.arange(len(words)), special))
+        places = np.where(special < 0, len(self.specials) + np.arange(len(words)), special)
+        return pa.concat_arrays(encoded).take(places)
 
 
 def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
@@ -194,5 +199,6 @@ def _check_supported(layout: dict) -> None:
     for token in layout["added_tokens"]:
         options += [*map(token.get, ("single_word", "normalized")), not re.fullmatch(r"<\|\w+\|>", token["content"])]
     normalizers = (layout["normalizer"] or {}).get("normalizers")
-    if normalizers != _NORMALIZERS or steps != [split, byte_level] or not model.get("end_of_word_suffix") or any(options):
+    cuts_alike = normalizers == _NORMALIZERS and steps == [split, byte_level]
+    if not cuts_alike or not model.get("end_of_word_suffix") or any(options):
         raise ValueError("Only lower-casing, byte-level BPE tokenizers with word-end marks are supported.")

@@ -81,7 +81,8 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BL
     """
     texts = docs.select(document_key()[0].alias("doc_id"), "text")
     best = F.min(F.struct((-F.col("n_words")).alias("lack"), "doc_id", "doc_start"))
-    columns = {"n_words": -best["lack"], "doc_id": F.nullif(best["doc_id"], F.lit(LAST_ID)), "doc_start": best["doc_start"]}
+    doc_id = F.nullif(best["doc_id"], F.lit(LAST_ID))
+    columns = {"n_words": -best["lack"], "doc_id": doc_id, "doc_start": best["doc_start"]}
     return union_all(
         materialize(
             texts.mapInArrow(partial(_find_longest, items=items), _LONGEST)
@@ -151,7 +152,7 @@ class _ShardSearch:
         return common
 
     def _bisect(self, suffixes: np.ndarray, limits: np.ndarray, after_equal: bool) -> tuple[np.ndarray, np.ndarray]:
-        """Where the first `limits` words of item suffixes belong, and the most that they share with a neighbor there."""
+        """Where the first `limits` words of item suffixes belong, and the most they share with a neighbor there."""
         bounds = np.repeat([[-1], [len(self.order)]], len(suffixes), axis=1)
         shared = np.zeros_like(bounds)
         while (active := np.flatnonzero(bounds[1] - bounds[0] > 1)).size:
@@ -195,7 +196,8 @@ def _find_windows(texts: pa.Array, items: Broadcast, window: int) -> pa.StructAr
     places = pa.table({"phrase": phrases, "text": shard.text_at(positions)}).group_by(["phrase", "text"], False)
     sources = pa.table({"phrase": phrase_of, "item": item_ids.take(shard.item_of[matched])}).drop_null()
     pairs = places.aggregate([]).join(sources, "phrase", join_type="inner", use_threads=False)
-    pairs = pairs.group_by(["text", "item"], False).aggregate([]).sort_by([("text", "ascending"), ("item", "ascending")])
+    pairs = pairs.group_by(["text", "item"], use_threads=False).aggregate([])
+    pairs = pairs.sort_by([("text", "ascending"), ("item", "ascending")])
     columns = {
         "n_words": pa.array(shard.n_words),
         "hit_words": lists(np.searchsorted(hits, shard.offsets), hit_words),

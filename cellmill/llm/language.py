@@ -151,9 +151,8 @@ class LanguageModel:
             return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
         shared = docs.sparkSession.sparkContext.broadcast((vars(self.vocabulary), self.log_p, self.log_priors))
         found = private_name("found")
-        judged = docs.withColumn(
-            found, batch_udf(partial(_best_languages, shared=shared), "best int, score double", _TEXT_BYTES)(lower_cased("text"))
-        )
+        best_language = batch_udf(partial(_best_languages, shared=shared), "best int, score double", _TEXT_BYTES)
+        judged = docs.withColumn(found, best_language(lower_cased("text")))
         has_letter = F.col("text").rlike(r"\p{L}")
         columns = {
             "lang_pred": F.when(has_letter, F.lit(self.languages)[F.col(found)["best"]]).otherwise(UNDETERMINED),
@@ -161,7 +160,7 @@ class LanguageModel:
         }
         return judged.withColumns(columns).drop(found)
 
-    def keep_identified(self, docs: DataFrame, min_score: float = 0.5, wanted: Sequence[str] | None = None) -> DataFrame:
+    def keep_identified(self, docs: DataFrame, min_score: float = 0.5, wanted: list[str] | None = None) -> DataFrame:
         """The unchanged rows that are in a `wanted` language, by default any learned one, with `min_score` or more."""
         judged = self.identify(docs.select("text", F.struct("*").alias("row")))
         accepted = F.col("lang_pred").isin(list(self.languages if wanted is None else wanted))

@@ -159,5 +159,6 @@ def _repeated_words(words: Column) -> Column:
         any_repeat = F.size(F.array_distinct(windows)) < n_windows
         return F.when(any_repeat, let(let(F.sort_array(entries), starts_of_repeats), covered)).otherwise(0)
 
-    windows = F.transform(F.sequence(F.lit(1), n_windows), lambda start: F.concat_ws(" ", F.slice(words, start, _WINDOW)))
+    firsts = F.sequence(F.lit(1), n_windows)
+    windows = F.transform(firsts, lambda first: F.concat_ws(" ", F.slice(words, first, _WINDOW)))
     return F.when(n_windows > 1, let(windows, count)).otherwise(0)

@@ -166,7 +166,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of byte-level BPE tokens. The cache starts empty unless the session names a lasting one."""
+    """Each document's number of byte-level BPE tokens. The cache starts empty unless the session names one."""
     path = spark.conf.get(TOKEN_CACHE_SETTING, None) or new_folder(spark, "token-counts")
     cache = TokenCountCache(spark, path, TokenCounter(tokenizer_file("byte_bpe_50k.json")))
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")

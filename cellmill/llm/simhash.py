@@ -88,7 +88,8 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, max_bucket: int) ->
         rows = materialize(rows.join(broadcast_if_small(shared), bucket))
         found.append(_pairs_within(rows.where(~crowded), broadcast_if_small(layout, len(splits)), max_distance))
         rows = rows.where(crowded)
-        tables = {row.table: splits[row.table][1:] for row in shared.where(crowded).select("table").distinct().collect()}
+        crowded_tables = shared.where(crowded).select("table").distinct().collect()
+        tables = {row.table: splits[row.table][1:] for row in crowded_tables}
     return union_all(found)
 
 
@@ -140,6 +141,7 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int, max_bucket:
     signed = materialize(docs.select("doc_id", key, fingerprint("text", shingle_words).alias("fingerprint")))
     distinct = materialize(signed.groupBy("fingerprint").agg(F.min("key").alias("first")))
     roots = connected_components(close_pairs(distinct, max_distance, max_bucket)).toDF("fingerprint", "root")
-    rooted = materialize(distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
+    root = F.coalesce("root", "fingerprint")
+    rooted = materialize(distinct.join(roots, "fingerprint", "left").withColumn("root", root))
     firsts = materialize(rooted.groupBy("root").agg(F.min("first").alias("first")))
     return signed.join(rooted.drop("first").join(firsts, "root"), "fingerprint")

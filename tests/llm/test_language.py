@@ -19,7 +19,8 @@ SYLLABLES = {"abish": "ab abab a", "bbish": "bb ba b", "greek": "λο γος α"
 def segmentations(text):
     if not text:
         return [[]]
-    return [[n, *rest] for n, piece in enumerate(PIECES) if text.startswith(piece) for rest in segmentations(text[len(piece) :])]
+    fitting = [(n, text.removeprefix(piece)) for n, piece in enumerate(PIECES) if text.startswith(piece)]
+    return [[n, *others] for n, rest in fitting for others in segmentations(rest)]
 
 
 def labeled(spark, rows):

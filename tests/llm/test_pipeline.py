@@ -28,7 +28,7 @@ def test_stages_remove_what_was_planted_and_keep_the_rest(spark, tables):
     copies = [clean[0], (12, clean[1][1].upper(), "xx"), (13, clean[2][1] + " more", "xx")]
     wordless = [(14, None, None), (15, "", "xx"), (16, "12 34 !", "xx")]
     docs = small_table(spark, [*clean, private, contaminated, *copies, *wordless], DOCUMENTS)
-    docs = docs.withColumns({name: F.lit("own") for name in ("score", "fingerprint", "contaminated", "findings", "row")})
+    docs = docs.withColumns(dict.fromkeys(["score", "fingerprint", "contaminated", "findings", "row"], F.lit("own")))
 
     results = [docs]
     for _, stage in corpus_pipeline.STAGES:

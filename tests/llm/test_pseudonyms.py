@@ -66,7 +66,11 @@ def test_a_value_is_replaced_alike_next_to_any_other():
 
 @pytest.mark.parametrize(
     "spellings",
-    [("4111111111111111", "4111-1111-1111-1111"), ("+1 (202) 555-0143", "+12025550143"), ("jo@example.org", "JO@Example.ORG")],
+    [
+        ("4111111111111111", "4111-1111-1111-1111"),
+        ("+1 (202) 555-0143", "+12025550143"),
+        ("jo@example.org", "JO@Example.ORG"),
+    ],
 )
 def test_spellings_of_one_value_stay_linked(spellings):
     assert len({re.sub(r"\W", "", pseudonymize_text(text, KEY)[0].lower()) for text in spellings}) == 1
@@ -74,7 +78,7 @@ def test_spellings_of_one_value_stay_linked(spellings):
 
 @pytest.mark.parametrize(
     "text",
-    ["4111111111111112", "DE00370400440532013000", "666-12-3456", "300.1.2.3", "1.2.3.4.5", "2023-02-29", "Version 2.0.", "a@b"],
+    ["4111111111111112", "DE00370400440532013000", "666-12-3456", "300.1.2.3", "1.2.3.4.5", "2023-02-29", "2.0", "a@b"],
 )
 def test_invalid_values_stay(text):
     assert pseudonymize_text(text, KEY) == (text, [])

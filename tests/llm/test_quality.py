@@ -27,7 +27,7 @@ def measure(text):
         "n_capitals": sum(unicodedata.category(character) == "Lu" for character in text),
         "n_lines": len(lines),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({start + n for start, window in enumerate(windows) if counts[window] > 1 for n in range(5)}),
+        "n_repeat_words": len({at + n for at, window in enumerate(windows) if counts[window] > 1 for n in range(5)}),
     }
 
 
@@ -49,7 +49,8 @@ def test_each_kind_of_junk_fails_its_rule(spark):
 
 def test_policies_and_ablations_need_only_the_bits(spark):
     failed = [[], ["long_words"], ["long_words", "few_letters"], ["many_symbols"], ["many_symbols", "too_few_words"]]
-    ledger = small_table(spark, [(n, 10**n, rule_mask(rules)) for n, rules in enumerate(failed)], "doc_id long, n_words long, failures long")
+    rows = [(n, 10**n, rule_mask(rules)) for n, rules in enumerate(failed)]
+    ledger = small_table(spark, rows, "doc_id long, n_words long, failures long")
     assert values(apply_policy(ledger).where("kept"), "doc_id") == [(0,), (1,)]
     assert apply_policy(ledger, BASE_POLICY).where("kept").count() == 4
     effects = {row[:2]: row[2:] for row in values(ablations(ledger))}

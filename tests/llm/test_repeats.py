@@ -40,7 +40,8 @@ def brute_force(rows, length):
 
 
 def outcome(result):
-    return in_order((row.doc_id, list(map(tuple, row.removed_spans)), bytes(row.kept_bytes)) for row in result.collect())
+    rows = values(result, "doc_id", "removed_spans", "kept_bytes")
+    return in_order((doc_id, list(map(tuple, spans)), bytes(kept)) for doc_id, spans, kept in rows)
 
 
 @settings(deadline=None, max_examples=60, database=None)
@@ -76,7 +77,8 @@ def test_queue_is_stable_across_spills_and_radix_levels(tmp_path):
 def test_paged_array_reads_across_pages_and_beyond_both_ends(tmp_path):
     with SpillStore(str(tmp_path), 2000) as store:
         array = PagedArray(store, np.array_split(np.arange(1, 3001), 5), np.uint16)
-        assert array.rows(np.array([2998, 222, -2]), 4).tolist() == [[2999, 3000, 0, 0], [223, 224, 225, 226], [0, 0, 1, 2]]
+        rows = array.rows(np.array([2998, 222, -2]), 4)
+    assert rows.tolist() == [[2999, 3000, 0, 0], [223, 224, 225, 226], [0, 0, 1, 2]]
 
 
 @pytest.mark.parametrize("sharding", [Sharding(), Sharding(shard_bytes=4000, memory_bytes=200_000, max_occurrences=2)])

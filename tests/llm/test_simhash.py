@@ -32,7 +32,8 @@ def smallest_reachable(nodes, edges):
 
 def brute_force(rows):
     prints = {doc_id: simhash(text) for doc_id, text in rows}
-    roots = smallest_reachable(prints, [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 2])
+    links = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 2]
+    roots = smallest_reachable(prints, links)
     return [(doc_id, prints[doc_id], roots[doc_id]) for doc_id in prints]
 
 
@@ -40,9 +41,11 @@ def brute_force(rows):
 def test_blocks_find_each_close_pair_once_however_crowded(spark, max_distance, max_bucket):
     draw = random.Random(1)
     volatile = [0, 63, *draw.sample(range(1, 63), 12)]
-    prints = {center ^ sum(1 << bit for bit in draw.sample(volatile, draw.randint(0, 4))) for center in (0, 2**64 // 3) * 150}
+    flips = [sum(1 << bit for bit in draw.sample(volatile, draw.randint(0, 4))) for _ in range(300)]
+    prints = {center ^ flipped for center, flipped in zip((0, 2**64 // 3) * 150, flips)}
     table = small_table(spark, [(value - 2**63,) for value in prints], "fingerprint long")
-    expected = [(b - 2**63, a - 2**63) for a, b in combinations(sorted(prints), 2) if (a ^ b).bit_count() <= max_distance]
+    pairs = combinations(sorted(prints), 2)
+    expected = [(b - 2**63, a - 2**63) for a, b in pairs if (a ^ b).bit_count() <= max_distance]
     assert values(close_pairs(table, max_distance, max_bucket)) == in_order(expected)
 
 
@@ -63,12 +66,14 @@ def test_groups_of_odd_texts_and_near_copies(spark):
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
-    rows = [(5, "same"), (5, "same"), (6, "SAME"), (None, "same"), (5, "other"), *[(None, "alone")] * 2, (8, None), (9, "")]
+    rows = [(5, "same"), (5, "same"), (6, "SAME"), (None, "same"), (5, "other")]
+    rows += [(None, "alone"), (None, "alone"), (8, None), (9, "")]
     docs = documents(spark, rows).withColumns({name: F.lit(0) for name in ("fingerprint", "key", "first")})
     kept = [(5, "same"), (5, "other"), (None, "alone"), (8, None)]
     assert values(drop_near_duplicates(docs)) == in_order((*row, 0, 0, 0) for row in kept)
     components = [5, 5, 5, 5, 5, None, None, 8, 8]
-    assert values(near_duplicate_groups(docs), "doc_id", "component_id") == in_order(zip([row[0] for row in rows], components))
+    groups = values(near_duplicate_groups(docs), "doc_id", "component_id")
+    assert groups == in_order(zip([row[0] for row in rows], components))
 
 
 def test_empty_table(spark):
@@ -77,4 +82,5 @@ def test_empty_table(spark):
 
 def test_query_matches_brute_force(spark, small_data):
     expected = brute_force(values(queries.read_table(spark, small_data, "documents"), "doc_id", "text"))
-    assert values(queries.near_duplicates(spark, small_data)) == in_order((n, f"{bits:016x}", root) for n, bits, root in expected)
+    found = values(queries.near_duplicates(spark, small_data))
+    assert found == in_order((doc_id, f"{bits:016x}", root) for doc_id, bits, root in expected)

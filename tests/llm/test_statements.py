@@ -9,7 +9,10 @@ from tests.llm.corpus import in_order, values
 
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(queries.benchmark_contamination, statements.BENCHMARK_CONTAMINATION), (queries.url_verdicts, statements.URL_VERDICTS)],
+    [
+        (queries.benchmark_contamination, statements.BENCHMARK_CONTAMINATION),
+        (queries.url_verdicts, statements.URL_VERDICTS),
+    ],
     ids=["contamination", "urls"],
 )
 def test_query_matches_its_statement(spark, small_data, query, statement):

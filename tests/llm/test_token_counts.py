@@ -33,7 +33,7 @@ def library_count(name):
 
 
 @settings(deadline=None, max_examples=300, database=None)
-@given(st.lists(st.sampled_from([" ", "  ", "\n", "\xa0", "'s", "the", "é", "12", "!", "<|endoftext|>"]) | st.text(max_size=3)))
+@given(st.lists(st.sampled_from([*" \n\xa0é!", "  ", "'s", "the", "12", "<|endoftext|>"]) | st.text(max_size=3)))
 def test_cutting_at_spaces_never_changes_a_count(parts):
     texts = ["".join(parts), "", "".join(parts[::-1])]
     assert counter(BYTES).count_batch(pa.array(texts)).to_pylist() == list(map(library_count(BYTES), texts))

@@ -35,7 +35,7 @@ def pages_of(spark, urls):
 
 @pytest.mark.parametrize("one_in", [1, 2, 50])
 def test_cascade_is_exact_and_small(spark, one_in):
-    universe = spark.range(60_000).select(F.col("id").cast("string").alias("key"), (F.col("id") % one_in == 0).alias("listed"))
+    universe = spark.range(60_000).selectExpr("string(id) AS key", f"id % {one_in} = 0 AS listed")
     cascade = BloomCascade.build(universe)
     assert universe.where((F.size(cascade.members(F.array("key"))) == 1) != F.col("listed")).count() == 0
     assert sum(words.nbytes for _, words in cascade.levels) < 3 * 60_000 / one_in
@@ -46,7 +46,8 @@ def test_cascade_is_exact_and_small(spark, one_in):
 def test_verdicts_of_odd_urls(spark, max_cascade_bytes, capsys):
     pages = pages_of(spark, [case[0] for case in CASES] * 2).withColumns({"host": F.lit(1), "domain": F.lit("own")})
     judged = judge_urls(pages, small_table(spark, BLOCKLIST, "domain string"), URL_RULES, max_cascade_bytes)
-    assert values(judged, "url", "host", "path", "rule", "verdict", "domain") == in_order((*case, "own") for case in CASES * 2)
+    columns = ["url", "host", "path", "rule", "verdict", "domain"]
+    assert values(judged, *columns) == in_order((*case, "own") for case in CASES * 2)
     judged.explain()
     assert ("Join" in capsys.readouterr().out) == (max_cascade_bytes == 0)
 
