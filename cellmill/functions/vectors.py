@@ -24,6 +24,11 @@ def vector_size(frame: DataFrame, column: str = "vector") -> Column:
     return F.size(column) if isinstance(frame.schema[column].dataType, ArrayType) else F.col(f"{column}.size")
 
 
+def stored_size(frame: DataFrame, column: str = "vector") -> Column:
+    """How many values the vectors in a dense or sparse column hold."""
+    return F.size(column if isinstance(frame.schema[column].dataType, ArrayType) else f"{column}.indices")
+
+
 def _is_sparse(vectors: pa.Array) -> bool:
     return pa.types.is_struct(vectors.type)
 

@@ -17,9 +17,11 @@ class NearestNeighbors:
     """A class's probability is its share of the `k` nearest training cells."""
 
     k: int = 5
+    recall: float | None = None
+    """The share of the true neighbors that the search aims to find; None searches exactly."""
 
     def fit(self, training: TrainingSet) -> Scorer:
-        index = NeighborIndex.build(training.rows, "problem", self.k)
+        index = NeighborIndex.build(training.rows, "problem", self.k, recall=self.recall)
 
         def score(cells: DataFrame) -> DataFrame:
             shares = F.transform("classes", lambda label: share_of_nearest(label, self.k))

@@ -6,13 +6,13 @@ merged. Neither side is broadcast or collected, and no table of pairs is formed.
 
 The exact search first visits one nearby block, which bounds the distance of the kth neighbor, and
 then the regions that this bound cannot rule out. The approximate search visits only as many of the
-nearest regions as a trial on a few queries shows to be enough.
+nearest regions as a trial on a few queries shows to be enough; it does so at every size.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cellmill.functions.scalars import hash_bucket, per_group, uniform
-from cellmill.functions.vectors import to_lists, to_matrix, vector_size
+from cellmill.functions.vectors import stored_size, to_lists, to_matrix, vector_size
 from cellmill.operators import regions
 from cellmill.operators.fitted import apply_models
 from cellmill.operators.joins import broadcast_if_small
@@ -32,8 +32,10 @@ from cellmill.workspace import materialize
 # Larger blocks mean fewer copies of each query; smaller ones let the approximate search skip more.
 EXACT_BLOCK_ROWS = 131_072
 APPROXIMATE_BLOCK_ROWS = 16_384
-# Numbers in one block of wide vectors (128 MB), and in the sample that all pivots are chosen from (64 MB).
+# Stored values in one block (at most 200 MB), dense numbers in the tile of it that is searched at a time
+# (64 MB), and numbers in the sample that all pivots are chosen from (64 MB).
 BLOCK_VALUES = 16_000_000
+TILE_VALUES = 8_000_000
 SAMPLE_VALUES = 8_000_000
 
 _REGIONS_PER_BLOCK = 4
@@ -46,28 +48,37 @@ _NEIGHBORS = "neighbors array<struct<distance: double, neighbor_id: bigint, neig
 
 
 def _search_block(queries: pa.Table, references: pa.Table, k: int) -> pa.Array:
-    """The neighbors that each query of one meeting has in its block."""
+    """The neighbors that each query of one meeting has in its block.
+
+    Sparse vectors are expanded a tile at a time, and each tile narrows the reach in the next.
+    """
     references = references.sort_by("neighbor_id")
-    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    if queries.num_rows and references.num_rows:
-        block, reach = regions.Block(to_matrix(references["vector"])), queries["reach"].to_numpy()
-        for start in range(0, queries.num_rows, _QUERIES_AT_ONCE):
-            chunk = slice(start, start + _QUERIES_AT_ONCE)
-            rows, *rest = block.closest(to_matrix(queries["vector"][chunk]), k, reach[chunk])
-            found.append((rows + start, *rest))
-    rows, columns, distances = map(np.concatenate, zip(*found))
+    rows, columns, distances = np.empty(0, int), np.empty(0, int), np.empty(0)
+    if queries.num_rows:
+        reach, width = queries["reach"].to_numpy().copy(), to_matrix(queries["vector"][:1]).size
+        tile_rows = 1 + TILE_VALUES // max(1, width)
+        for first in range(0, references.num_rows, tile_rows):
+            tile = regions.Block(to_matrix(references["vector"][first : first + tile_rows]))
+            found = [(rows, columns, distances)]
+            for start in range(0, queries.num_rows, _QUERIES_AT_ONCE):
+                chunk = slice(start, start + _QUERIES_AT_ONCE)
+                in_chunk, in_tile, measured = tile.closest(to_matrix(queries["vector"][chunk]), k, reach[chunk])
+                found.append((in_chunk + start, in_tile + first, measured))
+            rows, columns, distances = regions.k_best(*map(np.concatenate, zip(*found)), k)
+            is_kth = np.arange(len(rows)) - np.searchsorted(rows, rows) == k - 1
+            reach[rows[is_kth]] = np.minimum(reach[rows[is_kth]], distances[is_kth])
     ids, labels = (references[name].combine_chunks().take(columns) for name in ("neighbor_id", "neighbor_type"))
     neighbors = pa.StructArray.from_arrays([pa.array(distances), ids, labels], _NEIGHBOR_FIELDS)
     return to_lists(neighbors, np.bincount(rows, minlength=queries.num_rows))
 
 
 def _choose_pivots(
-    references: DataFrame, by: str, shapes: Mapping[str, tuple[int, int]], block_rows: Mapping[str, int]
+    references: DataFrame, by: str, shapes: Mapping[str, tuple[int, int]], n_regions: Mapping[str, int]
 ) -> dict[str, np.ndarray]:
     """Pivots for each group, from a repeatable sample whose size has a fixed limit."""
     n_pivots, shares = {}, {}
     for group, (n, width) in shapes.items():
-        wanted = math.ceil(_REGIONS_PER_BLOCK * n / block_rows[group]) if n > block_rows[group] else 1
+        wanted = n_regions[group]
         n_sampled = min(wanted * _SAMPLE_PER_PIVOT, _SAMPLE_PER_PIVOT + SAMPLE_VALUES // (len(shapes) * width))
         n_pivots[group], shares[group] = min(wanted, n_sampled // _MIN_SAMPLE_PER_PIVOT), n_sampled / n
     drawn = references.select(by, "vector", uniform("neighbor_id").alias("draw"))
@@ -118,37 +129,51 @@ class NeighborIndex:
     block_rows: Mapping[str, int]
     """Per group that has references, the most vectors that a block may hold."""
     layouts: Mapping[str, regions.Layout] | None
-    """None if every group fits into one block."""
+    """None for an exact index in which every group fits into one block."""
+    recall: float | None = None
 
     @classmethod
-    def build(cls, references: DataFrame, by: str, k: int, block_rows: int = EXACT_BLOCK_ROWS) -> NeighborIndex:
-        """Index rows with `by`, `cell_id`, `vector` and, optionally, `cell_type`."""
+    def build(
+        cls, references: DataFrame, by: str, k: int, block_rows: int | None = None, recall: float | None = None
+    ) -> NeighborIndex:
+        """Index rows with `by`, `cell_id`, `vector` and, optionally, `cell_type`.
+
+        Searches are exact, unless `recall` says what share of the true neighbors they should find.
+        """
+        block_rows = block_rows or (APPROXIMATE_BLOCK_ROWS if recall else EXACT_BLOCK_ROWS)
         label = "cell_type" if "cell_type" in references.columns else "string(NULL)"
         named = references.selectExpr(by, "cell_id AS neighbor_id", f"{label} AS neighbor_type", "vector")
         # Of identical vectors only the k lowest ids can ever be neighbors, however many copies there are.
         rows = materialize(top_rows(named, [F.xxhash64("vector"), by, "vector"], ["neighbor_id"], k, "copy"))
 
-        measured = rows.groupBy(by).agg(F.count("*"), F.greatest(F.max(vector_size(rows)), F.lit(1)))
-        shapes = {group: (n, width) for group, n, width in sorted(measured.collect())}
-        limits = {group: min(block_rows, 1 + BLOCK_VALUES // width) for group, (_, width) in shapes.items()}
-        if all(n <= limits[group] for group, (n, _) in shapes.items()):
+        sizes = F.count("*"), F.greatest(F.max(vector_size(rows)), F.lit(1)), F.avg(stored_size(rows) + 1)
+        shapes, limits, n_regions = {}, {}, {}
+        for group, n, width, n_stored in sorted(rows.groupBy(by).agg(*sizes).collect()):
+            shapes[group], limits[group] = (n, width), min(block_rows, math.ceil(BLOCK_VALUES / n_stored))
+            needed = _REGIONS_PER_BLOCK * n / limits[group]
+            if recall:
+                n_regions[group] = math.ceil(max(needed, math.sqrt(n) / _REGIONS_PER_BLOCK))
+            else:
+                n_regions[group] = math.ceil(needed) if n > limits[group] else 1
+        if not shapes or not recall and max(n_regions.values()) == 1:
             return cls(by, k, rows, limits, None)
-        blocks, layouts = _cut_into_blocks(rows, by, _choose_pivots(rows, by, shapes, limits), limits)
-        return cls(by, k, blocks, limits, layouts)
+        blocks, layouts = _cut_into_blocks(rows, by, _choose_pivots(rows, by, shapes, n_regions), limits)
+        return cls(by, k, blocks, limits, layouts, recall)
 
-    def search(self, queries: DataFrame, recall: float | None = None) -> DataFrame:
+    def search(self, queries: DataFrame, strata: Sequence[str] = ()) -> DataFrame:
         """Replace each query's `vector` by `neighbors`, its k nearest references of the same group.
 
         They are listed nearest first, ties by lower id, as (distance, neighbor_id, neighbor_type).
         `cell_id` and the other columns must tell the queries apart. Queries of a group without
-        references are dropped. With `recall`, about that share of the true neighbors is found.
+        references are dropped. An approximate search reaches its recall in each group, and within
+        it for each value of the `strata` columns, however few queries have it.
         """
         queries = queries.where(F.col(self.by).isin(list(self.block_rows)))
         columns = queries.drop("vector").columns
         if self.layouts is None:
             return self._visit(queries.withColumn("block", self._only_block()), columns)
         keys = sorted(columns, key=lambda column: column != "cell_id")
-        found = self._visit_nearest(queries, keys, recall) if recall else self._visit_all_in_reach(queries, keys)
+        found = self._visit_nearest(queries, keys, strata) if self.recall else self._visit_all_in_reach(queries, keys)
         neighbors = F.sort_array(F.collect_list(F.struct(*_NEIGHBOR_FIELDS))).alias("neighbors")
         return self._best(found, keys).groupBy(*keys).agg(neighbors).select(*columns, "neighbors")
 
@@ -168,15 +193,16 @@ class NeighborIndex:
         onward = _per_block(routed.drop("neighbors").withColumnRenamed("block", "home")).where("block != home")
         return routed.select(*keys, "neighbors").unionByName(self._visit(onward, keys))
 
-    def _visit_nearest(self, queries: DataFrame, keys: list[str], recall: float) -> DataFrame:
+    def _visit_nearest(self, queries: DataFrame, keys: list[str], strata: Sequence[str]) -> DataFrame:
         def visit(rows: DataFrame, n_probes: Mapping[str, int]) -> DataFrame:
             models = {group: (self.layouts[group], n, self.k) for group, n in n_probes.items()}
             return self._visit(_per_block(self._routed(rows, regions.nearest_regions, models)), [*keys, "probe"])
 
-        trial = top_rows(queries, [self.by], [uniform(*keys)], _TRIAL_QUERIES, "place").drop("place")
+        trial = top_rows(queries, [self.by, *strata], [uniform(*keys)], _TRIAL_QUERIES, "place").drop("place")
         everywhere = {group: len(layout.pivots) for group, layout in self.layouts.items()}
         true_neighbors = self._best(visit(trial, everywhere), keys)
-        needed = true_neighbors.groupBy(self.by).agg(F.ceil(F.percentile("probe", recall)) + 1)
+        depth = (F.ceil(F.percentile("probe", self.recall)) + 1).alias("depth")
+        needed = true_neighbors.groupBy(self.by, *strata).agg(depth).groupBy(self.by).max("depth")
         return visit(queries, dict(needed.collect()))
 
     def _best(self, found: DataFrame, keys: list[str]) -> DataFrame:
@@ -222,8 +248,7 @@ def nearest_neighbors(
     queries: DataFrame, references: DataFrame, by: str, k: int, recall: float | None = None
 ) -> DataFrame:
     """Build a `NeighborIndex` and search it once. `queries` is read more than once."""
-    block_rows = APPROXIMATE_BLOCK_ROWS if recall else EXACT_BLOCK_ROWS
-    return NeighborIndex.build(references, by, k, block_rows).search(queries, recall)
+    return NeighborIndex.build(references, by, k, recall=recall).search(queries)
 
 
 def neighbor_rows(found: DataFrame) -> DataFrame:

@@ -120,10 +120,14 @@ class Block:
         rows, columns = self._candidates(queries, k, reach)
         chunks = np.array_split(np.arange(len(rows)), 1 + 32 * len(rows) * queries.shape[1] // CHUNK_VALUES)
         squares = [np.square(queries[rows[chunk]] - self.references[columns[chunk]]).sum(axis=1) for chunk in chunks]
-        distances = np.sqrt(np.concatenate(squares))
-        order = np.lexsort((columns, distances, rows))
-        best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-        return rows[best], columns[best], distances[best]
+        return k_best(rows, columns, np.sqrt(np.concatenate(squares)), k)
+
+
+def k_best(rows: np.ndarray, columns: np.ndarray, distances: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """Of (query, reference, distance) triples, each query's `k` closest in order, ties to the earlier reference."""
+    order = np.lexsort((columns, distances, rows))
+    best = order[np.arange(len(rows)) - np.searchsorted(rows[order], rows[order]) < k]
+    return rows[best], columns[best], distances[best]
 
 
 def _precision_for(norms: np.ndarray) -> type:

@@ -36,6 +36,8 @@ class Settings:
     """Members of a cell's neighborhood, itself included."""
     graph_recall: float | None = None
     """Share of the true neighbors that the graph aims to find; None searches exactly."""
+    transfer_recall: float | None = None
+    """The same for the neighbors that vote in a label transfer."""
     resolution: float = 0.5
     """Modularity resolution; higher values give more and smaller clusters."""
 

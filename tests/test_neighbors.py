@@ -42,7 +42,8 @@ def assert_exact(found, queries: dict[str, np.ndarray], references: dict[str, np
 
 
 @pytest.mark.parametrize("block_rows", [40, 5000])
-def test_exact_search_with_ties_copies_and_outliers(spark, block_rows):
+def test_exact_search_with_ties_copies_and_outliers(spark, monkeypatch, block_rows):
+    monkeypatch.setattr("cellmill.operators.neighbors.TILE_VALUES", 300)
     random = np.random.default_rng(3)
     copies = blobs(600, 5, 1)
     copies[::3] = copies[0]
@@ -92,8 +93,8 @@ def test_approximate_search_reaches_its_recall_repeatably(spark):
 
     def search(n_partitions: int) -> list:
         laid_out = frame_of(spark, {"all": references}).repartition(n_partitions)
-        index = NeighborIndex.build(laid_out, "group", K, block_rows=100)
-        return sorted(index.search(frame_of(spark, {"all": queries}), recall=0.9).collect())
+        index = NeighborIndex.build(laid_out, "group", K, block_rows=100, recall=0.9)
+        return sorted(index.search(frame_of(spark, {"all": queries})).collect())
 
     rows = search(3)
     ids = np.array([[neighbor.neighbor_id for neighbor in row.neighbors] for row in rows])
@@ -103,6 +104,22 @@ def test_approximate_search_reaches_its_recall_repeatably(spark):
     assert rows == search(5)
 
 
+def test_a_small_shifted_study_reaches_the_recall_too(spark):
+    references = blobs(3000, 20, 1)
+    queries = np.vstack([blobs(2000, 20, 2), np.random.default_rng(3).normal(size=(15, 20))])
+    studies = frame_of(spark, {"all": queries}).selectExpr("*", "cell_id >= 2000 AS is_shifted")
+    index = NeighborIndex.build(frame_of(spark, {"all": references}), "group", K, recall=0.9)
+    rows = index.search(studies, strata=["is_shifted"]).where("is_shifted").orderBy("cell_id").collect()
+    distances = np.array([[neighbor.distance for neighbor in row.neighbors] for row in rows])
+    assert np.mean(distances <= brute_force.nearest(queries[2000:], references, K)[1][:, -1:]) >= 0.9
+
+
+def test_sparse_blocks_are_sized_by_their_stored_values(spark):
+    wide = "named_struct('size', 1000000, 'indices', array(int(id)), 'values', array(1D)) AS vector"
+    references = spark.range(500).selectExpr("'g' AS group", "id AS cell_id", wide)
+    assert NeighborIndex.build(references, "group", K).layouts is None
+
+
 @pytest.mark.parametrize(
     ("query", "exact"),
     [
