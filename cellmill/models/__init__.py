@@ -1,7 +1,8 @@
 """Cell type classifiers that train on distributed rows.
 
-Spark ML supplies the models that it has. The others are fitted by sums over blocks of rows, or,
-for naive Bayes and nearest neighbors, by aggregation and the neighbor join.
+Spark ML supplies the models that it has. Boosting and the support vector machine are fitted by sums
+over blocks of rows, naive Bayes by aggregation, and nearest neighbors by the neighbor join. The forest
+and the networks learn from at most `max_training_rows` labeled rows, with rare classes kept whole.
 """
 
 from cellmill.models.adaboost import AdaBoost

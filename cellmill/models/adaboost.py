@@ -9,9 +9,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-from cellmill.models.binning import fit_on_bins, sums_up_to_bin
+from cellmill.models.binning import Binning, first_best, sums_up_to_bin
 from cellmill.models.training import Problem, Scorer, TrainingSet
-from cellmill.operators.blocks import Fit, Sum
+from cellmill.operators.blocks import Fit
 
 
 class _Stump(NamedTuple):
@@ -37,7 +37,7 @@ def _class_weights(
     """A row's weight follows from the votes that it got right, so no state is kept between passes."""
     is_class = labels == np.arange(n_classes)[:, None]
     weights = np.exp(offset - (_votes(stumps, n_classes, bins) * is_class).sum(axis=0))
-    return (sums_up_to_bin(is_class * weights, bins, n_bins),)
+    return tuple(sums_up_to_bin(weights[None], labels, n_classes, bins, n_bins))
 
 
 def _vote_shares(model: tuple[list[_Stump], int], bins: np.ndarray) -> np.ndarray:
@@ -53,31 +53,32 @@ def _purity(side: np.ndarray) -> np.ndarray:
 def _best_stump(low: np.ndarray) -> tuple:
     """The feature, cut and two classes of the purest split, its share of wrong weight, and the total weight."""
     high = np.maximum(low[:, :, -1:] - low, 0)
-    feature, cut = divmod(int((_purity(low) + _purity(high)).argmax()), low.shape[2])
+    feature, cut = divmod(int(first_best((_purity(low) + _purity(high)).ravel())), low.shape[2])
     sides = np.stack([low[:, feature, cut], high[:, feature, cut]])
     return feature, cut, *sides.argmax(axis=1).tolist(), 1 - sides.max(axis=1).sum() / sides.sum(), sides.sum()
 
 
+def _boost(n_stumps: int, n_bins: int, problem: Problem) -> Fit[tuple[list[_Stump], int]]:
+    stumps, offset = [], -math.log(problem.n_rows)
+    for _ in range(n_stumps):
+        (weights,) = yield partial(_class_weights, stumps, problem.n_classes, n_bins, offset)
+        *split, error, total = _best_stump(weights)
+        say = math.log((problem.n_classes - 1) * (1 - error) / max(error, 1e-12))
+        if say > 0 or not stumps:
+            stumps.append(_Stump(*split, max(say, 1e-12)))
+        if say < 1e-12 or error < 1e-12:
+            break
+        # This keeps the next weights adding up to 1.
+        offset -= math.log(total * (error + (1 - error) * math.exp(-say)))
+    return stumps, problem.n_classes
+
+
 @dataclass(frozen=True)
 class AdaBoost:
     """Up to `n_stumps` stumps, one per pass over the rows. A class's probability is its share of their vote."""
 
     n_stumps: int = 50
-    n_bins: int = 64
+    binning: Binning = Binning(64)
 
     def fit(self, training: TrainingSet) -> Scorer:
-        return fit_on_bins(training, self.n_bins, self._boost, _vote_shares)
-
-    def _boost(self, problem: Problem) -> Fit[tuple[list[_Stump], int]]:
-        stumps, offset = [], -math.log(problem.n_rows)
-        for _ in range(self.n_stumps):
-            weights = partial(_class_weights, stumps, problem.n_classes, self.n_bins, offset)
-            *split, error, total = yield Sum(weights, _best_stump)
-            say = math.log((problem.n_classes - 1) * (1 - error) / max(error, 1e-12))
-            if say > 0 or not stumps:
-                stumps.append(_Stump(*split, max(say, 1e-12)))
-            if say < 1e-12 or error < 1e-12:
-                break
-            # This keeps the next weights adding up to 1.
-            offset -= math.log(total * (error + (1 - error) * math.exp(-say)))
-        return stumps, problem.n_classes
+        return self.binning.fit(training, partial(_boost, self.n_stumps, self.binning.n_bins), _vote_shares)

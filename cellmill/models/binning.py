@@ -2,53 +2,70 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
+from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from cellmill.functions.scalars import per_group, uniform
 from cellmill.models.training import Problem, Scorer, TrainingSet, scorer
 from cellmill.operators.blocks import Fit
 
-# Bin edges are quantiles of about this many rows per problem. The trees are then grown on all rows.
-_EDGE_SAMPLE = 10_000
 
+def _to_bins(edges: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return np.array([np.searchsorted(*feature) for feature in zip(edges, rows.T)], dtype=np.uint8)
 
-def _bin_edges(training: TrainingSet, n_bins: int) -> dict[str, np.ndarray]:
-    shares = {name: _EDGE_SAMPLE / problem.n_rows for name, problem in training.problems.items()}
-    sample = training.rows.where(uniform("cell_id") < per_group("problem", shares))
-    quantiles = F.percentile("value", [edge / n_bins for edge in range(1, n_bins)]).alias("edges")
-    features = sample.select("problem", F.posexplode("vector").alias("feature", "value")).groupBy("problem", "feature")
-    edges: dict[str, list] = {}
-    for problem, _, of_feature in sorted(features.agg(quantiles).collect()):
-        edges.setdefault(problem, []).append(of_feature)
-    return {problem: np.array(rows) for problem, rows in edges.items()}
 
+def sums_up_to_bin(amounts: np.ndarray, groups: np.ndarray, n_groups: int, bins: np.ndarray, n_bins: int) -> np.ndarray:
+    """The sums (amount, group, feature, bin) over a group's rows in that bin or below.
 
-def _to_bins(edges: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    return np.array([np.searchsorted(*feature) for feature in zip(edges, rows.T)], dtype=np.uint8)
+    `bins` is (feature, row), `groups` is (..., row), and each of `amounts` has the shape of `groups`.
+    """
+    first_slots, n_slots = groups * n_bins, n_groups * n_bins
+    sums = np.empty((len(amounts), n_groups, len(bins), n_bins))
+    for feature, own_bins in enumerate(bins):
+        slots = (first_slots + own_bins).ravel()
+        for total, amount in zip(sums, amounts):
+            total[:, feature] = np.bincount(slots, amount.ravel(), n_slots).reshape(n_groups, n_bins)
+    return sums.cumsum(axis=-1)
+
+
+def first_best(gains: np.ndarray) -> np.ndarray:
+    """The first place of the greatest gain along the last axis. Gains that differ only by rounding are tied."""
+    return (gains >= (1 - 1e-9) * gains.max(axis=-1, keepdims=True) - 1e-15).argmax(axis=-1)
+
+
+@dataclass(frozen=True)
+class Binning:
+    """Where trees may split: at the quantiles of at most about `max_rows` rows, as in `TrainingSet.bounded`.
+
+    The trees themselves are grown on all rows.
+    """
+
+    n_bins: int
+    max_rows: int = 100_000
 
+    def edges(self, training: TrainingSet) -> dict[str, np.ndarray]:
+        """Per problem, the upper edges (feature, bin) of all bins but the last."""
+        sample = training.bounded(self.max_rows)
+        values = sample.rows.select("problem", F.posexplode("vector").alias("feature", "value"))
+        quantiles = F.percentile("value", [edge / self.n_bins for edge in range(1, self.n_bins)])
+        edges: dict[str, list] = {}
+        for problem, _, of_feature in sorted(values.groupBy("problem", "feature").agg(quantiles).collect()):
+            edges.setdefault(problem, []).append(of_feature)
+        return {problem: np.array(rows) for problem, rows in edges.items()}
 
-def sums_up_to_bin(amounts: np.ndarray, bins: np.ndarray, n_bins: int) -> np.ndarray:
-    """For amounts (..., row) and bins (feature, row): the sums (..., feature, bin) over rows in that bin or below."""
-    at_most = (bins[:, None, :] <= np.arange(n_bins, dtype=np.uint8)[:, None]).astype(amounts.dtype)
-    sums = amounts.reshape(-1, bins.shape[1]) @ at_most.reshape(-1, bins.shape[1]).T
-    return sums.reshape(*amounts.shape[:-1], len(bins), n_bins)
-
-
-def fit_on_bins(
-    training: TrainingSet,
-    n_bins: int,
-    fit: Callable[[Problem], Fit],
-    probabilities: Callable[[Any, np.ndarray], np.ndarray],
-) -> Scorer:
-    """Run `fit` on blocks of (bins, labels), and score with `probabilities(model, bins)`."""
-    edges: Mapping[str, np.ndarray] = _bin_edges(training, n_bins)
-    with training.blocks(lambda name, rows: _to_bins(edges[name], rows)) as blocks:
-        models = blocks.fit({name: fit(problem) for name, problem in training.problems.items()})
-    return scorer(
-        lambda fitted, rows: probabilities(fitted[0], _to_bins(fitted[1], rows)),
-        {name: (model, edges[name]) for name, model in models.items()},
-    )
+    def fit(
+        self,
+        training: TrainingSet,
+        fit: Callable[[Problem], Fit],
+        probabilities: Callable[[Any, np.ndarray], np.ndarray],
+    ) -> Scorer:
+        """Run `fit` on blocks of (bins, labels), and score with `probabilities(model, bins)`."""
+        edges, problems = self.edges(training), training.problems
+        models = training.fit(lambda name: fit(problems[name]), lambda name, rows: _to_bins(edges[name], rows))
+        return scorer(
+            lambda fitted, rows: probabilities(fitted[0], _to_bins(fitted[1], rows)),
+            {name: (model, edges[name]) for name, model in models.items()},
+        )

@@ -1,9 +1,8 @@
 """Multiclass gradient-boosted trees on binned features.
 
-Spark ML boosts two classes only, and takes a pass over the rows per class, tree and level. Here
-one pass serves all classes, and also all levels: while one tree gets its last splits and its leaf
-values, its successors get their upper splits from the same gradients. Leaf values, which decide
-how far the model moves, always come from up-to-date gradients.
+Spark ML boosts two classes only, and takes a pass over the rows per class, tree and level. Here one
+pass grows a level of every class's tree, always on the residuals of the tree's own stage. The rows'
+margins are kept with their blocks, so the work is linear in the number of stages.
 """
 
 from __future__ import annotations
@@ -13,18 +12,21 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+from numpy.typing import ArrayLike
 
-from cellmill.models.binning import fit_on_bins, sums_up_to_bin
+from cellmill.models.binning import Binning, first_best, sums_up_to_bin
 from cellmill.models.training import Problem, Scorer, TrainingSet, softmax
-from cellmill.operators.blocks import Fit, Sum
+from cellmill.operators.blocks import Fit, Rewrite
 
+# Storing the margins costs a write, so it is done for several stages at once.
+_STAGES_PER_REWRITE = 10
 
-class _Ensemble(NamedTuple):
-    log_priors: np.ndarray
+
+class _Stage(NamedTuple):
     splits: np.ndarray
-    """(stage, class, node, 2): feature and cut of each inner node, level by level."""
+    """(class, node, 2): feature and cut of each inner node, level by level."""
     leaves: np.ndarray
-    """(stage, class, leaf)."""
+    """(class, leaf)."""
 
 
 def _descend(splits: np.ndarray, bins: np.ndarray) -> np.ndarray:
@@ -39,31 +41,54 @@ def _descend(splits: np.ndarray, bins: np.ndarray) -> np.ndarray:
     return places
 
 
-def _probabilities(model: _Ensemble, bins: np.ndarray) -> np.ndarray:
-    scores = np.tile(model.log_priors, (bins.shape[1], 1))
-    first_leaf = model.leaves.shape[2] * np.arange(len(model.leaves))[:, None]
-    for label in range(scores.shape[1]):
-        scores[:, label] += model.leaves[:, label].take(first_leaf + _descend(model.splits[:, label], bins)).sum(axis=0)
-    return softmax(scores)
+def _nodes(splits: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    """Like `_descend`, with the places numbered across all trees."""
+    return (splits.shape[1] + 1) * np.arange(len(splits))[:, None] + _descend(splits, bins)
+
+
+def _advanced(stages: list[_Stage], bins: np.ndarray, labels: np.ndarray | None, margins: ArrayLike = 0) -> tuple:
+    """A block whose margins (class, row) include `stages`."""
+    return bins, labels, sum((stage.leaves.take(_nodes(stage.splits, bins)) for stage in stages), margins)
+
+
+def _probabilities(stages: list[_Stage], bins: np.ndarray) -> np.ndarray:
+    return softmax(_advanced(stages, bins, None)[2].T)
 
 
-def _gradient_sums(
-    model: _Ensemble, growing: list[np.ndarray], n_bins: int, bins: np.ndarray, labels: np.ndarray
-) -> tuple:
-    """Residuals and curvatures (2, class, open node, feature, bin), the growing trees' open nodes side by side."""
-    predicted = _probabilities(model, bins).T.astype(np.float32)
+def _gradient_sums(recent: list[_Stage], growing: np.ndarray, n_bins: int, *block: np.ndarray) -> tuple:
+    """Residuals and curvatures (2, class, open node, feature, bin) of the `growing` trees."""
+    bins, labels, margins = _advanced(recent, *block)
+    predicted, shape = softmax(margins.T).T, (len(growing), growing.shape[1] + 1)
     amounts = np.stack([(labels == np.arange(len(predicted))[:, None]) - predicted, predicted * (1 - predicted)])
-    members = [_descend(tree, bins)[:, None] == np.arange(tree.shape[1] + 1)[:, None] for tree in growing]
-    return (sums_up_to_bin(amounts[:, :, None] * np.concatenate(members, axis=1), bins, n_bins),)
+    sums = sums_up_to_bin(amounts, _nodes(growing, bins), shape[0] * shape[1], bins, n_bins)
+    return (sums.reshape(2, *shape, len(bins), n_bins),)
 
 
 def _best_splits(penalty: float, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per class and open node, the best (feature, cut) and the Newton steps of its two sides."""
     sides = np.stack([low, low[..., -1:] - low]).reshape(2, *low.shape[:3], -1)
     steps = sides[:, 0] / (np.abs(sides[:, 1]) + penalty)
-    best = (steps * sides[:, 0]).sum(axis=0).argmax(axis=-1)
+    best = first_best((steps * sides[:, 0]).sum(axis=0))
     chosen = np.take_along_axis(steps, best[None, :, :, None], axis=-1)[..., 0]
-    return np.stack(np.divmod(best, low.shape[-1]), axis=-1).astype(np.int16), np.moveaxis(chosen, 0, -1)
+    return np.stack(np.divmod(best, low.shape[-1]), axis=-1), np.moveaxis(chosen, 0, -1)
+
+
+def _boost(
+    n_stages: int, depth: int, learning_rate: float, leaf_penalty: float, n_bins: int, problem: Problem
+) -> Fit[list[_Stage]]:
+    no_splits = np.empty((problem.n_classes, 0, 2), int)
+    stored, recent = [], [_Stage(no_splits, np.log(problem.class_sizes)[:, None])]
+    for _ in range(n_stages):
+        if len(recent) == _STAGES_PER_REWRITE:
+            yield Rewrite(partial(_advanced, recent))
+            stored, recent = stored + recent, []
+        splits = no_splits
+        for _ in range(depth):
+            (sums,) = yield partial(_gradient_sums, recent, splits, n_bins)
+            level, steps = _best_splits(leaf_penalty, sums)
+            splits = np.concatenate([splits, level], axis=1)
+        recent = [*recent, _Stage(splits, learning_rate * steps.reshape(problem.n_classes, -1))]
+    return stored + recent
 
 
 @dataclass(frozen=True)
@@ -74,30 +99,8 @@ class GradientBoosting:
     depth: int = 3
     learning_rate: float = 0.1
     leaf_penalty: float = 1.0
-    n_bins: int = 32
+    binning: Binning = Binning(32)
 
     def fit(self, training: TrainingSet) -> Scorer:
-        return fit_on_bins(training, self.n_bins, self._boost, _probabilities)
-
-    def _boost(self, problem: Problem) -> Fit[_Ensemble]:
-        n_classes, n_leaves = problem.n_classes, 2**self.depth
-        model = _Ensemble(
-            np.log(problem.class_sizes),
-            np.empty((0, n_classes, n_leaves - 1, 2), np.int16),
-            np.empty((0, n_classes, n_leaves), np.float32),
-        )
-        growing: list[np.ndarray] = []
-        while len(model.leaves) < self.n_stages:
-            if len(model.leaves) + len(growing) < self.n_stages:
-                growing.append(np.empty((n_classes, 0, 2), np.int16))
-            gradients = partial(_gradient_sums, model, growing, self.n_bins)
-            splits, steps = yield Sum(gradients, finish=partial(_best_splits, self.leaf_penalty))
-            levels = np.split(splits, np.cumsum([tree.shape[1] + 1 for tree in growing]), axis=1)
-            growing = [np.concatenate(parts, axis=1) for parts in zip(growing, levels)]
-            if growing[0].shape[1] == n_leaves - 1:
-                leaves = self.learning_rate * steps[:, : n_leaves // 2].reshape(1, n_classes, n_leaves)
-                model = model._replace(
-                    splits=np.concatenate([model.splits, growing.pop(0)[None]]),
-                    leaves=np.concatenate([model.leaves, leaves]),
-                )
-        return model
+        boost = partial(_boost, self.n_stages, self.depth, self.learning_rate, self.leaf_penalty, self.binning.n_bins)
+        return self.binning.fit(training, boost, _probabilities)

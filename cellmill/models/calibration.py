@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from cellmill.models.svm import KernelSvm, Machine, margins
 from cellmill.models.training import Problem, Scorer, TrainingSet, scorer
 from cellmill.models.validation import fold_training_rows, without_fold
-from cellmill.operators.blocks import Fit, Sum
+from cellmill.operators.blocks import Fit
 from cellmill.operators.splits import assign_folds
 from cellmill.workspace import materialize
 
@@ -40,7 +40,7 @@ def _fit_curves(machine: Machine, held_out: Problem) -> Fit[np.ndarray]:
     targets = np.stack([(sizes + 1) / (sizes + 2), 1 / (held_out.n_rows - sizes + 2)])
     parameters = np.tile([1.0, 0.0], (len(sizes), 1))
     for number in range(_MAX_NEWTON_STEPS):
-        gradient, curvature = yield Sum(partial(_curve_derivatives, machine, parameters, targets))
+        gradient, curvature = yield partial(_curve_derivatives, machine, parameters, targets)
         step = np.linalg.solve(curvature + 1e-3 * np.eye(2), gradient[..., None])[..., 0]
         parameters = parameters - step / np.maximum(1, np.abs(step).max(axis=1, keepdims=True) / (2 * 0.9**number))
         if np.abs((step * gradient).sum(axis=1)).max() < 1e-2:
@@ -81,8 +81,8 @@ class CalibratedSvm:
 
         machines = self.svm.machines(part(fold_training_rows(folded, self.n_folds), is_held_out=False))
         held_out = part(folded.withColumn("problem", without_fold()), is_held_out=True)
-        with held_out.blocks() as blocks:
-            curves = blocks.fit({name: _fit_curves(machines[name], fold) for name, fold in held_out.problems.items()})
+        folds = held_out.problems
+        curves = held_out.fit(lambda name: _fit_curves(machines[name], folds[name]))
         models = defaultdict(list)
         for name in sorted(curves):
             models[whole[name]].append((machines[name], curves[name]))

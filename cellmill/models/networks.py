@@ -1,8 +1,8 @@
-"""Small neural networks, dense or convolutional, trained in parallel by model averaging.
+"""Small neural networks, dense or convolutional, trained by minibatch Adam.
 
-Spark ML's perceptron has neither rectified units, dropout nor convolutions. Here every block of
-rows runs minibatch Adam from the shared weights, and the results are averaged (McMahan et al.,
-2017). Blocks are random samples, so they stay close, and averaging can get rarer as training goes on.
+Spark ML's perceptron has neither rectified units, dropout nor convolutions. Minibatch steps are
+sequential, and averaging separately trained copies would forget rare classes. So each problem is
+trained in one task, on a bounded number of its labeled rows, and then scores any number of cells.
 """
 
 from __future__ import annotations
@@ -17,13 +17,12 @@ from typing import NamedTuple
 import numpy as np
 
 from cellmill.models.training import Problem, Scorer, TrainingSet, scorer, softmax
-from cellmill.operators.blocks import Fit, Sum
 from cellmill.settings import SEED
 
 _KERNEL_WIDTH = 3
-_MAX_LOCAL_EPOCHS = 10
-# Inputs are limited so that one wild value cannot overflow single precision.
-_MAX_INPUT = 1e6
+_PATIENCE = 10
+# Squared gradients of larger inputs could overflow single precision, so those train in double precision.
+_SINGLE_PRECISION_LIMIT = 1e6
 
 Backward = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
@@ -40,7 +39,7 @@ class Recipe(NamedTuple):
     learning_rate: float = 1e-3
     penalty: float = 0.0
     min_progress: float = -math.inf
-    """Training ends early once the loss falls by less than this per epoch."""
+    """Training ends early after ten epochs in a row that lower the best loss by less than this."""
 
 
 def _affine(inputs: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, Backward]:
@@ -74,10 +73,9 @@ def _convolve_and_pool(inputs: np.ndarray, weights: np.ndarray) -> tuple[np.ndar
 
 
 def _inputs(filters: tuple[int, ...], rows: np.ndarray) -> np.ndarray:
-    """Rows in single precision, padded with zeros if they are too short for the convolutions."""
+    """The rows, padded with zeros if they are too short for the convolutions."""
     shortest = _KERNEL_WIDTH * (2 ** len(filters) - 1) + 1
-    limited = np.clip(rows, -_MAX_INPUT, _MAX_INPUT).astype(np.float32)
-    return np.pad(limited, [(0, 0), (0, max(0, shortest - rows.shape[1]))])
+    return np.pad(rows, [(0, 0), (0, max(0, shortest - rows.shape[1]))])
 
 
 def initial_layers(recipe: Recipe, problem: Problem) -> list[np.ndarray]:
@@ -89,7 +87,7 @@ def initial_layers(recipe: Recipe, problem: Problem) -> list[np.ndarray]:
     shapes += pairwise([length * channels[-1], *recipe.hidden, problem.n_classes])
     random = np.random.default_rng(SEED)
     layers = [random.uniform(-1, 1, shape) * math.sqrt(6 / sum(shape)) for shape in shapes]
-    return [np.pad(layer, [(0, 1), (0, 0)]).astype(np.float32) for layer in layers]
+    return [np.pad(layer, [(0, 1), (0, 0)]) for layer in layers]
 
 
 def forward(
@@ -109,41 +107,40 @@ def forward(
 
 
 def _probabilities(recipe: Recipe, layers: list[np.ndarray], rows: np.ndarray) -> np.ndarray:
-    return softmax(forward(recipe, layers, _inputs(recipe.filters, rows))[0].astype(float))
+    return softmax(forward(recipe, layers, _inputs(recipe.filters, rows))[0])
 
 
-def _descend(recipe: Recipe, state: list[np.ndarray], epochs: range, rows: np.ndarray, labels: np.ndarray) -> tuple:
-    """Adam on one block. `state` stacks each layer's weights and two moments. All results are sums over the rows."""
-    state = [layer.astype(np.float32) for layer in state]
+def _epoch(recipe: Recipe, state: list[np.ndarray], epoch: int, rows: np.ndarray, labels: np.ndarray) -> float:
+    """One pass of Adam, which gives the mean loss. `state` stacks each layer's weights and two moments."""
+    random, loss = np.random.default_rng([SEED, epoch]), 0.0
     n_batches = math.ceil(len(rows) / recipe.batch_size)
-    for epoch in epochs:
-        random, loss = np.random.default_rng([SEED, epoch]), 0.0
-        for step, batch in enumerate(np.array_split(random.permutation(len(rows)), n_batches), epoch * n_batches + 1):
-            scores, trace = forward(recipe, [layer[0] for layer in state], rows[batch], random)
-            gradient, own = softmax(scores), (np.arange(len(batch)), labels[batch])
-            loss -= float(np.log(gradient[own] + 1e-12).sum())
-            gradient[own] -= 1
-            rate = recipe.learning_rate * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-            for (weights, mean, square), (backward, gate) in zip(reversed(state), reversed(trace)):
-                gradient, slope = backward(gradient * gate)
-                slope = (slope + recipe.penalty * weights) / len(batch)
-                mean += 0.1 * (slope - mean)
-                square += 0.001 * (slope * slope - square)
-                weights -= rate * mean / (np.sqrt(square) + 1e-7)
-    return loss, *(len(rows) * layer for layer in state)
-
-
-def _train(recipe: Recipe, problem: Problem) -> Fit[list[np.ndarray]]:
-    state = [np.stack([layer, 0 * layer, 0 * layer]) for layer in initial_layers(recipe, problem)]
-    done, last_loss = 0, math.inf
-    while done < recipe.epochs:
-        epochs = range(done, min(recipe.epochs, done + min(_MAX_LOCAL_EPOCHS, 1 + done // 2)))
-        sums = yield Sum(partial(_descend, recipe, state, epochs))
-        loss, *state = (total / problem.n_rows for total in sums)
-        if len(epochs) == _MAX_LOCAL_EPOCHS and last_loss - loss < recipe.min_progress * len(epochs):
+    for step, batch in enumerate(np.array_split(random.permutation(len(rows)), n_batches), epoch * n_batches + 1):
+        scores, trace = forward(recipe, [layer[0] for layer in state], rows[batch], random)
+        gradient, own = softmax(scores), (np.arange(len(batch)), labels[batch])
+        loss -= float(np.log(gradient[own] + 1e-12).sum())
+        gradient[own] -= 1
+        rate = recipe.learning_rate * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+        for (weights, mean, square), (backward, gate) in zip(reversed(state), reversed(trace)):
+            gradient, slope = backward(gradient * gate)
+            slope = (slope + recipe.penalty * weights) / len(batch)
+            mean += 0.1 * (slope - mean)
+            square += 0.001 * (slope * slope - square)
+            weights -= rate * mean / (np.sqrt(square) + 1e-7)
+    return loss / len(rows)
+
+
+def _train(recipe: Recipe, problem: Problem, rows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+    """The layers in double precision, so that a cell's scores don't depend on the cells scored with it."""
+    precision = np.float32 if np.abs(rows).max() < _SINGLE_PRECISION_LIMIT else np.float64
+    rows = _inputs(recipe.filters, rows).astype(precision)
+    state = [np.stack([layer, 0 * layer, 0 * layer]).astype(precision) for layer in initial_layers(recipe, problem)]
+    best_loss, n_idle = math.inf, 0
+    for epoch in range(recipe.epochs):
+        loss = _epoch(recipe, state, epoch, rows, labels)
+        best_loss, n_idle = min(best_loss, loss), n_idle + 1 if best_loss - loss < recipe.min_progress else 0
+        if n_idle == _PATIENCE:
             break
-        done, last_loss = epochs.stop, loss
-    return [layer[0] for layer in state]
+    return [layer[0].astype(float) for layer in state]
 
 
 @dataclass(frozen=True)
@@ -151,9 +148,9 @@ class Network:
     """A network that is built and trained by a recipe."""
 
     recipe: Recipe
+    max_training_rows: int = 200_000
+    """Beyond this many labeled rows the largest classes are thinned, as in `TrainingSet.bounded`."""
 
     def fit(self, training: TrainingSet) -> Scorer:
-        recipe = self.recipe
-        with training.blocks(lambda _, rows: _inputs(recipe.filters, rows)) as blocks:
-            models = blocks.fit({name: _train(recipe, problem) for name, problem in training.problems.items()})
-        return scorer(partial(_probabilities, recipe), models)
+        models = training.fit_sequentially(partial(_train, self.recipe), self.max_training_rows)
+        return scorer(partial(_probabilities, self.recipe), models)

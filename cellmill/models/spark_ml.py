@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Estimator, Model, classification
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -17,17 +18,6 @@ from cellmill.settings import SEED
 from cellmill.workspace import checkpoint, concurrently, materialize
 
 
-class _ForestModel(classification.RandomForestClassificationModel):
-    """PySpark wraps every single tree of a forest as soon as it looks at its parameters; this one doesn't."""
-
-    trees = None
-
-
-class _Forest(classification.RandomForestClassifier):
-    def _create_model(self, java_model) -> _ForestModel:
-        return _ForestModel(java_model)
-
-
 def _n_partitions(n_rows: int, worth_a_task: int) -> int:
     """Few partitions for small problems, whose time goes into scheduling, and bounded ones for large.
 
@@ -36,9 +26,9 @@ def _n_partitions(n_rows: int, worth_a_task: int) -> int:
     return math.ceil(max(min(n_rows / worth_a_task, 16), n_rows / 250_000))
 
 
-def _fit_each(estimator: Callable[[Problem], Estimator], training: TrainingSet, worth_a_task: int = 8192) -> Scorer:
-    spark = training.rows.sparkSession
-
+def _fit_each(
+    estimator: Callable[[Problem], Estimator], training: TrainingSet, worth_a_task: int = 8192
+) -> dict[str, Model]:
     def fit(name: str) -> Model:
         problem = training.problems[name]
         n_partitions = _n_partitions(problem.n_rows, worth_a_task)
@@ -47,17 +37,19 @@ def _fit_each(estimator: Callable[[Problem], Estimator], training: TrainingSet,
         examples = rows.sortWithinPartitions("cell_id").select(label, array_to_vector("vector").alias("features"))
         return estimator(problem).fit(checkpoint(examples))
 
-    models = dict(zip(training.problems, concurrently(spark, fit, training.problems)))
+    return dict(zip(training.problems, concurrently(training.rows.sparkSession, fit, training.problems)))
+
 
+def _scorer(models: dict[str, Model], are_large: bool = False) -> Scorer:
     def score(cells: DataFrame) -> DataFrame:
         def score_problem(name: str) -> DataFrame:
             rows = cells.where(F.col("problem") == name).withColumn("features", array_to_vector("vector"))
             probabilities = vector_to_array("probability").alias("probabilities")
             scored = models[name].transform(rows).select(*cells.drop("vector").columns, probabilities)
             # A model travels inside the plan, and several forests are too much for one.
-            return materialize(scored) if isinstance(models[name], _ForestModel) and len(models) > 1 else scored
+            return materialize(scored) if are_large and len(models) > 1 else scored
 
-        return union_all(concurrently(spark, score_problem, models))
+        return union_all(concurrently(cells.sparkSession, score_problem, models))
 
     return score
 
@@ -70,7 +62,12 @@ class LogisticRegression:
     max_iterations: int = 1000
 
     def fit(self, training: TrainingSet) -> Scorer:
-        return _fit_each(self._estimator, training)
+        return _scorer(_fit_each(self._estimator, training))
+
+    def coefficients(self, training: TrainingSet) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+        """Each problem's weights (class, feature) and intercepts."""
+        models = _fit_each(self._estimator, training).items()
+        return {name: (model.coefficientMatrix.toArray(), model.interceptVector.toArray()) for name, model in models}
 
     def _estimator(self, problem: Problem) -> Estimator:
         # Spark averages the loss over the rows, so the penalty shrinks with their number.
@@ -90,7 +87,7 @@ class DecisionTree:
     n_bins: int = 64
 
     def fit(self, training: TrainingSet) -> Scorer:
-        return _fit_each(self._estimator, training)
+        return _scorer(_fit_each(self._estimator, training))
 
     def _estimator(self, _: Problem) -> Estimator:
         return classification.DecisionTreeClassifier(maxDepth=self.max_depth, maxBins=self.n_bins, seed=SEED)
@@ -102,17 +99,17 @@ class RandomForest:
 
     n_trees: int = 100
     max_depth: int = 30
-    max_leaves: int = 1000
-    """Every leaf holds at least this part of the rows. Otherwise the model would grow with the data."""
+    max_training_rows: int = 100_000
+    """Fully grown trees grow with their rows, so beyond this many the largest classes are thinned."""
 
     def fit(self, training: TrainingSet) -> Scorer:
-        return _fit_each(self._estimator, training, worth_a_task=1024)
+        models = _fit_each(self._estimator, training.bounded(self.max_training_rows), worth_a_task=1024)
+        return _scorer(models, are_large=True)
 
-    def _estimator(self, problem: Problem) -> Estimator:
-        return _Forest(
+    def _estimator(self, _: Problem) -> Estimator:
+        return classification.RandomForestClassifier(
             numTrees=self.n_trees,
             maxDepth=self.max_depth,
-            minInstancesPerNode=math.ceil(problem.n_rows / self.max_leaves),
             featureSubsetStrategy="sqrt",
             cacheNodeIds=True,
             checkpointInterval=-1,

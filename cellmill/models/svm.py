@@ -7,6 +7,7 @@ loss whose gradient is a distributed sum.
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict, deque
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -18,9 +19,11 @@ from pyspark.sql import functions as F
 
 from cellmill.functions.scalars import per_group, uniform
 from cellmill.models.training import Problem, Scorer, TrainingSet, scorer, softmax
-from cellmill.operators.blocks import Fit, Sum
+from cellmill.operators.blocks import Fit
 from cellmill.operators.ordering import top_rows
 
+log = logging.getLogger(__name__)
+
 # The hinge is smoothed over this width of margin, so that it has a gradient everywhere.
 _SMOOTHING = 0.5
 _SHARPNESS_CHOICES = np.linspace(0.5, 4.0, 8)
@@ -33,6 +36,7 @@ class Machine(NamedTuple):
     landmarks: np.ndarray
     weights: np.ndarray
     sharpness: float = 1.0
+    has_converged: bool = True
 
 
 def _kernel(gamma: float, landmarks: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -65,8 +69,8 @@ def _log_losses(machine: Machine, rows: np.ndarray, labels: np.ndarray) -> tuple
 
 def _minimize(
     evaluate: Callable[[np.ndarray], Fit], point: np.ndarray, tolerance: float, max_passes: int
-) -> Fit[np.ndarray]:
-    """L-BFGS with step halving. `evaluate` is a fit that returns the value and gradient at a point."""
+) -> Fit[tuple[np.ndarray, bool]]:
+    """L-BFGS with step halving, which also tells whether it converged. `evaluate` gives a value and gradient."""
     value, gradient = yield from evaluate(point)
     history, step = deque(maxlen=20), 1.0
     for _ in range(max_passes):
@@ -79,14 +83,37 @@ def _minimize(
         for moved, turned in history:
             direction = direction + (shares.pop() - np.vdot(turned, direction) / np.vdot(moved, turned)) * moved
         if -np.vdot(gradient, direction) <= tolerance * value:
-            break
+            return point, True
         new_value, new_gradient = yield from evaluate(point + step * direction)
         if new_value < value:
             history.append((step * direction, new_gradient - gradient))
             point, value, gradient, step = point + step * direction, new_value, new_gradient, 1.0
         else:
             step /= 3
-    return point
+    return point, False
+
+
+def _train(
+    cost: float, tolerance: float, max_passes: int, problem: Problem, gamma: float, landmarks: np.ndarray
+) -> Fit[Machine]:
+    among = _kernel(gamma, landmarks, landmarks)
+    spectrum, directions = np.linalg.eigh(among)
+    spectrum, directions = spectrum[spectrum > 1e-8], directions[:, spectrum > 1e-8]
+    # In this basis the objective curves about equally in all directions, which saves most passes.
+    curvature = spectrum * (1 + cost * spectrum * problem.n_rows / len(landmarks))
+    basis = directions / np.sqrt(curvature)
+
+    def evaluate(point: np.ndarray) -> Fit[tuple[float, np.ndarray]]:
+        weights = basis @ point
+        loss, slope = yield partial(_hinge, Machine(gamma, landmarks, weights))
+        pull = among @ weights
+        return cost * loss + np.vdot(weights, pull) / 2, basis.T @ (cost * slope + pull)
+
+    start = np.zeros((len(spectrum), problem.n_classes))
+    best, has_converged = yield from _minimize(evaluate, start, tolerance, max_passes)
+    machine = Machine(gamma, landmarks, basis @ best, has_converged=has_converged)
+    (losses,) = yield partial(_log_losses, machine)
+    return machine._replace(sharpness=float(_SHARPNESS_CHOICES[losses.argmin()]))
 
 
 @dataclass(frozen=True)
@@ -108,13 +135,13 @@ class KernelSvm:
         """The fitted machine of each problem."""
         values = training.rows.select("problem", F.explode("vector").alias("value"))
         variances = dict(values.groupBy("problem").agg(F.var_pop("value").cast("float")).collect())
-        landmarks = self._landmarks(training)
-        fits = {
-            name: self._train(problem, 1 / (problem.n_features * variances[name] or 1.0), np.array(landmarks[name]))
-            for name, problem in training.problems.items()
-        }
-        with training.blocks() as blocks:
-            return blocks.fit(fits)
+        landmarks, problems = self._landmarks(training), training.problems
+        gammas = {name: 1 / (problem.n_features * variances[name] or 1.0) for name, problem in problems.items()}
+        train = partial(_train, self.cost, self.tolerance, self.max_passes)
+        machines = training.fit(lambda name: train(problems[name], gammas[name], np.array(landmarks[name])))
+        for name in (name for name, machine in machines.items() if not machine.has_converged):
+            log.warning("The support vector machine for %s has not converged in %d passes.", name, self.max_passes)
+        return machines
 
     def _landmarks(self, training: TrainingSet) -> dict[str, list]:
         """Random cells, equally many from each class so that the rare ones are covered."""
@@ -125,23 +152,3 @@ class KernelSvm:
         for problem, _, vector in sorted(chosen.collect()):
             landmarks[problem].append(vector)
         return landmarks
-
-    def _train(self, problem: Problem, gamma: float, landmarks: np.ndarray) -> Fit[Machine]:
-        among = _kernel(gamma, landmarks, landmarks)
-        spectrum, directions = np.linalg.eigh(among)
-        spectrum, directions = spectrum[spectrum > 1e-8], directions[:, spectrum > 1e-8]
-        # In this basis the objective curves about equally in all directions, which saves most passes.
-        curvature = spectrum * (1 + self.cost * spectrum * problem.n_rows / len(landmarks))
-        basis = directions / np.sqrt(curvature)
-
-        def evaluate(point: np.ndarray) -> Fit[tuple[float, np.ndarray]]:
-            weights = basis @ point
-            loss, slope = yield Sum(partial(_hinge, Machine(gamma, landmarks, weights)))
-            pull = among @ weights
-            return self.cost * loss + np.vdot(weights, pull) / 2, basis.T @ (self.cost * slope + pull)
-
-        start = np.zeros((len(spectrum), problem.n_classes))
-        best = yield from _minimize(evaluate, start, self.tolerance, self.max_passes)
-        machine = Machine(gamma, landmarks, basis @ best)
-        (losses,) = yield Sum(partial(_log_losses, machine))
-        return machine._replace(sharpness=float(_SHARPNESS_CHOICES[losses.argmin()]))

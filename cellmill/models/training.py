@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
-from itertools import accumulate, groupby
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import groupby
 from typing import Any, Protocol
 
 import numpy as np
@@ -17,13 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellmill.functions.scalars import hash_bucket, per_group
+from cellmill.functions.scalars import per_group, uniform
 from cellmill.functions.vectors import from_matrix, to_matrix
-from cellmill.operators.blocks import BLOCK_SCHEMA, Blocks, pack
+from cellmill.operators.blocks import Fit, Model, fit_in_blocks, fit_in_tasks
 from cellmill.operators.fitted import apply_models
 from cellmill.operators.joins import join_group_rows, small_table
+from cellmill.workspace import materialize
 
-BLOCK_ROWS = 2048
+BLOCK_ROWS = 16_384
 
 Scorer = Callable[[DataFrame], DataFrame]
 """Replaces the `vector` of rows with a `problem` by `probabilities`, in class order."""
@@ -44,6 +46,11 @@ class Problem:
     def n_rows(self) -> int:
         return sum(self.class_sizes)
 
+    def class_limit(self, max_rows: int) -> float:
+        """The size to which the largest classes must be cut for all classes to fit into `max_rows`."""
+        ascending = sorted(self.class_sizes)
+        return max((max_rows - sum(ascending[:n])) / len(ascending[n:]) for n in range(self.n_classes))
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -78,23 +85,49 @@ class TrainingSet:
         """Add the `classes` of each row's problem; rows of other problems are dropped."""
         return join_group_rows(cells, self.classes, ["problem"], self.n_classes)
 
-    def blocks(self, prepare: Callable[[str, np.ndarray], np.ndarray] | None = None) -> Blocks:
-        """The rows in random, repeatable blocks of (features, labels). `prepare(problem, matrix)` may recode them."""
-        spark = self.rows.sparkSession
+    def bounded(self, max_rows: int) -> TrainingSet:
+        """At most about `max_rows` rows per problem. Only the largest classes are thinned, so rare ones stay whole."""
+        if all(problem.n_rows <= max_rows for problem in self.problems.values()):
+            return self
+        shares = {
+            f"{label} {name}": problem.class_limit(max_rows) / size
+            for name, problem in self.problems.items()
+            for label, size in enumerate(problem.class_sizes)
+        }
+        keyed = self.rows.withColumn("class_key", F.concat_ws(" ", "label", "problem"))
+        rows = materialize(keyed.where(uniform("cell_id", "label") < per_group("class_key", shares)).drop("class_key"))
+        sizes = {(name, label): size for name, label, size in rows.groupBy("problem", "label").count().collect()}
+        problems = {
+            name: replace(problem, class_sizes=tuple(sizes.get((name, label), 0) for label in range(problem.n_classes)))
+            for name, problem in self.problems.items()
+        }
+        return replace(self, rows=rows, problems=problems)
+
+    def fit(
+        self, fit: Callable[[str], Fit[Model]], recode: Callable[[str, np.ndarray], np.ndarray] | None = None
+    ) -> dict[str, Model]:
+        """Run `fit(problem)` on random, repeatable blocks of (features, labels); `recode` may change the features."""
+
+        def to_block(name: str, rows: pa.Table) -> tuple:
+            features, labels = _examples(rows)
+            return recode(name, features) if recode else features, labels
+
         n_blocks = {name: math.ceil(problem.n_rows / BLOCK_ROWS) for name, problem in self.problems.items()}
-        first_block = dict(zip(n_blocks, accumulate(n_blocks.values(), initial=0)))
-        within_problem = hash_bucket(per_group("problem", n_blocks).cast("int"), "cell_id")
-        block = per_group("problem", first_block).cast("int") + within_problem
-
-        def to_block(rows: pa.Table) -> pa.Table:
-            rows = rows.sort_by("cell_id")
-            problem, matrix = rows["problem"][0].as_py(), to_matrix(rows["vector"])
-            return pa.table(pack(problem, (prepare(problem, matrix) if prepare else matrix, rows["label"].to_numpy())))
-
-        total = sum(n_blocks.values())
-        n_tasks = max(1, min(total, spark.sparkContext.defaultParallelism), total // 128)
-        grouped = self.rows.withColumn("block", block).repartitionById(n_tasks, "block").groupBy("block")
-        return Blocks(grouped.applyInArrow(to_block, BLOCK_SCHEMA))
+        return fit_in_blocks(self._keyed(), n_blocks, to_block, {name: partial(fit, name) for name in n_blocks})
+
+    def fit_sequentially(self, fit: Callable[..., Model], max_rows: int) -> dict[str, Model]:
+        """Run `fit(problem, features, labels)` on each problem's `bounded` rows, one task per problem."""
+        sample = self.bounded(max_rows)
+        problems = sample.problems
+        return fit_in_tasks(sample._keyed(), list(problems), lambda name, rows: fit(problems[name], *_examples(rows)))
+
+    def _keyed(self) -> DataFrame:
+        return self.rows.selectExpr("problem AS key", "xxhash64(cell_id) AS draw", "cell_id", "label", "vector")
+
+
+def _examples(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    rows = rows.sort_by("cell_id")
+    return to_matrix(rows["vector"]), rows["label"].to_numpy()
 
 
 class Classifier(Protocol):

@@ -1,135 +1,167 @@
 """Iterative fitting as a series of distributed sums.
 
-A fit is a generator. It yields a `Sum` over the blocks of rows that have its key, is sent the
-result, and in the end returns its model. Rows never leave the executors, and what comes back has
-the size of a model. Many fits, such as the folds of a cross-validation, share each pass.
+A fit is a generator. It yields a function of one block of its rows, is sent that function's sum over
+all its blocks, and in the end returns its model. Rows never leave the executors, and what comes back
+is one sum per fit, of the size of a model. Many fits, such as the folds of a cross-validation, share
+each pass. A fit whose rows are a single block takes the very same steps in that block's task.
 """
 
 from __future__ import annotations
 
+import json
 import math
 import pickle
 import uuid
-from collections.abc import Callable, Generator, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from itertools import islice
-from typing import Any, NamedTuple, TypeVar
+from collections.abc import Callable, Generator, Iterator, Mapping
+from functools import reduce
+from itertools import accumulate, groupby, islice
+from typing import NamedTuple, TypeVar
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from cellmill import blas
+from cellmill.functions.scalars import per_group
+from cellmill.functions.vectors import to_lists
 from cellmill.operators.fitted import portions, reader
+from cellmill.workspace import checkpoint
 
-BLOCK_SCHEMA = "key string, n_blocks bigint, data binary"
-# No task, and no final collect, receives more partial sums per key than this.
-FAN_IN = 32
 # How many fits share a pass, which bounds the parameters that are in memory together.
 FITS_AT_ONCE = 24
+# A long sum is cut into slices of this many numbers, which different tasks add up.
+SLICE_VALUES = 2**16
 
+_PACKED = "key string, data binary"
 
-class Sum(NamedTuple):
-    """A statistic of all rows that adds up over blocks."""
+
+class Rewrite(NamedTuple):
+    """Yielded instead of a statistic, this replaces each of the fit's blocks by `of_block(*block)`."""
 
     of_block: Callable[..., tuple]
-    """From the arrays of one block to a tuple of numbers or arrays."""
-    finish: Callable[..., tuple] | None = None
-    """Boils the totals down, at whichever level of the summation they become complete."""
 
 
 Model = TypeVar("Model")
-Fit = Generator[Sum, tuple, Model]
-Part = tuple[str, int, tuple]
+Statistic = Callable[..., tuple]
+"""From the arrays of one block to a tuple of numbers or arrays that add up over blocks."""
+Fit = Generator[Statistic | Rewrite, tuple | None, Model]
+
+
+def fit_in_blocks(
+    rows: DataFrame,
+    n_blocks: Mapping[str, int],
+    to_block: Callable[[str, pa.Table], tuple],
+    fits: Mapping[str, Callable[[], Fit[Model]]],
+    at_once: int = FITS_AT_ONCE,
+) -> dict[str, Model]:
+    """Deal each `key`'s rows into blocks by their `draw`, a hash, and run the key's fit on them."""
+
+    def fit_alone(key: str, table: pa.Table) -> Model:
+        fit, block, answer = fits[key](), to_block(key, table), None
+        try:
+            while True:
+                step = fit.send(answer)
+                block, answer = (step.of_block(*block), None) if isinstance(step, Rewrite) else (block, step(*block))
+        except StopIteration as finished:
+            return finished.value
+
+    def pack(table: pa.Table) -> pa.Table:
+        key = table["key"][0].as_py()
+        return pa.table(_packed(key, to_block(key, table)))
+
+    models = fit_in_tasks(rows, [key for key in fits if n_blocks[key] == 1], fit_alone)
+    waiting = (key for key in fits if n_blocks[key] > 1)
+    while keys := list(islice(waiting, at_once)):
+        blocks = _dealt(rows, {key: n_blocks[key] for key in keys}).applyInArrow(pack, _PACKED)
+        models |= _fit_together(blocks, {key: fits[key]() for key in keys})
+    return models
+
+
+def fit_in_tasks(rows: DataFrame, keys: list[str], fit: Callable[[str, pa.Table], Model]) -> dict[str, Model]:
+    """Each key's `fit(key, rows)`, in a task of its own. The caller bounds the rows of a `key`."""
 
+    def fit_and_pack(table: pa.Table) -> pa.Table:
+        key = table["key"][0].as_py()
+        return pa.table(_packed(key, fit(key, table)))
 
-def pack(key: str, arrays: tuple, n_blocks: int = 1) -> pa.RecordBatch:
-    """A block, or a sum over several, as one row of `BLOCK_SCHEMA`."""
-    data = pickle.dumps(arrays, pickle.HIGHEST_PROTOCOL)
-    return pa.record_batch({"key": [key], "n_blocks": [n_blocks], "data": [data]})
+    fitted = _dealt(rows, dict.fromkeys(keys, 1)).applyInArrow(fit_and_pack, _PACKED).collect() if keys else []
+    return {key: pickle.loads(data) for key, data in fitted}
 
 
-def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Part]:
+def _dealt(rows: DataFrame, n_blocks: Mapping[str, int]) -> GroupedData:
+    first_blocks = dict(zip(n_blocks, accumulate(n_blocks.values(), initial=0)))
+    block = per_group("key", first_blocks) + F.pmod("draw", per_group("key", n_blocks).cast("long"))
+    total = sum(n_blocks.values())
+    n_tasks = max(min(total, rows.sparkSession.sparkContext.defaultParallelism), total // 16, len(n_blocks))
+    numbered = rows.where(F.col("key").isin(list(n_blocks))).withColumn("block", block.cast("int"))
+    return numbered.repartitionById(n_tasks, "block").groupBy("block")
+
+
+def _packed(key: str, value: object) -> pa.RecordBatch:
+    return pa.record_batch({"key": [key], "data": [cloudpickle.dumps(value)]})
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, tuple]]:
     for batch in batches:
-        for key, n_blocks, data in zip(batch["key"], batch["n_blocks"], batch["data"]):
-            yield key.as_py(), n_blocks.as_py(), pickle.loads(data.as_buffer())
-
-
-def _combine(parts: Iterable[Part], sum_of: Callable[[str], Sum], sizes: Mapping[str, int]) -> Iterator[Part]:
-    """Add up the parts of each key, and finish the totals that cover all of its blocks."""
-    totals: dict[str, tuple[int, tuple]] = {}
-    for key, n_blocks, terms in parts:
-        if key in totals:
-            n_before, before = totals.pop(key)
-            n_blocks, terms = n_before + n_blocks, tuple(a + b for a, b in zip(before, terms))
-        if n_blocks == sizes[key] and sum_of(key).finish:
-            # Counting no blocks lets a finished total pass through the remaining levels untouched.
-            n_blocks, terms = 0, sum_of(key).finish(*terms)
-        totals[key] = n_blocks, terms
-    return ((key, *total) for key, total in totals.items())
-
-
-class Blocks:
-    """Packed blocks of rows, cached for as long as the `with` statement lasts."""
-
-    def __init__(self, packed: DataFrame):
-        # The mark keeps Spark from sharing, and then dropping, one cache between equal plans.
-        self._packed = packed.withColumn("owner", F.lit(uuid.uuid4().hex))
-        self._sizes: dict[str, int] = {}
-        self._n_partitions = 0
-
-    def __enter__(self) -> Blocks:
-        placed = self._packed.persist().select("key", F.spark_partition_id().alias("partition"))
-        for key, size, last_partition in placed.groupBy("key").agg(F.count("*"), F.max("partition")).collect():
-            self._sizes[key], self._n_partitions = size, max(self._n_partitions, last_partition + 1)
-        return self
-
-    def __exit__(self, *_: Any) -> None:
-        self._packed.unpersist()
-
-    def add_up(self, sums: Mapping[str, Sum]) -> dict[str, tuple]:
-        """Work out each key's sum. One pass serves all whose parameters can be broadcast together."""
-        parts = [part for portion in portions(sums) for part in self._partial_sums(portion)]
-        return {key: total for key, _, total in _combine(parts, sums.get, self._sizes)}
-
-    def _partial_sums(self, portion: dict[str, bytes]) -> list[Part]:
-        sizes = {key: self._sizes[key] for key in portion}
-        shared = self._packed.sparkSession.sparkContext.broadcast(portion)
-
-        def add(batches: Iterator[pa.RecordBatch], are_blocks: bool) -> Iterator[pa.RecordBatch]:
-            sum_of, parts = reader(shared), _unpack(batches)
-            if are_blocks:
-                parts = ((key, 1, sum_of(key).of_block(*arrays)) for key, _, arrays in parts if key in sizes)
-            return (pack(key, terms, n_blocks) for key, n_blocks, terms in _combine(parts, sum_of, sizes))
-
-        partial_sums, n_parts = self._packed.mapInArrow(lambda rows: add(rows, True), BLOCK_SCHEMA), self._n_partitions
-        while n_parts > FAN_IN:
-            n_parts = math.ceil(n_parts / FAN_IN)
-            gathered = partial_sums.withColumn("origin", F.spark_partition_id()).repartitionById(n_parts, "origin")
-            in_order = gathered.sortWithinPartitions("origin")
-            partial_sums = in_order.mapInArrow(lambda rows: add(rows, False), BLOCK_SCHEMA)
-        try:
-            return [(key, n_blocks, pickle.loads(data)) for key, n_blocks, data in partial_sums.collect()]
-        finally:
-            shared.destroy()
-
-    def fit(self, fits: Mapping[str, Fit[Model]]) -> dict[str, Model]:
-        """Run each key's fit to its end."""
-        models: dict[str, Model] = {}
-        waiting = iter(fits)
-        answers: dict[str, tuple | None] = {}
-
-        def advance(key: str, answer: tuple | None) -> Sum | None:
-            try:
-                return fits[key].send(answer)
-            except StopIteration as finished:
-                models[key] = finished.value
-                return None
-
-        with blas.single_threaded(), ThreadPoolExecutor() as pool:
-            while len(models) < len(fits):
-                answers.update(dict.fromkeys(islice(waiting, FITS_AT_ONCE - len(answers))))
-                wanted = zip(answers, pool.map(advance, answers, answers.values()))
-                sums = {key: statistic for key, statistic in wanted if statistic}
-                answers = self.add_up(sums) if sums else {}
-        return models
+        for key, data in zip(batch["key"], batch["data"]):
+            yield key.as_py(), pickle.loads(data.as_buffer())
+
+
+def _fit_together(blocks: DataFrame, fits: dict[str, Fit[Model]]) -> dict[str, Model]:
+    models, answers = {}, {}
+    # The mark keeps Spark from sharing, and then dropping, one cache between equal plans.
+    blocks = blocks.withColumn("owner", F.lit(uuid.uuid4().hex)).persist()
+    try:
+        while len(models) < len(fits):
+            statistics, rewrites = {}, {}
+            for key in sorted(fits.keys() - models.keys()):
+                try:
+                    step = fits[key].send(answers.get(key))
+                    (rewrites if isinstance(step, Rewrite) else statistics)[key] = step
+                except StopIteration as finished:
+                    models[key] = finished.value
+            answers = dict(total for part in portions(statistics) if part for total in _add_up(blocks, part))
+            for part in filter(None, portions(rewrites)):
+                outdated, blocks = blocks, _rewritten(blocks, part).persist()
+                outdated.unpersist()
+    finally:
+        blocks.unpersist()
+    return models
+
+
+def _rewritten(blocks: DataFrame, rewrites: dict[str, bytes]) -> DataFrame:
+    def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, block in _unpacked(batches):
+            yield _packed(key, pickle.loads(rewrites[key]).of_block(*block) if key in rewrites else block)
+
+    return checkpoint(blocks.mapInArrow(rewrite, _PACKED))
+
+
+def _add_up(blocks: DataFrame, statistics: dict[str, bytes]) -> Iterator[tuple[str, tuple]]:
+    """Each key's statistic. A task adds up its own blocks, and Spark adds up the tasks' vectors."""
+    shared = blocks.sparkSession.sparkContext.broadcast(statistics)
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        statistic_of = reader(shared)
+        for key, own in groupby(_unpacked(batches), key=lambda block: block[0]):
+            if key in shared.value:
+                terms = reduce(lambda a, b: tuple(map(np.add, a, b)), (statistic_of(key)(*block) for _, block in own))
+                flat = np.concatenate([np.ravel(term) for term in terms], dtype=float)
+                starts = np.arange(0, len(flat), SLICE_VALUES)
+                shapes = json.dumps([np.shape(term) for term in terms])
+                labels = {"key": [key] * len(starts), "shapes": [shapes] * len(starts), "start": starts}
+                yield pa.record_batch(labels | {"values": to_lists(flat, np.diff(starts, append=len(flat)))})
+
+    slices = blocks.mapInArrow(partial_sums, "key string, shapes string, start long, values array<double>")
+    total = vector_to_array(Summarizer.sum(array_to_vector("values"))).alias("values")
+    try:
+        totals = slices.groupBy("key", "shapes", "start").agg(total).toArrow().to_pandas()
+    finally:
+        shared.destroy()
+    for (key, shapes), parts in totals.sort_values("start").groupby(["key", "shapes"]):
+        shapes = json.loads(shapes)
+        terms = np.split(np.concatenate(list(parts["values"])), np.cumsum([math.prod(shape) for shape in shapes]))
+        yield key, tuple(term.reshape(shape)[()] for term, shape in zip(terms, shapes))

@@ -1,12 +1,14 @@
 """Principal components of sparse matrices of any height and width.
 
-The covariance matrix is never formed. Each pass multiplies it with a block of directions on the
-executors, and block Lanczos iteration refines the directions until they have converged.
+Block Lanczos iteration refines a block of directions until they have converged. Each step needs their
+product with the Gram matrix. Over a few thousand variable genes, that matrix is summed in a single pass;
+over all genes it would not fit into memory, so each step is a pass. Either way the axes are the same.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+import math
+from collections.abc import Callable, Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -15,11 +17,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmill.functions.vectors import chunks_by_key, densify, from_matrix, nonzeros, squared_norms, vector_size
-from cellmill.operators.blocks import BLOCK_SCHEMA, Blocks, Fit, Sum, pack
+from cellmill.functions.vectors import (
+    chunks_by_key,
+    densify,
+    from_matrix,
+    nonzeros,
+    squared_norms,
+    stored_size,
+    vector_size,
+)
+from cellmill.operators.blocks import Fit, fit_in_blocks
 from cellmill.operators.fitted import apply_models
 from cellmill.operators.joins import small_table
-from cellmill.operators.matrix import GENE_KEY, CellMatrix
+from cellmill.operators.matrix import CELL_KEY, CellMatrix
 from cellmill.operators.normalize import above_undetected, undetected_points
 from cellmill.settings import DEFAULTS, SEED
 from cellmill.workspace import materialize
@@ -28,6 +38,12 @@ from cellmill.workspace import materialize
 PRECISE = 2e-3
 ROUGH = 0.1
 
+# The widest Gram matrix that is formed (75 MB), and the stored values in one block of rows (50 MB).
+MAX_GRAM_WIDTH = 3072
+BLOCK_VALUES = 4_000_000
+
+_FITS_AT_ONCE = 6
+_MAX_STEPS = 1000
 _EXTRA_DIRECTIONS = 14
 _BLOCKS_BEFORE_RESTART = 7
 # Shorter residuals are floating-point noise.
@@ -44,9 +60,14 @@ class Axes(NamedTuple):
     total_variance: float
 
 
-def _scatter_times(directions: np.ndarray, shape: tuple[int, int], positions: np.ndarray, values: np.ndarray) -> tuple:
-    rows = densify(shape, positions, values)
-    return len(rows), rows.sum(axis=0), values @ values, rows.T @ (rows @ directions)
+def _moments(directions: np.ndarray | None, *chunks: tuple) -> tuple:
+    """The rows' number, sum and sum of squares, and their Gram matrix or its product with `directions`."""
+    n = sums = squares = product = 0
+    for shape, positions, values in chunks:
+        rows = densify(shape, positions, values)
+        n, sums, squares = n + len(rows), sums + rows.sum(axis=0), squares + values @ values
+        product += rows.T @ (rows if directions is None else rows @ directions)
+    return n, sums, squares, product
 
 
 def _new_directions(candidates: np.ndarray, basis: np.ndarray) -> np.ndarray:
@@ -62,9 +83,10 @@ def _lanczos(width: int, n_components: int, tolerance: float) -> Fit[Axes | None
     block_size = min(width, n_components + _EXTRA_DIRECTIONS)
     basis = image = np.empty((width, 0))
     directions = _new_directions(np.random.default_rng(SEED).standard_normal((width, block_size)), basis)
-    while True:
-        n, sums, squares, product = yield Sum(partial(_scatter_times, directions))
-        k = min(n_components, n - 1, width - 1)
+    gram = (yield partial(_moments, None)) if width <= MAX_GRAM_WIDTH else None
+    for _ in range(_MAX_STEPS):
+        n, sums, squares, product = (*gram[:3], gram[3] @ directions) if gram else (yield partial(_moments, directions))
+        k = min(n_components, round(n) - 1, width - 1)
         if k < 1:
             return None
         if not np.isfinite(squares):
@@ -85,6 +107,7 @@ def _lanczos(width: int, n_components: int, tolerance: float) -> Fit[Axes | None
         if basis.shape[1] >= _BLOCKS_BEFORE_RESTART * block_size:
             best = rotation[:, : 3 * block_size]
             basis, image = basis @ best, image @ best
+    raise ArithmeticError(f"The principal axes have not reached a tolerance of {tolerance} in {_MAX_STEPS} steps.")
 
 
 def fit_axes(
@@ -95,14 +118,15 @@ def fit_axes(
     A dataset without any axis is left out.
     """
 
-    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for dataset, rows in chunks_by_key(batch["dataset"], batch["vector"]):
-                yield pack(dataset, nonzeros(batch["vector"].take(rows)))
+    def to_block(_: str, rows: pa.Table) -> tuple:
+        keys, own = (rows.sort_by("draw")[name].combine_chunks() for name in ("key", "vector"))
+        return tuple(nonzeros(own.take(chunk)) for _, chunk in chunks_by_key(keys, own))
 
-    widths = vectors.groupBy("dataset").agg(F.max(vector_size(vectors))).collect()
-    with Blocks(vectors.select("dataset", "vector").mapInArrow(to_blocks, BLOCK_SCHEMA)) as blocks:
-        fitted = blocks.fit({dataset: _lanczos(width, n_components, tolerance) for dataset, width in widths})
+    measured = vectors.groupBy("dataset").agg(F.max(vector_size(vectors)), F.sum(stored_size(vectors) + 1)).collect()
+    fits = {dataset: partial(_lanczos, width, n_components, tolerance) for dataset, width, _ in measured}
+    n_blocks = {dataset: math.ceil(n_values / BLOCK_VALUES) for dataset, _, n_values in measured}
+    rows = vectors.selectExpr("dataset AS key", "xxhash64(*) AS draw", "vector")
+    fitted = fit_in_blocks(rows, n_blocks, to_block, fits, _FITS_AT_ONCE)
     return {dataset: axes for dataset, axes in fitted.items() if axes}
 
 
@@ -170,11 +194,13 @@ def gene_loadings(
 ) -> DataFrame:
     """Each gene's `mean` and `loadings` on the axes of the unscaled `value(entry)`, found in few passes."""
     aligned = matrix.renumbered()
-    axes = fit_axes(materialize(aligned.vectors(value).select("dataset", "vector")), n_components, tolerance)
-    rows = [
-        (dataset, gene_id, mean, loadings)
-        for dataset, fitted in axes.items()
-        for gene_id, (mean, loadings) in enumerate(zip(fitted.mean, fitted.loadings))
-    ]
-    schema = "dataset string, gene_id int, mean double, loadings array<double>"
-    return aligned.genes.join(small_table(matrix.cells.sparkSession, rows, schema), GENE_KEY).drop("gene_id")
+    axes = fit_axes(materialize(aligned.vectors(value).select(*CELL_KEY, "vector")), n_components, tolerance)
+
+    def of_genes(fitted: Axes, gene_ids: np.ndarray) -> pa.Array:
+        chosen = gene_ids[:, 0]
+        columns = {"mean": fitted.mean[chosen], "loadings": from_matrix(fitted.loadings[chosen])}
+        return pa.record_batch(columns).to_struct_array()
+
+    genes = aligned.genes.withColumn("vector", F.array("gene_id"))
+    described = apply_models(genes, "dataset", axes, of_genes, "fitted struct<mean: double, loadings: array<double>>")
+    return described.select("dataset", "gene", "fitted.*")

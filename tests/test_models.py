@@ -9,13 +9,16 @@ import pytest
 
 from cellmill.models import CLASSIFIERS, training
 from cellmill.models.adaboost import AdaBoost
+from cellmill.models.binning import Binning
 from cellmill.models.boosting import GradientBoosting
 from cellmill.models.calibration import CalibratedSvm
 from cellmill.models.networks import Network, Recipe, forward, initial_layers
 from cellmill.models.svm import KernelSvm
 from cellmill.models.training import Problem, TrainingSet, fit_and_predict, softmax
+from cellmill.models.voting import NearestNeighbors
 from cellmill.operators.joins import small_table
 from cellmill.queries import catalog, classification
+from cellmill.workspace import materialize
 from tests import brute_force
 from tests.compare import by_sql
 
@@ -104,7 +107,7 @@ def rings():
     return points, np.digitize(np.linalg.norm(points, axis=1), [0.9, 1.5])
 
 
-@pytest.mark.parametrize("classifier", [AdaBoost(n_stumps=8), GradientBoosting(n_stages=8), KernelSvm(max_passes=8)])
+@pytest.mark.parametrize("classifier", [AdaBoost(n_stumps=8), GradientBoosting(n_stages=11), KernelSvm(max_passes=8)])
 def test_many_blocks_give_the_model_of_one(spark, monkeypatch, rings, classifier):
     whole = probabilities_of(spark, classifier, *rings)
     monkeypatch.setattr(training, "BLOCK_ROWS", 30)
@@ -120,7 +123,72 @@ def test_curved_boundaries_are_learned_across_blocks(spark, monkeypatch, rings,
 @pytest.mark.parametrize("classifier", [replace(CLASSIFIERS["random_forest"], n_trees=5), CLASSIFIERS["deep_network"]])
 def test_random_models_repeat_under_any_partitioning(spark, rings, classifier):
     first, second = (probabilities_of(spark, classifier, *rings, n_partitions=n) for n in (2, 7))
-    np.testing.assert_array_equal(first, second)
+    np.testing.assert_array_equal(first.argmax(axis=1), second.argmax(axis=1))
+    np.testing.assert_allclose(first, second, rtol=0, atol=1e-12)
+
+
+def with_a_rare_type(spark, n_common: int, n_rare: int, seed: int):
+    """Cells of two common types and one rare, all well apart."""
+    labels = np.append(np.arange(n_common) % 2, np.full(n_rare, 2))
+    points = 3 * np.random.default_rng(0).normal(size=(3, 12))[labels]
+    points += np.random.default_rng(seed).normal(size=points.shape)
+    rows = [("p", cell, str(label), point) for cell, (label, point) in enumerate(zip(labels, points.tolist()))]
+    return materialize(small_table(spark, rows, ROWS))
+
+
+@pytest.mark.parametrize(
+    ("model", "changes"),
+    [
+        *((name, {}) for name in ("convolutional_network", "deep_network", "neural_network", "random_forest")),
+        *((name, {"max_training_rows": 2000}) for name in ("neural_network", "random_forest")),
+    ],
+)
+def test_ten_cells_among_thirty_thousand_are_learned(spark, side_by_side, model, changes):
+    def recall(model: str, changes: dict) -> float:
+        cells, unseen = with_a_rare_type(spark, 30_000, 10, seed=1), with_a_rare_type(spark, 0, 100, seed=2)
+        predicted = fit_and_predict(replace(CLASSIFIERS[model], **changes), TrainingSet.of(cells), unseen)
+        return np.mean([row.predicted_label == "2" for row in predicted.collect()])
+
+    assert side_by_side(recall) >= 0.8
+
+
+def test_a_bound_thins_only_the_largest_classes():
+    assert Problem(1, (5, 1000, 40, 300)).class_limit(245) == 100
+    assert Problem(1, (5, 40)).class_limit(245) >= 40
+
+
+def test_boosting_equals_a_plain_sequential_booster(spark, rings):
+    points, labels = rings
+    booster = GradientBoosting(n_stages=12, binning=Binning(8))
+    edges = np.quantile(points, np.arange(1, 9) / 8, axis=0)
+    questions = [points[:, feature] <= edge for feature in range(2) for edge in edges[:, feature]]
+
+    def tree(rows: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray, depth: int) -> np.ndarray:
+        def step(side: np.ndarray) -> float:
+            return residuals[side].sum() / (curvatures[side].sum() + booster.leaf_penalty)
+
+        if not depth:
+            return rows * step(rows)
+        splits = [(rows & is_low, rows & ~is_low) for is_low in questions]
+        best = max(splits, key=lambda sides: round(sum(step(side) * residuals[side].sum() for side in sides), 9))
+        return sum(tree(side, residuals, curvatures, depth - 1) for side in best)
+
+    margins, everyone = np.tile(np.log(np.bincount(labels)), (len(labels), 1)), np.ones(len(labels), bool)
+    for _ in range(booster.n_stages):
+        for label, p in enumerate(softmax(margins).T):
+            steps = tree(everyone, (labels == label) - p, p * (1 - p), booster.depth)
+            margins[:, label] += booster.learning_rate * steps
+    np.testing.assert_allclose(probabilities_of(spark, booster, points, labels), softmax(margins), atol=1e-9)
+
+
+def test_a_machine_that_runs_out_of_passes_says_so(spark, rings, caplog):
+    probabilities_of(spark, KernelSvm(max_passes=1), *rings)
+    assert "has not converged" in caplog.text
+
+
+def test_neighbors_may_be_found_approximately_on_request(spark, rings):
+    exact, rough = (probabilities_of(spark, NearestNeighbors(recall=recall), *rings) for recall in (None, 0.8))
+    assert 0.8 <= np.mean((exact == rough).all(axis=1)) < 1
 
 
 def test_logistic_regression_minimizes_summed_loss_plus_half_the_squared_weights(spark):

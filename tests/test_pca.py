@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cellmill.operators import blocks, fitted
+from cellmill.operators import fitted, pca
 from cellmill.operators.pca import fit_axes, project
 from cellmill.queries import features, transfer
 from tests import brute_force
@@ -93,9 +93,10 @@ def test_projection_transfer_agrees_with_exact_axes(spark, data_dir, log_matrice
         assert np.abs(cells.confidence - (voters[:, :10] == winners[:, None]).mean(axis=1)).mean() < 0.01
 
 
-def test_flat_and_degenerate_spectra_with_partial_sums_merged_in_levels(spark, monkeypatch):
-    monkeypatch.setattr(blocks, "FAN_IN", 2)
-    monkeypatch.setattr(blocks, "FITS_AT_ONCE", 2)
+@pytest.mark.parametrize("max_gram_width", [0, pca.MAX_GRAM_WIDTH])
+def test_flat_and_degenerate_spectra_summed_over_many_blocks(spark, monkeypatch, max_gram_width):
+    monkeypatch.setattr(pca, "BLOCK_VALUES", 10_000)
+    monkeypatch.setattr(pca, "MAX_GRAM_WIDTH", max_gram_width)
     random = np.random.default_rng(1)
     matrices = {
         "noise": random.normal(size=(1500, 700)),
