@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cellmill.settings import SEED
 
+DRAW_RANGE = 2**31 - 1
+
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """The quotient, or 0 where the denominator is 0 or either side is null."""
@@ -38,6 +41,15 @@ def uniform(*keys: Column | str, seed: int = SEED) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / float(2**53)
 
 
+def portable_draw(ids: Column | np.ndarray, salt: int) -> Column | np.ndarray:
+    """A pseudo-random integer below `DRAW_RANGE` per id, which Spark and numpy compute alike."""
+    draw = ids % DRAW_RANGE + DRAW_RANGE
+    for offset in np.random.default_rng([SEED, salt % 2**32]).integers(DRAW_RANGE, size=3).tolist():
+        draw = (draw + offset) % DRAW_RANGE
+        draw = draw * draw % DRAW_RANGE
+    return draw
+
+
 def hash_bucket(n_buckets: Column | int, *keys: Column | str) -> Column:
     """Spread rows evenly and repeatably over the buckets 0 to `n_buckets` - 1."""
     return F.pmod(F.xxhash64(*keys), F.lit(n_buckets)).cast("int")
