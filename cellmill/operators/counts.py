@@ -11,12 +11,17 @@ from pyspark.sql import functions as F
 from cellmill.operators.genes import catalog, name_genes
 from cellmill.operators.joins import broadcast_if_small
 from cellmill.operators.matrix import CellMatrix
+from cellmill.settings import SEED
 from cellmill.workspace import materialize
 
 CELL_POSITION = ["library_id", "cell_idx"]
 ENTRY_POSITION = [*CELL_POSITION, "feature_idx"]
 FEATURE_KEY = ["dataset", "feature_idx"]
 
+# A cell with more entries than this is flooded with repeats. A small sample is enough to notice.
+FLOOD_ROWS = 1_000_000
+_FLOOD_SAMPLE = 1e-4
+
 
 def pct_mito() -> Column:
     """The mitochondrial percentage of a cell's counts; null for an empty cell."""
@@ -30,16 +35,21 @@ def assemble_matrix(
 
     The same aggregation yields each cell's quality metrics: `n_genes`, `total_counts`,
     `total_counts_mt` and `pct_counts_mt`. They describe the raw cell and stay as they are under
-    later filters.
+    later filters. If `counts` have a `cell_id`, it tells apart the cells that share a key.
     """
-    detected = counts.groupBy(*key).agg(
+    owner = [F.col("cell_id").alias("_owner")] if "cell_id" in counts.columns else []
+    detected = counts.groupBy(*(F.col(name).alias(f"_{name}") for name in key), *owner).agg(
         F.count("*").alias("n_genes"),
         F.sum("umi_count").alias("total_counts"),
         F.expr("sum(umi_count) FILTER (WHERE is_mito)").alias("total_counts_mt"),
         F.collect_list(F.struct("gene_id", "umi_count")).alias("entries"),
     )
+    # As a range, the id is no join key, so the counts stay in the partitions that `key` gave them.
+    matches = [F.col(name) == F.col(f"_{name}") for name in key]
+    matches += [F.col("cell_id").between(F.col("_owner"), F.col("_owner"))] if owner else []
     rows = (
-        cells.join(detected.hint("merge"), list(key), "left")
+        cells.join(detected.hint("merge"), matches, "left")
+        .drop("_owner", *(f"_{name}" for name in key))
         .fillna(0, ["n_genes", "total_counts", "total_counts_mt"])
         .withColumns({"pct_counts_mt": pct_mito(), "entries": F.coalesce("entries", F.array())})
     )
@@ -54,6 +64,17 @@ def add_up_entries(entries: DataFrame, *more: Column) -> DataFrame:
     return entries.where("umi_count > 0").groupBy(*ENTRY_POSITION).agg(F.sum("umi_count").alias("umi_count"), *more)
 
 
+def _by_cell(entries: DataFrame) -> DataFrame:
+    """The positive entries, partitioned by cell: one shuffle then serves summing, joining and gathering.
+
+    Only if some cell is flooded are positions summed in a shuffle before that, which spreads its rows.
+    """
+    positive = entries.where("umi_count > 0").select(*ENTRY_POSITION, "umi_count")
+    sampled = entries.select(*CELL_POSITION).sample(_FLOOD_SAMPLE, SEED).groupBy(*CELL_POSITION).count()
+    is_even = sampled.where(F.col("count") > FLOOD_ROWS * _FLOOD_SAMPLE).count() == 0
+    return (positive if is_even else add_up_entries(positive)).repartition(*CELL_POSITION)
+
+
 @dataclass(frozen=True)
 class MatrixIndex:
     """What the positions in matrix entries refer to: cells by library, and genes by dataset."""
@@ -79,12 +100,12 @@ class MatrixIndex:
 
     def counts(self, entries: DataFrame) -> DataFrame:
         """One row per cell and detected gene, with its raw `umi_count`."""
-        return self.resolve(add_up_entries(entries))
+        return self.resolve(add_up_entries(_by_cell(entries)))
 
     def matrix(self, entries: DataFrame, cells: DataFrame | None = None) -> CellMatrix:
         """The raw counts of all cells, empty ones included. `cells` may bring more columns, such as labels."""
         cells = self.cells if cells is None else cells
-        return assemble_matrix(cells, self.genes, self.counts(entries), ["cell_id"], self.n_features)
+        return assemble_matrix(cells, self.genes, self.counts(entries), CELL_POSITION, self.n_features)
 
 
 def audit_entries(entries: DataFrame, barcodes: DataFrame, features: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from cellmill.queries.inputs import Inputs
 from cellmill.session import create_session
 from tests import made_up
 
+SHARED_STAGES = ["raw", "filtered", "preprocessed", "learnable_cells"]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -33,7 +35,7 @@ def spark(tmp_path_factory):
 def shared_stages():
     """Many queries start from the same matrix; computing it once per folder keeps the suite quick."""
     with pytest.MonkeyPatch.context() as patch:
-        for stage in ("raw", "filtered", "preprocessed", "learnable_cells"):
+        for stage in SHARED_STAGES:
             patch.setattr(Inputs, stage, functools.cache(getattr(Inputs, stage)))
         yield
 
@@ -83,7 +85,9 @@ def configure(spark):
 
 @pytest.fixture
 def without_broadcasts(configure, monkeypatch):
-    """Plan as if all tables were large."""
+    """Plan as if all tables were large, and build every stage anew."""
+    for stage in SHARED_STAGES:
+        monkeypatch.setattr(Inputs, stage, getattr(Inputs, stage).__wrapped__)
     monkeypatch.setattr("cellmill.operators.joins.BROADCAST_LIMIT", 0)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from cellmill.queries import catalog
+from cellmill.queries.inputs import Inputs
 
 
 def physical_plan(frame) -> str:
@@ -21,6 +22,20 @@ def test_counting_reads_only_what_it_needs(spark, odd_data):
     assert "delivered_at" not in plan and "collect_list" not in plan
 
 
+@pytest.mark.parametrize("name", ["count_matrix", "cell_qc_metrics"])
+def test_entries_are_shuffled_once(spark, odd_data, configure, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = physical_plan(catalog()[name](spark, odd_data))
+    assert len(re.findall(r"\) Exchange\nInput.*(umi_count|total_counts|sum#)", plan)) == 1
+
+
+def test_a_flooded_cell_is_summed_before_it_is_gathered(spark, odd_data):
+    flood = spark.range(3_000_000).selectExpr("8L library_id", "1L cell_idx", "3L feature_idx", "1 umi_count")
+    counts = Inputs(spark, odd_data).index().counts(flood)
+    assert "sum#" in re.findall(r"\) Exchange\nInput.*", physical_plan(counts))[0]
+    assert counts.select("gene", "umi_count").collect() == [("G0", 3_000_000)]
+
+
 @pytest.mark.parametrize("name", ["log_normalize", "scale_expression", "union_feature_vectors"])
 def test_an_assembled_matrix_is_never_shuffled_again(spark, odd_data, name):
     shuffled = re.findall(r"\) Exchange\nInput.*", physical_plan(catalog()[name](spark, odd_data)))
