@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,18 +24,30 @@ class KeyedTable:
 
     So an upsert costs as much as its batch, not as the table. A batch exists once Spark has marked
     its folder as complete: one that was cut short stays invisible, and one that is offered again is
-    ignored. Nothing is ever overwritten. Reading starts at the latest snapshot, if there is one.
+    ignored. Nothing is ever overwritten. Reading starts at the latest snapshot, and a new one is
+    written after `max_changes` batches, so a read opens a bounded number of folders.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     key: Sequence[str]
+    max_changes: int = 8
 
-    def _batches(self, kind: str = "*") -> dict[int, str]:
-        """The folder of each complete batch."""
-        markers = filesystem.find(self.spark, self.folder, f"{kind}/batch=*/attempt=*/_SUCCESS")
-        return {int(filesystem.partition_value(path, "batch")): path.removesuffix("/_SUCCESS") for path in markers}
+    def _newest_first(self, kind: str, after: int = -1) -> Iterator[tuple[int, str]]:
+        """The complete batches after a given one, with their folders. A batch is looked into only when asked for."""
+        listed = filesystem.find(self.spark, self.folder, f"{kind}/batch=*")
+        for batch in sorted((int(filesystem.partition_value(path, "batch")) for path in listed), reverse=True):
+            if batch > after and (markers := self._markers(kind, batch)):
+                yield batch, markers[0].removesuffix("/_SUCCESS")
+
+    def _markers(self, kind: str, batch: int) -> list[str]:
+        return filesystem.find(self.spark, self.folder, f"{kind}/batch={batch}/attempt=*/_SUCCESS")
+
+    def _current(self) -> tuple[dict[int, str], dict[int, str]]:
+        """The folders of the latest snapshot, if any, and of the changes since, by batch."""
+        snapshot = dict(islice(self._newest_first(_SNAPSHOTS), 1))
+        return snapshot, dict(self._newest_first(_CHANGES, after=max(snapshot, default=-1)))
 
     def _write(self, rows: DataFrame, kind: str, batch: int) -> None:
         path = f"{self.folder}/{kind}/batch={batch}/attempt={uuid.uuid4().hex}"
@@ -49,30 +62,29 @@ class KeyedTable:
 
     def is_new(self) -> bool:
         """Whether no batch is stored yet."""
-        return not self._batches()
+        return not any(self._current())
 
     def has(self, batch: int) -> bool:
         """Whether a batch is stored."""
-        return batch in self._batches()
+        return bool(self._markers("*", batch))
 
     def upsert(self, rows: DataFrame, batch: int, is_whole: bool = False) -> None:
         """Insert or replace `rows`, which hold each key at most once. New batches must come in order.
 
         `is_whole` says that the rows are the entire table, which makes them a snapshot.
         """
-        done = self._batches()
-        if batch in done:
+        if self.has(batch):
             return
-        if done and batch < max(done):
-            raise ValueError(f"Batch {batch} comes too late: {self.folder} already holds batch {max(done)}.")
+        snapshot, changes = self._current()
+        if (latest := max(snapshot | changes, default=batch)) > batch:
+            raise ValueError(f"Batch {batch} comes too late: {self.folder} already holds batch {latest}.")
         self._write(rows, _SNAPSHOTS if is_whole else _CHANGES, batch)
+        if len(changes) + 1 >= self.max_changes:
+            self.compact()
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match `keys`, a table of some or all key columns."""
-        snapshots = self._batches(_SNAPSHOTS)
-        start = max(snapshots, default=-1)
-        snapshot = [folder for batch, folder in snapshots.items() if batch == start]
-        changes = [folder for batch, folder in self._batches(_CHANGES).items() if batch > start]
+        snapshot, changes = (list(folders.values()) for folders in self._current())
         versions = union_all([self._versions(_SNAPSHOTS, snapshot), self._versions(_CHANGES, changes)])
         if keys is not None:
             versions = versions.join(keys, keys.columns, "left_semi")
@@ -82,6 +94,5 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Write a snapshot, so that reading no longer needs the batches so far. Their folders are left alone."""
-        done = self._batches()
-        if done and max(done) not in self._batches(_SNAPSHOTS):
-            self._write(self.read(), _SNAPSHOTS, max(done))
+        if changes := self._current()[1]:
+            self._write(self.read(), _SNAPSHOTS, max(changes))

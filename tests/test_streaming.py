@@ -78,3 +78,11 @@ def test_keyed_table_takes_each_complete_batch_once(spark, tmp_path: Path):
     table.compact()
     assert upsert(11, c=3) == {"a": 1, "b": None, "c": 3}
     assert not any("batch=1/" in path for path in table.read().inputFiles())
+
+
+def test_a_read_opens_few_folders_after_fifty_batches(spark, tmp_path: Path):
+    table = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"])
+    for batch in range(50):
+        table.upsert(small_table(spark, [(batch % 20, batch)], table.schema), batch)
+    assert dict(table.read().collect()) == {batch % 20: batch for batch in range(50)}
+    assert len({Path(path).parent for path in table.read().inputFiles()}) <= table.max_changes
