@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from cellmill.models import CLASSIFIERS
+from cellmill.models import CLASSIFIERS, NearestNeighbors
 from cellmill.plans.ingest import ingest_folders
 from cellmill.plans.prepare import ANNOTATED, BOTH, NOT_ANNOTATED, Preparation, any_processed
 from cellmill.plans.study import CROSS, SAME, Study, succeeded
@@ -17,12 +17,21 @@ from cellmill.queries import catalog
 from cellmill.queries.inputs import REFERENCES
 from cellmill.session import create_session
 from cellmill.settings import Settings
+from cellmill.sources.delivery_store import DeliveryStore, any_loaded
 from cellmill.sources.tables import Tables
 
 
 def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> bool:
-    ingest_folders(spark, arguments.tables, arguments.matrix_folders, arguments.export_folders, arguments.label_column)
-    return True
+    folders = arguments.matrix_folders, arguments.export_folders
+    outcome = ingest_folders(spark, arguments.tables, *folders, arguments.label_column)
+    outcome.show(100, truncate=False)
+    return any_loaded(outcome)
+
+
+def _deliver(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    outcome = DeliveryStore(spark, arguments.tables).load(arguments.matrix_folders)
+    outcome.show(100, truncate=False)
+    return any_loaded(outcome)
 
 
 def _prepare(spark: SparkSession, arguments: argparse.Namespace) -> bool:
@@ -36,7 +45,10 @@ def _prepare(spark: SparkSession, arguments: argparse.Namespace) -> bool:
 def _learn(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     references = dict.fromkeys(REFERENCES, arguments.reference) if arguments.reference else REFERENCES
     classifiers = {name: CLASSIFIERS[name] for name in arguments.models}
-    study = Study(arguments.output, Tables(spark, arguments.tables)["label_map"], references, classifiers)
+    if "nearest_neighbors" in classifiers:
+        classifiers["nearest_neighbors"] = NearestNeighbors(recall=arguments.recall)
+    settings = Settings(transfer_recall=arguments.recall)
+    study = Study(arguments.output, Tables(spark, arguments.tables)["label_map"], references, classifiers, settings)
     outcome = study.run(arguments.approach, arguments.analysis)
     outcome.show(100, truncate=False)
     return succeeded(outcome)
@@ -75,6 +87,7 @@ def _parser() -> argparse.ArgumentParser:
     learning = argparse.ArgumentParser(add_help=False)
     learning.add_argument("--analysis", choices=[SAME, CROSS, BOTH], default=BOTH)
     learning.add_argument("--reference", help="the dataset to train on")
+    learning.add_argument("--recall", type=float, help="let neighbors that are found approximately vote, e.g. 0.95")
     learning.add_argument("--models", nargs="+", choices=list(CLASSIFIERS), default=list(CLASSIFIERS))
 
     parser = argparse.ArgumentParser(prog="cellmill", description=__doc__)
@@ -89,6 +102,8 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--matrix-folders", help="holds a matrix folder per unlabeled dataset")
     ingest.add_argument("--export-folders", help="holds a folder of CSV exports per labeled dataset")
     ingest.add_argument("--label-column", default="annotation", help="the metadata column with the cell types")
+    deliver = command("deliver", _deliver, [common], "add new and changed matrix folders to a store of deliveries")
+    deliver.add_argument("--matrix-folders", required=True, help="holds a matrix folder per delivery")
     command("prepare", _prepare, [staged, preparing], "label, normalize, reduce and store the listed datasets")
     command("learn", _learn, [staged, learning], "benchmark the models on the stored datasets")
     command("study", _study, [staged, preparing, learning], "prepare, then learn")

@@ -2,19 +2,33 @@
 
 from __future__ import annotations
 
+import logging
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cellmill.operators.joins import small_table, union_all
 from cellmill.operators.ordering import running_totals
-from cellmill.plans.prepare import SOURCE_TABLES
+from cellmill.plans.prepare import ANNOTATED, NOT_ANNOTATED, SOURCE_TABLES
 from cellmill.sources.dense_exports import read_folders
-from cellmill.sources.matrix_folders import Deliveries
+from cellmill.sources.matrix_folders import LIBRARY_DIGITS, Deliveries
 from cellmill.sources.tables import SCHEMAS
+from cellmill.sources.text_files import write_report
 from cellmill.vocabulary import blood_label_map, blood_marker_sets
 from cellmill.workspace import materialize
 
+log = logging.getLogger(__name__)
+
+
+def _with_whole_counts(deliveries: Deliveries) -> Deliveries:
+    """Also reject the deliveries whose values are not molecule counts, such as normalized ones."""
+    odd = deliveries.entries().where(f"umi_count % 1 != 0 OR umi_count >= {2**31}").select("delivery").distinct()
+    checks = deliveries.checks.join(odd.withColumn("fault", F.lit("not_counts")), "delivery", "left")
+    checks = checks.withColumn("status", F.coalesce("fault", "status")).drop("fault")
+    return replace(deliveries, checks=materialize(checks))
+
 
 def _sparse_tables(deliveries: Deliveries) -> dict[str, DataFrame]:
     """Every delivery becomes a dataset with one library."""
@@ -41,21 +55,36 @@ def ingest_folders(
     matrix_root: str | None = None,
     export_root: str | None = None,
     label_column: str = "annotation",
-) -> None:
+) -> DataFrame:
     """Write a new set of input tables, with the marker dictionary and label map for human blood.
 
     Each folder in `matrix_root` is an unlabeled dataset in matrix format. Each in `export_root` is
     a labeled one with `expression.csv` and `metadata.csv`, the labels being in `label_column`.
+    A broken folder is set aside and the rest are loaded. Gives, and writes to `ingest.csv`, every
+    folder's `status`: 'ok' or what is wrong with it.
     """
     tables = {name: small_table(spark, [], schema) for name, schema in SCHEMAS.items()}
     tables |= {"marker_sets": blood_marker_sets(spark), "label_map": blood_label_map(spark)}
+    rejected = []
     if matrix_root:
-        tables |= _sparse_tables(Deliveries.load(spark, matrix_root, depth=1))
+        deliveries = _with_whole_counts(Deliveries.inspect(spark, matrix_root, 1, LIBRARY_DIGITS))
+        rejected += [(row.delivery, NOT_ANNOTATED, row.status) for row in deliveries.rejected().collect()]
+        tables |= _sparse_tables(deliveries)
     if export_root:
-        tables |= _dense_tables(*read_folders(spark, export_root, annotation=label_column))
+        exports = read_folders(
+            spark, export_root, lambda name, reason: rejected.append((name, ANNOTATED, reason)), annotation=label_column
+        )
+        tables |= _dense_tables(*exports)
     tables["datasets"] = union_all(
         tables[source].select("dataset", F.lit(approach).alias("approach")).distinct()
         for approach, source in SOURCE_TABLES.items()
     )
     for name, rows in tables.items():
         rows.to(StructType.fromDDL(SCHEMAS[name])).write.parquet(f"{tables_folder}/{name}.parquet")
+
+    for name, _, reason in rejected:
+        log.warning("%s is set aside: %s", name, reason)
+    loaded = tables["datasets"].withColumn("status", F.lit("ok"))
+    outcome = materialize(loaded.union(small_table(spark, rejected, "dataset string, approach string, status string")))
+    write_report(outcome, tables_folder, "ingest.csv", ["approach", "dataset"])
+    return outcome

@@ -1,7 +1,8 @@
 """Ready-made queries and jobs over a folder of input tables.
 
 Each is a function `(spark, data_dir) -> DataFrame`. Those that write files also take `output`; by
-default they use a new folder below `spark.checkpoint.dir`.
+default they use a new folder below `spark.checkpoint.dir`. Where a rerun can't replace a result, it
+writes the next `version=N` beside it, and the highest version is the current one.
 """
 
 from __future__ import annotations

@@ -12,6 +12,7 @@ from cellmill.models.training import Classifier, TrainingSet, fit_and_predict
 from cellmill.models.validation import cross_validate
 from cellmill.operators.labels import is_known
 from cellmill.queries.inputs import REFERENCE_STUDY, Inputs, output_folder
+from cellmill.sources.filesystem import new_version
 
 
 def _training_cells(inputs: Inputs) -> DataFrame:
@@ -101,7 +102,7 @@ def calibrate_margin_classifier(spark: SparkSession, data_dir: str) -> DataFrame
 
 def score_with_saved_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save a naive Bayes `model`, write the other studies' `labels` from the saved copy, and summarize them."""
-    inputs, output = Inputs(spark, data_dir), output_folder(spark, output, "scoring")
+    inputs, output = Inputs(spark, data_dir), new_version(spark, output_folder(spark, output, "scoring"))
     NaiveBayes().train(_training_cells(inputs)).save(f"{output}/model")
     labeled = NaiveBayesModel.load(spark, f"{output}/model").predict(_other_cells(inputs)).selectExpr(
         "cell_id",

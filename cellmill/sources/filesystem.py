@@ -5,9 +5,10 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from urllib.parse import unquote
 
+from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import SparkSession
 
 
@@ -29,6 +30,38 @@ def partition_value(path: str, column: str) -> str:
     return unquote(path.rpartition(f"/{column}=")[2].partition("/")[0])
 
 
+def new_version(spark: SparkSession, folder: str) -> str:
+    """An unused path `folder`/version=N for a result that takes the place of earlier ones without touching them."""
+    numbers = [int(partition_value(path, "version")) for path in find(spark, folder, "version=*")]
+    return f"{folder}/version={max(numbers, default=0) + 1}"
+
+
+def latest_version(spark: SparkSession, folder: str) -> str | None:
+    """The newest table that was completely written to a `new_version` of `folder`, if any."""
+    complete = [path.removesuffix("/_SUCCESS") for path in find(spark, folder, "version=*/_SUCCESS")]
+    return max(complete, key=lambda path: int(partition_value(path, "version")), default=None)
+
+
+def concatenate(spark: SparkSession, parts: list[str]) -> str:
+    """Join staged files into one, and give its path. Where the file system can, it does so without copying."""
+    (system, first), others = _locate(spark, parts[0]), [_locate(spark, part)[1] for part in parts[1:]]
+    if not others:
+        return parts[0]
+    hadoop = spark._jvm.org.apache.hadoop
+    sources = spark.sparkContext._gateway.new_array(hadoop.fs.Path, len(others))
+    sources[:] = others
+    try:
+        system.concat(first, sources)
+        return parts[0]
+    except UnsupportedOperationException:
+        joined = first.suffix(".joined")
+        with closing(system.create(joined)) as sink:
+            for part in (first, *others):
+                with closing(system.open(part)) as source:
+                    source.transferTo(sink)
+        return joined.toString()
+
+
 def publish(spark: SparkSession, staged: str, target: str) -> None:
     """Move a finished file to its final name, where it takes the place of an earlier version."""
     system, source = _locate(spark, staged)

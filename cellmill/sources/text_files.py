@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,13 +25,15 @@ def relative_path(folder: str) -> Column:
     return F.substr(plain_path("path"), F.lit(len(folder) + 2))
 
 
-def read_lines(spark: SparkSession, folder: str, names: str) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, names: str, skip_damage: bool = False) -> DataFrame:
     """`path`, `line_no` and `content` of the files, plain or compressed, at any depth that match `names`.
 
     Large plain files are read in parallel splits, so `line_no` rises through a file but has gaps.
-    The path is a URI.
+    The path is a URI. With `skip_damage`, a damaged file ends early instead of failing the job, which
+    is safe only for formats that state their own size.
     """
-    files = spark.read.options(recursiveFileLookup=True, pathGlobFilter=names).text(folder)
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=names, ignoreCorruptFiles=skip_damage)
+    files = reader.text(folder)
     row_in_task = F.monotonically_increasing_id() % 2**33
     return materialize(
         files.select(
@@ -45,19 +48,26 @@ def write_lines(lines: DataFrame, folder: str, compress: bool = False) -> None:
     """Write `content`, in `line_no` order, to the files that the relative `path` names below `folder`.
 
     Files are written side by side and appear whole, in the place of any earlier version. With
-    `compress` they are gzipped and get the ending `.gz`.
+    `compress` they are gzipped and get the ending `.gz`. If the lines have a `part`, a number that
+    never falls along a file, each part is sorted and written by a task of its own, and the finished
+    parts are joined.
     """
     spark = lines.sparkSession
-    ordered = lines.select("path", "line_no", "content").repartition("path").sortWithinPartitions("path", "line_no")
+    part = F.coalesce("part", F.lit(0)) if "part" in lines.columns else F.lit(0)
+    pieces = lines.select(F.format_string("%s %012d", "path", part).alias("piece"), "line_no", "content")
+    ordered = pieces.repartition("piece").sortWithinPartitions("piece", "line_no")
 
-    def publish(staged: str) -> None:
-        name = filesystem.partition_value(staged, "path") + (".gz" if compress else "")
-        filesystem.publish(spark, staged, f"{folder}/{name}")
+    def publish(name: str) -> None:
+        target = f"{folder}/{name}.gz" if compress else f"{folder}/{name}"
+        filesystem.publish(spark, filesystem.concatenate(spark, staged[name]), target)
 
     with filesystem.temporary_folder(spark, folder, "_staging") as staging:
-        writer = ordered.drop("line_no").write.partitionBy("path")
+        writer = ordered.drop("line_no").write.partitionBy("piece")
         writer.text(f"{staging}/files", compression="gzip" if compress else "none")
-        concurrently(spark, publish, filesystem.find(spark, staging, "files/path=*/part-*"))
+        staged = defaultdict(list)
+        for path in filesystem.find(spark, staging, "files/piece=*/part-*"):
+            staged[filesystem.partition_value(path, "piece").rpartition(" ")[0]].append(path)
+        concurrently(spark, publish, staged)
 
 
 def folder_name(key: str, value: Column | str | None = None) -> Column:

@@ -19,17 +19,22 @@ N_CELLS = 45
 def tables(spark, tmp_path_factory):
     folder, random = tmp_path_factory.mktemp("files"), np.random.default_rng(2)
     counts = np.array([made_up.expression(random, cell % 3) for cell in range(N_CELLS)]).T
-    entries = [f"{gene + 1} {cell + 1} {counts[gene, cell]}" for gene, cell in zip(*counts.nonzero())]
+    entries = [f"{gene + 1} {cell + 1} {counts[gene, cell]}.0" for gene, cell in zip(*counts.nonzero())]
     matrix_files = {
         "fresh/outs/matrix.mtx.gz": "\n".join([f"{len(GENES)} {N_CELLS} {len(entries)}", *entries]),
         "fresh/outs/genes.tsv": "\n".join(f"id\t{gene}" for gene in GENES),
         "fresh/outs/barcodes.tsv": "\n".join(f"C{cell}" for cell in range(N_CELLS)),
+        "misnamed/GSM1_matrix.mtx": "1 1 0",
+        "normalized/matrix.mtx": "1 1 1\n1 1 0.37",
+        "normalized/genes.tsv": "id\tA",
+        "normalized/barcodes.tsv": "C0",
     }
     kinds = {f"C{cell}": "TBN"[cell % 3] for cell in range(N_CELLS)}
     metadata = pd.DataFrame({"origin.name": "x", "kind": kinds})
     export_files = {
         "curated/expression.csv": pd.DataFrame(counts).add_prefix("C").assign(gene_id=GENES).to_csv(index=False),
         "curated/metadata.csv": metadata.to_csv(),
+        "unlabeled/expression.csv": "C0,gene_id\n1,A",
     }
     sources = ["--matrix-folders", lay_out(folder / "matrices", matrix_files)]
     sources += ["--export-folders", lay_out(folder / "exports", export_files)]
@@ -37,6 +42,12 @@ def tables(spark, tmp_path_factory):
     return str(folder / "tables")
 
 
+def test_broken_folders_are_set_aside_with_their_reason(tables):
+    status = pd.read_csv(f"{tables}/ingest.csv").set_index("dataset").status.to_dict()
+    assert status.pop("unlabeled").endswith("has no metadata.csv.")
+    assert status == {"curated": "ok", "fresh": "ok", "misnamed": "missing_file", "normalized": "not_counts"}
+
+
 def test_study_from_ingested_files(spark, tables, tmp_path):
     options = ["--analysis", "same", "--models", "naive_bayes", "--figures"]
     assert main(["study", "--tables", tables, "--output", str(tmp_path), *options]) == 0

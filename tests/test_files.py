@@ -1,5 +1,6 @@
 """Matrix folders, export folders and the store on disk. The file contents are made up for the tests."""
 
+import gzip
 from itertools import permutations
 
 import pytest
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 from cellmill.operators.variable_genes import scale_variable_genes
 from cellmill.queries import ingest
 from cellmill.queries.inputs import Inputs
+from cellmill.sources.delivery_store import DeliveryStore, any_loaded
 from cellmill.sources.dense_exports import ExportFolderError, read_folders
+from cellmill.sources.filesystem import latest_version
 from cellmill.sources.matrix_folders import Deliveries, MatrixFolderError, export_libraries
 from cellmill.sources.store import FULL, HVG, EmptyStoreError, ProcessedStore
 from cellmill.sources.text_files import read_lines, write_lines
@@ -53,6 +56,41 @@ def test_a_folder_without_matrix_files_is_an_error(spark, tmp_path):
         Deliveries.load(spark, str(tmp_path / "nowhere"))
 
 
+def test_a_folder_without_recognized_files_is_not_overlooked(spark, tmp_path):
+    files = {f"good/{name}": text for name, text in MATRIX_FILES.items()} | {"other/GSM1_matrix.mtx": "1 1 0"}
+    with pytest.raises(MatrixFolderError, match="other: missing_file"):
+        Deliveries.load(spark, lay_out(tmp_path, files), depth=1)
+
+
+def test_deliveries_are_stored_once_and_repairs_clear_rejections(spark, tmp_path):
+    real = "%%MatrixMarket matrix coordinate real general\n3 2 3\n1 1 5.0\n1 1 25e-1\n3 2 .5\n"
+    files = {f"{folder}/{name}": text for folder in ("whole", "real", "damaged") for name, text in MATRIX_FILES.items()}
+    root = lay_out(tmp_path / "in", files | {"real/deep/er/matrix.mtx.gz": real})
+    (tmp_path / "in/damaged/deep/er/matrix.mtx.gz").write_text("no gzip data")
+    store = DeliveryStore(spark, str(tmp_path / "store"))
+    assert sorted(store.load(root).collect()) == [
+        ("damaged", "missing_file", None, None, None, None),
+        ("real", "ok", 2, 3, 2, 8.0),
+        ("whole", "ok", 2, 3, 3, 10.0),
+    ]
+
+    lay_out(tmp_path / "in", files | {"real/deep/er/matrix.mtx.gz": "3 2 1.0\n1 1 1\n"})
+    assert any_loaded(store.load(root))
+    statuses = dict(store.status().select("delivery", "status").collect())
+    assert statuses == {"damaged": "ok", "real": "malformed", "whole": "ok"}
+    assert dict(store.table("counts").groupBy("delivery").sum("umi_count").collect()) == {"damaged": 10, "whole": 10}
+    assert spark.read.parquet(str(tmp_path / "store/counts")).where("delivery = 'whole'").count() == 3
+
+
+@pytest.mark.parametrize("compress", [False, True])
+def test_a_file_written_in_parts_is_joined_in_order(spark, tmp_path, compress):
+    lines = spark.range(600).selectExpr("'big.txt' path", "id DIV 50 AS part", "id line_no", "string(id) content")
+    write_lines(lines.orderBy(F.xxhash64("line_no")), str(tmp_path), compress)
+    (written,) = tmp_path.glob("[!.]*")
+    data = gzip.decompress(written.read_bytes()) if compress else written.read_bytes()
+    assert list(map(int, data.split())) == list(range(600))
+
+
 def test_exported_libraries_are_ordinary_matrix_folders(spark, odd_data, tmp_path):
     export_libraries(Inputs(spark, odd_data).raw(), str(tmp_path), compressed=())
     folder = tmp_path / "dataset=blood_core" / "library_id=8"
@@ -74,7 +112,8 @@ def test_an_export_folder_needs_both_kinds_of_file(spark, tmp_path, present, abs
 
 def test_rejected_input_is_set_aside_with_its_reason(spark, odd_data, tmp_path):
     ingest.read_matrix_deliveries(spark, odd_data, str(tmp_path / "sparse"))
-    reasons = dict(spark.read.parquet(str(tmp_path / "sparse" / "rejected")).select("delivery", "reason").collect())
+    set_aside = spark.read.parquet(str(tmp_path / "sparse/rejected/version=1"))
+    reasons = dict(set_aside.select("delivery", "reason").collect())
     assert reasons == {
         **dict.fromkeys(["blank_file", "stray", "void"], "missing_file"),
         **dict.fromkeys(["only_comments", "garbled", "too_long", "tabbed", "no_tab"], "malformed"),
@@ -82,10 +121,16 @@ def test_rejected_input_is_set_aside_with_its_reason(spark, odd_data, tmp_path):
         **dict.fromkeys(["beyond", "position_zero"], "out_of_range"),
     }
     ingest.read_expression_exports(spark, odd_data, str(tmp_path / "dense"))
-    rejected = spark.read.parquet(str(tmp_path / "dense" / "rejected")).groupBy("reason", "content").count()
+    rejected = spark.read.parquet(str(tmp_path / "dense/rejected/version=1")).groupBy("reason", "content").count()
     assert sorted(rejected.collect()) == [("field_count", "G999,oops,1", 6), ("no_gene_column", "c1,c2,gene", 1)]
 
 
+def test_a_rerun_on_repaired_exports_leaves_no_rejects(spark, odd_data, empty_data, tmp_path):
+    for data in (odd_data, empty_data):
+        ingest.read_expression_exports(spark, data, str(tmp_path))
+    assert spark.read.parquet(latest_version(spark, str(tmp_path / "rejected"))).isEmpty()
+
+
 def test_store_replaces_one_dataset_and_hides_an_unfinished_one(spark, odd_data, tmp_path):
     inputs, store = Inputs(spark, odd_data), ProcessedStore(spark, str(tmp_path))
     with pytest.raises(EmptyStoreError, match="Prepare the datasets first"):
