@@ -12,6 +12,9 @@ from cellmill.workspace import concurrently, materialize, own_scratch, shared_fo
 STEPWISE = [
     "prepare_marker_annotated_datasets",
     "cross_dataset_benchmark",
+    "annotate_new_datasets",
+    "place_on_reference_map",
+    "nearest_reference_approx",
     "transfer_gene_set_study",
     "matrix_folder_round_trip",
     "annotated_folder_import",
