@@ -44,6 +44,7 @@ log = logging.getLogger(__name__)
 
 KNN_TRANSFER = "knn_transfer"
 TRANSFERS = [KNN_TRANSFER, "projection_transfer"]
+_TOO_FEW_GENES = "too few shared variable genes"
 RESULT_SCHEMA = "run_name string, model string, n_train bigint, n_test bigint, n_genes bigint, " + ", ".join(
     f"{measure} double" for measure in LEADERBOARD_MEASURES
 )
@@ -69,8 +70,11 @@ class Benchmark:
 
     def run(self, runs: Sequence[Run]) -> DataFrame:
         """One row per run and model, as in `RESULT_SCHEMA`."""
-        if not runs:
+        if not runs or self.features.reference is None:
             log.warning("There is nothing to benchmark.")
+            planned = [(run.name, model, _TOO_FEW_GENES) for run in runs for model in [*self.classifiers, *TRANSFERS]]
+            skipped = small_table(self._spark, planned, "run_name string, model string, reason string")
+            write_report(skipped, self.output, "skipped.csv", MODEL_KEY)
             return small_table(self._spark, [], RESULT_SCHEMA)
 
         design = self._design(runs)
@@ -193,7 +197,8 @@ class Benchmark:
             genes = self.features.scaled.genes
             transfer = partial(transfer_by_projection, n_components=self.settings.n_components)
         pairing = self.features.normalized.aligned(materialize(gene_sets.shared_genes(genes, pairs)), n_runs)
-        labeled = transfer(pairing.join_cells(members.withColumnRenamed("run_name", "dataset")).materialized())
+        pairing = pairing.join_cells(members.withColumnRenamed("run_name", "dataset")).materialized()
+        labeled = transfer(pairing, recall=self.settings.transfer_recall)
         return materialize(
             labeled.selectExpr("dataset AS run_name", f"'{method}' AS model", "'test' AS stage", "cell_id", *LABELS)
         )
@@ -203,7 +208,7 @@ class Benchmark:
         models = F.when(F.col("with_transfer"), F.lit([*self.classifiers, *TRANSFERS]))
         planned = design.withColumn("model", F.explode(models.otherwise(F.lit(list(self.classifiers)))))
         reason = f"""CASE
-            WHEN NOT has_genes THEN 'too few shared variable genes'
+            WHEN NOT has_genes THEN '{_TOO_FEW_GENES}'
             WHEN n_test = 0 THEN 'no test cells'
             WHEN model = '{KNN_TRANSFER}' THEN 'too few shared genes'
             ELSE 'no principal component'

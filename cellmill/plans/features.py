@@ -35,7 +35,7 @@ class Features:
     scaled: CellMatrix
     """The cells of known type over the chosen genes."""
     n_genes: Mapping[str, int]
-    """The number of chosen genes in each dataset that has any."""
+    """The number of chosen genes in each dataset that has cells, be it 0."""
     reference: str | None
     is_union: bool
 
@@ -43,6 +43,7 @@ class Features:
     def _of(cls, normalized: CellMatrix, scaled: CellMatrix, preferred: str, is_union: bool) -> Features:
         n_genes = dict(scaled.genes.groupBy("dataset").count().collect())
         reference = preferred if preferred in n_genes else min(n_genes, default=None)
+        n_genes = {row.dataset: 0 for row in normalized.cell_counts().collect()} | n_genes
         return cls(normalized.select_cells(), scaled.select_cells("cell_type"), n_genes, reference, is_union)
 
     @classmethod
@@ -63,10 +64,13 @@ class Features:
 
     def same_dataset_runs(self) -> list[Run]:
         """The classifiers on a split of the reference."""
-        return [Run(SAME_DATASET, self.reference, with_transfer=False)] if self.n_genes else []
+        return [Run(SAME_DATASET, self.reference, with_transfer=False)] if self.reference is not None else []
 
     def cross_dataset_runs(self) -> list[Run]:
-        """Classifiers and transfer on each other dataset; with union genes also on a split of the reference."""
+        """Classifiers and transfer on each other dataset; with union genes also on a split of the reference.
+
+        A dataset without chosen genes gets a run too, so that it is reported as skipped.
+        """
         runs = [Run(name, name, with_transfer=True) for name in sorted(self.n_genes) if name != self.reference]
         if runs and self.is_union:
             runs.insert(0, Run(TRAINING_VALIDATION, self.reference, with_transfer=True))

@@ -6,15 +6,17 @@ Output folder:
     <approach>/processed/dataset=.../variant=.../     the `ProcessedStore`
     <approach>/figures/dataset=.../                   on request, the tables behind the figures
     not_annotated/annotation/dataset=.../             cluster reports
-    annotated/rejected/dataset=.../                   unreadable export files and lines
+    annotated/rejected/version=.../                   unreadable export files and lines; the last is current
 """
 
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Collection
 from dataclasses import dataclass, replace
 
+from pyspark.errors import ArithmeticException, NumberFormatException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +33,10 @@ from cellmill.operators.variable_genes import flag_variable_genes, scale_variabl
 from cellmill.plans.annotate import annotate_by_clustering
 from cellmill.plans.figures import write_figure_tables
 from cellmill.settings import DEFAULTS, Settings
+from cellmill.sources import filesystem
 from cellmill.sources.dense_exports import DenseExports
 from cellmill.sources.store import FULL, HVG, EmptyStoreError, ProcessedStore
-from cellmill.sources.tables import Tables, replace_partitions
+from cellmill.sources.tables import Tables
 from cellmill.sources.text_files import write_report
 from cellmill.workspace import concurrently, materialize, own_scratch
 
@@ -75,6 +78,13 @@ def availability(tables: Tables, approach: str = BOTH) -> DataFrame:
     return listed.join(with_data.withColumn("is_available", F.lit(True)), ["dataset", "approach"], "left").fillna(False)
 
 
+def _is_data_error(error: Exception) -> bool:
+    """Whether the rows are at fault, so that other datasets can succeed, and not the cluster or its storage."""
+    kinds = ValueError, ArithmeticError, ArithmeticException, NumberFormatException
+    in_a_task = "ValueError|ArithmeticError|LinAlgError|CANNOT_READ_FILE_FOOTER|PARQUET_COLUMN_DATA_TYPE_MISMATCH"
+    return isinstance(error, kinds) or bool(re.search(in_a_task, str(error)))
+
+
 def preprocess(raw: CellMatrix, settings: Settings = DEFAULTS) -> CellMatrix:
     """Filter and log-normalize labeled raw counts, and flag the variable genes."""
     return flag_variable_genes(log_normalize(filter_quality(raw, settings), settings), settings)
@@ -119,10 +129,17 @@ class Preparation:
 
     def _label_by_experts(self, datasets: Collection[str] | None) -> CellMatrix:
         exports = DenseExports.parse(self._read("expression_lines", datasets))
-        replace_partitions(exports.rejected(), f"{self.output}/{ANNOTATED}/rejected", "dataset")
+        self._record_rejected(exports.rejected(), datasets)
         cells = with_expert_labels(exports.cells(), self._read("cell_annotations", datasets), "inner")
         return exports.matrix(cells).materialized()
 
+    def _record_rejected(self, rejected: DataFrame, datasets: Collection[str] | None) -> None:
+        """Replace the rejects of these datasets, even by none, and carry over those of the others."""
+        spark, folder = self.tables.spark, f"{self.output}/{ANNOTATED}/rejected"
+        if datasets is not None and (earlier := filesystem.latest_version(spark, folder)):
+            rejected = rejected.unionByName(spark.read.parquet(earlier).where(~F.col("dataset").isin(list(datasets))))
+        rejected.write.parquet(filesystem.new_version(spark, folder))
+
     def _store_labeled(self, approach: str, raw: CellMatrix) -> None:
         matrix = preprocess(raw, self.settings)
         scores, axes = component_scores(scale_variable_genes(matrix, self.settings), self.settings.n_components)
@@ -176,22 +193,30 @@ class Preparation:
         write_report(summary, self.output, "summary.csv", ["approach", "dataset"])
         return summary
 
-    def _process_what_can_be(self, approach: str, datasets: list[str]) -> None:
-        """Process datasets together. If that fails, halve the list until the culprits stand alone."""
+    def _process_what_can_be(self, approach: str, datasets: list[str]) -> list[tuple[str, str]]:
+        """Process datasets together. On an error in the data, halve the list until the culprits stand alone.
+
+        Gives the culprits with their errors. Any other error ends the run, which can be resumed.
+        """
         try:
             if datasets:
                 self.process(approach, datasets)
-        except Exception:
+            return []
+        except Exception as error:
+            if not _is_data_error(error):
+                raise
             log.exception("Preparing %s failed.", ", ".join(datasets))
-            if len(datasets) > 1:
-                self._process_what_can_be(approach, datasets[: len(datasets) // 2])
-                self._process_what_can_be(approach, datasets[len(datasets) // 2 :])
+            if len(datasets) == 1:
+                return [(datasets[0], " ".join(str(error).split())[-300:])]
+        halves = datasets[: len(datasets) // 2], datasets[len(datasets) // 2 :]
+        return [failure for half in halves for failure in self._process_what_can_be(approach, half)]
 
     def run(self, approach: str = BOTH) -> DataFrame:
         """Prepare every listed dataset that the store lacks, going on past missing and failed ones.
 
         Gives each one's `status`, 'processed', 'missing' or 'failed', with its stored `n_cells` and
-        `n_genes`. To resume after a stop, run it again on the same output folder.
+        `n_genes`; `status.csv` also has the `reason` of each failure. To resume after a stop, run it
+        again on the same output folder.
         """
         spark, approaches = self.tables.spark, chosen_approaches(approach)
         listed = materialize(availability(self.tables, approach))
@@ -202,12 +227,12 @@ class Preparation:
             sizes = complete.agg(F.first(F.struct("n_cells", "n_genes"))).dropna()
             return sizes.select("dataset", F.lit(name).alias("approach"), f"{FULL}.*")
 
-        def finish(name: str) -> None:
+        def finish(name: str) -> list[tuple[str, str]]:
             wanted = listed.where((F.col("approach") == name) & F.col("is_available"))
             unfinished = wanted.join(stored(name), "dataset", "left_anti").collect()
-            self._process_what_can_be(name, sorted(row.dataset for row in unfinished))
+            return self._process_what_can_be(name, sorted(row.dataset for row in unfinished))
 
-        concurrently(spark, finish, approaches)
+        failures = [failure for part in concurrently(spark, finish, approaches) for failure in part]
         outcome = listed.join(union_all(map(stored, approaches)), ["dataset", "approach"], "left").selectExpr(
             "dataset",
             "approach",
@@ -216,7 +241,9 @@ class Preparation:
             "n_genes",
         )
         outcome = materialize(outcome)
-        write_report(outcome, self.output, "status.csv", ["approach", "dataset"])
+        explained = outcome.join(small_table(spark, failures, "dataset string, error string"), "dataset", "left")
+        reason = "IF(status = 'failed', coalesce(error, 'no cell passes the filters'), NULL) AS reason"
+        write_report(explained.selectExpr(*outcome.columns, reason), self.output, "status.csv", ["approach", "dataset"])
         self.write_summary(approach)
         if not any_processed(outcome):
             log.error("No dataset was processed.")
