@@ -17,6 +17,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """A path as a full URI, so that it means the same place to readers that don't know Spark's default file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def find(spark: SparkSession, folder: str, pattern: str, only_folders: bool = False) -> list[str]:
     """The paths below `folder` that match a glob pattern, in order."""
     literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
