@@ -64,8 +64,11 @@ def pseudonym_key(spark: SparkSession) -> bytes:
     return b"public demonstration key"
 
 
-def token_digests(codec: BytePairCodec, token_ids: Column) -> Column:
-    """Decode the ids, and give their number and the SHA-256 of the ids (32 bits, little-endian) and of the text."""
+def token_digests(codec: BytePairCodec, token_ids: Column, with_ids: bool = False) -> Column:
+    """Decode the ids, and give their number and the SHA-256 of the ids (32 bits, little-endian) and of the text.
+
+    Applied directly to `codec.encode`, this runs in the same Python worker; `with_ids` passes the ids on.
+    """
 
     def sha256(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
         return pa.array([hashlib.sha256(data[start:end]).hexdigest() for start, end in zip(offsets, offsets[1:])])
@@ -76,9 +79,10 @@ def token_digests(codec: BytePairCodec, token_ids: Column) -> Column:
             "ids_sha256": sha256(ids.flatten().to_numpy().astype("<u4"), offsets_of(sizes_of(ids))),
             "decoded_sha256": sha256(*flat_bytes(codec.decode_batch(ids))),
         }
-        return pa.record_batch(columns).to_struct_array()
+        return pa.record_batch({"token_ids": ids} | columns if with_ids else columns).to_struct_array()
 
-    return batch_udf(describe, "n_tokens long, ids_sha256 string, decoded_sha256 string", 2**18)(token_ids)
+    fields = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return batch_udf(describe, f"token_ids array<int>, {fields}" if with_ids else fields, 2**18)(token_ids)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,7 @@ from cellmill.llm.frames import document_key, let, one_per_key, private_name
 from cellmill.llm.induced_sort import sorted_suffixes
 from cellmill.llm.spill import PagedArray, PriorityQueue, SpillStore
 from cellmill.operators.joins import union_all
+from cellmill.sources import filesystem
 from cellmill.workspace import materialize, shared_folder, short_lived, short_lived_shuffles
 
 # A passage is a stretch `data` of a document, with the document's key and its offset in it.
@@ -112,7 +113,8 @@ def _repeated_spans(passages: DataFrame, length: int, sharding: Sharding) -> Dat
     n_bytes = sortable.agg(F.sum("size")).first()[0] or 0
     n_shards = max(spark.sparkContext.defaultParallelism, -(-n_bytes // sharding.shard_bytes))
     shards = sortable.repartition(n_shards, "home").sortWithinPartitions(*_PLACE).select(*_PLACE, "data")
-    search = partial(_search_shard, length=length, folder=shared_folder(spark), memory_bytes=sharding.memory_bytes)
+    folder = filesystem.uri(spark, shared_folder(spark)).replace("s3a://", "s3://")
+    search = partial(_search_shard, length=length, folder=folder, memory_bytes=sharding.memory_bytes)
     return union_all([shards.mapInArrow(search, _SPANS), *copies])
 
 
