@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmill.llm import queries
-from cellmill.llm.bpe import encode_documents
 from cellmill.llm.decontamination import decontaminate
 from cellmill.llm.pseudonyms import pseudonymize
 from cellmill.llm.simhash import drop_near_duplicates
@@ -43,9 +42,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's `token_ids`, their number, and digests of the ids and of the text decoded from them."""
     codec = queries.word_codec()
-    encoded = encode_documents(docs, codec).select("doc_id", "token_ids")
-    described = encoded.withColumn("digests", queries.token_digests(codec, F.col("token_ids")))
-    return described.select("doc_id", "token_ids", "digests.*")
+    encoded = queries.token_digests(codec, codec.encode("text"), with_ids=True)
+    return docs.select("doc_id", encoded.alias("encoded")).select("doc_id", "encoded.*")
 
 
 STAGES = [
