@@ -5,9 +5,11 @@ import math
 import pytest
 
 from cellmill.operators.counts import audit_entries
+from cellmill.operators.curves import macro_roc
 from cellmill.operators.joins import small_table
 from cellmill.operators.labels import compare_vocabularies
 from cellmill.operators.matrix import CellMatrix
+from cellmill.operators.quality import funnel
 from cellmill.operators.transfer import transfer_by_distance
 from cellmill.operators.variable_genes import flag_top_genes, gene_dispersion
 from cellmill.sources.tables import SCHEMAS
@@ -63,3 +65,22 @@ def test_each_entry_is_audited_under_its_first_fault(spark):
     positions = [(9, 9, None), (1, 9, 0), (1, 9, 1), (1, 2, None), (1, 1, None), (1, 1, 0), (1, 1, 2), (1, 1, 3)]
     entries = small_table(spark, [(7, *entry, None) for entry in positions], SCHEMAS["matrix_entries"])
     assert audit_entries(entries, barcodes, features).collect() == [(7, 8, 1, 2, 1, 2, 2, 1, 5)]
+
+
+def test_macro_roc_takes_the_top_of_a_step_and_interpolates_a_tie(spark):
+    # Class a rises to 1/2 at rate 0 and to 1 at rate 1/2. Class b is all tied, so it is the diagonal.
+    scores = [("a", 0.9, True), ("a", 0.8, False), ("a", 0.7, True), ("a", 0.1, False)]
+    scores += [("b", 0.5, True), ("b", 0.5, False)]
+    schema = "run_name string, model string, cell_type string, score double, is_positive boolean"
+    curve = macro_roc(small_table(spark, [("run", "model", *row) for row in scores], schema)).orderBy("point_no")
+    assert curve.select("fpr", "mean_tpr").collect() == [(0.0, 0.25), (0.5, 0.75), (1.0, 1.0)]
+
+
+def test_each_funnel_step_counts_against_the_one_before(spark):
+    measured = [(199, 50.0, None), (200, 20.0, "T"), (200, 19.9, "filtered"), (200, 0.0, "Unknown"), (200, 0.0, "")]
+    schema = "dataset string, n_genes long, pct_counts_mt double, cell_type string"
+    cells = small_table(spark, [("d", *cell) for cell in measured], schema)
+    genes = spark.range(4).selectExpr("'d' AS dataset", "id AS gene_id")
+    steps = funnel(cells, genes, genes.where("gene_id > 0")).orderBy("step_no").toPandas()
+    assert (steps.n_cells.tolist(), steps.n_genes.tolist()) == ([5, 4, 4, 3, 2, 1], [4, 4, 3, 3, 3, 3])
+    assert steps.pct_cells_removed.tolist() == pytest.approx([0, 20, 0, 25, 100 / 3, 50])
