@@ -9,6 +9,7 @@ which its members may still differ. No link is lost, and no large bucket is expa
 
 from __future__ import annotations
 
+import math
 from functools import partial, reduce
 from itertools import combinations, repeat
 
@@ -64,32 +65,34 @@ def drop_near_duplicates(
 def close_pairs(fingerprints: DataFrame, max_distance: int, max_bucket: int) -> DataFrame:
     """Each pair (fingerprint, other) of distinct fingerprints within `max_distance` bits, once.
 
-    A row stands for a fingerprint in a bucket: those that agree with it outside the `free` bits.
+    A table leaves some bits `free`, and its buckets hold the fingerprints that agree on all others.
     `passed` lists the free bits of the tables that come before; a pair belongs to the first that fits it.
     """
-    rows = fingerprints.select("fingerprint", F.lit(-1).cast("long").alias("free"), F.lit(0).alias("table"))
+    rows = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("table"))
     tables, found = {0: (2**64 - 1, [])}, []
-    bucket = ["table", "agreed"]
+    bucket, n_splits = ["table", "agreed"], math.comb(max_distance + 2, 2)
     while tables:
-        splits = [(parent, *split) for parent, table in tables.items() for split in _splits(*table, max_distance)]
-        layout = small_table(
-            rows.sparkSession,
-            [(parent, n, _signed(free), list(map(_signed, passed))) for n, (parent, free, passed) in enumerate(splits)],
-            "parent int, table int, free long, passed array<long>",
-        )
+        splits = {
+            parent * n_splits + number: split
+            for parent, table in tables.items()
+            for number, split in enumerate(_splits(*table, max_distance))
+        }
+        listed = [(table, _signed(free), list(map(_signed, passed))) for table, (free, passed) in splits.items()]
+        layout = small_table(rows.sparkSession, listed, "table long, free long, passed array<long>")
+        layout, first_split = broadcast_if_small(layout, len(listed)), F.col("table") * n_splits
         rows = (
-            rows.select("fingerprint", F.col("table").alias("parent"))
-            .join(broadcast_if_small(layout.drop("passed"), len(splits)), "parent")
+            rows.select("fingerprint", F.explode(F.sequence(first_split, first_split + n_splits - 1)).alias("table"))
+            .join(layout, "table")
             .select("fingerprint", "table", F.col("fingerprint").bitwiseAND(F.bitwise_not("free")).alias("agreed"))
         )
-        # Splitting leaves at least `max_distance` free bits, and so that many members can remain.
+        # Splitting leaves up to `max_distance` bits free, so buckets of a few members must be accepted.
         crowded = F.col("count") > max(max_bucket, 2 ** (max_distance + 1))
         shared = materialize(rows.groupBy(*bucket).count().where(F.col("count") > 1))
         rows = materialize(rows.join(broadcast_if_small(shared), bucket))
-        found.append(_pairs_within(rows.where(~crowded), broadcast_if_small(layout, len(splits)), max_distance))
+        found.append(_pairs_within(rows.where(~crowded), layout, max_distance))
         rows = rows.where(crowded)
         crowded_tables = shared.where(crowded).select("table").distinct().collect()
-        tables = {row.table: splits[row.table][1:] for row in crowded_tables}
+        tables = {row.table: splits[row.table] for row in crowded_tables}
     return union_all(found)
 
 
