@@ -11,7 +11,7 @@ import hashlib
 import math
 import re
 import string
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -182,7 +182,8 @@ def _iban_pattern(length: int, countries: str) -> str:
 
 
 _NORTH_AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
-_INTERNATIONAL_PHONE = r"\+\d(?:[ ().-]{0,2}\d){7,14}"
+# After eleven digits a space ends the number, so that it does not swallow the start of the next one.
+_INTERNATIONAL_PHONE = r"\+\d(?:[ ().-]{0,2}\d){7,10}(?:[.-]?\d){0,4}"
 
 # Where two matches overlap, the kind listed first wins.
 KINDS = (
@@ -197,22 +198,29 @@ KINDS = (
 
 
 def pseudonymize_text(
-    text: str, key: bytes, kinds: Iterable[Kind] = KINDS, inverse: bool = False
+    text: str, key: bytes, kinds: Sequence[Kind] = KINDS, inverse: bool = False
 ) -> tuple[str, list[dict]]:
     """The text with its valid values replaced, and their kinds and places. Its length does not change."""
-    characters, taken, findings = list(text), bytearray(len(text)), []
-    lines = [line.span() for line in re.finditer("^[^0-9@\n]*[0-9@].*", text, re.MULTILINE)]
-    for kind in kinds:
-        permute = partial(feistel, key, kind.name, inverse=inverse)
-        for match in (match for line in lines for match in kind.pattern.finditer(text, *line)):
-            start, end = match.span()
-            if not any(taken[start:end]) and (pseudonym := kind.pseudonym(match[0], permute)):
-                characters[start:end], taken[start:end] = pseudonym, b"\1" * (end - start)
-                findings.append({"kind": kind.name, "start": start, "end": end})
+    characters, findings = list(text), []
+
+    def take(kind: Kind, offset: int, match: re.Match) -> str:
+        """Replace a valid value in `characters`, and hide it from the kinds that come later."""
+        pseudonym = kind.pseudonym(match[0], partial(feistel, key, kind.name, inverse=inverse))
+        if pseudonym is None:
+            return match[0]
+        start, end = offset + match.start(), offset + match.end()
+        characters[start:end] = pseudonym
+        findings.append({"kind": kind.name, "start": start, "end": end})
+        return "\0" * len(pseudonym)
+
+    for line in re.finditer("^[^0-9@\n]*[0-9@].*", text, re.MULTILINE):
+        rest = line[0]
+        for kind in kinds:
+            rest = kind.pattern.sub(partial(take, kind, line.start()), rest)
     return "".join(characters), sorted(findings, key=lambda finding: finding["start"])
 
 
-def pseudonymize(docs: DataFrame, key: bytes, kinds: Iterable[Kind] = KINDS, inverse: bool = False) -> DataFrame:
+def pseudonymize(docs: DataFrame, key: bytes, kinds: Sequence[Kind] = KINDS, inverse: bool = False) -> DataFrame:
     """Replace personal data in `text`, and add `findings`: (kind, start, end) in characters, for each value.
 
     Numbers with a wrong check digit, impossible dates and addresses, and all other text stay as they
@@ -224,7 +232,7 @@ def pseudonymize(docs: DataFrame, key: bytes, kinds: Iterable[Kind] = KINDS, inv
     """
     if not key:
         raise ValueError("The key must not be empty.")
-    replace = partial(pseudonymize_text, key=key, kinds=tuple(kinds), inverse=inverse)
+    replace = partial(pseudonymize_text, key=key, kinds=kinds, inverse=inverse)
     finding = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
 
     def in_batch(texts: pa.Array) -> pa.Array:
