@@ -5,7 +5,7 @@ import struct
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -37,7 +37,6 @@ def assert_like_library(codec, by_library, texts):
     assert list(zip(ids.to_pylist(), codec.decode_batch(ids).to_pylist())) == list(map(by_library, texts))
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(st.text() | st.text("aeéS's!1 \ńΣ"), min_size=1, max_size=5))
 def test_any_texts(codec, by_library, texts):
     assert_like_library(codec, by_library, texts)

@@ -4,7 +4,7 @@ import re
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -45,7 +45,6 @@ def brute_force(text):
     return len(words), sorted(hits), sorted(found - {None}), bool(hits) and 20 * len(hits) >= len(words)
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(st.integers(0, 2)))
 def test_suffix_array_is_sorted(symbols):
     symbols = [*symbols, 3]

@@ -42,7 +42,7 @@ def test_feistel_is_a_permutation_with_an_inverse(size):
 
 
 @pytest.mark.parametrize(("kind", "value"), VALUES)
-@settings(deadline=None, max_examples=25, database=None)
+@settings(max_examples=25)
 @given(key=st.binary(min_size=1))
 def test_pseudonym_is_a_valid_value_of_the_same_format(kind, value, key):
     text = f"Écrit: {value}!! Fin."

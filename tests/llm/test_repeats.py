@@ -44,7 +44,7 @@ def outcome(result):
     return in_order((doc_id, list(map(tuple, spans)), bytes(kept)) for doc_id, spans, kept in rows)
 
 
-@settings(deadline=None, max_examples=60, database=None)
+@settings(max_examples=60)
 @given(
     parts=st.lists(st.sampled_from([b"a", b"b", b"ab", b"\0", b"\xff", b"banana", b"c" * 12]) | st.binary(max_size=9)),
     copies=st.integers(1, 3),

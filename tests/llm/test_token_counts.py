@@ -32,7 +32,7 @@ def library_count(name):
     return lambda text: len(library.encode(text or "", add_special_tokens=False))
 
 
-@settings(deadline=None, max_examples=300, database=None)
+@settings(max_examples=300)
 @given(st.lists(st.sampled_from([*" \n\xa0é!", "  ", "'s", "the", "12", "<|endoftext|>"]) | st.text(max_size=3)))
 def test_cutting_at_spaces_never_changes_a_count(parts):
     texts = ["".join(parts), "", "".join(parts[::-1])]
