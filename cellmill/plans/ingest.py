@@ -13,7 +13,7 @@ from cellmill.operators.joins import small_table, union_all
 from cellmill.operators.ordering import running_totals
 from cellmill.plans.prepare import ANNOTATED, NOT_ANNOTATED, SOURCE_TABLES
 from cellmill.sources.dense_exports import read_folders
-from cellmill.sources.matrix_folders import LIBRARY_DIGITS, Deliveries
+from cellmill.sources.matrix_folders import Deliveries
 from cellmill.sources.tables import SCHEMAS
 from cellmill.sources.text_files import write_report
 from cellmill.vocabulary import blood_label_map, blood_marker_sets
@@ -67,7 +67,7 @@ def ingest_folders(
     tables |= {"marker_sets": blood_marker_sets(spark), "label_map": blood_label_map(spark)}
     rejected = []
     if matrix_root:
-        deliveries = _with_whole_counts(Deliveries.inspect(spark, matrix_root, 1, LIBRARY_DIGITS))
+        deliveries = _with_whole_counts(Deliveries.inspect(spark, matrix_root, depth=1, libraries=True))
         rejected += [(row.delivery, NOT_ANNOTATED, row.status) for row in deliveries.rejected().collect()]
         tables |= _sparse_tables(deliveries)
     if export_root:
