@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from cellmill.llm.batches import batch_udf, bounded_ranges, mix, owners_of, sizes_of, split_words
 from cellmill.llm.frames import lower_cased
+from cellmill.operators.joins import broadcast_if_small
+from cellmill.workspace import materialize
 
 _WORD_BYTE = rb"[0-9A-Za-z\x80-\xff]"
 _ROW_OVERHEAD_BYTES = 64
@@ -122,15 +124,20 @@ def fit_toxicity(
 
 
 def _training_sample(docs: DataFrame, labels: DataFrame, max_bytes: int) -> DataFrame:
-    """The labeled texts in one partition, each class thinned evenly to its share of `max_bytes`."""
+    """The labeled texts in one partition, each class thinned evenly to its share of `max_bytes`.
+
+    The sample is drawn from ids and sizes, so only its own texts are shuffled.
+    """
     known = labels.where(F.col("toxic").isNotNull())
     verdicts = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     sizes = docs.select("doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_OVERHEAD_BYTES).alias("size"))
-    totals = {False: 1, True: 1} | dict(sizes.join(verdicts, "doc_id").groupBy("toxic").sum("size").collect())
+    labeled = materialize(sizes.join(verdicts, "doc_id"))
+    totals = {False: 1, True: 1} | dict(labeled.groupBy("toxic").sum("size").collect())
     shares = {label: max(max_bytes / 2, max_bytes - totals[not label]) / total for label, total in totals.items()}
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) / 2**40
-    chosen = verdicts.where(draw < F.when(F.col("toxic"), shares[True]).otherwise(shares[False]))
-    return docs.select("doc_id", "text").where(draw < max(shares.values())).join(chosen, "doc_id").repartition(1)
+    chosen = labeled.where(draw < F.when(F.col("toxic"), shares[True]).otherwise(shares[False]))
+    wanted = broadcast_if_small(chosen.select("doc_id", "toxic").distinct(), chosen.count())
+    return docs.select("doc_id", "text").join(wanted, "doc_id").repartition(1)
 
 
 def _hashes(words: pa.Array) -> np.ndarray:
