@@ -80,6 +80,12 @@ def stable_order(keys: np.ndarray) -> np.ndarray:
     return packed
 
 
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """Non-negative integers in order, each once. This is many times faster than `np.unique`."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=-1) != 0]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers with the finalizer of SplitMix64."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

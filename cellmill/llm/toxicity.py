@@ -18,7 +18,17 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellmill.llm.batches import batch_udf, bounded_ranges, mix, owners_of, sizes_of, split_words
+from cellmill.llm.batches import (
+    batch_udf,
+    bounded_ranges,
+    flat_bytes,
+    mix,
+    offsets_of,
+    owners_of,
+    sizes_of,
+    sorted_distinct,
+    split_words,
+)
 from cellmill.llm.frames import lower_cased
 from cellmill.operators.joins import broadcast_if_small
 from cellmill.workspace import materialize
@@ -32,11 +42,12 @@ class Features:
     """A feature is the presence of certain words at the offsets of one of the `patterns`.
 
     The defaults are words, bigrams, and pairs that skip one or two words. A word also counts as its
-    stem, its first `stem_length` characters, so that unseen inflections of an insult are recognized.
+    stems, its first characters up to each of `stem_lengths`, so that unseen inflections of an insult are recognized.
+    A stem that a text has twice or more is one more feature, since a single use may be an innocent word's.
     """
 
     patterns: tuple[tuple[int, ...], ...] = ((0,), (0, 1), (0, 2), (0, 3))
-    stem_length: int = 4
+    stem_lengths: tuple[int, ...] = (3, 4, 5, 6, 7)
     bits: int = 22
 
     def __post_init__(self) -> None:
@@ -46,11 +57,13 @@ class Features:
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The distinct (text number, slot) pairs, by text. Single words have the lower half of the slots."""
         words = split_words(texts, _WORD_BYTE)
-        stems = pc.utf8_slice_codeunits(words.distinct.cast(pa.string()), 0, self.stem_length).dictionary_encode()
         hashes = _hashes(words.distinct)[words.ids]
         owners, half = owners_of(words.offsets), 1 << (self.bits - 1)
-        stem_slots = mix(_hashes(stems.dictionary)).view(np.int64) & (half - 1)
-        found = [owners << self.bits | stem_slots[stems.indices.to_numpy()][words.ids]]
+        found = []
+        for stems in _stem_hashes(words.distinct, self.stem_lengths):
+            uses = np.sort(owners << self.bits | (stems.view(np.int64) & (half - 1))[words.ids])
+            # A further use of a stem goes to the mirrored slot.
+            found.append(uses ^ (half - 1) * (np.diff(uses, prepend=-1) == 0))
         for pattern in self.patterns:
             count = max(0, len(hashes) - pattern[-1])
             gram = hashes[:count]
@@ -58,8 +71,7 @@ class Features:
                 gram = mix(gram * np.uint64(2 * offset + 1) + hashes[offset : offset + count])
             slots = gram.view(np.int64) & (half - 1) | half * (len(pattern) > 1)
             found.append((owners[:count] << self.bits | slots)[owners[:count] == owners[pattern[-1] :]])
-        pairs = np.sort(np.concatenate(found))
-        pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+        pairs = sorted_distinct(np.concatenate(found))
         return pairs >> self.bits, pairs & (2 * half - 1)
 
 
@@ -67,15 +79,21 @@ class Features:
 class Training:
     """The settings of FTRL-proximal: a coordinate's rate is `alpha / (beta + its gradient norm so far)`.
 
+    A coordinate's L1 term is `l1`, plus `noise_l1` times that norm. The gradients of an irrelevant word
+    add up to about their norm by chance, so frequent words need more evidence than rare ones.
+    With `monotone`, no feature's weight is negative: harmless padding cannot lower a text's score.
+
     Updates are sequential, so one task makes them, on a sample of at most about `max_training_bytes`
     of whole labeled texts. Each class may fill half of that, and more where the other leaves room.
     """
 
     alpha: float = 4.0
     beta: float = 1.0
-    l1: float = 4.0
+    l1: float = 1.0
+    noise_l1: float = 2.0
     l2: float = 0.0
-    epochs: int = 3
+    monotone: bool = True
+    epochs: int = 5
     max_training_bytes: int = 64 * 2**20
 
 
@@ -145,6 +163,18 @@ def _hashes(words: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, values), np.uint64, len(values))
 
 
+def _stem_hashes(words: pa.Array, lengths: tuple[int, ...]) -> Iterator[np.ndarray]:
+    """For each length, a hash of that many first characters of every word. A shorter word is its own stem."""
+    codes = np.frombuffer(flat_bytes(words)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+    sizes = pc.utf8_length(words.cast(pa.string())).to_numpy()
+    starts, hashes = offsets_of(sizes), np.zeros(len(words), np.uint64)
+    for place in range(max(lengths, default=0)):
+        longer = np.flatnonzero(sizes > place)
+        hashes[longer] = mix(hashes[longer] + codes[starts[longer] + place])
+        if place + 1 in lengths:
+            yield hashes.copy()
+
+
 def _sigmoid(margins: np.ndarray | float) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
 
@@ -152,12 +182,15 @@ def _sigmoid(margins: np.ndarray | float) -> np.ndarray:
 def _follow_the_leader(
     batches: Iterator[pa.RecordBatch], features: Features, training: Training
 ) -> Iterator[pa.RecordBatch]:
-    """One update per example. The slot after the last feature's is the bias, which has no L1 term."""
+    """One update per example. The slot after the last feature's is the bias, which has no L1 term or bound."""
     bias_slot = 1 << features.bits
     sums, squares = np.zeros((2, bias_slot + 1), np.float32)
 
-    def weights_of(slots: np.ndarray, total: np.ndarray, norm: np.ndarray) -> np.ndarray:
-        excess = np.maximum(np.abs(total) - np.float32(training.l1) * (slots != bias_slot), 0)
+    def weights_of(total: np.ndarray, norm: np.ndarray) -> np.ndarray:
+        """The closed-form weights of some features, followed by the bias."""
+        evidence = -total if training.monotone else np.abs(total)
+        excess = np.maximum(evidence - (training.l1 + training.noise_l1 * norm), 0)
+        excess[-1] = abs(total[-1])
         return -np.copysign(excess, total) / ((training.beta + norm) / training.alpha + training.l2)
 
     for batch in batches:
@@ -168,10 +201,11 @@ def _follow_the_leader(
                 slots = np.append(present, bias_slot)
                 total, square = sums[slots], squares[slots]
                 norm = np.sqrt(square)
-                weights = weights_of(slots, total, norm)
+                weights = weights_of(total, norm)
                 gradient = _sigmoid(weights.sum()) - label
                 squares[slots] = square = square + gradient**2
                 sums[slots] = total + gradient - (np.sqrt(square) - norm) / training.alpha * weights
 
     slots = np.append(np.flatnonzero(np.abs(sums[:-1]) > training.l1), bias_slot).astype(np.int32)
-    yield pa.record_batch({"slot": slots, "weight": weights_of(slots, sums[slots], np.sqrt(squares[slots]))})
+    weights = weights_of(sums[slots], np.sqrt(squares[slots]))
+    yield pa.record_batch({"slot": slots, "weight": weights}).filter(weights != 0)

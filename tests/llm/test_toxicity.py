@@ -21,19 +21,30 @@ def labels_of(spark, rows):
 
 def test_features_are_stems_ngrams_and_skipgrams_within_one_text():
     owners, _ = Features().of(pa.array(["one two three four", None, "one", "One, one!"]))
-    assert np.bincount(owners).tolist() == [4 + 4 + 3 + 2 + 1, 0, 2, 3]
+    n_stems = len(["one", "two", "thr", "thre", "three", "fou", "four"])
+    assert np.bincount(owners).tolist() == [n_stems + 4 + 3 + 2 + 1, 0, 2, 4]
 
 
-def test_weights_follow_the_published_update(spark):
+def test_inflections_share_their_stem_and_its_repetition_is_a_feature():
+    stems = Features(patterns=(), stem_lengths=(3,))
+    texts = ["grümph", "grüne", "grümph grüne", "grüß grüß grüne", "grämen"]
+    once, inflected, twice, thrice, other = (set(stems.of(pa.array([text]))[1]) for text in texts)
+    assert once == inflected < twice == thrice and not once & other
+
+
+@pytest.mark.parametrize(("noise_l1", "monotone"), [(0.0, False), (0.5, True)])
+def test_weights_follow_the_published_update(spark, noise_l1, monotone):
     rows = [(n, prose(n, 6) + " grumph" * (n % 3 == 0)) for n in range(30)]
-    training, features = Training(alpha=0.3, l1=0.6, l2=0.1, epochs=1), Features(bits=12)
-    docs = documents(spark, rows)
+    training = Training(alpha=0.3, l1=0.6, noise_l1=noise_l1, l2=0.1, monotone=monotone, epochs=1)
+    docs, features = documents(spark, rows), Features(bits=12)
     model = fit_toxicity(docs, labels_of(spark, [(n, int(n % 3 == 0)) for n in range(30)]), features, training)
 
     z, n = defaultdict(float), defaultdict(float)
 
     def weight(slot):
-        excess = max(abs(z[slot]) - (0 if slot == "bias" else training.l1), 0)
+        if monotone and slot != "bias" and z[slot] > 0:
+            return 0
+        excess = max(abs(z[slot]) - (0 if slot == "bias" else training.l1 + noise_l1 * math.sqrt(n[slot])), 0)
         return -math.copysign(excess, z[slot]) / ((training.beta + math.sqrt(n[slot])) / training.alpha + training.l2)
 
     for doc_id, text in docs.orderBy(F.xxhash64("doc_id", F.lit(1), "text")).collect():
@@ -63,6 +74,14 @@ def test_bounded_sample_keeps_a_rare_class_and_ignores_partitioning(spark):
     assert kind < 0.5 < rude
 
 
+def test_padding_with_polite_words_does_not_hide_an_insult(spark):
+    rows = [(n, f"{prose(n, 8)} {'grumph' if n % 2 else 'kindly thanks'}") for n in range(200)]
+    model = fit_toxicity(documents(spark, rows), labels_of(spark, [(n, n % 2) for n in range(200)]))
+    texts = ["ta grumph", "ta grumph kindly thanks " + prose(1, 5000)]
+    (_, bare), (_, padded) = values(model.score(documents(spark, list(enumerate(texts)))), "doc_id", "score")
+    assert 0.5 < bare <= padded and (model.weights > 0).all()
+
+
 def test_odd_rows_get_scores(spark):
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), (4, "a"), (99, prose(0, 50_000))]
     docs = documents(spark, rows).withColumns({"score": F.lit("old"), "toxic": F.lit("own")})
