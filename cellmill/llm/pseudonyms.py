@@ -8,6 +8,7 @@ without any lookup table or shuffle, different values never collide, and check d
 from __future__ import annotations
 
 import hashlib
+import ipaddress
 import math
 import re
 import string
@@ -27,6 +28,7 @@ from cellmill.llm.frames import private_name
 Permute = Callable[[int, int], int]
 
 _ROUNDS = 10
+_NUMBER_END = r"(?!\w|[.,/-]\d)"
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 # The values of an IPv4 octet by its number of digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
@@ -85,10 +87,10 @@ def _permute_choices(values: list, choices: list, permute: Permute) -> list:
     return permuted[::-1]
 
 
-def _permute_characters(value: str, permute: Permute) -> str:
-    """Digits become digits and letters become letters of the same case; all else stays."""
+def _permute_characters(value: str, permute: Permute, letters: str = string.ascii_lowercase) -> str:
+    """Digits become digits and `letters` become such letters of the same case; all else stays."""
     symbols = re.findall("[0-9a-z]", value.encode().lower().decode())
-    alphabets = [string.digits if symbol.isdigit() else string.ascii_lowercase for symbol in symbols]
+    alphabets = [string.digits if symbol.isdigit() else letters for symbol in symbols]
     return _refill(value, "".join(_permute_choices(symbols, alphabets, permute)))
 
 
@@ -141,8 +143,20 @@ def _ipv4(value: str, permute: Permute) -> str | None:
     return ".".join(map(str, _permute_choices(octets, choices, permute)))
 
 
+def _hexadecimal(value: str, permute: Permute) -> str | None:
+    return _permute_characters(value, permute, "abcdef") if re.search("[0-9]", value) else None
+
+
+def _ipv6(value: str, permute: Permute) -> str | None:
+    try:
+        ipaddress.IPv6Address(value)
+    except ValueError:
+        return None
+    return _hexadecimal(value, permute)
+
+
 def _date(value: str, permute: Permute) -> str | None:
-    order = "ymd" if "-" in value else "mdy" if "/" in value else "dmy"
+    order = "ymd" if value[:4].isdigit() else "mdy" if "/" in value else "dmy"
     fields = dict(zip(order, map(int, re.split("[-/.]", value))))
     try:
         day = date(fields["y"], fields["m"], fields["d"]).toordinal()
@@ -171,9 +185,9 @@ class Kind:
     pseudonym: Callable[[str, Permute], str | None]
 
 
-def _number(pattern: str) -> re.Pattern:
+def _number(pattern: str, end: str = _NUMBER_END) -> re.Pattern:
     """A pattern that does not match inside a longer word, number or version."""
-    return re.compile(rf"(?=[\d+(A-Z])(?<!\w)(?<!\d[.,/-])(?:{pattern})(?!\w|[.,/-]\d)", re.ASCII)
+    return re.compile(rf"(?=[\d+(A-Z])(?<!\w)(?<!\d[.,/-])(?:{pattern})(?:{end})", re.ASCII)
 
 
 def _iban_pattern(length: int, countries: str) -> str:
@@ -184,13 +198,19 @@ def _iban_pattern(length: int, countries: str) -> str:
 _NORTH_AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
 # After eleven digits a space ends the number, so that it does not swallow the start of the next one.
 _INTERNATIONAL_PHONE = r"\+\d(?:[ ().-]{0,2}\d){7,10}(?:[.-]?\d){0,4}"
+_DATE = r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4}"
+_MAC_ADDRESS = r"\b(?<!\b[\da-f]{2}[:-])[\da-f]{2}([:-])(?:[\da-f]{2}\1){4}[\da-f]{2}(?![:-]?\w)"
+# Fewer than three groups are a local address, or a slice or scope in program code.
+_IPV6 = r"(?<![\w:])[\da-f]{1,4}(?:::?[\da-f]{1,4}){2,7}(?![:.]?\w)"
 
 # Where two matches overlap, the kind listed first wins.
 KINDS = (
     Kind("email", re.compile(r"(?<![\w.+-])[\w.+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}\b"), _email),
+    Kind("ipv6", re.compile(_IPV6, re.ASCII | re.IGNORECASE), _ipv6),
+    Kind("mac", re.compile(_MAC_ADDRESS, re.ASCII | re.IGNORECASE), _hexadecimal),
     Kind("iban", _number("|".join(starmap(_iban_pattern, _IBAN_COUNTRIES.items()))), _iban),
     Kind("ipv4", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ipv4),
-    Kind("date", _number(r"\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4}"), _date),
+    Kind("date", _number(_DATE, end=rf"{_NUMBER_END}|(?=T\d\d:\d\d)"), _date),
     Kind("ssn", _number(r"\d{3}-\d\d-\d{4}"), _ssn),
     Kind("phone", _number(f"{_NORTH_AMERICAN_PHONE}|{_INTERNATIONAL_PHONE}"), _phone),
     Kind("card", _number(r"\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5}"), _card),
@@ -225,8 +245,8 @@ def pseudonymize(docs: DataFrame, key: bytes, kinds: Sequence[Kind] = KINDS, inv
 
     Numbers with a wrong check digit, impossible dates and addresses, and all other text stay as they
     are. A card keeps its first digit, a phone number what precedes its last ten digits, an account
-    its country and an email address its top-level domain; dates stay within 1900 to 2099.
-    With `inverse`, the holder of the key gets the values back.
+    its country and an email address its top-level domain; dates stay within 1900 to 2099, and a
+    timestamp keeps its time of day. With `inverse`, the holder of the key gets the values back.
 
     A null text stays null and has no findings. Rows are treated one by one, so ids play no part.
     """

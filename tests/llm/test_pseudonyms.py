@@ -23,7 +23,11 @@ VALUES = [
     ("phone", "202-555-0143"),
     ("phone", "+44 20 7946 0958"),
     ("ipv4", "192.0.2.17"),
+    ("ipv6", "2001:db8:85a3::8a2e:370:7334"),
+    ("mac", "00:00:5E:00:53:AF"),
+    ("mac", "00-00-5e-00-53-01"),
     ("date", "2024-02-29"),
+    ("date", "2024/02/29"),
     ("date", "12/31/1999"),
     ("date", "31.12.1999"),
     ("email", "Jo.Doe7@mail3.example.com"),
@@ -70,6 +74,8 @@ def test_a_value_is_replaced_alike_next_to_any_other():
         ("4111111111111111", "4111-1111-1111-1111"),
         ("+1 (202) 555-0143", "+12025550143"),
         ("jo@example.org", "JO@Example.ORG"),
+        ("00:00:5E:00:53:AF", "00-00-5e-00-53-af"),
+        ("2024-02-29", "2024/02/29"),
     ],
 )
 def test_spellings_of_one_value_stay_linked(spellings):
@@ -84,6 +90,15 @@ def test_invalid_values_stay(text):
     assert pseudonymize_text(text, KEY) == (text, [])
 
 
+@pytest.mark.parametrize("text", ["12:30:45", "values[1::2]", "bad::face::add", "::1", "00:11:22:33:44:55:66"])
+def test_times_and_program_code_are_no_addresses(text):
+    assert pseudonymize_text(text, KEY) == (text, [])
+
+
+def test_a_timestamp_gets_the_pseudonym_of_its_date():
+    assert pseudonymize_text("2024-02-29T10:15:00Z", KEY)[0] == pseudonymize_text("2024-02-29", KEY)[0] + "T10:15:00Z"
+
+
 def test_odd_rows_round_trip(spark):
     private = [f"{prose(n, 5)} {value}" for n, (_, value) in enumerate(VALUES)] + [prose(0, 50_000) + " 192.0.2.17"]
     rows = [(None, text) for text in [*ODD_TEXTS, *private, "7" * 100_000, "@." * 50_000] * 2]
