@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LAST_ID = 2**63 - 1
+HOT_KEYS = 10_000
 
 
 def private_name(purpose: str) -> str:
@@ -32,6 +33,27 @@ def one_per_key(rows: DataFrame, *keys: str, order: Column | None = None) -> Dat
     return rows.withColumn(place, F.row_number().over(window)).where(F.col(place) == 1).drop(place)
 
 
+def look_up(rows: DataFrame, key: Column, table: DataFrame, name: str, n_hot: int = HOT_KEYS) -> DataFrame:
+    """Add each row's value, or null, as `name`, however many rows share a key.
+
+    `table` is read twice and has one row per `key`, with its `value` and `n_rows`, how many rows have it.
+    The `n_hot` most frequent keys are answered from a broadcast, and their rows pass the shuffle for
+    the others in the groups in which they were read. No other key can hold more than 1 / `n_hot` of the rows.
+    """
+    own, route, hot, cold = map(private_name, ("key", "route", "hot", "cold"))
+    frequent = table.where(F.col("n_rows") > 1).orderBy(F.desc("n_rows"), "key").limit(n_hot)
+    answered = rows.withColumn(own, key).join(
+        F.broadcast(frequent.select("key", F.struct("value")).toDF(own, hot)), own, "left"
+    )
+    destination = F.when(F.col(hot).isNull(), F.hash(own)).otherwise(F.spark_partition_id())
+    return (
+        answered.withColumn(route, destination)
+        .join(table.select("key", F.hash("key"), "value").toDF(own, route, cold), [own, route], "left")
+        .withColumn(name, F.coalesce(F.col(hot)["value"], cold))
+        .drop(own, route, hot, cold)
+    )
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once per row, even where `body` uses it inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cellmill.llm.batches import batch_udf
 from cellmill.llm.components import connected_components
-from cellmill.llm.frames import LAST_ID, document_key, one_per_key, private_name
+from cellmill.llm.frames import LAST_ID, document_key, look_up, one_per_key, private_name
 from cellmill.operators.joins import broadcast_if_small, small_table, union_all
 from cellmill.workspace import materialize
 
@@ -48,8 +48,12 @@ def near_duplicate_groups(
     like any other; `component_id` is null only where a whole group has none. Buckets above
     `max_bucket` fingerprints are split further, which does not change the result.
     """
-    members = _members(docs, shingle_words, max_distance, max_bucket)
-    return members.select("doc_id", "fingerprint", F.nullif("first.doc", F.lit(LAST_ID)).alias("component_id"))
+    signed = _fingerprinted(docs, shingle_words)
+    rooted = materialize(_rooted(signed, max_distance, max_bucket))
+    smallest_id = F.nullif(F.min("first.doc"), F.lit(LAST_ID)).alias("value")
+    groups = materialize(rooted.groupBy(F.col("root").alias("key")).agg(smallest_id, F.count("*").alias("n_rows")))
+    named = look_up(rooted, F.col("root"), groups, "value").select(F.col("fingerprint").alias("key"), "value", "n_rows")
+    return look_up(signed.drop("key"), F.col("fingerprint"), materialize(named), "component_id")
 
 
 def drop_near_duplicates(
@@ -57,7 +61,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one unchanged row of each group of `near_duplicate_groups`: one with the smallest id, nulls last."""
     key = [private_name("doc"), private_name("variant")]
-    keepers = _members(docs, shingle_words, max_distance, max_bucket).where(F.col("key") == F.col("first"))
+    rooted = _rooted(_fingerprinted(docs, shingle_words), max_distance, max_bucket)
+    keepers = materialize(rooted.groupBy("root").agg(F.min("first").alias("key")))
     distinct = one_per_key(docs.withColumns(dict(zip(key, document_key()))), *key)
     return distinct.join(keepers.select("key.*").toDF(*key), key, "left_semi").drop(*key)
 
@@ -135,16 +140,17 @@ def _pairs_within(rows: DataFrame, layout: DataFrame, max_distance: int) -> Data
     return reduce(DataFrame.where, conditions, pairs).select("fingerprint", "other")
 
 
-def _members(docs: DataFrame, shingle_words: int, max_distance: int, max_bucket: int) -> DataFrame:
-    """Per row its id, fingerprint and document `key`, and the `first` key of its group."""
-    if not 0 <= max_distance <= 8:
-        raise ValueError("Blocks of a 64-bit fingerprint are selective only for distances from 0 to 8.")
+def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """Per row its id, document `key` and fingerprint."""
     doc, variant = document_key()
     key = F.struct(doc.alias("doc"), variant.alias("variant")).alias("key")
-    signed = materialize(docs.select("doc_id", key, fingerprint("text", shingle_words).alias("fingerprint")))
-    distinct = materialize(signed.groupBy("fingerprint").agg(F.min("key").alias("first")))
+    return materialize(docs.select("doc_id", key, fingerprint("text", shingle_words).alias("fingerprint")))
+
+
+def _rooted(signed: DataFrame, max_distance: int, max_bucket: int) -> DataFrame:
+    """Per distinct fingerprint its `first` document key, its `n_rows`, and the `root` fingerprint of its group."""
+    if not 0 <= max_distance <= 8:
+        raise ValueError("Blocks of a 64-bit fingerprint are selective only for distances from 0 to 8.")
+    distinct = materialize(signed.groupBy("fingerprint").agg(F.min("key").alias("first"), F.count("*").alias("n_rows")))
     roots = connected_components(close_pairs(distinct, max_distance, max_bucket)).toDF("fingerprint", "root")
-    root = F.coalesce("root", "fingerprint")
-    rooted = materialize(distinct.join(roots, "fingerprint", "left").withColumn("root", root))
-    firsts = materialize(rooted.groupBy("root").agg(F.min("first").alias("first")))
-    return signed.join(rooted.drop("first").join(firsts, "root"), "fingerprint")
+    return distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmill.llm.bloom_cascade import MAX_CASCADE_BYTES, BloomCascade
-from cellmill.llm.frames import private_name
+from cellmill.llm.frames import look_up
 from cellmill.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -72,10 +72,10 @@ def judge_urls(
     if cascade := BloomCascade.build(universe, max_cascade_bytes):
         judged = split.withColumn("listed_domain", F.get(cascade.members(_domains(F.col("host"))), 0))
     else:
-        found = private_name("found")
         listed = domains.join(entries.withColumnRenamed("key", "domain"), "domain")
-        shortest = materialize(listed.groupBy("host").agg(F.min_by("domain", F.length("domain")).alias(found)))
-        judged = split.join(shortest, "host", "left").withColumn("listed_domain", F.col(found)).drop(found)
+        shortest = listed.groupBy("host").agg(F.min_by("domain", F.length("domain")).alias("value"))
+        hosts = split.groupBy("host").agg(F.count("*").alias("n_rows")).join(shortest, "host", "left")
+        judged = look_up(split, F.col("host"), materialize(hosts.withColumnRenamed("host", "key")), "listed_domain")
 
     ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name))
     fitting = [(rule.fits(F.col("host"), F.col("path")), rule) for rule in ranked]
