@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmill.llm.batches import Words, batch_udf, bounded_ranges, flat_bytes, sizes_of
-from cellmill.llm.frames import private_name
+from cellmill.llm.frames import look_up
 from cellmill.operators.joins import broadcast_if_small, small_table
 from cellmill.sources import filesystem
 from cellmill.workspace import materialize, short_lived
@@ -106,8 +106,26 @@ class TokenCountCache:
 
     def update(self, docs: DataFrame) -> int:
         """Encode the distinct texts that the cache lacks and append their counts. Returns how many there were."""
+        return self._append_misses(docs, self._wanted(docs))
+
+    def count_tokens(self, docs: DataFrame) -> DataFrame:
+        """Update the cache and add `n_tokens` from it. A null text is empty; ids play no part."""
+        wanted = self._wanted(docs)
+        self._append_misses(docs, wanted)
+        counts = wanted.join(self._hits(wanted), "digest").selectExpr("digest AS key", "n_tokens AS value", "n_rows")
+        return look_up(docs, self._digest(), materialize(counts), "n_tokens")
+
+    def _wanted(self, docs: DataFrame) -> DataFrame:
+        """Each distinct `digest` with its number of rows."""
+        return materialize(docs.groupBy(self._digest().alias("digest")).agg(F.count("*").alias("n_rows")))
+
+    def _hits(self, wanted: DataFrame) -> DataFrame:
+        """The stored count of each wanted digest, once. A small batch scans a large cache without shuffling it."""
+        return self.stored().join(broadcast_if_small(wanted.select("digest")), "digest", "left_semi").distinct()
+
+    def _append_misses(self, docs: DataFrame, wanted: DataFrame) -> int:
         texts = docs.select(self._digest().alias("digest"), self.counter.normalized("text").alias("text"))
-        with short_lived(texts.select("digest").distinct().join(self.stored(), "digest", "left_anti")) as misses:
+        with short_lived(wanted.select("digest").join(self._hits(wanted), "digest", "left_anti")) as misses:
             n_misses = misses.count()
             if n_misses:
                 # Spark applies a broadcast filter before the shuffle, so a warm cache moves hardly any text.
@@ -116,13 +134,5 @@ class TokenCountCache:
                 new.select("digest", count("text").alias("n_tokens")).write.mode("append").parquet(self.folder)
         return n_misses
 
-    def count_tokens(self, docs: DataFrame) -> DataFrame:
-        """Update the cache and add `n_tokens` from it. A null text is empty; ids play no part."""
-        self.update(docs)
-        digest, found = private_name("digest"), private_name("found")
-        counts = materialize(self.stored().distinct()).toDF(digest, found)
-        counted = docs.withColumn(digest, self._digest()).join(counts, digest, "left")
-        return counted.withColumn("n_tokens", F.col(found)).drop(digest, found)
-
     def _digest(self) -> Column:
         return F.unhex(F.sha2(self.counter.normalized("text"), 256))
