@@ -28,6 +28,7 @@ from cellmill.llm.batches import (
     owners_of,
     ranges,
     sizes_of,
+    sorted_distinct,
     split_words,
     stable_order,
 )
@@ -190,7 +191,7 @@ def _find_windows(texts: pa.Array, items: Broadcast, window: int) -> pa.StructAr
 
     lengths = np.zeros(len(matched), np.int64)
     lengths[phrase_of] = needed[matched]
-    hits = np.unique(ranges(positions, lengths[phrases]))
+    hits = sorted_distinct(ranges(positions, lengths[phrases]))
     hit_words = (hits - shard.offsets[shard.text_at(hits)]).astype(np.int32)
 
     places = pa.table({"phrase": phrases, "text": shard.text_at(positions)}).group_by(["phrase", "text"], False)
