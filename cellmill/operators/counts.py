@@ -38,7 +38,8 @@ def assemble_matrix(
     later filters. If `counts` have a `cell_id`, it tells apart the cells that share a key.
     """
     owner = [F.col("cell_id").alias("_owner")] if "cell_id" in counts.columns else []
-    detected = counts.groupBy(*(F.col(name).alias(f"_{name}") for name in key), *owner).agg(
+    # The id comes first because gathering sorts the counts, which is fastest when the leading column tells cells apart.
+    detected = counts.groupBy(*owner, *(F.col(name).alias(f"_{name}") for name in key)).agg(
         F.count("*").alias("n_genes"),
         F.sum("umi_count").alias("total_counts"),
         F.expr("sum(umi_count) FILTER (WHERE is_mito)").alias("total_counts_mt"),

@@ -95,11 +95,8 @@ class CellMatrix:
         in up to `n_spaces`. In the result every space is a dataset whose genes are numbered by name
         without gaps. Its cells have their former dataset in `source` and the space's size in `width`.
         """
-        space = Window.partitionBy("space")
-        position = F.dense_rank().over(space.orderBy("gene")) - 1
-        genes = genes.select("space", *GENE_KEY, "gene", position.alias("position"))
-        sized = genes.withColumn("width", F.max("position").over(space) + 1)
-        lookup = _gene_lookup(sized, ["space", "dataset", "width"], F.col("position"))
+        genes = _positioned(genes.select("space", *GENE_KEY, "gene"), "space")
+        lookup = _gene_lookup(genes, ["space", "dataset", "width"], F.col("position"))
         cells = join_group_rows(self.cells, lookup, ["dataset"], n_spaces * self.gene_bound)
         cells = _look_up_entries(cells, {"gene_id": lambda _, position: position})
         return CellMatrix(
@@ -115,12 +112,39 @@ class CellMatrix:
 
     def vectors(self, value: Callable[[Column], Column]) -> DataFrame:
         """The cells of an aligned matrix, with a sparse `vector` of `value(entry)` instead of entries."""
-        vector = F.struct(
-            F.col("width").alias("size"),
-            F.col("entries.gene_id").alias("indices"),
-            F.transform("entries", lambda entry: value(entry).cast("double")).alias("values"),
-        )
-        return self.cells.withColumn("vector", vector).drop("entries", "width")
+        return _with_vector(self.cells, F.col("entries.gene_id"), value)
+
+    def divided_vectors(self, field: str, genes: DataFrame, divisor: str) -> DataFrame:
+        """`vectors` of each entry's `field` over its gene's `divisor`, without rebuilding the entries first.
+
+        `genes` holds all genes of a dataset, or none, in which case its cells are dropped.
+        """
+        lookup = _gene_lookup(genes, ["dataset"], F.col(divisor))
+        matrix = replace(self, cells=join_group_rows(self.cells, lookup, ["dataset"], self.gene_bound))
+        return matrix.vectors(lambda entry: entry[field] / _gene_of(entry)).drop("_lookup")
+
+    def own_vectors(self, value: Callable[[Column], Column]) -> DataFrame:
+        """The same as `renumbered().vectors(value)`, without rebuilding the entries first."""
+        lookup = _gene_lookup(_positioned(self.genes, "dataset"), ["dataset", "width"], F.col("position"))
+        cells = join_group_rows(self.cells, lookup, ["dataset"], self.gene_bound)
+        return _with_vector(cells, F.transform("entries", _gene_of), value).drop("_lookup")
+
+
+def _positioned(genes: DataFrame, space: str) -> DataFrame:
+    """Add each gene's `position` by name within its space, and the space's `width`."""
+    peers = Window.partitionBy(space)
+    numbered = genes.withColumn("position", F.dense_rank().over(peers.orderBy("gene")) - 1)
+    return numbered.withColumn("width", F.max("position").over(peers) + 1)
+
+
+def _with_vector(cells: DataFrame, indices: Column, value: Callable[[Column], Column]) -> DataFrame:
+    values = F.transform("entries", lambda entry: value(entry).cast("double"))
+    vector = F.struct(F.col("width").alias("size"), indices.alias("indices"), values.alias("values"))
+    return cells.withColumn("vector", vector).drop("entries", "width")
+
+
+def _gene_of(entry: Column) -> Column:
+    return F.get("_lookup", entry["gene_id"])
 
 
 def _gene_lookup(genes: DataFrame, keys: Sequence[str], fields: Column) -> DataFrame:
@@ -132,16 +156,13 @@ def _gene_lookup(genes: DataFrame, keys: Sequence[str], fields: Column) -> DataF
 def _look_up_entries(cells: DataFrame, fields: dict[str, EntryField]) -> DataFrame:
     """Keep the entries whose gene is in `_lookup`, and set their `fields`."""
 
-    def gene_of(entry: Column) -> Column:
-        return F.get("_lookup", entry["gene_id"])
-
     def update(entry: Column) -> Column:
         kept = [name for name in cells.schema["entries"].dataType.elementType.names if name not in fields]
-        gene = gene_of(entry)
+        gene = _gene_of(entry)
         return F.struct(
             *(entry[name].alias(name) for name in kept),
             *(function(entry, gene).alias(name) for name, function in fields.items()),
         )
 
-    entries = F.filter("entries", lambda entry: gene_of(entry).isNotNull())
+    entries = F.filter("entries", lambda entry: _gene_of(entry).isNotNull())
     return cells.withColumn("entries", F.transform(entries, update) if fields else entries).drop("_lookup")

@@ -152,7 +152,7 @@ def component_scores(
     scaled: CellMatrix, n_components: int = DEFAULTS.n_components
 ) -> tuple[DataFrame, dict[str, Axes]]:
     """Reduce each dataset of a scaled matrix on its own. Gives the cells with `scores`, and the axes."""
-    vectors = materialize(scaled.renumbered().vectors(above_undetected))
+    vectors = materialize(scaled.own_vectors(above_undetected))
     axes = fit_axes(vectors, n_components)
     return project(vectors, axes).drop("residual"), axes
 

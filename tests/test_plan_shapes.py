@@ -42,6 +42,15 @@ def test_an_assembled_matrix_is_never_shuffled_again(spark, odd_data, name):
     assert shuffled and not any("cell_id" in columns for columns in shuffled)
 
 
+def test_own_vectors_equal_those_of_the_renumbered_matrix(spark, odd_data):
+    matrix = Inputs(spark, odd_data).filtered()
+    direct, stepwise = (
+        make(lambda entry: entry["umi_count"]).select("cell_id", "dataset", "vector")
+        for make in (matrix.own_vectors, matrix.renumbered().vectors)
+    )
+    assert sorted(direct.collect()) == sorted(stepwise.collect()) != []
+
+
 @pytest.mark.parametrize(
     "name", ["neighbor_graph", "marker_subtype_scores", "confusion_matrices", "label_overlap", "gene_set_overlap"]
 )
