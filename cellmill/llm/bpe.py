@@ -4,9 +4,10 @@ The symbols of all distinct words of a batch lie in one flat array. In each roun
 all occurrences of its lowest-ranked pair; ranks are found by binary search over sorted pair keys.
 Words that have nothing left to merge leave the array.
 
-This reads `tokenizers` files that lower-case, drop white space and mark word ends, and gives the ids
-that that library gives. Only for cutting text beyond the Latin script into words is the library
-asked, because its Unicode tables are part of the format.
+This reads two kinds of byte-level `tokenizers` files, and gives the ids that that library gives: those
+that lower-case, drop white space and mark word ends, and lossless ones, in which a word keeps the space
+before it. Only for cutting text beyond the Latin script into words is the library asked, because its
+Unicode tables are part of the format.
 """
 
 from __future__ import annotations
@@ -24,9 +25,10 @@ import tokenizers
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellmill.llm.batches import batch_udf, bounded_ranges, flat_bytes, lists, offsets_of, sizes_of, split_words
+from cellmill.llm.batches import Words, batch_udf, bounded_ranges, flat_bytes, lists, offsets_of, sizes_of, split_words
 
-# The word pattern and the normalization steps of the tokenizer files that are supported.
+# The word pattern of lossless tokenizers; then the pattern and normalization of those that mark word ends.
+_LOSSLESS_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _NORMALIZERS = [
     {"type": "NFC"},
@@ -50,11 +52,22 @@ def _joined(parts: pa.ListArray, chosen: np.ndarray | pa.Array, offsets: np.ndar
     return lists(picked.offsets.to_numpy()[offsets], picked.values)
 
 
+def _cut_before_spaces(texts: pa.Array) -> Words:
+    """Cut texts where a space or line feed follows a visible character of one or two bytes. No word spans that."""
+    data, bounds = flat_bytes(texts)
+    ends_visible = (data > 0x20) & (data < 0x7F)
+    ends_visible[1:] |= (data[:-1] > 0xC2) & (data[:-1] < 0xE0)
+    opens = np.zeros(len(data) + 1, bool)
+    opens[1:-1] = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & ends_visible[:-1]
+    opens[bounds] = True
+    cuts = np.flatnonzero(opens)
+    return Words.cut(data, cuts, np.searchsorted(cuts, bounds))
+
+
 def _word_and_marks(chunks: pa.StringArray) -> pa.ListArray:
-    """Lower-case chunks of letters followed by ASCII punctuation, and part the two."""
-    lowered = pc.utf8_lower(chunks)
-    data, offsets = flat_bytes(lowered)
-    word_ends = offsets[:-1] + sizes_of(pc.ascii_rtrim(lowered, string.punctuation))
+    """Part chunks of letters from the ASCII punctuation that follows them."""
+    data, offsets = flat_bytes(chunks)
+    word_ends = offsets[:-1] + sizes_of(pc.ascii_rtrim(chunks, string.punctuation))
     cuts = np.sort(np.append(offsets, word_ends[word_ends < offsets[1:]])).astype(np.int32)
     words = pa.Array.from_buffers(pa.string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
     return lists(np.searchsorted(cuts, offsets), words)
@@ -75,7 +88,7 @@ class Merges:
         made_at = np.full(max(ids.values()) + 1, -1)
         made_at[results] = ranks = np.arange(len(pairs), dtype=np.int32)
         if (np.maximum(made_at[left], made_at[right]) >= ranks).any():
-            raise ValueError("A merge comes before one that makes its parts, so merges cannot be batched.")
+            raise UnsupportedTokenizer("A merge comes before one that makes its parts, so merges cannot be batched.")
         order = np.argsort(keys := left << 32 | right)
         return cls(keys[order], ranks[order], results)
 
@@ -108,20 +121,29 @@ class Merges:
         return lists(offsets_of(np.diff(np.flatnonzero(tokens < 0), prepend=-1) - 1), tokens[tokens >= 0])
 
 
+class UnsupportedTokenizer(ValueError):
+    """The tokenizer has steps that batched merging does not reproduce."""
+
+
 class BytePairCodec:
     """A vocabulary with its merges, read from the tokenizer file at `path` where the job is submitted."""
 
     def __init__(self, path: str):
         library = tokenizers.Tokenizer.from_file(path)
         layout = json.loads(library.to_str())
-        _check_supported(layout)
+        self.is_lossless = _is_lossless(layout)
+        if not _merges_plainly(layout) or not (self.is_lossless or _marks_word_ends(layout)):
+            raise UnsupportedTokenizer("Only lossless and word-end byte-level BPE tokenizers are supported.")
         model = layout["model"]
-        self.normalizer, self.splitter = library.normalizer, library.pre_tokenizer[0]
+        self.normalizer, self.pattern = library.normalizer, _LOSSLESS_PATTERN if self.is_lossless else _WORD_PATTERN
         self.specials = {token["content"]: token["id"] for token in layout["added_tokens"]}
         self.merges = Merges.of(model["merges"], model["vocab"])
-        characters, endings = _byte_characters(), ("", model["end_of_word_suffix"])
+        characters, endings = _byte_characters(), ("", model["end_of_word_suffix"] or "")
         self.byte_ids = np.array([[model["vocab"][byte + ending] for byte in characters] for ending in endings])
         names = {number: token for token, number in (model["vocab"] | self.specials).items()}
+        if self.is_lossless:
+            byte_of = {character: byte for byte, character in enumerate(characters)}
+            names = {number: bytes(map(byte_of.get, token)) for number, token in names.items()}
         self.tokens = pa.array([names.get(number) for number in range(max(names) + 1)])
 
     def encode(self, text: Column | str) -> Column:
@@ -129,31 +151,50 @@ class BytePairCodec:
         return batch_udf(self.encode_batch, "array<int>")(F.make_valid_utf8(text))
 
     def decode(self, token_ids: Column | str) -> Column:
-        """The tokens, word-end marks included, joined by spaces. Null and unknown ids are skipped; null gives ''."""
+        """The text of some ids. Null and unknown ids are skipped; null gives ''.
+
+        A lossless tokenizer gives back the encoded text, with U+FFFD for a character that was cut apart.
+        The other kind gives its tokens, word-end marks included, joined by spaces.
+        """
         return batch_udf(self.decode_batch, "string", 2**20)(token_ids)
 
     def encode_batch(self, texts: pa.Array) -> pa.ListArray:
-        """`encode` within a task. White space ends every word, so each distinct chunk between it is cut once."""
-        chunks = split_words(texts, rb"\S", lower=False)
-        words = self._cut_into_words(chunks.distinct.cast(pa.string()))
-        coded = words.flatten().dictionary_encode()
-        by_chunk = _joined(self._encode_words(coded.dictionary), coded.indices, words.offsets.to_numpy())
+        """`encode` within a task."""
+        chunks, by_chunk = self._encode_chunks(texts)
         return _joined(by_chunk, chunks.ids, chunks.offsets)
 
+    def count_batch(self, texts: pa.Array) -> pa.Array:
+        """The lengths of the lists that `encode_batch` gives, without building them."""
+        chunks, by_chunk = self._encode_chunks(texts)
+        return pa.array(chunks.totals(sizes_of(by_chunk)))
+
     def decode_batch(self, token_ids: pa.ListArray) -> pa.StringArray:
         """`decode` within a task."""
         ids = token_ids.flatten().fill_null(-1).to_numpy()
         is_token = np.append(self.tokens.is_valid().to_numpy(zero_copy_only=False), False)
         known = np.flatnonzero(is_token[np.clip(ids, -1, len(self.tokens))])
         offsets = np.searchsorted(known, offsets_of(sizes_of(token_ids)))
-        return pc.binary_join(lists(offsets, self.tokens.take(ids[known])), " ")
+        tokens = lists(offsets, self.tokens.take(ids[known]))
+        if not self.is_lossless:
+            return pc.binary_join(tokens, " ")
+        texts = pc.binary_join(tokens, b"").to_pylist()
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+
+    def _encode_chunks(self, texts: pa.Array) -> tuple[Words, pa.ListArray]:
+        """The texts as chunks that end at white space, and the ids of each distinct chunk."""
+        chunks = _cut_before_spaces(texts) if self.is_lossless else split_words(texts, rb"\S", lower=False)
+        words = self._cut_into_words(chunks.distinct.cast(pa.string()))
+        coded = words.flatten().dictionary_encode()
+        return chunks, _joined(self._encode_words(coded.dictionary), coded.indices, words.offsets.to_numpy())
 
     def _cut_into_words(self, chunks: pa.StringArray) -> pa.ListArray:
         """Each chunk's normalized words and special tokens. Most are a Latin word, perhaps with punctuation."""
         special = "|".join(map(re.escape, sorted(self.specials, key=len, reverse=True))) or "\n"
-        plain = pc.match_substring_regex(chunks, "^[A-Za-zÀ-ÖØ-öø-ÿ]+[[:punct:]]*$").to_numpy(zero_copy_only=False)
+        plain = pc.match_substring_regex(chunks, "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+[[:punct:]]*$").to_numpy(zero_copy_only=False)
         unusual = re.compile(f"[^\0-ɏ]|{special}").search
-        latin_words = regex.compile(_WORD_PATTERN).findall
+        latin_words = regex.compile(self.pattern).findall
+        splitter = tokenizers.pre_tokenizers.Split(tokenizers.Regex(self.pattern), "removed", invert=True)
+        normalize, lower = (str, str) if self.is_lossless else (self.normalizer.normalize_str, str.lower)
 
         def library_words(chunk: str) -> list[str]:
             words = []
@@ -161,12 +202,13 @@ class BytePairCodec:
                 if part in self.specials:
                     words.append(part)
                 else:
-                    words += [word for word, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(part))]
+                    words += [word for word, _ in splitter.pre_tokenize_str(normalize(part))]
             return words
 
         others = chunks.filter(~plain).to_numpy(zero_copy_only=False)
-        cut = [library_words(chunk) if unusual(chunk) else latin_words(chunk.lower()) for chunk in others]
-        words = pa.concat_arrays([_word_and_marks(chunks.filter(plain)), pa.array(cut, pa.list_(pa.string()))])
+        cut = [library_words(chunk) if unusual(chunk) else latin_words(lower(chunk)) for chunk in others]
+        simple = chunks.filter(plain) if self.is_lossless else pc.utf8_lower(chunks.filter(plain))
+        words = pa.concat_arrays([_word_and_marks(simple), pa.array(cut, pa.list_(pa.string()))])
         return words.take(np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1)
 
     def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
@@ -191,14 +233,32 @@ def decode_documents(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
     return encoded.withColumn("decoded", codec.decode("token_ids"))
 
 
-def _check_supported(layout: dict) -> None:
-    model, steps = layout["model"], (layout["pre_tokenizer"] or {}).get("pretokenizers", [])
-    split = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
-    byte_level = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
-    options = [layout["decoder"], *map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))]
+def _merges_plainly(layout: dict) -> bool:
+    """Whether the file is a BPE over all bytes without further options, with special tokens like <|name|>."""
+    model = layout["model"]
+    options = list(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
     for token in layout["added_tokens"]:
         options += [*map(token.get, ("single_word", "normalized")), not re.fullmatch(r"<\|\w+\|>", token["content"])]
-    normalizers = (layout["normalizer"] or {}).get("normalizers")
-    cuts_alike = normalizers == _NORMALIZERS and steps == [split, byte_level]
-    if not cuts_alike or not model.get("end_of_word_suffix") or any(options):
-        raise ValueError("Only lower-casing, byte-level BPE tokenizers with word-end marks are supported.")
+    return model["type"] == "BPE" and model["vocab"].keys() >= set(_byte_characters()) and not any(options)
+
+
+def _is_lossless(layout: dict) -> bool:
+    model, added, splitter = layout["model"], layout["added_tokens"], layout["pre_tokenizer"] or {}
+    if [splitter.get(name) for name in ("type", "add_prefix_space", "use_regex")] != ["ByteLevel", False, True]:
+        return False
+    if model["type"] != "BPE" or (layout["decoder"] or {}).get("type") != "ByteLevel":
+        return False
+    foreign = set("".join([*model["vocab"], *(token["content"] for token in added)])) - set(_byte_characters())
+    strips = any(token["lstrip"] or token["rstrip"] for token in added)
+    return not (layout["normalizer"] or model["end_of_word_suffix"] or foreign or strips)
+
+
+def _marks_word_ends(layout: dict) -> bool:
+    split = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
+    byte_level = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+    return (
+        (layout["normalizer"] or {}).get("normalizers") == _NORMALIZERS
+        and (layout["pre_tokenizer"] or {}).get("pretokenizers") == [split, byte_level]
+        and bool(layout["model"].get("end_of_word_suffix"))
+        and not layout["decoder"]
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 
 from cellmill.operators.joins import small_table
@@ -41,3 +42,13 @@ def values(frame, *columns):
 
 def in_order(rows):
     return sorted(rows, key=repr)
+
+
+def with_prefix_space(path, folder):
+    """A variant of a byte-level tokenizer file that puts a space before each text."""
+    with open(path, encoding="utf-8") as file:
+        layout = json.load(file)
+    layout["pre_tokenizer"]["add_prefix_space"] = True
+    variant = folder / "variant.json"
+    variant.write_text(json.dumps(layout))
+    return str(variant)

@@ -13,17 +13,24 @@ from tokenizers import Tokenizer
 from cellmill.llm import queries
 from cellmill.llm.bpe import BytePairCodec, Merges, decode_documents, encode_documents
 from cellmill.llm.frames import tokenizer_file
-from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, values
+from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, values, with_prefix_space
+
+BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
+
+
+@pytest.fixture(scope="module", params=[WORDS, BYTES])
+def path(request):
+    return tokenizer_file(request.param)
 
 
 @pytest.fixture(scope="module")
-def codec():
-    return queries.word_codec()
+def codec(path):
+    return BytePairCodec(path)
 
 
 @pytest.fixture(scope="module")
-def by_library():
-    library = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+def by_library(path):
+    library = Tokenizer.from_file(path)
 
     def round_trip(text):
         ids = library.encode(text or "", add_special_tokens=False).ids
@@ -54,17 +61,37 @@ def test_odd_rows_and_clashing_columns(spark, codec, by_library):
     assert encode_documents(documents(spark, []), codec).count() == 0
 
 
+@given(st.lists(st.sampled_from([*" \n\r\x85\xa0\u2003é語!", "  ", "'s", "The", "12", "<|endoftext|>"])))
+def test_white_space_around_words_and_special_tokens(codec, by_library, parts):
+    assert_like_library(codec, by_library, ["".join(parts), "", "".join(parts[::-1])])
+
+
+@pytest.mark.parametrize("path", [BYTES], indirect=True)
+@given(st.lists(st.text(), min_size=1, max_size=5))
+def test_a_lossless_tokenizer_gives_the_text_back(codec, texts):
+    assert codec.decode_batch(codec.encode_batch(pa.array(texts))).to_pylist() == texts
+
+
+def test_ids_that_cut_characters_apart_decode_like_the_library(codec, path):
+    library = Tokenizer.from_file(path)
+    ids = library.encode("語言 🧬 é", add_special_tokens=False).ids
+    parts = [ids[start:stop] for stop in range(len(ids) + 1) for start in range(stop)]
+    assert codec.decode_batch(pa.array(parts)).to_pylist() == [library.decode(part) for part in parts]
+
+
+@pytest.mark.parametrize("path", [WORDS], indirect=True)
 def test_decoding_skips_what_is_no_token(codec):
     assert codec.decode_batch(pa.array([[0, -5, None, 10**6, 1], None, []])).to_pylist() == ['! "', "", ""]
 
 
-def test_tokenizers_that_would_be_encoded_wrongly_are_refused():
+def test_tokenizers_that_would_be_encoded_wrongly_are_refused(tmp_path):
     with pytest.raises(ValueError, match="supported"):
-        BytePairCodec(tokenizer_file("byte_bpe_50k.json"))
+        BytePairCodec(with_prefix_space(tokenizer_file(BYTES), tmp_path))
     with pytest.raises(ValueError, match="batched"):
         Merges.of(["ab c", "a b"], {"a": 0, "b": 1, "c": 2, "ab": 3, "abc": 4})
 
 
+@pytest.mark.parametrize("path", [WORDS], indirect=True)
 def test_query_digests(spark, small_data, by_library):
     expected = []
     for doc_id, text in values(queries.read_table(spark, small_data, "documents"), "doc_id", "text"):
