@@ -17,7 +17,8 @@ import tokenizers
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmill.llm.batches import Words, batch_udf, bounded_ranges, flat_bytes, sizes_of
+from cellmill.llm.batches import batch_udf, bounded_ranges, sizes_of
+from cellmill.llm.bpe import BytePairCodec, UnsupportedTokenizer
 from cellmill.llm.frames import look_up
 from cellmill.operators.joins import broadcast_if_small, small_table
 from cellmill.sources import filesystem
@@ -27,6 +28,13 @@ _SCHEMA = "digest binary, n_tokens long"
 _TEXT_BYTES, _ENCODED_BYTES = 2**24, 2**16
 
 
+def _codec_if_supported(path: str) -> BytePairCodec | None:
+    try:
+        return BytePairCodec(path)
+    except UnsupportedTokenizer:
+        return None
+
+
 class TokenCounter:
     """Counts as the library for a `tokenizers` (.json) or SentencePiece (.model) file does.
 
@@ -41,7 +49,7 @@ class TokenCounter:
         self.version = hashlib.sha256(library.__version__.encode() + b"\0" + self._content).hexdigest()
 
         layout = {} if self._is_pieces else json.loads(self._content)
-        normalizer, splitter = layout.get("normalizer") or {}, layout.get("pre_tokenizer") or {}
+        normalizer = layout.get("normalizer") or {}
         plain_specials = all(
             token["content"].split() == [token["content"]] and not token["rstrip"]
             for token in layout.get("added_tokens", [])
@@ -49,9 +57,7 @@ class TokenCounter:
         collapse = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
         steps = [step for step in normalizer.get("normalizers", [normalizer]) if step != {"type": "NFC"}]
         self._collapses_spaces = plain_specials and steps[:1] == [collapse]
-        splits_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        self._splits_at_spaces = plain_specials and splits_words and not normalizer
-        self._library = None
+        self._codec, self._library = None if self._is_pieces else _codec_if_supported(path), None
 
     def normalized(self, text: str) -> Column:
         """The text without differences that can't change its count: null is empty, and ignored spacing is evened."""
@@ -61,24 +67,14 @@ class TokenCounter:
     def count_batch(self, texts: pa.Array) -> pa.Array:
         """The counts of non-null texts, within a task.
 
-        A byte-level tokenizer starts a new word at a space that follows a visible ASCII character.
-        Its texts are cut there, and each distinct stretch is encoded once.
+        Batched merging gives the library's counts faster, so it serves the tokenizers that it supports.
         """
-        if not self._splits_at_spaces:
-            return pa.array(self._encoded_lengths(texts))
-        data, bounds = flat_bytes(texts)
-        opens = np.zeros(len(data) + 1, bool)
-        opens[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
-        opens[bounds] = True
-        cuts = np.flatnonzero(opens)
-        stretches = Words.cut(data, cuts, np.searchsorted(cuts, bounds))
-        return pa.array(stretches.totals(self._encoded_lengths(stretches.distinct.cast(pa.large_string()))))
-
-    def _encoded_lengths(self, texts: pa.Array) -> np.ndarray:
+        if self._codec:
+            return self._codec.count_batch(texts)
         lengths = np.zeros(len(texts), np.int64)
         for rows in bounded_ranges(sizes_of(texts), _ENCODED_BYTES):
             lengths[rows] = [len(tokens) for tokens in self._encode(list(texts[rows].to_numpy(zero_copy_only=False)))]
-        return lengths
+        return pa.array(lengths)
 
     def _encode(self, texts: list[str]) -> list:
         if self._is_pieces:

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from cellmill.llm import queries
 from cellmill.llm.frames import tokenizer_file
 from cellmill.llm.token_counts import TokenCountCache, TokenCounter
-from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, values
+from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, values, with_prefix_space
 
 BYTES, WORDS, PIECES = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 
@@ -39,6 +39,12 @@ def test_cutting_at_spaces_never_changes_a_count(parts):
     assert counter(BYTES).count_batch(pa.array(texts)).to_pylist() == list(map(library_count(BYTES), texts))
 
 
+def test_a_tokenizer_with_other_options_is_counted_by_its_library(tmp_path):
+    path, texts = with_prefix_space(tokenizer_file(BYTES), tmp_path), ["tokenizers", "", prose(1, 200)]
+    library = Tokenizer.from_file(path)
+    assert TokenCounter(path).count_batch(pa.array(texts)).to_pylist() == [len(library.encode(t)) for t in texts]
+
+
 def test_tokenizers_share_a_folder_but_not_their_counts(spark, tmp_path):
     rows = [(None, text) for text in [*ODD_TEXTS * 2, prose(1, 30_000)]]
     docs = documents(spark, rows).withColumns({"digest": F.lit("own"), "n_tokens": F.lit("old")})
