@@ -4,15 +4,16 @@ The references are cut into blocks of bounded size that cover compact regions. Q
 the blocks that matter to them, each meeting yields at most k neighbors per query, and the best are
 merged. Neither side is broadcast or collected, and no table of pairs is formed.
 
-The exact search first visits one nearby block, which bounds the distance of the kth neighbor, and
-then the regions that this bound cannot rule out. The approximate search visits only as many of the
-nearest regions as a trial on a few queries shows to be enough; it does so at every size.
+The exact search first visits one nearby region, which bounds the distance of the kth neighbor, and
+then the regions that this bound cannot rule out; those that share a block get one copy of the query
+between them. The approximate search visits only as many of the nearest regions as a trial on a few
+queries shows to be enough; it does so at every size.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -47,23 +48,32 @@ _NEIGHBOR_FIELDS = ["distance", "neighbor_id", "neighbor_type"]
 _NEIGHBORS = "neighbors array<struct<distance: double, neighbor_id: bigint, neighbor_type: string>>"
 
 
+def _tiles(region_bits: np.ndarray, tile_rows: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The bit of each region in a block, with the region's row numbers in pieces of at most `tile_rows`."""
+    for bit in np.unique(region_bits):
+        members = np.flatnonzero(region_bits == bit)
+        for first in range(0, len(members), tile_rows):
+            yield bit, members[first : first + tile_rows]
+
+
 def _search_block(queries: pa.Table, references: pa.Table, k: int) -> pa.Array:
-    """The neighbors that each query of one meeting has in its block.
+    """The neighbors that each query of one meeting has in the regions of the block that it asks for.
 
     Sparse vectors are expanded a tile at a time, and each tile narrows the reach in the next.
     """
     references = references.sort_by("neighbor_id")
     rows, columns, distances = np.empty(0, int), np.empty(0, int), np.empty(0)
     if queries.num_rows:
-        reach, width = queries["reach"].to_numpy().copy(), to_matrix(queries["vector"][:1]).size
-        tile_rows = 1 + TILE_VALUES // max(1, width)
-        for first in range(0, references.num_rows, tile_rows):
-            tile = regions.Block(to_matrix(references["vector"][first : first + tile_rows]))
+        reach, wanted = queries["reach"].to_numpy().copy(), queries["region_bits"].to_numpy()
+        visiting, stored = (side["vector"].combine_chunks() for side in (queries, references))
+        tile_rows = 1 + TILE_VALUES // max(1, to_matrix(visiting[:1]).size)
+        for bit, members in _tiles(references["region_bit"].to_numpy(), tile_rows):
+            tile, visitors = regions.Block(to_matrix(stored.take(members))), np.flatnonzero(wanted & bit)
             found = [(rows, columns, distances)]
-            for start in range(0, queries.num_rows, _QUERIES_AT_ONCE):
-                chunk = slice(start, start + _QUERIES_AT_ONCE)
-                in_chunk, in_tile, measured = tile.closest(to_matrix(queries["vector"][chunk]), k, reach[chunk])
-                found.append((in_chunk + start, in_tile + first, measured))
+            for start in range(0, len(visitors), _QUERIES_AT_ONCE):
+                chunk = visitors[start : start + _QUERIES_AT_ONCE]
+                in_chunk, in_tile, measured = tile.closest(to_matrix(visiting.take(chunk)), k, reach[chunk])
+                found.append((chunk[in_chunk], members[in_tile], measured))
             rows, columns, distances = regions.k_best(*map(np.concatenate, zip(*found)), k)
             is_kth = np.arange(len(rows)) - np.searchsorted(rows, rows) == k - 1
             reach[rows[is_kth]] = np.minimum(reach[rows[is_kth]], distances[is_kth])
@@ -90,18 +100,27 @@ def _choose_pivots(
 
 
 def _cut_into_blocks(
-    references: DataFrame, by: str, pivots: Mapping[str, np.ndarray], block_rows: Mapping[str, int]
+    references: DataFrame, by: str, pivots: Mapping[str, np.ndarray], block_rows: Mapping[str, int], shared: bool
 ) -> tuple[DataFrame, dict[str, regions.Layout]]:
-    """Give every reference a `block`, numbered across all groups, and describe the regions."""
+    """Give every reference a `block`, numbered across all groups, and its `region_bit`, and describe the regions.
+
+    Unless blocks are `shared`, each region has blocks of its own.
+    """
     place, n_pivots = "place struct<region: int, distance: double>", max(map(len, pivots.values()))
     located = apply_models(references, by, pivots, regions.locate, place, working_width=n_pivots)
     located = materialize(located.select(*references.columns, "place.*"))
     sizes = located.groupBy(by, "region").agg(F.count("*").alias("size"), F.max("distance").alias("radius"))
-    table = sizes.toArrow().to_pandas().sort_values([by, "region"])
+    table = sizes.toArrow().to_pandas().sort_values([by, "region"], ignore_index=True)
+    hosts, bits = np.arange(len(table)), np.ones(len(table), np.int64)
+    for group, part in table.groupby(by) if shared else ():
+        own_pivots = pivots[group][part["region"]]
+        own_hosts, bits[part.index] = regions.share_blocks(own_pivots, part["size"].to_numpy(), block_rows[group])
+        hosts[part.index] = part.index[own_hosts]
     table["n_blocks"] = np.ceil(table["size"] / table[by].map(block_rows)).astype(np.int32)
-    table["first_block"] = (table["n_blocks"].cumsum() - table["n_blocks"]).astype(np.int32)
+    opened = np.where(hosts == table.index, table["n_blocks"], 0)
+    table["first_block"], table["region_bit"] = (opened.cumsum() - opened)[hosts].astype(np.int32), bits
 
-    columns = ["radius", "size", "first_block", "n_blocks"]
+    columns = ["radius", "size", "first_block", "n_blocks", "region_bit"]
     layouts = {
         group: regions.Layout(pivots[group][part["region"]], *(part[column].to_numpy() for column in columns))
         for group, part in table.groupby(by)
@@ -116,7 +135,7 @@ def _per_block(routed: DataFrame) -> DataFrame:
     columns = routed.drop("visits").columns
     per_region = routed.select(*columns, F.posexplode("visits").alias("probe", "region"))
     blocks = "explode(sequence(region.first_block, region.first_block + region.n_blocks - 1)) AS block"
-    return per_region.selectExpr(*columns, "probe", blocks)
+    return per_region.selectExpr(*columns, "probe", "region.region_bits", blocks)
 
 
 @dataclass(frozen=True)
@@ -157,7 +176,7 @@ class NeighborIndex:
                 n_regions[group] = math.ceil(needed) if n > limits[group] else 1
         if not shapes or not recall and max(n_regions.values()) == 1:
             return cls(by, k, rows, limits, None)
-        blocks, layouts = _cut_into_blocks(rows, by, _choose_pivots(rows, by, shapes, n_regions), limits)
+        blocks, layouts = _cut_into_blocks(rows, by, _choose_pivots(rows, by, shapes, n_regions), limits, not recall)
         return cls(by, k, blocks, limits, layouts, recall)
 
     def search(self, queries: DataFrame, strata: Sequence[str] = ()) -> DataFrame:
@@ -171,14 +190,15 @@ class NeighborIndex:
         queries = queries.where(F.col(self.by).isin(list(self.block_rows)))
         columns = queries.drop("vector").columns
         if self.layouts is None:
-            return self._visit(queries.withColumn("block", self._only_block()), columns)
+            return self._visit(self._in_only_block(queries, "region_bits"), columns)
         keys = sorted(columns, key=lambda column: column != "cell_id")
         found = self._visit_nearest(queries, keys, strata) if self.recall else self._visit_all_in_reach(queries, keys)
         neighbors = F.sort_array(F.collect_list(F.struct(*_NEIGHBOR_FIELDS))).alias("neighbors")
         return self._best(found, keys).groupBy(*keys).agg(neighbors).select(*columns, "neighbors")
 
-    def _only_block(self) -> Column:
-        return per_group(self.by, {group: block for block, group in enumerate(self.block_rows)}).cast("int")
+    def _in_only_block(self, rows: DataFrame, bits_column: str) -> DataFrame:
+        block = per_group(self.by, {group: block for block, group in enumerate(self.block_rows)})
+        return rows.withColumns({"block": block.cast("int"), bits_column: F.lit(1)})
 
     def _routed(self, queries: DataFrame, route: Callable, models: Mapping, *more: Column | str) -> DataFrame:
         n_regions = max(len(layout.pivots) for layout in self.layouts.values())
@@ -188,9 +208,13 @@ class NeighborIndex:
     def _visit_all_in_reach(self, queries: DataFrame, keys: list[str]) -> DataFrame:
         at_home = _per_block(self._routed(queries, regions.home_block, self.layouts, uniform(*keys)))
         kth_distance = F.coalesce(F.get("neighbors", self.k - 1)["distance"], F.lit(math.inf))
-        bounded = self._visit(at_home, [*keys, "vector", "block"]).withColumn("reach", kth_distance)
+        bounded = self._visit(at_home, [*keys, "vector", "block", "region_bits"]).withColumn("reach", kth_distance)
         routed = self._routed(bounded, regions.regions_within_reach, self.layouts, "reach")
-        onward = _per_block(routed.drop("neighbors").withColumnRenamed("block", "home")).where("block != home")
+        onward = (
+            _per_block(routed.drop("neighbors").withColumnsRenamed({"block": "home", "region_bits": "searched"}))
+            .withColumn("region_bits", F.expr("IF(block = home, region_bits & ~searched, region_bits)"))
+            .where("region_bits != 0")
+        )
         return routed.select(*keys, "neighbors").unionByName(self._visit(onward, keys))
 
     def _visit_nearest(self, queries: DataFrame, keys: list[str], strata: Sequence[str]) -> DataFrame:
@@ -215,10 +239,10 @@ class NeighborIndex:
         if "reach" not in visits.columns:
             visits = visits.withColumn("reach", F.lit(math.inf))
         if self.layouts is None:
-            references, n_blocks = self.references.withColumn("block", self._only_block()), len(self.block_rows)
+            references, n_blocks = self._in_only_block(self.references, "region_bit"), len(self.block_rows)
         else:
             references = self.references
-            n_blocks = sum(int(layout.n_blocks.sum()) for layout in self.layouts.values())
+            n_blocks = max(int(max(layout.first_blocks + layout.n_blocks)) for layout in self.layouts.values())
 
         # A block's visitors are dealt into lanes that each meet a copy of it: enough lanes to bound a
         # meeting's size, and, while there are few blocks, enough to keep all cores busy.
@@ -228,7 +252,7 @@ class NeighborIndex:
         lanes = broadcast_if_small(visits.groupBy("block").agg(F.expr(f"int({n_lanes})").alias("n_lanes")), n_blocks)
         lane = hash_bucket(F.col("n_lanes"), *visits.drop("vector", "reach").columns)
         visitors = visits.join(lanes, "block").withColumn("lane", lane)
-        copies = references.select("block", "neighbor_id", "neighbor_type", "vector").join(lanes, "block")
+        copies = references.select("block", "region_bit", "neighbor_id", "neighbor_type", "vector").join(lanes, "block")
         copies = copies.withColumn("lane", F.expr("explode(sequence(0, n_lanes - 1))"))
 
         def by_meeting(side: DataFrame) -> GroupedData:

@@ -10,14 +10,16 @@ import pyarrow as pa
 from cellmill.functions.vectors import CHUNK_VALUES, squared_norms, to_lists
 
 _LLOYD_ITERATIONS = 6
-# The regions that a query visits, each as its range of blocks.
-VISITS = "array<struct<first_block: int, n_blocks: int>>"
+_MAX_SHARERS = 63
+# The ranges of blocks that a query visits, each with the bits of the regions to search there.
+VISITS = "array<struct<first_block: int, n_blocks: int, region_bits: bigint>>"
 
 
 class Layout(NamedTuple):
     """How one group's reference vectors are cut up. Every array has an element per region.
 
-    A region holds the vectors nearest to its pivot, and a crowded region is dealt into several blocks.
+    A region holds the vectors nearest to its pivot. A crowded region is dealt into several blocks, and
+    small ones may share a block.
     """
 
     pivots: np.ndarray
@@ -26,6 +28,8 @@ class Layout(NamedTuple):
     sizes: np.ndarray
     first_blocks: np.ndarray
     n_blocks: np.ndarray
+    bits: np.ndarray
+    """A power of two that tells apart the regions of one block."""
 
 
 def _squared_distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -50,19 +54,40 @@ def locate(pivots: np.ndarray, rows: np.ndarray) -> pa.Array:
     return pa.StructArray.from_arrays([regions.astype(np.int32), distances], ["region", "distance"])
 
 
-def _visits(first_blocks: np.ndarray, n_blocks: np.ndarray, per_query: np.ndarray) -> pa.Array:
-    ranges = [first_blocks.astype(np.int32), n_blocks.astype(np.int32)]
-    return to_lists(pa.StructArray.from_arrays(ranges, ["first_block", "n_blocks"]), per_query)
+def share_blocks(pivots: np.ndarray, sizes: np.ndarray, block_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per region, the region whose block it joins, and its bit there.
+
+    From the largest down, each region takes in the nearest ones that still fit. A query then travels
+    once to all of them, instead of once to each.
+    """
+    hosts, bits, is_free = np.arange(len(sizes)), np.ones(len(sizes), np.int64), sizes < block_rows
+    for host in np.argsort(-sizes, kind="stable"):
+        if not is_free[host]:
+            continue
+        is_free[host], room, guests = False, block_rows - sizes[host], []
+        fitting = np.flatnonzero(is_free & (sizes <= room))
+        by_distance = _squared_distances(pivots[[host]], pivots[fitting])[0].argsort(kind="stable")
+        for guest in fitting[by_distance[: _MAX_SHARERS - 1]]:
+            if sizes[guest] <= room:
+                room -= sizes[guest]
+                guests.append(guest)
+        hosts[guests], bits[guests], is_free[guests] = host, 2 << np.arange(len(guests)), False
+    return hosts, bits
+
+
+def _visits(first_blocks: np.ndarray, n_blocks: np.ndarray, bits: np.ndarray, per_query: np.ndarray) -> pa.Array:
+    fields = [first_blocks.astype(np.int32), n_blocks.astype(np.int32), bits]
+    return to_lists(pa.StructArray.from_arrays(fields, ["first_block", "n_blocks", "region_bits"]), per_query)
 
 
 def home_block(layout: Layout, queries: np.ndarray, draws: np.ndarray) -> pa.Array:
     """One block of each query's nearest region, chosen by its draw from [0, 1)."""
     home, ones = _squared_distances(queries, layout.pivots).argmin(axis=1), np.ones(len(queries))
-    return _visits(layout.first_blocks[home] + np.floor(draws * layout.n_blocks[home]), ones, ones)
+    return _visits(layout.first_blocks[home] + np.floor(draws * layout.n_blocks[home]), ones, layout.bits[home], ones)
 
 
 def regions_within_reach(layout: Layout, queries: np.ndarray, reach: np.ndarray) -> pa.Array:
-    """The regions that may hold a vector within each query's reach.
+    """The regions that may hold a vector within each query's reach, with one visit for those that share a block.
 
     A region is out of reach if its ball is, or the plane halfway between its pivot and the nearest one.
     """
@@ -72,8 +97,11 @@ def regions_within_reach(layout: Layout, queries: np.ndarray, reach: np.ndarray)
     at_least = to_pivots - 1e-6 * (squared_norms(queries)[:, None] + squared_norms(layout.pivots) + reach**2)
     crosses_plane = at_least - to_pivots.min(axis=1, keepdims=True) <= 2 * reach * between
     wanted = crosses_plane & (at_least <= (reach + layout.radii) ** 2)
-    chosen = wanted.nonzero()[1]
-    return _visits(layout.first_blocks[chosen], layout.n_blocks[chosen], wanted.sum(axis=1))
+    by_block = np.argsort(layout.first_blocks)
+    starts = np.flatnonzero(np.diff(layout.first_blocks[by_block], prepend=-1))
+    bits = np.bitwise_or.reduceat((wanted * layout.bits)[:, by_block], starts, axis=1)
+    chosen = by_block[starts][bits.nonzero()[1]]
+    return _visits(layout.first_blocks[chosen], layout.n_blocks[chosen], bits[bits > 0], (bits > 0).sum(axis=1))
 
 
 def nearest_regions(model: tuple[Layout, int, int], queries: np.ndarray) -> pa.Array:
@@ -82,7 +110,8 @@ def nearest_regions(model: tuple[Layout, int, int], queries: np.ndarray) -> pa.A
     order = _squared_distances(queries, layout.pivots).argsort(axis=1, kind="stable")
     held_before = layout.sizes[order].cumsum(axis=1) - layout.sizes[order]
     wanted = (np.arange(order.shape[1]) < n_probes) | (held_before < k)
-    return _visits(layout.first_blocks[order[wanted]], layout.n_blocks[order[wanted]], wanted.sum(axis=1))
+    chosen = order[wanted]
+    return _visits(layout.first_blocks[chosen], layout.n_blocks[chosen], layout.bits[chosen], wanted.sum(axis=1))
 
 
 class Block:

@@ -32,6 +32,10 @@ def blobs(n: int, width: int, seed: int) -> np.ndarray:
     return centers[random.integers(12, size=n)] + random.normal(size=(n, width))
 
 
+def n_regions_in(visits: pa.Array) -> int:
+    return sum(visit["region_bits"].bit_count() for visit in visits.flatten().to_pylist())
+
+
 def assert_exact(found, queries: dict[str, np.ndarray], references: dict[str, np.ndarray]):
     rows = found.collect()
     assert len(rows) == sum(len(matrix) for name, matrix in queries.items() if name in references)
@@ -85,7 +89,20 @@ def test_bounds_rule_out_most_regions_of_clustered_data(spark):
     layout = NeighborIndex.build(frame_of(spark, {"all": references}), "group", K, block_rows=150).layouts["all"]
     reach = brute_force.nearest(queries, references, K)[1][:, -1]
     visits = regions.regions_within_reach(layout, queries, reach)
-    assert len(visits.flatten()) < 0.15 * len(queries) * len(layout.pivots)
+    assert n_regions_in(visits) < 0.15 * len(queries) * len(layout.pivots)
+
+    # Where nothing can be ruled out, a query still travels only once per block.
+    everywhere = regions.regions_within_reach(layout, queries[:1], np.array([np.inf]))
+    assert n_regions_in(everywhere) == len(layout.pivots)
+    assert len(everywhere.flatten()) < 1.2 * len(references) / 150
+
+
+@pytest.mark.parametrize("largest", [1, 40, 300])
+def test_regions_that_share_a_block_fit_into_it_and_have_bits_of_their_own(largest):
+    sizes = np.random.default_rng(largest).integers(1, largest + 1, size=200)
+    hosts, bits = regions.share_blocks(blobs(200, 3, 1), sizes, block_rows=100)
+    assert np.all(hosts[hosts] == hosts) and np.all(bits > 0) and len(set(zip(hosts, bits))) == len(sizes)
+    assert np.all(np.bincount(hosts, sizes)[np.bincount(hosts) > 1] <= 100)
 
 
 def test_approximate_search_reaches_its_recall_repeatably(spark):
