@@ -1,7 +1,8 @@
 """Ready-made corpus queries: each applies one operator to a whole table in `data_dir`.
 
-The tables are `documents` (doc_id, text, lang), `labels` (doc_id, toxic), `benchmark` (item_id, text)
-and `pages` (page_id, url). Vocabulary files come from the folder that TOKENIZER_DIR names.
+The tables are `documents` (doc_id, text, lang), `labels` (doc_id, toxic), `benchmark` (item_id, text),
+`pages` (page_id, url) and `embeddings` (vec_id, embedding). Vocabulary files come from the folder that
+TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
@@ -11,26 +12,31 @@ import warnings
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellmill.llm import quality
 from cellmill.llm.batches import batch_udf, flat_bytes, offsets_of, sizes_of
 from cellmill.llm.bpe import BytePairCodec
+from cellmill.llm.centroids import cluster_vectors, quantized
 from cellmill.llm.decontamination import longest_matches, mark_contamination
 from cellmill.llm.frames import in_fold, tokenizer_file
 from cellmill.llm.language import LanguageModel, Vocabulary, fit_languages
+from cellmill.llm.line_dedup import drop_common_lines
+from cellmill.llm.periodic_runs import collapse_runs, run_report
 from cellmill.llm.pseudonyms import pseudonymize
 from cellmill.llm.repeats import remove_repeats
 from cellmill.llm.simhash import near_duplicate_groups
 from cellmill.llm.token_counts import TokenCountCache, TokenCounter
 from cellmill.llm.toxicity import fit_toxicity
 from cellmill.llm.urls import ALLOW, BLOCK, Rule, domains_with_terms, judge_urls
+from cellmill.operators.joins import broadcast_if_small
 from cellmill.workspace import materialize, new_folder
 
 PSEUDONYM_KEY_SETTING = "spark.cellmill.pseudonyms.secret"
 TOKEN_CACHE_SETTING = "spark.cellmill.tokenCounts.cache"
 CONTEXT_TOKENS = 1024
+N_CLUSTERS = 8
 
 URL_RULES = (
     Rule(BLOCK, "net", "/"),
@@ -176,3 +182,33 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     counted = cache.count_tokens(read_table(spark, data_dir, "documents").withColumn("n_bytes", n_bytes))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster after ten rounds of k-means, its squared distance, and the sums of those distances."""
+    vectors = quantized(read_table(spark, data_dir, "embeddings"), n_components=64)
+    found = cluster_vectors(vectors, N_CLUSTERS, n_rounds=10, seed=3)
+    inertias = found.assignments.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    clusters = inertias.join(found.centroids, "cluster").select(
+        "cluster",
+        "cluster_inertia",
+        F.sum("cluster_inertia").over(Window.partitionBy()).alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    described = found.assignments.join(broadcast_if_small(clusters, N_CLUSTERS), "cluster")
+    return described.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document when a line that three documents share stays only in the last of them."""
+    return drop_common_lines(read_table(spark, data_dir, "documents"), min_documents=3, min_chars=20).select(
+        "doc_id",
+        "n_lines",
+        F.size("dropped_lines").cast("long").alias("n_dropped"),
+        F.sha2("kept_text", 256).alias("kept_sha256"),
+    )
+
+
+def looping_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's runs of at least four periods and six words, and what is left when they are collapsed."""
+    return run_report(collapse_runs(read_table(spark, data_dir, "documents"), min_exponent=4, min_words=6))

@@ -50,3 +50,22 @@ FROM split LEFT JOIN LATERAL (
     ORDER BY length(rule) DESC LIMIT 1
 ) fitting ON true
 """
+
+COMMON_LINES = r"""
+WITH split AS (
+    SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents
+), numbered AS (
+    SELECT doc_id, unnest(lines) AS line, unnest(range(len(lines))) AS line_no FROM split
+), keyed AS MATERIALIZED (
+    SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM numbered
+), common AS (
+    SELECT key, max(doc_id) AS keeper FROM keyed WHERE length(key) >= 20 GROUP BY key HAVING count(DISTINCT doc_id) >= 3
+), judged AS (
+    SELECT doc_id, line, line_no, coalesce(doc_id != keeper, false) AS is_dropped FROM keyed LEFT JOIN common USING (key)
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (is_dropped) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT is_dropped), '')) AS kept_sha256
+FROM judged GROUP BY doc_id
+"""

@@ -12,8 +12,9 @@ from tests.llm.corpus import in_order, values
     [
         (queries.benchmark_contamination, statements.BENCHMARK_CONTAMINATION),
         (queries.url_verdicts, statements.URL_VERDICTS),
+        (queries.common_lines, statements.COMMON_LINES),
     ],
-    ids=["contamination", "urls"],
+    ids=["contamination", "urls", "lines"],
 )
 def test_query_matches_its_statement(spark, small_data, query, statement):
     with duckdb.connect() as database:
