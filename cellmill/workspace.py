@@ -6,9 +6,10 @@ import contextvars
 import tempfile
 import threading
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -88,6 +89,22 @@ def short_lived(frame: DataFrame) -> Iterator[DataFrame]:
         yield spark.read.schema(frame.schema).parquet(f"{folder}/table")
 
 
+@contextmanager
+def successive_tables(n_kept: int = 1) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `materialize` for the states of an iteration, of which only the latest `n_kept` tables last."""
+    with ExitStack() as everything:
+        tables: deque[ExitStack] = deque()
+
+        def store(frame: DataFrame) -> DataFrame:
+            tables.append(everything.enter_context(ExitStack()))
+            stored = tables[-1].enter_context(short_lived(frame))
+            if len(tables) > n_kept:
+                tables.popleft().close()
+            return stored
+
+        yield store
+
+
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free a query's shuffle files when the query ends, instead of at some later garbage collection."""
