@@ -19,14 +19,19 @@ CHUNK_VALUES = 2_000_000
 CHUNK_ROWS = 2048
 
 
+def is_dense(frame: DataFrame, column: str = "vector") -> bool:
+    """Whether a vector column is dense."""
+    return isinstance(frame.schema[column].dataType, ArrayType)
+
+
 def vector_size(frame: DataFrame, column: str = "vector") -> Column:
     """The length of the vectors in a dense or sparse column."""
-    return F.size(column) if isinstance(frame.schema[column].dataType, ArrayType) else F.col(f"{column}.size")
+    return F.size(column) if is_dense(frame, column) else F.col(f"{column}.size")
 
 
 def stored_size(frame: DataFrame, column: str = "vector") -> Column:
     """How many values the vectors in a dense or sparse column hold."""
-    return F.size(column if isinstance(frame.schema[column].dataType, ArrayType) else f"{column}.indices")
+    return F.size(column if is_dense(frame, column) else f"{column}.indices")
 
 
 def _is_sparse(vectors: pa.Array) -> bool:

@@ -49,12 +49,14 @@ def apply_models(
     output: str,
     *more: Column | str,
     working_width: int = 1,
+    expand: Callable[[pa.Array], np.ndarray] = to_matrix,
 ) -> DataFrame:
     """Apply to each row's `vector` the model of its key. Rows without a model are dropped.
 
     `function(model, matrix, *more)` gets a chunk of vectors as a matrix and the `more` columns as
     numpy arrays, and returns a value per row. `output` is the name and type of the new column.
     A function that holds many numbers per row gets smaller chunks by stating its `working_width`.
+    `expand` makes the matrix; by default it holds the whole vectors.
     """
     name, output_type = output.split(maxsplit=1)
     key = F.col(key) if isinstance(key, str) else key
@@ -66,7 +68,7 @@ def apply_models(
             keys, vectors, *extras = columns
             model_of, order, results = reader(shared), [], []
             for chunk_key, chunk in chunks_by_key(keys, vectors, working_width):
-                inputs = to_matrix(vectors.take(chunk)), *(extra.to_numpy()[chunk] for extra in extras)
+                inputs = expand(vectors.take(chunk)), *(extra.to_numpy()[chunk] for extra in extras)
                 results.append(function(model_of(chunk_key), *inputs))
                 order.append(chunk)
             return pa.concat_arrays(results).take(np.argsort(np.concatenate(order)))

@@ -8,6 +8,8 @@ The exact search first visits one nearby region, which bounds the distance of th
 then the regions that this bound cannot rule out; those that share a block get one copy of the query
 between them. The approximate search visits only as many of the nearest regions as a trial on a few
 queries shows to be enough; it does so at every size.
+
+Sparse vectors are never expanded. They are placed by their outlines and searched by gene postings.
 """
 
 from __future__ import annotations
@@ -23,8 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cellmill.functions.scalars import hash_bucket, per_group, uniform
-from cellmill.functions.vectors import stored_size, to_lists, to_matrix, vector_size
-from cellmill.operators import regions
+from cellmill.functions.vectors import is_dense, stored_size, to_lists, to_matrix, vector_size
+from cellmill.operators import postings, regions
 from cellmill.operators.fitted import apply_models
 from cellmill.operators.joins import broadcast_if_small
 from cellmill.operators.ordering import top_rows
@@ -48,31 +50,42 @@ _NEIGHBOR_FIELDS = ["distance", "neighbor_id", "neighbor_type"]
 _NEIGHBORS = "neighbors array<struct<distance: double, neighbor_id: bigint, neighbor_type: string>>"
 
 
-def _tiles(region_bits: np.ndarray, tile_rows: int) -> Iterator[tuple[int, np.ndarray]]:
-    """The bit of each region in a block, with the region's row numbers in pieces of at most `tile_rows`."""
+def _coordinates(rows: DataFrame) -> Callable[[pa.Array], np.ndarray]:
+    """What places vectors in regions. These points are never farther apart than the vectors, so all bounds hold."""
+    return to_matrix if is_dense(rows) else postings.outlines
+
+
+def _tiles(region_bits: np.ndarray, order: np.ndarray, tile_rows: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The bit of each region in a block, with its row numbers, cut along `order` into pieces of `tile_rows`."""
     for bit in np.unique(region_bits):
-        members = np.flatnonzero(region_bits == bit)
+        members = order[region_bits[order] == bit]
         for first in range(0, len(members), tile_rows):
-            yield bit, members[first : first + tile_rows]
+            yield bit, np.sort(members[first : first + tile_rows])
 
 
 def _search_block(queries: pa.Table, references: pa.Table, k: int) -> pa.Array:
     """The neighbors that each query of one meeting has in the regions of the block that it asks for.
 
-    Sparse vectors are expanded a tile at a time, and each tile narrows the reach in the next.
+    The block is searched a tile at a time, and each tile narrows the reach in the next. Sparse tiles are
+    bands of rising length: among many genes most cells share few, so the short ones tend to be nearest.
     """
     references = references.sort_by("neighbor_id")
     rows, columns, distances = np.empty(0, int), np.empty(0, int), np.empty(0)
     if queries.num_rows:
         reach, wanted = queries["reach"].to_numpy().copy(), queries["region_bits"].to_numpy()
         visiting, stored = (side["vector"].combine_chunks() for side in (queries, references))
-        tile_rows = 1 + TILE_VALUES // max(1, to_matrix(visiting[:1]).size)
-        for bit, members in _tiles(references["region_bit"].to_numpy(), tile_rows):
-            tile, visitors = regions.Block(to_matrix(stored.take(members))), np.flatnonzero(wanted & bit)
+        if pa.types.is_struct(stored.type):
+            unpack, prepare, width = postings.Entries.of, postings.PostingIndex, postings.MAX_FREQUENT
+            order = unpack(stored).squared_norms().argsort(kind="stable")
+        else:
+            unpack, prepare, width = to_matrix, regions.Block, max(1, len(visiting[0]))
+            order = np.arange(len(stored))
+        for bit, members in _tiles(references["region_bit"].to_numpy(), order, 1 + TILE_VALUES // width):
+            tile, visitors = prepare(unpack(stored.take(members))), np.flatnonzero(wanted & bit)
             found = [(rows, columns, distances)]
             for start in range(0, len(visitors), _QUERIES_AT_ONCE):
                 chunk = visitors[start : start + _QUERIES_AT_ONCE]
-                in_chunk, in_tile, measured = tile.closest(to_matrix(visiting.take(chunk)), k, reach[chunk])
+                in_chunk, in_tile, measured = tile.closest(unpack(visiting.take(chunk)), k, reach[chunk])
                 found.append((chunk[in_chunk], members[in_tile], measured))
             rows, columns, distances = regions.k_best(*map(np.concatenate, zip(*found)), k)
             is_kth = np.arange(len(rows)) - np.searchsorted(rows, rows) == k - 1
@@ -93,8 +106,9 @@ def _choose_pivots(
         n_pivots[group], shares[group] = min(wanted, n_sampled // _MIN_SAMPLE_PER_PIVOT), n_sampled / n
     drawn = references.select(by, "vector", uniform("neighbor_id").alias("draw"))
     sample = drawn.where(F.col("draw") < per_group(by, shares)).toArrow().sort_by("draw")
+    points_of = _coordinates(references)
     return {
-        group: regions.choose_pivots(to_matrix(sample["vector"].filter(sample[by].to_numpy() == group)), n)
+        group: regions.choose_pivots(points_of(sample["vector"].filter(sample[by].to_numpy() == group)), n)
         for group, n in n_pivots.items()
     }
 
@@ -107,7 +121,8 @@ def _cut_into_blocks(
     Unless blocks are `shared`, each region has blocks of its own.
     """
     place, n_pivots = "place struct<region: int, distance: double>", max(map(len, pivots.values()))
-    located = apply_models(references, by, pivots, regions.locate, place, working_width=n_pivots)
+    expand = _coordinates(references)
+    located = apply_models(references, by, pivots, regions.locate, place, working_width=n_pivots, expand=expand)
     located = materialize(located.select(*references.columns, "place.*"))
     sizes = located.groupBy(by, "region").agg(F.count("*").alias("size"), F.max("distance").alias("radius"))
     table = sizes.toArrow().to_pandas().sort_values([by, "region"], ignore_index=True)
@@ -165,7 +180,8 @@ class NeighborIndex:
         # Of identical vectors only the k lowest ids can ever be neighbors, however many copies there are.
         rows = materialize(top_rows(named, [F.xxhash64("vector"), by, "vector"], ["neighbor_id"], k, "copy"))
 
-        sizes = F.count("*"), F.greatest(F.max(vector_size(rows)), F.lit(1)), F.avg(stored_size(rows) + 1)
+        n_coordinates = vector_size(rows) if is_dense(rows) else F.lit(postings.OUTLINE_WIDTH)
+        sizes = F.count("*"), F.greatest(F.max(n_coordinates), F.lit(1)), F.avg(stored_size(rows) + 1)
         shapes, limits, n_regions = {}, {}, {}
         for group, n, width, n_stored in sorted(rows.groupBy(by).agg(*sizes).collect()):
             shapes[group], limits[group] = (n, width), min(block_rows, math.ceil(BLOCK_VALUES / n_stored))
@@ -202,8 +218,9 @@ class NeighborIndex:
 
     def _routed(self, queries: DataFrame, route: Callable, models: Mapping, *more: Column | str) -> DataFrame:
         n_regions = max(len(layout.pivots) for layout in self.layouts.values())
-        output = f"visits {regions.VISITS}"
-        return materialize(apply_models(queries, self.by, models, route, output, *more, working_width=n_regions))
+        output, expand = f"visits {regions.VISITS}", _coordinates(queries)
+        routed = apply_models(queries, self.by, models, route, output, *more, working_width=n_regions, expand=expand)
+        return materialize(routed)
 
     def _visit_all_in_reach(self, queries: DataFrame, keys: list[str]) -> DataFrame:
         at_home = _per_block(self._routed(queries, regions.home_block, self.layouts, uniform(*keys)))

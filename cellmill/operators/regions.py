@@ -126,20 +126,16 @@ class Block:
         self.center = np.median(references[:: 1 + len(references) // 64], axis=0)
         centered = references - self.center
         norms = squared_norms(centered)
-        self.screen = np.column_stack([centered, norms]).astype(_precision_for(norms))
+        self.screen = np.column_stack([centered, norms]).astype(precision_for(norms))
 
     def _candidates(self, queries: np.ndarray, k: int, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         centered = queries - self.center
         own = squared_norms(centered)
         # Squared distances, less each query's own squared length.
-        screened = np.column_stack([-2 * centered, np.ones(len(own))]).astype(_precision_for(own)) @ self.screen.T
+        screened = np.column_stack([-2 * centered, np.ones(len(own))]).astype(precision_for(own)) @ self.screen.T
 
-        # The kth smallest of many group minima is a tight upper bound on the kth smallest value.
         n_references, n_terms = self.screen.shape
-        n_groups = min(n_references, max(512, 8 * k))
-        minima = screened[:, : n_references // n_groups * n_groups].reshape(len(own), -1, n_groups).min(axis=1)
-        kth = min(k, n_groups) - 1
-        bound = np.minimum(np.partition(minima, kth, axis=1)[:, kth], reach**2 - own)
+        bound = np.minimum(kth_smallest(screened, k), reach**2 - own)
         error = 6 * (n_terms + 3) * np.finfo(np.float32).eps * (own + np.abs(bound)) + 1e-30
         limit = (bound + error).astype(screened.dtype)
         return np.divmod(np.flatnonzero(screened <= limit[:, None]), n_references)
@@ -152,6 +148,15 @@ class Block:
         return k_best(rows, columns, np.sqrt(np.concatenate(squares)), k)
 
 
+def kth_smallest(values: np.ndarray, k: int) -> np.ndarray:
+    """Per row, a tight upper bound on its kth smallest value, or its last: the kth smallest of many group minima."""
+    n_rows, n_columns = values.shape
+    n_groups = min(n_columns, max(512, 8 * k))
+    depth, kth = n_columns // n_groups, min(k, n_groups) - 1
+    minima = values[:, : depth * n_groups].reshape(n_rows, depth, n_groups).min(axis=1)
+    return np.partition(minima, kth, axis=1)[:, kth]
+
+
 def k_best(rows: np.ndarray, columns: np.ndarray, distances: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """Of (query, reference, distance) triples, each query's `k` closest in order, ties to the earlier reference."""
     order = np.lexsort((columns, distances, rows))
@@ -159,6 +164,6 @@ def k_best(rows: np.ndarray, columns: np.ndarray, distances: np.ndarray, k: int)
     return rows[best], columns[best], distances[best]
 
 
-def _precision_for(norms: np.ndarray) -> type:
+def precision_for(norms: np.ndarray) -> type:
     """Single precision, unless these squared lengths could overflow it."""
     return np.float32 if norms.max() < 1e30 else np.float64
