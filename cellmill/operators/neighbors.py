@@ -1,55 +1,71 @@
 """Nearest-neighbor joins by Euclidean distance, exact or approximate.
 
-The references are cut into blocks of bounded size that cover compact regions. Queries are sent to
-the blocks that matter to them, each meeting yields at most k neighbors per query, and the best are
-merged. Neither side is broadcast or collected, and no table of pairs is formed.
-
-The exact search first visits one nearby region, which bounds the distance of the kth neighbor, and
-then the regions that this bound cannot rule out; those that share a block get one copy of the query
-between them. The approximate search visits only as many of the nearest regions as a trial on a few
-queries shows to be enough; it does so at every size.
-
-Sparse vectors are never expanded. They are placed by their outlines and searched by gene postings.
+The references are cut into blocks of bounded size that cover compact regions. Queries are sent to the
+blocks that matter to them, and the best of what they find is merged. Neither side is broadcast or
+collected, and no table of pairs is formed. The regions' pivots are trained on the executors.
+
+The exact search first visits one nearby region, which bounds the distance of the kth neighbor, and then the
+regions that this bound cannot rule out; those that share a block get one copy of the query between them.
+The approximate search visits only as many of the nearest regions, and of the nearest patches within them,
+as a trial on a few queries shows to be enough; it does so at every size.
+
+Where dense vectors would have to visit many blocks, both sides travel as short `codes`, and only the
+references that these cannot rule out are fetched and measured. Sparse vectors are never expanded: they are
+placed by their outlines and searched by gene `postings`.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cellmill.functions.scalars import hash_bucket, per_group, uniform
 from cellmill.functions.vectors import is_dense, stored_size, to_lists, to_matrix, vector_size
-from cellmill.operators import postings, regions
+from cellmill.operators import codes, postings, regions
+from cellmill.operators.blocks import fit_in_blocks
 from cellmill.operators.fitted import apply_models
-from cellmill.operators.joins import broadcast_if_small
+from cellmill.operators.joins import broadcast_if_small, union_all
+from cellmill.operators.meetings import Meetings
 from cellmill.operators.ordering import top_rows
 from cellmill.workspace import materialize
 
 # Larger blocks mean fewer copies of each query; smaller ones let the approximate search skip more.
 EXACT_BLOCK_ROWS = 131_072
 APPROXIMATE_BLOCK_ROWS = 16_384
+# The vectors in a patch: few, if patches may be skipped.
+EXACT_PATCH_ROWS, APPROXIMATE_PATCH_ROWS = 4096, 64
 # Stored values in one block (at most 200 MB), dense numbers in the tile of it that is searched at a time
-# (64 MB), and numbers in the sample that all pivots are chosen from (64 MB).
+# (64 MB), and numbers in the pivots of all groups, which are broadcast (64 MB). Once the pivots reach that
+# size, more references mean more blocks and patches in each region.
 BLOCK_VALUES = 16_000_000
 TILE_VALUES = 8_000_000
-SAMPLE_VALUES = 8_000_000
+PIVOT_VALUES = 8_000_000
 
 _REGIONS_PER_BLOCK = 4
-_SAMPLE_PER_PIVOT, _MIN_SAMPLE_PER_PIVOT = 64, 8
+_SAMPLE_PER_PIVOT, _MIN_PIVOTS = 64, 8
 _TRIAL_QUERIES = 500
 _MAX_LANE_ROWS = 65_536
 _QUERIES_AT_ONCE = 128
+_ALL_PATCHES = 2**62
 _NEIGHBOR_FIELDS = ["distance", "neighbor_id", "neighbor_type"]
 _NEIGHBORS = "neighbors array<struct<distance: double, neighbor_id: bigint, neighbor_type: string>>"
 
 
+class Effort(NamedTuple):
+    """How far an approximate search goes. In its nth nearest region, a query searches `n_patches` / n patches."""
+
+    n_regions: int
+    n_patches: int
+
+
 def _coordinates(rows: DataFrame) -> Callable[[pa.Array], np.ndarray]:
     """What places vectors in regions. These points are never farther apart than the vectors, so all bounds hold."""
     return to_matrix if is_dense(rows) else postings.outlines
@@ -90,27 +106,42 @@ def _search_block(queries: pa.Table, references: pa.Table, k: int) -> pa.Array:
             rows, columns, distances = regions.k_best(*map(np.concatenate, zip(*found)), k)
             is_kth = np.arange(len(rows)) - np.searchsorted(rows, rows) == k - 1
             reach[rows[is_kth]] = np.minimum(reach[rows[is_kth]], distances[is_kth])
+    return _listed(rows, columns, distances, references, queries.num_rows)
+
+
+def _rank_candidates(queries: pa.Table, references: pa.Table, k: int) -> pa.Array:
+    """The k nearest of each query's `candidates`, whose vectors are among the references."""
+    references, candidates = references.sort_by("neighbor_id"), queries["candidates"].combine_chunks()
+    rows = np.repeat(np.arange(len(candidates)), candidates.value_lengths().to_numpy())
+    columns = np.searchsorted(references["neighbor_id"].to_numpy(), candidates.flatten().to_numpy())
+    distances = regions.pair_distances(to_matrix(queries["vector"]), rows, to_matrix(references["vector"]), columns)
+    return _listed(*regions.k_best(rows, columns, distances, k), references, queries.num_rows)
+
+
+def _listed(rows: np.ndarray, columns: np.ndarray, distances: np.ndarray, references: pa.Table, n: int) -> pa.Array:
     ids, labels = (references[name].combine_chunks().take(columns) for name in ("neighbor_id", "neighbor_type"))
     neighbors = pa.StructArray.from_arrays([pa.array(distances), ids, labels], _NEIGHBOR_FIELDS)
-    return to_lists(neighbors, np.bincount(rows, minlength=queries.num_rows))
+    return to_lists(neighbors, np.bincount(rows, minlength=n))
 
 
 def _choose_pivots(
     references: DataFrame, by: str, shapes: Mapping[str, tuple[int, int]], n_regions: Mapping[str, int]
 ) -> dict[str, np.ndarray]:
-    """Pivots for each group, from a repeatable sample whose size has a fixed limit."""
-    n_pivots, shares = {}, {}
+    """Pivots for each group, from a repeatable sample that grows with their number and stays on the executors."""
+    fits, shares, n_blocks, points_of = {}, {}, {}, _coordinates(references)
     for group, (n, width) in shapes.items():
-        wanted = n_regions[group]
-        n_sampled = min(wanted * _SAMPLE_PER_PIVOT, _SAMPLE_PER_PIVOT + SAMPLE_VALUES // (len(shapes) * width))
-        n_pivots[group], shares[group] = min(wanted, n_sampled // _MIN_SAMPLE_PER_PIVOT), n_sampled / n
-    drawn = references.select(by, "vector", uniform("neighbor_id").alias("draw"))
-    sample = drawn.where(F.col("draw") < per_group(by, shares)).toArrow().sort_by("draw")
-    points_of = _coordinates(references)
-    return {
-        group: regions.choose_pivots(points_of(sample["vector"].filter(sample[by].to_numpy() == group)), n)
-        for group, n in n_pivots.items()
-    }
+        n_pivots = min(n_regions[group], _MIN_PIVOTS + PIVOT_VALUES // (len(shapes) * width))
+        n_sampled = min(n, n_pivots * _SAMPLE_PER_PIVOT)
+        fits[group], shares[group] = partial(regions.train_pivots, n_pivots, n_sampled), n_sampled / n
+        n_blocks[group] = math.ceil(n_sampled / min(APPROXIMATE_BLOCK_ROWS, 1 + BLOCK_VALUES // width))
+
+    def to_block(_: str, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        rows = rows.sort_by("draw")
+        return points_of(rows["vector"]), rows["draw"].to_numpy()
+
+    sample = references.where(uniform("neighbor_id") < per_group(by, shares))
+    drawn = sample.selectExpr(f"{by} AS key", "xxhash64(neighbor_id) AS draw", "vector")
+    return fit_in_blocks(drawn, n_blocks, to_block, fits)
 
 
 def _cut_into_blocks(
@@ -162,8 +193,10 @@ class NeighborIndex:
     references: DataFrame
     block_rows: Mapping[str, int]
     """Per group that has references, the most vectors that a block may hold."""
-    layouts: Mapping[str, regions.Layout] | None
+    layouts: Mapping[str, regions.Layout] | None = None
     """None for an exact index in which every group fits into one block."""
+    patches: DataFrame | None = None
+    """The coded references; only dense ones that have a layout are coded."""
     recall: float | None = None
 
     @classmethod
@@ -185,15 +218,15 @@ class NeighborIndex:
         shapes, limits, n_regions = {}, {}, {}
         for group, n, width, n_stored in sorted(rows.groupBy(by).agg(*sizes).collect()):
             shapes[group], limits[group] = (n, width), min(block_rows, math.ceil(BLOCK_VALUES / n_stored))
-            needed = _REGIONS_PER_BLOCK * n / limits[group]
-            if recall:
-                n_regions[group] = math.ceil(max(needed, math.sqrt(n) / _REGIONS_PER_BLOCK))
-            else:
-                n_regions[group] = math.ceil(needed) if n > limits[group] else 1
+            n_regions[group] = math.ceil(_REGIONS_PER_BLOCK * n / limits[group]) if recall or n > limits[group] else 1
+            if recall and not is_dense(rows):
+                # Without patches, regions are all that a search can skip.
+                n_regions[group] = max(n_regions[group], math.ceil(math.sqrt(n) / _REGIONS_PER_BLOCK))
         if not shapes or not recall and max(n_regions.values()) == 1:
-            return cls(by, k, rows, limits, None)
+            return cls(by, k, rows, limits)
         blocks, layouts = _cut_into_blocks(rows, by, _choose_pivots(rows, by, shapes, n_regions), limits, not recall)
-        return cls(by, k, blocks, limits, layouts, recall)
+        index = cls(by, k, blocks, limits, layouts, recall=recall)
+        return replace(index, patches=index._patched()) if is_dense(rows) else index
 
     def search(self, queries: DataFrame, strata: Sequence[str] = ()) -> DataFrame:
         """Replace each query's `vector` by `neighbors`, its k nearest references of the same group.
@@ -208,81 +241,123 @@ class NeighborIndex:
         if self.layouts is None:
             return self._visit(self._in_only_block(queries, "region_bits"), columns)
         keys = sorted(columns, key=lambda column: column != "cell_id")
-        found = self._visit_nearest(queries, keys, strata) if self.recall else self._visit_all_in_reach(queries, keys)
+        if self.recall:
+            routed, found = self._visit_nearest(queries, keys, self.efforts(queries, strata))
+        else:
+            routed, found = self._visit_all_in_reach(queries, keys)
+        if self.patches is not None:
+            return self._refined(routed, found, keys).select(*columns, "neighbors")
         neighbors = F.sort_array(F.collect_list(F.struct(*_NEIGHBOR_FIELDS))).alias("neighbors")
         return self._best(found, keys).groupBy(*keys).agg(neighbors).select(*columns, "neighbors")
 
+    def efforts(self, queries: DataFrame, strata: Sequence[str] = ()) -> dict[str, Effort]:
+        """Per group, what it takes to reach the recall, judged by a few queries that search everywhere."""
+        keys = queries.drop("vector").columns
+        trial = top_rows(queries, [self.by, *strata], [uniform(*keys)], _TRIAL_QUERIES, "place").drop("place")
+        everywhere = {group: Effort(len(layout.pivots), _ALL_PATCHES) for group, layout in self.layouts.items()}
+        true_neighbors = self._best(self._visit_nearest(trial, keys, everywhere)[1], keys)
+        if self.patches is None:
+            needs = [F.ceil(F.percentile("probe", self.recall)) + 1, F.lit(_ALL_PATCHES)]
+        else:
+            # Half of what may be missed is left to the choice of regions, and half to that of patches.
+            ranks = F.col("probe"), F.expr("bigint(depth) * (probe + 1)")
+            needs = [F.ceil(F.percentile(rank, (1 + self.recall) / 2)) + 1 for rank in ranks]
+        needed = true_neighbors.groupBy(self.by, *strata).agg(*needs).toDF(self.by, *strata, *Effort._fields)
+        return {group: Effort(*most) for group, *most in needed.groupBy(self.by).max(*Effort._fields).collect()}
+
+    @property
+    def _n_blocks(self) -> int:
+        if self.layouts is None:
+            return len(self.block_rows)
+        return max(int(max(layout.first_blocks + layout.n_blocks)) for layout in self.layouts.values())
+
+    def _patched(self) -> DataFrame:
+        patch_rows = APPROXIMATE_PATCH_ROWS if self.recall else EXACT_PATCH_ROWS
+        placed = self.references.select("block", "region_bit", "neighbor_id", "vector")
+        parts = placed.repartitionById(self._n_blocks, "block").groupBy("block", "region_bit")
+        return materialize(parts.applyInArrow(lambda rows: codes.cut_into_patches(rows, patch_rows), codes.PATCHES))
+
     def _in_only_block(self, rows: DataFrame, bits_column: str) -> DataFrame:
         block = per_group(self.by, {group: block for block, group in enumerate(self.block_rows)})
         return rows.withColumns({"block": block.cast("int"), bits_column: F.lit(1)})
 
     def _routed(self, queries: DataFrame, route: Callable, models: Mapping, *more: Column | str) -> DataFrame:
-        n_regions = max(len(layout.pivots) for layout in self.layouts.values())
-        output, expand = f"visits {regions.VISITS}", _coordinates(queries)
-        routed = apply_models(queries, self.by, models, route, output, *more, working_width=n_regions, expand=expand)
-        return materialize(routed)
-
-    def _visit_all_in_reach(self, queries: DataFrame, keys: list[str]) -> DataFrame:
-        at_home = _per_block(self._routed(queries, regions.home_block, self.layouts, uniform(*keys)))
+        """The queries with the `visits` that `route` plans, and with a `code` if the references have them."""
+        pivots = {group: layout.pivots for group, layout in self.layouts.items()}
+        options = {"working_width": max(map(len, pivots.values())), "expand": _coordinates(queries)}
+        if self.patches is not None and "code" not in queries.columns:
+            queries = apply_models(queries, self.by, pivots, codes.code_column, "code binary", **options)
+        return materialize(apply_models(queries, self.by, models, route, f"visits {regions.VISITS}", *more, **options))
+
+    def _visit_all_in_reach(self, queries: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+        at_home = _per_block(self._routed(queries, regions.home_block, self.layouts, uniform(*keys))).drop("probe")
         kth_distance = F.coalesce(F.get("neighbors", self.k - 1)["distance"], F.lit(math.inf))
-        bounded = self._visit(at_home, [*keys, "vector", "block", "region_bits"]).withColumn("reach", kth_distance)
+        bounded = self._visit(at_home, at_home.columns).withColumn("reach", kth_distance)
         routed = self._routed(bounded, regions.regions_within_reach, self.layouts, "reach")
         onward = (
             _per_block(routed.drop("neighbors").withColumnsRenamed({"block": "home", "region_bits": "searched"}))
             .withColumn("region_bits", F.expr("IF(block = home, region_bits & ~searched, region_bits)"))
             .where("region_bits != 0")
         )
-        return routed.select(*keys, "neighbors").unionByName(self._visit(onward, keys))
-
-    def _visit_nearest(self, queries: DataFrame, keys: list[str], strata: Sequence[str]) -> DataFrame:
-        def visit(rows: DataFrame, n_probes: Mapping[str, int]) -> DataFrame:
-            models = {group: (self.layouts[group], n, self.k) for group, n in n_probes.items()}
-            return self._visit(_per_block(self._routed(rows, regions.nearest_regions, models)), [*keys, "probe"])
+        return routed, routed.select(*keys, "neighbors").unionByName(self._visit(onward, keys))
 
-        trial = top_rows(queries, [self.by, *strata], [uniform(*keys)], _TRIAL_QUERIES, "place").drop("place")
-        everywhere = {group: len(layout.pivots) for group, layout in self.layouts.items()}
-        true_neighbors = self._best(visit(trial, everywhere), keys)
-        depth = (F.ceil(F.percentile("probe", self.recall)) + 1).alias("depth")
-        needed = true_neighbors.groupBy(self.by, *strata).agg(depth).groupBy(self.by).max("depth")
-        return visit(queries, dict(needed.collect()))
+    def _visit_nearest(
+        self, queries: DataFrame, keys: list[str], efforts: Mapping[str, Effort]
+    ) -> tuple[DataFrame, DataFrame]:
+        models = {group: (self.layouts[group], effort.n_regions, self.k) for group, effort in efforts.items()}
+        routed = self._routed(queries, regions.nearest_regions, models)
+        n_patches = per_group(self.by, {group: effort.n_patches for group, effort in efforts.items()})
+        visits = _per_block(routed).withColumn("n_patches", F.ceil(n_patches / (F.col("probe") + 1)))
+        return routed.withColumn("block", F.col("visits")[0]["first_block"]), self._visit(visits, [*keys, "probe"])
 
     def _best(self, found: DataFrame, keys: list[str]) -> DataFrame:
         candidates = found.select(*found.drop("neighbors").columns, F.inline("neighbors"))
         return top_rows(candidates, keys, ["distance", "neighbor_id"], self.k, "place")
 
     def _visit(self, visits: DataFrame, kept_columns: list[str]) -> DataFrame:
-        """Search each row's `block`, within its `reach` if it has one. Gives the kept columns and `neighbors`."""
-        spark, k = visits.sparkSession, self.k
-        if "reach" not in visits.columns:
-            visits = visits.withColumn("reach", F.lit(math.inf))
-        if self.layouts is None:
-            references, n_blocks = self._in_only_block(self.references, "region_bit"), len(self.block_rows)
-        else:
-            references = self.references
-            n_blocks = max(int(max(layout.first_blocks + layout.n_blocks)) for layout in self.layouts.values())
-
-        # A block's visitors are dealt into lanes that each meet a copy of it: enough lanes to bound a
-        # meeting's size, and, while there are few blocks, enough to keep all cores busy.
-        spread = math.ceil(spark.sparkContext.defaultParallelism / max(1, n_blocks))
-        lane_rows = min([_MAX_LANE_ROWS, *self.block_rows.values()])
-        n_lanes = f"greatest(ceil(count(*) / {lane_rows}), least(ceil(count(*) / {_QUERIES_AT_ONCE}), {spread}))"
-        lanes = broadcast_if_small(visits.groupBy("block").agg(F.expr(f"int({n_lanes})").alias("n_lanes")), n_blocks)
-        lane = hash_bucket(F.col("n_lanes"), *visits.drop("vector", "reach").columns)
-        visitors = visits.join(lanes, "block").withColumn("lane", lane)
-        copies = references.select("block", "region_bit", "neighbor_id", "neighbor_type", "vector").join(lanes, "block")
-        copies = copies.withColumn("lane", F.expr("explode(sequence(0, n_lanes - 1))"))
-
-        def by_meeting(side: DataFrame) -> GroupedData:
-            n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_blocks * spread)
-            placed = side.withColumn("task", F.col("block") * spread + F.col("lane")).drop("n_lanes")
-            # Fresh names keep the two sides apart when both stem from one table.
-            return placed.toDF(*placed.columns).repartitionById(n_tasks, "task").groupBy("task", "block", "lane")
-
-        def meet(visiting: pa.Table, block: pa.Table) -> pa.Table:
-            return visiting.select(kept_columns).append_column("neighbors", _search_block(visiting, block, k))
-
-        schema = StructType([*visits.select(*kept_columns).schema, *StructType.fromDDL(_NEIGHBORS)])
-        return by_meeting(visitors).cogroup(by_meeting(copies)).applyInArrow(meet, schema)
+        """Search each row's `block`, within its `reach` if it has one. Gives the kept columns and `neighbors`.
+
+        Among coded references, those are the candidates, in the order of an upper bound on their `distance`.
+        """
+        by, k, is_coded = self.by, self.k, self.patches is not None
+        unlimited = {"reach": math.inf, "n_patches": _ALL_PATCHES}
+        visits = visits.withColumns({name: F.lit(unlimited[name]) for name in unlimited.keys() - set(visits.columns)})
+        needed = ["block", "region_bits", "reach", *(["code", "n_patches"] if is_coded else ["vector"])]
+        visits = visits.select(*dict.fromkeys([*kept_columns, *needed]))
+        keys = [column for column in kept_columns if column not in ("vector", "code")]
+        meetings = Meetings(visits, keys, self._n_blocks, min([_MAX_LANE_ROWS, *self.block_rows.values()]))
+        if is_coded:
+            pivots = {group: layout.pivots for group, layout in self.layouts.items()}
+            shared = visits.sparkSession.sparkContext.broadcast(pivots)
+
+            def screen(visiting: pa.Table, block: pa.Table) -> pa.Array:
+                return codes.screen(visiting, block, shared.value[visiting[by][0].as_py()], k)
+
+            return meetings.hold(meetings.copies(self.patches), screen, kept_columns, f"neighbors {codes.CANDIDATES}")
+        references = self.references if self.layouts else self._in_only_block(self.references, "region_bit")
+        hosts = meetings.copies(references.select("block", "region_bit", "neighbor_id", "neighbor_type", "vector"))
+        return meetings.hold(hosts, partial(_search_block, k=k), kept_columns, _NEIGHBORS)
+
+    def _refined(self, routed: DataFrame, found: DataFrame, keys: list[str]) -> DataFrame:
+        """Measure the candidates that no k others surely beat.
+
+        Queries that are at home in one `block` want much the same references, so a lane of them fetches each once.
+        """
+        heard = union_all([routed.select(*keys, "block", "vector"), found.where("size(neighbors) > 0")])
+        gathered = heard.groupBy(*keys).agg(
+            *(F.first(name, ignorenulls=True).alias(name) for name in ("block", "vector")),
+            F.sort_array(F.flatten(F.collect_list("neighbors"))).alias("neighbors"),
+        )
+        reach = F.coalesce(F.get("neighbors", self.k - 1)["distance"], F.lit(math.inf))
+        candidates = F.filter("neighbors", lambda candidate: candidate["least"] <= reach)["neighbor_id"]
+        shortlists = materialize(gathered.withColumn("candidates", candidates).drop("neighbors"))
+
+        n_values = shortlists.agg(F.avg(F.size("candidates") * F.size("vector").cast("long"))).first()[0] or 1
+        meetings = Meetings(shortlists, keys, self._n_blocks, math.ceil(BLOCK_VALUES / n_values))
+        wanted = meetings.visitors.select("block", "lane", self.by, F.explode("candidates").alias("neighbor_id"))
+        stored = self.references.select("neighbor_id", self.by, "neighbor_type", "vector")
+        hosts = wanted.distinct().join(stored, ["neighbor_id", self.by])
+        return meetings.hold(hosts, partial(_rank_candidates, k=self.k), keys, _NEIGHBORS)
 
 
 def nearest_neighbors(

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from cellmill.functions.vectors import CHUNK_VALUES, squared_norms, to_lists
+from cellmill.operators.blocks import Fit
 
 _LLOYD_ITERATIONS = 6
 _MAX_SHARERS = 63
@@ -32,24 +34,50 @@ class Layout(NamedTuple):
     """A power of two that tells apart the regions of one block."""
 
 
-def _squared_distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+def squared_distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.maximum(squared_norms(rows)[:, None] + squared_norms(others) - 2 * rows @ others.T, 0)
 
 
-def choose_pivots(sample: np.ndarray, n_pivots: int) -> np.ndarray:
-    """Pivots that divide a shuffled sample into compact regions, by a few steps of k-means."""
-    pivots = sample[:n_pivots]
+def nearest_pivots(pivots: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The number of each row's nearest pivot."""
+    chunks = np.array_split(rows, 1 + len(rows) * len(pivots) // CHUNK_VALUES)
+    return np.concatenate([squared_distances(chunk, pivots).argmin(axis=1) for chunk in chunks])
+
+
+def _sums_by(owners: np.ndarray, n_owners: int, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    sums = np.column_stack([np.bincount(owners, column, n_owners) for column in rows.T])
+    return sums, np.bincount(owners, minlength=n_owners)
+
+
+def _means(sums: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return sums[sizes > 0] / sizes[sizes > 0, None]
+
+
+def _sums_around(pivots: np.ndarray, rows: np.ndarray, *_) -> tuple[np.ndarray, np.ndarray]:
+    return _sums_by(nearest_pivots(pivots, rows), len(pivots), rows)
+
+
+def choose_pivots(rows: np.ndarray, n_pivots: int) -> np.ndarray:
+    """Pivots that divide shuffled rows into compact regions, by a few steps of k-means within a task."""
+    pivots = rows[:n_pivots]
     for _ in range(_LLOYD_ITERATIONS):
-        chunks = np.array_split(sample, 1 + len(sample) * len(pivots) // CHUNK_VALUES)
-        nearest = np.concatenate([_squared_distances(chunk, pivots).argmin(axis=1) for chunk in chunks])
-        _, starts, sizes = np.unique(np.sort(nearest), return_index=True, return_counts=True)
-        pivots = np.add.reduceat(sample[np.argsort(nearest, kind="stable")], starts) / sizes[:, None]
+        pivots = _means(*_sums_around(pivots, rows))
+    return pivots
+
+
+def train_pivots(n_pivots: int, n_rows: int) -> Fit[np.ndarray]:
+    """About `n_pivots` such pivots, by distributed sums over blocks of about `n_rows` rows with their draws."""
+    # Rows draw lots for the first pivots, of which a share 1 / e stays empty. All other rows make one more.
+    n_lots = round((n_pivots - 1) / (1 - 1 / np.e))
+    pivots = _means(*(yield lambda rows, draws: _sums_by(np.minimum(draws % n_rows, n_lots), n_lots + 1, rows)))
+    for _ in range(_LLOYD_ITERATIONS):
+        pivots = _means(*(yield partial(_sums_around, pivots)))
     return pivots
 
 
 def locate(pivots: np.ndarray, rows: np.ndarray) -> pa.Array:
     """Each row's region and its distance from that region's pivot."""
-    regions = _squared_distances(rows, pivots).argmin(axis=1)
+    regions = nearest_pivots(pivots, rows)
     distances = np.linalg.norm(rows - pivots[regions], axis=1)
     return pa.StructArray.from_arrays([regions.astype(np.int32), distances], ["region", "distance"])
 
@@ -66,7 +94,7 @@ def share_blocks(pivots: np.ndarray, sizes: np.ndarray, block_rows: int) -> tupl
             continue
         is_free[host], room, guests = False, block_rows - sizes[host], []
         fitting = np.flatnonzero(is_free & (sizes <= room))
-        by_distance = _squared_distances(pivots[[host]], pivots[fitting])[0].argsort(kind="stable")
+        by_distance = squared_distances(pivots[[host]], pivots[fitting])[0].argsort(kind="stable")
         for guest in fitting[by_distance[: _MAX_SHARERS - 1]]:
             if sizes[guest] <= room:
                 room -= sizes[guest]
@@ -82,7 +110,7 @@ def _visits(first_blocks: np.ndarray, n_blocks: np.ndarray, bits: np.ndarray, pe
 
 def home_block(layout: Layout, queries: np.ndarray, draws: np.ndarray) -> pa.Array:
     """One block of each query's nearest region, chosen by its draw from [0, 1)."""
-    home, ones = _squared_distances(queries, layout.pivots).argmin(axis=1), np.ones(len(queries))
+    home, ones = squared_distances(queries, layout.pivots).argmin(axis=1), np.ones(len(queries))
     return _visits(layout.first_blocks[home] + np.floor(draws * layout.n_blocks[home]), ones, layout.bits[home], ones)
 
 
@@ -91,8 +119,8 @@ def regions_within_reach(layout: Layout, queries: np.ndarray, reach: np.ndarray)
 
     A region is out of reach if its ball is, or the plane halfway between its pivot and the nearest one.
     """
-    to_pivots = _squared_distances(queries, layout.pivots)
-    between = np.sqrt(_squared_distances(layout.pivots[to_pivots.argmin(axis=1)], layout.pivots))
+    to_pivots = squared_distances(queries, layout.pivots)
+    between = np.sqrt(squared_distances(layout.pivots[to_pivots.argmin(axis=1)], layout.pivots))
     reach = np.minimum(reach, 1e150)[:, None]
     at_least = to_pivots - 1e-6 * (squared_norms(queries)[:, None] + squared_norms(layout.pivots) + reach**2)
     crosses_plane = at_least - to_pivots.min(axis=1, keepdims=True) <= 2 * reach * between
@@ -107,7 +135,7 @@ def regions_within_reach(layout: Layout, queries: np.ndarray, reach: np.ndarray)
 def nearest_regions(model: tuple[Layout, int, int], queries: np.ndarray) -> pa.Array:
     """Each query's `n_probes` nearest regions in order, or as many more as it takes to hold `k` vectors."""
     layout, n_probes, k = model
-    order = _squared_distances(queries, layout.pivots).argsort(axis=1, kind="stable")
+    order = squared_distances(queries, layout.pivots).argsort(axis=1, kind="stable")
     held_before = layout.sizes[order].cumsum(axis=1) - layout.sizes[order]
     wanted = (np.arange(order.shape[1]) < n_probes) | (held_before < k)
     chosen = order[wanted]
@@ -128,7 +156,7 @@ class Block:
         norms = squared_norms(centered)
         self.screen = np.column_stack([centered, norms]).astype(precision_for(norms))
 
-    def _candidates(self, queries: np.ndarray, k: int, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _candidates(self, queries: np.ndarray, k: int, reach: np.ndarray, slack: np.ndarray | float) -> tuple:
         centered = queries - self.center
         own = squared_norms(centered)
         # Squared distances, less each query's own squared length.
@@ -136,16 +164,27 @@ class Block:
 
         n_references, n_terms = self.screen.shape
         bound = np.minimum(kth_smallest(screened, k), reach**2 - own)
-        error = 6 * (n_terms + 3) * np.finfo(np.float32).eps * (own + np.abs(bound)) + 1e-30
-        limit = (bound + error).astype(screened.dtype)
+        error = 6 * (n_terms + 3) * np.finfo(np.float32).eps
+        bound = bound + error * (own + np.abs(bound)) + 1e-30
+        with np.errstate(over="ignore"):
+            limit = (bound + (1 + error) * slack * (2 * np.sqrt(np.abs(own + bound)) + slack)).astype(screened.dtype)
         return np.divmod(np.flatnonzero(screened <= limit[:, None]), n_references)
 
+    def near(self, queries: np.ndarray, k: int, reach: np.ndarray, slack: np.ndarray | float) -> tuple[np.ndarray, ...]:
+        """(query, reference, distance) for at least all that are within `slack` of both a query's kth and its reach."""
+        rows, columns = self._candidates(queries, k, reach, slack)
+        return rows, columns, pair_distances(queries, rows, self.references, columns)
+
     def closest(self, queries: np.ndarray, k: int, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each query's `k` closest within its reach, as (query, reference, distance) in order, ties to the earlier."""
-        rows, columns = self._candidates(queries, k, reach)
-        chunks = np.array_split(np.arange(len(rows)), 1 + 32 * len(rows) * queries.shape[1] // CHUNK_VALUES)
-        squares = [np.square(queries[rows[chunk]] - self.references[columns[chunk]]).sum(axis=1) for chunk in chunks]
-        return k_best(rows, columns, np.sqrt(np.concatenate(squares)), k)
+        return k_best(*self.near(queries, k, reach, slack=0), k)
+
+
+def pair_distances(queries: np.ndarray, rows: np.ndarray, references: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The distances from the queries `rows` to the references `columns`, measured directly."""
+    chunks = np.array_split(np.arange(len(rows)), 1 + 32 * len(rows) * queries.shape[1] // CHUNK_VALUES)
+    squares = [np.square(queries[rows[chunk]] - references[columns[chunk]]).sum(axis=1) for chunk in chunks]
+    return np.sqrt(np.concatenate(squares))
 
 
 def kth_smallest(values: np.ndarray, k: int) -> np.ndarray:

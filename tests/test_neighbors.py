@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from cellmill.functions.votes import distance_weighted_vote, majority_vote
-from cellmill.operators import regions
+from cellmill.operators import codes, regions
 from cellmill.operators.neighbors import NeighborIndex
 from cellmill.queries import neighbors
 from tests import brute_force
@@ -76,7 +76,7 @@ def test_single_precision_screening_loses_no_near_tie(scale, width):
 
 
 def test_exact_search_on_sparse_vectors_in_crowded_regions(spark, monkeypatch):
-    monkeypatch.setattr("cellmill.operators.neighbors.SAMPLE_VALUES", 0)
+    monkeypatch.setattr("cellmill.operators.neighbors.PIVOT_VALUES", 0)
     values = np.random.default_rng(4).poisson(0.1, size=(260, 40)).astype(float)
     references, queries = {"all": values[:200]}, {"all": values[200:]}
     index = NeighborIndex.build(frame_of(spark, references, sparse=True), "group", K, block_rows=10)
@@ -131,6 +131,28 @@ def test_a_small_shifted_study_reaches_the_recall_too(spark):
     assert np.mean(distances <= brute_force.nearest(queries[2000:], references, K)[1][:, -1:]) >= 0.9
 
 
+@pytest.mark.parametrize("scale", [1e-25, 1.0, 1e20])
+def test_codes_are_short_and_know_what_they_lose(scale):
+    anchors = scale * blobs(12, 50, 1)
+    vectors = np.vstack([anchors, scale * blobs(500, 50, 2), np.full(50, 1e30)])
+    coded = codes.encode(anchors, vectors)
+    points, margins = codes.decode(anchors, coded)
+    assert np.all(np.linalg.norm(points - vectors, axis=1) <= margins) and not margins[:12].any()
+    assert coded.nbytes < vectors.nbytes / 6 and np.median(margins) < 0.25 * scale
+
+
+def test_the_share_searched_falls_as_the_references_grow(spark):
+    references = {"small": blobs(4000, 20, 1), "tenfold": blobs(40_000, 20, 2)}
+    queries = frame_of(spark, dict.fromkeys(references, points := blobs(800, 20, 3)))
+    index = NeighborIndex.build(frame_of(spark, references), "group", K, recall=0.93)
+    found, n_searched = sorted(index.search(queries).collect()), {}
+    for name, effort in index.efforts(queries).items():
+        distances = np.array([[neighbor.distance for neighbor in row.neighbors] for row in found if row.group == name])
+        assert np.mean(distances[::4] <= brute_force.nearest(points[::4], references[name], K)[1][:, -1:]) >= 0.9
+        n_searched[name] = np.ceil(effort.n_patches / np.arange(1, effort.n_regions + 1)).sum()
+    assert n_searched["tenfold"] < 7 * n_searched["small"]
+
+
 def test_sparse_blocks_are_sized_by_their_stored_values(spark):
     wide = "named_struct('size', 1000000, 'indices', array(int(id)), 'values', array(1D)) AS vector"
     references = spark.range(500).selectExpr("'g' AS group", "id AS cell_id", wide)
