@@ -12,6 +12,7 @@ import ipaddress
 import math
 import re
 import string
+import unicodedata
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -28,7 +29,8 @@ from cellmill.llm.frames import private_name
 Permute = Callable[[int, int], int]
 
 _ROUNDS = 10
-_NUMBER_END = r"(?!\w|[.,/-]\d)"
+_SYMBOL = re.compile(r"[^\W_]")
+_NUMBER_END = r"(?!\w|[.-]\d)"
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 # The values of an IPv4 octet by its number of digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
@@ -87,17 +89,40 @@ def _permute_choices(values: list, choices: list, permute: Permute) -> list:
     return permuted[::-1]
 
 
+def _alphabet(symbol: str, letters: str) -> Sequence[str]:
+    """What a symbol may become: a digit, one of `letters`, or beyond ASCII a symbol of its own script and kind.
+
+    The very few letters that are the only ones of their kind, such as ß, therefore stay.
+    """
+    if symbol.isascii():
+        return string.digits if symbol.isdigit() else letters
+
+    def kind(other: str) -> tuple:
+        return unicodedata.name(other, "").partition(" ")[0], unicodedata.category(other), _has_other_case(other)
+
+    own, first = kind(symbol), ord(symbol) // 128 * 128
+    return [other for other in map(chr, range(first, first + 128)) if kind(other) == own]
+
+
+def _has_other_case(symbol: str) -> bool:
+    return symbol != symbol.swapcase() and symbol == symbol.swapcase().swapcase()
+
+
+def _is_capital(symbol: str) -> bool:
+    return symbol.isupper() and _has_other_case(symbol)
+
+
 def _permute_characters(value: str, permute: Permute, letters: str = string.ascii_lowercase) -> str:
-    """Digits become digits and `letters` become such letters of the same case; all else stays."""
-    symbols = re.findall("[0-9a-z]", value.encode().lower().decode())
-    alphabets = [string.digits if symbol.isdigit() else letters for symbol in symbols]
+    """Digits become digits and letters become letters of the same case and script; all else stays."""
+    symbols = [symbol.lower() if _is_capital(symbol) else symbol for symbol in _SYMBOL.findall(value)]
+    alphabets = [_alphabet(symbol, letters) for symbol in symbols]
     return _refill(value, "".join(_permute_choices(symbols, alphabets, permute)))
 
 
 def _refill(template: str, symbols: str) -> str:
-    """Put `symbols` in the places of the template's ASCII letters and digits, keeping its case."""
+    """Put `symbols` in the places of the template's letters and digits, keeping its case."""
     supply = iter(symbols)
-    return re.sub("[0-9A-Za-z]", lambda old: next(supply).upper() if old[0].isupper() else next(supply), template)
+    return _SYMBOL.sub(lambda old: next(supply).upper() if _is_capital(old[0]) else next(supply), template)
 
 
 def _luhn_digit(payload: str) -> str:
@@ -130,10 +155,10 @@ def _card(value: str, permute: Permute) -> str | None:
 
 
 def _ssn(value: str, permute: Permute) -> str | None:
-    parts = [int(part) for part in value.split("-")]
+    parts = [int(part) for part in re.split("[ -]", value)]
     if any(part not in valid for part, valid in zip(parts, _SSN_PARTS)):
         return None
-    return "{:03}-{:02}-{:04}".format(*_permute_choices(parts, list(_SSN_PARTS), permute))
+    return _refill(value, "{:03}{:02}{:04}".format(*_permute_choices(parts, list(_SSN_PARTS), permute)))
 
 
 def _ipv4(value: str, permute: Permute) -> str | None:
@@ -156,16 +181,29 @@ def _ipv6(value: str, permute: Permute) -> str | None:
 
 
 def _date(value: str, permute: Permute) -> str | None:
-    order = "ymd" if value[:4].isdigit() else "mdy" if "/" in value else "dmy"
-    fields = dict(zip(order, map(int, re.split("[-/.]", value))))
+    parts = re.split("[-/.]", value)
+    usual = "ymd" if len(parts[0]) == 4 else "mdy" if "/" in value else "dmy"
+    is_swapped = usual != "ymd" and int(parts[usual.index("m")]) > 12
+    order = usual[1] + usual[0] + "y" if is_swapped else usual
     try:
-        day = date(fields["y"], fields["m"], fields["d"]).toordinal()
+        own = date(*(int(parts[order.index(field)]) for field in "ymd"))
     except ValueError:
         return None
-    if not _FIRST_DAY <= day <= _LAST_DAY:
+    if not _FIRST_DAY <= own.toordinal() <= _LAST_DAY:
         return None
-    other = date.fromordinal(_FIRST_DAY + permute(day - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1))
-    return _refill(value, other.strftime("".join({"y": "%Y", "m": "%m", "d": "%d"}[field] for field in order)))
+
+    def spelling(day: date) -> tuple:
+        """What must stay for a date to fill the same places and to be read in the same order."""
+        return is_swapped and day.day > 12, min(map(len, parts)) == 1 and (day.month < 10, day.day < 10)
+
+    def following(day: date) -> date:
+        return date.fromordinal(_FIRST_DAY + permute(day.toordinal() - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1))
+
+    other = following(own)
+    while spelling(other) != spelling(own):
+        other = following(other)
+    fields = {"y": other.year, "m": other.month, "d": other.day}
+    return _refill(value, "".join(f"{fields[field]:0{len(part)}}" for field, part in zip(order, parts)))
 
 
 def _phone(value: str, permute: Permute) -> str | None:
@@ -186,8 +224,8 @@ class Kind:
 
 
 def _number(pattern: str, end: str = _NUMBER_END) -> re.Pattern:
-    """A pattern that does not match inside a longer word, number or version."""
-    return re.compile(rf"(?=[\d+(A-Z])(?<!\w)(?<!\d[.,/-])(?:{pattern})(?:{end})", re.ASCII)
+    """A pattern that does not match inside a longer word, number or version. A comma or slash separates values."""
+    return re.compile(rf"(?=[\d+(A-Z])(?<!\w)(?<!\d[.-])(?:{pattern})(?:{end})", re.ASCII)
 
 
 def _iban_pattern(length: int, countries: str) -> str:
@@ -195,24 +233,24 @@ def _iban_pattern(length: int, countries: str) -> str:
     return rf"(?:{countries})\d\d(?: ?[A-Z\d]{{4}}){{{n_groups}}} ?[A-Z\d]{{{rest + 1}}}"
 
 
-_NORTH_AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
+_NORTH_AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
 # After eleven digits a space ends the number, so that it does not swallow the start of the next one.
 _INTERNATIONAL_PHONE = r"\+\d(?:[ ().-]{0,2}\d){7,10}(?:[.-]?\d){0,4}"
-_DATE = r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4}"
+_DATE = r"\d{4}([/-])\d\d?\1\d\d?|\d\d?([/.-])\d\d?\2\d{4}"
 _MAC_ADDRESS = r"\b(?<!\b[\da-f]{2}[:-])[\da-f]{2}([:-])(?:[\da-f]{2}\1){4}[\da-f]{2}(?![:-]?\w)"
 # Fewer than three groups are a local address, or a slice or scope in program code.
 _IPV6 = r"(?<![\w:])[\da-f]{1,4}(?:::?[\da-f]{1,4}){2,7}(?![:.]?\w)"
 
 # Where two matches overlap, the kind listed first wins.
 KINDS = (
-    Kind("email", re.compile(r"(?<![\w.+-])[\w.+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}\b"), _email),
+    Kind("email", re.compile(r"(?<![\w.+-])[\w.+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24}\b"), _email),
     Kind("ipv6", re.compile(_IPV6, re.ASCII | re.IGNORECASE), _ipv6),
     Kind("mac", re.compile(_MAC_ADDRESS, re.ASCII | re.IGNORECASE), _hexadecimal),
     Kind("iban", _number("|".join(starmap(_iban_pattern, _IBAN_COUNTRIES.items()))), _iban),
     Kind("ipv4", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ipv4),
     Kind("date", _number(_DATE, end=rf"{_NUMBER_END}|(?=T\d\d:\d\d)"), _date),
-    Kind("ssn", _number(r"\d{3}-\d\d-\d{4}"), _ssn),
     Kind("phone", _number(f"{_NORTH_AMERICAN_PHONE}|{_INTERNATIONAL_PHONE}"), _phone),
+    Kind("ssn", _number(r"\d{3}([ -])\d\d\1\d{4}"), _ssn),
     Kind("card", _number(r"\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5}"), _card),
 )
 
@@ -248,7 +286,8 @@ def pseudonymize(docs: DataFrame, key: bytes, kinds: Sequence[Kind] = KINDS, inv
     its country and an email address its top-level domain; dates stay within 1900 to 2099, and a
     timestamp keeps its time of day. With `inverse`, the holder of the key gets the values back.
 
-    A null text stays null and has no findings. Rows are treated one by one, so ids play no part.
+    A null text stays null and has no findings. Rows are treated one by one, so ids play no part, repeated rows
+    get equal results and an empty table stays empty. An input column named `findings` is replaced.
     """
     if not key:
         raise ValueError("The key must not be empty.")

@@ -31,6 +31,13 @@ VALUES = [
     ("date", "12/31/1999"),
     ("date", "31.12.1999"),
     ("email", "Jo.Doe7@mail3.example.com"),
+    ("phone", "202 555 0143"),
+    ("phone", "(202) 555 0143"),
+    ("ssn", "078 05 1120"),
+    ("date", "25/12/1990"),
+    ("date", "3/4/1985"),
+    ("date", "4.3.1985"),
+    ("date", "25-3-1985"),
 ]
 
 
@@ -99,6 +106,26 @@ def test_a_timestamp_gets_the_pseudonym_of_its_date():
     assert pseudonymize_text("2024-02-29T10:15:00Z", KEY)[0] == pseudonymize_text("2024-02-29", KEY)[0] + "T10:15:00Z"
 
 
+@pytest.mark.parametrize("layout", ["7,{},{},12/25", '{{"a":"{}","b":[1,{}]}}', "Call {} or see {}.", "{}/24 9/{}"])
+def test_planted_values_are_found_in_their_places(layout):
+    for kind, value in VALUES:
+        # Between slashes and digits, a date with slashes has no clear start.
+        if not ("9/" in layout and "/" in value):
+            text = layout.format(value, value)
+            planted = [{"kind": kind, "start": at, "end": at + len(value)} for at in (text.find(value), text.rfind(value))]
+            replaced, findings = pseudonymize_text(text, KEY)
+            assert findings == planted and value not in replaced
+            assert pseudonymize_text(replaced, KEY, inverse=True)[0] == text
+
+
+@pytest.mark.parametrize("name", ["иван", "Σοφίας", "山田太郎", "İéß٣"])
+def test_names_beyond_ascii_are_replaced_too(name):
+    for address in (f"{name}@example.com", f"me@{name}.рф"):
+        replaced = pseudonymize_text(address, KEY)[0]
+        assert name[:2] not in replaced and name[-2:] not in replaced
+        assert pseudonymize_text(replaced, KEY, inverse=True)[0] == address
+
+
 def test_odd_rows_round_trip(spark):
     private = [f"{prose(n, 5)} {value}" for n, (_, value) in enumerate(VALUES)] + [prose(0, 50_000) + " 192.0.2.17"]
     rows = [(None, text) for text in [*ODD_TEXTS, *private, "7" * 100_000, "@." * 50_000] * 2]
