@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cellmill.llm.batches import batch_udf, lists, offsets_of, sizes_of
 from cellmill.workspace import materialize
 
-MAX_CASCADE_BYTES = 128 * 2**20
+MIN_CASCADE_BYTES, MAX_CASCADE_BYTES = 2048, 128 * 2**20
 
 # A level is its number of hash functions and its bits, in 64-bit words.
 Level = tuple[int, np.ndarray]
@@ -32,6 +32,20 @@ class BloomCascade:
 
     spark: SparkSession
     levels: list[Level]
+    share: tuple[int, int] = (1, 0)
+    """The keys that it answers for: those whose hash, divided by the first number, leaves the second."""
+
+    @classmethod
+    def in_parts(cls, universe: DataFrame, max_bytes: int, share: tuple[int, int] = (1, 0)) -> Iterator[BloomCascade]:
+        """Cascades of at most `max_bytes` that divide the keys between them. Each is built when it is asked for."""
+        if max_bytes < MIN_CASCADE_BYTES:
+            raise ValueError(f"A cascade needs room for at least {MIN_CASCADE_BYTES} bytes.")
+        n_parts, own = share
+        if cascade := cls.build(universe.where(_is_in(share, F.col("key"))), max_bytes):
+            yield replace(cascade, share=share)
+        else:
+            for half in (own, own + n_parts):
+                yield from cls.in_parts(universe, max_bytes, (2 * n_parts, half))
 
     @classmethod
     def build(cls, universe: DataFrame, max_bytes: int = MAX_CASCADE_BYTES) -> BloomCascade | None:
@@ -52,7 +66,7 @@ class BloomCascade:
         return cls(universe.sparkSession, levels)
 
     def members(self, keys: Column) -> Column:
-        """Those of an array of keys that are listed, in their order."""
+        """Those of an array of keys that are listed and in its share, in their order."""
         shared = self.spark.sparkContext.broadcast(self.levels)
 
         def select(key_lists: pa.ListArray) -> pa.ListArray:
@@ -63,7 +77,11 @@ class BloomCascade:
                 listed[undecided] = depth % 2 == 0
             return lists(offsets_of(listed)[offsets_of(sizes_of(key_lists))], flat.filter(listed))
 
-        return batch_udf(select, "array<string>", 2**17)(keys)
+        return batch_udf(select, "array<string>", 2**17)(F.filter(keys, lambda key: _is_in(self.share, key)))
+
+
+def _is_in(share: tuple[int, int], key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), share[0]) == share[1]
 
 
 def _bit_places(keys: pa.Array, depth: int, n_hashes: int, n_words: int) -> np.ndarray:

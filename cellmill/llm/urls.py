@@ -14,14 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmill.llm.bloom_cascade import MAX_CASCADE_BYTES, BloomCascade
-from cellmill.llm.frames import look_up
+from cellmill.llm.frames import private_name
 from cellmill.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
-# No domain name has more labels than this.
-_MAX_LABELS = 127
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -49,9 +46,13 @@ def split_urls(pages: DataFrame) -> DataFrame:
 
 
 def domains_with_terms(pages: DataFrame, terms: Sequence[str]) -> DataFrame:
-    """Draw up a blocklist: each `domain` of the corpus whose first label has one of `terms` as a whole word."""
-    words = F.split(F.substring_index("domain", ".", 1), "[^a-z]+")
-    return _domains_by_host(pages).where(F.arrays_overlap(words, F.lit(list(terms)))).select("domain").distinct()
+    """Draw up a blocklist: for each host, the widest `domain` whose first label has one of `terms` as a whole word."""
+
+    def has_term(label: Column) -> Column:
+        return F.arrays_overlap(F.split(label, "[^a-z]+"), F.lit(list(terms)))
+
+    depth = F.array_position(F.reverse(F.transform(F.split("name", r"\."), has_term)), True).cast("int")
+    return _names(pages).where(depth > 0).select(_domain(F.col("name"), depth).alias("domain")).distinct()
 
 
 def judge_urls(
@@ -62,20 +63,22 @@ def judge_urls(
     The longest rule that fits decides, and among equally long ones a blocking one. Without a rule, a
     page is blocked if its host or a domain above it is a `domain` of `blocklist`; there, a user name,
     port or final dot in the host is ignored. A page without a host is allowed. Null and repeated
-    entries of the blocklist have no effect. A cascade beyond `max_cascade_bytes` gives way to a join.
+    entries of the blocklist have no effect. A cascade beyond `max_cascade_bytes` is cut into parts that
+    are applied in turn. Every row is returned, and input columns with the added names are replaced.
     """
-    domains = materialize(_domains_by_host(pages))
-    entries = blocklist.select(_ascii_lower(F.col("domain")).alias("key"), F.lit(True).alias("listed")).distinct()
-    keys = domains.select(F.col("domain").alias("key")).distinct()
+    entries = blocklist.select(_ascii_lower(F.col("domain")).alias("key"), F.lit(True).alias("listed"))
+    entries = materialize(entries.where("key != ''").distinct())
+    # No domain with more labels than the longest entry can be listed, however many a host has.
+    max_labels = entries.agg(F.max(_n_labels(F.col("key")))).first()[0] or 1
+    keys = _names(pages).select(F.explode(_domains(F.col("name"), max_labels)).alias("key")).distinct()
     universe = materialize(keys.join(entries, "key", "left").fillna({"listed": False}))
-    split = split_urls(pages)
-    if cascade := BloomCascade.build(universe, max_cascade_bytes):
-        judged = split.withColumn("listed_domain", F.get(cascade.members(_domains(F.col("host"))), 0))
-    else:
-        listed = domains.join(entries.withColumnRenamed("key", "domain"), "domain")
-        shortest = listed.groupBy("host").agg(F.min_by("domain", F.length("domain")).alias("value"))
-        hosts = split.groupBy("host").agg(F.count("*").alias("n_rows")).join(shortest, "host", "left")
-        judged = look_up(split, F.col("host"), materialize(hosts.withColumnRenamed("host", "key")), "listed_domain")
+
+    judged, listed = split_urls(pages).withColumn("listed_domain", F.lit(None).cast("string")), private_name("listed")
+    widest = F.when(F.length("listed_domain") < F.length(listed), F.col("listed_domain"))
+    for number, cascade in enumerate(BloomCascade.in_parts(universe, max_cascade_bytes)):
+        members = cascade.members(_domains(_name(F.col("host")), max_labels))
+        judged = (materialize(judged) if number else judged).withColumn(listed, F.get(members, 0))
+        judged = judged.withColumn("listed_domain", F.coalesce(widest, listed, "listed_domain")).drop(listed)
 
     ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name))
     fitting = [(rule.fits(F.col("host"), F.col("path")), rule) for rule in ranked]
@@ -92,13 +95,23 @@ def _ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _domains(host: Column) -> Column:
-    """The domains that a host lies in, from the top level down to its own name."""
-    name = F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(:\d*)?\z", "")
-    depths = F.sequence(F.lit(1), F.least(F.size(F.split(name, r"\.")), F.lit(_MAX_LABELS)))
-    return F.transform(depths, lambda depth: F.call_function("substring_index", name, F.lit("."), -depth))
+def _name(host: Column) -> Column:
+    return F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(:\d*)?\z", "")
+
+
+def _names(pages: DataFrame) -> DataFrame:
+    return split_urls(pages.select("url")).select("host").distinct().select(_name(F.col("host")).alias("name"))
+
+
+def _n_labels(name: Column) -> Column:
+    return F.array_size(F.split(name, r"\."))
+
+
+def _domain(name: Column, n_labels: Column) -> Column:
+    return F.call_function("substring_index", name, F.lit("."), -n_labels)
 
 
-def _domains_by_host(pages: DataFrame) -> DataFrame:
-    hosts = split_urls(pages.select("url")).select("host").distinct()
-    return hosts.withColumn("domain", F.explode(_domains(F.col("host")))).where(F.col("domain") != "")
+def _domains(name: Column, max_labels: int) -> Column:
+    """The domains that a name lies in, from the top level down."""
+    depths = F.sequence(F.lit(1), F.least(_n_labels(name), F.lit(max_labels)))
+    return F.transform(depths, lambda depth: _domain(name, depth))

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cellmill.llm.bloom_cascade import MAX_CASCADE_BYTES, BloomCascade
+from cellmill.llm.bloom_cascade import MAX_CASCADE_BYTES, MIN_CASCADE_BYTES, BloomCascade
 from cellmill.llm.queries import URL_RULES
 from cellmill.llm.urls import Rule, domains_with_terms, judge_urls
 from cellmill.operators.joins import small_table
@@ -42,14 +42,27 @@ def test_cascade_is_exact_and_small(spark, one_in):
     assert (len(cascade.levels) > 1) == (one_in > 1)
 
 
-@pytest.mark.parametrize("max_cascade_bytes", [MAX_CASCADE_BYTES, 0])
+@pytest.mark.parametrize("max_cascade_bytes", [MAX_CASCADE_BYTES, MIN_CASCADE_BYTES])
 def test_verdicts_of_odd_urls(spark, max_cascade_bytes, capsys):
     pages = pages_of(spark, [case[0] for case in CASES] * 2).withColumns({"host": F.lit(1), "domain": F.lit("own")})
     judged = judge_urls(pages, small_table(spark, BLOCKLIST, "domain string"), URL_RULES, max_cascade_bytes)
     columns = ["url", "host", "path", "rule", "verdict", "domain"]
     assert values(judged, *columns) == in_order((*case, "own") for case in CASES * 2)
     judged.explain()
-    assert ("Join" in capsys.readouterr().out) == (max_cascade_bytes == 0)
+    assert "Join" not in capsys.readouterr().out
+
+
+def test_a_list_beyond_one_cascade_is_applied_in_parts(spark):
+    pages = spark.range(3000).selectExpr("id", "concat('http://www.site', id, '.test/') AS url")
+    listed = pages.where("id % 3 = 0").selectExpr("concat('site', id, '.test') AS domain")
+    listed = listed.union(listed.selectExpr("concat('www.', domain)"))
+    judged = judge_urls(pages, listed, max_cascade_bytes=2 * MIN_CASCADE_BYTES)
+    assert values(judged, "id", "listed_domain") == in_order((n, None if n % 3 else f"site{n}.test") for n in range(3000))
+
+
+def test_a_listed_name_may_have_any_number_of_labels(spark):
+    pages = pages_of(spark, [f"http://www.bets.{'a.' * 300}test/", f"http://{'a.' * 300}test/"])
+    assert values(judge_urls(pages, domains_with_terms(pages, ["bets"])), "verdict") == [("allow",), ("block",)]
 
 
 def test_blocking_wins_among_equally_long_rules(spark):
