@@ -11,6 +11,7 @@ lacks counts as a piece that stands for its Unicode block, so unknown scripts ca
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -20,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmill.llm.batches import (
@@ -34,6 +35,7 @@ from cellmill.llm.batches import (
     stable_order,
 )
 from cellmill.llm.frames import lower_cased, private_name
+from cellmill.operators.joins import small_table
 from cellmill.workspace import short_lived
 
 UNDETERMINED = "und"
@@ -145,7 +147,8 @@ class LanguageModel:
         """Add `lang_pred`, the likeliest language of the whole text, and `score`, its posterior probability.
 
         A text that is null or has no letter is `und` with score 0, and so is every text if no language
-        was learned. Ties go to the language that sorts first.
+        was learned. Ties go to the language that sorts first. Rows are treated one by one, an empty table
+        stays empty, and input columns named `lang_pred` or `score` are replaced.
         """
         if not self.languages:
             return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
@@ -153,25 +156,46 @@ class LanguageModel:
         found = private_name("found")
         best_language = batch_udf(partial(_best_languages, shared=shared), "best int, score double", _TEXT_BYTES)
         judged = docs.withColumn(found, best_language(lower_cased("text")))
-        has_letter = F.col("text").rlike(r"\p{L}")
         columns = {
-            "lang_pred": F.when(has_letter, F.lit(self.languages)[F.col(found)["best"]]).otherwise(UNDETERMINED),
-            "score": F.when(has_letter, F.col(found)["score"]).otherwise(0.0),
+            "lang_pred": F.when(_has_letter(), F.lit(self.languages)[F.col(found)["best"]]).otherwise(UNDETERMINED),
+            "score": F.when(_has_letter(), F.col(found)["score"]).otherwise(0.0),
         }
         return judged.withColumns(columns).drop(found)
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.5, wanted: list[str] | None = None) -> DataFrame:
-        """The unchanged rows that are in a `wanted` language, by default any learned one, with `min_score` or more."""
-        judged = self.identify(docs.select("text", F.struct("*").alias("row")))
+        """The unchanged rows that are in a `wanted` language, by default any learned one, with `min_score` or more.
+
+        The languages compete with a model in which all pieces are equally likely, so texts in a script that none
+        of them uses are rejected. A model without languages cannot judge: it warns, and keeps all texts with a letter.
+        """
+        if not self.languages and wanted is None:
+            warnings.warn("No language was learned, so no text is rejected for its language.", stacklevel=2)
+            return docs.where(_has_letter())
+        by_chance = np.full((self.vocabulary.size, 1), -np.log(self.vocabulary.size))
+        rivals = [*self.languages, UNDETERMINED], np.append(self.log_priors, 0), np.hstack([self.log_p, by_chance])
+        judged = LanguageModel(self.vocabulary, *rivals).identify(docs.select("text", F.struct("*").alias("row")))
         accepted = F.col("lang_pred").isin(list(self.languages if wanted is None else wanted))
         return judged.where(accepted & (F.col("score") >= min_score)).select("row.*")
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model, without its vocabulary, as a Parquet table with a row per language."""
+        rows = zip(self.languages, self.log_priors.tolist(), self.log_p.T.tolist())
+        small_table(spark, rows, "lang string, log_prior double, log_p array<double>").write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, vocabulary: Vocabulary) -> LanguageModel:
+        """A saved model. It must have been fitted with the same vocabulary."""
+        rows = spark.read.parquet(path).toArrow().sort_by("lang")
+        log_p = rows["log_p"].combine_chunks().flatten().to_numpy().reshape(len(rows), vocabulary.size)
+        return cls(vocabulary, rows["lang"].to_pylist(), rows["log_prior"].to_numpy(), log_p.T.copy())
+
 
 def fit_languages(docs: DataFrame, vocabulary: Vocabulary, n_rounds: int = 4, smoothing: float = 0.01) -> LanguageModel:
     """Learn from every word of the documents with a non-null `lang`.
 
     `smoothing` is the probability that is spread evenly over all pieces. It is the same share in every
     language, so that unseen pieces don't favor languages with little text. A label without words is not learned.
+    Repeated rows count each time, and an empty table gives a model without languages.
     """
     labeled = docs.where(F.col("lang").isNotNull()).select("lang", lower_cased("text").alias("text"))
     counted = labeled.mapInArrow(_count_words, "lang string, word binary, n long")
@@ -187,6 +211,10 @@ def fit_languages(docs: DataFrame, vocabulary: Vocabulary, n_rounds: int = 4, sm
     return LanguageModel(vocabulary, languages, np.log(list(n_words.values())), log_p)
 
 
+def _has_letter() -> Column:
+    return F.col("text").rlike(r"\p{L}")
+
+
 def _by_language(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[tuple[str, pa.RecordBatch]]:
     for batch in batches:
         for language in batch["lang"].unique().to_pylist():

@@ -34,6 +34,8 @@ from cellmill.operators.joins import broadcast_if_small
 from cellmill.workspace import materialize, new_folder
 
 PSEUDONYM_KEY_SETTING = "spark.cellmill.pseudonyms.secret"
+LANGUAGE_MODEL_SETTING = "spark.cellmill.language.model"
+BLOCKLIST_SETTING = "spark.cellmill.urls.blocklist"
 TOKEN_CACHE_SETTING = "spark.cellmill.tokenCounts.cache"
 CONTEXT_TOKENS = 1024
 N_CLUSTERS = 8
@@ -56,9 +58,11 @@ def word_codec() -> BytePairCodec:
     return BytePairCodec(tokenizer_file("word_bpe_49k.json"))
 
 
-def language_model(docs: DataFrame) -> LanguageModel:
-    """Languages learned from the three quarters of `docs` that are not held out."""
+def language_model(docs: DataFrame, saved: str | None = None) -> LanguageModel:
+    """The model `saved` at a path, or else one learned from the three quarters of `docs` that are not held out."""
     vocabulary = Vocabulary.from_sentencepiece(tokenizer_file("piece_bpe_32k.model"))
+    if saved:
+        return LanguageModel.load(docs.sparkSession, saved, vocabulary)
     return fit_languages(docs.where(~in_fold(4, 2)), vocabulary)
 
 
@@ -169,9 +173,13 @@ def quality_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's verdict by `URL_RULES`, or else by a blocklist of the domains named with `BLOCKED_TERMS`."""
-    pages = read_table(spark, data_dir, "pages")
-    judged = judge_urls(pages, domains_with_terms(pages, BLOCKED_TERMS), URL_RULES)
+    """Each page's verdict by `URL_RULES`, or else by a blocklist.
+
+    That is the Parquet table of `domain`s that the session names, or else the domains named with `BLOCKED_TERMS`.
+    """
+    pages, path = read_table(spark, data_dir, "pages"), spark.conf.get(BLOCKLIST_SETTING, None)
+    blocklist = spark.read.parquet(path) if path else domains_with_terms(pages, BLOCKED_TERMS)
+    judged = judge_urls(pages, blocklist, URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "listed_domain")
 
 

@@ -77,6 +77,11 @@ def test_filter_keeps_rows_unchanged(spark, model):
     assert values(model.keep_identified(docs, wanted=["greek"]), "doc_id") == [(2,)]
 
 
+def test_filter_rejects_a_script_that_no_language_uses(spark, model):
+    docs = documents(spark, [(1, "abab ab"), (2, "совсем другой алфавит")])
+    assert values(model.keep_identified(docs), "doc_id") == [(1,)]
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     twins = fit_languages(labeled(spark, [("ab", "y"), ("ab", "x")]), Vocabulary.of(PIECES), n_rounds=1)
     assert values(twins.identify(documents(spark, [(1, "ba")])), "lang_pred", "score") == [("x", 0.5)]

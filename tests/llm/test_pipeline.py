@@ -6,10 +6,10 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from cellmill.llm.frames import tokenizer_file
-from cellmill.llm.queries import PSEUDONYM_KEY_SETTING
+from cellmill.llm.queries import LANGUAGE_MODEL_SETTING, PSEUDONYM_KEY_SETTING, language_model
 from cellmill.operators.joins import small_table
 from cellmill.workspace import materialize
-from tests.llm.corpus import in_order, prose, values
+from tests.llm.corpus import ODD_TEXTS, in_order, prose, values
 
 DOCUMENTS = "doc_id long, text string, lang string"
 
@@ -46,6 +46,27 @@ def test_stages_remove_what_was_planted_and_keep_the_rest(spark, tables):
     assert values(encoded, "doc_id", "token_ids") == expected
 
 
+def test_an_unlabelled_corpus_is_not_lost_and_can_be_judged_by_a_saved_model(spark, tables, configure):
+    rows = [(1, prose(1, 80), None), (2, "совсем другой алфавит " * 9, None), (3, None, None)]
+    docs = small_table(spark, rows, DOCUMENTS)
+    with pytest.warns(UserWarning, match="No language was learned"):
+        assert values(corpus_pipeline.keep_known_languages(spark, docs, tables)) == rows[:2]
+
+    labeled = small_table(spark, [(n, prose(n, 500), "xx") for n in range(4)], DOCUMENTS)
+    language_model(labeled).save(spark, f"{tables}/model")
+    configure({LANGUAGE_MODEL_SETTING: f"{tables}/model"})
+    docs.write.parquet(f"{tables}/documents.parquet")
+    assert values(corpus_pipeline.run(spark, tables), "doc_id") == [(1,)]
+
+
+def test_later_stages_take_odd_texts_on_their_own(spark, tables):
+    docs = small_table(spark, [(n, text, None) for n, text in enumerate(ODD_TEXTS)], DOCUMENTS)
+    kept = {name: {row.doc_id for row in stage(spark, docs, tables).collect()} for name, stage in corpus_pipeline.STAGES[1:]}
+    everything = set(range(len(ODD_TEXTS)))
+    # The first three texts have no words, and so count as copies.
+    assert kept == dict.fromkeys(kept, everything) | {"simhash_near_dedup": everything - {1, 2}}
+
+
 def test_empty_corpus(spark, tables):
     small_table(spark, [], DOCUMENTS).write.parquet(f"{tables}/documents.parquet")
     assert corpus_pipeline.run(spark, tables).count() == 0
