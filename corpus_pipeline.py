@@ -19,8 +19,13 @@ from cellmill.workspace import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, and those for which no language learned from `docs` reaches one half."""
-    return queries.language_model(docs).keep_identified(docs, min_score=0.5)
+    """Drop texts without a letter, and those for which no known language reaches one half.
+
+    Languages come from the saved model that the session names, or else from the `lang` labels of `docs`.
+    With neither, a warning is given and only texts without a letter are dropped.
+    """
+    model = queries.language_model(docs, spark.conf.get(queries.LANGUAGE_MODEL_SETTING, None))
+    return model.keep_identified(docs, min_score=0.5)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
