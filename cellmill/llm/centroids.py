@@ -30,7 +30,7 @@ from pyspark.sql.types import ArrayType, StructType
 from cellmill.functions.scalars import is_finite
 from cellmill.functions.vectors import CHUNK_VALUES, from_matrix, squared_norms, to_lists, to_matrix
 from cellmill.operators.joins import small_table
-from cellmill.workspace import materialize, short_lived
+from cellmill.workspace import materialize, short_lived, successive_tables
 
 # The components of all centroids together, which every task is sent: 128 MB.
 MAX_CENTROID_VALUES = 2**24
@@ -140,17 +140,17 @@ def _refine(rows: DataFrame, centroids: np.ndarray, n_rounds: int) -> tuple[Data
         n_vectors, peak = packed.agg(F.sum("size"), F.max("peak")).first()
         if 4 * width * peak**2 >= 2**63:
             raise ValueError(f"A component of magnitude {peak:g} is too large for exact distances.")
-        blocks = packed.drop("peak").repartition(math.ceil(n_vectors * width / _TASK_VALUES), "block").persist()
+        # Spark would shuffle a single partition anew for every join.
+        n_tasks = max(2, math.ceil(n_vectors * width / _TASK_VALUES))
+        blocks = packed.drop("peak").repartition(n_tasks, "block").persist()
         resources.callback(blocks.unpersist)
 
-        state, latest_table = blocks.withColumn("bounds", F.lit(None).cast("binary")), ExitStack()
+        stored = resources.enter_context(successive_tables())
+        state = blocks.withColumn("bounds", F.lit(None).cast("binary"))
         movement, totals, n_scanned = Movement(centroids, np.zeros(k), np.zeros(k)), np.zeros((k, width + 1), int), []
         for _ in range(n_rounds):
             step = partial(_round, movement=spark.sparkContext.broadcast(movement))
-            outcome = state.drop("ids").mapInArrow(step, f"block long, bounds binary, changes {_CHANGES}")
-            outdated_table, latest_table = latest_table, resources.enter_context(ExitStack())
-            outcome = latest_table.enter_context(short_lived(outcome))
-            outdated_table.close()
+            outcome = stored(state.drop("ids").mapInArrow(step, f"block long, bounds binary, changes {_CHANGES}"))
             state = blocks.join(outcome.drop("changes").hint("shuffle_hash"), "block")
 
             radii, amounts = _added_up(outcome, k, width)
