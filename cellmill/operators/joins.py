@@ -54,6 +54,22 @@ def join_group_rows(
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def join_spread(
+    cells: DataFrame, table: DataFrame, keys: Sequence[str], n_rows: int | None = None, how: str = "inner"
+) -> DataFrame:
+    """Join rows with a `cell_id` to a table of any size, on keys that very many of them may share, such as a hub.
+
+    If `n_rows` shows the table to be small, it is broadcast. Otherwise the cells are dealt into lots, and each
+    lot fetches its own copy of the keys that it needs, so no key brings more than a lot's share together.
+    """
+    if n_rows is not None and n_rows <= BROADCAST_LIMIT:
+        return cells.join(F.broadcast(table), list(keys), how)
+    n_lots = 4 * cells.sparkSession.sparkContext.defaultParallelism
+    dealt = materialize(cells.withColumn("_lot", hash_bucket(n_lots, "cell_id")))
+    fetched = dealt.select(*keys, "_lot").distinct().join(table, list(keys))
+    return dealt.join(fetched, [*keys, "_lot"], how).drop("_lot")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more frames, matched by column name; absent columns are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
