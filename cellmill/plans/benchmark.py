@@ -4,19 +4,24 @@ A run trains on cells of the reference dataset. It tests either on a held-out pa
 or on the whole of another. Runs that train on the same cells share their principal components, and,
 if their labels agree too, their models: each is fitted once, however many datasets it is tested on.
 
+A model's predictions enter a ledger as soon as they are made. Run again with the same output, a benchmark
+fits only what is unfinished or has other inputs. A model that fails is reported, and the others go on.
+
 Output folder:
 
     run_name=.../performance.csv, per_class.csv, classes.csv
     predictions/run_name=.../     the log behind the measures
+    ledger/                       the predictions of all attempts, by model and digest of the inputs
     skipped.csv                   what was left out, and why
 """
 
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,13 +34,14 @@ from cellmill.operators.curves import LEADERBOARD_MEASURES
 from cellmill.operators.evaluation import LABELS, MODEL_KEY
 from cellmill.operators.joins import join_group_rows, small_table, union_all
 from cellmill.operators.labels import compare_vocabularies, harmonize, vocabularies
-from cellmill.operators.matrix import CELL_KEY
+from cellmill.operators.matrix import CELL_KEY, GENE_KEY
 from cellmill.operators.pca import shared_scores
 from cellmill.operators.splits import assign_folds, split_by_label
 from cellmill.operators.transfer import transfer_by_distance, transfer_by_projection
 from cellmill.plans.features import Features, Run
 from cellmill.plans.reports import report_models
 from cellmill.settings import DEFAULTS, Settings
+from cellmill.sources.ledger import Ledger, digest_of
 from cellmill.sources.tables import replace_partitions
 from cellmill.sources.text_files import write_report
 from cellmill.workspace import concurrently, materialize
@@ -84,17 +90,13 @@ class Benchmark:
         )
         design = materialize(design.join(sizes, "run_name", "left").fillna(0))
 
-        steps = [self._classify]
-        if any(run.with_transfer for run in runs):
-            steps += [partial(self._transfer, method) for method in TRANSFERS]
-        feasible = design.where("n_test > 0")
-        predictions = union_all(concurrently(self._spark, lambda step: step(feasible, members, len(runs)), steps))
+        predictions, failures = self._predict(design.where("n_test > 0"), members)
         replace_partitions(predictions, f"{self.output}/predictions", "run_name")
 
         measured = report_models(predictions, self.output).join(design, "run_name")
         n_genes = f"IF(model = '{KNN_TRANSFER}', n_kept_genes, n_genes) AS n_genes"
         results = measured.selectExpr(*MODEL_KEY, "n_train", "n_test", n_genes, *LEADERBOARD_MEASURES)
-        self._report_skipped(design, results)
+        self._report_skipped(design, results, failures)
         return results
 
     def _design(self, runs: Sequence[Run]) -> DataFrame:
@@ -150,6 +152,58 @@ class Benchmark:
         classes = members.where("is_reference").select("run_name", "cell_type").distinct()
         return join_group_rows(members, classes, classes.columns)
 
+    def _digests(self, design: DataFrame, members: DataFrame) -> dict[str, str]:
+        """Per run, a digest of its cells, labels, counts, genes and settings. Rounding errors don't enter it."""
+
+        def summed(owner: str, *tables: DataFrame) -> dict[str, int]:
+            hashed = (table.select(owner, F.xxhash64(F.lit(number), "*").alias("hash")) for number, table in enumerate(tables))
+            return dict(union_all(hashed).groupBy(owner).agg(F.bit_xor("hash")).collect())
+
+        normalized, scaled = self.features.normalized, self.features.scaled
+        genes = (matrix.genes.select(*GENE_KEY, "gene") for matrix in (normalized, scaled))
+        data = summed("dataset", normalized.entries("cell_id"), scaled.cells.select(*CELL_KEY), *genes)
+        cells = summed("run_name", members)
+        return {
+            run.run_name: digest_of(run, cells[run.run_name], data[run.reference], data[run.query], self.settings)
+            for run in design.collect()
+        }
+
+    def _predict(self, design: DataFrame, members: DataFrame) -> tuple[DataFrame, dict[str, Exception]]:
+        """The log of all models, from the ledger where it has them, and the errors of those that failed."""
+        digests, ledger = self._digests(design, members), Ledger(self._spark, f"{self.output}/ledger")
+        with_transfer = [run.run_name for run in design.where("with_transfer").collect()]
+        preparing, failures = threading.Lock(), {}
+
+        def of_runs(runs: tuple[str, ...]) -> tuple[DataFrame, DataFrame, int]:
+            return design.where(F.col("run_name").isin(*runs)), members, len(runs)
+
+        prepared = cache(lambda runs: self._stages(*of_runs(runs)))
+
+        def predict(model: str, runs: tuple[str, ...]) -> DataFrame:
+            if model in TRANSFERS:
+                return self._transfer(model, *of_runs(runs))
+            with preparing:
+                training, cells = prepared(runs)
+            predicted = fit_and_predict(self.classifiers[model], training, cells)
+            scores = F.when(F.col("stage") == "test", F.zip_with("classes", "probabilities", _class_score))
+            return predicted.withColumns({"model": F.lit(model), "scores": scores})
+
+        def logged(model: str) -> DataFrame | None:
+            runs = with_transfer if model in TRANSFERS else digests
+            own = {run: digest_of(digests[run], self.classifiers.get(model)) for run in runs}
+            try:
+                return ledger.predictions(model, own, partial(predict, model))
+            except Exception as error:
+                log.exception("The model %s failed.", model)
+                failures[model] = error
+                return None
+
+        models = [*self.classifiers, *(TRANSFERS if with_transfer else [])]
+        logs = concurrently(self._spark, logged, models, len(models))
+        if len(failures) == len(models):
+            raise failures[models[0]]
+        return materialize(union_all(rows for rows in logs if rows is not None)), failures
+
     def _points(self, design: DataFrame, members: DataFrame, n_runs: int) -> DataFrame:
         """The members with their `problem`, and their component scores as `vector`."""
         shared = design.selectExpr("run_name", "space AS dataset", "problem")
@@ -163,8 +217,8 @@ class Benchmark:
         points = members.join(scores, key, "left").withColumn("vector", F.coalesce("scores", F.lit([0.0])))
         return materialize(points.drop("scores"))
 
-    def _classify(self, design: DataFrame, members: DataFrame, n_runs: int) -> DataFrame:
-        """The log of all classifiers: training, cross-validation and test predictions."""
+    def _stages(self, design: DataFrame, members: DataFrame, n_runs: int) -> tuple[TrainingSet, DataFrame]:
+        """What the classifiers learn from, and the cells to predict in training, cross-validation and testing."""
         points = self._points(design, members, n_runs)
         trained = points.where("is_reference").select("problem", "cell_id", "cell_type", "vector")
         folded = materialize(assign_folds(trained.dropDuplicates(["cell_id", "problem"]), "problem"))
@@ -177,14 +231,8 @@ class Benchmark:
             points.where("NOT is_reference").withColumn("stage", F.lit("test")),
         ]
         row = ["run_name", "stage", "fold", "cell_id"]
-        cells = materialize(union_all(stages).selectExpr("problem", *row, "cell_type AS true_label", "vector"))
-
-        def predict(name: str) -> DataFrame:
-            predicted = fit_and_predict(self.classifiers[name], training, cells)
-            scores = F.when(F.col("stage") == "test", F.zip_with("classes", "probabilities", _class_score))
-            return materialize(predicted.select(F.lit(name).alias("model"), *row, *LABELS, scores.alias("scores")))
-
-        return materialize(union_all(concurrently(self._spark, predict, self.classifiers, len(self.classifiers))))
+        cells = union_all(stages).selectExpr("problem", *row, "cell_type AS true_label", "vector")
+        return training, materialize(cells)
 
     def _transfer(self, method: str, design: DataFrame, members: DataFrame, n_runs: int) -> DataFrame:
         """The log of one transfer method, on each run's own cells and labels."""
@@ -199,17 +247,18 @@ class Benchmark:
         pairing = self.features.normalized.aligned(materialize(gene_sets.shared_genes(genes, pairs)), n_runs)
         pairing = pairing.join_cells(members.withColumnRenamed("run_name", "dataset")).materialized()
         labeled = transfer(pairing, recall=self.settings.transfer_recall)
-        return materialize(
-            labeled.selectExpr("dataset AS run_name", f"'{method}' AS model", "'test' AS stage", "cell_id", *LABELS)
-        )
+        return labeled.selectExpr("dataset AS run_name", f"'{method}' AS model", "'test' AS stage", "cell_id", *LABELS)
 
-    def _report_skipped(self, design: DataFrame, results: DataFrame) -> None:
+    def _report_skipped(self, design: DataFrame, results: DataFrame, failures: Mapping[str, Exception]) -> None:
         """Account for every model that was planned and has no result."""
         models = F.when(F.col("with_transfer"), F.lit([*self.classifiers, *TRANSFERS]))
         planned = design.withColumn("model", F.explode(models.otherwise(F.lit(list(self.classifiers)))))
+        described = [(model, f"{type(error).__name__}: {str(error).strip()}") for model, error in failures.items()]
+        planned = planned.join(small_table(self._spark, described, "model string, failure string"), "model", "left")
         reason = f"""CASE
             WHEN NOT has_genes THEN '{_TOO_FEW_GENES}'
             WHEN n_test = 0 THEN 'no test cells'
+            WHEN failure IS NOT NULL THEN 'failed: ' || substring_index(failure, '\\n', 1)
             WHEN model = '{KNN_TRANSFER}' THEN 'too few shared genes'
             ELSE 'no principal component'
         END AS reason"""
