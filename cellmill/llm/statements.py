@@ -63,7 +63,8 @@ WITH split AS (
 ), common AS (
     SELECT key, max(doc_id) AS keeper FROM keyed WHERE length(key) >= 20 GROUP BY key HAVING count(DISTINCT doc_id) >= 3
 ), judged AS (
-    SELECT doc_id, line, line_no, coalesce(doc_id != keeper, false) AS is_dropped FROM keyed LEFT JOIN common USING (key)
+    SELECT doc_id, line, line_no, coalesce(doc_id != keeper, false) AS is_dropped
+    FROM keyed LEFT JOIN common USING (key)
 )
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (is_dropped) AS n_dropped,
        sha256(coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT is_dropped), '')) AS kept_sha256

@@ -61,8 +61,8 @@ def test_an_unlabelled_corpus_is_not_lost_and_can_be_judged_by_a_saved_model(spa
 
 def test_later_stages_take_odd_texts_on_their_own(spark, tables):
     docs = small_table(spark, [(n, text, None) for n, text in enumerate(ODD_TEXTS)], DOCUMENTS)
-    kept = {name: {row.doc_id for row in stage(spark, docs, tables).collect()} for name, stage in corpus_pipeline.STAGES[1:]}
-    everything = set(range(len(ODD_TEXTS)))
+    later, everything = corpus_pipeline.STAGES[1:], set(range(len(ODD_TEXTS)))
+    kept = {name: {row.doc_id for row in stage(spark, docs, tables).collect()} for name, stage in later}
     # The first three texts have no words, and so count as copies.
     assert kept == dict.fromkeys(kept, everything) | {"simhash_near_dedup": everything - {1, 2}}
 

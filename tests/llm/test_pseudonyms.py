@@ -112,7 +112,8 @@ def test_planted_values_are_found_in_their_places(layout):
         # Between slashes and digits, a date with slashes has no clear start.
         if not ("9/" in layout and "/" in value):
             text = layout.format(value, value)
-            planted = [{"kind": kind, "start": at, "end": at + len(value)} for at in (text.find(value), text.rfind(value))]
+            starts = text.find(value), text.rfind(value)
+            planted = [{"kind": kind, "start": start, "end": start + len(value)} for start in starts]
             replaced, findings = pseudonymize_text(text, KEY)
             assert findings == planted and value not in replaced
             assert pseudonymize_text(replaced, KEY, inverse=True)[0] == text

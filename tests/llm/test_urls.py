@@ -57,7 +57,8 @@ def test_a_list_beyond_one_cascade_is_applied_in_parts(spark):
     listed = pages.where("id % 3 = 0").selectExpr("concat('site', id, '.test') AS domain")
     listed = listed.union(listed.selectExpr("concat('www.', domain)"))
     judged = judge_urls(pages, listed, max_cascade_bytes=2 * MIN_CASCADE_BYTES)
-    assert values(judged, "id", "listed_domain") == in_order((n, None if n % 3 else f"site{n}.test") for n in range(3000))
+    expected = in_order((n, None if n % 3 else f"site{n}.test") for n in range(3000))
+    assert values(judged, "id", "listed_domain") == expected
 
 
 def test_a_listed_name_may_have_any_number_of_labels(spark):
