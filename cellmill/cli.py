@@ -17,6 +17,7 @@ from cellmill.queries import catalog
 from cellmill.queries.inputs import REFERENCES
 from cellmill.session import create_session
 from cellmill.settings import Settings
+from cellmill.sources.delivery_manifest import DeliveryManifest
 from cellmill.sources.delivery_store import DeliveryStore, any_loaded
 from cellmill.sources.tables import Tables
 
@@ -34,6 +35,12 @@ def _deliver(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     return any_loaded(outcome)
 
 
+def _watch(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    files = DeliveryManifest(spark, arguments.tables, reals=True).refresh(arguments.matrix_folders)
+    files.where("change != 'unchanged' OR is_damaged").orderBy("delivery", "path").show(100, truncate=False)
+    return files.where("delivery_status != 'ok' AND change != 'removed'").isEmpty()
+
+
 def _prepare(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     settings = Settings(graph_recall=arguments.graph_recall)
     preparation = Preparation(Tables(spark, arguments.tables), arguments.output, settings, arguments.figures)
@@ -103,7 +110,9 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--export-folders", help="holds a folder of CSV exports per labeled dataset")
     ingest.add_argument("--label-column", default="annotation", help="the metadata column with the cell types")
     deliver = command("deliver", _deliver, [common], "add new and changed matrix folders to a store of deliveries")
-    deliver.add_argument("--matrix-folders", required=True, help="holds a matrix folder per delivery")
+    watch = command("watch", _watch, [common], "update a manifest of delivered files, and check the changed deliveries")
+    for delivering in (deliver, watch):
+        delivering.add_argument("--matrix-folders", required=True, help="holds a matrix folder per delivery")
     command("prepare", _prepare, [staged, preparing], "label, normalize, reduce and store the listed datasets")
     command("learn", _learn, [staged, learning], "benchmark the models on the stored datasets")
     command("study", _study, [staged, preparing, learning], "prepare, then learn")

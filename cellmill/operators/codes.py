@@ -67,10 +67,12 @@ class _Shortlists:
     """Per query, the references that may still be among its `k` nearest, and the `reach` that surely holds those."""
 
     def __init__(self, reach: np.ndarray, k: int):
-        self.reach, self._k = reach.copy(), k
+        self.reach, self.k = reach.copy(), k
         self._found = [(np.empty(0, int), np.empty(0), np.empty(0, int), np.empty(0), np.empty(0, np.int32))]
 
-    def add(self, rows: np.ndarray, ids: np.ndarray, apart: np.ndarray, margins: np.ndarray, depths: np.ndarray) -> None:
+    def add(
+        self, rows: np.ndarray, ids: np.ndarray, apart: np.ndarray, margins: np.ndarray, depths: np.ndarray
+    ) -> None:
         # The bounds are rounded outwards to a few digits, which also makes them cheap to shuffle.
         grain = np.ldexp(1.0, np.frexp(margins + 1e-9 * apart + 1e-300)[1] - 5)
         most, least = np.floor((apart + margins) / grain + 1.5), np.floor((apart - margins) / grain - 0.5)
@@ -79,7 +81,7 @@ class _Shortlists:
     def narrow(self) -> None:
         rows, most, _, least, _ = columns = list(map(np.concatenate, zip(*self._found)))
         order = np.lexsort((most, rows))
-        kth = order[places_in_runs(rows[order]) == self._k - 1]
+        kth = order[places_in_runs(rows[order]) == self.k - 1]
         self.reach[rows[kth]] = np.minimum(self.reach[rows[kth]], most[kth])
         kept = order[least[order] <= self.reach[rows[order]]]
         self._found = [tuple(column[kept] for column in columns)]
@@ -103,12 +105,12 @@ class _Region:
         self._tiles = {patch: regions.Block(points[self._members[patch]]) for patch in np.flatnonzero(self._sizes)}
 
     def screen(
-        self, found: _Shortlists, rows: np.ndarray, points: np.ndarray, margins: np.ndarray, n_patches: np.ndarray, k: int
+        self, found: _Shortlists, rows: np.ndarray, points: np.ndarray, margins: np.ndarray, n_patches: np.ndarray
     ) -> None:
-        """Search each point's `n_patches` nearest patches, or enough to hold `k`. The nearest narrow the reach first."""
+        """Search each point's `n_patches` nearest patches, or enough to hold k. The nearest narrow the reach first."""
         order = regions.squared_distances(points, self._centers).argsort(axis=1, kind="stable")
         depths = order.argsort(axis=1).astype(np.int32)
-        n_patches = np.maximum(n_patches, 1 + (self._sizes[order].cumsum(axis=1) < k).sum(axis=1))
+        n_patches = np.maximum(n_patches, 1 + (self._sizes[order].cumsum(axis=1) < found.k).sum(axis=1))
         rings = np.where(depths < n_patches[:, None], np.ceil(np.emath.logn(_RING_GROWTH, depths + 1)), -1)
         for ring in range(int(rings.max()) + 1):
             for patch, tile in self._tiles.items():
@@ -116,7 +118,7 @@ class _Region:
                 step = 1 + CHUNK_VALUES // max(tile.references.shape)
                 for chunk in (visitors[first : first + step] for first in range(0, len(visitors), step)):
                     slack = 2 * (margins[chunk] + self._margins[members].max())
-                    in_chunk, in_tile, apart = tile.near(points[chunk], k, found.reach[rows[chunk]], slack)
+                    in_chunk, in_tile, apart = tile.near(points[chunk], found.k, found.reach[rows[chunk]], slack)
                     asking, met = chunk[in_chunk], members[in_tile]
                     both_margins = margins[asking] + self._margins[met]
                     found.add(rows[asking], self._ids[met], apart, both_margins, depths[asking, patch])
@@ -136,6 +138,6 @@ def screen(queries: pa.Table, block: pa.Table, pivots: np.ndarray, k: int) -> pa
         found, n_patches = _Shortlists(part["reach"].to_numpy(), k), part["n_patches"].to_numpy()
         for region in own_regions:
             if len(rows := np.flatnonzero(part["region_bits"].to_numpy() & region.bit)):
-                region.screen(found, rows, points[rows], margins[rows], n_patches[rows], k)
+                region.screen(found, rows, points[rows], margins[rows], n_patches[rows])
         lists.append(found.as_column())
     return pa.concat_arrays(lists)

@@ -10,21 +10,15 @@ import math
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cellmill.functions.scalars import hash_bucket
 from cellmill.operators.joins import broadcast_if_small
+from cellmill.workspace import task_count
 
 _MIN_LANE_ROWS = 128
-_BLOCKS_PER_TASK = 8
-
-
-def task_count(spark: SparkSession, n_blocks: int) -> int:
-    """A task for each block until all cores are busy, and beyond that one for every few."""
-    for_cores = min(n_blocks, 2 * spark.sparkContext.defaultParallelism)
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), for_cores, n_blocks // _BLOCKS_PER_TASK)
 
 
 class Meetings:

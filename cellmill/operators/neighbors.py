@@ -35,7 +35,7 @@ from cellmill.operators.fitted import apply_models
 from cellmill.operators.joins import broadcast_if_small, union_all
 from cellmill.operators.meetings import Meetings
 from cellmill.operators.ordering import top_rows
-from cellmill.workspace import materialize
+from cellmill.workspace import materialize, task_count
 
 # Larger blocks mean fewer copies of each query; smaller ones let the approximate search skip more.
 EXACT_BLOCK_ROWS = 131_072
@@ -274,7 +274,8 @@ class NeighborIndex:
     def _patched(self) -> DataFrame:
         patch_rows = APPROXIMATE_PATCH_ROWS if self.recall else EXACT_PATCH_ROWS
         placed = self.references.select("block", "region_bit", "neighbor_id", "vector")
-        parts = placed.repartitionById(self._n_blocks, "block").groupBy("block", "region_bit")
+        n_tasks = task_count(placed.sparkSession, self._n_blocks)
+        parts = placed.repartitionById(n_tasks, "block").groupBy("block", "region_bit")
         return materialize(parts.applyInArrow(lambda rows: codes.cut_into_patches(rows, patch_rows), codes.PATCHES))
 
     def _in_only_block(self, rows: DataFrame, bits_column: str) -> DataFrame:

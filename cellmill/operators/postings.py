@@ -96,7 +96,8 @@ class PostingIndex:
         for chunk in _in_chunks(sizes):
             read = spans(firsts[chunk], sizes[chunk])
             pairs = np.repeat(rare.rows[chunk] * len(self._norms), sizes[chunk]) + self._postings.rows[read]
-            np.add.at(products.ravel(), pairs, np.repeat(rare.values[chunk], sizes[chunk]) * self._postings.values[read])
+            terms = np.repeat(rare.values[chunk], sizes[chunk]) * self._postings.values[read]
+            np.add.at(products.ravel(), pairs, terms)
         self.n_postings_read += int(sizes.sum())
         return products
 

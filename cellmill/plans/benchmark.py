@@ -156,7 +156,7 @@ class Benchmark:
         """Per run, a digest of its cells, labels, counts, genes and settings. Rounding errors don't enter it."""
 
         def summed(owner: str, *tables: DataFrame) -> dict[str, int]:
-            hashed = (table.select(owner, F.xxhash64(F.lit(number), "*").alias("hash")) for number, table in enumerate(tables))
+            hashed = (rows.select(owner, F.xxhash64(F.lit(n), "*").alias("hash")) for n, rows in enumerate(tables))
             return dict(union_all(hashed).groupBy(owner).agg(F.bit_xor("hash")).collect())
 
         normalized, scaled = self.features.normalized, self.features.scaled

@@ -3,9 +3,10 @@
 Folder:
 
     status/version=N/                      every delivery's outcome, and the load that holds its rows
+    manifest/version=N/                    the files that were last seen
     cells|genes|counts/load=.../           what one run added
 
-A run adds only the deliveries that are new or changed, and writes the status last, so a run that is
+A run parses and adds only the deliveries that are new or changed, and writes the status last, so a run that is
 cut short changes nothing. No file is ever replaced.
 """
 
@@ -21,8 +22,9 @@ from pyspark.sql.types import StructType
 
 from cellmill.operators.genes import name_genes
 from cellmill.operators.joins import broadcast_if_small, small_table, union_all
-from cellmill.sources import filesystem
-from cellmill.sources.matrix_folders import Deliveries
+from cellmill.sources import filesystem, manifest
+from cellmill.sources.matrix_folders import Deliveries, delivery_of, file_kind, list_deliveries
+from cellmill.sources.tables import latest_table
 from cellmill.workspace import concurrently, materialize
 
 log = logging.getLogger(__name__)
@@ -47,8 +49,7 @@ class DeliveryStore:
 
     def status(self) -> DataFrame:
         """Each delivery ever offered, with its latest `status`: 'ok', or the reason it was set aside."""
-        latest = filesystem.latest_version(self.spark, f"{self.folder}/status")
-        return self.spark.read.schema(_STATUS).parquet(latest) if latest else small_table(self.spark, [], _STATUS)
+        return latest_table(self.spark, f"{self.folder}/status", _STATUS)
 
     def table(self, name: str) -> DataFrame:
         """The current rows of one of `TABLES`."""
@@ -61,32 +62,45 @@ class DeliveryStore:
 
     def load(self, root: str) -> DataFrame:
         """Check each folder in `root`, store the sound ones, and give every folder's status and sizes."""
-        deliveries = Deliveries.inspect(self.spark, root, depth=1)
-        parts = [deliveries.cells, lambda: name_genes(deliveries.features(), "delivery"), deliveries.gene_counts]
-        tables = dict(zip(TABLES, concurrently(self.spark, lambda part: materialize(part()), parts)))
-        rows = union_all(table.withColumn("digest", F.xxhash64(F.lit(name), "*")) for name, table in tables.items())
-        sizes = rows.groupBy("delivery").agg(
+        listed, is_used, before = list_deliveries(self.spark, root, depth=1), file_kind().isNotNull(), self.status()
+        last_seen = latest_table(self.spark, f"{self.folder}/manifest", manifest.MANIFEST)
+        files = manifest.scan(self.spark, root, last_seen, examined=is_used)
+        files.write.parquet(filesystem.new_version(self.spark, f"{self.folder}/manifest"))
+        files = files.where(is_used).withColumn("delivery", delivery_of(depth=1))
+        digests = files.groupBy("delivery").agg(F.bit_xor(F.xxhash64("path", "content_digest")).alias("digest"))
+        offered, identity = listed.join(digests, "delivery", "left").fillna(0), ["delivery", "digest"]
+
+        outcomes, new = [before.join(offered, identity)], materialize(offered.join(before, identity, "left_anti"))
+        if not new.isEmpty():
+            outcomes.append(self._add(Deliveries.read(root, new.select("delivery"), files)).join(new, "delivery"))
+        outcome = materialize(union_all(outcomes))
+        status = union_all([outcome, before.join(outcome, "delivery", "left_anti")]).to(StructType.fromDDL(_STATUS))
+        status.write.parquet(filesystem.new_version(self.spark, f"{self.folder}/status"))
+
+        if not any_loaded(outcome):
+            log.error("No folder in %s could be loaded.", root)
+        return outcome.select(*status.drop("digest", "load").columns)
+
+    def _add(self, deliveries: Deliveries) -> DataFrame:
+        """Write the sound deliveries as a new load. Gives the status of all, with the sizes of those."""
+        load = uuid.uuid4().hex
+        genes = name_genes(deliveries.features(), "delivery")
+        tables = {"cells": deliveries.cells(), "genes": genes, "counts": deliveries.gene_counts()}
+
+        def write(name: str) -> DataFrame:
+            path = f"{self.folder}/{name}/load={load}"
+            tables[name].write.parquet(path)
+            return self.spark.read.schema(TABLES[name]).parquet(path)
+
+        sizes = union_all(concurrently(self.spark, write, TABLES)).groupBy("delivery").agg(
             F.count("barcode").alias("n_cells"),
             F.count("feature_idx").alias("n_genes"),
             F.count("umi_count").alias("n_detected"),
             F.sum("umi_count").alias("total_counts"),
-            F.bit_xor("digest").alias("digest"),
         )
-
-        load, before = uuid.uuid4().hex, self.status()
         sound = deliveries.checks.where("status = 'ok'").select("delivery", "status").join(sizes, "delivery", "left")
-        sound = sound.fillna(0).join(before.select("delivery", "digest", "load"), ["delivery", "digest"], "left")
         rejected = deliveries.rejected().select("delivery", "status")
-        outcome = materialize(union_all([sound.fillna({"load": load}), rejected]))
-        new = broadcast_if_small(outcome.where(F.col("load") == load).select("delivery"))
-        for name, table in tables.items():
-            table.join(new, "delivery", "left_semi").write.parquet(f"{self.folder}/{name}/load={load}")
-        status = union_all([outcome, before.join(outcome, "delivery", "left_anti")]).to(StructType.fromDDL(_STATUS))
-        status.write.parquet(filesystem.new_version(self.spark, f"{self.folder}/status"))
-
-        if not any_loaded(outcome):
-            log.error("No folder in %s could be loaded.", root)
-        return outcome.select(*status.drop("digest", "load").columns)
+        return union_all([sound.fillna(0).withColumn("load", F.lit(load)), rejected])
 
 
 def any_loaded(outcome: DataFrame) -> bool:

@@ -6,12 +6,22 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import SparkSession
 
 
+class File(NamedTuple):
+    """A file as `list_files` finds it. Its time is in milliseconds."""
+
+    relative_path: str
+    uri: str
+    n_bytes: int
+    modified_at: int
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -23,10 +33,25 @@ def uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def literally(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def list_files(spark: SparkSession, folder: str) -> list[File]:
+    """All files at any depth below a folder, including those that Spark's readers take for hidden."""
+    system, location = _locate(spark, folder)
+    start, found, files = len(system.makeQualified(location).toString()) + 1, system.listFiles(location, True), []
+    while found.hasNext():
+        status = found.next()
+        path, stamp = status.getPath(), (status.getLen(), status.getModificationTime())
+        files.append(File(path.toString()[start:], path.toUri().toASCIIString(), *stamp))
+    return files
+
+
 def find(spark: SparkSession, folder: str, pattern: str, only_folders: bool = False) -> list[str]:
     """The paths below `folder` that match a glob pattern, in order."""
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    system, location = _locate(spark, f"{literal_folder}/{pattern}")
+    system, location = _locate(spark, f"{literally(folder)}/{pattern}")
     matches = system.globStatus(location) or []
     return sorted(match.getPath().toString() for match in matches if not only_folders or match.isDirectory())
 
@@ -42,10 +67,15 @@ def new_version(spark: SparkSession, folder: str) -> str:
     return f"{folder}/version={max(numbers, default=0) + 1}"
 
 
-def latest_version(spark: SparkSession, folder: str) -> str | None:
-    """The newest table that was completely written to a `new_version` of `folder`, if any."""
+def complete_versions(spark: SparkSession, folder: str) -> list[str]:
+    """The tables that were completely written to a `new_version` of `folder`, the newest last."""
     complete = [path.removesuffix("/_SUCCESS") for path in find(spark, folder, "version=*/_SUCCESS")]
-    return max(complete, key=lambda path: int(partition_value(path, "version")), default=None)
+    return sorted(complete, key=lambda path: int(partition_value(path, "version")))
+
+
+def latest_version(spark: SparkSession, folder: str) -> str | None:
+    """The newest of the `complete_versions`, if any."""
+    return next(reversed(complete_versions(spark, folder)), None)
 
 
 def concatenate(spark: SparkSession, parts: list[str]) -> str:

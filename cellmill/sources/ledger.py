@@ -52,9 +52,11 @@ class Ledger:
             rows.write.partitionBy("digest").parquet(filesystem.new_version(self.spark, folder))
             finished = self._entries(folder)
         paths = [finished[digest] for digest in digests.values() if digest in finished]
-        return self.spark.read.schema(PREDICTIONS).parquet(*paths) if paths else small_table(self.spark, [], PREDICTIONS)
+        if not paths:
+            return small_table(self.spark, [], PREDICTIONS)
+        return self.spark.read.schema(PREDICTIONS).parquet(*paths)
 
     def _entries(self, folder: str) -> dict[str, str]:
-        complete = [path.removesuffix("/_SUCCESS") for path in filesystem.find(self.spark, folder, "version=*/_SUCCESS")]
+        complete = filesystem.complete_versions(self.spark, folder)
         paths = [path for version in complete for path in filesystem.find(self.spark, version, "digest=*")]
         return {filesystem.partition_value(path, "digest"): path for path in paths}

@@ -6,6 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellmill.operators.joins import small_table
+from cellmill.sources.filesystem import latest_version
+
 SCHEMAS = {
     "datasets": "dataset string, approach string, description string",
     "features": "dataset string, feature_idx bigint, feature_id string, symbol string, feature_type string",
@@ -50,3 +53,9 @@ class Tables:
 def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
     """Write a partitioned Parquet table, replacing the partitions that `rows` has and leaving all else alone."""
     rows.write.partitionBy(*columns).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
+
+
+def latest_table(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The newest complete version of the table in a folder, or no rows if there is none."""
+    latest = latest_version(spark, folder)
+    return spark.read.schema(schema).parquet(latest) if latest else small_table(spark, [], schema)

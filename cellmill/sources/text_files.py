@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cellmill.operators.joins import small_table
 from cellmill.sources import filesystem
 from cellmill.workspace import concurrently, materialize
 
@@ -20,24 +21,20 @@ def plain_path(uri: Column | str) -> Column:
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
-def relative_path(folder: str) -> Column:
-    """The `path` of `read_lines` from a fully qualified folder on."""
-    return F.substr(plain_path("path"), F.lit(len(folder) + 2))
-
-
-def read_lines(spark: SparkSession, folder: str, names: str, skip_damage: bool = False) -> DataFrame:
-    """`path`, `line_no` and `content` of the files, plain or compressed, at any depth that match `names`.
+def read_lines(spark: SparkSession, folder: str, paths: Sequence[str], line_end: str | None = None) -> DataFrame:
+    """`path`, `line_no` and `content` of the plain or compressed files at some relative `paths` below a folder.
 
     Large plain files are read in parallel splits, so `line_no` rises through a file but has gaps.
-    The path is a URI. With `skip_damage`, a damaged file ends early instead of failing the job, which
-    is safe only for formats that state their own size.
+    Lines end at `line_end`, or by default at a line feed, a carriage return or both.
     """
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=names, ignoreCorruptFiles=skip_damage)
-    files = reader.text(folder)
+    if not paths:
+        return small_table(spark, [], "path string, line_no bigint, content string")
+    (folder,) = filesystem.find(spark, folder, "")
+    named = [filesystem.literally(f"{folder}/{path}") for path in paths]
     row_in_task = F.monotonically_increasing_id() % 2**33
     return materialize(
-        files.select(
-            F.col("_metadata.file_path").alias("path"),
+        spark.read.text(named, lineSep=line_end, recursiveFileLookup=True).select(
+            F.substr(plain_path("_metadata.file_path"), F.lit(len(folder) + 2)).alias("path"),
             (F.col("_metadata.file_block_start") * 2**20 + row_in_task).alias("line_no"),
             F.col("value").alias("content"),
         )

@@ -127,6 +127,12 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def task_count(spark: SparkSession, n_blocks: int) -> int:
+    """Tasks for blocks of bounded size: one for each until all cores are busy, and beyond that one for every eight."""
+    for_cores = min(n_blocks, 2 * spark.sparkContext.defaultParallelism)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), for_cores, n_blocks // 8)
+
+
 def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:

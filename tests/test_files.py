@@ -1,6 +1,8 @@
 """Matrix folders, export folders and the store on disk. The file contents are made up for the tests."""
 
+import csv
 import gzip
+import random
 from itertools import permutations
 
 import pytest
@@ -19,7 +21,7 @@ from tests.compare import assert_same_rows, by_sql
 from tests.made_up import ODD_DATASET, lay_out
 
 MATRIX_FILES = {
-    "deep/er/matrix.mtx.gz": "%%MatrixMarket matrix coordinate integer general\n3 2 3\n1 1 5\n2 2 1\n3 2 4\n",
+    "_outs/.deep [1]/matrix.mtx.gz": "%%MatrixMarket matrix coordinate integer general\n3 2 3\n1 1 5\n2 2 1\n3 2 4\n",
     "genes.tsv": "i1\tA\ni2\tB\ni3\tA\n",
     "other/barcodes.tsv.gz": "AAA-1\r\nCCC-1\r\n",
 }
@@ -31,9 +33,9 @@ def test_lines_keep_their_order_through_writing_and_split_reading(spark, configu
     assert (tmp_path / "a b+" / "1.txt").read_text().split() == [str(number) for number in range(1, 6000, 2)]
 
     configure({"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"})
-    read = read_lines(spark, str(tmp_path), "*.txt").orderBy("path", "line_no").collect()
+    read = read_lines(spark, str(tmp_path), ["a b+/0.txt", "a b+/1.txt"]).orderBy("path", "line_no").collect()
     assert [int(row.content) for row in read] == [*range(0, 6000, 2), *range(1, 6000, 2)]
-    assert read[0].path.endswith("/a%20b+/0.txt")
+    assert read[0].path == "a b+/0.txt"
 
 
 def test_matrix_files_are_found_at_any_depth_plain_or_gzipped(spark, tmp_path):
@@ -62,25 +64,28 @@ def test_a_folder_without_recognized_files_is_not_overlooked(spark, tmp_path):
         Deliveries.load(spark, lay_out(tmp_path, files), depth=1)
 
 
-def test_deliveries_are_stored_once_and_repairs_clear_rejections(spark, tmp_path):
+def test_deliveries_are_stored_once_and_repairs_clear_rejections(spark, tmp_path, monkeypatch):
     real = "%%MatrixMarket matrix coordinate real general\n3 2 3\n1 1 5.0\n1 1 25e-1\n3 2 .5\n"
     files = {f"{folder}/{name}": text for folder in ("whole", "real", "damaged") for name, text in MATRIX_FILES.items()}
-    root = lay_out(tmp_path / "in", files | {"real/deep/er/matrix.mtx.gz": real})
-    (tmp_path / "in/damaged/deep/er/matrix.mtx.gz").write_text("no gzip data")
+    root = lay_out(tmp_path / "in", files | {"real/_outs/.deep [1]/matrix.mtx.gz": real})
+    (tmp_path / "in/damaged/_outs/.deep [1]/matrix.mtx.gz").write_text("no gzip data")
     store = DeliveryStore(spark, str(tmp_path / "store"))
     assert sorted(store.load(root).collect()) == [
-        ("damaged", "missing_file", None, None, None, None),
+        ("damaged", "damaged_file", None, None, None, None),
         ("real", "ok", 2, 3, 2, 8.0),
         ("whole", "ok", 2, 3, 3, 10.0),
     ]
 
-    lay_out(tmp_path / "in", files | {"real/deep/er/matrix.mtx.gz": "3 2 1.0\n1 1 1\n"})
+    lay_out(tmp_path / "in", files | {"real/_outs/.deep [1]/matrix.mtx.gz": "3 2 1.0\n1 1 1\n"})
     assert any_loaded(store.load(root))
     statuses = dict(store.status().select("delivery", "status").collect())
     assert statuses == {"damaged": "ok", "real": "malformed", "whole": "ok"}
     assert dict(store.table("counts").groupBy("delivery").sum("umi_count").collect()) == {"damaged": 10, "whole": 10}
     assert spark.read.parquet(str(tmp_path / "store/counts")).where("delivery = 'whole'").count() == 3
 
+    monkeypatch.delattr(Deliveries, "read")
+    assert dict(store.load(root).select("delivery", "status").collect()) == statuses
+
 
 @pytest.mark.parametrize("compress", [False, True])
 def test_a_file_written_in_parts_is_joined_in_order(spark, tmp_path, compress):
@@ -110,6 +115,24 @@ def test_an_export_folder_needs_both_kinds_of_file(spark, tmp_path, present, abs
         read_folders(spark, lay_out(tmp_path, files))
 
 
+def test_metadata_with_line_feeds_is_read_in_many_splits(spark, tmp_path, configure):
+    draw, pieces = random.Random(0), ["T cell", '"', ",", "\n", "\r\n", "\r", " ", "é", "\n\n", "\\"]
+    rows = [(f"c{n}", *("".join(draw.choices(pieces, k=draw.randrange(5))) for _ in "ab")) for n in range(600)]
+    rows[300] = ("long", 'a "quoted" line\n' * 2000, "T")
+    broken = {"odd": 'c,5" tube,T\n', "even": 'c,5" tube,T\nd,6" tube,T\n', "other": ""}
+    files = {f"{name}/_raw/expression.csv": "c,gene_id\n1,A\n" for name in ("big", *broken)}
+    files |= {f"{name}/metadata.csv": f"id,note,{'type' if text else 'kind'}\n{text}" for name, text in broken.items()}
+    root, reasons = lay_out(tmp_path, files), {}
+    with open(tmp_path / "big/metadata.csv", "w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file).writerows([("", "note", "type"), *rows[:9], (), *rows[9:]])
+
+    configure({"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.openCostInBytes": "0"})
+    lines, metadata = read_folders(spark, root, reasons.__setitem__, remark="note", annotation="type")
+    assert sorted(metadata.collect()) == sorted((*(field or None for field in row), "big") for row in rows)
+    assert {row.dataset for row in lines.collect()} == {"big"} and reasons.keys() == broken.keys()
+    assert "stray quotes" in reasons["odd"] and "stray quotes" in reasons["even"] and "['type']" in reasons["other"]
+
+
 def test_rejected_input_is_set_aside_with_its_reason(spark, odd_data, tmp_path):
     ingest.read_matrix_deliveries(spark, odd_data, str(tmp_path / "sparse"))
     set_aside = spark.read.parquet(str(tmp_path / "sparse/rejected/version=1"))

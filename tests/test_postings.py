@@ -37,7 +37,8 @@ def test_ties_copies_and_empty_cells_come_out_as_by_brute_force(monkeypatch, sca
 def test_single_precision_loses_no_near_tie():
     random = np.random.default_rng(0)
     points = counts(5, 2000, 1)[random.integers(5, size=500)] * (1 + 1e-9 * random.normal(size=(500, 2000)))
-    _, found, _ = PostingIndex(Entries.of(sparse(points))).closest(Entries.of(sparse(points[:20])), K, np.full(20, np.inf))
+    index = PostingIndex(Entries.of(sparse(points)))
+    _, found, _ = index.closest(Entries.of(sparse(points[:20])), K, np.full(20, np.inf))
     np.testing.assert_array_equal(found.reshape(-1, K), brute_force.nearest(points[:20], points, K)[0])
 
 
