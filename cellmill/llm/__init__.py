@@ -1,8 +1,8 @@
 """Operators that turn a text corpus into training data for language models.
 
-They take DataFrames with the columns `doc_id` and `text` (the URL filter: `url`). Unless they say
-otherwise, they return every input row with their findings added: other columns pass through, and one
-that has the name of an added column is replaced.
+They take DataFrames with the columns `doc_id` and `text` (the URL filter: `url`; clustering: `vec_id` and
+`embedding`). Unless they say otherwise, they return every input row with their findings added: other columns
+pass through, and one that has the name of an added column is replaced.
 
 Nothing else in the library depends on this package.
 """

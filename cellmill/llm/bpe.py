@@ -224,7 +224,10 @@ class BytePairCodec:
 
 
 def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """Add `token_ids`. Each row is encoded on its own, however long; a null or blank text has no tokens."""
+    """Add `token_ids`. Each row is encoded on its own, however long; a null or blank text has no tokens.
+
+    An empty table stays empty, and an input column named `token_ids` is replaced.
+    """
     return docs.withColumn("token_ids", codec.encode("text"))
 
 

@@ -52,6 +52,7 @@ def mark_contamination(
 
     A null text has no words. Every row is judged by its text alone, so ids may be null or repeat.
     An item without an id marks words but is not listed; items that share an id are listed once.
+    Item ids are integers. An empty table stays empty, and input columns with the added names are replaced.
     """
     found = private_name("found")
     result_type = "n_words long, hit_words array<int>, item_ids array<long>"

@@ -72,6 +72,7 @@ def quality_ledger(docs: DataFrame) -> DataFrame:
     - `n_repeat_words`, the words in runs of five that the text has more than once.
 
     A null text is empty: it measures 0 throughout and has too few words. Ids may be null or repeat.
+    Other columns are ignored, and an empty table stays empty.
     """
     text, words = F.col("text"), F.col("words")
     whole = F.coalesce("text", F.lit(""))
@@ -95,7 +96,7 @@ def quality_ledger(docs: DataFrame) -> DataFrame:
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = PROSE_POLICY) -> DataFrame:
-    """Add `kept`, `policy_version` and `failed_rules`, the names of the set bits."""
+    """Add `kept`, `policy_version` and `failed_rules`, the names of the set bits, replacing any such columns."""
     failed = F.filter(F.lit(list(RULES)), lambda _, bit: F.bit_get("failures", bit) == 1)
     return ledger.withColumns(
         {"kept": policy.keeps(F.col("failures")), "policy_version": F.lit(policy.version), "failed_rules": failed}

@@ -63,7 +63,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, sharding: Sharding =
     offsets (start, end), and `kept_bytes`, which is binary since a cut can fall inside a character.
 
     A null text is empty. Rows equal in id and text are one document and get the same result.
-    Null ids come last, and different texts under one id are ordered by their hash.
+    Ids are integers; null ids come last, and different texts under one id are ordered by their hash.
+    An empty table stays empty, and input columns with the two added names are replaced.
     """
     if min_length < 1:
         raise ValueError("min_length must be positive.")

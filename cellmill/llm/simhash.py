@@ -47,6 +47,7 @@ def near_duplicate_groups(
     Fingerprints are linked if they differ in at most `max_distance` bits. Rows without an id link
     like any other; `component_id` is null only where a whole group has none. Buckets above
     `max_bucket` fingerprints are split further, which does not change the result.
+    Ids are integers, other columns are ignored, and an empty table stays empty.
     """
     signed = _fingerprinted(docs, shingle_words)
     rooted = materialize(_rooted(signed, max_distance, max_bucket))

@@ -105,7 +105,10 @@ class TokenCountCache:
         return self._append_misses(docs, self._wanted(docs))
 
     def count_tokens(self, docs: DataFrame) -> DataFrame:
-        """Update the cache and add `n_tokens` from it. A null text is empty; ids play no part."""
+        """Update the cache and add `n_tokens` from it. A null text is empty; ids play no part.
+
+        Repeated rows get equal counts, an empty table stays empty, and an input column named `n_tokens` is replaced.
+        """
         wanted = self._wanted(docs)
         self._append_misses(docs, wanted)
         counts = wanted.join(self._hits(wanted), "digest").selectExpr("digest AS key", "n_tokens AS value", "n_rows")

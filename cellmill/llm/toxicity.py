@@ -107,7 +107,10 @@ class ToxicityModel:
     weights: np.ndarray
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add `score`, the probability that the whole text is toxic. Without words, it follows from the bias."""
+        """Add `score`, the probability that the whole text is toxic. Without words, it follows from the bias.
+
+        Rows are treated one by one, an empty table stays empty, and an input column named `score` is replaced.
+        """
         features, bias = self.features, self.bias
         shared = docs.sparkSession.sparkContext.broadcast((self.slots, self.weights))
 
@@ -130,6 +133,7 @@ def fit_toxicity(
 
     A document with conflicting labels is toxic. Without any labels, the model scores everything 0.5.
     The sample and its order come from hashes, so the model does not depend on partitioning.
+    A repeated row counts each time.
     """
     examples = _training_sample(docs, labels, training.max_training_bytes)
     visits = examples.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(training.epochs))))

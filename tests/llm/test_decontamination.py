@@ -1,5 +1,6 @@
 """Benchmark matches against a direct search of all phrases."""
 
+import hashlib
 import re
 
 import numpy as np
@@ -8,6 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from cellmill.llm import queries
 from cellmill.llm.decontamination import BLOCK_BYTES, decontaminate, longest_matches, mark_contamination, suffix_array
 from cellmill.operators.joins import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, values
@@ -87,6 +89,19 @@ def test_longest_matches_and_their_first_locations(spark):
     assert values(longest_matches(documents(spark, rows), items_of(spark, items))) == in_order(expected)
 
 
+def test_queries_match_brute_force(spark, tmp_path):
+    documents(spark, ROWS).write.parquet(f"{tmp_path}/documents.parquet")
+    items_of(spark, ITEMS).write.parquet(f"{tmp_path}/benchmark.parquet")
+    expected = []
+    for doc_id, text in ROWS:
+        n_words, hits, items, is_contaminated = brute_force(text)
+        digest = hashlib.sha256(",".join(sorted(map(str, items))).encode()).hexdigest()
+        expected.append((doc_id, n_words, len(hits), len(items), digest, is_contaminated))
+    assert values(queries.benchmark_contamination(spark, str(tmp_path))) == in_order(expected)
+    longest = queries.benchmark_longest_matches(spark, str(tmp_path)).where("item_id = 2 AND item_start IN (0, 12)")
+    assert values(longest) == [(2, 0, 30, 24, 0), (2, 12, 18, 23, 0)]
+
+
 def test_empty_tables(spark):
     assert decontaminate(documents(spark, ROWS), items_of(spark, [])).count() == len(ROWS)
     assert decontaminate(documents(spark, []), items_of(spark, ITEMS)).count() == 0

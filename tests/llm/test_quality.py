@@ -60,6 +60,21 @@ def test_policies_and_ablations_need_only_the_bits(spark):
     assert effects[1, "too_few_words"] == (5, 4, 1, 1, 10_000)
 
 
+def test_each_doubtful_rule_fails_a_text_of_its_own(spark, tmp_path):
+    texts = {
+        "few_letters": " ".join(f"a{n:04}" for n in range(20)),
+        "duplicate_lines": "".join(f"{prose(n, 9)}\nread more\n" for n in range(6)),
+        "short_words": " ".join("abcdefghijklmnop"),
+        "long_words": " ".join(letter * 13 for letter in "abcdefghijkl"),
+    }
+    documents(spark, enumerate(texts.values())).write.parquet(f"{tmp_path}/documents.parquet")
+    assert values(queries.quality_verdicts(spark, str(tmp_path)), "doc_id", "failed_rules") == [
+        (number, [rule]) for number, rule in enumerate(texts)
+    ]
+    n_failing = {row[1]: row[4] for row in queries.quality_ablations(spark, str(tmp_path)).collect() if row[4]}
+    assert n_failing == dict.fromkeys(texts, 1)
+
+
 def test_empty_table(spark):
     ledger = quality_ledger(documents(spark, []))
     assert apply_policy(ledger).count() == ablations(ledger).count() == 0
