@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.buffer.pageSize": "8m",
     "spark.sql.ui.explainMode": "simple",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Lets merge joins rely on the order of tables that were written sorted, with one file per bucket.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # Stream state grows with the cells, so it belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
