@@ -8,8 +8,9 @@ What decides the shard is a window's *anchor*, the shorter substring of it with
 Equal windows have equal anchors, so a window whose anchor occurs once in the corpus is unique and
 needs no sorting. Hashes only route text: a collision costs work and never changes the result.
 
-An anchor with very many occurrences would overload its shard. Its identical passages are reduced to
-the earliest, and those are routed anew by longer anchors, in the end by the whole window.
+An anchor with very many occurrences would overload its shard, so its windows are spread over salted
+shards. Each of their suffix arrays marks the later occurrences that it sees. The earliest ones of all
+shards are then routed anew by longer anchors, in the end by the whole window, until they too have met.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellmill.llm.batches import bounded_ranges, flat_bytes, ranges, sizes_of
-from cellmill.llm.frames import document_key, let, one_per_key, private_name
+from cellmill.llm.batches import bounded_ranges, flat_bytes, offsets_of, ranges, sizes_of
+from cellmill.llm.frames import HOT_KEYS, document_key, let, one_per_key, private_name
 from cellmill.llm.induced_sort import sorted_suffixes
 from cellmill.llm.spill import PagedArray, PriorityQueue, SpillStore
 from cellmill.operators.joins import union_all
@@ -35,9 +36,10 @@ from cellmill.workspace import materialize, shared_folder, short_lived, short_li
 _DOCUMENT = ["doc", "variant"]
 _PLACE = [*_DOCUMENT, "start"]
 _ANCHORS = "doc long, variant long, start long, anchor long, first int, n_windows int"
-_SPANS = "doc long, variant long, start long, end long"
+_SPANS = "doc long, variant long, start long, end long, data binary"
 
 _PASSAGE_WINDOWS = 2**16
+_HOT_STRETCH_LENGTHS = 8
 _SLICE_BYTES = 2**16
 _HASH_BASE = 0x9E3779B97F4A7C15
 
@@ -97,50 +99,84 @@ def _passages(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _repeated_spans(passages: DataFrame, length: int, sharding: Sharding) -> DataFrame:
-    """Spans, possibly overlapping, that together cover the repeated windows."""
-    routed, copies = [], []
+    """Spans, possibly overlapping, that together cover the repeated windows. All come from suffix arrays."""
+    routed, repeated = [], []
     for anchor_length in sorted({max(1, length // 3), max(1, length * 5 // 6), length}):
         candidates = _candidates(passages, length, anchor_length, sharding.max_occurrences)
-        routed.append(candidates.where(F.col("home").isNotNull()))
-        hot = candidates.where(F.col("home").isNull())
-        if hot.isEmpty():
+        routed.append(candidates.where(~F.col("is_hot")))
+        hot = candidates.where("is_hot")
+        if not (n_shards := _shard_count(hot, sharding)):
             break
-        passages = materialize(hot.groupBy("data").agg(F.min(F.struct(*_PLACE)).alias("at")).select("at.*", "data"))
-        spans = hot.select(*_PLACE, (F.col("start") + F.col("size")).alias("end"))
-        copies.append(spans.join(passages, _PLACE, "left_anti"))
+        # Ranges keep a home together while it fits a shard, and else cut it by the salt.
+        salted = hot.repartitionByRange(n_shards, "home", F.xxhash64(*_PLACE))
+        found = materialize(_search(salted, length, sharding, with_earliest=True))
+        repeated.append(found.where(F.col("data").isNull()))
+        passages = found.where(F.col("data").isNotNull()).select(*_PLACE, "data")
+    else:
+        routed.append(passages.withColumns({"size": F.length("data"), "home": F.hash("data")}))
 
     sortable = union_all(routed)
-    spark = sortable.sparkSession
-    n_bytes = sortable.agg(F.sum("size")).first()[0] or 0
-    n_shards = max(spark.sparkContext.defaultParallelism, -(-n_bytes // sharding.shard_bytes))
-    shards = sortable.repartition(n_shards, "home").sortWithinPartitions(*_PLACE).select(*_PLACE, "data")
+    shards = sortable.repartition(max(1, _shard_count(sortable, sharding)), "home")
+    return union_all([_search(shards, length, sharding, with_earliest=False), *repeated]).drop("data")
+
+
+def _shard_count(stretches: DataFrame, sharding: Sharding) -> int:
+    """Enough shards for their size and for all cores; 0 without any text."""
+    n_bytes = stretches.agg(F.sum("size")).first()[0] or 0
+    n_cores = stretches.sparkSession.sparkContext.defaultParallelism
+    return n_bytes and max(n_cores, -(-n_bytes // sharding.shard_bytes))
+
+
+def _search(shards: DataFrame, length: int, sharding: Sharding, with_earliest: bool) -> DataFrame:
+    """Apply `_search_shard` to each partition."""
+    spark = shards.sparkSession
     folder = filesystem.uri(spark, shared_folder(spark)).replace("s3a://", "s3://")
-    search = partial(_search_shard, length=length, folder=folder, memory_bytes=sharding.memory_bytes)
-    return union_all([shards.mapInArrow(search, _SPANS), *copies])
+    search = partial(
+        _search_shard, length=length, folder=folder, memory_bytes=sharding.memory_bytes, with_earliest=with_earliest
+    )
+    return shards.sortWithinPartitions(*_PLACE).select(*_PLACE, "data").mapInArrow(search, _SPANS)
 
 
-def _candidates(passages: DataFrame, length: int, anchor_length: int, max_occurrences: int) -> DataFrame:
-    """The parts of `passages` whose anchors recur, each with the `home` that names its shard; null if hot.
+def _recurring_runs(passages: DataFrame, length: int, anchor_length: int, max_occurrences: int) -> DataFrame:
+    """The runs of windows whose anchor recurs, with the anchor's `home` and whether it `is_hot`.
 
-    An anchor's home is one of the passages that contain it. Neighboring anchors of a copied stretch
-    mostly agree on that, so the stretch travels in one piece.
+    The most frequent anchors are answered from a broadcast, so their rows never meet in the join.
     """
     find = partial(_find_anchors, length=length, anchor_length=anchor_length)
     with short_lived(passages.select(*_PLACE, "data").mapInArrow(find, _ANCHORS)) as anchors:
         totals = anchors.groupBy("anchor").agg(F.count("*").alias("n"), F.min(F.hash(*_PLACE)).alias("home"))
-        home = F.when(F.col("n") <= max_occurrences, F.col("home"))
-        recurring = materialize(totals.where(F.col("n") > 1).select("anchor", home.alias("home")))
-        runs = materialize(anchors.join(recurring.hint("shuffle_hash"), "anchor").drop("anchor"))
+        is_hot = F.col("n") > max_occurrences
+        home = F.when(is_hot, F.hash("anchor")).otherwise(F.col("home"))
+        recurring = materialize(totals.where(F.col("n") > 1).withColumns({"home": home, "is_hot": is_hot}))
+        frequent = F.broadcast(recurring.where("is_hot").orderBy(F.desc("n"), "anchor").limit(HOT_KEYS))
+        others = anchors.join(frequent, "anchor", "left_anti").join(recurring.hint("shuffle_hash"), "anchor")
+        return materialize(anchors.join(frequent, "anchor").unionByName(others).drop("anchor", "n"))
+
+
+def _candidates(passages: DataFrame, length: int, anchor_length: int, max_occurrences: int) -> DataFrame:
+    """The stretches of `passages` whose anchors recur, each with the `home` that names its shard.
 
+    An anchor's home is one of the passages that contain it. Neighboring anchors of a copied stretch
+    mostly agree on that, so the stretch travels in one piece. Hot windows need not all meet, so they
+    form stretches of a few window lengths, which go to the lowest of their homes. Once the anchor is
+    the whole window, each hot window travels alone.
+    """
     along = Window.partitionBy(*_PLACE).orderBy("first")
-    stop = F.col("first") + F.col("n_windows")
-    continues = (F.lag(stop).over(along) == F.col("first")) & (F.lag("home").over(along) == F.col("home"))
+    hot_windows = 1 if anchor_length == length else _HOT_STRETCH_LENGTHS * length
+    company = F.when(F.col("is_hot"), F.floor(F.col("first") / hot_windows)).otherwise(F.col("home"))
+    continues = (
+        (F.lag(F.col("first") + F.col("n_windows")).over(along) == F.col("first"))
+        & (F.lag("is_hot").over(along) == F.col("is_hot"))
+        & (F.lag(company).over(along) == company)
+    )
+    size = (F.sum("n_windows") + length - 1).cast("int")
     stretches = (
-        runs.distinct()
+        _recurring_runs(passages, length, anchor_length, max_occurrences)
+        .distinct()
         .withColumn("opens", F.when(continues, 0).otherwise(1))
         .withColumn("stretch", F.sum("opens").over(along))
-        .groupBy(*_PLACE, "stretch", "home")
-        .agg(F.min("first").alias("first"), (F.sum("n_windows") + length - 1).cast("int").alias("size"))
+        .groupBy(*_PLACE, "stretch", "is_hot")
+        .agg(F.min("first").alias("first"), size.alias("size"), F.min("home").alias("home"))
     )
     return materialize(
         stretches.join(one_per_key(passages, *_PLACE), _PLACE).select(
@@ -149,6 +185,7 @@ def _candidates(passages: DataFrame, length: int, anchor_length: int, max_occurr
             F.substring("data", F.col("first") + 1, F.col("size")).alias("data"),
             "size",
             "home",
+            "is_hot",
         )
     )
 
@@ -196,9 +233,12 @@ def _find_anchors(batches: Iterator[pa.RecordBatch], length: int, anchor_length:
 
 
 def _search_shard(
-    batches: Iterator[pa.RecordBatch], length: int, folder: str, memory_bytes: int
+    batches: Iterator[pa.RecordBatch], length: int, folder: str, memory_bytes: int, with_earliest: bool
 ) -> Iterator[pa.RecordBatch]:
-    """The repeated spans of one shard. Its passages come in corpus order, so a lower position is an earlier one."""
+    """The repeated spans of one shard. Its passages come in corpus order, so a lower position is an earlier one.
+
+    `with_earliest` adds the spans of all other windows. Only those have `data`.
+    """
     with SpillStore(folder, memory_bytes) as store:
         directory = []
 
@@ -206,23 +246,30 @@ def _search_shard(
             for batch in _slices(batches, memory_bytes // 128):
                 data, offsets = flat_bytes(batch["data"])
                 places = np.stack([*(batch[name].to_numpy() for name in _PLACE), offsets[:-1], offsets[1:]])
-                directory.append((store.put(places), len(data)))
+                directory.append((store.put(places), len(data), store.put(data) if with_earliest else None))
                 yield data
 
-        def window_starts() -> Iterator[np.ndarray]:
-            for chunk, size in directory:
-                *_, begins, ends = chunk.read()
-                yield np.arange(size) + length <= np.repeat(ends, ends - begins)
-
         suffixes = sorted_suffixes(store, texts(), length)
         if not directory:
             return
-        repeats = PriorityQueue(store, np.cumsum([0, *(size for _, size in directory)]))
-        for positions in _later_occurrences(suffixes, PagedArray(store, window_starts(), np.uint8), length):
+        starts_window = PagedArray(store, (_window_starts(chunk.read(), length) for chunk, *_ in directory), np.uint8)
+        repeats = PriorityQueue(store, np.cumsum([0, *(size for _, size, _ in directory)]))
+        for positions in _later_occurrences(suffixes, starts_window, length):
             repeats.push_sorted(np.sort(positions)[None])
-        for (low, _), (chunk, size) in zip(repeats.ranges(), directory):
+        for (low, _), (chunk, size, text) in zip(repeats.ranges(), directory):
+            places = chunk.read()
+            is_earliest = _window_starts(places, length)
             for (positions,) in repeats.pop(size):
-                yield _spans_at(np.sort(positions) - low, chunk.read(), length)
+                is_earliest[positions - low] = False
+                yield _spans_at(np.sort(positions) - low, places, length)
+            if with_earliest:
+                yield _spans_at(np.flatnonzero(is_earliest), places, length, text.read())
+
+
+def _window_starts(places: np.ndarray, length: int) -> np.ndarray:
+    """Which bytes of consecutive passages have a whole window before the end of theirs."""
+    *_, begins, ends = places
+    return np.arange(ends[-1]) + length <= np.repeat(ends, ends - begins)
 
 
 def _later_occurrences(
@@ -240,15 +287,23 @@ def _later_occurrences(
         open_run = earliest[runs[opens] == numbers[-1]]
 
 
-def _spans_at(positions: np.ndarray, places: np.ndarray, length: int) -> pa.RecordBatch:
-    """Turn ascending positions of windows in consecutive passages into spans of their documents."""
+def _spans_at(positions: np.ndarray, places: np.ndarray, length: int, text: np.ndarray | None = None) -> pa.RecordBatch:
+    """Turn ascending positions of windows in consecutive passages into spans of their documents.
+
+    Given the passages' `text`, each span carries its bytes.
+    """
     doc, variant, start, begins, _ = places
     rows = np.searchsorted(begins, positions, "right") - 1
     opens = np.flatnonzero(np.diff(positions + rows, prepend=-2) > 1)
     rows = rows[opens]
     first = start[rows] + positions[opens] - begins[rows]
-    end = first + np.diff(opens, append=len(positions)) + length - 1
-    return pa.record_batch({"doc": doc[rows], "variant": variant[rows], "start": first, "end": end})
+    sizes = np.diff(opens, append=len(positions)) + length - 1
+    data = pa.nulls(len(rows), pa.binary())
+    if text is not None:
+        buffers = [None, pa.py_buffer(offsets_of(sizes)), pa.py_buffer(text[ranges(positions[opens], sizes)])]
+        data = pa.Array.from_buffers(pa.large_binary(), len(rows), buffers).cast(pa.binary())
+    spans = {"doc": doc[rows], "variant": variant[rows], "start": first, "end": first + sizes, "data": data}
+    return pa.record_batch(spans)
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:

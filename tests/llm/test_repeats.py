@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cellmill.llm import queries
+from cellmill.llm import queries, repeats
 from cellmill.llm.induced_sort import sorted_suffixes
 from cellmill.llm.repeats import Sharding, remove_repeats
 from cellmill.llm.spill import PagedArray, PriorityQueue, SpillStore
@@ -97,6 +97,20 @@ def test_odd_corpus_matches_brute_force_under_any_sharding(spark, sharding):
     assert outcome(remove_repeats(documents(spark, rows), 100, sharding)) == in_order(brute_force(rows, 100))
 
 
+def test_hot_passages_meet_across_salted_shards_without_adaptive_execution(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    rows = [(n, f"{prose(n, n % 5)} {prose(900, 25)} {prose(-n - 1, n % 3)}") for n in range(120)]
+    sharding = Sharding(shard_bytes=3000, max_occurrences=1)
+    assert outcome(remove_repeats(documents(spark, rows), 60, sharding)) == in_order(brute_force(rows, 60))
+
+
+def test_nothing_is_removed_but_by_a_suffix_array(spark, monkeypatch):
+    search = repeats._search
+    monkeypatch.setattr(repeats, "_search", lambda *args, **options: search(*args, **options).where("data IS NOT NULL"))
+    rows = [(n, prose(3, 30)) for n in range(40)]
+    assert outcome(remove_repeats(documents(spark, rows))) == in_order((n, [], text.encode()) for n, text in rows)
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     rows = [(7, "abcdefgh"), (7, "abcdefgh"), (None, "xabcdefx"), (8, "12345"), (8, "67890")]
     docs = documents(spark, rows).withColumns({name: F.lit("own") for name in ("doc", "start", "data", "kept_bytes")})
