@@ -1,8 +1,10 @@
 """Finding benchmark text in a corpus with suffix arrays over the corpus's words.
 
 Each task cuts its documents into shards, builds a shard's suffix array, and looks up every suffix of
-every benchmark item in it by binary search. The corpus stays where it is; the benchmark is sent to
-it in blocks of bounded size.
+every benchmark item in it by binary search. The corpus stays where it is. The benchmark is sent to it
+in blocks of bounded size, up to `BLOCKS_PER_PASS` of which pass over a suffix array once it is built.
+Shards grow with the benchmark, so that searching one costs about as much as sorting it. A benchmark
+of more blocks takes further passes over the corpus, of which only the hits are kept.
 
 Words are runs of ASCII digits, ASCII letters and non-ASCII characters, with A-Z lower-cased.
 """
@@ -11,12 +13,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmill.llm.batches import (
@@ -32,12 +35,15 @@ from cellmill.llm.batches import (
     split_words,
     stable_order,
 )
-from cellmill.llm.frames import LAST_ID, document_key, private_name
+from cellmill.llm.frames import LAST_ID, document_key, look_up, private_name
 from cellmill.operators.joins import union_all
 from cellmill.workspace import materialize
 
-BLOCK_BYTES = 8 * 2**20
+BLOCK_BYTES = 4 * 2**20
+BLOCKS_PER_PASS = 16
+MAX_SHARD_BYTES = 32 * 2**20
 
+_HITS = ("hit_words", "item_ids")
 _WORD_BYTE = rb"[0-9A-Za-z\x80-\xff]"
 _LONGEST = "item_id long, item_start long, n_words long, doc_id long, doc_start long"
 
@@ -54,17 +60,16 @@ def mark_contamination(
     An item without an id marks words but is not listed; items that share an id are listed once.
     Item ids are integers. An empty table stays empty, and input columns with the added names are replaced.
     """
-    found = private_name("found")
-    result_type = "n_words long, hit_words array<int>, item_ids array<long>"
-    marked = docs
-    for number, items in enumerate(_item_blocks(benchmark, block_bytes)):
-        search = batch_udf(partial(_find_windows, items=items, window=window), result_type)
-        merged = {
-            name: F.sort_array(F.array_union(name, F.col(found)[name])) if number else F.col(found)[name]
-            for name in ("hit_words", "item_ids")
+    found, earlier = private_name("found"), private_name("earlier")
+    *others, last = (_window_search(items, window) for items in _passes(benchmark, block_bytes))
+    marked = docs.withColumn(found, last)
+    hits = {name: F.col(found)[name] for name in _HITS}
+    if others:
+        marked = look_up(marked, F.sha2("text", 256), _hits_by_digest(docs, others), earlier)
+        hits = {
+            name: F.coalesce(F.sort_array(F.array_union(own, F.col(earlier)[name])), own) for name, own in hits.items()
         }
-        marked = (materialize(marked) if number else marked).withColumn(found, search("text"))
-        marked = marked.withColumns({"n_words": F.col(found)["n_words"], **merged}).drop(found)
+    marked = marked.withColumns({"n_words": F.col(found)["n_words"], **hits}).drop(found, earlier)
     n_hit = F.size("hit_words").cast("long")
     return marked.withColumn("contaminated", (n_hit > 0) & (n_hit * one_in >= F.col("n_words")))
 
@@ -85,25 +90,56 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BL
     best = F.min(F.struct((-F.col("n_words")).alias("lack"), "doc_id", "doc_start"))
     doc_id = F.nullif(best["doc_id"], F.lit(LAST_ID))
     columns = {"n_words": -best["lack"], "doc_id": doc_id, "doc_start": best["doc_start"]}
-    return union_all(
-        materialize(
-            texts.mapInArrow(partial(_find_longest, items=items), _LONGEST)
-            .groupBy("item_id", "item_start")
-            .agg(*(column.alias(name) for name, column in columns.items()))
-        )
-        for items in _item_blocks(benchmark, block_bytes)
+    found = union_all(
+        texts.mapInArrow(partial(_find_longest, items=items), _LONGEST) for items in _passes(benchmark, block_bytes)
     )
+    return materialize(found.groupBy("item_id", "item_start").agg(*(columns[name].alias(name) for name in columns)))
+
+
+class _Pass(NamedTuple):
+    """The items for one pass over the corpus, as broadcasts of (ids, words), and the shard size that suits them."""
 
+    broadcasts: list[Broadcast]
+    shard_bytes: int
 
-def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
-    """The items as broadcasts of (ids, words), each made from about `block_bytes` of text at most."""
-    items = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
+    def blocks(self) -> list[tuple[pa.Array, Words]]:
+        return [(block.value[0], Words(*block.value[1])) for block in self.broadcasts]
+
+
+def _passes(benchmark: DataFrame, block_bytes: int) -> Iterator[_Pass]:
+    """The distinct items in blocks, each made from about `block_bytes` of text at most."""
+    items = materialize(benchmark.select(F.col("item_id").cast("long"), "text").distinct())
     n_bytes = items.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
     n_blocks = n_bytes // block_bytes + 1
-    for number in range(n_blocks):
+
+    def broadcast(number: int) -> Broadcast:
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number).toArrow()
         ids, texts = (column.combine_chunks() for column in block.columns)
-        yield benchmark.sparkSession.sparkContext.broadcast((ids, tuple(split_words(texts, _WORD_BYTE))))
+        return benchmark.sparkSession.sparkContext.broadcast((ids, tuple(split_words(texts, _WORD_BYTE))))
+
+    for first in range(0, n_blocks, BLOCKS_PER_PASS):
+        numbers = range(n_blocks)[first : first + BLOCKS_PER_PASS]
+        yield _Pass([broadcast(number) for number in numbers], min(max(n_bytes, BATCH_BYTES), MAX_SHARD_BYTES))
+
+
+def _window_search(items: _Pass, window: int) -> Column:
+    result_type = "n_words long, hit_words array<int>, item_ids array<long>"
+    return batch_udf(partial(_find_windows, items=items, window=window), result_type, items.shard_bytes)("text")
+
+
+def _hits_by_digest(docs: DataFrame, searches: list[Column]) -> DataFrame:
+    """What several passes find together, as a table for `look_up` by a text's SHA-256. It holds only hits."""
+    passes = union_all(
+        materialize(
+            docs.select(F.sha2("text", 256).alias("key"), search.alias("found"))
+            .where(F.size("found.hit_words") > 0)
+            .groupBy("key")
+            .agg(F.first("found").alias("found"), F.count("*").alias("n_rows"))
+        )
+        for search in searches
+    )
+    merged = (F.array_distinct(F.flatten(F.collect_list(f"found.{name}"))).alias(name) for name in _HITS)
+    return materialize(passes.groupBy("key").agg(F.struct(*merged).alias("value"), F.max("n_rows").alias("n_rows")))
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -123,22 +159,51 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     return order
 
 
-class _ShardSearch:
-    """The suffix array of some texts, and the items' suffixes spelled in the same symbols.
+class _Shard:
+    """The suffix array of some texts, each of which ends in a symbol of its own.
 
-    Each text ends in a symbol of its own and each item in -1, so no match crosses an end.
+    `heads` are the first few words of the sorted suffixes, packed into integers that keep their order.
     """
 
-    def __init__(self, texts: pa.Array, items: Words):
+    def __init__(self, texts: pa.Array):
         words = split_words(texts, _WORD_BYTE)
-        numbers = np.arange(len(texts))
-        self.n_words = np.diff(words.offsets)
+        self.vocabulary, self.n_words = words.distinct, np.diff(words.offsets)
         self.offsets = words.offsets + np.arange(len(texts) + 1)
-        self.symbols = np.insert(words.ids, words.offsets[1:], len(words.distinct) + numbers)
+        self.symbols = np.insert(words.ids, words.offsets[1:], len(words.distinct) + np.arange(len(texts)))
         self.order = suffix_array(self.symbols)
+        self.bits = (len(words.distinct) + len(texts) + 1).bit_length()
+        self.head_words = min(63 // self.bits, 4)
+        self.heads = self.packed(self.symbols)[self.order]
+
+    def packed(self, symbols: np.ndarray) -> np.ndarray:
+        """The head of the suffix at each position of `symbols`."""
+        padded, heads = np.append(symbols + 1, np.zeros(self.head_words, np.int64)), np.zeros(len(symbols), np.int64)
+        for place in range(self.head_words):
+            heads <<= self.bits
+            heads |= padded[place : place + len(symbols)]
+        return heads
+
+    def enclosing(self, heads: np.ndarray, depths: np.ndarray) -> np.ndarray:
+        """The ranks just below and just above the suffixes that start with the first `depths` words of `heads`."""
+        order = np.argsort(heads)
+        heads, rest = heads[order], (1 << self.bits * (self.head_words - depths[order])) - 1
+        bounds = np.empty((2, len(heads)), np.int64)
+        bounds[0, order] = np.searchsorted(self.heads, heads & ~rest) - 1
+        bounds[1, order] = np.searchsorted(self.heads, heads | rest, "right")
+        return bounds
 
-        spelling = pc.index_in(items.distinct, words.distinct).fill_null(-1).to_numpy()
+    def text_at(self, positions: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.offsets, positions, "right") - 1
+
+
+class _Search:
+    """The suffixes of a block of items, spelled in a shard's symbols. Items end in -1, so no match crosses an end."""
+
+    def __init__(self, shard: _Shard, items: Words):
+        self.shard, self.symbols, self.order = shard, shard.symbols, shard.order
+        spelling = pc.index_in(items.distinct, shard.vocabulary).fill_null(-1).to_numpy()
         self.item_symbols = np.insert(spelling[items.ids], items.offsets[1:], -1)
+        self.item_heads = shard.packed(self.item_symbols)
         self.item_of = owners_of(items.offsets)
         self.suffixes = np.arange(len(items.ids)) + self.item_of
 
@@ -154,12 +219,21 @@ class _ShardSearch:
         return common
 
     def _bisect(self, suffixes: np.ndarray, limits: np.ndarray, after_equal: bool) -> tuple[np.ndarray, np.ndarray]:
-        """Where the first `limits` words of item suffixes belong, and the most they share with a neighbor there."""
-        bounds = np.repeat([[-1], [len(self.order)]], len(suffixes), axis=1)
+        """Where the first `limits` words of item suffixes belong, and the most they share with a neighbor there.
+
+        The search starts on the packed heads, and goes on word by word only among suffixes with an equal head.
+        """
+        depths = np.minimum(limits, self.shard.head_words)
+        bounds = self.shard.enclosing(self.item_heads[suffixes], depths)
         shared = np.zeros_like(bounds)
-        while (active := np.flatnonzero(bounds[1] - bounds[0] > 1)).size:
+        for ranks, common in zip(bounds, shared):
+            inside = np.flatnonzero((ranks >= 0) & (ranks < len(self.order)))
+            common[inside] = self._common(suffixes[inside], ranks[inside], common[inside], limits[inside])
+        active = np.arange(len(suffixes))
+        while (active := active[bounds[1, active] - bounds[0, active] > 1]).size:
             middle = bounds[:, active].sum(axis=0) // 2
-            common = self._common(suffixes[active], middle, shared[:, active].min(axis=0), limits[active])
+            known = np.maximum(shared[:, active].min(axis=0), depths[active])
+            common = self._common(suffixes[active], middle, known, limits[active])
             smaller = self.item_symbols[suffixes[active] + common] < self.symbols[self.order[middle] + common]
             side = np.where(common == limits[active], not after_equal, smaller).astype(int)
             bounds[side, active], shared[side, active] = middle, common
@@ -179,26 +253,28 @@ class _ShardSearch:
         counts = (stop - first)[examples]
         return phrases, np.repeat(np.arange(len(counts)), counts), self.order[ranges(first[examples], counts)]
 
-    def text_at(self, positions: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.offsets, positions, "right") - 1
-
-
-def _find_windows(texts: pa.Array, items: Broadcast, window: int) -> pa.StructArray:
-    item_ids, words = items.value[0], Words(*items.value[1])
-    shard, n_texts = _ShardSearch(texts, words), len(texts)
-    needed = np.minimum(np.diff(words.offsets), window)[shard.item_of]
-    matched = np.flatnonzero(shard.longest() >= needed)
-    phrase_of, phrases, positions = shard.occurrences(matched, needed[matched])
 
+def _block_windows(shard: _Shard, item_ids: pa.Array, words: Words, window: int) -> tuple[np.ndarray, pa.Table]:
+    """The positions in a shard that one block's windows cover, and the pairs (text, item) that share a window."""
+    search = _Search(shard, words)
+    needed = np.minimum(np.diff(words.offsets), window)[search.item_of]
+    matched = np.flatnonzero(search.longest() >= needed)
+    phrase_of, phrases, positions = search.occurrences(matched, needed[matched])
     lengths = np.zeros(len(matched), np.int64)
     lengths[phrase_of] = needed[matched]
-    hits = sorted_distinct(ranges(positions, lengths[phrases]))
-    hit_words = (hits - shard.offsets[shard.text_at(hits)]).astype(np.int32)
 
     places = pa.table({"phrase": phrases, "text": shard.text_at(positions)}).group_by(["phrase", "text"], False)
-    sources = pa.table({"phrase": phrase_of, "item": item_ids.take(shard.item_of[matched])}).drop_null()
+    sources = pa.table({"phrase": phrase_of, "item": item_ids.take(search.item_of[matched])}).drop_null()
     pairs = places.aggregate([]).join(sources, "phrase", join_type="inner", use_threads=False)
-    pairs = pairs.group_by(["text", "item"], use_threads=False).aggregate([])
+    return sorted_distinct(ranges(positions, lengths[phrases])), pairs.group_by(["text", "item"], False).aggregate([])
+
+
+def _find_windows(texts: pa.Array, items: _Pass, window: int) -> pa.StructArray:
+    shard, n_texts = _Shard(texts), len(texts)
+    covered, paired = zip(*(_block_windows(shard, *block, window) for block in items.blocks()))
+    hits = sorted_distinct(np.concatenate(covered))
+    hit_words = (hits - shard.offsets[shard.text_at(hits)]).astype(np.int32)
+    pairs = pa.concat_tables(paired).group_by(["text", "item"], use_threads=False).aggregate([])
     pairs = pairs.sort_by([("text", "ascending"), ("item", "ascending")])
     columns = {
         "n_words": pa.array(shard.n_words),
@@ -208,23 +284,30 @@ def _find_windows(texts: pa.Array, items: Broadcast, window: int) -> pa.StructAr
     return pa.record_batch(columns).to_struct_array()
 
 
-def _find_longest(batches: Iterator[pa.RecordBatch], items: Broadcast) -> Iterator[pa.RecordBatch]:
+def _improve(best: np.ndarray, shard: _Shard, doc_ids: np.ndarray, words: Words) -> None:
+    """Update the rows (length, doc_id, doc_start) of a block's `best` matches by those in one more shard."""
+    search = _Search(shard, words)
+    lengths = search.longest()
+    chosen = np.flatnonzero(lengths >= np.maximum(best[0], 1))
+    phrase_of, phrases, positions = search.occurrences(chosen, lengths[chosen])
+    texts = shard.text_at(positions)
+    ids, starts = doc_ids[texts], positions - shard.offsets[texts]
+    first = np.lexsort((starts, ids, phrases))[np.searchsorted(phrases, phrase_of)]
+    new, old = np.stack([lengths[chosen], ids[first], starts[first]]), best[:, chosen]
+    better = (new[0] > old[0]) | (new[1] < old[1]) | ((new[1] == old[1]) & (new[2] < old[2]))
+    best[:, chosen] = np.where(better, new, old)
+
+
+def _find_longest(batches: Iterator[pa.RecordBatch], items: _Pass) -> Iterator[pa.RecordBatch]:
     """Each item suffix's best match over all shards of a task."""
-    item_ids, words = items.value[0], Words(*items.value[1])
-    best = np.zeros((3, len(words.ids)), np.int64)
+    blocks = [(item_ids, words, np.zeros((3, len(words.ids)), np.int64)) for item_ids, words in items.blocks()]
     for batch in batches:
-        for rows in bounded_ranges(sizes_of(batch["text"]), BATCH_BYTES):
-            shard = _ShardSearch(batch["text"][rows], words)
-            lengths = shard.longest()
-            chosen = np.flatnonzero(lengths >= np.maximum(best[0], 1))
-            phrase_of, phrases, positions = shard.occurrences(chosen, lengths[chosen])
-            texts = shard.text_at(positions)
-            ids, starts = batch["doc_id"][rows].to_numpy()[texts], positions - shard.offsets[texts]
-            first = np.lexsort((starts, ids, phrases))[np.searchsorted(phrases, phrase_of)]
-            new, old = np.stack([lengths[chosen], ids[first], starts[first]]), best[:, chosen]
-            better = (new[0] > old[0]) | (new[1] < old[1]) | ((new[1] == old[1]) & (new[2] < old[2]))
-            best[:, chosen] = np.where(better, new, old)
-    found = np.flatnonzero(best[0])
-    item_of = owners_of(words.offsets)[found]
+        for rows in bounded_ranges(sizes_of(batch["text"]), items.shard_bytes):
+            shard, doc_ids = _Shard(batch["text"][rows]), batch["doc_id"][rows].to_numpy()
+            for _, words, best in blocks:
+                _improve(best, shard, doc_ids, words)
     names = ["item_id", "item_start", "n_words", "doc_id", "doc_start"]
-    yield pa.record_batch([item_ids.take(item_of), found - words.offsets[item_of], *best[:, found]], names)
+    for item_ids, words, best in blocks:
+        found = np.flatnonzero(best[0])
+        item_of = owners_of(words.offsets)[found]
+        yield pa.record_batch([item_ids.take(item_of), found - words.offsets[item_of], *best[:, found]], names)

@@ -4,12 +4,13 @@ import hashlib
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cellmill.llm import queries
+from cellmill.llm import decontamination, queries
 from cellmill.llm.decontamination import BLOCK_BYTES, decontaminate, longest_matches, mark_contamination, suffix_array
 from cellmill.operators.joins import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, values
@@ -59,6 +60,25 @@ def test_marks_match_brute_force_in_any_number_of_blocks(spark, block_bytes):
     assert values(marked.drop("text")) == in_order((doc_id, *brute_force(text)) for doc_id, text in ROWS)
 
 
+def test_further_passes_store_only_hits_and_change_no_result(spark, monkeypatch):
+    docs, items, stored, store = documents(spark, ROWS), items_of(spark, ITEMS), [], decontamination.materialize
+    longest = values(longest_matches(docs, items))
+    monkeypatch.setattr(decontamination, "BLOCKS_PER_PASS", 2)
+    monkeypatch.setattr(decontamination, "materialize", lambda frame: stored.append(frame.columns) or store(frame))
+    marked = mark_contamination(docs, items, block_bytes=80)
+    assert values(marked.drop("text")) == in_order((doc_id, *brute_force(text)) for doc_id, text in ROWS)
+    assert len(stored) > 3 and [columns for columns in stored if "text" in columns] == [["item_id", "text"]]
+    assert values(longest_matches(docs, items, block_bytes=80)) == longest
+
+
+def test_one_suffix_array_serves_all_blocks(spark, monkeypatch):
+    (items,), built = decontamination._passes(items_of(spark, ITEMS), 80), []
+    monkeypatch.setattr(decontamination, "suffix_array", lambda symbols: built.append(1) or suffix_array(symbols))
+    found = decontamination._find_windows(pa.array([QUESTION]), items, 13)
+    assert len(items.broadcasts) > 1 and len(built) == 1
+    assert found.field("hit_words").to_pylist() == [list(range(30))]
+
+
 def test_only_contaminated_rows_go_and_other_columns_stay(spark):
     docs = documents(spark, ROWS).withColumns({name: F.lit(1) for name in ("contaminated", "row", "n_words")})
     expected = [(*row, 1, 1, 1) for row in ROWS if not brute_force(row[1])[-1]]
