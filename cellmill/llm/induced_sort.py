@@ -6,25 +6,32 @@ in order, a scan upwards and a scan downwards place all other suffixes: each suf
 priority queue pushes the one that starts a symbol earlier. The valleys' order comes from the same
 procedure, applied to the at most half as long text of names for the stretches between them.
 
-A tuple holds a suffix's first symbol as its key, its position, a few preceding symbols packed into
-one integer, and the length of the prefix that it shares with the tuple before it. Tuples move in
-blocks, so memory is bounded by the store's budget and the block size, whatever the shard's size.
+A tuple holds a suffix's first symbol as its key, its position, the length of the prefix that it shares
+with the tuple before it, a trace from which that length is completed between blocks, and its preceding
+symbols. So a scan returns to the text only within a stretch longer than the symbols carried. All other
+reads are sorted and answered in one sweep. Tuples move in blocks, so memory is bounded by the store's
+budget, and disk traffic grows like that of an external sort.
 """
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 
 import numpy as np
 
-from cellmill.llm.batches import stable_order
+from cellmill.llm.batches import offsets_of, stable_order
 from cellmill.llm.spill import MAX_ROW, PagedArray, PriorityQueue, SpillStore
 
-KEY, POSITION, BEFORE, COMMON = range(4)
-# While stretches are being named, the last row holds the valley at which a tuple's stretch ends.
+# The preceding symbols are packed into the rows from BEFORE on. From its lowest bits up, TRACE holds how
+# often the first symbol repeats, the least common prefix after the inducing tuple in its block, and that block.
+KEY, POSITION, COMMON, TRACE, BEFORE = range(5)
+# While stretches are being named, this row holds the valley at which a tuple's stretch ends.
 ORIGIN = COMMON
 
-_NO_TUPLES = np.empty((4, 0), np.int64)
+_CARRIED_SYMBOLS = 12
+_FIRST_LOOK = 8
 
 
 def sorted_suffixes(
@@ -49,7 +56,7 @@ def sorted_suffixes(
 
 def _block_size(store: SpillStore, length: int) -> int:
     """A small share of the text, so that few suffixes are induced from within their own block."""
-    return max(4, min(max(length // 24, 8192), store.memory_bytes // 1024, 2**16))
+    return min(max(length // 24, 8192), store.block_size)
 
 
 def _shifted(values: np.ndarray, first: int) -> np.ndarray:
@@ -69,6 +76,17 @@ def _range_minima(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np
     return np.minimum(table.take(rows + first), table.take(rows + last + 1 - (1 << levels))).astype(np.int64)
 
 
+def _both_ends(pairs: np.ndarray) -> np.ndarray:
+    return pairs[:2].ravel()
+
+
+def _agreement(rows: np.ndarray) -> np.ndarray:
+    """How many leading values each row of the upper half shares with its partner in the lower half."""
+    differs = rows[: len(rows) // 2] != rows[len(rows) // 2 :]
+    first = differs.argmax(axis=1)
+    return np.where((first == 0) & ~differs[:, 0], rows.shape[1], first)
+
+
 class _Level:
     """One text of the recursion, with symbols from 1 to `n_symbols`.
 
@@ -79,8 +97,14 @@ class _Level:
     def __init__(self, store: SpillStore, text: PagedArray, n_symbols: int, quantiles: np.ndarray, max_common: int):
         self.store, self.text, self.max_common = store, text, max_common
         self.top = n_symbols + 1
-        self.bits = n_symbols.bit_length()
+        self.bits = max(1, n_symbols.bit_length())
         self.mask = (1 << self.bits) - 1
+        self.symbols_per_row = min(63 // self.bits, 7)
+        self.before_rows = 1 if text.is_one_page else -(-_CARRIED_SYMBOLS // self.symbols_per_row)
+        self.n_carried = self.before_rows * self.symbols_per_row
+        self.no_tuples = np.empty((BEFORE + self.before_rows, 0), np.int64)
+        self.common_bits = max_common.bit_length()
+        self.common_mask = (1 << self.common_bits) - 1
         self.block_size = _block_size(store, text.length)
         frequent = quantiles[1:][quantiles[1:] == quantiles[:-1]]
         self.bounds = np.unique(np.concatenate([[1, self.top], quantiles, frequent + 1]))
@@ -92,26 +116,54 @@ class _Level:
                 yield tuples[POSITION], tuples[COMMON]
 
     def preceding(self, positions: np.ndarray) -> np.ndarray:
-        """As many symbols before each position as fit into an integer, the nearest in the lowest bits."""
-        count = min(63 // self.bits, 7)
-        return self.text.rows(positions - count, count).astype(np.int64) @ (1 << self.bits * np.arange(count)[::-1])
-
-    def compare(self, left: np.ndarray, right: np.ndarray, limit: np.ndarray | int) -> np.ndarray:
-        """Common-prefix lengths up to `limit`, read from the text. For the seams that induction leaves open."""
-        limit = np.broadcast_to(limit, left.shape)
-        common = np.zeros(len(left), np.int64)
-        active, width = np.flatnonzero(limit > 0), 8
-        while active.size:
-            done = common[active]
-            differs = self.text.rows(left[active] + done, width) != self.text.rows(right[active] + done, width)
-            first = differs.argmax(axis=1)
-            equal = (first == 0) & ~differs[:, 0]
-            common[active] = done = done + np.where(equal, width, first)
-            active, width = active[equal & (done < limit[active])], MAX_ROW
-        return np.minimum(common, limit)
-
-    def _tuples(self, positions: np.ndarray, last_row: np.ndarray) -> np.ndarray:
-        return np.stack([self.text[positions], positions, self.preceding(positions), last_row])
+        """The rows of symbols before some positions, read from the text."""
+        return self._packed(self.text.rows(positions - self.n_carried, self.n_carried))
+
+    def _packed(self, symbols: np.ndarray) -> np.ndarray:
+        """Preceding symbols as rows of integers, the nearest in the lowest bits of the first."""
+        groups = symbols.astype(np.int64).reshape(-1, self.symbols_per_row)
+        packed = groups @ (1 << self.bits * np.arange(self.symbols_per_row)[::-1])
+        return packed.reshape(-1, self.before_rows).T[::-1]
+
+    def _compared(self, blocks: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+        """In blocks with the rows (left, right, limit, ...), lower each limit to the common prefix at those positions.
+
+        One sweep settles most pairs by their first symbols, and a second compares the others whole, piece by piece.
+        """
+        waiting = deque()
+
+        def pieces() -> Iterator[np.ndarray]:
+            for block, rows in self.text.joined(blocks, _both_ends, _FIRST_LOOK):
+                (left, right, limit), equal = block[:3], _agreement(rows)
+                room = self.text.length - np.maximum(left, right)
+                np.minimum(limit, np.where(equal < _FIRST_LOOK, equal, room), out=limit)
+                unsettled = np.flatnonzero(limit > _FIRST_LOOK)
+                offsets = offsets_of(-((_FIRST_LOOK - limit[unsettled]) // MAX_ROW))
+                firsts = range(0, max(offsets[-1], 1), self.block_size)
+                waiting.append((self.store.put(block), len(firsts)))
+                for first in firsts:
+                    numbers = np.arange(first, min(first + self.block_size, offsets[-1]))
+                    owners = np.searchsorted(offsets, numbers, "right") - 1
+                    pairs, skipped = unsettled[owners], _FIRST_LOOK + MAX_ROW * (numbers - offsets[owners])
+                    yield np.stack([left[pairs] + skipped, right[pairs] + skipped, skipped, pairs])
+
+        answers = self.text.joined(pieces(), _both_ends, MAX_ROW)
+        for answer in answers:
+            chunk, n_answers = waiting.popleft()
+            block = chunk.read()
+            for (_, _, skipped, pairs), rows in chain([answer], islice(answers, n_answers - 1)):
+                equal = _agreement(rows)
+                np.minimum.at(block[2], pairs[equal < MAX_ROW], (skipped + equal)[equal < MAX_ROW])
+            yield block
+
+    def _tuples(self, fields: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """Tuples from their rows POSITION to TRACE, and the symbols up to and including their first."""
+        return np.vstack([symbols[:, -1].astype(np.int64), fields, self._packed(symbols[:, :-1])])
+
+    def _tuples_at(self, positions: np.ndarray, origins: np.ndarray) -> np.ndarray:
+        """Tuples for positions that come in text order."""
+        symbols = self.text.rows(positions - self.n_carried, self.n_carried + 1)
+        return self._tuples(np.stack([positions, origins, np.ones_like(positions)]), symbols)
 
     def _valleys(self) -> Iterator[np.ndarray]:
         """The positions where the text falls and next rises, in text order."""
@@ -126,7 +178,7 @@ class _Level:
         """All suffixes in descending order, with a mask of those that the downward scan placed."""
         upwards = _Scan(self, False, with_common)
         last = np.array([self.text.length - 1])
-        upwards.queue.push(self._tuples(last, last + 1))
+        upwards.queue.push(self._tuples_at(last, last + 1))
         placed = (tuples.compress(induced, axis=1) for tuples, induced in upwards.run(valleys))
         return _Scan(self, True, with_common).run(self._turned(placed, with_common))
 
@@ -137,36 +189,46 @@ class _Level:
         while stack:
             tuples = stack.pop().read()
             tuples[KEY] = self.top - tuples[KEY]
+            tuples[TRACE] &= self.common_mask
             if with_common:
                 common, tuples[COMMON] = tuples[COMMON, -1], _shifted(tuples[COMMON], common)
             yield tuples
 
-    def _reduce(self) -> tuple[PagedArray, _Level]:
-        """The valleys' positions, and the text that names the stretch from each to the next by its rank."""
-        by_symbol, n_valleys = PriorityQueue(self.store, self.bounds), 0
-        for positions in self._valleys():
-            by_symbol.push(self._tuples(positions, positions))
-            n_valleys += len(positions)
+    def _stretches(self, valleys: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+        """The stretches between valleys in descending order, each to be compared with the one before.
 
-        step, stride = 8 * self.block_size, _block_size(self.store, n_valleys)
-        by_position = PriorityQueue(self.store, np.arange(0, self.text.length + step, step))
-        n_names = n_seen = last_position = last_length = 0
-        marks = [np.empty(0, np.int64)]
-        for tuples, induced in self._induce(by_symbol.drain(self.block_size), False):
+        Rows: position, previous position, the length if both have the same, length, repeats of the first symbol.
+        """
+        last_position = last_length = 0
+        for tuples, induced in self._induce(valleys, False):
             found = np.flatnonzero(induced & ((tuples[BEFORE] & self.mask) > self.top - tuples[KEY]))
             if found.size:
                 positions = tuples[POSITION, found]
                 lengths = tuples[ORIGIN, found] - positions + 1
                 limit = lengths * (lengths == _shifted(lengths, last_length))
-                fresh = self.compare(positions, _shifted(positions, last_position), limit) < lengths
-                places = n_names + np.cumsum(fresh)
-                by_position.push(np.stack([positions, places]))
-                marks.append(places[-n_seen % stride :: stride].copy())
-                n_names, n_seen = int(places[-1]), n_seen + len(found)
+                yield np.stack([positions, _shifted(positions, last_position), limit, lengths, tuples[TRACE, found]])
                 last_position, last_length = positions[-1], lengths[-1]
 
-        named = [self.store.put(block) for block in by_position.drain(self.block_size)]
-        valleys = PagedArray(self.store, (chunk.read()[0] for chunk in named), np.min_scalar_type(self.text.length))
+    def _reduce(self) -> tuple[PagedArray, _Level]:
+        """The valleys' positions, with their repeats in the lowest bits, and the text that names their stretches."""
+        by_symbol, n_valleys = PriorityQueue(self.store, self.bounds), 0
+        for positions in self._valleys():
+            by_symbol.push(self._tuples_at(positions, positions))
+            n_valleys += len(positions)
+
+        step, stride = 8 * self.block_size, _block_size(self.store, n_valleys)
+        by_position = PriorityQueue(self.store, np.arange(0, self.text.length + step, step))
+        n_names = n_seen = 0
+        marks = [np.empty(0, np.int64)]
+        for positions, _, common, lengths, repeats in self._compared(self._stretches(by_symbol.drain(self.block_size))):
+            places = n_names + np.cumsum(common < lengths)
+            by_position.push(np.stack([positions, places, positions << self.common_bits | repeats]))
+            marks.append(places[-n_seen % stride :: stride].copy())
+            n_names, n_seen = int(places[-1]), n_seen + len(places)
+
+        named = [self.store.put(block[:0:-1]) for block in by_position.drain(self.block_size)]
+        valley_type = np.min_scalar_type(self.text.length << self.common_bits)
+        valleys = PagedArray(self.store, (chunk.read()[0] for chunk in named), valley_type)
         names = PagedArray(self.store, (n_names + 1 - chunk.read()[1] for chunk in named), np.min_scalar_type(n_names))
         quantiles = n_names + 1 - np.concatenate(marks)[::-1]
         # A name stands for two symbols or more, so half as many need to be counted.
@@ -184,13 +246,25 @@ class _Level:
     def _sorted_valleys(self) -> Iterator[np.ndarray]:
         """The valleys in descending order, with the next level's common prefixes converted from names to symbols."""
         valleys, reduced = self._reduce()
-        previous = self.text.length
-        for indexes, n_names in reduced.suffixes() if reduced.top <= valleys.length else reduced._distinct_suffixes():
-            positions = valleys[indexes]
-            common = np.minimum(valleys[indexes + n_names] - positions, self.max_common)
-            common += self.compare(positions + common, _shifted(positions, previous) + common, self.max_common - common)
-            previous = positions[-1]
-            tuples = self._tuples(positions, common)
+        ordered = reduced.suffixes() if reduced.top <= valleys.length else reduced._distinct_suffixes()
+        shared_names = (np.stack([indexes, indexes + n_names]) for indexes, n_names in ordered)
+
+        def neighbors() -> Iterator[np.ndarray]:
+            last = self.text.length
+            for _, entries in valleys.joined(shared_names, _both_ends, 1):
+                own, beyond = entries.astype(np.int64).reshape(2, -1)
+                positions = own >> self.common_bits
+                known = np.minimum((beyond >> self.common_bits) - positions, self.max_common)
+                rest = positions + known, _shifted(positions, last) + known, self.max_common - known
+                yield np.stack([*rest, positions, known, own & self.common_mask])
+                last = positions[-1]
+
+        fields = (
+            np.stack([positions, known + further, repeats])
+            for _, _, further, positions, known, repeats in self._compared(neighbors())
+        )
+        for block, symbols in self.text.joined(fields, lambda block: block[0] - self.n_carried, self.n_carried + 1):
+            tuples = self._tuples(block, symbols)
             tuples[KEY] = self.top - tuples[KEY]
             yield tuples
 
@@ -201,8 +275,9 @@ class _Scan:
     def __init__(self, level: _Level, downwards: bool, with_common: bool):
         self.level, self.downwards, self.with_common = level, downwards, with_common
         self.queue = PriorityQueue(level.store, level.top + 1 - level.bounds[::-1] if downwards else level.bounds)
-        self._unread = _NO_TUPLES
-        self._last_key = self._last_position = 0
+        self._unread = level.no_tuples
+        self._last_key = self._last_trace = 0
+        self._block_minima = [0]
 
     def run(self, seeds: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Merge sorted `seeds` with all that they induce. Gives blocks of tuples and masks of the induced ones."""
@@ -210,13 +285,13 @@ class _Scan:
             queued, given = self.queue.pop(self.level.block_size), self._seeds_below(seeds, high)
             if high - low == 1:
                 for tuples in queued:
-                    yield self._place(tuples, low), np.ones(tuples.shape[1], bool)
+                    yield self._place(self._close_seams(tuples), low), np.ones(tuples.shape[1], bool)
                 for tuples in given:
-                    yield self._place(tuples, high), np.zeros(tuples.shape[1], bool)
+                    yield self._place(self._close_seams(tuples), high), np.zeros(tuples.shape[1], bool)
             else:
-                tuples, induced = self._settle(np.hstack([_NO_TUPLES, *queued]), np.hstack([_NO_TUPLES, *given]), high)
-                if tuples.size:
-                    yield self._place(tuples, high), induced
+                queued, given = (np.hstack([self.level.no_tuples, *blocks]) for blocks in (queued, given))
+                if queued.size or given.size:
+                    yield self._settle(queued, given, high)
 
     def _seeds_below(self, seeds: Iterator[np.ndarray], key: int) -> Iterator[np.ndarray]:
         while self._unread is not None:
@@ -233,30 +308,54 @@ class _Scan:
         return self.level.top - symbols if self.downwards else symbols
 
     def _predecessors(self, tuples: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-        earlier = tuples.take(chosen, axis=1)
-        earlier[KEY] = self._preceding_keys(earlier)
+        level, earlier = self.level, tuples.take(chosen, axis=1)
+        keys = self._preceding_keys(earlier)
+        repeating = np.flatnonzero(keys == earlier[KEY])
+        repeats = np.minimum((earlier[TRACE, repeating] & level.common_mask) + 1, level.max_common)
+        earlier[KEY], earlier[TRACE] = keys, 1
+        earlier[TRACE, repeating] = repeats
         earlier[POSITION] -= 1
-        earlier[BEFORE] >>= self.level.bits
+        earlier[BEFORE] >>= level.bits
         spent = np.flatnonzero(earlier[BEFORE] == 0)
+        if spent.size and level.before_rows > 1:
+            earlier[BEFORE:, spent] = np.roll(earlier[BEFORE:, spent], -1, axis=0)
+            spent = spent[earlier[BEFORE, spent] == 0]
         if spent.size:
-            earlier[BEFORE, spent] = self.level.preceding(earlier[POSITION, spent])
+            earlier[BEFORE:, spent] = level.preceding(earlier[POSITION, spent])
         return earlier
 
     def _settle(self, queued: np.ndarray, seeds: np.ndarray, high: int) -> tuple[np.ndarray, np.ndarray]:
-        """Order a range of several keys: per key the queued tuples, those induced within the range, the seeds."""
+        """Place a range of several keys: per key the queued tuples, those induced within the range, the seeds."""
         known = np.hstack([queued, seeds])
         is_seed = np.arange(known.shape[1]) >= queued.shape[1]
         inner = self._induced_within(known, is_seed, high)
         tuples = np.hstack([queued, inner, seeds])
         order = stable_order(tuples[KEY])
-        return tuples.take(order, axis=1), order < queued.shape[1] + inner.shape[1]
+        tuples, induced = self._close_seams(tuples.take(order, axis=1)), order < queued.shape[1] + inner.shape[1]
+        if self.with_common and inner.size:
+            self._raise_inner(tuples, np.flatnonzero(induced & (order >= queued.shape[1])), ~induced, high)
+        return self._place(tuples, high), induced
+
+    def _raise_inner(self, tuples: np.ndarray, inner: np.ndarray, is_seed: np.ndarray, high: int) -> None:
+        """Find the common prefixes of tuples induced within their own block. They build on each other, from 1 up."""
+        keys, common = self._preceding_keys(tuples), tuples[COMMON]
+        sources = np.flatnonzero((keys < high) & (keys >= tuples[KEY] + is_seed))
+        sources = sources[stable_order(keys[sources])]
+        pairs = np.flatnonzero((np.diff(keys[sources]) == 0) & (np.diff(tuples[KEY, sources]) == 0))
+        targets, first, last = inner[pairs + 1], sources[pairs] + 1, sources[pairs + 1]
+        while targets.size:
+            raised = np.minimum(_range_minima(common, first, last) + 1, self.level.max_common)
+            changed = np.append(targets[raised > common[targets]], len(common))
+            common[targets] = raised
+            stale = changed[np.searchsorted(changed, first)] <= last
+            targets, first, last = targets[stale], first[stale], last[stale]
 
     def _induced_within(self, known: np.ndarray, is_seed: np.ndarray, high: int) -> np.ndarray:
         """The chains of predecessors whose keys stay below `high`, in order. Each ranks as its successor does."""
         keys = self._preceding_keys(known)
         heads = np.flatnonzero((keys < high) & (keys >= known[KEY] + is_seed))
         if not heads.size:
-            return _NO_TUPLES
+            return self.level.no_tuples
         layers, links = [self._predecessors(known, heads)], [np.full(len(heads), -1)]
         successors = [(3 * known[KEY, heads] + 2 * is_seed[heads]) * len(is_seed) + heads]
         n_earlier = 0
@@ -274,31 +373,54 @@ class _Scan:
             distinct, rank = np.unique(rank * len(link) + rank[link] * (link >= 0), return_inverse=True)
             link = np.where(link >= 0, link[link], -1)
         if self.with_common:
-            inner[COMMON] = 0
+            inner[COMMON] = 1
         return inner.take(stable_order(rank), axis=1)
 
+    def _close_seams(self, tuples: np.ndarray) -> np.ndarray:
+        """Complete the common prefixes of a sorted block where neighbors were not pushed together.
+
+        A key's last induced suffix and its first seed share only repeats of that symbol. For suffixes pushed
+        by different blocks, the minimum also takes in the end of the earlier block and the blocks between.
+        """
+        if not self.with_common:
+            return tuples
+        bits, mask = self.level.common_bits, self.level.common_mask
+        common, trace, previous = tuples[COMMON], tuples[TRACE], _shifted(tuples[TRACE], self._last_trace)
+        continues = tuples[KEY] == _shifted(tuples[KEY], self._last_key)
+        self._last_key, self._last_trace = tuples[KEY, -1], trace[-1]
+        common *= continues
+        turns = np.flatnonzero(continues & (common == 0))
+        apart = np.flatnonzero((common > 1) & ((trace ^ previous) >= 1 << 2 * bits))
+        common[turns] = np.minimum(trace[turns] & mask, previous[turns] & mask)
+        least = previous[apart] >> bits & mask
+        first, last = (previous[apart] >> 2 * bits) + 1, (trace[apart] >> 2 * bits) - 1
+        if (far := np.flatnonzero((first <= last) & (least > 0))).size:
+            low = first[far].min()
+            minima = np.array(self._block_minima[low : last[far].max() + 1])
+            least[far] = np.minimum(least[far], _range_minima(minima, first[far] - low, last[far] - low))
+        common[apart] = np.minimum(common[apart], least + 1)
+        return tuples
+
     def _place(self, tuples: np.ndarray, lowest_pushed: int) -> np.ndarray:
-        """Complete a sorted block's common prefixes and push its predecessors, from key `lowest_pushed` on.
+        """Push the predecessors of a finished block, from key `lowest_pushed` on.
 
-        Two suffixes pushed with one key share one symbol more than the minimum between the two that
-        pushed them. Among equal keys, 0 stands for a value that this block can't tell.
+        Two suffixes pushed with one key share one symbol more than the minimum between the two that pushed
+        them. A key's first takes that minimum from the block's start, and its last traces it to the block's end.
         """
-        keys = self._preceding_keys(tuples)
-        chosen = np.flatnonzero((keys >= lowest_pushed) & (keys < self.level.top))
+        level, keys = self.level, self._preceding_keys(tuples)
+        chosen = np.flatnonzero((keys >= lowest_pushed) & (keys < level.top))
         chosen = chosen[stable_order(keys[chosen])]
         pushed = self._predecessors(tuples, chosen)
         if self.with_common:
-            common, positions = tuples[COMMON], tuples[POSITION]
-            continues = tuples[KEY] == _shifted(tuples[KEY], self._last_key)
-            common *= continues
-            seams = np.flatnonzero(continues & (common == 0))
-            previous = np.where(seams > 0, positions[seams - 1], self._last_position)
-            common[seams] = self.level.compare(positions[seams], previous, self.level.max_common)
-            self._last_key, self._last_position = tuples[KEY, -1], positions[-1]
-
-            pairs = np.flatnonzero(pushed[KEY, 1:] == pushed[KEY, :-1])
-            between = _range_minima(common, chosen[pairs] + 1, chosen[pairs + 1])
-            pushed[COMMON] = 0 if continues[0] else 1
-            pushed[COMMON][pairs + 1] = np.minimum(between + 1, self.level.max_common)
+            common = np.append(tuples[COMMON], level.max_common)
+            if chosen.size:
+                follows = pushed[KEY] == _shifted(pushed[KEY], 0)
+                lasts = np.flatnonzero(np.append(~follows[1:], True))
+                first = np.append(follows * (_shifted(chosen, 0) + 1), chosen[lasts] + 1)
+                minima = _range_minima(common, first, np.append(chosen, np.full(len(lasts), len(common) - 1)))
+                pushed[COMMON] = np.minimum(minima[: len(chosen)] + 1, level.max_common)
+                pushed[TRACE] |= len(self._block_minima) << 2 * level.common_bits
+                pushed[TRACE, lasts] |= minima[len(chosen) :] << level.common_bits
+            self._block_minima.append(int(common.min()))
         self.queue.push_sorted(pushed)
         return tuples

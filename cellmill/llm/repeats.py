@@ -52,7 +52,7 @@ class Sharding:
     before they spill to the shared folder. An anchor with more than `max_occurrences` counts as hot.
     """
 
-    shard_bytes: int = 3 * 2**20
+    shard_bytes: int = 2 * 2**20
     memory_bytes: int = 64 * 2**20
     max_occurrences: int = 32
 
@@ -245,7 +245,9 @@ def _search_shard(
         def texts() -> Iterator[np.ndarray]:
             for batch in _slices(batches, memory_bytes // 128):
                 data, offsets = flat_bytes(batch["data"])
-                places = np.stack([*(batch[name].to_numpy() for name in _PLACE), offsets[:-1], offsets[1:]])
+                # Without a byte between them, like passages could join into one very long run of a symbol.
+                data, offsets = np.insert(data, offsets[1:], 0xFF), offsets + np.arange(len(offsets))
+                places = np.stack([*(batch[name].to_numpy() for name in _PLACE), offsets[:-1], offsets[1:] - 1])
                 directory.append((store.put(places), len(data), store.put(data) if with_earliest else None))
                 yield data
 
@@ -269,7 +271,7 @@ def _search_shard(
 def _window_starts(places: np.ndarray, length: int) -> np.ndarray:
     """Which bytes of consecutive passages have a whole window before the end of theirs."""
     *_, begins, ends = places
-    return np.arange(ends[-1]) + length <= np.repeat(ends, ends - begins)
+    return np.arange(ends[-1] + 1) + length <= np.repeat(ends, ends - begins + 1)
 
 
 def _later_occurrences(
@@ -277,9 +279,9 @@ def _later_occurrences(
 ) -> Iterator[np.ndarray]:
     """From each run of suffixes that share `length` bytes, all windows but the earliest."""
     open_run = np.empty(0, np.int64)
-    for positions, common in suffixes:
+    for (positions, common), is_whole in starts_window.joined(map(np.stack, suffixes), lambda block: block[0], 1):
         numbers = np.cumsum(common < length)
-        whole = np.flatnonzero(starts_window[positions])
+        whole = np.flatnonzero(is_whole)
         positions, runs = np.append(open_run, positions[whole]), np.append(0 * open_run, numbers[whole])
         opens = np.flatnonzero(np.diff(runs, prepend=-1))
         earliest = np.minimum.reduceat(positions, opens)
@@ -294,7 +296,7 @@ def _spans_at(positions: np.ndarray, places: np.ndarray, length: int, text: np.n
     """
     doc, variant, start, begins, _ = places
     rows = np.searchsorted(begins, positions, "right") - 1
-    opens = np.flatnonzero(np.diff(positions + rows, prepend=-2) > 1)
+    opens = np.flatnonzero(np.diff(positions, prepend=-2) > 1)
     rows = rows[opens]
     first = start[rows] + positions[opens] - begins[rows]
     sizes = np.diff(opens, append=len(positions)) + length - 1

@@ -5,17 +5,24 @@ from __future__ import annotations
 import uuid
 import weakref
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 from pyarrow import fs
 
-from cellmill.llm.batches import stable_order
+from cellmill.llm.batches import offsets_of, stable_order
 
 MAX_ROW = 32
 _FAN_OUT = 64
+# What a read at a place of its own is taken to cost.
+_SEEK_BYTES = 1024
+
+
+def _rows_of(values: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """`width` values from each start on. Taking each row as one opaque item is several times faster than slicing."""
+    items = np.ndarray(len(values) - width + 1, f"V{width * values.itemsize}", values, strides=values.itemsize)
+    return items[starts].view(values.dtype).reshape(-1, width)
 
 
 class _SpillFile:
@@ -25,6 +32,15 @@ class _SpillFile:
         self.system, self.path = system, path
         self.delete = weakref.finalize(self, system.delete_file, path)
 
+    def read(self, offsets: list[int], shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+        """One array from each offset."""
+        arrays = np.empty((len(offsets), *shape), dtype)
+        with self.system.open_input_file(self.path) as source:
+            for offset, array in zip(offsets, arrays):
+                source.seek(offset)
+                source.readinto(array)
+        return arrays
+
 
 class Chunk:
     """An array that is either in memory or part of a file."""
@@ -36,26 +52,31 @@ class Chunk:
     def read(self) -> np.ndarray:
         if self.file is None:
             return self.array
-        array = np.empty(self.shape, self.dtype)
-        with self.file.system.open_input_file(self.file.path) as source:
-            source.seek(self.offset)
-            source.readinto(array)
-        return array
+        return self.file.read([self.offset], self.shape, self.dtype)[0]
+
+    def read_rows(self, starts: np.ndarray, width: int) -> np.ndarray:
+        """`width` values from each of `starts` on, without reading the rest of a flat array."""
+        if self.file is None:
+            return _rows_of(self.array, starts, width)
+        return self.file.read((self.offset + starts * self.dtype.itemsize).tolist(), (width,), self.dtype)
 
 
 class SpillStore:
     """Holds chunks in up to `memory_bytes` of memory and beyond that in a folder of its own below `parent`.
 
     Only the task attempt that made the store reads it, so a retried task simply starts a new one.
+    `block_size` is the number of tuples that may be worked on at once.
     """
 
     def __init__(self, parent: str, memory_bytes: int):
         self.parent, self.memory_bytes = parent, memory_bytes
+        self.block_size = max(4, min(memory_bytes // 512, 2**16))
         self.spilled_bytes = 0
         self._resident: weakref.WeakSet[Chunk] = weakref.WeakSet()
         self._files: weakref.WeakSet[_SpillFile] = weakref.WeakSet()
         self._charged = 0
         self._system, self._folder = None, None
+        self._open_page, self._open_values = None, None
 
     def __enter__(self) -> SpillStore:
         return self
@@ -69,6 +90,8 @@ class SpillStore:
     def put(self, array: np.ndarray) -> Chunk:
         """Store a copy of `array`."""
         chunk = Chunk(array.copy())
+        if not chunk.n_bytes:
+            return chunk
         self._resident.add(chunk)
         self._charged += chunk.n_bytes
         if self._charged > self.memory_bytes:
@@ -77,6 +100,14 @@ class SpillStore:
                 self._spill()
         return chunk
 
+    def page_rows(self, page: Chunk, starts: np.ndarray, width: int) -> np.ndarray:
+        """Like `Chunk.read_rows`. For many rows the page is read whole, and kept until another one is."""
+        if page is not self._open_page:
+            if len(starts) * _SEEK_BYTES < page.n_bytes:
+                return page.read_rows(starts, width)
+            self._open_page, self._open_values = page, page.read()
+        return _rows_of(self._open_values, starts, width)
+
     def _spill(self) -> None:
         if self._folder is None:
             self._system, parent = fs.FileSystem.from_uri(self.parent)
@@ -98,11 +129,11 @@ class SpillStore:
 class PagedArray:
     """A read-only array, surrounded by zeros, of which one page at a time is in memory.
 
-    A batch of reads is answered in one ascending sweep over the pages that it touches.
+    `rows` is for reads that are few or come in order. Scattered ones go through `joined`.
     """
 
     def __init__(self, store: SpillStore, blocks: Iterable[np.ndarray], dtype: np.dtype):
-        self.dtype = np.dtype(dtype)
+        self._store, self.dtype = store, np.dtype(dtype)
         self._page_size = max(8 * MAX_ROW, store.memory_bytes // 4 // self.dtype.itemsize)
         self._pages: list[Chunk] = []
         waiting, n_waiting = [], 0
@@ -117,18 +148,51 @@ class PagedArray:
                 waiting, n_waiting = [rest], len(rest)
         self.length = len(self._pages) * self._page_size + n_waiting - 3 * MAX_ROW
         self._pages.append(Chunk(np.concatenate(waiting)))
+        self.is_one_page = len(self._pages) == 1
 
     def rows(self, starts: np.ndarray, width: int) -> np.ndarray:
         """The `width` values, at most `MAX_ROW`, from each of `starts` on."""
-        if len(self._pages) == 1:
-            return sliding_window_view(self._pages[0].read(), width)[starts + MAX_ROW]
+        if self.is_one_page:
+            return self._pages[0].read_rows(starts + MAX_ROW, width)
         pages, places = np.divmod(starts + MAX_ROW, self._page_size)
         found = np.empty((len(starts), width), self.dtype)
         order = stable_order(pages)
         for wanted in np.split(order, np.flatnonzero(np.diff(pages[order], prepend=-1)))[1:]:
-            found[wanted] = sliding_window_view(self._pages[pages[wanted[0]]].read(), width)[places[wanted]]
+            found[wanted] = self._store.page_rows(self._pages[pages[wanted[0]]], places[wanted], width)
         return found
 
+    def joined(
+        self, blocks: Iterable[np.ndarray], starts_of: Callable[[np.ndarray], np.ndarray], width: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each block with the `rows` that it asks for, reading every page once for all blocks together.
+
+        The requests are sorted by page and the answers back by request, both through queues.
+        """
+        if self.is_one_page:
+            yield from ((block, self.rows(starts_of(block), width)) for block in blocks)
+            return
+        store, waiting, sizes, n_asked = self._store, deque(), [], 0
+        requests = PriorityQueue(store, np.arange(len(self._pages) + 1) * self._page_size)
+        for block in blocks:
+            starts = starts_of(block)
+            requests.push(np.stack([starts + MAX_ROW, n_asked + np.arange(len(starts))]))
+            waiting.append(store.put(block))
+            sizes.append(len(starts))
+            n_asked += len(starts)
+        if not waiting:
+            return
+
+        answers = PriorityQueue(store, offsets_of(sizes))
+        padded = width + -width % (8 // self.dtype.itemsize)
+        for page, (low, _) in zip(self._pages, requests.ranges()):
+            for starts, numbers in requests.pop(max(sizes)):
+                answers.push(np.vstack([numbers, store.page_rows(page, starts - low, padded).view(np.int64).T]))
+        for low, high in answers.ranges():
+            found = np.empty((high - low, padded), self.dtype)
+            for answered in answers.pop(high - low):
+                found.view(np.int64)[answered[0] - low] = answered[1:].T
+            yield waiting.popleft().read(), found[:, :width]
+
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
         return self.rows(positions, 1)[:, 0].astype(np.int64)
 
@@ -165,13 +229,7 @@ class PriorityQueue:
 
     def pop(self, block_size: int) -> Iterator[np.ndarray]:
         """The tuples of the range being served, as they came, including those pushed in the meantime."""
-        slot = self._slots[0]
-        while slot:
-            parts, size = [], 0
-            while slot and size < block_size:
-                parts.append(slot.popleft().read())
-                size += parts[-1].shape[1]
-            yield np.concatenate(parts, axis=1)
+        return _in_blocks(self._slots[0], block_size)
 
     def drain(self, block_size: int) -> Iterator[np.ndarray]:
         """All tuples in order. Only a range of a single key may be too large for memory."""
@@ -187,5 +245,15 @@ class PriorityQueue:
             edges = range(self._edges[0], self._edges[1], -(-width // _FAN_OUT))
             waiting = self._slots[0]
             self._edges[:1], self._slots[:1] = edges, [deque() for _ in edges]
-            while waiting:
-                self.push_sorted(waiting.popleft().read())
+            for tuples in _in_blocks(waiting, self._store.block_size):
+                self.push(tuples)
+
+
+def _in_blocks(chunks: deque[Chunk], block_size: int) -> Iterator[np.ndarray]:
+    """Empty a slot, joining its chunks until they reach `block_size` tuples."""
+    while chunks:
+        parts, size = [], 0
+        while chunks and size < block_size:
+            parts.append(chunks.popleft().read())
+            size += parts[-1].shape[1]
+        yield np.concatenate(parts, axis=1)

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cellmill.llm import queries, repeats
+from cellmill.llm import queries, repeats, spill
 from cellmill.llm.induced_sort import sorted_suffixes
 from cellmill.llm.repeats import Sharding, remove_repeats
 from cellmill.llm.spill import PagedArray, PriorityQueue, SpillStore
@@ -64,6 +64,31 @@ def test_a_shard_larger_than_memory_is_sorted_on_disk_and_leaves_nothing(tmp_pat
     assert not list(tmp_path.iterdir())
 
 
+@pytest.mark.parametrize("memory_bytes", [4000, 40_000, 2**24])
+def test_long_runs_and_stretches_outlast_the_symbols_that_tuples_carry(tmp_path, memory_bytes):
+    random = np.random.default_rng(1)
+    parts = [b"a" * 70, b"b" * 45, b"ab" * 9, bytes(range(40, 120)), bytes(range(120, 40, -1)), b"c", b"cab"]
+    with SpillStore(str(tmp_path), memory_bytes) as store:
+        assert_sorts(store, b"".join(parts[n] for n in random.integers(len(parts), size=150)), 100)
+
+
+def test_disk_reads_grow_in_step_with_a_shard_of_many_times_the_memory(tmp_path, monkeypatch):
+    n_read, read = [], spill._SpillFile.read
+
+    def counted(*request):
+        arrays = read(*request)
+        n_read[-1] += arrays.nbytes
+        return arrays
+
+    monkeypatch.setattr(spill._SpillFile, "read", counted)
+    data, memory_bytes = np.frombuffer(prose(1, 30_000).encode(), np.uint8), 12_000
+    for size in (4 * memory_bytes, 8 * memory_bytes):
+        n_read.append(0)
+        with SpillStore(str(tmp_path), memory_bytes) as store:
+            assert sum(len(positions) for positions, _ in sorted_suffixes(store, [data[:size]], 100)) == size
+    assert 0 < n_read[1] <= 2.5 * n_read[0]
+
+
 def test_queue_is_stable_across_spills_and_radix_levels(tmp_path):
     tuples = np.stack([np.random.default_rng(0).integers(0, 15_000, 20_000), np.arange(20_000)])
     with SpillStore(str(tmp_path), 50_000) as store:
