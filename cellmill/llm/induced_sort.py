@@ -4,7 +4,8 @@ The scheme is that of Bingmann, Fischer and Osipov, "Inducing Suffix and LCP Arr
 Memory". A *valley* is a suffix that is smaller than both its neighbors in the text. From the valleys
 in order, a scan upwards and a scan downwards place all other suffixes: each suffix that leaves the
 priority queue pushes the one that starts a symbol earlier. The valleys' order comes from the same
-procedure, applied to the at most half as long text of names for the stretches between them.
+procedure, applied to a much shorter text: the stretches between them are cut into pieces of a few
+symbols, which are sorted as packed integers and named by their ranks.
 
 A tuple holds a suffix's first symbol as its key, its position, the length of the prefix that it shares
 with the tuple before it, a trace from which that length is completed between blocks, and its preceding
@@ -21,17 +22,17 @@ from itertools import chain, islice
 
 import numpy as np
 
-from cellmill.llm.batches import offsets_of, stable_order
+from cellmill.llm.batches import offsets_of, owners_of, stable_order
 from cellmill.llm.spill import MAX_ROW, PagedArray, PriorityQueue, SpillStore
 
 # The preceding symbols are packed into the rows from BEFORE on. From its lowest bits up, TRACE holds how
 # often the first symbol repeats, the least common prefix after the inducing tuple in its block, and that block.
 KEY, POSITION, COMMON, TRACE, BEFORE = range(5)
-# While stretches are being named, this row holds the valley at which a tuple's stretch ends.
-ORIGIN = COMMON
 
 _CARRIED_SYMBOLS = 12
+_PIECE_SYMBOLS = 6
 _FIRST_LOOK = 8
+_SAMPLES_PER_BLOCK = 16
 
 
 def sorted_suffixes(
@@ -76,6 +77,33 @@ def _range_minima(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np
     return np.minimum(table.take(rows + first), table.take(rows + last + 1 - (1 << levels))).astype(np.int64)
 
 
+def _range_bounds(quantiles: np.ndarray, low: int, high: int) -> np.ndarray:
+    """Cut keys from `low` to `high` at their quantiles. A key that spans two gets a range of its own."""
+    frequent = quantiles[1:][quantiles[1:] == quantiles[:-1]]
+    return np.unique(np.concatenate([[low, high], quantiles, frequent + 1]))
+
+
+def _sorted_by_row(store: SpillStore, blocks: Iterable[np.ndarray], row: int) -> Iterator[np.ndarray]:
+    """Tuples in stable order of one row, through a queue whose ranges come from a sample of that row."""
+    random, step = np.random.default_rng(0), min(_SAMPLES_PER_BLOCK, store.block_size)
+    waiting, sample = deque(), [np.empty(0, np.int64)]
+    for block in blocks:
+        waiting.append(store.put(np.roll(block, -row, axis=0)))
+        sample.append(block[row, random.random(block.shape[1]) * store.block_size < step])
+    queue = PriorityQueue(store, _range_bounds(np.sort(np.concatenate(sample))[::step], 0, np.iinfo(np.int64).max))
+    while waiting:
+        queue.push(waiting.popleft().read())
+    return (np.roll(block, row, axis=0) for block in queue.drain(store.block_size))
+
+
+def _parts(counts: np.ndarray, block_size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For items of `counts` parts each, every part's item and its number there, in one or more blocks."""
+    offsets = offsets_of(counts)
+    for first in range(0, max(offsets[-1], 1), block_size):
+        owners = owners_of(np.clip(offsets, first, first + block_size))
+        yield owners, first + np.arange(len(owners)) - offsets[owners]
+
+
 def _both_ends(pairs: np.ndarray) -> np.ndarray:
     return pairs[:2].ravel()
 
@@ -106,13 +134,12 @@ class _Level:
         self.common_bits = max_common.bit_length()
         self.common_mask = (1 << self.common_bits) - 1
         self.block_size = _block_size(store, text.length)
-        frequent = quantiles[1:][quantiles[1:] == quantiles[:-1]]
-        self.bounds = np.unique(np.concatenate([[1, self.top], quantiles, frequent + 1]))
+        self.bounds = _range_bounds(quantiles, 1, self.top)
 
     def suffixes(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Positions and common-prefix values in descending order of the suffixes."""
         if self.text.length:
-            for tuples, _ in self._induce(self._turned(self._sorted_valleys(), True), True):
+            for tuples, _ in self._induce(self._turned(self._sorted_valleys())):
                 yield tuples[POSITION], tuples[COMMON]
 
     def preceding(self, positions: np.ndarray) -> np.ndarray:
@@ -138,13 +165,10 @@ class _Level:
                 room = self.text.length - np.maximum(left, right)
                 np.minimum(limit, np.where(equal < _FIRST_LOOK, equal, room), out=limit)
                 unsettled = np.flatnonzero(limit > _FIRST_LOOK)
-                offsets = offsets_of(-((_FIRST_LOOK - limit[unsettled]) // MAX_ROW))
-                firsts = range(0, max(offsets[-1], 1), self.block_size)
-                waiting.append((self.store.put(block), len(firsts)))
-                for first in firsts:
-                    numbers = np.arange(first, min(first + self.block_size, offsets[-1]))
-                    owners = np.searchsorted(offsets, numbers, "right") - 1
-                    pairs, skipped = unsettled[owners], _FIRST_LOOK + MAX_ROW * (numbers - offsets[owners])
+                counts = -((_FIRST_LOOK - limit[unsettled]) // MAX_ROW)
+                waiting.append((self.store.put(block), max(1, -(-counts.sum() // self.block_size))))
+                for owners, numbers in _parts(counts, self.block_size):
+                    pairs, skipped = unsettled[owners], _FIRST_LOOK + MAX_ROW * numbers
                     yield np.stack([left[pairs] + skipped, right[pairs] + skipped, skipped, pairs])
 
         answers = self.text.joined(pieces(), _both_ends, MAX_ROW)
@@ -160,29 +184,25 @@ class _Level:
         """Tuples from their rows POSITION to TRACE, and the symbols up to and including their first."""
         return np.vstack([symbols[:, -1].astype(np.int64), fields, self._packed(symbols[:, :-1])])
 
-    def _tuples_at(self, positions: np.ndarray, origins: np.ndarray) -> np.ndarray:
-        """Tuples for positions that come in text order."""
-        symbols = self.text.rows(positions - self.n_carried, self.n_carried + 1)
-        return self._tuples(np.stack([positions, origins, np.ones_like(positions)]), symbols)
-
     def _valleys(self) -> Iterator[np.ndarray]:
-        """The positions where the text falls and next rises, in text order."""
+        """In text order, the positions where the text falls and next rises, and how far it is level there."""
         places, rises = np.empty(0, np.int64), np.empty(0, bool)
-        for start in range(1, self.text.length, 4 * self.block_size):
-            steps = np.diff(self.text[np.arange(start - 1, min(start + 4 * self.block_size, self.text.length))])
+        for start in range(1, self.text.length, 2 * self.block_size):
+            steps = np.diff(self.text[np.arange(start - 1, min(start + 2 * self.block_size, self.text.length))])
             changes = np.flatnonzero(steps)
             places, rises = np.append(places[-1:], changes + start), np.append(rises[-1:], steps[changes] > 0)
-            yield places[np.flatnonzero(rises[1:] & ~rises[:-1])]
+            found = np.flatnonzero(rises[1:] & ~rises[:-1])
+            yield np.stack([places[found], np.minimum(places[found + 1] - places[found], self.max_common)])
 
-    def _induce(self, valleys: Iterator[np.ndarray], with_common: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _induce(self, valleys: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """All suffixes in descending order, with a mask of those that the downward scan placed."""
-        upwards = _Scan(self, False, with_common)
-        last = np.array([self.text.length - 1])
-        upwards.queue.push(self._tuples_at(last, last + 1))
+        upwards, last = _Scan(self, downwards=False), np.array([self.text.length - 1])
+        symbols = self.text.rows(last - self.n_carried, self.n_carried + 1)
+        upwards.queue.push(self._tuples(np.stack([last, [1], [1]]), symbols))
         placed = (tuples.compress(induced, axis=1) for tuples, induced in upwards.run(valleys))
-        return _Scan(self, True, with_common).run(self._turned(placed, with_common))
+        return _Scan(self, downwards=True).run(self._turned(placed))
 
-    def _turned(self, blocks: Iterator[np.ndarray], with_common: bool) -> Iterator[np.ndarray]:
+    def _turned(self, blocks: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
         """Sorted tuples, stored and replayed for a scan in the opposite direction."""
         stack = [self.store.put(block[:, ::-1]) for block in blocks if block.size]
         common = 0
@@ -190,49 +210,52 @@ class _Level:
             tuples = stack.pop().read()
             tuples[KEY] = self.top - tuples[KEY]
             tuples[TRACE] &= self.common_mask
-            if with_common:
-                common, tuples[COMMON] = tuples[COMMON, -1], _shifted(tuples[COMMON], common)
+            common, tuples[COMMON] = tuples[COMMON, -1], _shifted(tuples[COMMON], common)
             yield tuples
 
-    def _stretches(self, valleys: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
-        """The stretches between valleys in descending order, each to be compared with the one before.
+    def _pieces(self, n_keys: int, per_key: int) -> Iterator[np.ndarray]:
+        """The pieces that start at each valley and every few symbols after it, as rows of keys and then an entry.
 
-        Rows: position, previous position, the length if both have the same, length, repeats of the first symbol.
+        The keys hold the first symbols and, in the last bit, whether the piece ends at a valley. So pieces with
+        equal keys are equally long, and all others are in the order of their suffixes. An entry is the position,
+        followed in the lowest bits by a valley's repeats or else by 0.
         """
-        last_position = last_length = 0
-        for tuples, induced in self._induce(valleys, False):
-            found = np.flatnonzero(induced & ((tuples[BEFORE] & self.mask) > self.top - tuples[KEY]))
-            if found.size:
-                positions = tuples[POSITION, found]
-                lengths = tuples[ORIGIN, found] - positions + 1
-                limit = lengths * (lengths == _shifted(lengths, last_length))
-                yield np.stack([positions, _shifted(positions, last_position), limit, lengths, tuples[TRACE, found]])
-                last_position, last_length = positions[-1], lengths[-1]
+        step, valleys = n_keys * per_key - 1, np.empty((2, 0), np.int64)
+        weights = 2 << self.bits * np.arange(per_key)[::-1]
+        for block in chain(self._valleys(), [[[self.text.length], [0]]]):
+            starts, repeats = valleys = np.hstack([valleys[:, -1:], block])
+            counts = -(-np.diff(starts) // step)
+            for owners, numbers in _parts(counts, self.block_size):
+                positions = starts[owners] + step * numbers
+                symbols = self.text.rows(positions, step + 1).astype(np.int64)
+                keys = (symbols.reshape(-1, per_key) @ weights).reshape(-1, n_keys).T
+                keys[-1] |= (numbers == counts[owners] - 1) & (repeats[owners + 1] > 0)
+                yield np.vstack([*keys, positions << self.common_bits | repeats[owners] * (numbers == 0)])
 
     def _reduce(self) -> tuple[PagedArray, _Level]:
-        """The valleys' positions, with their repeats in the lowest bits, and the text that names their stretches."""
-        by_symbol, n_valleys = PriorityQueue(self.store, self.bounds), 0
-        for positions in self._valleys():
-            by_symbol.push(self._tuples_at(positions, positions))
-            n_valleys += len(positions)
-
-        step, stride = 8 * self.block_size, _block_size(self.store, n_valleys)
-        by_position = PriorityQueue(self.store, np.arange(0, self.text.length + step, step))
+        """The entries of all pieces, and the text that names each piece by its rank."""
+        per_key = min(62 // self.bits, _PIECE_SYMBOLS)
+        n_keys = -(-_PIECE_SYMBOLS // per_key)
+        pieces = self._pieces(n_keys, per_key)
+        for row in reversed(range(n_keys)):
+            pieces = _sorted_by_row(self.store, pieces, row)
+
+        step, stride = 4 * self.block_size, _block_size(self.store, self.text.length // 3)
+        by_position = PriorityQueue(self.store, np.arange(0, self.text.length + step, step) << self.common_bits)
         n_names = n_seen = 0
-        marks = [np.empty(0, np.int64)]
-        for positions, _, common, lengths, repeats in self._compared(self._stretches(by_symbol.drain(self.block_size))):
-            places = n_names + np.cumsum(common < lengths)
-            by_position.push(np.stack([positions, places, positions << self.common_bits | repeats]))
-            marks.append(places[-n_seen % stride :: stride].copy())
-            n_names, n_seen = int(places[-1]), n_seen + len(places)
-
-        named = [self.store.put(block[:0:-1]) for block in by_position.drain(self.block_size)]
-        valley_type = np.min_scalar_type(self.text.length << self.common_bits)
-        valleys = PagedArray(self.store, (chunk.read()[0] for chunk in named), valley_type)
-        names = PagedArray(self.store, (n_names + 1 - chunk.read()[1] for chunk in named), np.min_scalar_type(n_names))
-        quantiles = n_names + 1 - np.concatenate(marks)[::-1]
-        # A name stands for two symbols or more, so half as many need to be counted.
-        return valleys, _Level(self.store, names, n_names, quantiles, (self.max_common + 1) // 2)
+        marks, last = [np.empty(0, np.int64)], np.zeros((n_keys, 1), np.int64)
+        for block in pieces:
+            ranks = n_names + np.cumsum(np.diff(block[:-1], prepend=last).any(axis=0))
+            by_position.push(np.stack([block[-1], ranks]))
+            marks.append(ranks[-n_seen % stride :: stride].copy())
+            n_names, n_seen, last = int(ranks[-1]), n_seen + len(ranks), block[:-1, -1:]
+
+        named = [self.store.put(block) for block in by_position.drain(self.block_size)]
+        entry_type = np.min_scalar_type(self.text.length << self.common_bits)
+        entries = PagedArray(self.store, (chunk.read()[0] for chunk in named), entry_type)
+        names = PagedArray(self.store, (chunk.read()[1] for chunk in named), np.min_scalar_type(n_names))
+        # Two names in a row stand for four symbols or more, so half as many need to be counted.
+        return entries, _Level(self.store, names, n_names, np.concatenate(marks), (self.max_common + 1) // 2)
 
     def _distinct_suffixes(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """`suffixes` for a text in which no symbol repeats: the end of the recursion."""
@@ -245,19 +268,24 @@ class _Level:
 
     def _sorted_valleys(self) -> Iterator[np.ndarray]:
         """The valleys in descending order, with the next level's common prefixes converted from names to symbols."""
-        valleys, reduced = self._reduce()
-        ordered = reduced.suffixes() if reduced.top <= valleys.length else reduced._distinct_suffixes()
+        entries, reduced = self._reduce()
+        ordered = reduced.suffixes() if reduced.top <= entries.length else reduced._distinct_suffixes()
         shared_names = (np.stack([indexes, indexes + n_names]) for indexes, n_names in ordered)
 
         def neighbors() -> Iterator[np.ndarray]:
-            last = self.text.length
-            for _, entries in valleys.joined(shared_names, _both_ends, 1):
-                own, beyond = entries.astype(np.int64).reshape(2, -1)
-                positions = own >> self.common_bits
-                known = np.minimum((beyond >> self.common_bits) - positions, self.max_common)
-                rest = positions + known, _shifted(positions, last) + known, self.max_common - known
-                yield np.stack([*rest, positions, known, own & self.common_mask])
-                last = positions[-1]
+            last, since_last = self.text.length, 0
+            for _, found in entries.joined(shared_names, _both_ends, 1):
+                own, beyond = found.astype(np.int64).reshape(2, -1)
+                valleys = np.flatnonzero(own & self.common_mask)
+                shared = (beyond >> self.common_bits) - (own >> self.common_bits)
+                shared = np.concatenate([[since_last], np.minimum(shared, self.max_common), [self.max_common]])
+                minima = np.minimum.reduceat(shared, np.append(0, valleys + 2))
+                own, known, since_last = own[valleys], minima[:-1], minima[-1]
+                if valleys.size:
+                    positions = own >> self.common_bits
+                    rest = positions + known, _shifted(positions, last) + known, self.max_common - known
+                    yield np.stack([*rest, positions, known, own & self.common_mask])
+                    last = positions[-1]
 
         fields = (
             np.stack([positions, known + further, repeats])
@@ -272,8 +300,8 @@ class _Level:
 class _Scan:
     """One pass of induction. A downward pass mirrors the keys, so that both pop the smallest key first."""
 
-    def __init__(self, level: _Level, downwards: bool, with_common: bool):
-        self.level, self.downwards, self.with_common = level, downwards, with_common
+    def __init__(self, level: _Level, downwards: bool):
+        self.level, self.downwards = level, downwards
         self.queue = PriorityQueue(level.store, level.top + 1 - level.bounds[::-1] if downwards else level.bounds)
         self._unread = level.no_tuples
         self._last_key = self._last_trace = 0
@@ -332,7 +360,7 @@ class _Scan:
         tuples = np.hstack([queued, inner, seeds])
         order = stable_order(tuples[KEY])
         tuples, induced = self._close_seams(tuples.take(order, axis=1)), order < queued.shape[1] + inner.shape[1]
-        if self.with_common and inner.size:
+        if inner.size:
             self._raise_inner(tuples, np.flatnonzero(induced & (order >= queued.shape[1])), ~induced, high)
         return self._place(tuples, high), induced
 
@@ -372,8 +400,7 @@ class _Scan:
         while len(distinct) < len(link):
             distinct, rank = np.unique(rank * len(link) + rank[link] * (link >= 0), return_inverse=True)
             link = np.where(link >= 0, link[link], -1)
-        if self.with_common:
-            inner[COMMON] = 1
+        inner[COMMON] = 1
         return inner.take(stable_order(rank), axis=1)
 
     def _close_seams(self, tuples: np.ndarray) -> np.ndarray:
@@ -382,8 +409,6 @@ class _Scan:
         A key's last induced suffix and its first seed share only repeats of that symbol. For suffixes pushed
         by different blocks, the minimum also takes in the end of the earlier block and the blocks between.
         """
-        if not self.with_common:
-            return tuples
         bits, mask = self.level.common_bits, self.level.common_mask
         common, trace, previous = tuples[COMMON], tuples[TRACE], _shifted(tuples[TRACE], self._last_trace)
         continues = tuples[KEY] == _shifted(tuples[KEY], self._last_key)
@@ -411,16 +436,15 @@ class _Scan:
         chosen = np.flatnonzero((keys >= lowest_pushed) & (keys < level.top))
         chosen = chosen[stable_order(keys[chosen])]
         pushed = self._predecessors(tuples, chosen)
-        if self.with_common:
-            common = np.append(tuples[COMMON], level.max_common)
-            if chosen.size:
-                follows = pushed[KEY] == _shifted(pushed[KEY], 0)
-                lasts = np.flatnonzero(np.append(~follows[1:], True))
-                first = np.append(follows * (_shifted(chosen, 0) + 1), chosen[lasts] + 1)
-                minima = _range_minima(common, first, np.append(chosen, np.full(len(lasts), len(common) - 1)))
-                pushed[COMMON] = np.minimum(minima[: len(chosen)] + 1, level.max_common)
-                pushed[TRACE] |= len(self._block_minima) << 2 * level.common_bits
-                pushed[TRACE, lasts] |= minima[len(chosen) :] << level.common_bits
-            self._block_minima.append(int(common.min()))
-        self.queue.push_sorted(pushed)
+        common = np.append(tuples[COMMON], level.max_common)
+        if chosen.size:
+            follows = pushed[KEY] == _shifted(pushed[KEY], 0)
+            lasts = np.flatnonzero(np.append(~follows[1:], True))
+            first = np.append(follows * (_shifted(chosen, 0) + 1), chosen[lasts] + 1)
+            minima = _range_minima(common, first, np.append(chosen, np.full(len(lasts), len(common) - 1)))
+            pushed[COMMON] = np.minimum(minima[: len(chosen)] + 1, level.max_common)
+            pushed[TRACE] |= len(self._block_minima) << 2 * level.common_bits
+            pushed[TRACE, lasts] |= minima[len(chosen) :] << level.common_bits
+            self.queue.push_sorted(pushed)
+        self._block_minima.append(int(common.min()))
         return tuples
