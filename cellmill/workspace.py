@@ -22,6 +22,8 @@ Result = TypeVar("Result")
 
 _lock = threading.RLock()
 _process_scratch: dict[str, str] = {}
+# Per session, how many steps are within `short_lived_shuffles`, and the setting that the first one found.
+_shuffle_cleanups: dict[SparkSession, tuple[int, str]] = {}
 _step_scratch: contextvars.ContextVar[str | None] = contextvars.ContextVar("step_scratch", default=None)
 
 
@@ -107,14 +109,24 @@ def successive_tables(n_kept: int = 1) -> Iterator[Callable[[DataFrame], DataFra
 
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a query's shuffle files when the query ends, instead of at some later garbage collection."""
+    """Have Spark free a query's shuffle files when the query ends, instead of at some later garbage collection.
+
+    This holds for the whole session. Steps in several threads may overlap; the last to end restores the setting.
+    """
     setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
+    with _lock:
+        n_steps, before = _shuffle_cleanups.get(spark, (0, spark.conf.get(setting)))
+        _shuffle_cleanups[spark] = n_steps + 1, before
+        spark.conf.set(setting, "true")
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        with _lock:
+            n_steps, before = _shuffle_cleanups.pop(spark)
+            if n_steps > 1:
+                _shuffle_cleanups[spark] = n_steps - 1, before
+            else:
+                spark.conf.set(setting, before)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """Where intermediate tables go, and that queries cope with having no rows."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from cellmill.queries import catalog
-from cellmill.workspace import concurrently, materialize, own_scratch, shared_folder
+from cellmill.workspace import concurrently, materialize, own_scratch, shared_folder, short_lived_shuffles
 
 # Between them these pass through every step that measures or collects something before going on.
 STEPWISE = [
@@ -53,3 +54,14 @@ def test_a_cluster_must_name_its_shared_folder():
 @pytest.mark.parametrize("name", STEPWISE)
 def test_empty_tables_give_an_empty_result(spark, empty_data, side_by_side, name):
     assert side_by_side(lambda name: catalog()[name](spark, empty_data).collect()) == []
+
+
+def test_overlapping_steps_free_shuffles_until_the_last_one_ends(spark, configure):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    configure({setting: "false"})
+    with ExitStack() as first:
+        first.enter_context(short_lived_shuffles(spark))
+        with short_lived_shuffles(spark):
+            first.close()
+            assert spark.conf.get(setting) == "true"
+    assert spark.conf.get(setting) == "false"
