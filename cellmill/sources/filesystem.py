@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import contextmanager
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -78,24 +78,16 @@ def latest_version(spark: SparkSession, folder: str) -> str | None:
     return next(reversed(complete_versions(spark, folder)), None)
 
 
-def concatenate(spark: SparkSession, parts: list[str]) -> str:
-    """Join staged files into one, and give its path. Where the file system can, it does so without copying."""
+def append_in_place(spark: SparkSession, parts: list[str]) -> bool:
+    """Join staged files onto the first without copying them. Tells whether the file system could."""
     (system, first), others = _locate(spark, parts[0]), [_locate(spark, part)[1] for part in parts[1:]]
-    if not others:
-        return parts[0]
-    hadoop = spark._jvm.org.apache.hadoop
-    sources = spark.sparkContext._gateway.new_array(hadoop.fs.Path, len(others))
+    sources = spark.sparkContext._gateway.new_array(spark._jvm.org.apache.hadoop.fs.Path, len(others))
     sources[:] = others
     try:
         system.concat(first, sources)
-        return parts[0]
     except UnsupportedOperationException:
-        joined = first.suffix(".joined")
-        with closing(system.create(joined)) as sink:
-            for part in (first, *others):
-                with closing(system.open(part)) as source:
-                    source.transferTo(sink)
-        return joined.toString()
+        return False
+    return True
 
 
 def publish(spark: SparkSession, staged: str, target: str) -> None:
@@ -106,6 +98,12 @@ def publish(spark: SparkSession, staged: str, target: str) -> None:
     if not system.exists(destination) and system.rename(source, destination):
         return
     hadoop = spark._jvm.org.apache.hadoop.fs
+    if system.getUri().getScheme() == "file":
+        # Only this rename keeps the earlier version's checksum from being applied to a file that has none.
+        local = hadoop.LocalFileSystem()
+        local.initialize(system.getUri(), system.getConf())
+        if local.rename(source, destination):
+            return
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE
     hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(source, destination, options)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cellmill.operators.joins import small_table
 from cellmill.sources import filesystem
+from cellmill.sources.assembly import join_parts
 from cellmill.workspace import concurrently, materialize
 
 # Plain CSV that keeps outer spaces and doubles its quotes.
@@ -56,7 +57,7 @@ def write_lines(lines: DataFrame, folder: str, compress: bool = False) -> None:
 
     def publish(name: str) -> None:
         target = f"{folder}/{name}.gz" if compress else f"{folder}/{name}"
-        filesystem.publish(spark, filesystem.concatenate(spark, staged[name]), target)
+        filesystem.publish(spark, joined[name], target)
 
     with filesystem.temporary_folder(spark, folder, "_staging") as staging:
         writer = ordered.drop("line_no").write.partitionBy("piece")
@@ -64,7 +65,8 @@ def write_lines(lines: DataFrame, folder: str, compress: bool = False) -> None:
         staged = defaultdict(list)
         for path in filesystem.find(spark, staging, "files/piece=*/part-*"):
             staged[filesystem.partition_value(path, "piece").rpartition(" ")[0]].append(path)
-        concurrently(spark, publish, staged)
+        joined = join_parts(spark, staged)
+        concurrently(spark, publish, joined)
 
 
 def folder_name(key: str, value: Column | str | None = None) -> Column:

@@ -96,6 +96,16 @@ def test_a_file_written_in_parts_is_joined_in_order(spark, tmp_path, compress):
     assert list(map(int, data.split())) == list(range(600))
 
 
+def test_joined_files_take_the_place_of_earlier_ones_under_any_name(spark, tmp_path):
+    names = ["a b/100%.txt", "dataset=%C3%A9+[1]/big.txt"]
+    paths = spark.range(1).select(F.explode(F.lit(names)).alias("path"))
+    for n_lines in (10, 600, 300):
+        lines = paths.selectExpr("path", f"explode(sequence(0, {n_lines - 1})) AS line_no")
+        write_lines(lines.selectExpr("*", "line_no DIV 50 AS part", "string(line_no) AS content"), str(tmp_path))
+        found = read_lines(spark, str(tmp_path), names).orderBy("path", "line_no").select("path", "content")
+        assert list(map(tuple, found.collect())) == [(name, str(n)) for name in names for n in range(n_lines)]
+
+
 def test_exported_libraries_are_ordinary_matrix_folders(spark, odd_data, tmp_path):
     export_libraries(Inputs(spark, odd_data).raw(), str(tmp_path), compressed=())
     folder = tmp_path / "dataset=blood_core" / "library_id=8"
