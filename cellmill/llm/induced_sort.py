@@ -22,8 +22,8 @@ from itertools import chain, islice
 
 import numpy as np
 
-from cellmill.llm.batches import offsets_of, owners_of, stable_order
-from cellmill.llm.spill import MAX_ROW, PagedArray, PriorityQueue, SpillStore
+from cellmill.llm.batches import offsets_of, owners_of
+from cellmill.llm.spill import MAX_ROW, PagedArray, PriorityQueue, SpillStore, radix_order
 
 # The preceding symbols are packed into the rows from BEFORE on. From its lowest bits up, TRACE holds how
 # often the first symbol repeats, the least common prefix after the inducing tuple in its block, and that block.
@@ -65,6 +65,14 @@ def _shifted(values: np.ndarray, first: int) -> np.ndarray:
     return np.concatenate([[first], values[:-1]])
 
 
+def _dense_ranks(keys: np.ndarray) -> np.ndarray:
+    """For each of one or more keys, the number of distinct smaller ones."""
+    order = radix_order(keys)
+    ordered, ranks = keys.take(order), np.zeros(len(keys), np.int64)
+    ranks[order[1:]] = np.cumsum(ordered[1:] != ordered[:-1])
+    return ranks
+
+
 def _range_minima(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """The minimum of `values` over each closed range, from a sparse table."""
     levels = np.frexp((last - first + 1).astype(np.float32))[1].astype(np.int64) - 1
@@ -358,7 +366,7 @@ class _Scan:
         is_seed = np.arange(known.shape[1]) >= queued.shape[1]
         inner = self._induced_within(known, is_seed, high)
         tuples = np.hstack([queued, inner, seeds])
-        order = stable_order(tuples[KEY])
+        order = radix_order(tuples[KEY])
         tuples, induced = self._close_seams(tuples.take(order, axis=1)), order < queued.shape[1] + inner.shape[1]
         if inner.size:
             self._raise_inner(tuples, np.flatnonzero(induced & (order >= queued.shape[1])), ~induced, high)
@@ -368,7 +376,7 @@ class _Scan:
         """Find the common prefixes of tuples induced within their own block. They build on each other, from 1 up."""
         keys, common = self._preceding_keys(tuples), tuples[COMMON]
         sources = np.flatnonzero((keys < high) & (keys >= tuples[KEY] + is_seed))
-        sources = sources[stable_order(keys[sources])]
+        sources = sources[radix_order(keys[sources])]
         pairs = np.flatnonzero((np.diff(keys[sources]) == 0) & (np.diff(tuples[KEY, sources]) == 0))
         targets, first, last = inner[pairs + 1], sources[pairs] + 1, sources[pairs + 1]
         while targets.size:
@@ -395,13 +403,12 @@ class _Scan:
             successors.append((3 * layer[KEY, chosen] + 1) * len(is_seed))
             n_earlier += layer.shape[1]
         inner, link = np.hstack(layers), np.concatenate(links)
-        rank = np.unique(np.concatenate(successors), return_inverse=True)[1]
-        distinct, rank = np.unique(inner[KEY] * len(link) + rank, return_inverse=True)
-        while len(distinct) < len(link):
-            distinct, rank = np.unique(rank * len(link) + rank[link] * (link >= 0), return_inverse=True)
+        rank = _dense_ranks(inner[KEY] * len(link) + _dense_ranks(np.concatenate(successors)))
+        while rank.max() < len(link) - 1:
+            rank = _dense_ranks(rank * len(link) + rank[link] * (link >= 0))
             link = np.where(link >= 0, link[link], -1)
         inner[COMMON] = 1
-        return inner.take(stable_order(rank), axis=1)
+        return inner.take(radix_order(rank), axis=1)
 
     def _close_seams(self, tuples: np.ndarray) -> np.ndarray:
         """Complete the common prefixes of a sorted block where neighbors were not pushed together.
@@ -434,7 +441,7 @@ class _Scan:
         """
         level, keys = self.level, self._preceding_keys(tuples)
         chosen = np.flatnonzero((keys >= lowest_pushed) & (keys < level.top))
-        chosen = chosen[stable_order(keys[chosen])]
+        chosen = chosen[radix_order(keys[chosen])]
         pushed = self._predecessors(tuples, chosen)
         common = np.append(tuples[COMMON], level.max_common)
         if chosen.size:

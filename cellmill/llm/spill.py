@@ -11,7 +11,7 @@ from itertools import chain
 import numpy as np
 from pyarrow import fs
 
-from cellmill.llm.batches import offsets_of, stable_order
+from cellmill.llm.batches import offsets_of
 
 MAX_ROW = 32
 _FAN_OUT = 64
@@ -19,8 +19,25 @@ _FAN_OUT = 64
 _SEEK_BYTES = 1024
 
 
+def radix_order(keys: np.ndarray) -> np.ndarray:
+    """A stable argsort of non-negative integers, in one counting pass for every 16 bits of their spread.
+
+    The keys of a block mostly lie close together, so this beats comparison sorts, above all without wide vector units.
+    """
+    if not keys.size:
+        return np.empty(0, np.int64)
+    keys = keys - keys.min()
+    n_bits = int(keys.max()).bit_length()
+    order = keys.astype(np.uint8 if n_bits <= 8 else np.uint16).argsort(kind="stable")
+    for shift in range(16, n_bits, 16):
+        order = order.take((keys >> shift).astype(np.uint16).take(order).argsort(kind="stable"))
+    return order
+
+
 def _rows_of(values: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     """`width` values from each start on. Taking each row as one opaque item is several times faster than slicing."""
+    if width == 1:
+        return values.take(starts)[:, None]
     items = np.ndarray(len(values) - width + 1, f"V{width * values.itemsize}", values, strides=values.itemsize)
     return items[starts].view(values.dtype).reshape(-1, width)
 
@@ -156,7 +173,7 @@ class PagedArray:
             return self._pages[0].read_rows(starts + MAX_ROW, width)
         pages, places = np.divmod(starts + MAX_ROW, self._page_size)
         found = np.empty((len(starts), width), self.dtype)
-        order = stable_order(pages)
+        order = radix_order(pages)
         for wanted in np.split(order, np.flatnonzero(np.diff(pages[order], prepend=-1)))[1:]:
             found[wanted] = self._store.page_rows(self._pages[pages[wanted[0]]], places[wanted], width)
         return found
@@ -212,12 +229,12 @@ class PriorityQueue:
 
     def push(self, tuples: np.ndarray) -> None:
         """Add tuples whose keys are not below the range being served."""
-        self.push_sorted(tuples.take(stable_order(tuples[0]), axis=1))
+        self.push_sorted(tuples.take(radix_order(tuples[0]), axis=1))
 
     def push_sorted(self, tuples: np.ndarray) -> None:
         """Like `push`, for tuples that are in order already."""
         cuts = np.searchsorted(tuples[0], self._bounds[self._edges])
-        for slot in np.flatnonzero(np.diff(cuts)):
+        for slot in np.flatnonzero(cuts[1:] > cuts[:-1]).tolist():
             self._slots[slot].append(self._store.put(tuples[:, cuts[slot] : cuts[slot + 1]]))
 
     def ranges(self) -> Iterator[tuple[int, int]]:
@@ -238,7 +255,7 @@ class PriorityQueue:
                 yield from self.pop(block_size)
             elif parts := list(self.pop(block_size)):
                 tuples = np.concatenate(parts, axis=1)
-                yield tuples.take(stable_order(tuples[0]), axis=1)
+                yield tuples.take(radix_order(tuples[0]), axis=1)
 
     def _spread_first_slot(self) -> None:
         while (width := self._edges[1] - self._edges[0]) > 1:
@@ -256,4 +273,4 @@ def _in_blocks(chunks: deque[Chunk], block_size: int) -> Iterator[np.ndarray]:
         while chunks and size < block_size:
             parts.append(chunks.popleft().read())
             size += parts[-1].shape[1]
-        yield np.concatenate(parts, axis=1)
+        yield parts[0] if len(parts) == 1 else np.concatenate(parts, axis=1)

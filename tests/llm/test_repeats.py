@@ -56,6 +56,11 @@ def test_suffixes_and_common_prefixes_are_exact(tmp_path_factory, parts, copies,
         assert_sorts(store, b"".join(parts) * copies, max_common)
 
 
+@given(st.lists(st.integers(0, 3) | st.integers(250, 260) | st.integers(0, 2**17) | st.integers(0, 2**63 - 1)))
+def test_radix_order_is_a_stable_sort(keys):
+    assert spill.radix_order(np.array(keys, np.int64)).tolist() == sorted(range(len(keys)), key=keys.__getitem__)
+
+
 def test_a_shard_larger_than_memory_is_sorted_on_disk_and_leaves_nothing(tmp_path):
     data = (prose(1, 1400) + prose(2, 500) + prose(1, 900)).encode()
     with SpillStore(tmp_path.as_uri(), 16_000) as store:
