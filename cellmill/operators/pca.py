@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellmill.errors import DataError
 from cellmill.functions.vectors import (
     chunks_by_key,
     densify,
@@ -90,7 +91,7 @@ def _lanczos(width: int, n_components: int, tolerance: float) -> Fit[Axes | None
         if k < 1:
             return None
         if not np.isfinite(squares):
-            raise ValueError("Principal components need finite values.")
+            raise DataError("Principal components need finite values.")
         mean = sums / n
         basis = np.hstack([basis, directions])
         image = np.hstack([image, (product - np.outer(sums, mean @ directions)) / (n - 1)])

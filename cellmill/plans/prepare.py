@@ -12,14 +12,13 @@ Output folder:
 from __future__ import annotations
 
 import logging
-import re
 from collections.abc import Collection
 from dataclasses import dataclass, replace
 
-from pyspark.errors import ArithmeticException, NumberFormatException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellmill.errors import is_data_error
 from cellmill.operators.counts import MatrixIndex
 from cellmill.operators.filters import filter_quality
 from cellmill.operators.graph import edge_weights, neighborhoods
@@ -78,13 +77,6 @@ def availability(tables: Tables, approach: str = BOTH) -> DataFrame:
     return listed.join(with_data.withColumn("is_available", F.lit(True)), ["dataset", "approach"], "left").fillna(False)
 
 
-def _is_data_error(error: Exception) -> bool:
-    """Whether the rows are at fault, so that other datasets can succeed, and not the cluster or its storage."""
-    kinds = ValueError, ArithmeticError, ArithmeticException, NumberFormatException
-    in_a_task = "ValueError|ArithmeticError|LinAlgError|CANNOT_READ_FILE_FOOTER|PARQUET_COLUMN_DATA_TYPE_MISMATCH"
-    return isinstance(error, kinds) or bool(re.search(in_a_task, str(error)))
-
-
 def preprocess(raw: CellMatrix, settings: Settings = DEFAULTS) -> CellMatrix:
     """Filter and log-normalize labeled raw counts, and flag the variable genes."""
     return flag_variable_genes(log_normalize(filter_quality(raw, settings), settings), settings)
@@ -203,7 +195,7 @@ class Preparation:
                 self.process(approach, datasets)
             return []
         except Exception as error:
-            if not _is_data_error(error):
+            if not is_data_error(error):
                 raise
             log.exception("Preparing %s failed.", ", ".join(datasets))
             if len(datasets) == 1:
