@@ -2,7 +2,8 @@
 
 The symbols of all distinct words of a batch lie in one flat array. In each round, every word merges
 all occurrences of its lowest-ranked pair; ranks are found by binary search over sorted pair keys.
-Words that have nothing left to merge leave the array.
+Words that have nothing left to merge leave the array. In a very long word, a pair also merges if none
+within a token's length of it has a lower rank, so the number of rounds hardly grows with the word.
 
 This reads two kinds of byte-level `tokenizers` files, and gives the ids that that library gives: those
 that lower-case, drop white space and mark word ends, and lossless ones, in which a word keeps the space
@@ -75,11 +76,15 @@ def _word_and_marks(chunks: pa.StringArray) -> pa.ListArray:
 
 @dataclass(frozen=True)
 class Merges:
-    """The merge table: the pair with the n-th of the sorted `keys` has `ranks[n]` and becomes `results[rank]`."""
+    """The merge table: the pair with the n-th of the sorted `keys` has `ranks[n]` and becomes `results[rank]`.
+
+    No token is made of more than `reach` symbols.
+    """
 
     keys: np.ndarray
     ranks: np.ndarray
     results: np.ndarray
+    reach: int
 
     @classmethod
     def of(cls, merges: list[list[str] | str], ids: dict[str, int]) -> Merges:
@@ -90,13 +95,21 @@ class Merges:
         if (np.maximum(made_at[left], made_at[right]) >= ranks).any():
             raise UnsupportedTokenizer("A merge comes before one that makes its parts, so merges cannot be batched.")
         order = np.argsort(keys := left << 32 | right)
-        return cls(keys[order], ranks[order], results)
+        return cls(keys[order], ranks[order], results, max(map(len, ids)))
 
     def _ranks_at(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         keys = symbols[places] << 32 | symbols.take(places + 1, mode="clip")
         found = np.searchsorted(self.keys[:-1], keys)
         return np.where(self.keys[found] == keys, self.ranks[found], _NO_MERGE)
 
+    def _lowest_nearby(self, ranks: np.ndarray) -> np.ndarray:
+        """The lowest rank within at least `reach` places of each.
+
+        A pair that has it is sure to merge: any token that took one of its symbols first would start from a lower one.
+        """
+        blocks = np.pad(np.minimum.reduceat(ranks, np.arange(0, len(ranks), self.reach)), 1, "edge")
+        return np.repeat(np.minimum.reduce([blocks[:-2], blocks[1:-1], blocks[2:]]), self.reach)[: len(ranks)]
+
     def apply(self, symbols: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
         """Merge each word, `symbols[offsets[i]:offsets[i + 1]]`, as far as it goes."""
         symbols = np.insert(symbols.astype(np.int64), offsets[1:], -1)
@@ -106,10 +119,12 @@ class Merges:
             sizes = np.diff(np.flatnonzero(symbols < 0), prepend=-1)
             lowest = np.repeat(np.minimum.reduceat(ranks, offsets_of(sizes)[:-1]), sizes)
             stays = lowest < _NO_MERGE
+            if sizes.max() > 4 * self.reach:
+                lowest = np.minimum(np.maximum(lowest, self._lowest_nearby(ranks)), _NO_MERGE - 1)
             merged = np.flatnonzero(stays & (ranks == lowest))
-            # In a run of equal symbols, every other pair merges, from the left.
+            # In a run of equal symbols, every other pair merges, from the left; none does before the run's first.
             run_starts = np.maximum.accumulate(merged * (np.diff(merged, prepend=-2) > 1))
-            merged = merged[(merged - run_starts) % 2 == 0]
+            merged = merged[((merged - run_starts) % 2 == 0) & (ranks[run_starts - 1] != ranks[merged])]
             symbols[merged] = tokens[homes[merged]] = self.results[ranks[merged]]
             tokens[homes[merged + 1]], stays[merged + 1] = -2, False
             ranks[merged] = ranks[merged - 1] = -1

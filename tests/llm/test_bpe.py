@@ -1,6 +1,8 @@
 """Encoding and decoding against the tokenizers library."""
 
 import hashlib
+import random
+import string
 import struct
 
 import pyarrow as pa
@@ -53,6 +55,26 @@ def test_every_latin_character_in_context(codec, by_library):
     assert_like_library(codec, by_library, ["a{0}b {0}{0}! '{0} {0} 1{0}".format(chr(code)) for code in range(0x400)])
 
 
+@pytest.mark.parametrize("parts", [["a", "aa", "a" * 333, "o" * 90, "ha" * 70, "n", "the"], ["-" * 700, "=" * 99, *"-.!"]])
+def test_long_words_with_runs_of_one_symbol(codec, by_library, parts):
+    draw = random.Random(0)
+    assert_like_library(codec, by_library, ["".join(draw.choices(parts, k=n)) for n in range(1, 120)])
+
+
+def test_rounds_hardly_grow_with_the_length_of_a_word(codec, by_library, monkeypatch):
+    ranks_at, rounds = Merges._ranks_at, []
+
+    def counted(*arguments):
+        rounds[-1] += 1
+        return ranks_at(*arguments)
+
+    monkeypatch.setattr(Merges, "_ranks_at", counted)
+    for size in (2_000, 100_000):
+        rounds.append(0)
+        assert_like_library(codec, by_library, ["".join(random.Random(1).choices(string.ascii_lowercase, k=size))])
+    assert rounds[1] < 1.5 * rounds[0]
+
+
 def test_odd_rows_and_clashing_columns(spark, codec, by_library):
     rows = [(None, text) for text in [*ODD_TEXTS * 2, prose(1, 30_000), prose(2, 3000).replace(" ", "")]]
     docs = documents(spark, rows).withColumn("token_ids", F.lit("old"))
