@@ -9,8 +9,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellmill.workspace import materialize
+
 LAST_ID = 2**63 - 1
 HOT_KEYS = 10_000
+SIEVE_WORDS = 1_000_000
 
 
 def private_name(purpose: str) -> str:
@@ -54,6 +57,29 @@ def look_up(rows: DataFrame, key: Column, table: DataFrame, name: str, n_hot: in
     )
 
 
+def sift(rows: DataFrame, key: Column, wanted: DataFrame, n_words: int = SIEVE_WORDS) -> tuple[DataFrame, DataFrame]:
+    """Part rows without a shuffle: those whose key may be a `key` of `wanted`, and those whose key is surely not.
+
+    The wanted keys set bits in a map of `n_words` longs, which is all that is broadcast. If they set more than
+    half, the map would not repay reading the rows for each part, and the first part gets them all.
+    """
+
+    def place_of(value: Column) -> tuple[Column, Column]:
+        hashed = F.xxhash64(value)
+        return F.pmod(F.shiftright(hashed, 6), F.lit(n_words)), hashed.bitwiseAND(63).cast("int")
+
+    number, bits = private_name("number"), private_name("bits")
+    word, bit = place_of(F.col("key"))
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    sieve = materialize(wanted.groupBy(word.alias(number)).agg(F.bit_or(mask).alias(bits)))
+    if (sieve.agg(F.sum(F.bit_count(bits))).first()[0] or 0) > 32 * n_words:
+        return rows, rows.where(F.lit(False))
+    word, bit = place_of(key)
+    marked = rows.join(F.broadcast(sieve), word == F.col(number), "left")
+    is_set = F.bit_get(F.coalesce(bits, F.lit(0)), bit) == 1
+    return marked.where(is_set).drop(number, bits), marked.where(~is_set).drop(number, bits)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once per row, even where `body` uses it inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

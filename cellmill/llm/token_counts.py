@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from cellmill.llm.batches import batch_udf, bounded_ranges, sizes_of
 from cellmill.llm.bpe import BytePairCodec, UnsupportedTokenizer
-from cellmill.llm.frames import look_up
+from cellmill.llm.frames import look_up, sift
+from cellmill.operators import joins
 from cellmill.operators.joins import broadcast_if_small, small_table
 from cellmill.sources import filesystem
 from cellmill.workspace import materialize, short_lived
@@ -126,6 +127,8 @@ class TokenCountCache:
         texts = docs.select(self._digest().alias("digest"), self.counter.normalized("text").alias("text"))
         with short_lived(wanted.select("digest").join(self._hits(wanted), "digest", "left_anti")) as misses:
             n_misses = misses.count()
+            if n_misses > joins.BROADCAST_LIMIT:
+                texts, _ = sift(texts, F.col("digest"), misses.toDF("key"))
             if n_misses:
                 # Spark applies a broadcast filter before the shuffle, so a warm cache moves hardly any text.
                 new = texts.dropDuplicates(["digest"]).join(broadcast_if_small(misses, n_misses), "digest", "left_semi")

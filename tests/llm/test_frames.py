@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cellmill.llm.frames import look_up
+from cellmill.llm.frames import look_up, sift
 from cellmill.operators.joins import small_table
 from tests.llm.corpus import in_order, values
 
@@ -25,3 +25,13 @@ def test_look_up_spreads_a_key_that_holds_a_third_of_the_rows(spark, configure):
     found = look_up(rows, F.col("key"), table, "value", n_hot=5).withColumn("task", F.spark_partition_id())
     sizes = [n for _, n in found.groupBy("task").agg(F.count_if(F.col("value") == F.col("key") + 1)).collect()]
     assert sum(sizes) == 24_000 and max(sizes) < 3_000
+
+
+@pytest.mark.parametrize(("n_wanted", "n_words", "most_doubtful"), [(0, 100, 0), (100, 100, 170), (100, 1, 2001)])
+def test_sifting_loses_no_row_and_clears_no_wanted_key(spark, n_wanted, n_words, most_doubtful):
+    keys = [None, *range(2000)]
+    rows = small_table(spark, [(key, "own") for key in keys], "id long, key string")
+    wanted = small_table(spark, [(key,) for key in 2 * keys[:n_wanted]], "key long")
+    doubtful, safe = map(values, sift(rows, F.col("id"), wanted, n_words))
+    assert in_order(doubtful + safe) == values(rows)
+    assert {key for key, _ in doubtful} >= set(keys[:n_wanted]) and len(doubtful) <= most_doubtful
