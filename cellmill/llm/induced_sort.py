@@ -57,7 +57,7 @@ def sorted_suffixes(
 
 def _block_size(store: SpillStore, length: int) -> int:
     """A small share of the text, so that few suffixes are induced from within their own block."""
-    return min(max(length // 24, 8192), store.block_size)
+    return min(max(length // 10, 8192), store.block_size)
 
 
 def _shifted(values: np.ndarray, first: int) -> np.ndarray:
@@ -75,7 +75,8 @@ def _dense_ranks(keys: np.ndarray) -> np.ndarray:
 
 def _range_minima(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """The minimum of `values` over each closed range, from a sparse table."""
-    levels = np.frexp((last - first + 1).astype(np.float32))[1].astype(np.int64) - 1
+    # A range's level is the exponent of its length as a double.
+    levels = ((last - first + 1.0).view(np.int64) >> 52) - 1023
     table = np.empty((levels.max(initial=0) + 1, len(values)), np.min_scalar_type(values.max()))
     table[0] = values
     for level in range(1, len(table)):
@@ -97,7 +98,7 @@ def _sorted_by_row(store: SpillStore, blocks: Iterable[np.ndarray], row: int) ->
     waiting, sample = deque(), [np.empty(0, np.int64)]
     for block in blocks:
         waiting.append(store.put(np.roll(block, -row, axis=0)))
-        sample.append(block[row, random.random(block.shape[1]) * store.block_size < step])
+        sample.append(random.choice(block[row], random.binomial(block.shape[1], step / store.block_size), False))
     queue = PriorityQueue(store, _range_bounds(np.sort(np.concatenate(sample))[::step], 0, np.iinfo(np.int64).max))
     while waiting:
         queue.push(waiting.popleft().read())
@@ -156,9 +157,15 @@ class _Level:
 
     def _packed(self, symbols: np.ndarray) -> np.ndarray:
         """Preceding symbols as rows of integers, the nearest in the lowest bits of the first."""
-        groups = symbols.astype(np.int64).reshape(-1, self.symbols_per_row)
-        packed = groups @ (1 << self.bits * np.arange(self.symbols_per_row)[::-1])
-        return packed.reshape(-1, self.before_rows).T[::-1]
+        return self._digits_joined(symbols, self.symbols_per_row)[::-1]
+
+    def _digits_joined(self, symbols: np.ndarray, n_digits: int) -> np.ndarray:
+        """A row of integers for every `n_digits` columns of symbols, the first in the highest bits."""
+        joined = np.zeros((symbols.shape[1] // n_digits, len(symbols)), np.int64)
+        for place in range(n_digits):
+            joined <<= self.bits
+            joined |= symbols.T[place::n_digits]
+        return joined
 
     def _compared(self, blocks: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
         """In blocks with the rows (left, right, limit, ...), lower each limit to the common prefix at those positions.
@@ -229,14 +236,12 @@ class _Level:
         followed in the lowest bits by a valley's repeats or else by 0.
         """
         step, valleys = n_keys * per_key - 1, np.empty((2, 0), np.int64)
-        weights = 2 << self.bits * np.arange(per_key)[::-1]
         for block in chain(self._valleys(), [[[self.text.length], [0]]]):
             starts, repeats = valleys = np.hstack([valleys[:, -1:], block])
             counts = -(-np.diff(starts) // step)
             for owners, numbers in _parts(counts, self.block_size):
                 positions = starts[owners] + step * numbers
-                symbols = self.text.rows(positions, step + 1).astype(np.int64)
-                keys = (symbols.reshape(-1, per_key) @ weights).reshape(-1, n_keys).T
+                keys = self._digits_joined(self.text.rows(positions, step + 1), per_key) << 1
                 keys[-1] |= (numbers == counts[owners] - 1) & (repeats[owners + 1] > 0)
                 yield np.vstack([*keys, positions << self.common_bits | repeats[owners] * (numbers == 0)])
 

@@ -4,7 +4,7 @@ A *window* is a string of `min_length` bytes within a document. The corpus is cu
 that equal windows always meet in one shard, and each shard's suffix array then shows which of them
 came first.
 
-What decides the shard is a window's *anchor*, the shorter substring of it with the lowest hash.
+What decides the shard is a window's *anchor*, a shorter substring that is chosen by hashes of its content.
 Equal windows have equal anchors, so a window whose anchor occurs once in the corpus is unique and
 needs no sorting. Hashes only route text: a collision costs work and never changes the result.
 
@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellmill.llm.batches import bounded_ranges, flat_bytes, offsets_of, ranges, sizes_of
+from cellmill.llm.batches import bounded_ranges, flat_bytes, mix, offsets_of, ranges, sizes_of
 from cellmill.llm.frames import HOT_KEYS, document_key, let, one_per_key, private_name
 from cellmill.llm.induced_sort import sorted_suffixes
 from cellmill.llm.spill import PagedArray, PriorityQueue, SpillStore
@@ -41,6 +41,7 @@ _SPANS = "doc long, variant long, start long, end long, data binary"
 _PASSAGE_WINDOWS = 2**16
 _HOT_STRETCH_LENGTHS = 8
 _SLICE_BYTES = 2**16
+_MIN_SEED = 8
 _HASH_BASE = 0x9E3779B97F4A7C15
 
 
@@ -101,7 +102,7 @@ def _passages(docs: DataFrame, length: int) -> DataFrame:
 def _repeated_spans(passages: DataFrame, length: int, sharding: Sharding) -> DataFrame:
     """Spans, possibly overlapping, that together cover the repeated windows. All come from suffix arrays."""
     routed, repeated = [], []
-    for anchor_length in sorted({max(1, length // 3), max(1, length * 5 // 6), length}):
+    for anchor_length in sorted({max(1, length * 11 // 20), max(1, length * 5 // 6), length}):
         candidates = _candidates(passages, length, anchor_length, sharding.max_occurrences)
         routed.append(candidates.where(~F.col("is_hot")))
         hot = candidates.where("is_hot")
@@ -164,15 +165,16 @@ def _candidates(passages: DataFrame, length: int, anchor_length: int, max_occurr
     along = Window.partitionBy(*_PLACE).orderBy("first")
     hot_windows = 1 if anchor_length == length else _HOT_STRETCH_LENGTHS * length
     company = F.when(F.col("is_hot"), F.floor(F.col("first") / hot_windows)).otherwise(F.col("home"))
+    end = F.col("first") + F.col("n_windows")
+    # The runs of a repeated row come several times, and each copy continues the one before.
     continues = (
-        (F.lag(F.col("first") + F.col("n_windows")).over(along) == F.col("first"))
+        (F.lag(end).over(along) >= F.col("first"))
         & (F.lag("is_hot").over(along) == F.col("is_hot"))
         & (F.lag(company).over(along) == company)
     )
-    size = (F.sum("n_windows") + length - 1).cast("int")
+    size = (F.max(end) - F.min("first") + length - 1).cast("int")
     stretches = (
         _recurring_runs(passages, length, anchor_length, max_occurrences)
-        .distinct()
         .withColumn("opens", F.when(continues, 0).otherwise(1))
         .withColumn("stretch", F.sum("opens").over(along))
         .groupBy(*_PLACE, "stretch", "is_hot")
@@ -210,22 +212,33 @@ def _substring_hashes(data: np.ndarray, size: int) -> np.ndarray:
 
 
 def _find_anchors(batches: Iterator[pa.RecordBatch], length: int, anchor_length: int) -> Iterator[pa.RecordBatch]:
-    """One row for each run of consecutive windows that choose the same anchor; the leftmost wins a tie."""
-    n_choices = length - anchor_length + 1
+    """One row for each run of consecutive windows that choose the same anchor.
+
+    Anchors are mod-minimizers (Groot Koerkamp and Pibiri, 2024): the place of the window's short *seed* with the
+    lowest hash, the leftmost in a tie, is taken modulo the number of places that an anchor can have. Long anchors
+    then change far less often along a text than if their own hashes chose them.
+    """
+    n_places, shortest = length - anchor_length + 1, min(_MIN_SEED, anchor_length)
+    seed_length = shortest + (anchor_length - shortest) % n_places
+    n_seeds = length - seed_length + 1
+    anchor_places = np.arange(n_seeds) % n_places
     for batch in _slices(batches, _SLICE_BYTES):
         data, offsets = flat_bytes(batch["data"])
-        hashes = _substring_hashes(data, anchor_length)
+        hashes = _substring_hashes(data, seed_length)
         lowest = hashes & np.uint64(0xFFFFFFFF00000000) | np.arange(len(hashes), dtype=np.uint64)
         covered = 1
-        while step := min(covered, n_choices - covered):
+        while step := min(covered, n_seeds - covered):
             lowest = np.minimum(lowest[:-step], lowest[step:])
             covered += step
         windows = ranges(offsets[:-1], np.diff(offsets) - length + 1)
-        chosen = lowest.astype(np.uint32)[windows]
+        chosen = windows + anchor_places.take(lowest.astype(np.uint32).take(windows) - windows)
         opens = np.flatnonzero(np.append(True, chosen[1:] != chosen[:-1]))
         rows = np.searchsorted(offsets, windows[opens], "right") - 1
+        chosen, anchors = chosen[opens], np.zeros(len(opens), np.uint64)
+        for place in [*range(0, anchor_length - seed_length, seed_length), anchor_length - seed_length]:
+            anchors = mix(anchors + hashes.take(chosen + place))
         runs = {
-            "anchor": hashes[chosen[opens]].view(np.int64),
+            "anchor": anchors.view(np.int64),
             "first": (windows[opens] - offsets[rows]).astype(np.int32),
             "n_windows": np.diff(opens, append=len(windows)).astype(np.int32),
         }
@@ -257,14 +270,14 @@ def _search_shard(
         starts_window = PagedArray(store, (_window_starts(chunk.read(), length) for chunk, *_ in directory), np.uint8)
         repeats = PriorityQueue(store, np.cumsum([0, *(size for _, size, _ in directory)]))
         for positions in _later_occurrences(suffixes, starts_window, length):
-            repeats.push_sorted(np.sort(positions)[None])
+            repeats.push(positions[None])
         for (low, _), (chunk, size, text) in zip(repeats.ranges(), directory):
-            places = chunk.read()
-            is_earliest = _window_starts(places, length)
+            places, is_repeat = chunk.read(), np.zeros(size, bool)
             for (positions,) in repeats.pop(size):
-                is_earliest[positions - low] = False
-                yield _spans_at(np.sort(positions) - low, places, length)
+                is_repeat[positions - low] = True
+            yield _spans_at(np.flatnonzero(is_repeat), places, length)
             if with_earliest:
+                is_earliest = _window_starts(places, length) & ~is_repeat
                 yield _spans_at(np.flatnonzero(is_earliest), places, length, text.read())
 
 
@@ -281,7 +294,7 @@ def _later_occurrences(
     open_run = np.empty(0, np.int64)
     for (positions, common), is_whole in starts_window.joined(map(np.stack, suffixes), lambda block: block[0], 1):
         numbers = np.cumsum(common < length)
-        whole = np.flatnonzero(is_whole)
+        whole = np.flatnonzero(is_whole.view(bool))
         positions, runs = np.append(open_run, positions[whole]), np.append(0 * open_run, numbers[whole])
         opens = np.flatnonzero(np.diff(runs, prepend=-1))
         earliest = np.minimum.reduceat(positions, opens)

@@ -28,9 +28,13 @@ def radix_order(keys: np.ndarray) -> np.ndarray:
         return np.empty(0, np.int64)
     keys = keys - keys.min()
     n_bits = int(keys.max()).bit_length()
-    order = keys.astype(np.uint8 if n_bits <= 8 else np.uint16).argsort(kind="stable")
+
+    def digits(shift: int) -> np.ndarray:
+        return (keys >> shift if shift else keys).astype(np.uint8 if n_bits - shift <= 8 else np.uint16)
+
+    order = digits(0).argsort(kind="stable")
     for shift in range(16, n_bits, 16):
-        order = order.take((keys >> shift).astype(np.uint16).take(order).argsort(kind="stable"))
+        order = order.take(digits(shift).take(order).argsort(kind="stable"))
     return order
 
 
@@ -255,7 +259,8 @@ class PriorityQueue:
                 yield from self.pop(block_size)
             elif parts := list(self.pop(block_size)):
                 tuples = np.concatenate(parts, axis=1)
-                yield tuples.take(radix_order(tuples[0]), axis=1)
+                # Each push left a sorted run, and this sort merges such runs.
+                yield tuples.take(tuples[0].argsort(kind="stable"), axis=1)
 
     def _spread_first_slot(self) -> None:
         while (width := self._edges[1] - self._edges[0]) > 1:

@@ -5,6 +5,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -61,6 +62,17 @@ def test_radix_order_is_a_stable_sort(keys):
     assert spill.radix_order(np.array(keys, np.int64)).tolist() == sorted(range(len(keys)), key=keys.__getitem__)
 
 
+@pytest.mark.parametrize(("anchor_length", "most_per_window"), [(1, 0.3), (55, 0.036), (83, 0.075), (100, 1)])
+def test_equal_windows_choose_equal_anchors_and_few_of_them(anchor_length, most_per_window):
+    texts = [prose(1, 2000).encode(), (prose(2, 77) + prose(1, 1500)).encode()]
+    batch = pa.record_batch({"doc": [0, 1], "variant": [0, 0], "start": [0, 0], "data": texts})
+    runs = pa.Table.from_batches(repeats._find_anchors(iter([batch]), 100, anchor_length)).to_pylist()
+    windows = [(run["doc"], run["first"] + n, run["anchor"]) for run in runs for n in range(run["n_windows"])]
+    assert [window[:2] for window in windows] == [(doc, n) for doc in (0, 1) for n in range(len(texts[doc]) - 99)]
+    chosen = {(texts[doc][start : start + 100], anchor) for doc, start, anchor in windows}
+    assert len(chosen) == len(dict(chosen)) and len(runs) <= most_per_window * len(windows)
+
+
 def test_a_shard_larger_than_memory_is_sorted_on_disk_and_leaves_nothing(tmp_path):
     data = (prose(1, 1400) + prose(2, 500) + prose(1, 900)).encode()
     with SpillStore(tmp_path.as_uri(), 16_000) as store:
