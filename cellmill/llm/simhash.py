@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cellmill.llm.batches import batch_udf
 from cellmill.llm.components import connected_components
-from cellmill.llm.frames import LAST_ID, document_key, look_up, one_per_key, private_name
+from cellmill.llm.frames import LAST_ID, document_key, look_up, one_per_key, private_name, sift
 from cellmill.operators.joins import broadcast_if_small, small_table, union_all
 from cellmill.workspace import materialize
 
@@ -60,12 +60,17 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, max_bucket: int = 128
 ) -> DataFrame:
-    """Exactly one unchanged row of each group of `near_duplicate_groups`: one with the smallest id, nulls last."""
+    """Exactly one unchanged row of each group of `near_duplicate_groups`: one with the smallest id, nulls last.
+
+    Rows whose id surely has nothing to lose pass where they lie, so mostly the texts that go are shuffled.
+    """
     key = [private_name("doc"), private_name("variant")]
-    rooted = _rooted(_fingerprinted(docs, shingle_words), max_distance, max_bucket)
-    keepers = materialize(rooted.groupBy("root").agg(F.min("first").alias("key")))
-    distinct = one_per_key(docs.withColumns(dict(zip(key, document_key()))), *key)
-    return distinct.join(keepers.select("key.*").toDF(*key), key, "left_semi").drop(*key)
+    signed = _fingerprinted(docs, shingle_words)
+    keepers = materialize(_rooted(signed, max_distance, max_bucket).groupBy("root").agg(F.min("first").alias("key")))
+    surplus = signed.select("key").exceptAll(keepers.select("key"))
+    doubtful, safe = sift(docs, document_key()[0], surplus.select(F.col("key.doc").alias("key")))
+    distinct = one_per_key(doubtful.withColumns(dict(zip(key, document_key()))), *key)
+    return safe.union(distinct.join(keepers.select("key.*").toDF(*key), key, "left_semi").drop(*key))
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int, max_bucket: int) -> DataFrame:
