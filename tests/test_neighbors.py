@@ -75,6 +75,14 @@ def test_single_precision_screening_loses_no_near_tie(scale, width):
     np.testing.assert_array_equal(found.reshape(-1, K), brute_force.nearest(queries, points, K)[0])
 
 
+def test_a_tight_reach_spares_ranking_the_block(monkeypatch):
+    references, queries = blobs(3000, 20, 1), blobs(50, 20, 2)
+    ids, distances = brute_force.nearest(queries, references, 3)
+    monkeypatch.setattr(regions, "kth_smallest", None)
+    rows, found, _ = regions.Block(references).closest(queries, K, distances[:, -1])
+    np.testing.assert_array_equal([found[rows == row][:3] for row in range(len(queries))], ids)
+
+
 def test_exact_search_on_sparse_vectors_in_crowded_regions(spark, monkeypatch):
     monkeypatch.setattr("cellmill.operators.neighbors.PIVOT_VALUES", 0)
     values = np.random.default_rng(4).poisson(0.1, size=(260, 40)).astype(float)
