@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from cellmill.operators import postings
+from cellmill.operators.meetings import Meetings
 from cellmill.operators.neighbors import NeighborIndex
 from cellmill.operators.postings import Entries, PostingIndex, outlines
 from tests import brute_force
@@ -73,3 +74,18 @@ def test_a_million_genes_are_searched_without_being_expanded(spark, monkeypatch,
     vector = f"named_struct('size', 1000000, 'indices', {spread}, 'values', vector.values) AS vector"
     wide = [frame_of(spark, side, sparse=True).selectExpr("group", "cell_id", vector) for side in (references, queries)]
     assert_exact(NeighborIndex.build(wide[0], "group", K, block_rows).search(wide[1]), queries, references)
+
+
+def test_few_copies_of_a_query_are_shuffled_at_a_time_however_many_blocks_it_visits(spark, monkeypatch):
+    n_copies = []
+
+    def counted(visits, *arguments):
+        n_copies.append(visits.count() / 30)
+        return Meetings(visits, *arguments)
+
+    monkeypatch.setattr("cellmill.operators.neighbors.Meetings", counted)
+    values = np.random.default_rng(0).poisson(0.2, size=(230, 300)).astype(float)
+    references, queries = {"all": values[30:]}, {"all": values[:30]}
+    index = NeighborIndex.build(frame_of(spark, references, sparse=True), "group", K, block_rows=40)
+    assert_exact(index.search(frame_of(spark, queries, sparse=True)), queries, references)
+    assert sum(n_copies) >= 5 and max(n_copies) <= 2
