@@ -114,6 +114,17 @@ def test_many_blocks_give_the_model_of_one(spark, monkeypatch, rings, classifier
     np.testing.assert_allclose(probabilities_of(spark, classifier, *rings, n_partitions=5), whole, atol=1e-4)
 
 
+def test_folds_of_a_few_blocks_take_no_spark_job_per_step(spark, monkeypatch, rings):
+    booster, (points, labels) = GradientBoosting(n_stages=11), rings
+    whole = probabilities_of(spark, booster, points, labels)
+    monkeypatch.setattr(training, "BLOCK_ROWS", 150)
+    monkeypatch.setattr("cellmill.operators.blocks._add_up", None)
+    rows = [(fold, cell, str(label), points[cell].tolist()) for fold in "ab" for cell, label in enumerate(labels)]
+    cells = small_table(spark, rows, ROWS)
+    found = fit_and_predict(booster, TrainingSet.of(cells), cells).toPandas().sort_values(["problem", "cell_id"])
+    np.testing.assert_allclose(np.stack(found.probabilities), np.vstack([whole, whole]), atol=1e-9)
+
+
 @pytest.mark.parametrize("classifier", [KernelSvm(), Network(Recipe(hidden=(64, 32), epochs=150))], ids=type)
 def test_curved_boundaries_are_learned_across_blocks(spark, monkeypatch, rings, classifier):
     monkeypatch.setattr(training, "BLOCK_ROWS", 100)
