@@ -4,9 +4,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from cellmill.functions.vectors import from_matrix
 from cellmill.functions.votes import distance_weighted_vote, majority_vote
 from cellmill.operators import codes, regions
-from cellmill.operators.neighbors import NeighborIndex
+from cellmill.operators.neighbors import NeighborIndex, _rank_candidates
 from cellmill.queries import neighbors
 from tests import brute_force
 from tests.compare import by_sql
@@ -83,6 +84,27 @@ def test_a_tight_reach_spares_ranking_the_block(monkeypatch):
     np.testing.assert_array_equal([found[rows == row][:3] for row in range(len(queries))], ids)
 
 
+def test_candidates_are_ranked_without_a_copy_of_their_vectors(monkeypatch):
+    points, held, measure = blobs(30_000, 40, 1), [], regions.pair_distances
+    points[::5000] = points[0]
+    ids = np.random.default_rng(0).permutation(len(points))
+    references = pa.concat_tables(
+        pa.table({"neighbor_id": part, "neighbor_type": ["T"] * len(part), "vector": from_matrix(points[part])})
+        for part in np.array_split(ids, 3)
+    )
+    nearest = brute_force.nearest(points[:20], points, 2 * K)[0]
+    queries = pa.table({"vector": from_matrix(points[:20]), "candidates": from_matrix(nearest[:, ::-1])})
+
+    def watched(*arguments):
+        held.append(pa.total_allocated_bytes())
+        return measure(*arguments)
+
+    monkeypatch.setattr(regions, "pair_distances", watched)
+    before, found = pa.total_allocated_bytes(), _rank_candidates(queries, references, K)
+    np.testing.assert_array_equal(found.flatten().field("neighbor_id"), nearest[:, :K].ravel())
+    assert max(held) - before < points.nbytes / 4
+
+
 def test_exact_search_on_sparse_vectors_in_crowded_regions(spark, monkeypatch):
     monkeypatch.setattr("cellmill.operators.neighbors.PIVOT_VALUES", 0)
     values = np.random.default_rng(4).poisson(0.1, size=(260, 40)).astype(float)
