@@ -29,6 +29,12 @@ def test_entries_are_shuffled_once(spark, odd_data, configure, name):
     assert len(re.findall(r"\) Exchange\nInput.*(umi_count|total_counts|sum#)", plan)) == 1
 
 
+@pytest.mark.parametrize("name", ["matrix_folder_round_trip"])
+def test_stored_counts_are_shuffled_once_for_their_cell_totals(spark, odd_data, name):
+    plan = physical_plan(catalog()[name](spark, odd_data))
+    assert len(re.findall(r"\) Exchange\nInput.*(umi_count|count#.*sum#)", plan)) == 1
+
+
 def test_a_flooded_cell_is_summed_before_it_is_gathered(spark, odd_data):
     flood = spark.range(3_000_000).selectExpr("8L library_id", "1L cell_idx", "3L feature_idx", "1 umi_count")
     counts = Inputs(spark, odd_data).index().counts(flood)
