@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmill.operators.counts import CELL_POSITION, MatrixIndex, add_up_entries
+from cellmill.operators.counts import CELL_POSITION, MatrixIndex
 from cellmill.operators.joins import broadcast_if_small
 from cellmill.sources.keyed_table import KeyedTable
 from cellmill.workspace import materialize, own_scratch
@@ -36,8 +36,8 @@ def merge_batch(table: KeyedTable, index: MatrixIndex, entries: DataFrame, batch
     """Add a batch of matrix entries to the stored counts. Offering it again changes nothing."""
     if table.has(batch):
         return
-    pairs = index.resolve(add_up_entries(entries, F.max("delivered_at").alias("last_delivered_at")))
-    rows = pairs.selectExpr("dataset", *_KEY, "umi_count", "1L AS n_batches", "last_delivered_at")
+    pairs = index.counts(entries, latest=["delivered_at"])
+    rows = pairs.selectExpr("dataset", *_KEY, "umi_count", "1L AS n_batches", "delivered_at AS last_delivered_at")
     with own_scratch(table.spark):
         if not table.is_new():
             # Only the cells of this batch are looked up. Most are new, so little comes back.
@@ -59,7 +59,7 @@ def monthly_batches(entries: DataFrame) -> list[tuple[DataFrame, int]]:
 
 def cell_totals(table: KeyedTable) -> DataFrame:
     """Per stored cell, its genes and counts, how many genes were topped up, and the last delivery."""
-    return table.read().groupBy("dataset", "cell_id").agg(
+    return table.read(together=["cell_id"]).groupBy("dataset", "cell_id").agg(
         F.count("*").alias("n_genes"),
         F.sum("umi_count").alias("total_counts"),
         F.expr("count_if(n_batches > 1)").alias("n_genes_updated"),

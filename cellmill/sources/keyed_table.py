@@ -82,13 +82,17 @@ class KeyedTable:
         if len(changes) + 1 >= self.max_changes:
             self.compact()
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that match `keys`, a table of some or all key columns."""
+    def read(self, keys: DataFrame | None = None, together: Sequence[str] = ()) -> DataFrame:
+        """The current rows, or only those that match `keys`, a table of some or all key columns.
+
+        If versions have to be shuffled, rows that agree in the key columns `together` end up in one partition.
+        """
         snapshot, changes = (list(folders.values()) for folders in self._current())
         versions = union_all([self._versions(_SNAPSHOTS, snapshot), self._versions(_CHANGES, changes)])
         if keys is not None:
             versions = versions.join(keys, keys.columns, "left_semi")
         if len(snapshot) + len(changes) > 1:
+            versions = versions.repartition(*together) if together else versions
             versions = top_rows(versions, self.key, [F.desc("batch")], 1, "age")
         return versions.select(*StructType.fromDDL(self.schema).names)
 

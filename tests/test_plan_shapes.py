@@ -29,7 +29,7 @@ def test_entries_are_shuffled_once(spark, odd_data, configure, name):
     assert len(re.findall(r"\) Exchange\nInput.*(umi_count|total_counts|sum#)", plan)) == 1
 
 
-@pytest.mark.parametrize("name", ["matrix_folder_round_trip"])
+@pytest.mark.parametrize("name", ["matrix_folder_round_trip", "merge_topup_counts"])
 def test_stored_counts_are_shuffled_once_for_their_cell_totals(spark, odd_data, name):
     plan = physical_plan(catalog()[name](spark, odd_data))
     assert len(re.findall(r"\) Exchange\nInput.*(umi_count|count#.*sum#)", plan)) == 1
