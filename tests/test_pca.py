@@ -1,10 +1,12 @@
 """Principal components against exact decompositions."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from cellmill.operators import fitted, pca
+from cellmill.operators import blocks, fitted, pca
 from cellmill.operators.pca import fit_axes, project
 from cellmill.queries import features, transfer
 from tests import brute_force
@@ -121,3 +123,16 @@ def test_models_too_large_to_broadcast_together_are_applied_in_portions(spark, m
     rows = spark.range(30).selectExpr("string(id % 3) AS dataset", "array(double(id div 3), 0D) AS vector")
     scores = project(rows, fit_axes(rows)).collect()
     assert sorted(row.scores[0] for row in scores) == pytest.approx(np.repeat(np.arange(10) - 4.5, 3))
+
+
+def test_summing_a_wide_gram_matrix_takes_little_more_memory_than_the_matrix():
+    rows = np.random.default_rng(0).normal(size=(20, 2000))
+    block = (rows.shape, np.arange(rows.size), rows.ravel(), None)
+    tracemalloc.start()
+    try:
+        moments = blocks._total(pca._moments(None, block, block) for _ in range(4))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * 2000 * 2000 * 8
+    np.testing.assert_allclose(pca._along(rows.T, *moments)[3], 8 * rows.T @ (rows @ rows.T), atol=1e-6)
