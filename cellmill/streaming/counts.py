@@ -6,14 +6,17 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from cellmill.functions.arrays import order_of
 from cellmill.operators.counts import MatrixIndex, pct_mito
 from cellmill.operators.filters import has_enough_genes
 from cellmill.operators.joins import union_all
-from cellmill.operators.matrix import CELL_KEY, GENE_KEY
+from cellmill.operators.matrix import GENE_KEY
 from cellmill.settings import DEFAULTS, Settings
 from cellmill.sources.keyed_table import KeyedTable
 from cellmill.streaming.live_table import LiveTable
@@ -26,7 +29,13 @@ _GENE_SCHEMA = (
     "dataset string, gene string, n_cells bigint, total_counts bigint, mean_count double, std_count double,"
     " sum_of_squares decimal(38, 0), n_dataset_cells bigint"
 )
-_CHANGE_SCHEMA = "dataset string, is_new boolean, gene_id array<bigint>, before array<bigint>, after array<bigint>"
+_CHANGE_SCHEMA = "gene_id bigint, umi_count bigint, n bigint, dataset string, n_new_cells bigint"
+
+# The cells at this many consecutive positions of a library are a *tray*, and share one row of state.
+_TRAY_CELLS = 256
+_TRAY = ["tray", "library_id", "dataset"]
+_PAIR = ["cell_id", "gene_id"]
+_ENTRY = [*_PAIR, "umi_count"]
 
 
 def cell_quality(entries: DataFrame, index: MatrixIndex, folder: str, settings: Settings = DEFAULTS) -> LiveTable:
@@ -41,23 +50,47 @@ def cell_quality(entries: DataFrame, index: MatrixIndex, folder: str, settings:
     return LiveTable(table, totals.withColumns({"pct_counts_mt": pct_mito(), "passes_qc": passes}))
 
 
-def _add_to_cell(key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add entries to a cell's stored counts, and tell the counts of the affected genes before and after."""
-    (_, dataset), is_new = key, not state.exists
-    known, known_counts = np.frombuffer(b"" if is_new else state.get[0], np.int64).reshape(2, -1)
-    genes, counts = known, known_counts
-    for entries in arrivals:
-        genes, place = np.unique(np.concatenate([genes, entries["gene_id"]]), return_inverse=True)
-        counts = np.bincount(place, np.concatenate([counts, entries["umi_count"]])).astype(np.int64)
-    state.update((np.stack([genes, counts]).tobytes(),))
-
-    before = np.zeros_like(counts)
-    before[np.searchsorted(genes, known)] = known_counts
-    changed = counts != before
-    yield pd.DataFrame(
-        [(dataset, is_new, genes[changed], before[changed], counts[changed])],
-        columns=["dataset", "is_new", "gene_id", "before", "after"],
-    )
+def _bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch's entries as one row per tray, so that the step with state handles few rows."""
+    for batch in batches:
+        numbered = pa.table(batch).append_column("row", pa.array(np.arange(len(batch))))
+        trays = numbered.group_by(_TRAY, use_threads=False).aggregate([("row", "list")])
+        members = trays["row_list"].combine_chunks()
+        entries = np.column_stack([batch[name] for name in _ENTRY]).astype(np.int64)[members.flatten()]
+        bundles = [part.tobytes() for part in np.split(entries, members.offsets.to_numpy()[1:])[:-1]]
+        yield from trays.select(_TRAY).append_column("entries", pa.array(bundles, pa.binary())).to_batches()
+
+
+def _summed(tables: list[pa.Table], keys: list[str], amount: str) -> pa.Table:
+    sums = pa.concat_tables(tables).group_by(keys, use_threads=False).aggregate([(amount, "sum")])
+    return sums.select(keys).append_column(amount, sums[f"{amount}_sum"])
+
+
+def _as_state(counts: pa.Table) -> bytes:
+    """Sorted and stored as differences, the ids take about one byte per count."""
+    sink, steps = pa.BufferOutputStream(), dict.fromkeys(_PAIR, "DELTA_BINARY_PACKED")
+    cells, genes = np.unique(counts["cell_id"], return_inverse=True)[1], counts["gene_id"].to_numpy()
+    ordered = counts.take(order_of(cells * (genes.max() + 1) + genes))
+    pq.write_table(ordered, sink, use_dictionary=["umi_count"], column_encoding=steps, store_schema=False)
+    return sink.getvalue().to_pybytes()
+
+
+def _add_to_tray(key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add entries to a tray's stored counts, and tell for each gene and count how many more cells now have it."""
+    before = pa.table(dict.fromkeys(_ENTRY, np.empty(0, np.int64)))
+    if state.exists:
+        before = pq.ParquetFile(pa.BufferReader(state.get[0])).read(use_threads=False)
+    after = before
+    for bundles in arrivals:
+        entries = np.frombuffer(b"".join(bundles["entries"]), np.int64).reshape(-1, len(_ENTRY))
+        after = _summed([after, pa.table(list(entries.T), _ENTRY)], _PAIR, "umi_count")
+    state.update((_as_state(after),))
+
+    sides = [side.append_column("n", pa.repeat(sign, len(side))) for side, sign in ((before, -1), (after, 1))]
+    changes = _summed(sides, ["gene_id", "umi_count"], "n").to_pandas(use_threads=False)
+    changes = changes[changes["n"] != 0]
+    n_new = len(after["cell_id"].unique()) - len(before["cell_id"].unique())
+    yield changes.assign(dataset=key[-1], n_new_cells=n_new * (np.arange(len(changes)) == 0))
 
 
 def gene_statistics(entries: DataFrame, index: MatrixIndex, folder: str) -> LiveTable:
@@ -67,21 +100,23 @@ def gene_statistics(entries: DataFrame, index: MatrixIndex, folder: str) -> Live
     numbers, so the result is the same for any order and batching.
     """
     table = KeyedTable(entries.sparkSession, folder, _GENE_SCHEMA, ["dataset", "gene"])
-    counted = index.resolve(entries.where("umi_count > 0")).select(*CELL_KEY, "gene_id", "umi_count")
-    changes = counted.groupBy(*CELL_KEY).applyInPandasWithState(
-        _add_to_cell, _CHANGE_SCHEMA, "counts binary", "update", GroupStateTimeout.NoTimeout
+    counted = index.resolve(entries.where("umi_count > 0")).withColumn("tray", F.expr(f"cell_idx DIV {_TRAY_CELLS}"))
+    bundle_schema = counted.select(*_TRAY).schema.add("entries", "binary")
+    bundles = counted.select(*_TRAY, *_ENTRY).mapInArrow(_bundled, bundle_schema)
+    changes = bundles.groupBy(*_TRAY).applyInPandasWithState(
+        _add_to_tray, _CHANGE_SCHEMA, "counts binary", "update", GroupStateTimeout.NoTimeout
     )
 
     def to_rows(batch: DataFrame) -> DataFrame:
         batch, stored = materialize(batch), table.read()
-        added = batch.select("dataset", F.inline(F.arrays_zip("gene_id", "before", "after"))).groupBy(*GENE_KEY).agg(
-            F.expr("count_if(before = 0)").alias("n_cells"),
-            F.expr("sum(after - before)").alias("total_counts"),
-            F.expr("sum(CAST(after - before AS decimal(18, 0)) * (after + before))").alias("sum_of_squares"),
+        added = batch.groupBy(*GENE_KEY).agg(
+            F.sum("n").alias("n_cells"),
+            F.expr("sum(n * umi_count)").alias("total_counts"),
+            F.expr("sum(CAST(umi_count AS decimal(18, 0)) * (n * umi_count))").alias("sum_of_squares"),
         )
         sums = (F.sum(name).alias(name) for name in ("n_cells", "total_counts", "sum_of_squares"))
         genes = union_all([stored, added.join(index.genes, GENE_KEY)]).groupBy("dataset", "gene").agg(*sums)
-        new_cells = batch.selectExpr("dataset", "bigint(is_new) AS n_dataset_cells")
+        new_cells = batch.selectExpr("dataset", "n_new_cells AS n_dataset_cells")
         cells = stored.select("dataset", "n_dataset_cells").distinct().unionByName(new_cells)
         sizes = cells.groupBy("dataset").agg(F.sum("n_dataset_cells").alias("n_dataset_cells"))
         scatter = "n_dataset_cells * sum_of_squares - CAST(total_counts AS decimal(19, 0)) * total_counts"

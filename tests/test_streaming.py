@@ -1,6 +1,7 @@
 """Streams and batch merges give the batch result, however the rows are cut up and wherever they stop."""
 
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,9 @@ from pyspark.errors import StreamingQueryException
 
 from cellmill.operators.joins import small_table
 from cellmill.queries import catalog, ingest
+from cellmill.queries.inputs import Inputs
 from cellmill.sources.keyed_table import KeyedTable
+from cellmill.streaming.counts import gene_statistics
 from tests import made_up
 from tests.compare import assert_same_rows, by_sql
 
@@ -86,3 +89,23 @@ def test_a_read_opens_few_folders_after_fifty_batches(spark, tmp_path: Path):
         table.upsert(small_table(spark, [(batch % 20, batch)], table.schema), batch)
     assert dict(table.read().collect()) == {batch % 20: batch for batch in range(50)}
     assert len({Path(path).parent for path in table.read().inputFiles()}) <= table.max_changes
+
+
+def test_gene_statistics_keep_a_small_state_through_topups(spark, tmp_path: Path):
+    cells, genes = range(600), range(1, 101)
+    tables = {
+        "barcodes": [(10**12 * cell - 5, "d", 1, cell, f"b{cell}") for cell in cells],
+        "features": [("d", gene, f"id{gene}", f"G{gene}", None) for gene in genes],
+    }
+    for name, rows in tables.items():
+        made_up.write_table(tmp_path / f"{name}.parquet", name, rows)
+    inputs = Inputs(spark, str(tmp_path))
+    for part, delivered in enumerate([cells[:400], cells[300:]]):
+        entries = [(1, cell, gene, 2, datetime(2025, 3, 1)) for gene in genes for cell in delivered]
+        made_up.write_table(tmp_path / "matrix_entries.parquet" / f"{part}.parquet", "matrix_entries", entries)
+        live = gene_statistics(inputs.stream("matrix_entries"), inputs.index(), str(tmp_path / "output"))
+        stream = live.start(availableNow=True)
+        stream.awaitTermination()
+    assert stream.lastProgress.stateOperators[0].numRowsTotal == 3
+    found = live.table.read().select("n_cells", "total_counts", "mean_count", "std_count").collect()
+    assert list(map(tuple, found)) == [pytest.approx((600, 1400, 7 / 3, 5**0.5 / 3))] * 100
