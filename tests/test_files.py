@@ -13,7 +13,7 @@ from cellmill.queries import ingest
 from cellmill.queries.inputs import Inputs
 from cellmill.sources.delivery_store import DeliveryStore, any_loaded
 from cellmill.sources.dense_exports import ExportFolderError, read_folders
-from cellmill.sources.filesystem import latest_version
+from cellmill.sources.filesystem import latest_version, list_files
 from cellmill.sources.matrix_folders import Deliveries, MatrixFolderError, export_libraries
 from cellmill.sources.store import FULL, HVG, EmptyStoreError, ProcessedStore
 from cellmill.sources.text_files import read_lines, write_lines
@@ -27,6 +27,21 @@ MATRIX_FILES = {
 }
 
 
+def test_many_small_files_do_not_take_a_task_each(spark, tmp_path):
+    rows = [(f"folder {number}/file.txt", 0, str(number)) for number in range(100)]
+    write_lines(spark.createDataFrame(rows, "path string, line_no bigint, content string"), str(tmp_path))
+    paths = [file.relative_path for file in list_files(spark, str(tmp_path))]
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "many files")
+    try:
+        lines = read_lines(spark, str(tmp_path), paths)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(lines.select("path", "content").collect()) == sorted((path, text) for path, _, text in rows)
+    stages = [stage for job in tracker.getJobIdsForGroup("many files") for stage in tracker.getJobInfo(job).stageIds]
+    assert 0 < sum(tracker.getStageInfo(stage).numTasks for stage in stages) < len(rows) / 2
+
+
 def test_lines_keep_their_order_through_writing_and_split_reading(spark, configure, tmp_path):
     lines = spark.range(6000).selectExpr("concat('a b+/', id % 2, '.txt') path", "id line_no", "string(id) content")
     write_lines(lines.orderBy(F.xxhash64("line_no")), str(tmp_path))
