@@ -64,3 +64,21 @@ def test_a_direction_spares_most_pairs_and_loses_none(monkeypatch, scale):
     found = regions.Block(references).near_along(direction, queries, K, distances[:, -1])
     np.testing.assert_array_equal(regions.k_best(*map(np.concatenate, zip(*found)), K)[1], ids.ravel())
     assert sum(n_pairs) < 0.25 * len(queries) * len(references)
+
+
+def noisy_counts(n_cells: int, seed: int) -> np.ndarray:
+    return np.log1p(np.random.default_rng(seed).poisson(0.3, size=(n_cells, 400)))
+
+
+@pytest.mark.parametrize("block_rows", [None, 70, 5000])
+def test_divisors_weigh_the_genes_without_being_stored(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(packs, "PACK_VALUES", 15_000)
+    references = {"many": noisy_counts(240, 1), "few": noisy_counts(30, 2)}
+    queries = {name: np.vstack([matrix[:3], noisy_counts(20, 3)]) for name, matrix in references.items()}
+    divisors = dict(zip(references, np.random.default_rng(0).uniform(0.2, 3, size=(2, 400))))
+    index = NeighborIndex.build(frame_of(spark, references, sparse=True), "group", K, block_rows, divisors=divisors)
+    scaled = ({name: matrix / divisors[name] for name, matrix in side.items()} for side in (queries, references))
+    assert_exact(index.search(frame_of(spark, queries, sparse=True)), *scaled)
+    if block_rows is None:
+        n_bytes = index.packed["many"].packs.selectExpr("sum(length(references))").first()[0]
+        assert n_bytes < 4 * np.count_nonzero(references["many"])
