@@ -82,3 +82,10 @@ def test_divisors_weigh_the_genes_without_being_stored(spark, monkeypatch, block
     if block_rows is None:
         n_bytes = index.packed["many"].packs.selectExpr("sum(length(references))").first()[0]
         assert n_bytes < 4 * np.count_nonzero(references["many"])
+
+
+def test_sparse_references_beyond_one_pack_are_not_copied_for_their_visitors(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "Meetings", None)
+    references, queries = {"all": noisy_counts(90, 1)}, {"all": noisy_counts(40, 2)}
+    index = NeighborIndex.build(frame_of(spark, references, sparse=True), "group", K)
+    assert_exact(index.search(frame_of(spark, queries, sparse=True)), queries, references)
