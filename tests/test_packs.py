@@ -89,3 +89,18 @@ def test_sparse_references_beyond_one_pack_are_not_copied_for_their_visitors(spa
     references, queries = {"all": noisy_counts(90, 1)}, {"all": noisy_counts(40, 2)}
     index = NeighborIndex.build(frame_of(spark, references, sparse=True), "group", K)
     assert_exact(index.search(frame_of(spark, queries, sparse=True)), queries, references)
+
+
+def test_only_vectors_with_surplus_copies_are_compared(spark, monkeypatch):
+    n_compared, top_rows = [], neighbors.top_rows
+
+    def counted(rows, *arguments):
+        n_compared.append(rows.count())
+        return top_rows(rows, *arguments)
+
+    monkeypatch.setattr(neighbors, "top_rows", counted)
+    points = blobs(90, 20, 1)
+    points[:40] = points[0]
+    index = NeighborIndex.build(frame_of(spark, {"all": points}), "group", K)
+    assert n_compared == [40] and index.references.count() == 50 + K
+    assert_exact(index.search(frame_of(spark, {"all": points[35:45]})), {"all": points[35:45]}, {"all": points})
