@@ -6,8 +6,10 @@ import re
 
 import pytest
 
+from cellmill.operators import pca
 from cellmill.queries import catalog
 from cellmill.queries.inputs import Inputs
+from cellmill.workspace import materialize
 
 
 def physical_plan(frame) -> str:
@@ -62,3 +64,15 @@ def test_own_vectors_equal_those_of_the_renumbered_matrix(spark, odd_data):
 )
 def test_no_table_is_multiplied_with_another(spark, odd_data, name):
     assert not re.search("CartesianProduct|NestedLoop", physical_plan(catalog()[name](spark, odd_data)))
+
+
+def test_gene_loadings_read_the_entries_without_rebuilding_them(spark, odd_data, monkeypatch):
+    matrix, plans = Inputs(spark, odd_data).filtered().materialized(), []
+
+    def recorded(frame):
+        plans.append(physical_plan(frame))
+        return materialize(frame)
+
+    monkeypatch.setattr(pca, "materialize", recorded)
+    assert pca.gene_loadings(matrix, lambda entry: entry["umi_count"], n_components=2).count() > 0
+    assert len(plans) == 1 and "filter(entries" not in plans[0]
