@@ -7,7 +7,7 @@ import pytest
 from cellmill.functions.vectors import from_matrix
 from cellmill.functions.votes import distance_weighted_vote, majority_vote
 from cellmill.operators import codes, regions
-from cellmill.operators.neighbors import NeighborIndex, _rank_candidates
+from cellmill.operators.neighbors import Effort, NeighborIndex, _rank_candidates
 from cellmill.queries import neighbors
 from tests import brute_force
 from tests.compare import by_sql
@@ -151,6 +151,22 @@ def test_approximate_search_reaches_its_recall_repeatably(spark):
     assert rows == search(5)
 
 
+def test_farther_regions_report_only_what_the_nearest_leave_open(spark, monkeypatch):
+    n_reported, visit = [], NeighborIndex._visit
+
+    def counted(index, *arguments):
+        found = visit(index, *arguments)
+        n_reported.append(found.selectExpr("sum(size(neighbors))").first()[0])
+        return found
+
+    monkeypatch.setattr(NeighborIndex, "efforts", lambda *_: {"all": Effort(40, 1000)})
+    monkeypatch.setattr(NeighborIndex, "_visit", counted)
+    references, queries = {"all": blobs(1500, 20, 1)}, {"all": blobs(100, 20, 2)}
+    index = NeighborIndex.build(frame_of(spark, references), "group", K, block_rows=200, recall=0.9)
+    assert_exact(index.search(frame_of(spark, queries)), queries, references)
+    assert sum(n_reported) < 5 * K * 100
+
+
 def test_a_small_shifted_study_reaches_the_recall_too(spark):
     references = blobs(3000, 20, 1)
     queries = np.vstack([blobs(2000, 20, 2), np.random.default_rng(3).normal(size=(15, 20))])
