@@ -104,3 +104,18 @@ def test_only_vectors_with_surplus_copies_are_compared(spark, monkeypatch):
     index = NeighborIndex.build(frame_of(spark, {"all": points}), "group", K)
     assert n_compared == [40] and index.references.count() == 50 + K
     assert_exact(index.search(frame_of(spark, {"all": points[35:45]})), {"all": points[35:45]}, {"all": points})
+
+
+def test_a_task_is_handed_one_pair_of_packs_at_a_time(spark, monkeypatch):
+    search_pairs = packs._search_pairs
+
+    def singly(batches):
+        for batch in batches:
+            assert len(batch) == 1
+            yield batch
+
+    monkeypatch.setattr("cellmill.workspace.SMALL_BATCH_BYTES", 1000, raising=False)
+    monkeypatch.setattr(packs, "_search_pairs", lambda batches, **options: search_pairs(singly(batches), **options))
+    references, queries = {"all": blobs(900, 20, 1)}, {"all": blobs(40, 20, 2)}
+    index = NeighborIndex.build(frame_of(spark, references), "group", K)
+    assert_exact(index.search(frame_of(spark, queries)), queries, references)
